@@ -1,0 +1,84 @@
+"""Parquet tables that take one batch at a time, and that a repeated batch leaves unchanged.
+
+Each batch is published as its own folder, so it is either wholly in the table or not at all.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabscore.operators.ordering import first_rows
+from tabscore.sources.files import Versions
+
+_COMPACTED = "-compacted"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """One row per key: the greatest in the columns ``newest_by``, nulls being least.
+
+    An upsert writes only its own batch and reading merges the batches, so the cost of a batch does not grow
+    with the table. Every ``compact_every`` batches the merged table is written out and older ones are no
+    longer read. The outcome does not depend on the order of batches.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+    newest_by: Sequence[str]
+    compact_every: int = 16
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Insert the batch's new keys, and update the keys for which it has a newer row."""
+        versions, parts = Versions(self.spark, self.folder), self._live_parts()
+        if len(parts) < self.compact_every:
+            versions.publish(self._newest(batch).write.parquet)
+        else:
+            stored = _read_parts(self.spark, self.schema, parts)
+            versions.publish(self._newest(stored.unionByName(batch)).write.parquet, _COMPACTED)
+
+    def read(self) -> DataFrame:
+        parts = self._live_parts()
+        stored = _read_parts(self.spark, self.schema, parts)
+        return self._newest(stored) if len(parts) > 1 else stored
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [F.desc_nulls_last(name) for name in self.newest_by])
+
+    def _live_parts(self) -> list[str]:
+        parts = Versions(self.spark, self.folder).complete()
+        return parts[max((place for place, part in enumerate(parts) if part.endswith(_COMPACTED)), default=0) :]
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """Rows that are only ever added, and only if no earlier batch held their key. Null keys match each other."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+
+    def append_new(self, batch: DataFrame, overlap: Column | None = None) -> None:
+        """Add the batch's rows with unseen keys.
+
+        ``overlap`` may describe the only stored rows that can share a key with the batch, to skip the others.
+        """
+        versions = Versions(self.spark, self.folder)
+        if parts := versions.complete():
+            stored = _read_parts(self.spark, self.schema, parts)
+            seen = (stored if overlap is None else stored.where(overlap)).select(*self.keys)
+            if len(self.keys) < len(stored.columns):
+                seen = seen.distinct()
+            batch = batch.join(seen, [batch[key].eqNullSafe(seen[key]) for key in self.keys], "left_anti")
+        versions.publish(batch.write.parquet)
+
+    def read(self) -> DataFrame:
+        return _read_parts(self.spark, self.schema, Versions(self.spark, self.folder).complete())
+
+
+def _read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
