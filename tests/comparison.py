@@ -1,5 +1,6 @@
 """Comparing results with expected rows and with DuckDB."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -18,6 +19,15 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def delivered(output_dir: str, name: str) -> list[dict]:
+    """The rows of a job's newest CSV result, in file order, as a reader without Spark gets them."""
+    rows = []
+    for path in sorted(max(Path(output_dir, name).glob("v*")).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as text:
+            rows += [row | {"folder": path.parent.name} for row in csv.DictReader(text)]
+    return rows
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """The same rows in any order, doubles agreeing within a relative or absolute tolerance."""
     _assert_close(actual.collect() if isinstance(actual, DataFrame) else actual, expected, tolerance, {})
