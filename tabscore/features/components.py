@@ -48,9 +48,19 @@ class PrincipalComponents:
 
     def transform(self, rows: DataFrame, prefix: str, standardise: bool = False) -> DataFrame:
         """Add ``PREFIX1``, ``PREFIX2``, ...; standardised, each has training deviation 1, or is 0 if it had none."""
-        projections = {}
-        for number, (direction, deviation) in enumerate(zip(self.directions, self.deviations), start=1):
-            scale = (1 / deviation if deviation else 0.0) if standardise else 1.0
-            loadings = {name: loading * scale for name, loading in direction.items() if scale}
-            projections[f"{prefix}{number}"] = weighted_sum(loadings, self.means)
-        return self.imputer.transform(rows).withColumns(projections)
+        loadings = self._loadings(prefix, standardise)
+        return self.imputer.transform(rows).withColumns({name: weighted_sum(loadings[name], self.means) for name in loadings})
+
+    def of_blank_row(self, prefix: str, standardise: bool = False) -> dict[str, float]:
+        """What ``transform`` adds to a row in which every input is null."""
+        return {
+            name: float(sum(loading * (self.imputer.medians[column] - self.means[column]) for column, loading in loadings.items()))
+            for name, loadings in self._loadings(prefix, standardise).items()
+        }
+
+    def _loadings(self, prefix: str, standardise: bool) -> dict[str, dict[str, float]]:
+        scales = [(1 / deviation if deviation else 0.0) if standardise else 1.0 for deviation in self.deviations]
+        return {
+            f"{prefix}{number}": {column: loading * scale for column, loading in direction.items() if scale}
+            for number, (direction, scale) in enumerate(zip(self.directions, scales), start=1)
+        }

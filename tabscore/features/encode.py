@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabscore.operators.columns import stack
 from tabscore.operators.joins import attach, attach_or_default
 from tabscore.operators.ordering import number_rows
-from tabscore.operators.quantiles import MEDIAN, exact_quantiles
+from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.operators.stats import value_counts
 from tabscore.storage import as_lookup, materialize, split_lookups
 
@@ -25,15 +25,16 @@ class FrequencyEncoder:
 
     shares: dict[str, DataFrame]
     fallbacks: dict[str, float | None]
+    training_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> Self:
-        total = rows.count() if row_count is None else row_count
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        total = rows.count()
         counts = value_counts(rows, columns).where("value is not null")
         shares = materialize(counts.select("column_name", "value", (F.col("row_count") / total).alias("share")))
-        medians = exact_quantiles(shares, "share", MEDIAN, ["column_name"], largest_group=total)
-        fallbacks = dict.fromkeys(columns) | dict(medians.select("column_name", "median").collect())
-        return cls(split_lookups(shares, "column_name", columns), fallbacks)
+        medians = exact_quantiles(shares, {"median": Quantile("share")}, ["column_name"], row_count=total)
+        fallbacks = dict.fromkeys(columns) | dict(medians.collect())
+        return cls(split_lookups(shares, "column_name", columns), fallbacks, total)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         for column, shares in self.shares.items():

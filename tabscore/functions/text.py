@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabscore.functions.numeric import finite
+
 # A decimal number with optional sign, point and exponent. Spark's cast also takes "nan", "1d" and "0x1p3".
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -16,11 +18,7 @@ def whole_match(pattern: str) -> str:
 
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number in ``text``, which spaces may surround; otherwise null."""
-    number = text.try_cast("double")
-    # Up to 300 characters without an exponent cannot overflow, which spares most values a second conversion.
-    is_plain = text.rlike(whole_match(r"-?[0-9]{1,300}+(?:\.[0-9]*+)?"))
-    is_finite = text.rlike(whole_match(f" *{DECIMAL} *")) & (F.abs(number) < float("inf"))
-    return F.when(is_plain | is_finite, number)
+    return F.when(text.rlike(whole_match(f" *{DECIMAL} *")), finite(text.try_cast("double")))
 
 
 def split_lines(text: Column) -> Column:

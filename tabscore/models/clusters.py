@@ -18,8 +18,7 @@ from tabscore.models.validation import SEED
 from tabscore.session import concurrently, task_count
 from tabscore.storage import materialize
 
-MOST_ITERATIONS = 300
-# A run ends when the centres' squared movements add up to less than this share of the mean column variance.
+# A run ends early when the centres' squared movements add up to less than this share of the mean column variance.
 TOLERANCE = 1e-4
 
 
@@ -31,7 +30,9 @@ class Clusters:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], count: int, starts: int = 10, seed: int = SEED) -> Self:
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], count: int, starts: int = 10, iterations: int = 20, seed: int = SEED
+    ) -> Self:
         """Keep the start with the lowest sum of squared distances. The columns must hold no nulls."""
         spark, names = rows.sparkSession, [sql_name(name) for name in columns]
         size, *variances = rows.selectExpr("count(*)", *[f"var_pop({name})" for name in names]).first()
@@ -40,7 +41,7 @@ class Clusters:
         vectors = rows.select(array_to_vector(F.array(*names)).alias("features"))
         points = materialize(vectors.repartition(task_count(spark, size, 50_000, 1_000_000)))
         tolerance = float(np.sqrt(TOLERANCE * np.mean(variances) / count))
-        runs = [KMeans(k=count, seed=seed + start, maxIter=MOST_ITERATIONS, tol=tolerance) for start in range(starts)]
+        runs = [KMeans(k=count, seed=seed + start, maxIter=iterations, tol=tolerance) for start in range(starts)]
         points.persist()
         try:
             models = concurrently(spark, *[partial(run.fit, points) for run in runs])

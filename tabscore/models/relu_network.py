@@ -213,14 +213,17 @@ def _train(order: _Order, numbers: np.ndarray, slots: np.ndarray, targets: np.nd
     trail = np.empty((len(order.epochs), state.shape[1]), state.dtype)
     batches = -(-len(targets) // settings.batch_size)
     shares = (copies * batches / max(copies.sum(), 1)).astype(np.float32)
+    # The L2 penalty spares the biases, and is relative to the summed error of one batch.
+    decay = np.zeros_like(state[0])
+    for matrix, _ in layer_views(decay, order.sizes):
+        matrix.fill(settings.l2 * batches / max(len(targets), 1))
     for place, epoch in enumerate(order.epochs):
         shuffled = np.random.default_rng([settings.seed, epoch]).permutation(len(targets))
         for number in range(batches):
             batch = shuffled[number::batches]
             inputs = dense_inputs(numbers[batch], slots[batch], order.sizes[0])
             slope = gradient(state[0], order.sizes, inputs, targets[batch], shares[batch])
-            for (penalised, _), (matrix, _) in zip(layer_views(slope, order.sizes), layer_views(state[0], order.sizes)):
-                penalised += settings.l2 / len(batch) * matrix
+            slope += decay * state[0]
             adam_step(state, slope, settings.rate, epoch * batches + number + 1)
         trail[place] = state[0]
     return state, trail

@@ -1,7 +1,8 @@
 """Positions, ranks and running sums that never put a whole table or group into one task.
 
 A plain window does exactly that. Here rows are cut into sorted ranges, every range is handled by its own task,
-and only one total per range is carried on to the following ranges.
+and only one total per range is carried on to the following ranges. Finding the ranges runs the last stage of the
+input twice, so a costly input should be stored first.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,120 +1,150 @@
 """Exact quantiles of groups of any size, and sketched ones with a known rank error.
 
-Spark's ``percentile`` holds a group's values in memory, so it is used only after counting has shown that every
-group is small. Otherwise a sketch brackets each wanted rank, all values outside the brackets are moved to the
-nearest bracket edge, which changes no wanted rank, and the few distinct values left are counted off in order.
+Spark's ``percentile`` holds all of a group's values in one task. Here at most ``IN_MEMORY_VALUES`` of them are ever
+gathered: while a group may hold more, a sketch narrows a bracket around the wanted rank, and values outside the
+bracket are only counted. Each pass shuffles nothing but sketches; two of them cover two billion rows per group.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.literals import sql_double, sql_name
 from tabscore.operators.columns import to_cells
 from tabscore.operators.joins import attach
 from tabscore.operators.ordering import running_sums
 from tabscore.storage import as_lookup
 
-MEDIAN = {"median": 0.5}
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
 IN_MEMORY_VALUES = 1 << 17
-SKETCH_ACCURACY = 10_000
-_BRACKET_MARGIN = 4 / SKETCH_ACCURACY
+
+# A sketch cuts the bracketed values into equal steps, each cut off by at most an eighth of a step. The next
+# bracket spans at most three steps, and so holds less than four steps' worth of values.
+_STEPS = 512
+_NARROWING = _STEPS // 4
+_CUTS = f"from_json('{json.dumps([step / _STEPS for step in range(_STEPS + 1)])}', 'array<double>')"
+_SKETCH = f"percentile_approx({{}}, {_CUTS}, {8 * _STEPS})"
+_SORTED = "sort_array(collect_list({}))"
+
+
+class Quantile(NamedTuple):
+    column: str
+    fraction: float = 0.5
+
+
+def medians_of(columns: Sequence[str]) -> dict[str, Quantile]:
+    """Asks for each column's median under the column's own name."""
+    return {name: Quantile(name) for name in columns}
+
+
+def quartiles_of(column: str) -> dict[str, Quantile]:
+    return {"q1": Quantile(column, 0.25), "median": Quantile(column), "q3": Quantile(column, 0.75)}
 
 
 def exact_quantiles(
     rows: DataFrame,
-    value: str,
-    fractions: Mapping[str, float],
+    wanted: Mapping[str, Quantile],
     by: Sequence[str] = (),
-    *,
-    weight: str | None = None,
     also: Sequence[Column] = (),
-    largest_group: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """One row per group: ``value_count`` non-null values, and each named fraction's interpolated quantile.
+    """One row per group with the ``wanted`` quantiles of its non-null values, interpolated; null if it has none.
 
     Args:
-        weight: a column of positive whole numbers that says how many rows each row stands for.
         also: further aggregates to compute in the same pass.
-        largest_group: a known upper bound on the rows per group; a small one saves counting them.
+        row_count: a known upper bound on the number of rows; a small one saves counting the groups.
     """
-    if largest_group is None or largest_group > IN_MEMORY_VALUES:
-        sizes = rows.groupBy(*by).agg(F.count(value).alias("size"))
-        largest_group = sizes.agg(F.max("size")).first()[0] or 0
-    copies = F.col(weight) if weight else F.lit(1)
-    count = F.coalesce(F.sum(F.when(F.col(value).isNotNull(), copies)), F.lit(0)).alias("value_count")
-    if largest_group <= IN_MEMORY_VALUES:
-        quantiles = F.percentile(value, list(fractions.values()), copies).alias("_quantiles")
-        found = rows.groupBy(*by).agg(count, *also, quantiles)
-    else:
-        found = _bracketed_quantiles(rows, value, list(fractions.values()), by, weight, [count, *also])
-    named = {name: F.get("_quantiles", place) for place, name in enumerate(fractions)}
-    return found.withColumns(named).drop("_quantiles")
+    largest = row_count
+    if largest is None or (by and largest > IN_MEMORY_VALUES):
+        largest = rows.groupBy(*by).agg(F.count("*").alias("size")).agg(F.max("size")).first()[0] or 0
+    quantiles, bracketed = list(wanted.values()), rows
+    while largest > IN_MEMORY_VALUES:
+        sketches = bracketed.groupBy(*by).agg(_contents(quantiles, _SKETCH, bracketed is not rows))
+        brackets = sketches.select(*by, F.transform("_contents", _narrower_bracket).alias("_brackets"))
+        bracketed, largest = attach(rows, as_lookup(brackets), by), largest // _NARROWING
+    gathered = bracketed.groupBy(*by).agg(*also, _contents(quantiles, _SORTED, bracketed is not rows))
+    found = gathered.withColumn("_contents", F.transform("_contents", _interpolated))
+    named = [f"_contents[{place}] as {sql_name(name)}" for place, name in enumerate(wanted)]
+    return found.selectExpr("*", *named).drop("_contents")
 
 
 def sketched_quantiles(
-    rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str], rank_error: float
+    rows: DataFrame, wanted: Mapping[str, Quantile], rank_error: float, by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per group: ``n`` non-null values, and per fraction a value whose rank is within ``rank_error * n``.
-
-    This takes a single pass, and only sketches are shuffled.
-    """
+    """Like ``exact_quantiles`` in a single pass: each result is a value whose rank is within ``rank_error * n``."""
     if not 0 < rank_error < 1:
         raise ValueError("the rank error must lie between 0 and 1")
-    sketch = F.percentile_approx(value, list(fractions.values()), int(2 / rank_error))
-    named = [F.get(sketch, place).alias(name) for place, name in enumerate(fractions)]
-    return rows.groupBy(*by).agg(F.count(value).alias("n"), *named)
+    fractions = sorted({quantile.fraction for quantile in wanted.values()})
+    # Spark builds one sketch for identical calls, so the quantiles of a column share theirs.
+    sketch = f"percentile_approx({{}}, array({', '.join(map(sql_double, fractions))}), {int(2 / rank_error)})"
+    estimates = [
+        F.expr(f"{sketch.format(sql_name(column))}[{fractions.index(fraction)}] as {sql_name(name)}")
+        for name, (column, fraction) in wanted.items()
+    ]
+    return rows.groupBy(*by).agg(*also, *estimates)
 
 
 def column_medians(
     rows: DataFrame, columns: Sequence[str], weight: str | None = None, row_count: int | None = None
 ) -> dict[str, float | None]:
-    """The exact median of each column, or None for a column without values. ``row_count`` saves a count."""
-    cells = to_cells(rows, columns, [weight] if weight else [])
+    """The exact median of each column, or None for a column without values.
+
+    Args:
+        weight: a column of positive whole numbers that says how many rows each row stands for.
+        row_count: a known upper bound on the number of rows, which saves counting them.
+    """
     size = rows.count() if row_count is None else row_count
-    medians = exact_quantiles(cells, "value", MEDIAN, ["column_name"], weight=weight, largest_group=size)
-    return dict.fromkeys(columns) | dict(medians.select("column_name", "median").collect())
+    if weight is None:
+        return exact_quantiles(rows, medians_of(columns), row_count=size).first().asDict()
+    if size <= IN_MEMORY_VALUES:
+        medians = rows.selectExpr(*[f"percentile({sql_name(name)}, 0.5, {sql_name(weight)})" for name in columns])
+        return dict(zip(columns, medians.first()))
+    return _counted_medians(rows, columns, weight)
+
+
+def _contents(quantiles: Sequence[Quantile], gather: str, is_bracketed: bool) -> Column:
+    """Per quantile: its bracket, the wanted zero-based position counted from the first value inside, and those values."""
+    parts = []
+    for place, (column, fraction) in enumerate(quantiles):
+        value = inside = f"double({sql_name(column)})"
+        position, edges = f"{sql_double(fraction)} * (count({value}) - 1)", "double(null) as low, double(null) as high"
+        if is_bracketed:
+            low, high = f"_brackets[{place}].low", f"_brackets[{place}].high"
+            inside = f"if({value} <= {low} or {value} >= {high}, null, {value})"
+            position, edges = f"{position} - count_if({value} <= {low})", f"max({low}) as low, max({high}) as high"
+        parts.append(f"struct({edges}, {position} as position, count({inside}) as size, {gather.format(inside)} as inside)")
+    return F.expr(f"array({', '.join(parts)}) as _contents")
+
+
+def _narrower_bracket(contents: Column) -> Column:
+    """The cuts a full step to either side of the wanted position. A null edge is open."""
+    # With fewer values, a step could be too short to cover both values that the quantile lies between.
+    step = F.when(contents["size"] >= 8 * _STEPS, contents["position"] / contents["size"] * _STEPS)
+    nearby = F.when(step < 0, 0).when(step > _STEPS, _STEPS).otherwise(step)
+    low = F.coalesce(F.get(contents["inside"], F.floor(nearby).cast("int") - 1), contents["low"])
+    high = F.coalesce(F.get(contents["inside"], F.ceil(nearby).cast("int") + 1), contents["high"])
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def _interpolated(contents: Column) -> Column:
+    """The quantile from sorted contents. A position before or after them falls on copies of that edge."""
+
+    def value_at(place: Column) -> Column:
+        inside = F.get(contents["inside"], place.cast("int"))
+        return F.when(place < 0, contents["low"]).when(place < contents["size"], inside).otherwise(contents["high"])
+
+    position = contents["position"]
+    lower, upper, share = value_at(F.floor(position)), value_at(F.ceil(position)), position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
 
 
-def _bracketed_quantiles(
-    rows: DataFrame,
-    value: str,
-    fractions: Sequence[float],
-    by: Sequence[str],
-    weight: str | None,
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    edges = [min(max(share + side * _BRACKET_MARGIN, 0.0), 1.0) for share in sorted(fractions) for side in (-1, 1)]
-    sketch = F.percentile_approx(F.col(value).cast("double"), edges, SKETCH_ACCURACY).alias("_edges")
-    summary = as_lookup(rows.groupBy(*by).agg(*aggregates, sketch))
-
-    values = attach(rows.where(F.col(value).isNotNull()), summary.select(*by, "value_count", "_edges"), by)
-    # The sketch knows nothing of weights, so weighted values are counted off as they are.
-    narrowed = F.col(value).cast("double") if weight else _moved_into_brackets(F.col(value), len(fractions))
-    tallies = values.groupBy(*by, "value_count", narrowed.alias("_value")).agg(
-        F.sum(weight or F.lit(1)).alias("_copies")
-    )
-    counted = running_sums(tallies, ["_value"], {"_reached": F.col("_copies")}, by)
-    quantiles = counted.groupBy(*by).agg(F.array(*map(_counted_quantile, fractions)).alias("_quantiles"))
-    return attach(summary.drop("_edges"), quantiles, by)
-
-
-def _moved_into_brackets(value: Column, brackets: int) -> Column:
-    """Leave a value inside a bracket alone, and move any other to an edge without passing a bracket."""
-    edges = F.col("_edges")
-    # In a smaller group the margin is too few ranks to cover both values that a quantile lies between.
-    moved = F.when(F.col("value_count") < SKETCH_ACCURACY, value)
-    for bracket in reversed(range(brackets)):
-        moved = moved.when(value >= edges[2 * bracket], F.least(value, edges[2 * bracket + 1]))
-    return moved.otherwise(edges[0])
-
-
-def _counted_quantile(fraction: float) -> Column:
-    """Interpolate between the two values whose running counts first pass the wanted zero-based position."""
-    position = fraction * (F.col("value_count") - 1)
-    lower = F.min(F.when(F.col("_reached") > F.floor(position), F.col("_value")))
-    upper = F.min(F.when(F.col("_reached") > F.ceil(position), F.col("_value")))
-    share = F.max(position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
+def _counted_medians(rows: DataFrame, columns: Sequence[str], weight: str) -> dict[str, float | None]:
+    """Sketches take no weights, so many weighted values are sorted and their weights counted off."""
+    totals = rows.selectExpr(*[f"sum(nvl2({sql_name(name)}, {sql_name(weight)}, 0))" for name in columns]).first()
+    total = F.create_map(*[F.lit(item) for pair in zip(columns, totals) for item in pair])[F.col("column_name")]
+    cells = to_cells(rows, columns, [weight]).where("value is not null")
+    counted = running_sums(cells, ["value"], {"_reached": F.col(weight)}, ["column_name"])
+    lower, upper = (F.min(F.when(2 * F.col("_reached") >= total + extra, F.col("value"))) for extra in (0, 1))
+    return dict.fromkeys(columns) | dict(counted.groupBy("column_name").agg((lower + upper) / 2).collect())

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.literals import nested_literal, sql_double, sql_name
 from tabscore.operators.columns import to_cells
-from tabscore.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles
+from tabscore.operators.quantiles import Quantile, exact_quantiles, quartiles_of
 
 WHISKER_REACH = 1.5
 
 
-def summarise(rows: DataFrame, value: str, by: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
+def summarise(rows: DataFrame, value: str, by: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
     """Describe ``value`` per group.
 
     The columns are ``value_count``, ``null_count``, ``min``, ``max``, ``mean``, the exact ``median``,
     ``std_population`` and ``std_sample``.
     """
     moments = [
+        F.count(value).alias("value_count"),
         F.count_if(F.isnull(value)).alias("null_count"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
@@ -27,7 +28,7 @@ def summarise(rows: DataFrame, value: str, by: Sequence[str] = (), largest_group
         F.stddev_pop(value).alias("std_population"),
         F.stddev_samp(value).alias("std_sample"),
     ]
-    return exact_quantiles(rows, value, MEDIAN, by, also=moments, largest_group=largest_group).select(
+    return exact_quantiles(rows, {"median": Quantile(value)}, by, moments, row_count).select(
         *by, "value_count", "null_count", "min", "max", "mean", "median", "std_population", "std_sample"
     )
 
@@ -66,8 +67,7 @@ def box_stats(rows: DataFrame, value: str) -> DataFrame:
 
     A whisker ends at the furthest value within 1.5 interquartile ranges of the box, and never inside the box.
     """
-    found = exact_quantiles(rows, value, QUARTILES).first()
-    q1, median, q3 = (F.lit(found[name]).cast("double") for name in QUARTILES)
+    q1, median, q3 = (F.lit(found).cast("double") for found in exact_quantiles(rows, quartiles_of(value)).first())
     low_fence, high_fence = q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
     inside = F.when(F.col(value).between(low_fence, high_fence), F.col(value))
     return rows.agg(

@@ -12,7 +12,7 @@ from tabscore.functions.text import format_fixed, format_money
 from tabscore.functions.times import is_after
 from tabscore.operators.joins import attach
 from tabscore.operators.ordering import number_rows, rank_rows
-from tabscore.operators.quantiles import MEDIAN, exact_quantiles
+from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.plans.contest import rules
 from tabscore.storage import materialize
 
@@ -159,15 +159,14 @@ class Evaluation:
             "students_above_baseline": F.count_if(F.col("competition_score") > 1),
         }
         also = [value.alias(name) for name, value in (figures | spread).items()]
-        return exact_quantiles(self.scores, "rmspe", {"median_rmspe": 0.5}, also=also).select(
-            *figures, "median_rmspe", *spread
-        )
+        found = exact_quantiles(self.scores, {"median_rmspe": Quantile("rmspe")}, also=also)
+        return found.select(*figures, "median_rmspe", *spread)
 
     def reports(self) -> DataFrame:
         """Every scored entrant's standing among peers, against the baseline and against the class."""
         scored, score = self.scores.where("score is not null"), F.col("rmspe")
-        overall = exact_quantiles(scored, "rmspe", MEDIAN, also=[F.avg(score).alias("class_mean")])
-        standing = attach(rank_rows(scored, score), overall.select("class_mean", "median"), [])
+        overall = exact_quantiles(scored, {"median": Quantile("rmspe")}, also=[F.avg(score).alias("class_mean")])
+        standing = attach(rank_rows(scored, score), overall, [])
         return standing.select(
             "student_id",
             "rmspe",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.metrics import regression_errors, rmspe
 from tabscore.functions.numeric import finite
-from tabscore.operators.quantiles import QUARTILES, sketched_quantiles
+from tabscore.operators.quantiles import quartiles_of, sketched_quantiles
 from tabscore.operators.stats import box_stats, histogram
 from tabscore.plans.contest import audits, rules
 from tabscore.plans.contest.evaluation import Evaluation, entrant_scores, match_truth, published, tier_shares
@@ -124,7 +124,7 @@ def daily_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_salary_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Quartiles of all submitted predictions per role, estimated within a guaranteed rank error."""
     usable = _with_test_rows(spark, data_dir).where(finite(F.col("salary_average")).isNotNull())
-    return sketched_quantiles(usable, "salary_average", QUARTILES, ["role"], rank_error)
+    return sketched_quantiles(usable, quartiles_of("salary_average"), rank_error, ["role"], [F.count("*").alias("n")])
 
 
 def approx_distinct_entrants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from tabscore.features.impute import MedianImputer
 from tabscore.functions.rowwise import row_count
 from tabscore.models.clusters import Clusters
 from tabscore.operators.columns import columns_named, stack, to_cells
-from tabscore.operators.quantiles import sketched_quantiles
 from tabscore.operators.stats import summarise
 from tabscore.plans.costs import prices
 from tabscore.sources.outputs import Outputs
@@ -18,7 +17,7 @@ from tabscore.sources.tables import literal_table, read_table
 def cost_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every price column: counts, range, mean, exact median and both deviations."""
     costs, columns = _read_costs(spark, data_dir)
-    profile = summarise(to_cells(costs, columns), "value", ["column_name"], largest_group=costs.count())
+    profile = summarise(to_cells(costs, columns), "value", ["column_name"], row_count=costs.count())
     every_column = literal_table(spark, [{"column_name": name} for name in columns], "column_name string")
     return (
         every_column.join(profile, "column_name", "left")
@@ -29,17 +28,15 @@ def cost_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce city prices to exact medians per state and per country."""
-    costs, columns = _read_costs(spark, data_dir)
+    costs = read_table(spark, data_dir, "cost_of_living")
     size, areas = costs.count(), {"state": prices.STATE, "country": prices.COUNTRY}
-    medians = {level: prices.area_medians(costs, area, columns, size) for level, area in areas.items()}
-    return stack(medians, "level").withColumnRenamed("median", "median_value")
+    return stack({level: prices.listed_area_medians(costs, area, size) for level, area in areas.items()}, "level")
 
 
 def approx_cost_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the median of every price per country in one pass, within a guaranteed rank error."""
-    costs, columns = _read_costs(spark, data_dir)
-    cells = to_cells(costs.where("country is not null"), columns, ["country"])
-    return sketched_quantiles(cells, "value", {"median_value": 0.5}, ["country", "column_name"], rank_error)
+    costs = read_table(spark, data_dir, "cost_of_living")
+    return prices.listed_area_medians(costs, prices.COUNTRY, rank_error=rank_error).withColumnRenamed("value_count", "n")
 
 
 def impute_cost_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.features.impute import MedianImputer
-from tabscore.functions.literals import sql_name
 from tabscore.functions.rowwise import row_deviation, row_mean, row_median
-from tabscore.operators.columns import columns_named, to_cells
-from tabscore.operators.quantiles import MEDIAN, exact_quantiles
+from tabscore.operators.columns import columns_named
+from tabscore.operators.quantiles import exact_quantiles, medians_of, sketched_quantiles
 from tabscore.sources.tables import numbered
 
 PRICE_PREFIX = "col_"
@@ -61,12 +60,19 @@ def with_median_price(costs: DataFrame) -> DataFrame:
 
 
 def area_medians(costs: DataFrame, area: Sequence[str], columns: Sequence[str], row_count: int) -> DataFrame:
-    """``value_count`` and exact ``median`` per named area and ``column_name``, for a table of ``row_count`` rows."""
-    cells = to_cells(costs.dropna(subset=list(area)), columns, area)
-    return exact_quantiles(cells, "value", MEDIAN, [*area, "column_name"], largest_group=row_count)
-
-
-def area_table(costs: DataFrame, area: Sequence[str], columns: Sequence[str], row_count: int) -> DataFrame:
-    """``area_medians`` with one row per area and the medians under their columns' names."""
-    picks = [F.expr(f"max(if(column_name = '{name}', median, null)) as {sql_name(name)}") for name in columns]
-    return area_medians(costs, area, columns, row_count).groupBy(*area).agg(*picks)
+    """One row per named area with the exact medians of ``columns``, for a table of ``row_count`` rows."""
+    return exact_quantiles(costs.dropna(subset=list(area)), medians_of(columns), area, row_count=row_count)
+
+
+def listed_area_medians(
+    costs: DataFrame, area: Sequence[str], row_count: int | None = None, rank_error: float | None = None
+) -> DataFrame:
+    """``value_count`` and ``median_value`` per named area and price column; estimated if given a ``rank_error``."""
+    columns, named = price_columns(costs), costs.dropna(subset=list(area))
+    counts = [F.expr(f"count({name}) as count_{name}") for name in columns]
+    if rank_error is None:
+        medians = exact_quantiles(named, medians_of(columns), area, counts, row_count)
+    else:
+        medians = sketched_quantiles(named, medians_of(columns), rank_error, area, counts)
+    lines = [f"struct('{name}' as column_name, count_{name} as value_count, {name} as median_value)" for name in columns]
+    return medians.selectExpr(*area, f"inline(array({', '.join(lines)}))")

@@ -14,7 +14,8 @@ def grade_exam_checks(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Delivers ``checks``, with one folder of verdicts per question, and the students' ``missing_questions``.
     """
-    graded, outputs = grading.grade(_read_answers(spark, data_dir)), Outputs(spark, output_dir)
+    answers = spread(read_table(spark, data_dir, "check_outputs"), "student_id", "test_id")
+    graded, outputs = grading.grade(answers), Outputs(spark, output_dir)
 
     def summarise() -> DataFrame:
         rates = materialize(grading.pass_rates(graded, "student_id", "question"))
@@ -32,7 +33,3 @@ def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent label in each list of votes, the first listed winning ties."""
     return grading.vote_outcomes(read_table(spark, data_dir, "check_outputs"))
-
-
-def _read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "check_outputs"))

@@ -57,7 +57,7 @@ def closest_airport_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "map_files"))
+    return spread(read_table(spark, data_dir, "map_files"), "file_id")
 
 
 def _read_airports(spark: SparkSession, data_dir: str) -> DataFrame:

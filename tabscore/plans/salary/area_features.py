@@ -49,7 +49,7 @@ class StateCosts:
     def fit(cls, costs: DataFrame, price_count: int, gaps_from: Literal["states", "rows"]) -> Self:
         """A state that lacks a price takes the median of the other states' medians, or that of all cost rows."""
         columns, size = prices.price_columns(costs)[:price_count], costs.count()
-        states = as_lookup(prices.area_table(costs, STATE, columns, size))
+        states = as_lookup(prices.area_medians(costs, STATE, columns, size))
         gaps = MedianImputer.fit(states if gaps_from == "states" else costs, columns, row_count=size)
         return cls(columns, gaps.transform(states))
 
@@ -97,8 +97,10 @@ class StateDesign:
         return Layout(components, self.indicators.slot_columns, self.indicators.width)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        projected = self.components.transform(self.costs.transform(rows), "z_", standardise=True)
-        return self.indicators.transform(_name_nulls(projected.drop(*self.costs.columns), self.null_category))
+        """Add the inputs. The components are computed once per state, before the join."""
+        states = self.components.transform(self.costs.states, "z_", standardise=True).drop(*self.costs.columns)
+        projected = attach_or_default(rows, states, STATE, self.components.of_blank_row("z_", standardise=True))
+        return self.indicators.transform(_name_nulls(projected, self.null_category))
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """``transform``, plus the same inputs as one MLlib vector in ``features``."""
@@ -119,8 +121,8 @@ class AreaCosts:
         size = measured.count()
         states, countries, medians = concurrently(
             measured.sparkSession,
-            lambda: as_lookup(prices.area_table(measured, STATE, columns, size)),
-            lambda: as_lookup(prices.area_table(measured, COUNTRY, columns, size)),
+            lambda: as_lookup(prices.area_medians(measured, STATE, columns, size)),
+            lambda: as_lookup(prices.area_medians(measured, COUNTRY, columns, size)),
             lambda: column_medians(measured, columns, row_count=size),
         )
         return cls(states, countries, medians | dict(world or {}))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tabscore.features.encode import FrequencyEncoder
 from tabscore.features.impute import MedianImputer
 from tabscore.functions.numeric import real_sqrt
+from tabscore.operators.columns import stack
 from tabscore.operators.joins import attach
 from tabscore.plans.costs.prices import BASKETS, PLACE, SPREAD_MEASURES, SPREAD_PRICES, prices, with_indices, with_spread
 from tabscore.session import concurrently
@@ -40,11 +42,10 @@ class CityCosts:
     unlisted: MedianImputer
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, row_count: int, costs: DataFrame, baskets: Mapping[str, Sequence[str]], spread: bool
-    ) -> Self:
+    def fit(cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]], spread: bool = False) -> Self:
         needed = {price for basket in baskets.values() for price in basket} | set(SPREAD_PRICES if spread else [])
-        gaps = MedianImputer.fit(costs, sorted(needed))
+        cost_rows = costs.count()
+        gaps = MedianImputer.fit(costs, sorted(needed), row_count=cost_rows)
         # An index of a single price that no row has falls back to the basic basket.
         baskets = {
             name: baskets["cost_basic"] if len(basket) == 1 and basket[0] not in gaps.columns else basket
@@ -52,10 +53,15 @@ class CityCosts:
         }
         measured = with_indices(gaps.transform(costs), baskets)
         measures = list(dict.fromkeys([*baskets, "cost_overall", *(SPREAD_MEASURES if spread else [])]))
-        # A place listed twice is averaged first, so that the join cannot multiply salary rows.
-        means = [F.avg(name).alias(name) for name in measures]
-        places = as_lookup((with_spread(measured) if spread else measured).groupBy(*PLACE).agg(*means))
-        return cls(measures, places, MedianImputer.fit(attach(train, places, PLACE), measures, row_count=row_count))
+        # One grouping averages a place that is listed twice, so that joins cannot multiply rows, and counts its
+        # training rows, so that the training medians need no further pass over those.
+        sources = {"costs": with_spread(measured) if spread else measured, "train": train.select(*PLACE)}
+        figures = [f"avg({name}) as {name}" for name in measures]
+        figures += [f"count_if(source = '{name}') as {name}_rows" for name in sources]
+        grouped = stack(sources, "source").groupBy(*PLACE).agg(*map(F.expr, figures))
+        places = as_lookup(grouped.where("costs_rows > 0").drop("costs_rows"))
+        unlisted = MedianImputer.fit(places.where("train_rows > 0"), measures, "train_rows", cost_rows)
+        return cls(measures, places.drop("train_rows"), unlisted)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.unlisted.transform(attach(rows, self.places, PLACE))
@@ -71,10 +77,12 @@ class LinearFeatures:
 
     @classmethod
     def fit(cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]]) -> Self:
-        size = train.count()
-        city_costs, roles = _fit_costs_and_shares(train, size, costs, baskets, False, ["role"])
+        city_costs, roles = concurrently(
+            train.sparkSession, partial(CityCosts.fit, train, costs, baskets), partial(FrequencyEncoder.fit, train, ["role"])
+        )
         with_role = cls(city_costs, roles, MedianImputer({})).transform(train.where("role is not null"))
-        return cls(city_costs, roles, MedianImputer.fit(with_role, ["role_freq", "cost_role_interaction"], row_count=size))
+        medians = MedianImputer.fit(with_role, ["role_freq", "cost_role_interaction"], row_count=roles.training_rows)
+        return cls(city_costs, roles, medians)
 
     @property
     def names(self) -> list[str]:
@@ -100,8 +108,12 @@ class EngineeredFeatures:
     @classmethod
     def fit(cls, train: DataFrame, costs: DataFrame, compact: bool = False) -> Self:
         baskets, derived = (COMPACT_BASKETS, COMPACT_DERIVED) if compact else (BASKETS, list(DERIVED))
-        fitted = _fit_costs_and_shares(train, train.count(), costs, baskets, not compact, ["role", "country", "state"])
-        return cls(*fitted, derived)
+        city_costs, shares = concurrently(
+            train.sparkSession,
+            partial(CityCosts.fit, train, costs, baskets, spread=not compact),
+            partial(FrequencyEncoder.fit, train, ["role", "country", "state"]),
+        )
+        return cls(city_costs, shares, derived)
 
     @property
     def names(self) -> list[str]:
@@ -110,18 +122,3 @@ class EngineeredFeatures:
     def transform(self, rows: DataFrame) -> DataFrame:
         encoded = self.shares.transform(self.costs.transform(rows))
         return encoded.withColumns({name: DERIVED[name]() for name in self.derived})
-
-
-def _fit_costs_and_shares(
-    train: DataFrame,
-    row_count: int,
-    costs: DataFrame,
-    baskets: Mapping[str, Sequence[str]],
-    spread: bool,
-    categories: Sequence[str],
-) -> list:
-    return concurrently(
-        train.sparkSession,
-        lambda: CityCosts.fit(train, row_count, costs, baskets, spread),
-        lambda: FrequencyEncoder.fit(train, categories, row_count),
-    )

@@ -44,7 +44,7 @@ def ranking(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
 
     A curve is malformed, has wrong_ends, leaves the bead stuck, or is ok. Only the last two have a time.
     """
-    curves = latest_files(curve_files(uploads), "student_id").withColumn("points", curve_points(F.col("body")))
+    curves = curve_files(uploads).withColumn("points", curve_points(F.col("body")))
     points = F.col("points")
     first, last = F.element_at(points, 1), F.element_at(points, -1)
     stops = F.exists(_after_first(points), lambda point: _squared_speed(point, friction) <= STOPPED_SQUARED_SPEED)
@@ -56,7 +56,9 @@ def ranking(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
     )
     travelled = F.aggregate(_legs(points, friction), F.lit(0.0), lambda total, leg: total + leg["travel_time"])
     time = F.when(status == "ok", travelled).when(status == "stuck", STUCK_TIME)
-    timed = curves.select("student_id", "upload_id", status.alias("status"), time.alias("descent_time"))
+    # Timing every curve first means that choosing the latest shuffles a few numbers and not the files.
+    verdicts = curves.select("student_id", "upload_id", "uploaded_at", status.alias("status"), time.alias("descent_time"))
+    timed = latest_files(verdicts, "student_id").drop("uploaded_at")
     rank = F.when(F.isnotnull("descent_time"), F.col("rank").cast("int"))
     return rank_rows(timed, comparable(F.col("descent_time"))).select(*timed.columns, rank.alias("rank"))
 

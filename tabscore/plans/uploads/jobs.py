@@ -34,10 +34,10 @@ def ingest_prediction_uploads(spark: SparkSession, data_dir: str, output_dir: st
     ``quarantined_lines``.
     """
     uploads, outputs = _read_uploads(spark, data_dir), Outputs(spark, output_dir)
-    table = AppendTable(spark, outputs.path("predictions"), predictions.PREDICTIONS_SCHEMA, ["upload_id"])
+    table = AppendTable(spark, outputs.path("predictions"), predictions.PREDICTIONS_SCHEMA)
     concurrently(
         spark,
-        lambda: table.append_new(predictions.all_predictions(uploads)),
+        lambda: table.append_new(predictions.all_predictions(uploads), "upload_id"),
         lambda: outputs.write_csv("rejected_files", rejected_prediction_files(uploads)),
         lambda: outputs.write_csv("quarantined_lines", bad_lines(prediction_files(uploads))),
     )
@@ -66,7 +66,7 @@ def rank_descent_curves(
 
     Delivers ``curve_ranking``, fastest first.
     """
-    ranking = curves.ranking(read_table(spark, data_dir, "uploads"), friction)
+    ranking = curves.ranking(_read_uploads(spark, data_dir), friction)
     Outputs(spark, output_dir).write_csv("curve_ranking", ranking.orderBy(F.asc_nulls_last("rank"), "student_id"))
     return ranking
 
@@ -77,4 +77,4 @@ def curve_segments(spark: SparkSession, data_dir: str, friction: float = 0.0) ->
 
 
 def _read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "uploads"))
+    return spread(read_table(spark, data_dir, "uploads"), "upload_id")

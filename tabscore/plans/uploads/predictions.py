@@ -40,7 +40,7 @@ def model_scores(uploads: DataFrame, truth: DataFrame) -> DataFrame:
     """Per student, the score and rank of their current linear and network files, and the better of the two."""
     # A file's header line matches no id, but keeps a file without any prediction in the result.
     lines = file_lines(current_files(uploads)).where("is_good or line_no = 1")
-    scores = (
+    scores = materialize(
         match_truth(lines, truth, how="left")
         .groupBy("student_id", "model")
         .agg(rmspe(F.col("actual"), F.col("predicted")).alias("rmspe"))

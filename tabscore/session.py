@@ -33,15 +33,15 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Share a small file scan among the cores before costly per-row work. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.rdd.getNumPartitions() * 2 > cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, *key)
 
 
-def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """How many tasks to split ``rows`` over: one per core, within the given limits on rows per task."""
-    worthwhile = min(rows // fewest_rows, spark.sparkContext.defaultParallelism)
-    return max(worthwhile, -(-rows // most_rows), 1)
+def task_count(spark: SparkSession, size: int, least_per_task: int, most_per_task: int) -> int:
+    """How many tasks to split ``size`` rows or bytes over: one per core, within the given limits."""
+    worthwhile = min(size // least_per_task, spark.sparkContext.defaultParallelism)
+    return max(worthwhile, -(-size // most_per_task), 1)

@@ -6,11 +6,12 @@ Each batch is published as its own folder, so it is either wholly in the table o
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.ordering import first_rows
 from tabscore.sources.files import Versions
+from tabscore.sources.tables import literal_table
 
 _COMPACTED = "-compacted"
 
@@ -37,12 +38,12 @@ class UpsertTable:
         if len(parts) < self.compact_every:
             versions.publish(self._newest(batch).write.parquet)
         else:
-            stored = _read_parts(self.spark, self.schema, parts)
+            stored = read_parts(self.spark, self.schema, parts)
             versions.publish(self._newest(stored.unionByName(batch)).write.parquet, _COMPACTED)
 
     def read(self) -> DataFrame:
         parts = self._live_parts()
-        stored = _read_parts(self.spark, self.schema, parts)
+        stored = read_parts(self.spark, self.schema, parts)
         return self._newest(stored) if len(parts) > 1 else stored
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -55,30 +56,29 @@ class UpsertTable:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Rows that are only ever added, and only if no earlier batch held their key. Null keys match each other."""
+    """Rows that are only ever added."""
 
     spark: SparkSession
     folder: str
     schema: str
-    keys: Sequence[str]
-
-    def append_new(self, batch: DataFrame, overlap: Column | None = None) -> None:
-        """Add the batch's rows with unseen keys.
 
-        ``overlap`` may describe the only stored rows that can share a key with the batch, to skip the others.
-        """
+    def append_new(self, batch: DataFrame, key: str) -> None:
+        """Add the rows whose ``key``, which must not be null, no earlier batch held."""
         versions = Versions(self.spark, self.folder)
-        if parts := versions.complete():
-            stored = _read_parts(self.spark, self.schema, parts)
-            seen = (stored if overlap is None else stored.where(overlap)).select(*self.keys)
-            if len(self.keys) < len(stored.columns):
-                seen = seen.distinct()
-            batch = batch.join(seen, [batch[key].eqNullSafe(seen[key]) for key in self.keys], "left_anti")
+        if versions.complete():
+            batch = batch.join(self.read().select(key).distinct(), key, "left_anti")
         versions.publish(batch.write.parquet)
 
+    def append_once(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch without reading the table. Only the latest batch is ever delivered again."""
+        versions, suffix = Versions(self.spark, self.folder), f"-batch{batch_id}"
+        if not any(part.endswith(suffix) for part in versions.complete()[-1:]):
+            versions.publish(batch.write.parquet, suffix)
+
     def read(self) -> DataFrame:
-        return _read_parts(self.spark, self.schema, Versions(self.spark, self.folder).complete())
+        return read_parts(self.spark, self.schema, Versions(self.spark, self.folder).complete())
 
 
-def _read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+def read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:
+    """Any number of Parquet folders, also none, as one table."""
+    return spark.read.schema(schema).parquet(*parts) if parts else literal_table(spark, [], schema)

@@ -57,18 +57,22 @@ SCHEMAS = {
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies, preferring Parquet."""
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return any(exists(spark, f"{data_dir}/{name}.{extension}") for extension in ("parquet", "csv"))
+    return exists(spark, table_path(spark, data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, preferring Parquet. A table without a declared schema must be Parquet."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if name not in SCHEMAS:
-        return spark.read.parquet(parquet)
-    if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv(spark, csv, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+    """Read a table with its declared schema. A table without one must be Parquet."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, SCHEMAS[name])
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -69,7 +69,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     lines = files.select(*kept, F.posexplode(split_lines(F.col("body"))).alias("line_no", "line"))
     line = F.col("line")
     row_id, salary = _fields(line, PREDICTION_FIELDS)
-    is_good = line.rlike(PREDICTION_LINE) & (_is_short_and_plain(line) | finite(salary).isNotNull())
+    is_good = line.rlike(PREDICTION_LINE) & (line.endswith(",") | finite(salary).isNotNull())
     return lines.withColumns({"line_no": F.col("line_no") + 1, "is_good": is_good}).withColumns(
         {"id": F.when(F.col("is_good"), row_id), "salary_average": salary}
     )
@@ -115,8 +115,3 @@ def _fields(line: Column, schema: StructType) -> list[Column]:
     """The two unquoted fields of a line, named and typed as ``schema`` declares."""
     texts = [F.substring_index(line, ",", side) for side in (1, -1)]
     return [text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)]
-
-
-def _is_short_and_plain(line: Column) -> Column:
-    """Whether a line's numbers are certain to be finite, without the cost of converting them."""
-    return (F.octet_length(line) < 300) & ~line.contains("e") & ~line.contains("E")

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabscore.functions.numeric import finite
 from tabscore.functions.times import is_after, utc_hour
-from tabscore.sources.stored_tables import AppendTable, UpsertTable
-from tabscore.sources.tables import SCHEMAS
+from tabscore.operators.columns import stack
+from tabscore.sources.files import Versions
+from tabscore.sources.stored_tables import read_parts
 
-_ROW = ["student_id", "id", "salary_average", "submitted_at", "hour_start"]
+# The time is stored as a number because Spark's default Parquet timestamps have no statistics to skip files by.
+_ROWS = "student_id string, id bigint, salary_average double, micros bigint"
 _COUNTS = "hour_start timestamp, predictions bigint, missing_predictions bigint, after_deadline bigint"
 
 
@@ -19,38 +21,48 @@ class HourlyIntake:
     """Distinct submissions per UTC hour.
 
     With no limit on lateness, every row ever seen must be remembered. That would outgrow a state store, so the
-    rows are kept in a Parquet table, of which a batch reads only the span of hours that it touches.
+    rows are kept in Parquet, of which a batch reads only its own span of time. A batch publishes its new rows
+    and the updated counts as one version; if it is repeated, none of its rows is new.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deadline: datetime | None):
-        self.seen = AppendTable(spark, f"{folder}/seen_rows", f"{SCHEMAS['submissions']}, hour_start timestamp", _ROW)
-        self.counts = UpsertTable(spark, f"{folder}/hourly_counts", _COUNTS, ["hour_start"], ["predictions"])
-        self.deadline = deadline
+        self.spark, self.deadline = spark, deadline
+        self._versions = Versions(spark, f"{folder}/hourly_intake")
 
     def writer(self, submissions: DataFrame) -> DataStreamWriter:
-        writer = submissions.writeStream.option("checkpointLocation", f"{self.counts.folder}_progress")
+        writer = submissions.writeStream.option("checkpointLocation", f"{self._versions.root}_progress")
         return writer.foreachBatch(lambda batch, _: self.apply(batch))
 
     def apply(self, batch: DataFrame) -> None:
-        """Remember the batch's new rows, then recount its hours. Recounting makes a repeated batch harmless."""
-        cleaned = {"salary_average": finite(F.col("salary_average")), "hour_start": utc_hour(F.col("submitted_at"))}
-        rows = batch.where("submitted_at is not null").withColumns(cleaned).select(*_ROW)
-        span = rows.agg(F.unix_micros(F.min("hour_start")), F.unix_micros(F.max("hour_start"))).first()
-        if span[0] is None:
-            return
-        is_touched = F.col("hour_start").between(*[F.timestamp_micros(F.lit(end)) for end in span])
-        self.seen.append_new(rows.distinct(), overlap=is_touched)
-        recounted = (
-            self.seen.read()
-            .where(is_touched)
-            .groupBy("hour_start")
-            .agg(
-                F.count("*").alias("predictions"),
-                F.count_if(F.isnull("salary_average")).alias("missing_predictions"),
-                F.count_if(is_after(F.col("submitted_at"), self.deadline)).alias("after_deadline"),
-            )
-        )
-        self.counts.upsert(recounted)
+        salary, micros = finite(F.col("salary_average")).alias("salary_average"), F.unix_micros("submitted_at")
+        rows = batch.where("submitted_at is not null").select("student_id", "id", salary, micros.alias("micros"))
+
+        def write(folder: str) -> None:
+            self._unseen(rows).write.parquet(f"{folder}/rows")
+            added = self._as_counts(read_parts(self.spark, _ROWS, [f"{folder}/rows"]))
+            totals = [F.sum(name).alias(name) for name in added.drop("hour_start").columns]
+            self.read().unionByName(added).groupBy("hour_start").agg(*totals).write.parquet(f"{folder}/counts")
+
+        self._versions.publish(write)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return read_parts(self.spark, _COUNTS, [f"{folder}/counts" for folder in self._versions.complete()[-1:]])
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that no earlier batch held. One grouping drops both kinds of repeat."""
+        parts = [f"{folder}/rows" for folder in self._versions.complete()]
+        if not parts:
+            return rows.distinct()
+        first, last = rows.agg(F.min("micros"), F.max("micros")).first()
+        seen = read_parts(self.spark, _ROWS, parts).where(F.col("micros").between(F.lit(first), F.lit(last)))
+        grouped = stack({False: rows, True: seen}, "was_seen").groupBy(*rows.columns)
+        return grouped.agg(F.bool_or("was_seen").alias("was_seen")).where("not was_seen").drop("was_seen")
+
+    def _as_counts(self, rows: DataFrame) -> DataFrame:
+        time = F.timestamp_micros("micros")
+        return rows.select(
+            utc_hour(time).alias("hour_start"),
+            F.lit(1).alias("predictions"),
+            F.isnull("salary_average").cast("int").alias("missing_predictions"),
+            is_after(time, self.deadline).cast("int").alias("after_deadline"),
+        )

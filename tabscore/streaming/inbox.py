@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabscore.sources.files import exists
+from tabscore.session import task_count
+from tabscore.sources.files import total_bytes
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.tables import SCHEMAS, read_table
+from tabscore.sources.tables import SCHEMAS, read_table, table_path
+
+_INBOX_FILE_BYTES = 64 * 1024, 128 * 1024 * 1024
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -15,21 +18,23 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 
 
 def replay_table(outputs: Outputs, data_dir: str, table: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+    """A stored table as a stream of about ``batches`` batches, for backfills and trial runs.
 
-    A Parquet folder with enough files is read where it lies. Any other table is first cut into files in the
-    output folder, once, so that a restart finds the same ones.
+    A Parquet folder with enough files is read where it lies. Any other table is first copied, in its stored
+    order, to an inbox in the output folder. That happens once, so that a restart finds the same files.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    spark, inbox, folder = outputs.spark, f"inbox_{table}", f"{data_dir}/{table}.parquet"
+    spark, inbox, folder = outputs.spark, f"inbox_{table}", table_path(outputs.spark, data_dir, table)
     rows = read_table(spark, data_dir, table)
-    if outputs.has(inbox) or len(rows.inputFiles()) < max(batches, 2) or not exists(spark, folder):
-        if not outputs.has(inbox):
-            outputs.publish(inbox, rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet)
+    can_stay = folder.endswith(".parquet") and len(rows.inputFiles()) >= max(batches**2, 2)
+    if not can_stay and not outputs.has(inbox):
+        files = batches * task_count(spark, total_bytes(spark, folder) // batches, *_INBOX_FILE_BYTES)
+        outputs.publish(inbox, rows.write.option("maxRecordsPerFile", -(-rows.count() // files)).parquet)
+    if outputs.has(inbox):
         folder = outputs.current(inbox)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_inbox(spark, folder, table, max(len(rows.inputFiles()) // batches, 1))
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_inbox(spark, folder, table, -(-files // batches))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

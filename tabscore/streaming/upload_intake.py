@@ -23,14 +23,14 @@ class UploadIntake:
     def __init__(self, spark: SparkSession, folder: str):
         owner, newest_by = ["student_id", "model"], ["uploaded_at", "upload_id"]
         self.current = UpsertTable(spark, f"{folder}/current_uploads", _FILES, owner, newest_by)
-        self.lines = AppendTable(spark, f"{folder}/prediction_lines", _LINES, ["upload_id"])
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE, ["upload_id"])
+        self.lines = AppendTable(spark, f"{folder}/prediction_lines", _LINES)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE)
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
         writer = uploads.writeStream.option("checkpointLocation", f"{self.current.folder}_progress")
-        return writer.foreachBatch(lambda batch, _: self.apply(batch))
+        return writer.foreachBatch(self.apply)
 
-    def apply(self, uploads: DataFrame) -> None:
+    def apply(self, uploads: DataFrame, batch_id: int) -> None:
         files = prediction_files(uploads)
         refused = rejected_prediction_files(uploads).unionByName(
             bad_lines(files).withColumn("reason", F.lit("bad_line")), allowMissingColumns=True
@@ -38,10 +38,10 @@ class UploadIntake:
 
         def accept() -> None:
             # The lines go in first, so that a reader never finds a current upload whose lines are still missing.
-            self.lines.append_new(good_lines(files.drop("uploaded_at")))
+            self.lines.append_once(good_lines(files.drop("uploaded_at")), batch_id)
             self.current.upsert(files.drop("body"))
 
-        concurrently(uploads.sparkSession, accept, lambda: self.quarantine.append_new(refused))
+        concurrently(uploads.sparkSession, accept, lambda: self.quarantine.append_once(refused, batch_id))
 
     def read(self) -> DataFrame:
         current, lines = self.current.read(), self.lines.read()

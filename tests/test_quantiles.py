@@ -2,35 +2,41 @@ import numpy as np
 import pytest
 
 from tabscore.operators import quantiles
-from tabscore.operators.quantiles import MEDIAN, column_medians, exact_quantiles
+from tabscore.operators.quantiles import Quantile, column_medians, exact_quantiles
 from tabscore.operators.stats import box_stats, histogram, summarise
 from tests.comparison import assert_rows
 
-FRACTIONS = {"high": 0.75, "lowest": 0.0, "median": 0.5, "near_median": 0.5001, "highest": 1.0}
+FRACTIONS = [0.75, 0.0, 0.5, 0.3723, 1.0]
+WANTED = {f"at {fraction}": Quantile("v", fraction) for fraction in FRACTIONS}
 
 
 @pytest.fixture(scope="module")
 def large(spark):
-    """Groups too large to sort in memory, one with a heap of equal values, beside a small and an empty group."""
-    return spark.range(0, 3 * quantiles.IN_MEMORY_VALUES, numPartitions=5).selectExpr(
-        "case when id < 4 then 'small' when id < 9 then 'empty' when id % 2 = 0 then 'heaped' end as g",
-        "case when g = 'empty' then null when g = 'heaped' and id % 6 = 0 then 0.25D else hash(id) / 1e9 end as v",
+    """Groups too large to gather, with many values, a heap of equal ones or just two, and a small and an empty one."""
+    return spark.range(0, 5 * quantiles.IN_MEMORY_VALUES, numPartitions=5).selectExpr(
+        "case when id < 4 then 'small' when id < 10 then 'empty' else array('heaped', 'two', null)[int(id % 3)] end as g",
+        """case when g = 'empty' then null when g = 'two' then id % 2 when g = 'heaped' and id % 9 = 0 then 0.25D
+                else hash(id) / 1e9 end as v""",
     )
 
 
-@pytest.mark.usefixtures("many_partitions")
 def test_large_groups_are_exact(large):
-    expected = []
-    for name, values in large.toPandas().fillna({"g": ""}).groupby("g")["v"]:
-        found = np.quantile(values.dropna(), list(FRACTIONS.values())) if values.count() else [None] * len(FRACTIONS)
-        expected.append((name or None, values.count(), *found))
-    assert_rows(exact_quantiles(large, "v", FRACTIONS, ["g"]), expected, tolerance=1e-14)
+    expected = [
+        (name or None, *(np.quantile(values.dropna(), FRACTIONS) if values.count() else [None] * len(FRACTIONS)))
+        for name, values in large.toPandas().fillna({"g": ""}).groupby("g")["v"]
+    ]
+    assert_rows(exact_quantiles(large, WANTED, ["g"]), expected, tolerance=1e-14)
 
 
-def test_a_large_table_without_groups_is_exact(large):
-    values = large.toPandas()["v"].dropna()
-    expected = [(len(values), *np.quantile(values, list(FRACTIONS.values())))]
-    assert_rows(exact_quantiles(large, "v", FRACTIONS), expected, tolerance=1e-14)
+@pytest.mark.parametrize("claimed_rows", [None, 10**12])
+def test_any_number_of_narrowing_passes_stays_exact(large, claimed_rows):
+    expected = [np.quantile(large.toPandas()["v"].dropna(), FRACTIONS)]
+    assert_rows(exact_quantiles(large, WANTED, row_count=claimed_rows), expected, tolerance=1e-14)
+
+
+def test_narrowing_leaves_few_values_to_gather(large, monkeypatch):
+    monkeypatch.setattr(quantiles, "_interpolated", lambda contents: contents["size"])
+    assert max(exact_quantiles(large, WANTED).first()) <= large.count() // 128
 
 
 def test_medians_of_large_columns_are_exact(large):
@@ -44,8 +50,8 @@ def test_medians_of_large_columns_are_exact(large):
 def test_weights_count_as_repeated_rows(table, monkeypatch, limit):
     monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", limit)
     rows = table("v double, copies bigint", [(1, 30_000), (2, 10_000), (4, 39_999), (9, 1), (None, 5)])
-    assert_rows(exact_quantiles(rows, "v", MEDIAN, weight="copies"), [(80_000, 3)])
     assert column_medians(rows, ["v"], weight="copies") == {"v": 3}
+    assert column_medians(rows.where("v < 9"), ["v"], weight="copies") == {"v": 2}
 
 
 def test_column_medians_interpolate_and_skip_nulls(table):

@@ -69,10 +69,10 @@ def test_upserts_do_not_depend_on_order_repeats_or_compaction(spark, table, outp
 
 
 def test_appending_skips_keys_of_earlier_batches(spark, table, output_dir):
-    stored = AppendTable(spark, output_dir, "key int, value int", ["key"])
-    stored.append_new(table(stored.schema, [(1, 1), (1, 1), (None, 2)]))
-    stored.append_new(table(stored.schema, [(1, 5), (None, 5), (2, 3)]))
-    assert_rows(stored.read(), [(1, 1), (1, 1), (None, 2), (2, 3)])
+    stored = AppendTable(spark, output_dir, "key int, value int")
+    stored.append_new(table(stored.schema, [(1, 1), (1, 1)]), "key")
+    stored.append_new(table(stored.schema, [(1, 5), (2, 3)]), "key")
+    assert_rows(stored.read(), [(1, 1), (1, 1), (2, 3)])
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):

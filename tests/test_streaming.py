@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tabscore.plans.contest.rules import DEADLINE
 from tabscore.plans.salary.linear_models import SixFeatureModel
 from tabscore.plans.salary.tables import SalaryTables
+from tabscore.sources.files import Versions
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.stored_tables import UpsertTable
 from tabscore.streaming import jobs, sql
 from tabscore.streaming.hourly_intake import HourlyIntake
 from tabscore.streaming.inbox import catch_up, read_inbox
@@ -40,17 +40,24 @@ def deliver(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_failing_just_before_and_just_after_a_write_loses_and_repeats_nothing(spark, small_data, output_dir, monkeypatch, job):
-    upsert, fates = UpsertTable.upsert, iter(["succeed", "fail before", "fail after"])
-
-    def unreliable(stored, batch):
-        fate = next(fates, "succeed")
-        if fate != "fail before":
-            upsert(stored, batch)
-        if fate != "succeed":
+def test_failures_around_publishing_lose_and_repeat_nothing(spark, small_data, output_dir, monkeypatch, job):
+    publish, fates = Versions.publish, iter(["succeed", "fail before", "fail after"])
+
+    def unreliable(versions, write, suffix=""):
+        is_result = versions.root.endswith(("scores", "hourly_intake", "current_uploads", "pass_rates"))
+        fate = next(fates, "succeed") if is_result else "succeed"
+
+        def write_and_maybe_fail(folder):
+            write(folder)
+            if fate == "fail before":
+                raise InterruptedError(fate)
+
+        folder = publish(versions, write_and_maybe_fail, suffix)
+        if fate == "fail after":
             raise InterruptedError(fate)
+        return folder
 
-    monkeypatch.setattr(UpsertTable, "upsert", unreliable)
+    monkeypatch.setattr(Versions, "publish", unreliable)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job(spark, small_data, output_dir)
