@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tabscore.operators.quantiles import column_medians
+from tabscore.operators.medians import column_medians
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_double, sql_name
 
-EXACT_DECIMAL = "decimal(28, 14)"
+EXACT_DECIMAL = "decimal(31, 14)"
 
 
 def row_sum(columns: Sequence[str], number_type: str = "double") -> Column:

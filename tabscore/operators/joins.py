@@ -8,14 +8,38 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_name
 
+HOT_KEYS = 1000
+_HOT_KEY_SAMPLE = 0.001
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", history: DataFrame | None = None
+) -> DataFrame:
+    """Inner- or left-join on an integer or text key, dealing the rows of hot keys out over all tasks.
+
+    If the lookup is too large for Spark to broadcast, the commonest keys in a sample of the facts, and null, get a
+    salt, and their lookup rows are repeated for every salt. The sample affects only the balance of the work.
+    A stream cannot be sampled, so it is salted only if ``history`` gives rows like the ones it will bring.
+    """
+    typical = facts if history is None else history
+    if typical.isStreaming or _is_broadcast(lookup):
+        return facts.join(lookup, key, how)
+    counts = typical.select(key).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key).count().where("count > 1")
+    hot = [value for value, _ in counts.orderBy(F.desc("count")).take(HOT_KEYS) if value is not None]
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``lookup`` with null keys matching each other.
 
-    Without keys the lookup must hold at most one row, which every row receives through scalar subqueries.
+    Without keys the lookup must hold at most one row, which every row receives through a scalar subquery.
     """
     if not keys:
-        return rows.withColumns({name: lookup.select(sql_name(name)).scalar() for name in lookup.columns})
+        return rows.withColumn("_only", lookup.select(F.struct("*")).scalar()).select("*", "_only.*").drop("_only")
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_keys = " and ".join(f"{sql_name(key)} <=> {sql_name(other)}" for key, other in theirs.items())
     return rows.join(lookup.withColumnsRenamed(theirs), F.expr(same_keys), "left").drop(*theirs.values())
@@ -51,3 +75,9 @@ def attach_with_fallback(
     default = F.struct(*[value.alias(name) for name, value in last_resort.items()], F.lit(last_name).alias("source"))
     chosen = F.coalesce(*candidates, default)
     return rows.withColumns({name: chosen[name] for name in [*names, "source"]}).drop(*candidates)
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size check, which for a stored table goes by its files, lets it broadcast the table."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -1,0 +1,78 @@
+"""Exact medians of whole columns, as imputers need them.
+
+Large or weighted columns are counted into narrow buckets, and only the bucket that holds the middle rank is cut
+up further. A pass is a plain aggregation that returns a few thousand counts; three settle a billion rows.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabscore.functions.literals import nested_literal, sql_name
+from tabscore.operators import quantiles
+
+_BUCKETS_PER_LOG_UNIT = 128
+_BUCKETS_PER_RANGE = 4096
+
+
+class _Range(NamedTuple):
+    """The values from ``low`` to ``high`` hold the median, at the zero-based ``position`` among them."""
+
+    low: float
+    high: float
+    position: float
+
+
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None, row_count: int | None = None
+) -> dict[str, float | None]:
+    """The interpolated median of each column's non-null values, or None if it has none.
+
+    Args:
+        weight: a column of positive whole numbers that says how many rows each row stands for.
+        row_count: a known upper bound on the number of rows, which saves counting them.
+    """
+    size = rows.count() if row_count is None else row_count
+    if size > quantiles.IN_MEMORY_VALUES:
+        return _bucketed_medians(rows, columns, weight)
+    if weight is None:
+        return quantiles.exact_quantiles(rows, quantiles.medians_of(columns), row_count=size).first().asDict()
+    medians = rows.selectExpr(*[f"percentile({sql_name(name)}, 0.5, {sql_name(weight)})" for name in columns])
+    return dict(zip(columns, medians.first()))
+
+
+def _bucketed_medians(rows: DataFrame, columns: Sequence[str], weight: str | None) -> dict[str, float | None]:
+    medians, pending, ranges = dict.fromkeys(columns), list(columns), {}
+    while pending:
+        counted, narrower = _count_buckets(rows, pending, weight, ranges), {}
+        for place, buckets in counted.sort_values("low").groupby("place"):
+            name, reached = pending[place], buckets["size"].cumsum().to_numpy()
+            position = ranges[name].position if ranges else (reached[-1] - 1) / 2
+            first, last = np.searchsorted(reached, [np.floor(position), np.ceil(position)], side="right")
+            lower, upper = buckets.iloc[first], buckets.iloc[last]
+            if first == last and lower["low"] < lower["high"]:
+                narrower[name] = _Range(lower["low"], lower["high"], position - (reached[first] - lower["size"]))
+            else:
+                medians[name] = float(lower["high"] / 2 + upper["low"] / 2)
+        pending, ranges = list(narrower), narrower
+    return medians
+
+
+def _count_buckets(
+    rows: DataFrame, columns: Sequence[str], weight: str | None, ranges: Mapping[str, _Range]
+) -> pd.DataFrame:
+    """The ``size``, ``low`` and ``high`` of the filled buckets: on a log scale at first, then within ``ranges``."""
+    values = F.expr(f"array({', '.join(f'double({sql_name(name)})' for name in columns)})")
+    copies, value = F.col(weight) if weight else F.lit(1), F.col("value")
+    cells = rows.select(copies.alias("copies"), F.posexplode(values).alias("place", "value"))
+    if ranges:
+        low, high, _ = (nested_literal(part, "array<double>")[F.col("place")] for part in zip(*ranges.values()))
+        cells, bucket = cells.where(value.between(low, high)), [F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE)]
+    else:
+        cells, bucket = cells.where(value.isNotNull()), [F.signum(value), F.floor(F.log(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)]
+    figures = [F.sum("copies").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
+    return cells.groupBy("place", *bucket).agg(*figures).select("place", "size", "low", "high").toArrow().to_pandas()

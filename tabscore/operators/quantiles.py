@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_double, sql_name
-from tabscore.operators.columns import to_cells
 from tabscore.operators.joins import attach
-from tabscore.operators.ordering import running_sums
 from tabscore.storage import as_lookup
 
 IN_MEMORY_VALUES = 1 << 17
@@ -62,8 +60,10 @@ def exact_quantiles(
     quantiles, bracketed = list(wanted.values()), rows
     while largest > IN_MEMORY_VALUES:
         sketches = bracketed.groupBy(*by).agg(_contents(quantiles, _SKETCH, bracketed is not rows))
-        brackets = sketches.select(*by, F.transform("_contents", _narrower_bracket).alias("_brackets"))
-        bracketed, largest = attach(rows, as_lookup(brackets), by), largest // _NARROWING
+        brackets = sketches.withColumn("_contents", F.transform("_contents", _narrower_bracket))
+        edges = [f"_contents[{place}].{edge} as _{edge}_{place}" for place in range(len(wanted)) for edge in ("low", "high")]
+        bracketed = attach(rows, as_lookup(brackets.selectExpr("*", *edges).drop("_contents")), by)
+        largest //= _NARROWING
     gathered = bracketed.groupBy(*by).agg(*also, _contents(quantiles, _SORTED, bracketed is not rows))
     found = gathered.withColumn("_contents", F.transform("_contents", _interpolated))
     named = [f"_contents[{place}] as {sql_name(name)}" for place, name in enumerate(wanted)]
@@ -86,24 +86,6 @@ def sketched_quantiles(
     return rows.groupBy(*by).agg(*also, *estimates)
 
 
-def column_medians(
-    rows: DataFrame, columns: Sequence[str], weight: str | None = None, row_count: int | None = None
-) -> dict[str, float | None]:
-    """The exact median of each column, or None for a column without values.
-
-    Args:
-        weight: a column of positive whole numbers that says how many rows each row stands for.
-        row_count: a known upper bound on the number of rows, which saves counting them.
-    """
-    size = rows.count() if row_count is None else row_count
-    if weight is None:
-        return exact_quantiles(rows, medians_of(columns), row_count=size).first().asDict()
-    if size <= IN_MEMORY_VALUES:
-        medians = rows.selectExpr(*[f"percentile({sql_name(name)}, 0.5, {sql_name(weight)})" for name in columns])
-        return dict(zip(columns, medians.first()))
-    return _counted_medians(rows, columns, weight)
-
-
 def _contents(quantiles: Sequence[Quantile], gather: str, is_bracketed: bool) -> Column:
     """Per quantile: its bracket, the wanted zero-based position counted from the first value inside, and those values."""
     parts = []
@@ -111,7 +93,7 @@ def _contents(quantiles: Sequence[Quantile], gather: str, is_bracketed: bool) ->
         value = inside = f"double({sql_name(column)})"
         position, edges = f"{sql_double(fraction)} * (count({value}) - 1)", "double(null) as low, double(null) as high"
         if is_bracketed:
-            low, high = f"_brackets[{place}].low", f"_brackets[{place}].high"
+            low, high = f"_low_{place}", f"_high_{place}"
             inside = f"if({value} <= {low} or {value} >= {high}, null, {value})"
             position, edges = f"{position} - count_if({value} <= {low})", f"max({low}) as low, max({high}) as high"
         parts.append(f"struct({edges}, {position} as position, count({inside}) as size, {gather.format(inside)} as inside)")
@@ -138,13 +120,3 @@ def _interpolated(contents: Column) -> Column:
     position = contents["position"]
     lower, upper, share = value_at(F.floor(position)), value_at(F.ceil(position)), position - F.floor(position)
     return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
-
-
-def _counted_medians(rows: DataFrame, columns: Sequence[str], weight: str) -> dict[str, float | None]:
-    """Sketches take no weights, so many weighted values are sorted and their weights counted off."""
-    totals = rows.selectExpr(*[f"sum(nvl2({sql_name(name)}, {sql_name(weight)}, 0))" for name in columns]).first()
-    total = F.create_map(*[F.lit(item) for pair in zip(columns, totals) for item in pair])[F.col("column_name")]
-    cells = to_cells(rows, columns, [weight]).where("value is not null")
-    counted = running_sums(cells, ["value"], {"_reached": F.col(weight)}, ["column_name"])
-    lower, upper = (F.min(F.when(2 * F.col("_reached") >= total + extra, F.col("value"))) for extra in (0, 1))
-    return dict.fromkeys(columns) | dict(counted.groupBy("column_name").agg((lower + upper) / 2).collect())

@@ -58,7 +58,7 @@ def closest_pairs(points: DataFrame, group: str) -> DataFrame:
     closer than the closest of those (Rabin, "Probabilistic algorithms", 1976). A box join of that width
     therefore finds the exact answer with linear work, however large or dense the group is.
     """
-    grouped = points.where(F.col(group).isNotNull())
+    grouped = points.dropna(subset=[group, "x", "y"])
     # Of the points at one position, only the first two can be part of the answer.
     thinned = materialize(first_rows(grouped.select(group, "key", "x", "y"), [group, "x", "y"], ["key"], 2))
 

@@ -10,7 +10,7 @@ from tabscore.functions.metrics import all_predicted, rmspe
 from tabscore.functions.numeric import comparable
 from tabscore.functions.text import format_fixed, format_money
 from tabscore.functions.times import is_after
-from tabscore.operators.joins import attach
+from tabscore.operators.joins import attach, salted_join
 from tabscore.operators.ordering import number_rows, rank_rows
 from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.plans.contest import rules
@@ -27,10 +27,11 @@ def match_truth(
     id_column: str = "id",
     prediction_column: str = "salary_average",
     how: str = "inner",
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Join predictions to the truth, which has one row per id, naming the values ``predicted`` and ``actual``."""
     actuals = truth.select(id_column, F.col(prediction_column).alias("actual"))
-    return predictions.withColumnRenamed(prediction_column, "predicted").join(actuals, id_column, how)
+    return salted_join(predictions.withColumnRenamed(prediction_column, "predicted"), actuals, id_column, how, history)
 
 
 def entrant_scores(matched: DataFrame, deadline: datetime | None = None) -> DataFrame:
@@ -181,6 +182,14 @@ class Evaluation:
             format_money(F.col("avg_prediction")).alias("avg_prediction_text"),
         )
 
+    def against_baseline(self) -> DataFrame:
+        """Each scored entrant's ``side`` of the baseline, below being better, with the two extremes marked."""
+        ratio = F.col("competition_score")
+        side = F.when(ratio < 1, "below").when(ratio > 1, "above").otherwise("equal")
+        marked = attach(self.scores.where("score is not null"), self.summary().select("winner", "worst_student"), [])
+        extremes = [F.expr("student_id = winner as is_best"), F.expr("student_id = worst_student as is_worst")]
+        return marked.select("student_id", "rmspe", ratio, side.alias("side"), *extremes)
+
     def report_for(self, student_id: str) -> dict:
         """One entrant's result, grade and standing."""
         is_theirs = F.col("student_id") == student_id

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.metrics import regression_errors, rmspe
 from tabscore.functions.numeric import finite
+from tabscore.operators.joins import salted_join
 from tabscore.operators.quantiles import quartiles_of, sketched_quantiles
 from tabscore.operators.stats import box_stats, histogram
 from tabscore.plans.contest import audits, rules
@@ -16,7 +17,7 @@ from tabscore.plans.contest.latest import LatestPredictions
 from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
-from tabscore.storage import materialize
+from tabscore.storage import as_lookup, materialize
 
 
 def score_submissions(
@@ -78,6 +79,11 @@ def entrant_reports(spark: SparkSession, data_dir: str, baseline: float = rules.
     return Evaluation(*_inputs(spark, data_dir), baseline).reports()
 
 
+def baseline_comparison(spark: SparkSession, data_dir: str, baseline: float = rules.BASELINE) -> DataFrame:
+    """Class every scored entrant as below, at or above the baseline, and mark the best and the worst."""
+    return Evaluation(*_inputs(spark, data_dir), baseline).against_baseline()
+
+
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """The entrants' scores counted in equal bins."""
     return histogram(_published_scores(spark, data_dir), "rmspe", bins).withColumnRenamed("count", "students")
@@ -112,7 +118,8 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off, and in which direction, the entrants are for each country and role."""
     submissions, truth = _inputs(spark, data_dir)
     described = read_table(spark, data_dir, "salary_test").join(truth.withColumnRenamed("salary_average", "actual"), "id")
-    matched = submissions.withColumnRenamed("salary_average", "predicted").join(described, "id")
+    lookup = as_lookup(described.select("id", "country", "role", "actual"))
+    matched = submissions.withColumnRenamed("salary_average", "predicted").join(lookup, "id")
     return audits.segment_errors(matched, ["country", "role"])
 
 
@@ -123,13 +130,13 @@ def daily_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Quartiles of all submitted predictions per role, estimated within a guaranteed rank error."""
-    usable = _with_test_rows(spark, data_dir).where(finite(F.col("salary_average")).isNotNull())
+    usable = _submissions_with(spark, data_dir, "role").where(finite(F.col("salary_average")).isNotNull())
     return sketched_quantiles(usable, quartiles_of("salary_average"), rank_error, ["role"], [F.count("*").alias("n")])
 
 
 def approx_distinct_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, about how many entrants predicted its salaries and how many test rows they covered."""
-    return audits.estimated_reach(_with_test_rows(spark, data_dir), "country")
+    return audits.estimated_reach(_submissions_with(spark, data_dir, "country"), "country")
 
 
 def upsert_latest_predictions(
@@ -157,8 +164,9 @@ def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_truth(*_inputs(spark, data_dir))
 
 
-def _with_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "submissions").join(read_table(spark, data_dir, "salary_test"), "id")
+def _submissions_with(spark: SparkSession, data_dir: str, test_column: str) -> DataFrame:
+    described = read_table(spark, data_dir, "salary_test").select("id", test_column)
+    return salted_join(read_table(spark, data_dir, "submissions"), described, "id")
 
 
 def _published_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,13 @@ SELECT student_id, rmspe, rank() OVER (ORDER BY rmspe) - 1 AS better_students,
        avg_prediction, '$' || format('{{:,.2f}}', avg_prediction) AS avg_prediction_text
 FROM results WHERE s IS NOT NULL"""
 
+BASELINE_SIDES = f"""
+WITH {_RESULTS}
+SELECT student_id, rmspe, competition_score, ['below', 'equal', 'above'][2 + sign(competition_score - 1)] AS side,
+       row_number() OVER (ORDER BY rmspe, student_id) = 1 AS is_best,
+       row_number() OVER (ORDER BY rmspe DESC, student_id) = 1 AS is_worst
+FROM results WHERE s IS NOT NULL"""
+
 SCORE_HISTOGRAM = f"""
 WITH {_RESULTS},
 span AS (

@@ -82,10 +82,15 @@ def network_backprop(
     spark: SparkSession, data_dir: str, start: SigmoidNetwork = COSINE_NETWORK, rate: float = 0.1, epochs: int = 200
 ) -> DataFrame:
     """Train a small sigmoid network on the ratings by full-batch backpropagation, and return its parameters."""
-    trained = start.train(_with_traits(spark, data_dir).where("rating is not null"), TRAITS, "rating", rate, epochs)
+    trained = _trained(spark, data_dir, start, rate, epochs)
     return literal_table(spark, trained.parameters(), "layer int, from_unit int, to_unit int, value double")
 
 
+def network_trained_ratings(spark: SparkSession, data_dir: str, rate: float = 0.1, epochs: int = 200) -> DataFrame:
+    """Predict every movie's rating with the sigmoid network after it has been trained by backpropagation."""
+    return network_forward_pass(spark, data_dir, _trained(spark, data_dir, COSINE_NETWORK, rate, epochs))
+
+
 def movie_density_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies on a grid of both scores, and differentiate that density along each axis."""
     density = count_on_grid(read_table(spark, data_dir, "movies"), *SCORES, HUMOR_AXIS, ACTION_AXIS)
@@ -98,6 +103,10 @@ def _with_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete.selectExpr("*", *[f"get(traits, {place}) as {name}" for place, name in enumerate(TRAITS)])
 
 
+def _trained(spark: SparkSession, data_dir: str, start: SigmoidNetwork, rate: float, epochs: int) -> SigmoidNetwork:
+    return start.train(_with_traits(spark, data_dir).where("rating is not null"), TRAITS, "rating", rate, epochs)
+
+
 def _neighbours(movies: DataFrame, point: Column, k: int, slack: float = 0.0) -> DataFrame:
     located = movies.withColumn("point", point)
     queries = located.where("genre is null").select("movie_id", "point")

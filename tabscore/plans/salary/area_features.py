@@ -1,7 +1,6 @@
 """Features that ignore the city. Most test rows lie in cities without training rows, so these generalise best."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal, NamedTuple, Self
 
@@ -16,7 +15,7 @@ from tabscore.functions.text import group_labels
 from tabscore.models.clusters import Clusters
 from tabscore.models.examples import Layout
 from tabscore.operators.joins import Level, attach_or_default, attach_with_fallback
-from tabscore.operators.quantiles import column_medians
+from tabscore.operators.medians import column_medians
 from tabscore.plans.costs import prices
 from tabscore.plans.costs.prices import COUNTRY, STATE
 from tabscore.plans.salary.tables import CATEGORIES
@@ -116,8 +115,7 @@ class AreaCosts:
     world: dict[str, float | None]
 
     @classmethod
-    def fit(cls, measured: DataFrame, columns: list[str], world: Mapping[str, float] | None = None) -> Self:
-        """``world`` gives constants to use in place of the world's medians."""
+    def fit(cls, measured: DataFrame, columns: list[str]) -> Self:
         size = measured.count()
         states, countries, medians = concurrently(
             measured.sparkSession,
@@ -125,7 +123,16 @@ class AreaCosts:
             lambda: as_lookup(prices.area_medians(measured, COUNTRY, columns, size)),
             lambda: column_medians(measured, columns, row_count=size),
         )
-        return cls(states, countries, medians | dict(world or {}))
+        return cls(states, countries, medians)
+
+    @classmethod
+    def with_cost_types(cls, costs: DataFrame) -> Self:
+        """The areas' ``col_index`` and k-means ``cluster``. A row of an unknown country takes a middle cluster."""
+        gaps, measures = MedianImputer.fit(costs, prices.price_columns(costs)), ["col_index", "cluster"]
+        complete = gaps.transform(costs)
+        typed = Clusters.fit(complete, gaps.columns, prices.COST_TYPES).transform(prices.with_median_price(complete))
+        areas = cls.fit(materialize(typed.select(*STATE, *measures)), measures)
+        return replace(areas, world=areas.world | {"cluster": DEFAULT_CLUSTER})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         levels = [Level("state", STATE, self.states), Level("country", COUNTRY, self.countries)]
@@ -164,7 +171,7 @@ class StackDesign:
     @classmethod
     def fit(cls, train: DataFrame, costs: DataFrame, macro: DataFrame) -> Self:
         spark, numbers = train.sparkSession, ["col_index", "cluster", *DEFAULT_MACRO, "wealth_index", "role_count"]
-        areas, figures = concurrently(spark, partial(_typed_areas, costs), partial(CountryRoleFeatures.fit, train, macro))
+        areas, figures = concurrently(spark, partial(AreaCosts.with_cost_types, costs), partial(CountryRoleFeatures.fit, train, macro))
         described = _described(train, areas, figures)
         scaling, indicators = concurrently(
             spark,
@@ -193,13 +200,5 @@ def _name_nulls(rows: DataFrame, name: str | None) -> DataFrame:
     return rows if name is None else rows.fillna(name, CATEGORIES)
 
 
-def _typed_areas(costs: DataFrame) -> AreaCosts:
-    gaps = MedianImputer.fit(costs, prices.price_columns(costs))
-    complete = gaps.transform(costs)
-    typed = Clusters.fit(complete, gaps.columns, prices.COST_TYPES).transform(prices.with_median_price(complete))
-    measures = ["col_index", "cluster"]
-    return AreaCosts.fit(materialize(typed.select(*STATE, *measures)), measures, {"cluster": DEFAULT_CLUSTER})
-
-
 def _described(rows: DataFrame, areas: AreaCosts, figures: CountryRoleFeatures) -> DataFrame:
     return figures.transform(areas.transform(rows)).withColumn("cluster", F.col("cluster").cast("int"))

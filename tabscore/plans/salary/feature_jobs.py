@@ -130,6 +130,20 @@ def engineered_features(spark: SparkSession, data_dir: str, output_dir: str | No
     return features.transform(tables.both).select("split", "id", *features.names)
 
 
+def compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 11 features of the distilled network, whose cost indices use smaller baskets."""
+    tables = SalaryTables(spark, data_dir)
+    features = EngineeredFeatures.fit(tables.train, tables.costs, compact=True)
+    return features.transform(tables.both).select("split", "id", *features.names)
+
+
+def area_cost_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row the typical cost cluster of its state, or else its country, as the stacked model does."""
+    tables = SalaryTables(spark, data_dir)
+    typed = AreaCosts.with_cost_types(tables.costs).transform(tables.both)
+    return typed.select("split", "id", F.col("cluster").cast("int").alias("city_cluster"), "source")
+
+
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the network's input: scaled cost components, followed by the slots of the category indicators.
 

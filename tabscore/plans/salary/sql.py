@@ -126,6 +126,28 @@ _STANDARDISED = ", ".join(
 
 STANDARDISED_FEATURES = f"WITH {_BASELINE} SELECT split, id, {_STANDARDISED} FROM baseline"
 
+_COMPACT = ["cost_basic", "cost_housing", "cost_transport", "cost_overall"]
+
+COMPACT_FEATURES = f"""
+WITH {_ROWS}, {_SHARES}, {CELLS},
+places AS (
+    SELECT country, state, city, avg(filled) FILTER (item <= 3) AS cost_basic,
+           avg(filled) FILTER (item IN (14, 15, 16)) AS cost_housing,
+           avg(filled) FILTER (item IN (4, 5)) AS cost_transport,
+           list_avg([cost_basic, cost_housing, cost_transport]) AS cost_overall
+    FROM cells GROUP BY country, state, city
+),
+joined AS (
+    SELECT split, id, {", ".join(map(_or_training_median, _COMPACT))},
+           {", ".join(map(_frequency, ["role", "country", "state"]))}
+    FROM all_rows r LEFT JOIN places p ON {_SAME_PLACE}
+)
+SELECT split, id, {", ".join(_COMPACT)}, role_freq, role_freq * cost_overall AS cost_role_interaction,
+       role_freq * cost_housing AS cost_housing_role,
+       CASE WHEN cost_overall > -1 THEN ln(1 + cost_overall) END AS log_cost_overall,
+       CASE WHEN cost_basic >= 0 THEN sqrt(cost_basic) END AS sqrt_cost_basic, country_freq, state_freq
+FROM joined"""
+
 _MEASURES = [
     f"cost_{name}"
     for name in ("basic", "housing", "transport", "food", "entertainment", "overall", "std", "max", "min", "range")

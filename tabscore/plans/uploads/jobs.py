@@ -44,6 +44,11 @@ def ingest_prediction_uploads(spark: SparkSession, data_dir: str, output_dir: st
     return table.read()
 
 
+def quarantined_prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines of valid prediction files that are no predictions, so that students can be told."""
+    return bad_lines(prediction_files(_read_uploads(spark, data_dir)))
+
+
 def score_uploaded_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and rank each student's final linear and network files, and name the better model.
 

@@ -9,7 +9,6 @@ from tabscore.functions.metrics import rmspe
 from tabscore.functions.numeric import comparable
 from tabscore.functions.times import is_after
 from tabscore.operators.ordering import rank_rows
-from tabscore.plans.contest.evaluation import match_truth
 from tabscore.sources.uploads import MODEL_KINDS, check_uploads, file_lines, good_lines, latest_files, prediction_files
 from tabscore.storage import materialize
 
@@ -41,9 +40,9 @@ def model_scores(uploads: DataFrame, truth: DataFrame) -> DataFrame:
     # A file's header line matches no id, but keeps a file without any prediction in the result.
     lines = file_lines(current_files(uploads)).where("is_good or line_no = 1")
     scores = materialize(
-        match_truth(lines, truth, how="left")
+        lines.join(truth.withColumnRenamed("salary_average", "actual"), "id", "left")
         .groupBy("student_id", "model")
-        .agg(rmspe(F.col("actual"), F.col("predicted")).alias("rmspe"))
+        .agg(rmspe(F.col("actual"), F.col("salary_average")).alias("rmspe"))
     )
     ranked = rank_rows(scores, comparable(F.col("rmspe")), ["model"]).withColumn("rank", F.col("rank").cast("int"))
     side_by_side = ranked.groupBy("student_id").agg(

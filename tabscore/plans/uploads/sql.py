@@ -42,6 +42,12 @@ SELECT upload_id, student_id, kind, status, uploaded_at {AFTER_DEADLINE} AS is_l
 
 UPLOADED_PREDICTIONS = f"WITH {GOOD_LINES} SELECT * EXCLUDE (is_current) FROM good"
 
+BAD_LINES = f"""
+WITH {GOOD_LINES}
+SELECT upload_id, line_no, line
+FROM (SELECT * FROM numbered QUALIFY line <> '' OR line_no < max(line_no) OVER (PARTITION BY upload_id))
+ANTI JOIN good USING (upload_id, line_no) WHERE line_no > 1"""
+
 MODEL_SCORES = f"""
 WITH {GOOD_LINES},
 errors AS (

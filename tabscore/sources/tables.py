@@ -1,6 +1,7 @@
 """The input tables and their declared schemas.
 
 A data folder holds each table as ``NAME.parquet`` or as headed ``NAME.csv``; either may be a file or a folder.
+``uploads`` and ``map_files`` may also be plain folders of the raw files.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import nested_literal
-from tabscore.sources.csv_files import read_csv
+from tabscore.sources.csv_files import read_csv_by_name
 from tabscore.sources.files import exists
+from tabscore.sources.raw_files import read_map_folder, read_upload_folder
 
 
 def numbered(prefix: str, *numbers: int) -> list[str]:
@@ -55,12 +57,13 @@ SCHEMAS = {
     ),
     "map_files": "file_id bigint, kind string, body string",
 }
+_RAW_READERS = {"uploads": read_upload_folder, "map_files": read_map_folder}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies, preferring Parquet."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
+    paths = [f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", *([""] if name in _RAW_READERS else []))]
+    return next((path for path in paths if exists(spark, path)), paths[0])
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -70,9 +73,11 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A table without one must be Parquet."""
     path = table_path(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
-    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_csv_by_name(spark, path, SCHEMAS[name]) if path.endswith(".csv") else _RAW_READERS[name](spark, path)
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -27,7 +27,8 @@ def stream_leaderboard(
     """Keep a leaderboard current while predictions arrive."""
     outputs = Outputs(spark, output_dir)
     board, submissions = LiveLeaderboard(spark, outputs.folder), replay_table(outputs, data_dir, "submissions", batches)
-    catch_up(board.writer(submissions, read_table(spark, data_dir, "salary_truth")))
+    truth, history = read_table(spark, data_dir, "salary_truth"), read_table(spark, data_dir, "submissions")
+    catch_up(board.writer(submissions, truth, history))
     return board.read()
 
 

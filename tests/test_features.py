@@ -9,6 +9,7 @@ from tabscore.features.impute import MedianImputer
 from tabscore.features.scale import Standardizer
 from tabscore.models.clusters import Clusters
 from tabscore.plans.costs import jobs, sql
+from tabscore.plans.salary.feature_jobs import area_cost_types
 from tabscore.sources.outputs import Outputs
 from tests import plain_models as plain
 from tests.comparison import assert_matches_sql, assert_rows
@@ -112,6 +113,16 @@ def test_cost_clusters_are_a_settled_k_means(spark, small_data, output_dir):
     assert len(centres) == 8 and (np.diff(centres.mean(axis=1)) > 0).all()
 
 
+def test_areas_take_the_truncated_median_cluster(spark, small_data):
+    typed = jobs.cost_clusters(spark, small_data).toPandas().merge(plain.read(small_data, "cost_of_living"))
+    states, countries = (typed.groupby(area).city_cluster.median().to_dict() for area in (["country", "state"], "country"))
+    expected = [
+        (row.id, int(states.get((row.country, row.state), countries.get(row.country, 4))))
+        for row in plain.read(small_data, "salary_test").itertuples()
+    ]
+    assert_rows(area_cost_types(spark, small_data).where("split = 'test'").select("id", "city_cluster"), expected)
+
+
 @pytest.mark.parametrize(("distinct", "clusters"), [(8, 8), (3, 3)])
 def test_repeated_rows_leave_no_cluster_empty(table, distinct, clusters):
     rows = table("v double", [(0,)] * 500 + [(100.0**power,) for power in range(1, distinct)])

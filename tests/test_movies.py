@@ -114,6 +114,11 @@ def test_backpropagation_equals_the_plain_loop_in_few_passes(spark, data, passes
     assert_rows(jobs.network_backprop(spark, data), expected)
     assert len(passes) < 30
 
+    for layer in layers:
+        sums = traits @ layer[1:] + layer[0]
+        traits = plain.sigmoid(sums)
+    assert_rows(jobs.network_trained_ratings(spark, data).select("movie_id", "prediction"), zip(movies.movie_id, sums[:, 0]))
+
 
 def test_without_ratings_the_starting_weights_come_back(spark, data_folder):
     found = jobs.network_backprop(spark, data_folder(movies=ODD_MOVIES[4:]))

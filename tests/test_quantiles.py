@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from tabscore.operators import quantiles
-from tabscore.operators.quantiles import Quantile, column_medians, exact_quantiles
+from tabscore.operators.medians import column_medians
+from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.operators.stats import box_stats, histogram, summarise
 from tests.comparison import assert_rows
 
@@ -54,7 +55,21 @@ def test_weights_count_as_repeated_rows(table, monkeypatch, limit):
     assert column_medians(rows.where("v < 9"), ["v"], weight="copies") == {"v": 2}
 
 
-def test_column_medians_interpolate_and_skip_nulls(table):
+def test_bucketed_medians_of_extreme_and_crowded_values(table, monkeypatch):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", 0)
+    random = np.random.default_rng(1)
+    columns = {
+        "vast": random.choice([-1, 1], 400) * 10 ** random.uniform(-300, 300, 400),
+        "crowded": 1 + np.append(random.integers(50, size=399) * 2.0**-52, 0.001),
+        "zeros": random.choice([-1.0, -0.0, 0.0, 5e-324], 400),
+    }
+    rows = table("vast double, crowded double, zeros double", list(zip(*columns.values())))
+    assert column_medians(rows, rows.columns) == {name: np.median(values) for name, values in columns.items()}
+
+
+@pytest.mark.parametrize("limit", [-1, 1000])
+def test_column_medians_interpolate_and_skip_nulls(table, monkeypatch, limit):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", limit)
     rows = table("a double, b double", [(1, None), (2, None), (3, None), (10, None), (None, None)])
     assert column_medians(rows, ["a", "b"]) == {"a": 2.5, "b": None}
     assert column_medians(rows.limit(0), ["a"]) == {"a": None}

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tabscore import storage
+from tabscore.plans.maps.jobs import airport_state_centroids
 from tabscore.plans.salary.feature_jobs import salary_csv_round_trip
 from tabscore.sources.files import Versions
 from tabscore.sources.stored_tables import AppendTable, UpsertTable
@@ -32,14 +33,28 @@ def test_a_second_export_replaces_the_first(spark, data_folder, output_dir):
     assert [row["ID"] for row in delivered(output_dir, "salary_train")] == ["3"]
 
 
-def test_a_table_may_be_csv_with_either_line_ending(spark, tmp_path):
-    (tmp_path / "salary_truth.csv").write_bytes(b"ID,salary_average\r\n1,10.5\r\n2,\r\n")
+@pytest.mark.parametrize("text", ["ID,salary_average\r\n1,10.5\r\n2,\r\n", "salary_average,note,id\n10.5,x,1\n,y,2"])
+def test_csv_columns_are_found_by_name(spark, tmp_path, text):
+    (tmp_path / "salary_truth.csv").write_bytes(text.encode())
     assert_rows(read_table(spark, str(tmp_path), "salary_truth"), [(1, 10.5), (2, None)])
 
 
-@pytest.mark.parametrize("text", ["salary_average,ID\n1,2\n", "ID,salary_average\n1,lots\n"])
-def test_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path, text):
-    (tmp_path / "salary_truth.csv").write_text(text)
+def test_uploads_and_maps_may_be_folders_of_raw_files(spark, tmp_path):
+    files = {
+        "uploads/room 1/ann-LR.csv": "ID,salary_average\r\n1,5\r\n",
+        "uploads/résumé final.csv": "é",
+        "map_files/airports/north.json": '{"features": [\n{"geometry": {"type": "Point", "coordinates": [1, 2]}}]}',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    uploads = read_table(spark, str(tmp_path), "uploads").select("file_name", "body")
+    assert_rows(uploads, [(Path(name).name, text) for name, text in list(files.items())[:2]])
+    assert_rows(airport_state_centroids(spark, str(tmp_path)), [(None, 1, 1, 2)])
+
+
+def test_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path):
+    (tmp_path / "salary_truth.csv").write_text("ID,salary_average\n1,lots\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_table(spark, str(tmp_path), "salary_truth").collect()
 

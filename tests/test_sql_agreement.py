@@ -30,6 +30,7 @@ STATEMENTS = {
     contest.leaderboard_top_ten: contest_sql.TOP_TEN,
     contest.grade_distribution: contest_sql.GRADE_DISTRIBUTION,
     contest.entrant_reports: contest_sql.ENTRANT_REPORTS,
+    contest.baseline_comparison: contest_sql.BASELINE_SIDES,
     contest.score_histogram: contest_sql.SCORE_HISTOGRAM,
     contest.score_box_stats: contest_sql.SCORE_BOX_STATS,
     contest.submission_penalties: contest_sql.PENALTIES,
@@ -40,6 +41,7 @@ STATEMENTS = {
     contest.upsert_latest_predictions: contest_sql.LATEST_PREDICTIONS,
     uploads.upload_file_audit: uploads_sql.UPLOAD_AUDIT,
     uploads.ingest_prediction_uploads: uploads_sql.UPLOADED_PREDICTIONS,
+    uploads.quarantined_prediction_lines: uploads_sql.BAD_LINES,
     uploads.score_uploaded_models: uploads_sql.MODEL_SCORES,
     uploads.averaged_model_predictions: uploads_sql.ENSEMBLE_PREDICTIONS,
     uploads.rank_descent_curves: uploads_sql.CURVE_RANKING,
@@ -67,6 +69,7 @@ STATEMENTS = {
     salary.baseline_features: salary_sql.BASELINE_FEATURES,
     salary.standardize_features: salary_sql.STANDARDISED_FEATURES,
     salary.engineered_features: salary_sql.ENGINEERED_FEATURES,
+    salary.compact_features: salary_sql.COMPACT_FEATURES,
     movies.nearest_movies: movies_sql.NEAREST_MOVIES,
     movies.knn_genre: movies_sql.NEIGHBOUR_VOTES,
     movies.naive_bayes_genre: movies_sql.NAIVE_BAYES_GENRES,
