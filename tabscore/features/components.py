@@ -49,12 +49,14 @@ class PrincipalComponents:
     def transform(self, rows: DataFrame, prefix: str, standardise: bool = False) -> DataFrame:
         """Add ``PREFIX1``, ``PREFIX2``, ...; standardised, each has training deviation 1, or is 0 if it had none."""
         loadings = self._loadings(prefix, standardise)
-        return self.imputer.transform(rows).withColumns({name: weighted_sum(loadings[name], self.means) for name in loadings})
+        projections = {name: weighted_sum(loadings[name], self.means) for name in loadings}
+        return self.imputer.transform(rows).withColumns(projections)
 
     def of_blank_row(self, prefix: str, standardise: bool = False) -> dict[str, float]:
         """What ``transform`` adds to a row in which every input is null."""
+        centred = {column: median - self.means[column] for column, median in self.imputer.medians.items()}
         return {
-            name: float(sum(loading * (self.imputer.medians[column] - self.means[column]) for column, loading in loadings.items()))
+            name: float(sum(loading * centred[column] for column, loading in loadings.items()))
             for name, loadings in self._loadings(prefix, standardise).items()
         }
 

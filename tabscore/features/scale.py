@@ -19,7 +19,7 @@ class Standardizer:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        summaries = [f"struct(min({name}), max({name}), avg({name}), stddev_pop({name}))" for name in map(sql_name, columns)]
+        summaries = ["struct(min({0}), max({0}), avg({0}), stddev_pop({0}))".format(sql_name(name)) for name in columns]
         means, deviations = {}, {}
         for name, (low, high, mean, deviation) in zip(columns, rows.selectExpr(*summaries).first()):
             # Rounding can leave a constant column a tiny deviation, so the extremes decide.

@@ -31,7 +31,13 @@ class Clusters:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str], count: int, starts: int = 10, iterations: int = 20, seed: int = SEED
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        count: int,
+        starts: int = 10,
+        iterations: int = 20,
+        seed: int = SEED,
     ) -> Self:
         """Keep the start with the lowest sum of squared distances. The columns must hold no nulls."""
         spark, names = rows.sparkSession, [sql_name(name) for name in columns]
@@ -71,7 +77,8 @@ class Clusters:
         """Replace missing and empty clusters, which heavily repeated rows can cause, by the worst-fitting rows."""
         clusters, point = self, F.array(*map(sql_name, self.columns)).alias("point")
         while True:
-            farthest = dict(clusters.transform(rows).groupBy("cluster").agg(F.max(F.struct("distance", point))).collect())
+            members = clusters.transform(rows).groupBy("cluster")
+            farthest = dict(members.agg(F.max(F.struct("distance", point))).collect())
             used = [clusters.centres[number] for number in farthest]
             distance, outlier = max(farthest.values())
             if len(used) == count or distance == 0:

@@ -67,7 +67,10 @@ def fit_indicator_ridges(
     solve = _solve_directly if layout.width <= WIDEST_DIRECT_SOLVE else _solve_iteratively
     with Blocks(examples, task_count(rows.sparkSession, size, 20_000, 100_000)) as blocks:
         solutions = solve(blocks, layout, list(fitted.values()), np.append(np.full(layout.width, penalty), 0.0))
-    return {name: IndicatorRidge(layout, found[:-1].tolist(), float(found[-1])) for name, found in zip(fitted, solutions)}
+    return {
+        name: IndicatorRidge(layout, weights, intercept)
+        for name, (*weights, intercept) in zip(fitted, solutions.tolist())
+    }
 
 
 def _solve_directly(blocks: Blocks, layout: Layout, models: list[int], penalties: np.ndarray) -> np.ndarray:
@@ -77,7 +80,10 @@ def _solve_directly(blocks: Blocks, layout: Layout, models: list[int], penalties
         places, values, copies, means = _sparse_rows(block, layout, models)
         pairs = (places[:, :, None] * size + places[:, None, :]).reshape(len(block), -1)
         products = (values[:, :, None] * values[:, None, :]).reshape(len(block), -1)
-        return {"left": _scatter(pairs, products, copies, size * size), "right": _scatter(places, values, copies * means, size)}
+        return {
+            "left": _scatter(pairs, products, copies, size * size),
+            "right": _scatter(places, values, copies * means, size),
+        }
 
     sums = blocks.sum(normal_equations)
     return np.linalg.solve(sums["left"].reshape(-1, size, size) + np.diag(penalties), sums["right"][..., None])[..., 0]
@@ -89,7 +95,10 @@ def _solve_iteratively(blocks: Blocks, layout: Layout, models: list[int], penalt
 
     def start(block: np.ndarray) -> dict:
         places, values, copies, means = _sparse_rows(block, layout, models)
-        return {"diagonal": _scatter(places, values**2, copies, size), "right": _scatter(places, values, copies * means, size)}
+        return {
+            "diagonal": _scatter(places, values**2, copies, size),
+            "right": _scatter(places, values, copies * means, size),
+        }
 
     def times_normal_matrix(vectors: np.ndarray) -> np.ndarray:
         def product(block: np.ndarray) -> dict:

@@ -59,7 +59,7 @@ class ReluNetwork:
         weights, sizes, count = np.array(self.weights), self.sizes, len(self.layout.numbers)
 
         def predict(batch: np.ndarray) -> pa.Array:
-            # Unlike a BLAS product, einsum rounds a row the same way wherever it stands in the batch.
+            # Unlike a BLAS product, einsum gives a row the same last digits wherever it stands in the batch.
             product = partial(np.einsum, "ri,iu->ru")
             return pa.array(outputs(weights, sizes, batch[:, :count], batch[:, count:].astype(int), product))
 
@@ -230,4 +230,5 @@ def _train(order: _Order, numbers: np.ndarray, slots: np.ndarray, targets: np.nd
 
 
 def _squared_errors(order: _Order, numbers: np.ndarray, slots: np.ndarray, targets: np.ndarray, copies: np.ndarray):
-    return np.array([copies @ (outputs(weights, order.sizes, numbers, slots) - targets) ** 2 for weights in order.unchecked])
+    misses = (outputs(weights, order.sizes, numbers, slots) - targets for weights in order.unchecked)
+    return np.array([copies @ miss**2 for miss in misses])

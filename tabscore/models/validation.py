@@ -57,9 +57,10 @@ def average(predictions: Sequence[Column]) -> Column:
 
 def errors_by(rows: DataFrame, by: Sequence[str], actual: Column, predicted: Column) -> DataFrame:
     """Per group ``n``, ``rmspe`` in percent, ``rmse``, ``mae`` and ``r2``."""
-    errors = rows.select(*by, actual.alias("actual"), predicted.alias("predicted")).groupBy(*by)
+    groups = rows.select(*by, actual.alias("actual"), predicted.alias("predicted")).groupBy(*by)
     pair = F.col("actual"), F.col("predicted")
-    return errors.agg(rmspe(*pair).alias("rmspe"), *regression_errors(*pair)).select(*by, "n", "rmspe", "rmse", "mae", "r2")
+    measured = groups.agg(rmspe(*pair).alias("rmspe"), *regression_errors(*pair))
+    return measured.select(*by, "n", "rmspe", "rmse", "mae", "r2")
 
 
 def compare_models(rows: DataFrame, label: str, predictions: Mapping[str, Column]) -> list[dict]:

@@ -71,8 +71,10 @@ def _count_buckets(
     cells = rows.select(copies.alias("copies"), F.posexplode(values).alias("place", "value"))
     if ranges:
         low, high, _ = (nested_literal(part, "array<double>")[F.col("place")] for part in zip(*ranges.values()))
-        cells, bucket = cells.where(value.between(low, high)), [F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE)]
+        cells = cells.where(value.between(low, high))
+        bucket = [F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE)]
     else:
-        cells, bucket = cells.where(value.isNotNull()), [F.signum(value), F.floor(F.log(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)]
+        cells = cells.where(value.isNotNull())
+        bucket = [F.signum(value), F.floor(F.log(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)]
     figures = [F.sum("copies").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
     return cells.groupBy("place", *bucket).agg(*figures).select("place", "size", "low", "high").toArrow().to_pandas()

@@ -61,7 +61,7 @@ def exact_quantiles(
     while largest > IN_MEMORY_VALUES:
         sketches = bracketed.groupBy(*by).agg(_contents(quantiles, _SKETCH, bracketed is not rows))
         brackets = sketches.withColumn("_contents", F.transform("_contents", _narrower_bracket))
-        edges = [f"_contents[{place}].{edge} as _{edge}_{place}" for place in range(len(wanted)) for edge in ("low", "high")]
+        edges = [f"_contents[{n}].{edge} as _{edge}_{n}" for n in range(len(wanted)) for edge in ("low", "high")]
         bracketed = attach(rows, as_lookup(brackets.selectExpr("*", *edges).drop("_contents")), by)
         largest //= _NARROWING
     gathered = bracketed.groupBy(*by).agg(*also, _contents(quantiles, _SORTED, bracketed is not rows))
@@ -71,7 +71,11 @@ def exact_quantiles(
 
 
 def sketched_quantiles(
-    rows: DataFrame, wanted: Mapping[str, Quantile], rank_error: float, by: Sequence[str] = (), also: Sequence[Column] = ()
+    rows: DataFrame,
+    wanted: Mapping[str, Quantile],
+    rank_error: float,
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Like ``exact_quantiles`` in a single pass: each result is a value whose rank is within ``rank_error * n``."""
     if not 0 < rank_error < 1:
@@ -87,7 +91,11 @@ def sketched_quantiles(
 
 
 def _contents(quantiles: Sequence[Quantile], gather: str, is_bracketed: bool) -> Column:
-    """Per quantile: its bracket, the wanted zero-based position counted from the first value inside, and those values."""
+    """An aggregate that describes each quantile's bracket.
+
+    It holds the edges ``low`` and ``high``, the ``size`` values strictly ``inside`` them as ``gather`` collects
+    them, and the wanted ``position``, counted from 0 at the first of those.
+    """
     parts = []
     for place, (column, fraction) in enumerate(quantiles):
         value = inside = f"double({sql_name(column)})"
@@ -96,7 +104,8 @@ def _contents(quantiles: Sequence[Quantile], gather: str, is_bracketed: bool) ->
             low, high = f"_low_{place}", f"_high_{place}"
             inside = f"if({value} <= {low} or {value} >= {high}, null, {value})"
             position, edges = f"{position} - count_if({value} <= {low})", f"max({low}) as low, max({high}) as high"
-        parts.append(f"struct({edges}, {position} as position, count({inside}) as size, {gather.format(inside)} as inside)")
+        contents = f"count({inside}) as size, {gather.format(inside)} as inside"
+        parts.append(f"struct({edges}, {position} as position, {contents})")
     return F.expr(f"array({', '.join(parts)}) as _contents")
 
 

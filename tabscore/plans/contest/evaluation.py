@@ -76,7 +76,8 @@ class Evaluation:
         prediction_column: str = "salary_average",
     ):
         self.baseline = rules.require_baseline(baseline)
-        self._entrants = materialize(entrant_scores(match_truth(submissions, truth, id_column, prediction_column, "left")))
+        matched = match_truth(submissions, truth, id_column, prediction_column, "left")
+        self._entrants = materialize(entrant_scores(matched))
         score = F.col("score")
         self.scores = self._entrants.where("num_predictions > 0").select(
             "student_id",
@@ -87,7 +88,8 @@ class Evaluation:
             published(score * rules.penalty_factor()).alias("penalty_rmspe"),
             F.bround(rules.inverse_score(score), 2).alias("inverse_score"),
             "num_predictions",
-            F.bround("avg_prediction", 2).alias("avg_prediction"),
+            # A mean of cents is often exactly a half. Dropping the noise of summation first settles it half-even.
+            F.bround(F.bround("avg_prediction", 7), 2).alias("avg_prediction"),
             F.bround("std_prediction", 2).alias("std_prediction"),
         )
 

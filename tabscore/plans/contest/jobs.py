@@ -117,7 +117,7 @@ def entrant_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off, and in which direction, the entrants are for each country and role."""
     submissions, truth = _inputs(spark, data_dir)
-    described = read_table(spark, data_dir, "salary_test").join(truth.withColumnRenamed("salary_average", "actual"), "id")
+    described = read_table(spark, data_dir, "salary_test").join(truth.toDF("id", "actual"), "id")
     lookup = as_lookup(described.select("id", "country", "role", "actual"))
     matched = submissions.withColumnRenamed("salary_average", "predicted").join(lookup, "id")
     return audits.segment_errors(matched, ["country", "role"])

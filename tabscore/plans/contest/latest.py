@@ -27,5 +27,7 @@ class LatestPredictions:
         rows = batch.select(*_COLUMNS)
         keyed = rows.where("id is not null").withColumn("salary_average", finite(F.col("salary_average")))
         concurrently(
-            batch.sparkSession, lambda: self.table.upsert(keyed), lambda: self.quarantine.upsert(rows.where("id is null"))
+            batch.sparkSession,
+            lambda: self.table.upsert(keyed),
+            lambda: self.quarantine.upsert(rows.where("id is null")),
         )

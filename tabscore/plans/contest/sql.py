@@ -35,7 +35,7 @@ results AS (
     SELECT student_id, round_even(s, 4) AS rmspe, rank, round_even(100e0 * (rank - 1) / entrants, 2) AS percentile,
            round_even(s / 25, 4) AS competition_score, tier, round_even(s * {_FACTOR}, 4) AS penalty_rmspe,
            round_even(if(s > 100, 0, 100 - s), 2) AS inverse_score, n AS num_predictions,
-           round_even(mean_p, 2) AS avg_prediction, round_even(std_p, 2) AS std_prediction,
+           round_even(round(100 * mean_p, 5), 0) / 100 AS avg_prediction, round_even(std_p, 2) AS std_prediction,
            s, ['A+', 'A', 'B+', 'B', 'C+', 'C', 'F'][tier] AS grade
     FROM ranked
 )"""

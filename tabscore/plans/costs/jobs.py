@@ -36,7 +36,8 @@ def cost_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cost_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the median of every price per country in one pass, within a guaranteed rank error."""
     costs = read_table(spark, data_dir, "cost_of_living")
-    return prices.listed_area_medians(costs, prices.COUNTRY, rank_error=rank_error).withColumnRenamed("value_count", "n")
+    medians = prices.listed_area_medians(costs, prices.COUNTRY, rank_error=rank_error)
+    return medians.withColumnRenamed("value_count", "n")
 
 
 def impute_cost_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

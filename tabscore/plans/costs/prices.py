@@ -51,7 +51,8 @@ def with_indices(costs: DataFrame, baskets: Mapping[str, Sequence[str]]) -> Data
 def with_spread(costs: DataFrame) -> DataFrame:
     """Add the ``SPREAD_MEASURES``: the sample deviation, the extremes and the range of a row's prices."""
     highest, lowest = F.greatest(*SPREAD_PRICES), F.least(*SPREAD_PRICES)
-    return costs.withColumns(dict(zip(SPREAD_MEASURES, [row_deviation(SPREAD_PRICES), highest, lowest, highest - lowest])))
+    measures = [row_deviation(SPREAD_PRICES), highest, lowest, highest - lowest]
+    return costs.withColumns(dict(zip(SPREAD_MEASURES, measures)))
 
 
 def with_median_price(costs: DataFrame) -> DataFrame:
@@ -74,5 +75,5 @@ def listed_area_medians(
         medians = exact_quantiles(named, medians_of(columns), area, counts, row_count)
     else:
         medians = sketched_quantiles(named, medians_of(columns), rank_error, area, counts)
-    lines = [f"struct('{name}' as column_name, count_{name} as value_count, {name} as median_value)" for name in columns]
+    lines = map("struct('{0}' as column_name, count_{0} as value_count, {0} as median_value)".format, columns)
     return medians.selectExpr(*area, f"inline(array({', '.join(lines)}))")

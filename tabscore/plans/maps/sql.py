@@ -63,7 +63,8 @@ first_of_name AS (
     SELECT * FROM series WHERE indicator = 'income'
     QUALIFY rank() OVER (PARTITION BY name ORDER BY file_id, record_no) = 1
 )
-SELECT f.file_id, feature_no, year, name, value FROM features f JOIN first_of_name USING (name) WHERE kind = 'regions'"""
+SELECT f.file_id, feature_no, year, name, value
+FROM features f JOIN first_of_name USING (name) WHERE kind = 'regions'"""
 
 MAP_FEATURES = f"WITH {_DOCUMENTS}, {_FEATURES} SELECT * EXCLUDE (kind) FROM features"
 

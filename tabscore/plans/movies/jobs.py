@@ -110,5 +110,7 @@ def _trained(spark: SparkSession, data_dir: str, start: SigmoidNetwork, rate: fl
 def _neighbours(movies: DataFrame, point: Column, k: int, slack: float = 0.0) -> DataFrame:
     located = movies.withColumn("point", point)
     queries = located.where("genre is null").select("movie_id", "point")
-    labelled = located.where("genre is not null").selectExpr("movie_id as neighbour_id", "genre as neighbour_genre", "point")
+    labelled = located.where("genre is not null").selectExpr(
+        "movie_id as neighbour_id", "genre as neighbour_genre", "point"
+    )
     return nearest_neighbours(queries, labelled, k, slack)

@@ -11,12 +11,14 @@ searched AS (
     FROM scored q WHERE genre IS NULL
 ),
 nearest AS (
-    SELECT movie_id, generate_subscripts(found, 1)::INT AS neighbour_rank, unnest(found, recursive := true) FROM searched
+    SELECT movie_id, generate_subscripts(found, 1)::INT AS neighbour_rank, unnest(found, recursive := true)
+    FROM searched
 )"""
 
 _COMPLETE = "complete AS (SELECT * FROM movies WHERE len(traits) = 5 AND list_count(traits) = 5)"
 
-NEAREST_MOVIES = f"WITH {_NEAREST} SELECT movie_id, neighbour_rank, neighbour_id, neighbour_genre, distance FROM nearest"
+NEAREST_MOVIES = f"""
+WITH {_NEAREST} SELECT movie_id, neighbour_rank, neighbour_id, neighbour_genre, distance FROM nearest"""
 
 NEIGHBOUR_VOTES = f"""
 WITH {_NEAREST}
@@ -35,7 +37,8 @@ scores AS (
     SELECT movie_id, f.genre, ln(min(prior)) + sum(-0.5 * ln(2 * pi() * v) - 0.5 * (x - m) ** 2 / v) AS log_score
     FROM traits t LEFT JOIN fitted f USING (trait) WHERE t.genre IS NULL GROUP BY movie_id, f.genre
 )
-SELECT DISTINCT ON (movie_id) movie_id, genre AS predicted_genre, log_score FROM scores ORDER BY log_score DESC, genre"""
+SELECT DISTINCT ON (movie_id) movie_id, genre AS predicted_genre, log_score
+FROM scores ORDER BY log_score DESC, genre"""
 
 
 def _unit(layer: int, unit: int, inputs: list[str]) -> str:

@@ -136,7 +136,8 @@ class AreaCosts:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         levels = [Level("state", STATE, self.states), Level("country", COUNTRY, self.countries)]
-        return attach_with_fallback(rows, levels, {name: F.lit(value).cast("double") for name, value in self.world.items()})
+        last_resort = {name: F.lit(value).cast("double") for name, value in self.world.items()}
+        return attach_with_fallback(rows, levels, last_resort)
 
 
 @dataclass(frozen=True)
@@ -171,7 +172,9 @@ class StackDesign:
     @classmethod
     def fit(cls, train: DataFrame, costs: DataFrame, macro: DataFrame) -> Self:
         spark, numbers = train.sparkSession, ["col_index", "cluster", *DEFAULT_MACRO, "wealth_index", "role_count"]
-        areas, figures = concurrently(spark, partial(AreaCosts.with_cost_types, costs), partial(CountryRoleFeatures.fit, train, macro))
+        areas, figures = concurrently(
+            spark, partial(AreaCosts.with_cost_types, costs), partial(CountryRoleFeatures.fit, train, macro)
+        )
         described = _described(train, areas, figures)
         scaling, indicators = concurrently(
             spark,

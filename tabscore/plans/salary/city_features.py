@@ -13,7 +13,15 @@ from tabscore.features.impute import MedianImputer
 from tabscore.functions.numeric import real_sqrt
 from tabscore.operators.columns import stack
 from tabscore.operators.joins import attach
-from tabscore.plans.costs.prices import BASKETS, PLACE, SPREAD_MEASURES, SPREAD_PRICES, prices, with_indices, with_spread
+from tabscore.plans.costs.prices import (
+    BASKETS,
+    PLACE,
+    SPREAD_MEASURES,
+    SPREAD_PRICES,
+    prices,
+    with_indices,
+    with_spread,
+)
 from tabscore.session import concurrently
 from tabscore.storage import as_lookup
 
@@ -42,7 +50,9 @@ class CityCosts:
     unlisted: MedianImputer
 
     @classmethod
-    def fit(cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]], spread: bool = False) -> Self:
+    def fit(
+        cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]], spread: bool = False
+    ) -> Self:
         needed = {price for basket in baskets.values() for price in basket} | set(SPREAD_PRICES if spread else [])
         cost_rows = costs.count()
         gaps = MedianImputer.fit(costs, sorted(needed), row_count=cost_rows)
@@ -78,7 +88,9 @@ class LinearFeatures:
     @classmethod
     def fit(cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]]) -> Self:
         city_costs, roles = concurrently(
-            train.sparkSession, partial(CityCosts.fit, train, costs, baskets), partial(FrequencyEncoder.fit, train, ["role"])
+            train.sparkSession,
+            partial(CityCosts.fit, train, costs, baskets),
+            partial(FrequencyEncoder.fit, train, ["role"]),
         )
         with_role = cls(city_costs, roles, MedianImputer({})).transform(train.where("role is not null"))
         medians = MedianImputer.fit(with_role, ["role_freq", "cost_role_interaction"], row_count=roles.training_rows)
@@ -94,7 +106,8 @@ class LinearFeatures:
         featured = encoded.withColumn("cost_role_interaction", DERIVED["cost_role_interaction"]())
         lacks_role = F.lit(is_training) & F.isnull("role")
         medians = self.without_role.medians
-        return featured.withColumns({name: F.when(lacks_role, medians[name]).otherwise(F.col(name)) for name in medians})
+        overrides = {name: F.when(lacks_role, median).otherwise(F.col(name)) for name, median in medians.items()}
+        return featured.withColumns(overrides)
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,9 @@ def salary_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct values of every category column, with their shares of the training rows."""
     counts = materialize(value_counts(SalaryTables(spark, data_dir).train, TEXT_COLUMNS))
-    totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("rows"), F.count("value").alias("distinct_values"))
+    totals = counts.groupBy("column_name").agg(
+        F.sum("row_count").alias("rows"), F.count("value").alias("distinct_values")
+    )
     # There is one total for each of the four columns.
     shared = counts.where("value is not null").join(F.broadcast(totals), "column_name")
     return shared.selectExpr("column_name", "value", "row_count", "row_count / rows as share", "distinct_values")

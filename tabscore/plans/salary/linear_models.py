@@ -88,7 +88,8 @@ def state_ridge_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) ->
         train.sparkSession, partial(StateDesign.fit, train, costs, RIDGE_DESIGN), partial(Trials, train)
     )
     rows = design.transform(train)
-    fitted = {name: model.prediction() for name, model in fit_indicator_ridges(rows, design.layout, trials.targets).items()}
+    models = fit_indicator_ridges(rows, design.layout, trials.targets)
+    fitted = {name: model.prediction() for name, model in models.items()}
     reports = trials.reports(rows, fitted)
     return Forecast(design.transform(test).select("id", fitted[Trials.FINAL].alias(LABEL)), reports)
 

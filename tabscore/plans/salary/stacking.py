@@ -69,6 +69,7 @@ def stacked_forecast(train: DataFrame, test: DataFrame, costs: DataFrame, macro:
     blend = LinearModel.fit(stacked, list(by_fold), LABEL, STACKING_PENALTY, standardise=False)
 
     means = {name: average(list(predictions.values())) for name, predictions in by_fold.items()}
-    predictions = attach(test, lookup, CATEGORIES).withColumns(means).select("id", *means, blend.prediction().alias(LABEL))
+    averaged = attach(test, lookup, CATEGORIES).withColumns(means)
+    predictions = averaged.select("id", *means, blend.prediction().alias(LABEL))
     weights = [{"input": name, "weight": weight} for name, weight in blend.coefficients.items()]
     return Forecast(predictions, {"stacking_weights": weights})

@@ -57,7 +57,9 @@ def ranking(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
     travelled = F.aggregate(_legs(points, friction), F.lit(0.0), lambda total, leg: total + leg["travel_time"])
     time = F.when(status == "ok", travelled).when(status == "stuck", STUCK_TIME)
     # Timing every curve first means that choosing the latest shuffles a few numbers and not the files.
-    verdicts = curves.select("student_id", "upload_id", "uploaded_at", status.alias("status"), time.alias("descent_time"))
+    verdicts = curves.select(
+        "student_id", "upload_id", "uploaded_at", status.alias("status"), time.alias("descent_time")
+    )
     timed = latest_files(verdicts, "student_id").drop("uploaded_at")
     rank = F.when(F.isnotnull("descent_time"), F.col("rank").cast("int"))
     return rank_rows(timed, comparable(F.col("descent_time"))).select(*timed.columns, rank.alias("rank"))

@@ -54,7 +54,8 @@ def score_uploaded_models(spark: SparkSession, data_dir: str, output_dir: str |
 
     Delivers ``model_scores``.
     """
-    scores = predictions.model_scores(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "salary_truth"))
+    uploads, truth = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "salary_truth")
+    scores = predictions.model_scores(uploads, truth)
     Outputs(spark, output_dir).write_csv("model_scores", scores)
     return scores
 

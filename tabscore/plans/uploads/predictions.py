@@ -47,7 +47,7 @@ def model_scores(uploads: DataFrame, truth: DataFrame) -> DataFrame:
     ranked = rank_rows(scores, comparable(F.col("rmspe")), ["model"]).withColumn("rank", F.col("rank").cast("int"))
     side_by_side = ranked.groupBy("student_id").agg(
         *[
-            F.max(F.when((F.col("model") == model) & F.isnotnull("rmspe"), F.col(name))).alias(f"{model.lower()}_{name}")
+            F.expr(f"max({name}) filter (where model = '{model}' and rmspe is not null) as {model.lower()}_{name}")
             for model in MODEL_KINDS
             for name in ("rmspe", "rank")
         ]
@@ -56,7 +56,13 @@ def model_scores(uploads: DataFrame, truth: DataFrame) -> DataFrame:
     network_wins = network.isNotNull() & (linear.isNull() | (comparable(network) < comparable(linear)))
     best = F.when(network_wins, "NN").when(linear.isNotNull(), "LR")
     return side_by_side.select(
-        "student_id", linear, network, (linear - network).alias("nn_gain"), best.alias("best_model"), "lr_rank", "nn_rank"
+        "student_id",
+        linear,
+        network,
+        (linear - network).alias("nn_gain"),
+        best.alias("best_model"),
+        "lr_rank",
+        "nn_rank",
     )
 
 

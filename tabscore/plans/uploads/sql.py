@@ -60,7 +60,8 @@ paired AS (
     FROM audited LEFT JOIN errors USING (upload_id) WHERE is_current AND kind <> 'q2' GROUP BY student_id
 )
 SELECT student_id, lr AS lr_rmspe, nn AS nn_rmspe, lr - nn AS nn_gain,
-       CASE WHEN round(lr, 9) <= coalesce(round(nn, 9), 'inf') THEN 'LR' WHEN nn IS NOT NULL THEN 'NN' END AS best_model,
+       CASE WHEN round(lr, 9) <= coalesce(round(nn, 9), 'inf') THEN 'LR'
+            WHEN nn IS NOT NULL THEN 'NN' END AS best_model,
        if(lr IS NULL, NULL, rank() OVER (ORDER BY round(lr, 9) NULLS LAST))::INT AS lr_rank,
        if(nn IS NULL, NULL, rank() OVER (ORDER BY round(nn, 9) NULLS LAST))::INT AS nn_rank
 FROM paired"""

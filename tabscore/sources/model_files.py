@@ -1,7 +1,7 @@
 """Saving fitted transforms and models: their numbers as JSON, their lookup tables as Parquet.
 
-A fitted object is a dataclass whose fields are plain values, lists, dicts with text keys, DataFrames or other
-such dataclasses. Loading is led by the declared field types and never runs code from the files.
+A fitted object is a dataclass whose fields are plain values, lists, named tuples, dicts with text keys, DataFrames
+or other such dataclasses. Loading is led by the declared field types and never runs code from the files.
 """
 
 import dataclasses
@@ -47,6 +47,8 @@ def load_model(spark: SparkSession, kind: type[Fitted], folder: str) -> Fitted:
         if dataclasses.is_dataclass(declared):
             types = typing.get_type_hints(declared)
             return declared(**{name: restore(types[name], item) for name, item in value.items()})
+        if hasattr(declared, "_fields"):
+            return declared(*value)
         if typing.get_origin(declared) is dict:
             return {name: restore(typing.get_args(declared)[1], item) for name, item in value.items()}
         return value

@@ -25,4 +25,5 @@ class LivePredictions:
         )
 
     def read(self) -> DataFrame:
-        return self.outputs.spark.read.schema("id bigint, salary_average double").parquet(self.outputs.path("predictions"))
+        reader = self.outputs.spark.read.schema("id bigint, salary_average double")
+        return reader.parquet(self.outputs.path("predictions"))

@@ -26,7 +26,8 @@ class LiveLeaderboard:
     def writer(self, submissions: DataFrame, truth: DataFrame, history: DataFrame | None = None) -> DataStreamWriter:
         """Spark does not split hot join keys in a stateful stream; earlier submissions as ``history`` reveal them."""
         figures = [F.count("*").alias("num_predictions"), rmspe(F.col("actual"), F.col("predicted")).alias("rmspe")]
-        return _updating(self.scores, match_truth(submissions, truth, history=history).groupBy("student_id").agg(*figures))
+        matched = match_truth(submissions, truth, history=history)
+        return _updating(self.scores, matched.groupBy("student_id").agg(*figures))
 
     def read(self) -> DataFrame:
         """The scores with their ranks. One new score can move every rank, so ranks are not stored."""

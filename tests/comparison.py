@@ -2,7 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -30,33 +30,32 @@ def delivered(output_dir: str, name: str) -> list[dict]:
 
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """The same rows in any order, doubles agreeing within a relative or absolute tolerance."""
-    _assert_close(actual.collect() if isinstance(actual, DataFrame) else actual, expected, tolerance, {})
+    _assert_close(actual.collect() if isinstance(actual, DataFrame) else actual, expected, tolerance)
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table, slack: Mapping[str, float] | None = None) -> None:
-    """The same columns, types and rows. ``slack`` allows rounded columns to fall on either side of an exact tie."""
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows."""
     assert [(field.name, _kind(field)) for field in actual.schema] == [
         (field.name, _kind(field)) for field in expected.schema
     ]
-    by_place = {actual.column_names.index(name): limit for name, limit in (slack or {}).items()}
-    _assert_close(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()), 1e-9, by_place)
+    _assert_close(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()), 1e-9)
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, slack: Mapping[str, float] | None = None):
-    assert_same_table(result.toArrow(), run_sql(folder, sql), slack)
+def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(folder, sql))
 
 
 def _kind(field: pa.Field) -> str:
     return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type).removeprefix("large_")
 
 
-def _assert_close(actual: Iterable, expected: Iterable, tolerance: float, slack: Mapping[int, float]) -> None:
+def _assert_close(actual: Iterable, expected: Iterable, tolerance: float) -> None:
     actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {actual[:20]}"
     for found, wanted in zip(actual, expected):
         for place, (ours, theirs) in enumerate(zip(found, wanted, strict=True)):
             if isinstance(ours, float) and theirs is not None:
-                agree = math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=slack.get(place, tolerance))
+                agree = math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=tolerance)
             else:
                 agree = ours == theirs
             assert agree, f"column {place}: {found} instead of {wanted}"

@@ -58,7 +58,7 @@ def indicators(rows: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
 
 
 def ordered_folds(count: int, folds: int = 5) -> np.ndarray:
-    return np.concatenate([np.full(len(part), fold) for fold, part in enumerate(np.array_split(range(count), folds), 1)])
+    return np.repeat(range(1, folds + 1), [len(part) for part in np.array_split(range(count), folds)])
 
 
 def six_features(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -66,14 +66,16 @@ def six_features(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     train, test, costs = salary_tables(folder)
     prices = costs.filter(like="col_").astype(float).pipe(lambda values: values.fillna(values.median()))
     basic = prices[["col_1", "col_2", "col_3", "col_14", "col_15"]].mean(axis=1)
-    indices = pd.DataFrame({"basic": basic, "housing": prices.col_1.fillna(basic), "transport": prices.col_2.fillna(basic)})
+    housing, transport = prices.col_1.fillna(basic), prices.col_2.fillna(basic)
+    indices = pd.DataFrame({"basic": basic, "housing": housing, "transport": transport})
     indices = pd.concat([indices.mean(axis=1).rename("overall"), indices], axis=1).add_prefix("cost_")
     places = costs[PLACE].join(indices).groupby(PLACE, dropna=False, as_index=False).mean()
     known, unknown = (rows.merge(places, how="left", on=PLACE)[indices.columns] for rows in (train, test))
     shares = train.role.value_counts() / len(train)
     unknown = unknown.fillna(known.median()).assign(role_freq=test.role.map(shares).fillna(shares.median()))
     known = known.fillna(known.median()).assign(role_freq=train.role.map(shares))
-    known, unknown = (rows.assign(cost_role_interaction=rows.cost_overall * rows.role_freq) for rows in (known, unknown))
+    for rows in (known, unknown):
+        rows["cost_role_interaction"] = rows.cost_overall * rows.role_freq
     return known.fillna(known.median()), unknown
 
 
@@ -105,7 +107,8 @@ def backpropagated(layers: list, inputs: np.ndarray, targets: np.ndarray, rate:
         third_error = 2 * (deeper @ third[1:] + third[0] - targets[:, None])
         second_error = third_error @ third[1:].T * deeper * (1 - deeper)
         first_error = second_error @ second[1:].T * hidden * (1 - hidden)
-        for layer, incoming, error in [(first, inputs, first_error), (second, hidden, second_error), (third, deeper, third_error)]:
+        steps = [(first, inputs, first_error), (second, hidden, second_error), (third, deeper, third_error)]
+        for layer, incoming, error in steps:
             layer -= rate / len(targets) * np.vstack([error.sum(axis=0), incoming.T @ error])
     return [first, second, third]
 

@@ -44,6 +44,13 @@ def test_results_worked_out_by_hand(table):
     )
 
 
+def test_a_mean_of_exactly_half_a_cent_goes_to_the_even_cent(table):
+    halves = {"down": (1000.01, 1000.04), "up": (1000.02, 1000.05), "noisy": (0.1, 0.35)}
+    rows = [(name, 1, value, None) for name, values in halves.items() for value in values]
+    scores = Evaluation(table("submissions", rows), table("salary_truth", TRUTH)).scores
+    assert_rows(scores.select("student_id", "avg_prediction"), [("down", 1000.02), ("up", 1000.04), ("noisy", 0.22)])
+
+
 def test_tier_limits_are_inclusive(table):
     scores = table("s double", [(10,), (10.0001,), (35,), (35.0001,), (None,)])
     assert [row[0] for row in scores.select(rules.tier(scores.s)).collect()] == [1, 2, 6, 7, 7]
@@ -64,7 +71,7 @@ def test_the_baseline_must_be_positive(spark, odd_data, baseline):
         jobs.score_submissions(spark, odd_data, baseline=baseline)
 
 
-@pytest.mark.parametrize("submissions", [PLAIN + ODD, [("blank", 1, None, EARLY)], []], ids=["odd", "unscored", "empty"])
+@pytest.mark.parametrize("submissions", [PLAIN + ODD, [("blank", 1, None, EARLY)], []], ids=["odd", "blank", "empty"])
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -87,7 +94,8 @@ def test_reports_on_odd_rows(spark, data_folder, job, statement, submissions):
 def test_the_dashboard_delivers_every_report(spark, odd_data, output_dir):
     jobs.competition_dashboard(spark, odd_data, output_dir, baseline=12.5, student_id="b")
     (summary,), (report,) = delivered(output_dir, "summary"), delivered(output_dir, "report")
-    assert (summary["winner"], summary["students_below_baseline"], summary["students_above_baseline"]) == ("zero", "2", "2")
+    assert summary["winner"] == "zero"
+    assert summary["students_below_baseline"] == summary["students_above_baseline"] == "2"
     assert (report["grade"], report["better_students"], report["vs_baseline"]) == ("A", "2", "Worse")
     assert [row["position"] for row in delivered(output_dir, "leaderboard")] == list("123456")
     assert sum(int(row["students"]) for row in delivered(output_dir, "grade_distribution")) == 9
@@ -113,7 +121,8 @@ def test_a_rank_counts_better_entrants_who_miss_the_board_by_name(spark, data_fo
 
 
 def test_only_matched_rows_after_a_given_deadline_are_late(spark, odd_data):
-    assert {row.student_id for row in jobs.submission_penalties(spark, odd_data).collect() if row.is_late} == {"holed", "zero"}
+    late = jobs.submission_penalties(spark, odd_data).where("is_late")
+    assert {row.student_id for row in late.collect()} == {"holed", "zero"}
     assert jobs.submission_penalties(spark, odd_data, deadline=None).where("is_late").isEmpty()
 
 
@@ -125,7 +134,7 @@ def test_merging_again_in_other_batches_changes_nothing(spark, table, odd_data,
 
 
 def test_sketched_quartiles_keep_their_rank_error(spark, medium_data):
-    statement = """SELECT role, list(salary_average ORDER BY salary_average) FROM submissions JOIN salary_test USING (id)
+    statement = """SELECT role, list_sort(list(salary_average)) FROM submissions JOIN salary_test USING (id)
                    WHERE isfinite(salary_average) GROUP BY role"""
     ordered = dict(zip(*run_sql(medium_data, statement).to_pydict().values()))
     found = jobs.approx_salary_quartiles(spark, medium_data).collect()

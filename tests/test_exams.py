@@ -34,7 +34,8 @@ def data(data_folder):
 
 def test_failures_and_their_reasons(spark, data):
     failed = jobs.failed_check_rows(spark, data)
-    assert_rows(failed.select("test_id", "reason"), [(number, case[-1]) for number, case in enumerate(CASES) if case[-1]])
+    reasons = [(number, reason) for number, (*_, reason) in enumerate(CASES) if reason]
+    assert_rows(failed.select("test_id", "reason"), reasons)
     assert_matches_sql(failed, data, sql.FAILED_CASES)
 
 

@@ -37,14 +37,16 @@ def test_imputer(table, reloaded):
 
 def test_standardizer_divides_a_constant_column_by_one(table, reloaded):
     scaling = reloaded(Standardizer.fit(table("a double, b double", [(1, 0.1), (3, 0.1), (None, 0.1)]), ["a", "b"]))
-    assert_rows(scaling.transform(table("a double, b double", [(1, 0.1), (5, 2.1), (None, None)])), [(-1, 0), (3, 2), (None, None)])
+    scaled = scaling.transform(table("a double, b double", [(1, 0.1), (5, 2.1), (None, None)]))
+    assert_rows(scaled, [(-1, 0), (3, 2), (None, None)])
 
 
 def test_unseen_values_take_the_median_share_over_values(table, reloaded):
     train = table("v string, blank string", [(value, None) for value in ["a", "a", "a", "a", "b", "", None, None]])
     encoder = reloaded(FrequencyEncoder.fit(train, ["v", "blank"]))
     encoded = encoder.transform(table("v string, blank string", [("a", "x"), ("A", "x"), (None, None)]))
-    assert_rows(encoded.select("v", "v_freq", "blank_freq"), [("a", 0.5, None), ("A", 0.125, None), (None, 0.125, None)])
+    expected = [("a", 0.5, None), ("A", 0.125, None), (None, 0.125, None)]
+    assert_rows(encoded.select("v", "v_freq", "blank_freq"), expected)
 
 
 def test_count_encoder(table, reloaded):
@@ -66,7 +68,8 @@ def test_cost_components_agree_with_numpy(spark, medium_data, output_dir):
     prices = filled_prices(medium_data)
     expected = (prices - prices.mean()) @ plain.principal_axes(prices, 5)
     assert_rows(jobs.cost_principal_components(spark, medium_data, output_dir), expected.itertuples(), tolerance=1e-7)
-    assert Outputs(spark, output_dir).read_model("components", PrincipalComponents).means == pytest.approx(dict(prices.mean()))
+    saved = Outputs(spark, output_dir).read_model("components", PrincipalComponents)
+    assert saved.means == pytest.approx(dict(prices.mean()))
 
 
 def test_components_without_variance_are_zero(table, reloaded):
@@ -86,7 +89,7 @@ def test_components_without_variance_are_zero(table, reloaded):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_cost_jobs_with_wholly_missing_prices(spark, data_folder, job, statement):
-    rows = [(1, "c", "s", "t", 1, 5), (2, "c", None, "t", 4, None, None, 2), (3, None, "s", None), (4, "c", "s", "t", 1, 5)]
+    rows = [(1, "c", "s", "t", 1, 5), (2, "c", None, "t", 4, None, None, 2), (3, None, "s"), (4, "c", "s", "t", 1, 5)]
     folder = data_folder(cost_of_living=rows)
     assert_matches_sql(job(spark, folder), folder, statement)
 
@@ -99,7 +102,8 @@ def test_sketched_medians_keep_their_rank_error(spark, medium_data):
         prices = np.sort(countries[row.country][row.column_name].dropna())
         assert row.n == len(prices)
         assert (row.median_value is None) == (row.n == 0)
-        assert not row.n or np.abs(np.flatnonzero(prices == row.median_value) + 1 - row.n / 2).min() <= 0.001 * row.n + 1
+        positions = np.flatnonzero(prices == row.median_value) + 1
+        assert not row.n or np.abs(positions - row.n / 2).min() <= 0.001 * row.n + 1
 
 
 def test_cost_clusters_are_a_settled_k_means(spark, small_data, output_dir):
@@ -115,7 +119,8 @@ def test_cost_clusters_are_a_settled_k_means(spark, small_data, output_dir):
 
 def test_areas_take_the_truncated_median_cluster(spark, small_data):
     typed = jobs.cost_clusters(spark, small_data).toPandas().merge(plain.read(small_data, "cost_of_living"))
-    states, countries = (typed.groupby(area).city_cluster.median().to_dict() for area in (["country", "state"], "country"))
+    states = typed.groupby(["country", "state"]).city_cluster.median().to_dict()
+    countries = typed.groupby("country").city_cluster.median().to_dict()
     expected = [
         (row.id, int(states.get((row.country, row.state), countries.get(row.country, 4))))
         for row in plain.read(small_data, "salary_test").itertuples()

@@ -68,13 +68,14 @@ def test_interpolation_repeats_the_ends_and_ignores_incomplete_pairs(apply):
 def test_interpolation_agrees_with_numpy(apply):
     random = np.random.default_rng(1)
     series = [np.column_stack([random.permutation(80)[:n] / 2 - 10, random.normal(size=n)]) for n in range(1, 30)]
-    filled = apply("array<array<double>>", [pairs.tolist() for pairs in series], lambda v: arrays.interpolate_pairs(v, 0, 20))
+    listed = [pairs.tolist() for pairs in series]
+    filled = apply("array<array<double>>", listed, lambda v: arrays.interpolate_pairs(v, 0, 20))
     expected = [np.interp(range(21), *pairs[np.argsort(pairs[:, 0])].T) for pairs in series]
     np.testing.assert_allclose(filled, expected, atol=1e-12)
 
 
 def test_row_statistics_skip_nulls_and_take_awkward_names(table):
-    rows = table("a double, `b (max. 5)` double, c double", [(1, 2, 6), (1, None, 4), (None, 3, None), (None, None, None)])
+    rows = table("a double, `b (max. 5)` double, c double", [(1, 2, 6), (1, None, 4), (None, 3, None), ()])
     names = rows.columns
     found = rows.select(
         rowwise.row_sum(names),
@@ -84,7 +85,12 @@ def test_row_statistics_skip_nulls_and_take_awkward_names(table):
         rowwise.row_deviation(names),
         rowwise.weighted_sum({"a": -2, "c": 0.5}),
     )
-    expected = [(9, 8, 3, 2, 7**0.5, 1), (5, 5, 2.5, 2.5, 4.5**0.5, 0), (3, 3, 3, 3, None, 0), (0, 0, None, None, None, 0)]
+    expected = [
+        (9, 8, 3, 2, 7**0.5, 1),
+        (5, 5, 2.5, 2.5, 4.5**0.5, 0),
+        (3, 3, 3, 3, None, 0),
+        (0, 0, None, None, None, 0),
+    ]
     assert_rows(found, expected)
 
 

@@ -31,7 +31,8 @@ def test_attach_matches_null_with_null_but_not_with_empty_text(table):
 
 
 def test_attach_without_keys_gives_every_row_the_one_row(table):
-    assert_rows(attach(table("k int", [(1,), (2,)]), table("a int, b string", [(9, "x")]), []), [(1, 9, "x"), (2, 9, "x")])
+    rows, only = table("k int", [(1,), (2,)]), table("a int, b string", [(9, "x")])
+    assert_rows(attach(rows, only, []), [(1, 9, "x"), (2, 9, "x")])
 
 
 def test_fallback_takes_the_finest_known_level(table):
@@ -39,7 +40,8 @@ def test_fallback_takes_the_finest_known_level(table):
     fine = Level("fine", ["a", "b"], table("a string, b string, v int", [("x", "p", 1), ("x", None, 8)]))
     coarse = Level("coarse", ["a"], table("a string, v int", [("x", 2), (None, 9)]))
     found = attach_with_fallback(rows, [fine, coarse], {"v": F.lit(3)})
-    assert_rows(found, [("x", "p", 1, "fine"), ("x", "q", 2, "coarse"), ("x", None, 2, "coarse"), (None, "p", 3, "global")])
+    expected = [("x", "p", 1, "fine"), ("x", "q", 2, "coarse"), ("x", None, 2, "coarse"), (None, "p", 3, "global")]
+    assert_rows(found, expected)
 
 
 def test_aligning_fills_lacking_columns_but_keeps_nulls(table):

@@ -15,7 +15,8 @@ def record(name, income=STEADY, **others) -> dict:
 
 
 def feature(name, shape=None, coordinates=None, **properties) -> dict:
-    return {"properties": {"name": name, **properties}, "geometry": shape and {"coordinates": coordinates, "type": shape}}
+    geometry = {"coordinates": coordinates, "type": shape} if shape else None
+    return {"properties": {"name": name, **properties}, "geometry": geometry}
 
 
 def collection(*features, **style) -> str:
@@ -30,7 +31,10 @@ RECORDS = [
     record("Thin", population=None),
 ]
 REGIONS = collection(
-    feature("Åland", "Polygon", [RING, RING]), feature("Åland"), feature("Thin", "MultiPolygon", [[RING], [RING]]), indent=2
+    feature("Åland", "Polygon", [RING, RING]),
+    feature("Åland"),
+    feature("Thin", "MultiPolygon", [[RING], [RING]]),
+    indent=2,
 )
 AIRPORTS = collection(
     feature("a", "Point", [0, 0], state="S"),
@@ -40,7 +44,8 @@ AIRPORTS = collection(
     feature(None, "Point", [0.1601, 0]),
 )
 # The damaged bodies are made up for the test.
-DAMAGED = [None, "", AIRPORTS[:-1], AIRPORTS[:-2], AIRPORTS + "}", AIRPORTS + " x", AIRPORTS * 2, AIRPORTS.replace('"', "'")]
+DAMAGED = [None, "", AIRPORTS[:-1], AIRPORTS[:-2], AIRPORTS.replace('"', "'")]
+DAMAGED += [AIRPORTS + trailer for trailer in ("}", " x", AIRPORTS)]
 
 
 @pytest.fixture

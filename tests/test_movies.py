@@ -80,7 +80,8 @@ def test_approximate_neighbours_are_nearly_always_the_nearest(spark, data):
     count = min(7, len(labelled))
     assert found.neighbour_rank.tolist() == list(range(1, count + 1)) * movies.genre.isna().sum()
     assert not found.duplicated(["movie_id", "neighbour_id"]).any()
-    distances = [np.linalg.norm(point[query] - point[other]) for query, other in zip(found.movie_id, found.neighbour_id)]
+    pairs = zip(found.movie_id, found.neighbour_id)
+    distances = [np.linalg.norm(point[query] - point[other]) for query, other in pairs]
     np.testing.assert_allclose(found.distance, distances)
     limits = [np.sort(np.linalg.norm(labelled - point[query], axis=1))[count - 1] for query in found.movie_id]
     assert np.mean(found.distance <= np.array(limits) + 1e-12) > 0.97
@@ -91,7 +92,8 @@ def test_logistic_descent_equals_the_plain_loop_in_few_passes(spark, data, outpu
     labelled = movies.genre.notna().to_numpy()
     weights = plain.logistic_weights(traits[labelled], (movies.genre == "Comedy").to_numpy()[labelled], 0.1, 1000)
     probabilities = plain.sigmoid(traits @ weights)
-    assert_rows(jobs.logistic_descent(spark, data, output_dir), zip(movies.movie_id, probabilities, probabilities >= 0.5))
+    expected = zip(movies.movie_id, probabilities, probabilities >= 0.5)
+    assert_rows(jobs.logistic_descent(spark, data, output_dir), expected)
     saved = Outputs(spark, output_dir).read_model("weights", LogisticModel)
     np.testing.assert_allclose(list(saved.weights.values()), weights, atol=1e-10)
     assert len(passes) < 30
@@ -110,14 +112,15 @@ def test_backpropagation_equals_the_plain_loop_in_few_passes(spark, data, passes
     movies, traits = complete_movies(data)
     rated = movies.rating.notna().to_numpy()
     layers = plain.backpropagated(jobs.COSINE_NETWORK.layers, traits[rated], movies.rating.to_numpy()[rated], 0.1, 200)
-    expected = [(number, i, j + 1, value) for number, layer in enumerate(layers, 1) for (i, j), value in np.ndenumerate(layer)]
+    expected = [(n, i, j + 1, value) for n, layer in enumerate(layers, 1) for (i, j), value in np.ndenumerate(layer)]
     assert_rows(jobs.network_backprop(spark, data), expected)
     assert len(passes) < 30
 
     for layer in layers:
         sums = traits @ layer[1:] + layer[0]
         traits = plain.sigmoid(sums)
-    assert_rows(jobs.network_trained_ratings(spark, data).select("movie_id", "prediction"), zip(movies.movie_id, sums[:, 0]))
+    predicted = jobs.network_trained_ratings(spark, data).select("movie_id", "prediction")
+    assert_rows(predicted, zip(movies.movie_id, sums[:, 0]))
 
 
 def test_without_ratings_the_starting_weights_come_back(spark, data_folder):

@@ -51,7 +51,8 @@ def test_running_sums(skewed, by):
 
 def test_identical_rows_are_added_one_after_another(spark):
     copies = spark.range(0, 600, numPartitions=6).selectExpr("id div 1000 as time")
-    assert sorted(row.seen for row in running_sums(copies, ["time"], {"seen": F.lit(1)}).collect()) == list(range(1, 601))
+    counted = running_sums(copies, ["time"], {"seen": F.lit(1)})
+    assert sorted(row.seen for row in counted.collect()) == list(range(1, 601))
 
 
 def test_first_rows_treats_null_as_a_group(table):

@@ -66,7 +66,8 @@ def test_too_few_points(table, query_count, point_count):
 def test_box_join_finds_every_pair_once(table, monkeypatch, half_width):
     monkeypatch.setattr(spatial, "POINTS_PER_SLICE", 16)
     probes, points = awkward_points(120, 2, 7).tolist(), awkward_points(300, 2, 8).tolist()
-    sides = [table("key int, x double, y double", [(key, *at) for key, at in enumerate(side)]) for side in (probes, points)]
+    schema = "key int, x double, y double"
+    sides = [table(schema, [(key, *at) for key, at in enumerate(side)]) for side in (probes, points)]
     expected = [
         (key, other_key, math.dist(probe, point))
         for key, probe in enumerate(probes)
@@ -93,6 +94,7 @@ def test_closest_pairs(table, monkeypatch):
     expected = []
     for name, points in groups.items():
         if name and len(points) > 1:
-            distance, *pair = min((math.dist(points[a], points[b]), a, b) for a, b in combinations(range(len(points)), 2))
+            pairs = combinations(range(len(points)), 2)
+            distance, *pair = min((math.dist(points[a], points[b]), a, b) for a, b in pairs)
             expected.append((name, *pair, distance))
     assert_rows(closest_pairs(table("g string, key int, x double, y double", rows), "g"), expected)

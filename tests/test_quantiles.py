@@ -15,7 +15,7 @@ WANTED = {f"at {fraction}": Quantile("v", fraction) for fraction in FRACTIONS}
 def large(spark):
     """Groups too large to gather, with many values, a heap of equal ones or just two, and a small and an empty one."""
     return spark.range(0, 5 * quantiles.IN_MEMORY_VALUES, numPartitions=5).selectExpr(
-        "case when id < 4 then 'small' when id < 10 then 'empty' else array('heaped', 'two', null)[int(id % 3)] end as g",
+        "if(id < 10, if(id < 4, 'small', 'empty'), array('heaped', 'two', null)[int(id % 3)]) as g",
         """case when g = 'empty' then null when g = 'two' then id % 2 when g = 'heaped' and id % 9 = 0 then 0.25D
                 else hash(id) / 1e9 end as v""",
     )

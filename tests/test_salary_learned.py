@@ -114,7 +114,8 @@ def test_the_network_student_is_compared_with_its_teachers(folders):
 
 
 def test_the_stack_is_linear_in_its_two_inputs(results, folders):
-    found, lines = results[submission_jobs.salary_stacked_job], delivered(folders[submission_jobs.salary_stacked_job], "stacking_weights")
+    job = submission_jobs.salary_stacked_job
+    found, lines = results[job], delivered(folders[job], "stacking_weights")
     intercepts = found[LABEL] - sum(float(line["weight"]) * found[line["input"]] for line in lines)
     assert len(lines) == 2 and intercepts.std() < 1e-6
 
@@ -138,5 +139,6 @@ def test_the_search_saves_a_usable_refit_of_its_best_draw(spark, results, folder
     outputs = Outputs(spark, folders[model_jobs.network_random_search])
     design, network = outputs.read_model("design", StateDesign), outputs.read_model("network", ReluNetwork)
     assert "-".join(map(str, network.sizes[1:-1])) == found.hidden_layers.iloc[0]
-    predictions = design.transform(read_table(spark, medium_data, "salary_test")).select("id", network.prediction().alias(LABEL))
+    inputs = design.transform(read_table(spark, medium_data, "salary_test"))
+    predictions = inputs.select("id", network.prediction().alias(LABEL))
     assert plain.error_relative_to_the_mean(medium_data, predictions.toPandas()) < 0.5

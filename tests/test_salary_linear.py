@@ -20,7 +20,11 @@ def odd_data(tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("odd"), np.random.default_rng(1)
 
     def places(count: int) -> pd.DataFrame:
-        names = {"country": ["A", "a", "B", None], "state": ["p", "q", "r", "missing", "", None], "city": ["x", "y", None]}
+        names = {
+            "country": ["A", "a", "B", None],
+            "state": ["p", "q", "r", "missing", "", None],
+            "city": ["x", "y", None],
+        }
         rows = pd.DataFrame({column: random.choice(np.array(values), count) for column, values in names.items()})
         rows.iloc[: count // 3] = ["A", "p", None]
         return rows
@@ -65,7 +69,8 @@ def test_six_feature_model(spark, data, output_dir):
     weights, intercept = plain.least_squares(plain.standardised(known), train[LABEL])
     expected = np.maximum(plain.standardised(unknown, known) @ weights + intercept, 1000)
     assert_rows(submission_jobs.salary_cv_linear_job(spark, data, output_dir), zip(test.id, expected), 1e-7)
-    assert_rows([(int(row["ID"]), float(row[LABEL])) for row in delivered(output_dir, "submission")], zip(test.id, expected), 1e-7)
+    submitted = [(int(row["ID"]), float(row[LABEL])) for row in delivered(output_dir, "submission")]
+    assert_rows(submitted, zip(test.id, expected), 1e-7)
 
     ranking = model_jobs.linear_coefficient_ranking(spark, data)
     positions = np.argsort(np.argsort(-np.abs(weights).round(5), kind="stable")) + 1
@@ -97,7 +102,8 @@ def test_baseline_from_csv_files_keeps_the_better_model(spark, small_data, tmp_p
 
     found = submission_jobs.salary_baseline_job(spark, folder, output_dir)
     assert_rows(found, [(row, value, best) for row, value in predictions[best].items()], 1e-7)
-    assert {line["model"]: float(line["rmspe"]) for line in delivered(output_dir, "validation_errors")} == pytest.approx(errors)
+    reported = delivered(output_dir, "validation_errors")
+    assert {line["model"]: float(line["rmspe"]) for line in reported} == pytest.approx(errors)
     truth = plain.read(small_data, "salary_truth").set_index("id")[LABEL]
     (tested,) = delivered(output_dir, "test_errors")
     assert float(tested["rmspe"]) == pytest.approx(plain.rmspe(truth, predictions[best][truth.index]))
@@ -105,7 +111,8 @@ def test_baseline_from_csv_files_keeps_the_better_model(spark, small_data, tmp_p
 
 def test_design_matrix(spark, data, output_dir):
     train, test, _ = plain.salary_tables(data)
-    rows = pd.concat({"train": train, "test": test}, names=["split"]).reset_index().fillna(dict.fromkeys(CATEGORIES, "missing"))
+    rows = pd.concat({"train": train, "test": test}, names=["split"]).reset_index()
+    rows = rows.fillna(dict.fromkeys(CATEGORIES, "missing"))
     slots = [(column, value) for column in CATEGORIES for value in sorted(set(rows[column][rows.split == "train"]))]
     slot_of = {pair: slot for slot, pair in enumerate(slots, start=5)}
     expected = [
@@ -117,7 +124,8 @@ def test_design_matrix(spark, data, output_dir):
     stored = spark.read.parquet(Outputs(spark, output_dir).current("vectors")).collect()
     vectors = {(row["split"], row["id"]): row.features.toArray() for row in stored}
     for row in expected:
-        np.testing.assert_allclose(vectors[row[:2]], [*row[2:7], *[slot in row[7:10] for slot in range(5, row[10])]], atol=1e-7)
+        indicators = [slot in row[7:10] for slot in range(5, row[10])]
+        np.testing.assert_allclose(vectors[row[:2]], [*row[2:7], *indicators], atol=1e-7)
 
 
 def test_ridge_on_state_components(spark, data, output_dir):
@@ -125,7 +133,8 @@ def test_ridge_on_state_components(spark, data, output_dir):
     components = plain.state_components(data, 10, True)
     known, unknown = (np.hstack([z, plain.indicators(rows, train)]) for z, rows in zip(components, (train, test)))
     weights, intercept = plain.least_squares(known, train[LABEL], penalty=1)
-    assert_rows(submission_jobs.salary_pca_ridge_job(spark, data, output_dir), zip(test.id, unknown @ weights + intercept), 1e-7)
+    expected = zip(test.id, unknown @ weights + intercept)
+    assert_rows(submission_jobs.salary_pca_ridge_job(spark, data, output_dir), expected, 1e-7)
     (holdout,), folds = delivered(output_dir, "holdout_errors"), delivered(output_dir, "fold_errors")
     assert float(holdout["rmspe_fraction"]) == pytest.approx(float(holdout["rmspe"]) / 100)
     assert sum(int(line["n"]) for line in folds) == len(train)
@@ -137,7 +146,8 @@ def test_category_effects_by_either_solver(spark, odd_data, monkeypatch, widest_
     train = plain.salary_tables(odd_data)[0]
     inputs = plain.indicators(train, train)
     weights, intercept = plain.least_squares(inputs, train[LABEL], penalty=1)
-    found = [(f"{column}={value!r}", *rest) for column, value, *rest in model_jobs.ridge_category_effects(spark, odd_data).collect()]
+    effects = model_jobs.ridge_category_effects(spark, odd_data).collect()
+    found = [(f"{column}={value!r}", *rest) for column, value, *rest in effects]
     assert_rows(found, zip(inputs.columns, inputs.sum(), weights, [intercept] * len(weights)), 1e-7)
 
 
@@ -155,7 +165,10 @@ def test_fold_models_never_see_their_own_rows(spark, data):
 
     parts = {fold: (train[LABEL][folds == fold], unseen[folds == fold]) for fold in range(1, 6)}
     rmse = [np.sqrt(np.mean((actual - predicted) ** 2)) for actual, predicted in parts.values()]
-    expected = [(fold, len(pair[0]), rmse[fold - 1], plain.rmspe(*pair), np.mean(rmse), np.std(rmse)) for fold, pair in parts.items()]
+    expected = [
+        (fold, len(actual), rmse[fold - 1], plain.rmspe(actual, predicted), np.mean(rmse), np.std(rmse))
+        for fold, (actual, predicted) in parts.items()
+    ]
     assert_rows(model_jobs.cross_validate_ridge(spark, data), expected, 1e-7)
 
 
@@ -171,7 +184,8 @@ def test_random_splits_are_even_independent_and_repeatable(spark):
         return rows.select("id", is_held_out("id", 0.2, seed).alias("held"), shuffled_fold("id", 5, seed).alias("fold"))
 
     rows = spark.range(50_000)
-    for row in drawn(rows, 42).groupBy("fold").agg(F.count("*").alias("size"), F.count_if("held").alias("held")).collect():
+    folds = drawn(rows, 42).groupBy("fold").agg(F.count("*").alias("size"), F.count_if("held").alias("held"))
+    for row in folds.collect():
         assert abs(row.size - 10_000) < 2 * 50_000**0.5
         assert abs(row.held - 0.2 * row.size) < 2 * row.size**0.5
     assert drawn(rows, 42).exceptAll(drawn(rows.repartition(3), 42)).isEmpty()

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state agrees with DuckDB."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tabscore.plans.contest import jobs as contest
 from tabscore.plans.contest import sql as contest_sql
@@ -23,6 +24,7 @@ from tabscore.plans.uploads import sql as uploads_sql
 from tabscore.streaming import jobs as streams
 from tabscore.streaming import sql as streams_sql
 from tests.comparison import assert_matches_sql
+from tests.query_plans import assert_scalable
 
 STATEMENTS = {
     contest.score_submissions: contest_sql.ENTRANT_RESULTS,
@@ -91,6 +93,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch) -> list[DataFrame]:
+    """Collects the intermediate results that a job stores, whose plans its final result no longer shows."""
+    steps, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    return steps
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(spark, medium_data, job):
-    assert_matches_sql(job(spark, medium_data), medium_data, STATEMENTS[job])
+def test_job_agrees_with_its_sql_and_has_a_scalable_plan(spark, medium_data, stored_steps, job):
+    result = job(spark, medium_data)
+    assert_matches_sql(result, medium_data, STATEMENTS[job])
+    for step in [*stored_steps, result]:
+        assert_scalable(step)

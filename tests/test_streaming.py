@@ -71,16 +71,19 @@ def test_empty_tables(spark, data_folder, job):
 
 def test_the_leaderboard_is_current_after_every_delivery(spark, table, deliver, output_dir):
     board, truth = LiveLeaderboard(spark, output_dir), table("salary_truth", [(1, 100), (2, 0)])
-    catch_up(board.writer(deliver("submissions", [("a", 1, 110, DEADLINE), ("b", 1, 80, None), ("c", 9, 1, None)]), truth))
+    first = [("a", 1, 110, DEADLINE), ("b", 1, 80, None), ("c", 9, 1, None)]
+    second = [("a", 2, math.nan, DEADLINE - 999 * HOUR), ("b", 1, 80, None)]
+    catch_up(board.writer(deliver("submissions", first), truth))
     assert_rows(board.read(), [("a", 1, 10, 1), ("b", 1, 20, 2)])
-    catch_up(board.writer(deliver("submissions", [("a", 2, math.nan, DEADLINE - 999 * HOUR), ("b", 1, 80, None)]), truth))
+    catch_up(board.writer(deliver("submissions", second), truth))
     assert_rows(board.read(), [("a", 2, None, 2), ("b", 2, 20, 1)])
 
 
 def test_repeats_count_once_and_late_rows_count_in_their_own_hour(spark, deliver, output_dir):
     intake, late = HourlyIntake(spark, output_dir, DEADLINE), DEADLINE + HOUR / 2
     first = [("a", None, math.nan, DEADLINE), ("a", None, None, DEADLINE), ("a", 1, 0.0, late), ("a", 1, 5, None)]
-    second = [("a", None, math.inf, DEADLINE), ("a", 1, -0.0, late), ("A", 1, 0.0, late), ("a", 1, 5, DEADLINE - 999 * HOUR)]
+    second = [("a", None, math.inf, DEADLINE), ("a", 1, -0.0, late), ("A", 1, 0.0, late)]
+    second.append(("a", 1, 5, DEADLINE - 999 * HOUR))
     for rows in (first, second, first[-1:]):
         catch_up(intake.writer(deliver("submissions", rows)))
     counts = intake.read().toArrow().to_pydict().values()

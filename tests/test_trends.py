@@ -6,7 +6,8 @@ from tests.comparison import assert_rows
 
 
 def test_the_selected_mean_pools_rows_and_not_months(table):
-    rows = [(datetime(2000, 3, 31, 23), 1), (datetime(2001, 3, 1), 3), (datetime(2000, 8, 1), 8), (datetime(2000, 9, 1), 50)]
+    days = [datetime(2000, 3, 31, 23), datetime(2001, 3, 1), datetime(2000, 8, 1), datetime(2000, 9, 1)]
+    rows = list(zip(days, [1, 3, 8, 50]))
     dated = table("day timestamp_ntz, value double", [*rows, (None, 9), (datetime(2000, 1, 1), math.nan)])
     expected = [(3, 2, 2, True, 4), (8, 1, 8, True, 4), (9, 1, 50, False, 4)]
     assert_rows(measures.monthly_means(dated, "day", "value", 3, 8), expected)
@@ -17,7 +18,8 @@ def test_cumulative_series_keeps_repeats_and_puts_null_times_first(table):
     noon = datetime(2024, 1, 1, 12, tzinfo=UTC)
     rows = [(1, noon, 5, 2), (1, noon, 5, 2), (1, None, 9, math.inf), (1, noon, 5, -1), (None, noon, 1, None)]
     series = measures.cumulative_series(table("user_id bigint, ts timestamp, event_id bigint, value double", rows), 100)
-    assert_rows(series, [(1, 1, 9, 0, 100), (1, 2, 5, -1, 99), (1, 3, 5, 2, 101), (1, 4, 5, 2, 103), (None, 1, 1, 0, 100)])
+    expected = [(1, 1, 9, 0, 100), (1, 2, 5, -1, 99), (1, 3, 5, 2, 101), (1, 4, 5, 2, 103), (None, 1, 1, 0, 100)]
+    assert_rows(series, expected)
 
 
 def test_angles_skip_zero_prefixes_and_stop_at_the_shorter_vector(table):

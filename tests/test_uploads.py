@@ -59,8 +59,9 @@ def test_audit(spark, data, output_dir):
 
 def test_ingest_sets_aside_what_is_wrong(spark, data, output_dir):
     assert_matches_sql(jobs.ingest_prediction_uploads(spark, data, output_dir), data, sql.UPLOADED_PREDICTIONS)
-    quarantined = [(row["upload_id"], int(row["line_no"]), row["line"]) for row in delivered(output_dir, "quarantined_lines")]
-    assert_rows(quarantined, [*[("4", number, line) for number, line in enumerate(BAD_LINES, start=3)], ("4", 15, "11,1\r")])
+    lines = delivered(output_dir, "quarantined_lines")
+    assert {row["upload_id"] for row in lines} == {"4"}
+    assert {int(row["line_no"]): row["line"] for row in lines} == dict(enumerate(BAD_LINES, start=3)) | {15: "11,1\r"}
     assert {row["upload_id"] for row in delivered(output_dir, "rejected_files")} == {"3", "8", "9", "10"}
 
 
