@@ -43,11 +43,12 @@ class Clusters:
         spark, names = rows.sparkSession, [sql_name(name) for name in columns]
         size, *variances = rows.selectExpr("count(*)", *[f"var_pop({name})" for name in names]).first()
         if not size or not columns:
-            raise ValueError("there are no values to cluster")
+            return cls(list(columns), [[0.0] * len(columns)])
         vectors = rows.select(array_to_vector(F.array(*names)).alias("features"))
         points = materialize(vectors.repartition(task_count(spark, size, 50_000, 1_000_000)))
         tolerance = float(np.sqrt(TOLERANCE * np.mean(variances) / count))
-        runs = [KMeans(k=count, seed=seed + start, maxIter=iterations, tol=tolerance) for start in range(starts)]
+        # MLlib's block solver fails when there are fewer distinct rows than clusters.
+        runs = [KMeans(k=count, seed=seed + n, maxIter=iterations, tol=tolerance, solver="row") for n in range(starts)]
         points.persist()
         try:
             models = concurrently(spark, *[partial(run.fit, points) for run in runs])
@@ -58,6 +59,8 @@ class Clusters:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` and the Euclidean ``distance`` to its centre."""
+        if not self.columns:
+            return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
         centres = np.array(self.centres)
 
         def nearest(batch: np.ndarray) -> pa.Array:

@@ -35,6 +35,11 @@ def grade(answers: DataFrame) -> DataFrame:
     return answers.withColumns({"correct": is_correct(), "expected": expected}).drop("votes")
 
 
+def with_sheet(graded: DataFrame) -> DataFrame:
+    """Add ``sheet``, the question as a folder name. All that are not in the exam share the sheet "other"."""
+    return graded.withColumn("sheet", F.when(F.col("question").isin(*QUESTIONS), F.col("question")).otherwise("other"))
+
+
 def pass_rates(graded: DataFrame, *by: str) -> DataFrame:
     """``passed``, ``total`` and ``pass_pct`` per group of graded answers."""
     counts = graded.groupBy(*by).agg(F.count_if("correct").alias("passed"), F.count("*").alias("total"))

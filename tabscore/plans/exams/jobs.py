@@ -22,7 +22,10 @@ def grade_exam_checks(spark: SparkSession, data_dir: str, output_dir: str | None
         outputs.write_csv("missing_questions", grading.missing_questions(rates))
         return rates
 
-    return concurrently(spark, summarise, lambda: outputs.write_csv("checks", graded, partition_by=["question"]))[0]
+    def write_checks() -> None:
+        outputs.write_csv("checks", grading.with_sheet(graded), partition_by=["sheet"])
+
+    return concurrently(spark, summarise, write_checks)[0]
 
 
 def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:

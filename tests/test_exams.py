@@ -22,7 +22,7 @@ CASES = [
     ("q4", None, "0.5", "0.49", "0", "mismatch"),
     ("q4", None, "0.2", "0.2", None, "mismatch"),
     ("q5_train", None, "1", "1.005", None, None),
-    ("q9", None, "1", "1", None, "mismatch"),
+    ("../q9 é", None, "1", "1", None, "mismatch"),
 ]
 
 
@@ -42,10 +42,12 @@ def test_failures_and_their_reasons(spark, data):
 def test_the_summary_agrees_with_the_check_files(spark, data, output_dir):
     rates = jobs.grade_exam_checks(spark, data, output_dir)
     assert_matches_sql(rates, data, sql.STUDENT_PASS_RATES)
-    verdicts = Counter((row["folder"], row["correct"]) for row in delivered(output_dir, "checks"))
-    for rate in rates.collect():
-        folder = f"question={rate.question}"
-        assert (verdicts[folder, "true"], verdicts[folder, "false"]) == (rate.passed, rate.total - rate.passed)
+    checks = delivered(output_dir, "checks")
+    verdicts = Counter((row["question"], row["correct"]) for row in checks)
+    for _, question, passed, total, _ in rates.collect():
+        assert (verdicts[question, "true"], verdicts[question, "false"]) == (passed, total - passed)
+    sheets = {row["folder"].removeprefix("sheet=") for row in checks}
+    assert sheets == {"q1", "q2", "q3", "q4", "q5_train", "other"}
     assert [row["question"] for row in delivered(output_dir, "missing_questions")] == ["q5_fwd"]
 
 

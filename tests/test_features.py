@@ -128,7 +128,7 @@ def test_areas_take_the_truncated_median_cluster(spark, small_data):
     assert_rows(area_cost_types(spark, small_data).where("split = 'test'").select("id", "city_cluster"), expected)
 
 
-@pytest.mark.parametrize(("distinct", "clusters"), [(8, 8), (3, 3)])
+@pytest.mark.parametrize(("distinct", "clusters"), [(8, 8), (3, 3), (1, 1)])
 def test_repeated_rows_leave_no_cluster_empty(table, distinct, clusters):
     rows = table("v double", [(0,)] * 500 + [(100.0**power,) for power in range(1, distinct)])
     assigned = Clusters.fit(rows, ["v"], 8, starts=2).transform(rows)
