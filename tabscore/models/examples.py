@@ -25,15 +25,19 @@ def input_columns(layout: Layout) -> list[Column]:
     return [F.expr(f"coalesce({sql_name(name)}, {default})").alias(name) for name, default in defaults.items()]
 
 
-def pool_examples(rows: DataFrame, layout: Layout, targets: Sequence[Column]) -> DataFrame:
+def pool_examples(rows: DataFrame, layout: Layout, targets: Sequence[Column], weight: str | None) -> DataFrame:
     """One stored row per distinct input, followed by ``copies_N`` and then ``mean_N`` for each target.
 
     A target is null in the rows that its model must not see. Under squared error, rows with equal inputs pull
-    on a model exactly as their mean does when weighted by their number, so nothing is lost.
+    on a model exactly as their mean does when weighted by their number, so nothing is lost. ``weight`` says how
+    many rows each given row already stands for.
     """
-    copies = [F.count(target).alias(f"copies_{place}") for place, target in enumerate(targets)]
-    means = [F.coalesce(F.avg(target), F.lit(0.0)).alias(f"mean_{place}") for place, target in enumerate(targets)]
-    return materialize(rows.groupBy(*input_columns(layout)).agg(*copies, *means))
+    named = [target.alias(f"_target_{place}") for place, target in enumerate(targets)]
+    inputs = rows.select(*input_columns(layout), *named, (F.col(weight) if weight else F.lit(1)).alias("_copies"))
+    copies = "sum(nvl2(_target_{0}, _copies, 0))"
+    sums = {"copies": copies, "mean": f"coalesce(try_divide(sum(_copies * _target_{{0}}), {copies}), 0)"}
+    figures = [F.expr(sums[name].format(n)).alias(f"{name}_{n}") for name in sums for n in range(len(targets))]
+    return materialize(inputs.groupBy(*layout.numbers, *layout.slots).agg(*figures))
 
 
 def split_examples(block: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

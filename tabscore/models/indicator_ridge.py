@@ -39,16 +39,18 @@ class IndicatorRidge:
         return sum(effects, self.intercept + weighted_sum(dict(zip(self.layout.numbers, self.weights))))
 
 
-def fit_indicator_ridge(rows: DataFrame, layout: Layout, label: str, penalty: float = 1.0) -> IndicatorRidge:
+def fit_indicator_ridge(
+    rows: DataFrame, layout: Layout, label: str, weight: str | None = None, penalty: float = 1.0
+) -> IndicatorRidge:
     """One model of ``fit_indicator_ridges``, on all labelled rows."""
-    models = fit_indicator_ridges(rows, layout, {label: F.col(label)}, penalty)
+    models = fit_indicator_ridges(rows, layout, {label: F.col(label)}, weight, penalty)
     if not models:
         raise ValueError("there are no rows to fit on")
     return models[label]
 
 
 def fit_indicator_ridges(
-    rows: DataFrame, layout: Layout, targets: Mapping[Name, Column], penalty: float = 1.0
+    rows: DataFrame, layout: Layout, targets: Mapping[Name, Column], weight: str | None = None, penalty: float = 1.0
 ) -> dict[Name, IndicatorRidge]:
     """For each target, minimise squared error plus ``penalty`` times the squared weights, with a free intercept.
 
@@ -59,7 +61,7 @@ def fit_indicator_ridges(
         raise ValueError("indicators are linearly dependent, so the penalty must be positive")
     if layout.width > MOST_WEIGHTS:
         raise ValueError(f"{layout.width} inputs are too many for indicators; encode the categories by frequency")
-    examples = pool_examples(rows, layout, list(targets.values()))
+    examples = pool_examples(rows, layout, list(targets.values()), weight)
     size, *totals = examples.selectExpr("count(*)", *[f"sum(copies_{place})" for place in range(len(targets))]).first()
     fitted = {name: place for place, name in enumerate(targets) if totals[place]}
     if not fitted:

@@ -70,11 +70,20 @@ class ReluNetwork:
         return np.abs(layer_views(np.array(self.weights), self.sizes)[0][0]).mean(axis=1).tolist()
 
 
+def is_for_stopping(key: str = "id") -> Column:
+    """Marks the tenth of the rows on which a network is not fitted, but decides when to stop."""
+    return is_held_out(key, STOPPING_SHARE, purpose="early stopping").alias("is_for_stopping")
+
+
 def fit_network(
-    rows: DataFrame, layout: Layout, label: str, settings: NetworkSettings = NetworkSettings(), key: str = "id"
+    rows: DataFrame,
+    layout: Layout,
+    label: str,
+    settings: NetworkSettings = NetworkSettings(),
+    weight: str | None = None,
 ) -> ReluNetwork:
     """One network of ``fit_networks``, on all labelled rows."""
-    networks = fit_networks(rows, layout, {label: F.col(label)}, {label: (label, settings)}, key)
+    networks = fit_networks(rows, layout, {label: F.col(label)}, {label: (label, settings)}, weight)
     if not networks:
         raise ValueError("there are no rows to fit on")
     return networks[label]
@@ -85,18 +94,18 @@ def fit_networks(
     layout: Layout,
     targets: Mapping[Hashable, Column],
     candidates: Mapping[Name, tuple[Hashable, NetworkSettings]],
-    key: str = "id",
+    weight: str | None = None,
 ) -> dict[Name, ReluNetwork]:
     """Fit one network per candidate, given as the name of its target and its settings.
 
-    A network sees the rows where its target is not null; a target without any gets no network. A tenth of
-    those rows, drawn by ``key``, is held out to decide when to stop and which epoch to keep.
+    A network sees the rows where its target is not null; a target without any gets no network. Rows that
+    lack the column ``is_for_stopping`` get it from their ``id``. Pooled rows bring it along, with their ``weight``.
     """
     if layout.width > MOST_INPUTS:
         raise ValueError(f"{layout.width} inputs are too many for a network; encode the categories by frequency")
-    held_out = is_held_out(key, STOPPING_SHARE, purpose="early stopping")
+    held_out = F.col("is_for_stopping") if "is_for_stopping" in rows.columns else is_for_stopping()
     parts = [F.when(part, target) for target in targets.values() for part in (~held_out, held_out)]
-    examples = pool_examples(rows, layout, parts)
+    examples = pool_examples(rows, layout, parts, weight)
     size, described = _describe_targets(examples, list(targets))
     tasks = task_count(rows.sparkSession, size, FEWEST_TASK_EXAMPLES, MOST_TASK_EXAMPLES)
     spare_cores = max(rows.sparkSession.sparkContext.defaultParallelism // tasks, 1)

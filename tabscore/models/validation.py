@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +74,14 @@ def compare_models(rows: DataFrame, label: str, predictions: Mapping[str, Column
     return [found.get(place, unmeasured) | {"model": name} for place, name in enumerate(predictions)]
 
 
+def summarise_folds(errors: DataFrame, error: str) -> list[dict]:
+    """One line per ``fold`` of ``errors``, each with the mean and population deviation of one error over the folds."""
+    lines = sorted((line.asDict() for line in errors.collect()), key=lambda line: line["fold"])
+    known = [line[error] for line in lines if line[error] is not None]
+    mean, deviation = (float(np.mean(known)), float(np.std(known))) if known else (None, None)
+    return [line | {f"mean_{error}": mean, f"std_{error}": deviation} for line in lines]
+
+
 def best_model(errors: Sequence[Mapping], by: str = "rmspe") -> str:
     """The first model with the lowest error. One whose error is unknown wins only if all are."""
     return min(errors, key=lambda line: (line[by] is None, line[by] or 0))["model"]

@@ -1,4 +1,4 @@
-"""Enriching fact rows from lookups."""
+"""Enriching fact rows from lookups, and keeping hot keys from overloading a task."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_name
+from tabscore.storage import as_lookup
 
 HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.001
@@ -33,6 +34,22 @@ def salted_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def slice_crowded(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: str, most_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_slice`` to both sides, so that matching on it as well gives the same pairs in groups of bounded size.
+
+    The rows of a key that has more than ``most_rows`` are dealt into slices by their ``identity``, and its partners
+    are repeated for each slice. ``rows`` is read twice, so it should be stored if it is costly to compute.
+    """
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most_rows).alias("_slices"))
+    crowded, slices = as_lookup(counted.where("_slices > 1")), F.coalesce("_slices", F.lit(1))
+    dealt = rows.join(crowded, list(keys), "left").withColumn("_slice", F.pmod(F.xxhash64(identity), slices))
+    each_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    repeated = partners.join(crowded, list(keys), "left").withColumn("_slice", each_slice)
+    return dealt.drop("_slices"), repeated.drop("_slices")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``lookup`` with null keys matching each other.
 

@@ -6,9 +6,11 @@ distance, and then only the cells within that bound.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tabscore.operators.joins import slice_crowded
 from tabscore.operators.ordering import first_rows
 from tabscore.operators.space_cells import SpaceCells, nearest_in_memory
 from tabscore.session import task_count
@@ -37,6 +39,7 @@ def nearest_neighbours(
     # Copies of one point are searched for once, and only k of them can ever be found.
     thinned = materialize(first_rows(candidates, ["point"], ["neighbour_id"], k))
     cells = queries.sparkSession.sparkContext.broadcast(tuple(_cut_space(thinned, k, seed)))
+    may_crowd = queries.count() > MOST_CELL_POINTS
 
     @F.arrow_udf("bigint")
     def home_cell(points: pa.Array) -> pa.Array:
@@ -52,31 +55,28 @@ def nearest_neighbours(
 
     def nearest_in_cell(asking: pa.Table, local: pa.Table) -> pa.Table:
         rows, found, distances = _search(asking, local, asking["bound"].to_numpy(), k, slack)
-        details = {name: local[name].take(found) for name in carried}
-        return pa.table({"point": asking["point"].take(rows), **details, "distance": distances})
+        details = {name: local[name].take(found) for name in candidate_columns}
+        return pa.table(details | {"point": asking["point"].take(rows), "distance": distances})
 
-    carried = [name for name in candidates.columns if name != "point"]
-    carried_types = "".join(f"`{name}` {kind}, " for name, kind in candidates.dtypes if name != "point")
-    point = F.col("point").cast("array<double>").alias("point")
-
-    def by_home_cell(rows: DataFrame, *columns: str):
-        renamed = [F.col(name).alias(name) for name in columns]
-        return rows.select(point, *renamed, home_cell("point").alias("cell")).groupBy("cell")
-
-    visits = (
-        by_home_cell(queries.select("point").distinct())
-        .cogroup(by_home_cell(thinned, "neighbour_id"))
-        .applyInArrow(cells_in_reach, "point array<double>, bound double, cell bigint")
-    )
-    found = (
-        visits.groupBy("cell")
-        .cogroup(by_home_cell(thinned, *carried))
-        .applyInArrow(nearest_in_cell, f"point array<double>, {carried_types}distance double")
+    candidate_columns, filed = candidates.columns, thinned.withColumn("cell", home_cell("point"))
+    at_home = queries.select("point").distinct().withColumn("cell", home_cell("point"))
+    visits = _by_cell(at_home, filed.select("point", "neighbour_id", "cell"), may_crowd).applyInArrow(
+        cells_in_reach, "point array<double>, bound double, cell bigint"
     )
+    with_distance = StructType([*candidates.schema.toNullable(), StructField("distance", DoubleType())])
+    found = _by_cell(visits, filed, may_crowd).applyInArrow(nearest_in_cell, with_distance)
     nearest = first_rows(found, ["point"], ["distance", "neighbour_id"], k, "neighbour_rank")
     return queries.join(as_lookup(nearest), "point")
 
 
+def _by_cell(asking: DataFrame, local: DataFrame, may_crowd: bool) -> PandasCogroupedOps:
+    """Bring each cell's queries and candidates together. Cells even out the candidates only, so queries can crowd."""
+    keys = ["cell", "_slice"] if may_crowd else ["cell"]
+    if may_crowd:
+        asking, local = slice_crowded(materialize(asking), local, ["cell"], "point", MOST_CELL_POINTS)
+    return asking.groupBy(*keys).cogroup(local.toDF(*local.columns).groupBy(*keys))
+
+
 def _cut_space(candidates: DataFrame, k: int, seed: int) -> SpaceCells:
     """Choose cell boundaries from a bounded sample. They decide the balance of the work, never its result."""
     total = candidates.count()

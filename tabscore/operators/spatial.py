@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.vectors import planar_length
+from tabscore.operators.joins import slice_crowded
 from tabscore.operators.ordering import first_rows
 from tabscore.storage import as_lookup, materialize
 
@@ -27,25 +28,17 @@ def box_join(probes: DataFrame, points: DataFrame, half_width: Column, by: Seque
     size of the answer. Crowded cells are cut into slices that join in different tasks. ``points`` is read
     twice, so it should be stored if it is costly to compute.
     """
-    cell = [*by, *_CELL]
-    filed = _in_cells(points, half_width, by)
-    slices = F.ceil(F.count("*") / POINTS_PER_SLICE).alias("_slices")
-    crowded = as_lookup(filed.groupBy(*cell).agg(slices).where("_slices > 1"))
-    slice_count = F.coalesce("_slices", F.lit(1))
-
-    targets = filed.join(crowded, cell, "left").select(
-        *cell,
-        F.pmod(F.xxhash64("key"), slice_count).alias("_slice"),
-        *[F.col(name).alias(f"other_{name}") for name in ("key", "x", "y")],
+    targets = _in_cells(points, half_width, by).select(
+        *by, *_CELL, *[F.col(name).alias(f"other_{name}") for name in ("key", "x", "y")]
     )
     visits = _in_cells(probes, half_width, by)
     for index in _CELL:
         visits = visits.withColumn(index, F.explode(F.expr(f"array({index} - 1, {index}, {index} + 1)")))
-    visits = visits.join(crowded, cell, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    targets, visits = slice_crowded(targets, visits, [*by, *_CELL], "other_key", POINTS_PER_SLICE)
 
     dx, dy = F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y")
     return (
-        visits.join(targets, [*cell, "_slice"])
+        visits.join(targets, [*by, *_CELL, "_slice"])
         .where((F.abs(dx) <= F.col("_reach")) & (F.abs(dy) <= F.col("_reach")))
         .select(*by, "key", "other_key", planar_length(dx, dy).alias("distance"))
     )

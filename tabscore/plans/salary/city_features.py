@@ -23,7 +23,7 @@ from tabscore.plans.costs.prices import (
     with_spread,
 )
 from tabscore.session import concurrently
-from tabscore.storage import as_lookup
+from tabscore.storage import as_lookup, materialize
 
 # The prices behind the cost indices of the four-, six- and eleven-feature models.
 BASELINE_BASKETS = {"cost_overall": prices(*range(1, 11)), "cost_basic": BASKETS["cost_basic"]}
@@ -93,8 +93,8 @@ class LinearFeatures:
             partial(FrequencyEncoder.fit, train, ["role"]),
         )
         with_role = cls(city_costs, roles, MedianImputer({})).transform(train.where("role is not null"))
-        medians = MedianImputer.fit(with_role, ["role_freq", "cost_role_interaction"], row_count=roles.training_rows)
-        return cls(city_costs, roles, medians)
+        stored = materialize(with_role.select("role_freq", "cost_role_interaction"))
+        return cls(city_costs, roles, MedianImputer.fit(stored, stored.columns, row_count=roles.training_rows))
 
     @property
     def names(self) -> list[str]:

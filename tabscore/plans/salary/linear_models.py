@@ -1,31 +1,26 @@
-"""Least-squares and ridge salary models."""
+"""Least-squares and ridge salary models on the costs of a row's own city."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.features.encode import OneHotEncoder
-from tabscore.functions.numeric import clamp
-from tabscore.models.examples import Layout
-from tabscore.models.indicator_ridge import fit_indicator_ridge, fit_indicator_ridges
 from tabscore.models.linear import LinearModel
 from tabscore.models.moments import measure_moments, moments_by_group, pool_moments
 from tabscore.models.validation import (
     best_model,
     compare_models,
+    errors_by,
     is_held_out,
-    ordered_fold,
+    out_of_fold,
     shuffled_fold,
-    without_each_fold,
+    summarise_folds,
 )
-from tabscore.plans.salary.area_features import RIDGE_DESIGN, StateDesign
 from tabscore.plans.salary.city_features import BASELINE_BASKETS, SIX_FEATURE_BASKETS, LinearFeatures
-from tabscore.plans.salary.forecast import Forecast, Trials, fold_errors
-from tabscore.plans.salary.tables import CATEGORIES, FOLDS, LABEL, LOWEST_SALARY
-from tabscore.session import concurrently
+from tabscore.plans.salary.forecast import Forecast, floored
+from tabscore.plans.salary.tables import FOLDS, LABEL
+from tabscore.storage import materialize
 
 BASELINE_PENALTIES = {"Linear": 0.0, "Ridge": 1.0}
 
@@ -46,15 +41,10 @@ class SixFeatureModel:
         return self.features.transform(rows).select("id", floored(self.regression.prediction()))
 
 
-def floored(prediction: Column) -> Column:
-    """A prediction raised to the lowest plausible salary, under the label's name."""
-    return clamp(prediction, low=LOWEST_SALARY).alias(LABEL)
-
-
 def baseline_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
     """Fit least squares and ridge on four features and 80% of the rows; keep the better one on the rest."""
     features = LinearFeatures.fit(train, costs, BASELINE_BASKETS)
-    rows, held_out = features.transform(train, is_training=True), is_held_out("id")
+    rows, held_out = _stored_inputs(features, train), is_held_out("id")
     moments = measure_moments(rows.where(~held_out), [*features.names, LABEL])
     candidates = {
         name: LinearModel.solve(moments, features.names, {LABEL: 1.0}, penalty).prediction()
@@ -69,8 +59,8 @@ def baseline_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Fo
 def cross_validated_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
     """Cross-validate the six-feature model and refit it on all rows. All six fits share one pass."""
     features = LinearFeatures.fit(train, costs, SIX_FEATURE_BASKETS)
-    rows, fold = features.transform(train, is_training=True), shuffled_fold("id", FOLDS)
-    by_fold = moments_by_group(rows, [*features.names, LABEL], fold)
+    rows = _stored_inputs(features, train).withColumn("fold", shuffled_fold("id", FOLDS))
+    by_fold = moments_by_group(rows, [*features.names, LABEL], F.col("fold"))
 
     def fit_without(left_out: int | None) -> LinearModel:
         moments = pool_moments(part for number, part in by_fold.items() if number != left_out)
@@ -78,57 +68,11 @@ def cross_validated_forecast(train: DataFrame, test: DataFrame, costs: DataFrame
 
     final = SixFeatureModel(features, fit_without(None))
     fold_models = {number: fit_without(number).prediction() for number in by_fold if len(by_fold) > 1}
-    reports = {"fold_errors": fold_errors(rows, fold, fold_models, "rmspe"), "coefficients": final.regression.ranking()}
+    errors = errors_by(rows, ["fold"], F.col(LABEL), out_of_fold(F.col("fold"), fold_models))
+    reports = {"fold_errors": summarise_folds(errors, "rmspe"), "coefficients": final.regression.ranking()}
     return Forecast(final.predict(test), reports)
 
 
-def state_ridge_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
-    """Fit ridge on components of state costs and category indicators, and check it on a holdout and by folds."""
-    design, trials = concurrently(
-        train.sparkSession, partial(StateDesign.fit, train, costs, RIDGE_DESIGN), partial(Trials, train)
-    )
-    rows = design.transform(train)
-    models = fit_indicator_ridges(rows, design.layout, trials.targets)
-    fitted = {name: model.prediction() for name, model in models.items()}
-    reports = trials.reports(rows, fitted)
-    return Forecast(design.transform(test).select("id", fitted[Trials.FINAL].alias(LABEL)), reports)
-
-
-def state_ridge_predictions(train: DataFrame, test: DataFrame, costs: DataFrame) -> DataFrame:
-    """The predictions of ``state_ridge_forecast``, without its checks."""
-    design = StateDesign.fit(train, costs, RIDGE_DESIGN)
-    model = fit_indicator_ridge(design.transform(train), design.layout, LABEL)
-    return design.transform(test).select("id", model.prediction().alias(LABEL))
-
-
-def category_effects(train: DataFrame) -> DataFrame:
-    """The ridge ``coefficient`` of every country, state and role, with its training ``row_count``."""
-    encoder = OneHotEncoder.fit(train, CATEGORIES)
-    model = fit_indicator_ridge(encoder.transform(train), _indicators_only(encoder), LABEL)
-    effects = {"coefficient": model.weight_of(F.col("slot")), "intercept": F.lit(model.intercept)}
-    return encoder.categories().withColumns(effects).drop("slot")
-
-
-@dataclass(frozen=True)
-class FoldRidges:
-    """Category ridge models, each fitted without one fold; ``predictions`` apply to rows that ``encoder`` encoded."""
-
-    encoder: OneHotEncoder
-    fold: Column
-    predictions: dict[int, Column]
-
-    @classmethod
-    def fit(cls, train: DataFrame, folds: int) -> Self:
-        """One encoder serves all folds: the penalty holds the weight of a value that a model never saw at 0."""
-        encoder, fold = concurrently(
-            train.sparkSession, partial(OneHotEncoder.fit, train, CATEGORIES), partial(ordered_fold, train, "id", folds)
-        )
-        targets = without_each_fold(LABEL, fold, folds)
-        models = fit_indicator_ridges(encoder.transform(train), _indicators_only(encoder), targets)
-        if not models:
-            raise ValueError("there are no rows to fit on")
-        return cls(encoder, fold, {number: model.prediction() for number, model in models.items()})
-
-
-def _indicators_only(encoder: OneHotEncoder) -> Layout:
-    return Layout([], encoder.slot_columns, encoder.width)
+def _stored_inputs(features: LinearFeatures, train: DataFrame) -> DataFrame:
+    """Fitting and validating both read these rows, and the join to a large table of places is a shuffle."""
+    return materialize(features.transform(train, is_training=True).select("id", LABEL, *features.names))

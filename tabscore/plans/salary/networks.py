@@ -1,19 +1,21 @@
 """The salary network on state-cost components and category indicators: fitting, explaining and tuning it."""
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import nested_literal
-from tabscore.functions.numeric import clamp
-from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_network, fit_networks
+from tabscore.models.pooling import COPIES, pool_rows, pooled_mse
+from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_network, fit_networks, is_for_stopping
 from tabscore.models.validation import shuffled_fold, without_each_fold
 from tabscore.operators.ordering import number_rows
 from tabscore.plans.salary.area_features import NETWORK_DESIGN, StateDesign
-from tabscore.plans.salary.forecast import Forecast, Trials
+from tabscore.plans.salary.forecast import Forecast, floored
 from tabscore.plans.salary.tables import CATEGORIES, LABEL
+from tabscore.plans.salary.trials import Trials
 from tabscore.session import concurrently
 from tabscore.sources.tables import literal_table
 from tabscore.storage import materialize
@@ -28,19 +30,21 @@ BATCH_RANGE = (32, 256)
 def network_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
     """Fit the 32-32 network on all rows, and beside it the networks for a holdout and five folds."""
     design, trials = concurrently(
-        train.sparkSession, partial(StateDesign.fit, train, costs, NETWORK_DESIGN), partial(Trials, train)
+        train.sparkSession,
+        partial(StateDesign.fit, train, costs, NETWORK_DESIGN),
+        partial(Trials, train, is_for_stopping()),
     )
-    rows, candidates = design.transform(train), {name: (name, NetworkSettings()) for name in trials.targets}
-    networks = fit_networks(rows, design.layout, trials.targets, candidates)
+    rows, candidates = design.transform(trials.rows), {name: (name, NetworkSettings()) for name in trials.targets}
+    networks = fit_networks(rows, design.layout, trials.targets, candidates, COPIES)
     fitted = {name: network.prediction() for name, network in networks.items()}
     reports = trials.reports(rows, fitted)
-    return Forecast(design.transform(test).select("id", clamp(fitted[Trials.FINAL], low=0).alias(LABEL)), reports)
+    return Forecast(design.transform(test).select("id", floored(fitted[Trials.FINAL], lowest=0)), reports)
 
 
 def input_ranking(train: DataFrame, costs: DataFrame) -> DataFrame:
     """Every input of the fitted network, by descending mean absolute first-layer weight."""
-    design = StateDesign.fit(train, costs, NETWORK_DESIGN)
-    network = fit_network(design.transform(train), design.layout, LABEL)
+    design, rows = _design_and_pooled_rows(train, costs)
+    network = fit_network(rows, design.layout, LABEL, weight=COPIES)
     components = [{"column_name": name, "slot": slot} for slot, name in enumerate(design.layout.numbers)]
     inputs = literal_table(train.sparkSession, components, "column_name string, category string, slot int").unionByName(
         design.indicators.categories().drop("row_count")
@@ -63,18 +67,32 @@ def draw_settings(count: int, seed: int) -> list[NetworkSettings]:
     ]
 
 
-def random_search(
-    train: DataFrame, design: StateDesign, drawn: list[NetworkSettings], folds: int
-) -> tuple[list[dict], ReluNetwork]:
-    """The settings ranked by their mean squared error over the folds, and the best refitted on all rows."""
-    rows, fold = design.transform(train), shuffled_fold("id", folds)
-    targets = without_each_fold(LABEL, fold, folds)
-    candidates = {(draw, number): (number, settings) for draw, settings in enumerate(drawn) for number in targets}
-    networks = fit_networks(rows, design.layout, targets, candidates)
+class SearchOutcome(NamedTuple):
+    """The drawn settings from best to worst, and the best one's network with the design that makes its inputs."""
 
-    errors = _fold_squared_errors(train.withColumn("fold", fold), design, networks)
-    by_draw = [[error for (own, _), error in errors.items() if own == draw] for draw in range(len(drawn))]
-    order = sorted(range(len(drawn)), key=lambda draw: np.mean(by_draw[draw]))
+    ranking: list[dict]
+    design: StateDesign
+    network: ReluNetwork
+
+
+def random_search(train: DataFrame, costs: DataFrame, drawn: list[NetworkSettings], folds: int) -> SearchOutcome:
+    """Rank the settings by their mean squared error over the folds, and refit the best on all rows."""
+    design, rows = _design_and_pooled_rows(train, costs, shuffled_fold("id", folds).alias("fold"))
+    targets = without_each_fold(LABEL, F.col("fold"), folds)
+    candidates = {(draw, fold): (fold, settings) for draw, settings in enumerate(drawn) for fold in targets}
+    networks = fit_networks(rows, design.layout, targets, candidates, COPIES)
+
+    def errors_on(fold: int) -> tuple:
+        errors = [pooled_mse(LABEL, networks[draw, fold].prediction()) for draw in range(len(drawn))]
+        return rows.where(F.col("fold") == fold).agg(*errors).first()
+
+    tested = concurrently(train.sparkSession, *[partial(errors_on, fold) for fold in targets if (0, fold) in networks])
+    if not (filled := [errors for errors in tested if errors[0] is not None]):
+        raise ValueError("there are too few rows to cross-validate")
+    means, deviations = np.mean(filled, axis=0).tolist(), np.std(filled, axis=0).tolist()
+    order = np.argsort(means, kind="stable").tolist()
+    best = fit_network(rows, design.layout, LABEL, drawn[order[0]], COPIES)
+    refit_rmse = rows.agg(F.sqrt(pooled_mse(LABEL, best.prediction()))).first()[0]
     ranking = [
         {
             "position": position,
@@ -83,32 +101,20 @@ def random_search(
             "l2": drawn[draw].l2,
             "learning_rate": drawn[draw].rate,
             "batch_size": drawn[draw].batch_size,
-            "mean_mse": float(np.mean(by_draw[draw])),
-            "std_mse": float(np.std(by_draw[draw])),
+            "mean_mse": means[draw],
+            "std_mse": deviations[draw],
             "is_best": position == 1,
+            "refit_rmse": refit_rmse if position == 1 else None,
         }
         for position, draw in enumerate(order, start=1)
     ]
-    return ranking, fit_network(rows, design.layout, LABEL, drawn[order[0]])
+    return SearchOutcome(ranking, design, best)
 
 
-def _fold_squared_errors(
-    folded: DataFrame, design: StateDesign, networks: dict[tuple[int, int], ReluNetwork]
-) -> dict[tuple[int, int], float]:
-    """Each (draw, fold) network's mean squared error on its fold.
-
-    Rows of one country, state and role share a prediction, and their mean squared error is their variance plus
-    the squared error of their mean. So the networks are applied to those groups and not to every row.
-    """
-    summaries = [F.count("*").alias("copies"), F.avg(LABEL).alias("mean"), F.var_pop(LABEL).alias("variance")]
-    groups = materialize(design.transform(folded.groupBy("fold", *CATEGORIES).agg(*summaries)))
-
-    def measure(number: int) -> dict[tuple[int, int], float]:
-        names = [name for name in networks if name[1] == number]
-        squares = [F.col("variance") + (networks[name].prediction() - F.col("mean")) ** 2 for name in names]
-        means = [F.sum(F.col("copies") * square) / F.sum("copies") for square in squares]
-        return dict(zip(names, groups.where(F.col("fold") == number).agg(*means).first()))
-
-    numbers = sorted({number for _, number in networks})
-    measured = concurrently(folded.sparkSession, *[partial(measure, number) for number in numbers])
-    return {name: error for errors in measured for name, error in errors.items() if error is not None}
+def _design_and_pooled_rows(train: DataFrame, costs: DataFrame, *splits: Column) -> tuple[StateDesign, DataFrame]:
+    design, pooled = concurrently(
+        train.sparkSession,
+        partial(StateDesign.fit, train, costs, NETWORK_DESIGN),
+        partial(pool_rows, train, [*CATEGORIES, is_for_stopping(), *splits], LABEL),
+    )
+    return design, materialize(design.transform(pooled))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.models.linear import LinearModel
-from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_networks
+from tabscore.models.moments import measure_moments
+from tabscore.models.pooling import COPIES, pool_rows
+from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_networks, is_for_stopping
 from tabscore.models.trees import BoostSettings, TreeEnsemble, fit_boosted
 from tabscore.models.validation import average, out_of_fold, shuffled_fold, without_each_fold
 from tabscore.operators.joins import attach
@@ -32,19 +34,15 @@ class FoldModels:
     networks: dict[int, ReluNetwork]
 
     @classmethod
-    def fit(cls, folded: DataFrame, design: StackDesign, folds: int) -> Self:
-        """The inputs depend only on country, state and role, so the trees see one weighted row for each of those."""
-        pooled = folded.groupBy("fold", *CATEGORIES).agg(F.count("*").alias("copies"), F.avg(LABEL).alias(LABEL))
-        examples = materialize(design.vectors(pooled).select("fold", "features", "copies", LABEL))
+    def fit(cls, pooled: DataFrame, design: StackDesign, folds: int) -> Self:
+        """Fit on rows pooled by country, state, role and ``fold``, which is all that the inputs depend on."""
+        examples = materialize(design.vectors(pooled))
         targets = without_each_fold(LABEL, F.col("fold"), folds)
         candidates = {number: (number, NetworkSettings()) for number in targets}
         networks, *trees = concurrently(
-            folded.sparkSession,
-            partial(fit_networks, design.transform(folded), design.layout, targets, candidates),
-            *[
-                partial(fit_boosted, examples.where(F.col("fold") != number), ["features"], LABEL, BASE_TREES, "copies")
-                for number in targets
-            ],
+            pooled.sparkSession,
+            partial(fit_networks, examples, design.layout, targets, candidates, COPIES),
+            *[partial(_trees_without, examples, number) for number in targets],
         )
         return cls(design, dict(zip(targets, trees)), networks)
 
@@ -59,17 +57,24 @@ class FoldModels:
 
 def stacked_forecast(train: DataFrame, test: DataFrame, costs: DataFrame, macro: DataFrame) -> Forecast:
     """Weigh the two kinds of model by how they do on rows they never saw; test rows take the mean over the folds."""
-    folded = train.withColumn("fold", shuffled_fold("id", FOLDS))
-    models = FoldModels.fit(folded, StackDesign.fit(train, costs, macro), FOLDS)
-    lookup = models.lookup(train.select(*CATEGORIES).unionByName(test.select(*CATEGORIES)))
+    pooled = pool_rows(train, [*CATEGORIES, shuffled_fold("id", FOLDS).alias("fold"), is_for_stopping()], LABEL)
+    models = FoldModels.fit(pooled, StackDesign.fit(train, costs, macro), FOLDS)
+    lookup = models.lookup(pooled.select(*CATEGORIES).unionByName(test.select(*CATEGORIES)))
     by_fold = {f"{base}_prediction": {number: F.col(f"{base}_{number}") for number in models.trees} for base in _BASES}
 
     unseen = {name: out_of_fold(F.col("fold"), predictions) for name, predictions in by_fold.items()}
-    stacked = attach(folded, lookup, CATEGORIES).withColumns(unseen)
-    blend = LinearModel.fit(stacked, list(by_fold), LABEL, STACKING_PENALTY, standardise=False)
+    moments = measure_moments(attach(pooled, lookup, CATEGORIES).withColumns(unseen), [*unseen, LABEL], COPIES)
+    blend = LinearModel.solve(moments, list(unseen), {LABEL: 1.0}, STACKING_PENALTY, standardise=False)
 
     means = {name: average(list(predictions.values())) for name, predictions in by_fold.items()}
     averaged = attach(test, lookup, CATEGORIES).withColumns(means)
     predictions = averaged.select("id", *means, blend.prediction().alias(LABEL))
     weights = [{"input": name, "weight": weight} for name, weight in blend.coefficients.items()]
     return Forecast(predictions, {"stacking_weights": weights})
+
+
+def _trees_without(examples: DataFrame, fold: int) -> TreeEnsemble:
+    copies = F.sum(COPIES)
+    figures = [copies.alias(COPIES), (F.sum(F.col(COPIES) * F.col(LABEL)) / copies).alias(LABEL)]
+    merged = examples.where(F.col("fold") != fold).groupBy("features").agg(*figures)
+    return fit_boosted(merged, ["features"], LABEL, BASE_TREES, COPIES)

@@ -4,7 +4,7 @@ Nothing here deletes or overwrites. A result is replaced by publishing a newer v
 see half of one, and a failed run leaves the last good version in place.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -69,15 +69,21 @@ class Versions:
 
     def complete(self) -> list[str]:
         """The published folders, oldest first. What an interrupted write left behind is not among them."""
-        folders = [f"{self.root}/{name}" for name in self._names()]
-        return [folder for folder in folders if exists(self.spark, f"{folder}/{_COMPLETE}")]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[str]:
+        """The published folders, each checked only when it is asked for."""
+        folders = (f"{self.root}/{name}" for name in reversed(self._names()))
+        return (folder for folder in folders if exists(self.spark, f"{folder}/{_COMPLETE}"))
+
+    def newest(self) -> str | None:
+        return next(self.newest_first(), None)
 
     def current(self) -> str:
-        """The newest published folder."""
-        folders = self.complete()
-        if not folders:
+        """The newest published folder, which must exist."""
+        if (folder := self.newest()) is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        return folders[-1]
+        return folder
 
     def _names(self) -> list[str]:
         names = child_names(self.spark, self.root)

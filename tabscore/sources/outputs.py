@@ -31,7 +31,7 @@ class Outputs:
 
     def has(self, name: str) -> bool:
         """Whether a version of the result has been published."""
-        return bool(Versions(self.spark, self.path(name)).complete())
+        return Versions(self.spark, self.path(name)).newest() is not None
 
     def current(self, name: str) -> str:
         """The folder that holds the newest version of a result."""

@@ -50,8 +50,12 @@ class UpsertTable:
         return first_rows(rows, self.keys, [F.desc_nulls_last(name) for name in self.newest_by])
 
     def _live_parts(self) -> list[str]:
-        parts = Versions(self.spark, self.folder).complete()
-        return parts[max((place for place, part in enumerate(parts) if part.endswith(_COMPACTED)), default=0) :]
+        parts = []
+        for part in Versions(self.spark, self.folder).newest_first():
+            parts.append(part)
+            if part.endswith(_COMPACTED):
+                break
+        return parts
 
 
 @dataclass(frozen=True)
@@ -65,14 +69,14 @@ class AppendTable:
     def append_new(self, batch: DataFrame, key: str) -> None:
         """Add the rows whose ``key``, which must not be null, no earlier batch held."""
         versions = Versions(self.spark, self.folder)
-        if versions.complete():
+        if versions.newest():
             batch = batch.join(self.read().select(key).distinct(), key, "left_anti")
         versions.publish(batch.write.parquet)
 
     def append_once(self, batch: DataFrame, batch_id: int) -> None:
         """Add a stream's batch without reading the table. Only the latest batch is ever delivered again."""
         versions, suffix = Versions(self.spark, self.folder), f"-batch{batch_id}"
-        if not any(part.endswith(suffix) for part in versions.complete()[-1:]):
+        if not (versions.newest() or "").endswith(suffix):
             versions.publish(batch.write.parquet, suffix)
 
     def read(self) -> DataFrame:

@@ -46,7 +46,8 @@ class HourlyIntake:
         self._versions.publish(write)
 
     def read(self) -> DataFrame:
-        return read_parts(self.spark, _COUNTS, [f"{folder}/counts" for folder in self._versions.complete()[-1:]])
+        folder = self._versions.newest()
+        return read_parts(self.spark, _COUNTS, [f"{folder}/counts"] if folder else [])
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that no earlier batch held. One grouping drops both kinds of repeat."""

@@ -47,6 +47,12 @@ def test_nearest_neighbours_are_exact(table, monkeypatch, dimensions, cell_point
     assert_rows(search(table, queries, points, 7), exhaustive(queries, points, 7))
 
 
+def test_queries_that_crowd_into_one_cell(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_CELL_POINTS", 50)
+    queries, points = 40 + np.random.default_rng(3).normal(size=(400, 2)), awkward_points(1000, 2, 4)
+    assert_rows(search(table, queries, points, 3), exhaustive(queries, points, 3))
+
+
 def test_slack_bounds_every_distance_and_keeps_most_neighbours(table, monkeypatch):
     monkeypatch.setattr(neighbours, "MOST_CELL_POINTS", 300)
     queries, points = np.random.default_rng(3).normal(size=(300, 5)), awkward_points(8000, 5, 4)

@@ -5,11 +5,16 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tabscore.models.relu_network import ReluNetwork
+from tabscore.models.pooling import pool_rows
+from tabscore.models.relu_network import ReluNetwork, is_for_stopping
+from tabscore.models.validation import shuffled_fold
 from tabscore.plans.salary import model_jobs, submission_jobs
-from tabscore.plans.salary.area_features import StateDesign
+from tabscore.plans.salary.area_features import StackDesign, StateDesign
 from tabscore.plans.salary.feature_jobs import engineered_features
+from tabscore.plans.salary.stacking import FoldModels
+from tabscore.plans.salary.tables import SalaryTables
 from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
@@ -120,6 +125,15 @@ def test_the_stack_is_linear_in_its_two_inputs(results, folders):
     assert len(lines) == 2 and intercepts.std() < 1e-6
 
 
+def test_no_fold_model_of_the_stack_learns_from_its_own_fold(spark, small_data):
+    tables = SalaryTables(spark, small_data)
+    folded = tables.train.withColumn("fold", shuffled_fold("id", 2)).withColumn(LABEL, 1000.0 * F.col("fold"))
+    pooled = pool_rows(folded, [*CATEGORIES, "fold", is_for_stopping()], LABEL)
+    models = FoldModels.fit(pooled, StackDesign.fit(tables.train, tables.costs, tables.macro), folds=2)
+    predictions = models.lookup(tables.test).select("tree_1", "network_1", "tree_2", "network_2").toPandas()
+    assert np.allclose(predictions, [2000, 2000, 1000, 1000])
+
+
 def test_model_comparison(results, medium_data):
     found = results[model_jobs.compare_salary_models].set_index("model")
     truth, mean = plain.read(medium_data, "salary_truth")[LABEL], plain.read(medium_data, "salary_train")[LABEL].mean()
