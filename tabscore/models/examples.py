@@ -34,10 +34,12 @@ def pool_examples(rows: DataFrame, layout: Layout, targets: Sequence[Column], we
     """
     named = [target.alias(f"_target_{place}") for place, target in enumerate(targets)]
     inputs = rows.select(*input_columns(layout), *named, (F.col(weight) if weight else F.lit(1)).alias("_copies"))
-    copies = "sum(nvl2(_target_{0}, _copies, 0))"
-    sums = {"copies": copies, "mean": f"coalesce(try_divide(sum(_copies * _target_{{0}}), {copies}), 0)"}
-    figures = [F.expr(sums[name].format(n)).alias(f"{name}_{n}") for name in sums for n in range(len(targets))]
-    return materialize(inputs.groupBy(*layout.numbers, *layout.slots).agg(*figures))
+    copies, means = [], []
+    for place in range(len(targets)):
+        seen = f"sum(if(_target_{place} is null, 0, _copies))"
+        copies.append(F.expr(f"{seen} as copies_{place}"))
+        means.append(F.expr(f"coalesce(try_divide(sum(_copies * _target_{place}), {seen}), 0) as mean_{place}"))
+    return materialize(inputs.groupBy(*layout.numbers, *layout.slots).agg(*copies, *means))
 
 
 def split_examples(block: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
