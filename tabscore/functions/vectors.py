@@ -12,9 +12,29 @@ def is_complete(vector: Column, length: int | None = None) -> Column:
     return all_finite if length is None else (F.size(vector) == length) & all_finite
 
 
-def angle_from_products(dot: Column, left_squared: Column, right_squared: Column) -> Column:
+def dot(left: Column, right: Column) -> Column:
+    """The dot product; null for vectors of different lengths."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def norm(vector: Column) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, element: total + element * element))
+
+
+def distance(left: Column, right: Column) -> Column:
+    """The Euclidean distance; null for vectors of different lengths."""
+    return norm(F.zip_with(left, right, lambda a, b: a - b))
+
+
+def angle(left: Column, right: Column) -> Column:
+    """The angle in degrees; null for a zero vector."""
+    return angle_from_products(dot(left, right), dot(left, left), dot(right, right))
+
+
+def angle_from_products(product: Column, left_squared: Column, right_squared: Column) -> Column:
     """The angle in degrees, from a dot product and both squared norms; null for a zero vector."""
-    cosine = F.try_divide(dot, F.sqrt(left_squared) * F.sqrt(right_squared))
+    cosine = F.try_divide(product, F.sqrt(left_squared) * F.sqrt(right_squared))
     return F.degrees(F.acos(clamp(cosine, -1, 1)))
 
 

@@ -20,10 +20,11 @@ from tabscore.session import task_count
 # Takes a matrix of rows and a matrix with one set of weights per row; gives the summed gradient for each set.
 Gradients = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-TOLERANCE = 1e-10
+TOLERANCE = 1e-8
 _TRUSTED_DISTANCE = 0.75
 _CURVATURE_POINTS = 12
-_CURVATURE_ROWS = 2048
+_CURVATURE_ROWS = 4096
+_WIDEST_CURVATURE_STRIDE = 32
 _NUDGE = 1e-6
 _CELLS_AT_ONCE = 32_768
 
@@ -52,7 +53,7 @@ def _probe_epochs(guess: np.ndarray, doubt: np.ndarray) -> np.ndarray:
     """The epochs worth measuring: while a guess is still rough, points close to the last probe add nothing."""
     probes = [0]
     for epoch in range(1, len(guess)):
-        if np.abs(guess[epoch] - guess[probes[-1]]).max() > max(doubt[epoch] / 8, TOLERANCE / 2):
+        if np.abs(guess[epoch] - guess[probes[-1]]).max() > max(doubt[epoch] / 3, TOLERANCE / 2):
             probes.append(epoch)
     return np.array(probes)
 
@@ -69,7 +70,7 @@ def _measure(blocks: Blocks, gradients: Gradients, points: np.ndarray) -> tuple[
     nudged = (points[anchors, None, :] + _NUDGE * np.eye(size + 1, size, -1)).reshape(-1, size)
 
     def sums(block: np.ndarray) -> dict:
-        some = block[:: -(-len(block) // _CURVATURE_ROWS)]
+        some = block[:: min(-(-len(block) // _CURVATURE_ROWS), _WIDEST_CURVATURE_STRIDE)]
         return {
             "rows": np.array([len(block), len(some)]),
             "slopes": _in_chunks(gradients, block, points),

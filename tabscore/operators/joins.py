@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_name
-from tabscore.storage import as_lookup
+from tabscore.storage import BROADCAST_BYTES, as_lookup, is_small
 
 HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.001
@@ -18,12 +18,15 @@ def salted_join(
 ) -> DataFrame:
     """Inner- or left-join on an integer or text key, dealing the rows of hot keys out over all tasks.
 
-    If the lookup is too large for Spark to broadcast, the commonest keys in a sample of the facts, and null, get a
+    If the lookup is too large to broadcast, the commonest keys in a sample of the facts, and null, get a
     salt, and their lookup rows are repeated for every salt. The sample affects only the balance of the work.
     A stream cannot be sampled, so it is salted only if ``history`` gives rows like the ones it will bring.
     """
     typical = facts if history is None else history
-    if typical.isStreaming or _is_broadcast(lookup):
+    stored_bytes, automatic_limit = _planner_sizes(lookup)
+    if 0 <= automatic_limit < stored_bytes <= BROADCAST_BYTES and is_small(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    if stored_bytes <= automatic_limit or typical.isStreaming:
         return facts.join(lookup, key, how)
     counts = typical.select(key).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key).count().where("count > 1")
     hot = [value for value, _ in counts.orderBy(F.desc("count")).take(HOT_KEYS) if value is not None]
@@ -94,7 +97,7 @@ def attach_with_fallback(
     return rows.withColumns({name: chosen[name] for name in [*names, "source"]}).drop(*candidates)
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size check, which for a stored table goes by its files, lets it broadcast the table."""
+def _planner_sizes(table: DataFrame) -> tuple[int, int]:
+    """A table's size by its files, and the size up to which Spark broadcasts unasked; negative if it must not."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())), limit

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tabscore.functions.metrics import rmspe
 from tabscore.functions.numeric import finite
 from tabscore.functions.times import utc_day
+from tabscore.operators.joins import attach
+from tabscore.storage import as_lookup
 
 # 2**14 registers give a standard error of 0.8%, so an estimate is all but certain to lie within 5%.
 _SKETCH_LOG_SIZE = 14
@@ -39,16 +41,34 @@ def coverage(submissions: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def segment_errors(matched: DataFrame, segment: list[str]) -> DataFrame:
-    """The relative error of all entrants together per segment, over finite predictions of non-zero truths."""
-    actual, predicted = F.col("actual"), F.col("predicted")
-    usable = matched.where(finite(predicted).isNotNull() & (actual != 0))
-    return usable.groupBy(*segment).agg(
-        F.count("*").alias("predictions"),
-        F.count_distinct("student_id").alias("entrants"),
-        F.count_distinct("id").alias("test_rows"),
-        rmspe(actual, predicted).alias("rmspe"),
-        (100 * F.avg((predicted - actual) / actual)).alias("mean_pct_error"),
+def segment_errors(submissions: DataFrame, described_truth: DataFrame, segment: list[str]) -> DataFrame:
+    """The relative error of all entrants together per segment, over finite predictions of non-zero truths.
+
+    ``described_truth`` has one row per id, with its ``actual`` value and the ``segment`` columns.
+    """
+    scorable = described_truth.where("actual != 0")
+    # A segment travels as one number, its lowest id, which keeps the lookup and the shuffles narrow.
+    names = scorable.groupBy(*segment).agg(F.min("id").alias("segment_no"))
+    lookup = as_lookup(attach(scorable, names, segment).select("id", "actual", "segment_no"))
+    predicted, actual = F.col("salary_average"), F.col("actual")
+    usable = submissions.where(finite(predicted).isNotNull())
+
+    # Two distinct counts in one aggregation would triple every row, so the test rows are counted on their own.
+    errors = (
+        usable.join(lookup, "id")
+        .groupBy("segment_no")
+        .agg(
+            F.count("*").alias("predictions"),
+            F.count_distinct("student_id").alias("entrants"),
+            rmspe(actual, predicted).alias("rmspe"),
+            (100 * F.avg((predicted - actual) / actual)).alias("mean_pct_error"),
+        )
+    )
+    covered = usable.select("id").distinct().join(lookup, "id").groupBy("segment_no").count()
+    return (
+        names.join(errors, "segment_no")
+        .join(covered.withColumnRenamed("count", "test_rows"), "segment_no")
+        .select(*segment, "predictions", "entrants", "test_rows", "rmspe", "mean_pct_error")
     )
 
 

@@ -17,7 +17,7 @@ from tabscore.plans.contest.latest import LatestPredictions
 from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
-from tabscore.storage import as_lookup, materialize
+from tabscore.storage import materialize
 
 
 def score_submissions(
@@ -118,9 +118,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off, and in which direction, the entrants are for each country and role."""
     submissions, truth = _inputs(spark, data_dir)
     described = read_table(spark, data_dir, "salary_test").join(truth.toDF("id", "actual"), "id")
-    lookup = as_lookup(described.select("id", "country", "role", "actual"))
-    matched = submissions.withColumnRenamed("salary_average", "predicted").join(lookup, "id")
-    return audits.segment_errors(matched, ["country", "role"])
+    return audits.segment_errors(submissions, described, ["country", "role"])
 
 
 def daily_score_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from tabscore.functions.literals import sql_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
 _CELL_BYTES = 12
 
 
@@ -42,12 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a stored table fits ``BROADCAST_BYTES``."""
+    return (table.agg(_total_bytes(table)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table and mark it for broadcasting if it fits ``BROADCAST_BYTES``.
+    """Mark a stored table for broadcasting if it ``is_small``.
 
     A larger table is joined by shuffle, where adaptive execution splits hot keys.
     """
-    return _hinted(table, table.agg(_total_bytes(table)).first()[0])
+    return F.broadcast(table) if is_small(table) else table
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -62,11 +67,8 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 def split_lookups(table: DataFrame, label: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Cut a stored table into one lookup per value of ``label``, measuring all of them in one pass."""
     sizes = dict(table.where(F.col(label).isin(list(names))).groupBy(label).agg(_total_bytes(table)).collect())
-    return {name: _hinted(table.where(F.col(label) == name).drop(label), sizes.get(name)) for name in names}
-
-
-def _hinted(table: DataFrame, size: int | None) -> DataFrame:
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    parts = {name: table.where(F.col(label) == name).drop(label) for name in names}
+    return {name: F.broadcast(part) if sizes.get(name, 0) <= BROADCAST_BYTES else part for name, part in parts.items()}
 
 
 def _total_bytes(table: DataFrame) -> Column:

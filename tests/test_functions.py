@@ -99,6 +99,16 @@ def test_is_complete_rejects_short_and_holed_vectors(apply):
     assert apply("array<double>", inputs, lambda v: vectors.is_complete(v, 2)) == [True, False, False, False]
 
 
+def test_vector_geometry(table):
+    pairs = [([3, 4], [-4, 3]), ([0.1, 0.7], [0.3, 2.1]), ([0, 0], [1, 0]), ([1], [1, 2])]
+    both = F.col("a"), F.col("b")
+    found = table("a array<double>, b array<double>", pairs).select(
+        vectors.norm(both[0]), vectors.dot(*both), vectors.distance(*both), vectors.angle(*both)
+    )
+    expected = [(5, 0, 50**0.5, 90), (0.5**0.5, 1.5, 2**0.5, 0), (0, 0, 1, None), (1, None, None, None)]
+    assert_rows(found, expected, tolerance=1e-5)
+
+
 def test_calendar_functions_use_utc(apply):
     instants = [datetime(2025, 3, 14, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
     assert apply("timestamp", instants, times.utc_day) == [date(2025, 3, 14), date(1969, 12, 31)]

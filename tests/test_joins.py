@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabscore import storage
 from tabscore.operators.columns import align_to, columns_named, stack
 from tabscore.operators.joins import Level, attach, attach_with_fallback, salted_join
 from tests.comparison import assert_rows
+from tests.query_plans import plan_of
 
 
 @pytest.fixture
@@ -25,6 +27,14 @@ def test_a_salted_join_gives_the_plain_result_in_even_tasks(spark, how):
     assert max(sizes) < 0.35 * sum(sizes)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (50_000, False)])
+def test_a_lookup_beyond_the_automatic_limit_is_measured(spark, monkeypatch, no_broadcasts, limit, is_broadcast):
+    monkeypatch.setattr(storage, "BROADCAST_BYTES", limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    joined = salted_join(spark.range(9000), spark.range(4000).selectExpr("id", "-id as value"), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_attach_matches_null_with_null_but_not_with_empty_text(table):
     rows, lookup = table("k string", [(None,), ("",), ("a",)]), table("k string, v int", [(None, 1), ("a", 2)])
     assert_rows(attach(rows, lookup, ["k"]), [(None, 1), ("", None), ("a", 2)])
