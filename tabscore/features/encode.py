@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.operators.columns import stack
-from tabscore.operators.joins import attach, attach_or_default
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import number_rows
 from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.operators.stats import value_counts
-from tabscore.storage import as_lookup, materialize, split_lookups
+from tabscore.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class FrequencyEncoder:
     A null or unseen value takes the median share over the column's distinct values.
     """
 
-    shares: dict[str, DataFrame]
+    shares: dict[str, Lookup]
     fallbacks: dict[str, float | None]
     training_rows: int
 
@@ -34,14 +34,15 @@ class FrequencyEncoder:
         shares = materialize(counts.select("column_name", "value", (F.col("row_count") / total).alias("share")))
         medians = exact_quantiles(shares, {"median": Quantile("share")}, ["column_name"], row_count=total)
         fallbacks = dict.fromkeys(columns) | dict(medians.collect())
-        return cls(split_lookups(shares, "column_name", columns), fallbacks, total)
+        return cls(Lookup.split(shares, "column_name", columns), fallbacks, total)
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        encoded = rows
         for column, shares in self.shares.items():
-            lookup = shares.toDF(column, f"{column}_freq")
-            rows = rows.join(lookup, column, "left")
+            named = shares.select(F.col("value").alias(column), F.col("share").alias(f"{column}_freq"))
+            encoded = named.join(encoded, [column], history=rows)
         known = {f"{column}_freq": share for column, share in self.fallbacks.items() if share is not None}
-        return rows.fillna(known) if known else rows
+        return encoded.fillna(known) if known else encoded
 
 
 @dataclass(frozen=True)
@@ -49,15 +50,15 @@ class CountEncoder:
     """Adds ``COLUMN_count``, the number of training rows with the row's value, or ``default`` if null or unseen."""
 
     column: str
-    counts: DataFrame
+    counts: Lookup
     default: int
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str, default: int) -> Self:
-        return cls(column, as_lookup(rows.groupBy(column).agg(F.count("*").alias(f"{column}_count"))), default)
+        return cls(column, Lookup.store(rows.groupBy(column).agg(F.count("*").alias(f"{column}_count"))), default)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return attach_or_default(rows, self.counts, [self.column], {f"{self.column}_count": self.default})
+        return self.counts.join_or_default(rows, [self.column], {f"{self.column}_count": self.default})
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class OneHotEncoder:
     An unseen value sets no slot.
     """
 
-    slots: dict[str, DataFrame]
+    slots: dict[str, Lookup]
     first_slot: int
     width: int
 
@@ -78,7 +79,7 @@ class OneHotEncoder:
         numbered, count = number_rows(value_counts(rows, columns, weight), [column_place, F.asc_nulls_last("value")])
         slot = (F.col("position") + (first_slot - 1)).cast("int")
         slots = numbered.select("column_name", F.col("value").alias("category"), slot.alias("slot"), "row_count")
-        return cls(split_lookups(slots, "column_name", columns), first_slot, first_slot + count)
+        return cls(Lookup.split(slots, "column_name", columns), first_slot, first_slot + count)
 
     @property
     def slot_columns(self) -> list[str]:
@@ -86,11 +87,12 @@ class OneHotEncoder:
 
     def categories(self) -> DataFrame:
         """One row per slot: ``column_name``, ``category``, ``slot`` and its training ``row_count``."""
-        return stack(self.slots, "column_name")
+        return stack({column: slots.rows for column, slots in self.slots.items()}, "column_name")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         for column, slots in self.slots.items():
-            rows = attach(rows, slots.select("category", "slot").toDF(column, f"{column}_slot"), [column])
+            named = slots.select(F.col("category").alias(column), F.col("slot").alias(f"{column}_slot"))
+            rows = named.attach(rows, [column])
         return rows
 
     def with_vector(self, encoded: DataFrame, leading: Sequence[str], name: str = "features") -> DataFrame:

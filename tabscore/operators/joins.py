@@ -1,40 +1,25 @@
-"""Enriching fact rows from lookups, and keeping hot keys from overloading a task."""
+"""Joins in which both sides may hold many rows of one key."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.literals import sql_name
-from tabscore.storage import BROADCAST_BYTES, as_lookup, is_small
+from tabscore.operators.lookups import Lookup
 
-HOT_KEYS = 1000
-_HOT_KEY_SAMPLE = 0.001
+MATCHES_PER_SLICE = 100_000
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", history: DataFrame | None = None
-) -> DataFrame:
-    """Inner- or left-join on an integer or text key, dealing the rows of hot keys out over all tasks.
+def attach_all(facts: DataFrame, matches: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """Left-join every match to each fact, null keys matching each other. ``identity`` is unique in ``matches``.
 
-    If the lookup is too large to broadcast, the commonest keys in a sample of the facts, and null, get a
-    salt, and their lookup rows are repeated for every salt. The sample affects only the balance of the work.
-    A stream cannot be sampled, so it is salted only if ``history`` gives rows like the ones it will bring.
+    If the matches are too many to broadcast, their crowded keys are sliced and the facts' hot keys are salted.
     """
-    typical = facts if history is None else history
-    stored_bytes, automatic_limit = _planner_sizes(lookup)
-    if 0 <= automatic_limit < stored_bytes <= BROADCAST_BYTES and is_small(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    if stored_bytes <= automatic_limit or typical.isStreaming:
-        return facts.join(lookup, key, how)
-    counts = typical.select(key).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key).count().where("count > 1")
-    hot = [value for value, _ in counts.orderBy(F.desc("count")).take(HOT_KEYS) if value is not None]
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot) | F.isnull(key)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    lookup = Lookup.measure(matches)
+    if lookup.is_small:
+        return lookup.attach(facts, keys)
+    matches, facts = slice_crowded(matches, facts, keys, identity, MATCHES_PER_SLICE)
+    return Lookup(matches, lookup.size).attach(facts, [*keys, "_slice"]).drop("_slice")
 
 
 def slice_crowded(
@@ -46,58 +31,10 @@ def slice_crowded(
     are repeated for each slice. ``rows`` is read twice, so it should be stored if it is costly to compute.
     """
     counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most_rows).alias("_slices"))
-    crowded, slices = as_lookup(counted.where("_slices > 1")), F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(crowded, list(keys), "left").withColumn("_slice", F.pmod(F.xxhash64(identity), slices))
-    each_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    repeated = partners.join(crowded, list(keys), "left").withColumn("_slice", each_slice)
+    crowded = Lookup.store(counted.where("_slices > 1"))
+    if not crowded.size:
+        return rows.withColumn("_slice", F.lit(0)), partners.withColumn("_slice", F.lit(0))
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = crowded.attach(rows, keys).withColumn("_slice", F.pmod(F.xxhash64(identity), slices))
+    repeated = crowded.attach(partners, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.drop("_slices"), repeated.drop("_slices")
-
-
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``lookup`` with null keys matching each other.
-
-    Without keys the lookup must hold at most one row, which every row receives through a scalar subquery.
-    """
-    if not keys:
-        return rows.withColumn("_only", lookup.select(F.struct("*")).scalar()).select("*", "_only.*").drop("_only")
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    same_keys = " and ".join(f"{sql_name(key)} <=> {sql_name(other)}" for key, other in theirs.items())
-    return rows.join(lookup.withColumnsRenamed(theirs), F.expr(same_keys), "left").drop(*theirs.values())
-
-
-def attach_or_default(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], defaults: Mapping[str, float]
-) -> DataFrame:
-    """Add the lookup columns named in ``defaults``; null keys, unknown keys and null values take the default."""
-    return rows.join(lookup.select(*keys, *defaults), list(keys), "left").fillna(dict(defaults))
-
-
-class Level(NamedTuple):
-    """One step of a fallback chain: a lookup with at most one row per key."""
-
-    name: str
-    keys: Sequence[str]
-    lookup: DataFrame
-
-
-def attach_with_fallback(
-    rows: DataFrame, levels: Sequence[Level], last_resort: Mapping[str, Column], last_name: str = "global"
-) -> DataFrame:
-    """Add the columns of ``last_resort`` from the first level that knows the row's keys.
-
-    ``source`` names that level. Null keys match nothing.
-    """
-    names = list(last_resort)
-    for level in levels:
-        found = F.struct(*names, F.lit(level.name).alias("source")).alias(f"_{level.name}")
-        rows = rows.join(level.lookup.select(*level.keys, found), list(level.keys), "left")
-    candidates = [f"_{level.name}" for level in levels]
-    default = F.struct(*[value.alias(name) for name, value in last_resort.items()], F.lit(last_name).alias("source"))
-    chosen = F.coalesce(*candidates, default)
-    return rows.withColumns({name: chosen[name] for name in [*names, "source"]}).drop(*candidates)
-
-
-def _planner_sizes(table: DataFrame) -> tuple[int, int]:
-    """A table's size by its files, and the size up to which Spark broadcasts unasked; negative if it must not."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())), limit

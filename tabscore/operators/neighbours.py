@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabscore.operators.joins import slice_crowded
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import first_rows
 from tabscore.operators.space_cells import SpaceCells, nearest_in_memory
 from tabscore.session import task_count
-from tabscore.storage import as_lookup, materialize
+from tabscore.storage import materialize
 
 FEWEST_CELL_POINTS = 4_000
 MOST_CELL_POINTS = 200_000
@@ -66,7 +67,7 @@ def nearest_neighbours(
     with_distance = StructType([*candidates.schema.toNullable(), StructField("distance", DoubleType())])
     found = _by_cell(visits, filed, may_crowd).applyInArrow(nearest_in_cell, with_distance)
     nearest = first_rows(found, ["point"], ["distance", "neighbour_id"], k, "neighbour_rank")
-    return queries.join(as_lookup(nearest), "point")
+    return Lookup.store(nearest).join(queries, ["point"], "inner")
 
 
 def _by_cell(asking: DataFrame, local: DataFrame, may_crowd: bool) -> PandasCogroupedOps:

@@ -8,11 +8,11 @@ input twice, so a costly input should be stored first.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import nested_literal
-from tabscore.operators.joins import attach
+from tabscore.operators.lookups import attach
 from tabscore.storage import materialize
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
@@ -46,14 +46,15 @@ def rank_rows(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFra
 
     Adds ``rank`` (1 + the rows with a lower value), ``tied`` (the rows sharing it) and ``out_of`` (all rows).
     """
-    numbered, total = number_rows(rows.withColumn("_value", value), [*by, F.asc_nulls_last("_value")], "_position")
-    ranks = numbered.groupBy(*by, "_value").agg(F.min("_position").alias("rank"), F.count("*").alias("tied"))
-    if by:
-        groups = numbered.groupBy(*by).agg(F.min("_position").alias("_start"), F.count("*").alias("out_of"))
-        ranks = attach(ranks, groups, by).withColumn("rank", F.expr("rank - _start + 1")).drop("_start")
-    else:
-        ranks = ranks.withColumn("out_of", F.lit(total).cast("bigint"))
-    return attach(numbered, ranks, [*by, "_value"]).drop("_value", "_position")
+    levels = {"_tie": [*by, "_value"]} | ({"_group": by} if by else {})
+    ranged = _into_ranges(rows.withColumn("_value", value), [F.asc_nulls_last(key) for key in levels["_tie"]])
+    runs = materialize(ranged.withColumns({run: _run_in_range(keys) for run, keys in levels.items()}))
+    ends = runs.groupBy("_range").agg(*[F.array(F.min(run), F.max(run)).alias(run) for run in levels]).collect()
+    before, through = _run_in_table("_tie", ends)
+    total = F.lit(sum(end["_tie"][-1].through for end in ends)).cast("bigint")
+    before_group, through_group = _run_in_table("_group", ends) if by else (0, total)
+    ranks = {"rank": before - before_group + 1, "tied": through - before, "out_of": through_group - before_group}
+    return runs.withColumns(ranks).drop("_value", "_range", *levels)
 
 
 def running_sums(
@@ -84,3 +85,30 @@ def _into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Partition by sorted ranges, numbered in ``_range``. The input partition splits long runs of equal rows."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*order, "_origin").drop("_origin").withColumn("_range", F.spark_partition_id())
+
+
+def _run_in_range(keys: Sequence[str]) -> Column:
+    """Where a row's run of equal ``keys`` lies: the rows of its range ``before`` the run, and ``through`` it."""
+    in_range = Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, keys))
+    before, through = F.rank().over(in_range) - 1, F.count("*").over(in_range)
+    return F.struct(before.alias("before"), through.alias("through"), F.struct(*keys).alias("keys"))
+
+
+def _run_in_table(run: str, ends: Sequence[Row]) -> tuple[Column, Column]:
+    """Both counts of ``_run_in_range`` over all ranges. Only a range's first and last run, its ``ends``, cross over."""
+    start, extents, ranges = 0, {}, {}
+    for end in sorted(ends, key=lambda end: end["_range"]):
+        bordering = []
+        for before, through, keys in end[run]:
+            identity = tuple(key if key == key else "NaN" for key in keys)
+            bordering.append(extents.setdefault(identity, {"before": start + before}))
+            extents[identity]["through"] = start + through
+        ranges[end["_range"]] = {"start": start, "size": through, "ends": bordering}
+        start += through
+    listed = [ranges.get(index) for index in range(max(ranges, default=0) + 1)]
+    data_type = "array<struct<start bigint, size bigint, ends array<struct<before bigint, through bigint>>>>"
+    own, before, through = nested_literal(listed, data_type)[F.col("_range")], F.col(run).before, F.col(run).through
+    return (
+        F.when(before == 0, own["ends"][0]["before"]).otherwise(own["start"] + before),
+        F.when(through == own["size"], own["ends"][1]["through"]).otherwise(own["start"] + through),
+    )

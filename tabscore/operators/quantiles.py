@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_double, sql_name
-from tabscore.operators.joins import attach
-from tabscore.storage import as_lookup
+from tabscore.operators.lookups import Lookup, attach
+from tabscore.storage import materialize
 
 IN_MEMORY_VALUES = 1 << 17
 
@@ -62,7 +62,10 @@ def exact_quantiles(
         sketches = bracketed.groupBy(*by).agg(_contents(quantiles, _SKETCH, bracketed is not rows))
         brackets = sketches.withColumn("_contents", F.transform("_contents", _narrower_bracket))
         edges = [f"_contents[{n}].{edge} as _{edge}_{n}" for n in range(len(wanted)) for edge in ("low", "high")]
-        bracketed = attach(rows, as_lookup(brackets.selectExpr("*", *edges).drop("_contents")), by)
+        # Only large groups get an edge, so there are few brackets however many groups there are.
+        narrowed = brackets.where("exists(_contents, bracket -> coalesce(bracket.low, bracket.high) is not null)")
+        stored = materialize(narrowed.selectExpr("*", *edges).drop("_contents"))
+        bracketed = Lookup.measure(stored).attach(rows, by) if by else attach(rows, stored, by)
         largest //= _NARROWING
     gathered = bracketed.groupBy(*by).agg(*also, _contents(quantiles, _SORTED, bracketed is not rows))
     found = gathered.withColumn("_contents", F.transform("_contents", _interpolated))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.vectors import planar_length
 from tabscore.operators.joins import slice_crowded
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import first_rows
-from tabscore.storage import as_lookup, materialize
+from tabscore.storage import materialize
 
 POINTS_PER_SLICE = 1024
 _CELL = ("_cell_x", "_cell_y")
@@ -55,14 +56,14 @@ def closest_pairs(points: DataFrame, group: str) -> DataFrame:
     # Of the points at one position, only the first two can be part of the answer.
     thinned = materialize(first_rows(grouped.select(group, "key", "x", "y"), [group, "x", "y"], ["key"], 2))
 
-    chains = as_lookup(thinned.groupBy(group).agg(F.ceil(F.count("*") / POINTS_PER_SLICE).alias("_chains")))
+    chains = Lookup.store(thinned.groupBy(group).agg(F.ceil(F.count("*") / POINTS_PER_SLICE).alias("_chains")))
     draw = F.xxhash64("key")
     chain = Window.partitionBy(group, F.pmod(draw, F.col("_chains"))).orderBy(draw)
     link = planar_length(F.col("x") - F.lag("x").over(chain), F.col("y") - F.lag("y").over(chain))
-    links = thinned.join(chains, group).select(group, link.alias("_link")).where("_link is not null")
-    bounds = as_lookup(links.groupBy(group).agg((F.min("_link") * _CELL_SLACK).alias("_bound")))
+    links = chains.join(thinned, [group], "inner").select(group, link.alias("_link")).where("_link is not null")
+    bounds = Lookup.store(links.groupBy(group).agg((F.min("_link") * _CELL_SLACK).alias("_bound")))
 
-    bounded = thinned.join(bounds, group)
+    bounded = bounds.join(thinned, [group], "inner")
     pairs = box_join(bounded, bounded, F.col("_bound"), [group]).where("key < other_key")
     closest = pairs.groupBy(group).agg(F.min(F.struct("distance", "key", "other_key")).alias("pair"))
     return closest.select(group, "pair.key", "pair.other_key", "pair.distance")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.metrics import rmspe
 from tabscore.functions.numeric import finite
 from tabscore.functions.times import utc_day
-from tabscore.operators.joins import attach
-from tabscore.storage import as_lookup
+from tabscore.operators.lookups import Lookup
 
 # 2**14 registers give a standard error of 0.8%, so an estimate is all but certain to lie within 5%.
 _SKETCH_LOG_SIZE = 14
@@ -19,7 +18,8 @@ def coverage(submissions: DataFrame, truth: DataFrame) -> DataFrame:
     per_id = submissions.groupBy("student_id", "id").agg(
         F.count("*").alias("copies"), F.count_if(finite(F.col("salary_average")).isNull()).alias("missing")
     )
-    checked = per_id.join(truth.select("id", F.col("salary_average").alias("actual")), "id", "left")
+    actuals = Lookup.measure(truth.select("id", F.col("salary_average").alias("actual")))
+    checked = actuals.join(per_id, ["id"], history=submissions)
     has_id, is_matched = F.col("id").isNotNull(), F.col("actual").isNotNull()
 
     def total(condition: Column, rows: str = "copies") -> Column:
@@ -48,14 +48,14 @@ def segment_errors(submissions: DataFrame, described_truth: DataFrame, segment:
     """
     scorable = described_truth.where("actual != 0")
     # A segment travels as one number, its lowest id, which keeps the lookup and the shuffles narrow.
-    names = scorable.groupBy(*segment).agg(F.min("id").alias("segment_no"))
-    lookup = as_lookup(attach(scorable, names, segment).select("id", "actual", "segment_no"))
+    names = Lookup.store(scorable.groupBy(*segment).agg(F.min("id").alias("segment_no")))
+    lookup = Lookup.store(names.attach(scorable, segment).select("id", "actual", "segment_no"))
     predicted, actual = F.col("salary_average"), F.col("actual")
     usable = submissions.where(finite(predicted).isNotNull())
 
     # Two distinct counts in one aggregation would triple every row, so the test rows are counted on their own.
     errors = (
-        usable.join(lookup, "id")
+        lookup.join(usable, ["id"], "inner")
         .groupBy("segment_no")
         .agg(
             F.count("*").alias("predictions"),
@@ -64,9 +64,9 @@ def segment_errors(submissions: DataFrame, described_truth: DataFrame, segment:
             (100 * F.avg((predicted - actual) / actual)).alias("mean_pct_error"),
         )
     )
-    covered = usable.select("id").distinct().join(lookup, "id").groupBy("segment_no").count()
+    covered = lookup.rows.join(usable.select("id").distinct(), "id").groupBy("segment_no").count()
     return (
-        names.join(errors, "segment_no")
+        names.rows.join(errors, "segment_no")
         .join(covered.withColumnRenamed("count", "test_rows"), "segment_no")
         .select(*segment, "predictions", "entrants", "test_rows", "rmspe", "mean_pct_error")
     )

@@ -10,7 +10,7 @@ from tabscore.functions.metrics import all_predicted, rmspe
 from tabscore.functions.numeric import comparable
 from tabscore.functions.text import format_fixed, format_money
 from tabscore.functions.times import is_after
-from tabscore.operators.joins import attach, salted_join
+from tabscore.operators.lookups import Lookup, attach
 from tabscore.operators.ordering import number_rows, rank_rows
 from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.plans.contest import rules
@@ -30,8 +30,8 @@ def match_truth(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Join predictions to the truth, which has one row per id, naming the values ``predicted`` and ``actual``."""
-    actuals = truth.select(id_column, F.col(prediction_column).alias("actual"))
-    return salted_join(predictions.withColumnRenamed(prediction_column, "predicted"), actuals, id_column, how, history)
+    actuals = Lookup.measure(truth.select(id_column, F.col(prediction_column).alias("actual")))
+    return actuals.join(predictions.withColumnRenamed(prediction_column, "predicted"), [id_column], how, history)
 
 
 def entrant_scores(matched: DataFrame, deadline: datetime | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.metrics import regression_errors, rmspe
 from tabscore.functions.numeric import finite
-from tabscore.operators.joins import salted_join
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.quantiles import quartiles_of, sketched_quantiles
 from tabscore.operators.stats import box_stats, histogram
 from tabscore.plans.contest import audits, rules
@@ -163,8 +163,8 @@ def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _submissions_with(spark: SparkSession, data_dir: str, test_column: str) -> DataFrame:
-    described = read_table(spark, data_dir, "salary_test").select("id", test_column)
-    return salted_join(read_table(spark, data_dir, "submissions"), described, "id")
+    described = Lookup.measure(read_table(spark, data_dir, "salary_test").select("id", test_column))
+    return described.join(read_table(spark, data_dir, "submissions"), ["id"], "inner")
 
 
 def _published_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.arrays import interpolate_pairs
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import first_rows
 from tabscore.sources.map_files import INDICATORS
-from tabscore.storage import as_lookup
 
 FIRST_YEAR, LAST_YEAR = 1800, 2008
 FEWEST_PAIRS = 5
@@ -36,7 +36,8 @@ def region_series(
         raise ValueError(f"the indicator must be one of {', '.join(INDICATORS)}, not {indicator!r}")
     named = first_rows(well_observed(records).where("name is not null"), ["name"], ["file_id", "record_no"])
     # The few observations are joined; the years are written out only afterwards.
-    matched = regions.select("file_id", "feature_no", "name").join(as_lookup(named.select("name", indicator)), "name")
+    observed = Lookup.store(named.select("name", indicator))
+    matched = observed.join(regions.select("file_id", "feature_no", "name"), ["name"], "inner")
     values = F.posexplode(_filled(indicator, first_year, last_year)).alias("place", "value")
     return matched.select("file_id", "feature_no", "name", values).select(
         "file_id", "feature_no", (F.col("place") + first_year).alias("year"), "name", "value"

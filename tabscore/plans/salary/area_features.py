@@ -14,14 +14,14 @@ from tabscore.features.scale import Standardizer
 from tabscore.functions.text import group_labels
 from tabscore.models.clusters import Clusters
 from tabscore.models.examples import Layout
-from tabscore.operators.joins import Level, attach_or_default, attach_with_fallback
+from tabscore.operators.lookups import Level, Lookup, attach_with_fallback
 from tabscore.operators.medians import column_medians
 from tabscore.plans.costs import prices
 from tabscore.plans.costs.prices import COUNTRY, STATE
 from tabscore.plans.salary.tables import CATEGORIES
 from tabscore.session import concurrently
 from tabscore.sources.tables import numbered
-from tabscore.storage import as_lookup, materialize
+from tabscore.storage import materialize
 
 # The roles in each department, and what a row takes when its country, role or area is not known.
 DEPARTMENTS = {
@@ -42,18 +42,18 @@ class StateCosts:
     """The median prices of each named state."""
 
     columns: list[str]
-    states: DataFrame
+    states: Lookup
 
     @classmethod
     def fit(cls, costs: DataFrame, price_count: int, gaps_from: Literal["states", "rows"]) -> Self:
         """A state that lacks a price takes the median of the other states' medians, or that of all cost rows."""
         columns, size = prices.price_columns(costs)[:price_count], costs.count()
-        states = as_lookup(prices.area_medians(costs, STATE, columns, size))
-        gaps = MedianImputer.fit(states if gaps_from == "states" else costs, columns, row_count=size)
-        return cls(columns, gaps.transform(states))
+        states = Lookup.store(prices.area_medians(costs, STATE, columns, size))
+        gaps = MedianImputer.fit(states.rows if gaps_from == "states" else costs, columns, row_count=size)
+        return cls(columns, states.view(gaps.transform))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.states, STATE, "left")
+        return self.states.join(rows, STATE)
 
 
 class DesignSettings(NamedTuple):
@@ -97,8 +97,8 @@ class StateDesign:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the inputs. The components are computed once per state, before the join."""
-        states = self.components.transform(self.costs.states, "z_", standardise=True).drop(*self.costs.columns)
-        projected = attach_or_default(rows, states, STATE, self.components.of_blank_row("z_", standardise=True))
+        states = self.costs.states.view(partial(self.components.transform, prefix="z_", standardise=True))
+        projected = states.join_or_default(rows, STATE, self.components.of_blank_row("z_", standardise=True))
         return self.indicators.transform(_name_nulls(projected, self.null_category))
 
     def vectors(self, rows: DataFrame) -> DataFrame:
@@ -110,8 +110,8 @@ class StateDesign:
 class AreaCosts:
     """Medians of measures of the cost rows in a row's state, or else its country, or else the whole world."""
 
-    states: DataFrame
-    countries: DataFrame
+    states: Lookup
+    countries: Lookup
     world: dict[str, float | None]
 
     @classmethod
@@ -119,8 +119,8 @@ class AreaCosts:
         size = measured.count()
         states, countries, medians = concurrently(
             measured.sparkSession,
-            lambda: as_lookup(prices.area_medians(measured, STATE, columns, size)),
-            lambda: as_lookup(prices.area_medians(measured, COUNTRY, columns, size)),
+            lambda: Lookup.store(prices.area_medians(measured, STATE, columns, size)),
+            lambda: Lookup.store(prices.area_medians(measured, COUNTRY, columns, size)),
             lambda: column_medians(measured, columns, row_count=size),
         )
         return cls(states, countries, medians)
@@ -144,15 +144,15 @@ class AreaCosts:
 class CountryRoleFeatures:
     """The country's wealth figures, and the role's department and number of training rows."""
 
-    macro: DataFrame
+    macro: Lookup
     roles: CountEncoder
 
     @classmethod
     def fit(cls, train: DataFrame, macro: DataFrame) -> Self:
-        return cls(macro, CountEncoder.fit(train, "role", DEFAULT_ROLE_COUNT))
+        return cls(Lookup.measure(macro), CountEncoder.fit(train, "role", DEFAULT_ROLE_COUNT))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.roles.transform(attach_or_default(rows, self.macro, COUNTRY, DEFAULT_MACRO)).withColumns(
+        return self.roles.transform(self.macro.join_or_default(rows, COUNTRY, DEFAULT_MACRO)).withColumns(
             {
                 "wealth_index": F.col("gdp_ppp") * F.col("tech_score"),
                 "department": group_labels(F.col("role"), DEPARTMENTS, DEFAULT_DEPARTMENT),

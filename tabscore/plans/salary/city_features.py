@@ -12,7 +12,7 @@ from tabscore.features.encode import FrequencyEncoder
 from tabscore.features.impute import MedianImputer
 from tabscore.functions.numeric import real_sqrt
 from tabscore.operators.columns import stack
-from tabscore.operators.joins import attach
+from tabscore.operators.lookups import Lookup
 from tabscore.plans.costs.prices import (
     BASKETS,
     PLACE,
@@ -23,7 +23,7 @@ from tabscore.plans.costs.prices import (
     with_spread,
 )
 from tabscore.session import concurrently
-from tabscore.storage import as_lookup, materialize
+from tabscore.storage import materialize
 
 # The prices behind the cost indices of the four-, six- and eleven-feature models.
 BASELINE_BASKETS = {"cost_overall": prices(*range(1, 11)), "cost_basic": BASKETS["cost_basic"]}
@@ -46,7 +46,7 @@ class CityCosts:
     """Cost measures by place, null names matching each other. Unlisted places take the training medians."""
 
     measures: list[str]
-    places: DataFrame
+    places: Lookup
     unlisted: MedianImputer
 
     @classmethod
@@ -69,12 +69,12 @@ class CityCosts:
         figures = [f"avg({name}) as {name}" for name in measures]
         figures += [f"count_if(source = '{name}') as {name}_rows" for name in sources]
         grouped = stack(sources, "source").groupBy(*PLACE).agg(*map(F.expr, figures))
-        places = as_lookup(grouped.where("costs_rows > 0").drop("costs_rows"))
-        unlisted = MedianImputer.fit(places.where("train_rows > 0"), measures, "train_rows", cost_rows)
-        return cls(measures, places.drop("train_rows"), unlisted)
+        places = Lookup.store(grouped.where("costs_rows > 0").drop("costs_rows"))
+        unlisted = MedianImputer.fit(places.rows.where("train_rows > 0"), measures, "train_rows", cost_rows)
+        return cls(measures, places.select(*PLACE, *measures), unlisted)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.unlisted.transform(attach(rows, self.places, PLACE))
+        return self.unlisted.transform(self.places.attach(rows, PLACE))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ from tabscore.features.encode import FrequencyEncoder, OneHotEncoder
 from tabscore.features.scale import Standardizer
 from tabscore.functions.rowwise import row_mean
 from tabscore.models.validation import SEED, is_held_out, ordered_fold, shuffled_fold
-from tabscore.operators.joins import attach
+from tabscore.operators.joins import attach_all
+from tabscore.operators.lookups import attach
 from tabscore.operators.stats import summarise, value_counts
 from tabscore.plans.costs import prices
 from tabscore.plans.salary.area_features import (
@@ -67,7 +68,7 @@ def enrich_city_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each training row with every price row of its city, keeping rows that have none."""
     tables = SalaryTables(spark, data_dir)
     costs = tables.costs.select(*prices.PLACE, "cost_id", row_mean(prices.BASKETS["cost_basic"]).alias("cost_basic"))
-    return attach(tables.train, costs, prices.PLACE).select("id", "cost_id", "role", LABEL, "cost_basic")
+    return attach_all(tables.train, costs, prices.PLACE, "cost_id").select("id", "cost_id", "role", LABEL, "cost_basic")
 
 
 def enrich_state_costs(spark: SparkSession, data_dir: str) -> DataFrame:

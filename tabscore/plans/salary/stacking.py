@@ -13,12 +13,12 @@ from tabscore.models.pooling import COPIES, pool_rows
 from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_networks, is_for_stopping
 from tabscore.models.trees import BoostSettings, TreeEnsemble, fit_boosted
 from tabscore.models.validation import average, out_of_fold, shuffled_fold, without_each_fold
-from tabscore.operators.joins import attach
+from tabscore.operators.lookups import Lookup
 from tabscore.plans.salary.area_features import StackDesign
 from tabscore.plans.salary.forecast import Forecast
 from tabscore.plans.salary.tables import CATEGORIES, FOLDS, LABEL
 from tabscore.session import concurrently
-from tabscore.storage import as_lookup, materialize
+from tabscore.storage import materialize
 
 BASE_TREES = BoostSettings(trees=40, depth=5, rate=0.25)
 STACKING_PENALTY = 1.0
@@ -46,13 +46,13 @@ class FoldModels:
         )
         return cls(design, dict(zip(targets, trees)), networks)
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
+    def lookup(self, rows: DataFrame) -> Lookup:
         """Every model's prediction, as ``tree_N`` and ``network_N``, once per country, state and role in ``rows``."""
         profiles = self.design.vectors(rows.select(*CATEGORIES).distinct())
         for number, trees in self.trees.items():
             profiles = trees.transform(profiles, f"tree_{number}")
         networks = [network.prediction().alias(f"network_{number}") for number, network in self.networks.items()]
-        return as_lookup(profiles.select(*CATEGORIES, *[f"tree_{number}" for number in self.trees], *networks))
+        return Lookup.store(profiles.select(*CATEGORIES, *[f"tree_{number}" for number in self.trees], *networks))
 
 
 def stacked_forecast(train: DataFrame, test: DataFrame, costs: DataFrame, macro: DataFrame) -> Forecast:
@@ -63,11 +63,11 @@ def stacked_forecast(train: DataFrame, test: DataFrame, costs: DataFrame, macro:
     by_fold = {f"{base}_prediction": {number: F.col(f"{base}_{number}") for number in models.trees} for base in _BASES}
 
     unseen = {name: out_of_fold(F.col("fold"), predictions) for name, predictions in by_fold.items()}
-    moments = measure_moments(attach(pooled, lookup, CATEGORIES).withColumns(unseen), [*unseen, LABEL], COPIES)
+    moments = measure_moments(lookup.attach(pooled, CATEGORIES).withColumns(unseen), [*unseen, LABEL], COPIES)
     blend = LinearModel.solve(moments, list(unseen), {LABEL: 1.0}, STACKING_PENALTY, standardise=False)
 
     means = {name: average(list(predictions.values())) for name, predictions in by_fold.items()}
-    averaged = attach(test, lookup, CATEGORIES).withColumns(means)
+    averaged = lookup.attach(test, CATEGORIES).withColumns(means)
     predictions = averaged.select("id", *means, blend.prediction().alias(LABEL))
     weights = [{"input": name, "weight": weight} for name, weight in blend.coefficients.items()]
     return Forecast(predictions, {"stacking_weights": weights})

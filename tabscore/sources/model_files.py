@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from tabscore.session import concurrently
 from tabscore.sources.files import read_text, write_text
-from tabscore.storage import broadcast_if_small
 
 Fitted = TypeVar("Fitted")
 _MANIFEST = "model.json"
@@ -38,12 +37,12 @@ def save_model(spark: SparkSession, model: Any, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, kind: type[Fitted], folder: str) -> Fitted:
-    """Read back a fitted object of the class ``kind``. Its lookups are measured again for broadcasting."""
+    """Read back a fitted object of the class ``kind``."""
 
     def restore(declared: Any, value: Any) -> Any:
         if declared is DataFrame:
             reader = spark.read.schema(StructType.fromJson(value["schema"]))
-            return broadcast_if_small(reader.parquet(f"{folder}/{value['table']}"))
+            return reader.parquet(f"{folder}/{value['table']}")
         if dataclasses.is_dataclass(declared):
             types = typing.get_type_hints(declared)
             return declared(**{name: restore(types[name], item) for name, item in value.items()})

@@ -1,18 +1,11 @@
-"""Intermediate results that outlive an executor, and lookups whose size has been measured."""
+"""Intermediate results that outlive an executor."""
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
-
-from tabscore.functions.literals import sql_name
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 128 * 1024 * 1024
-_CELL_BYTES = 12
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,42 +33,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Later reads see the same rows in the same partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def is_small(table: DataFrame) -> bool:
-    """Measure whether a stored table fits ``BROADCAST_BYTES``."""
-    return (table.agg(_total_bytes(table)).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if it ``is_small``.
-
-    A larger table is joined by shuffle, where adaptive execution splits hot keys.
-    """
-    return F.broadcast(table) if is_small(table) else table
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store a derived table for joining to facts.
-
-    Storing it also detaches it from the aggregation that made it; Spark cannot split the hot keys of a join
-    whose other side still shares that aggregation's shuffle.
-    """
-    return broadcast_if_small(materialize(rows))
-
-
-def split_lookups(table: DataFrame, label: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Cut a stored table into one lookup per value of ``label``, measuring all of them in one pass."""
-    sizes = dict(table.where(F.col(label).isin(list(names))).groupBy(label).agg(_total_bytes(table)).collect())
-    parts = {name: table.where(F.col(label) == name).drop(label) for name in names}
-    return {name: F.broadcast(part) if sizes.get(name, 0) <= BROADCAST_BYTES else part for name, part in parts.items()}
-
-
-def _total_bytes(table: DataFrame) -> Column:
-    terms = [f"{_CELL_BYTES * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length({sql_name(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            terms.append(f"coalesce(2L * octet_length(to_json({sql_name(field.name)})), 0)")
-    return F.expr(f"sum({' + '.join(terms)})")

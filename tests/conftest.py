@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabscore.operators import lookups
 from tabscore.session import build_session
 from tabscore.sources.tables import SCHEMAS
 
@@ -65,6 +66,18 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Join as if every table were large: by shuffle, with a sample that is big enough to show hot keys."""
+    settings = [lookups.BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
+    monkeypatch.setattr(lookups, "_HOT_KEY_SAMPLE", 0.05)
+    for name in settings:
+        spark.conf.set(name, "-1")
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def _arrow_table(schema: str, rows: list) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]

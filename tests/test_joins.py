@@ -1,38 +1,52 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabscore import storage
+from tabscore.operators import joins, lookups
 from tabscore.operators.columns import align_to, columns_named, stack
-from tabscore.operators.joins import Level, attach, attach_with_fallback, salted_join
+from tabscore.operators.lookups import Level, Lookup, attach, attach_with_fallback
 from tests.comparison import assert_rows
 from tests.query_plans import plan_of
 
 
+def assert_same_rows_in_even_tasks(joined, plain):
+    assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
+    sizes = [row.size for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size")).collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 @pytest.fixture
-def no_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def facts(spark):
+    """A third of the rows share one key, and another third have none."""
+    key = "int(case id % 3 when 0 then 7 when 1 then null else id % 5000 end) as key"
+    return spark.range(0, 90_000, numPartitions=16).selectExpr(key, "string(key % 2) as side", "id")
 
 
 @pytest.mark.usefixtures("no_broadcasts", "many_partitions")
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_gives_the_plain_result_in_even_tasks(spark, how):
-    key = "case id % 3 when 0 then 7 when 1 then null else id % 5000 end as key"
-    facts = spark.range(0, 90_000, numPartitions=16).selectExpr(key, "id")
-    lookup = spark.range(4000).selectExpr("id as key", "-id as value")
-    joined, plain = salted_join(facts, lookup, "key", how), facts.join(lookup, "key", how)
-    assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
-    sizes = [row.size for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size")).collect()]
-    assert max(sizes) < 0.35 * sum(sizes)
+def test_a_salted_join_gives_the_plain_result_also_for_keys_of_different_widths(spark, facts, how):
+    values = spark.range(4000).selectExpr("id as key", "-id as value")
+    assert_same_rows_in_even_tasks(Lookup.measure(values).join(facts, ["key"], how), facts.join(values, "key", how))
+
+
+@pytest.mark.usefixtures("no_broadcasts", "many_partitions")
+def test_salted_null_keys_still_match_each_other(spark, facts):
+    values = spark.range(4000).selectExpr("nullif(id, 0) as key", "string(key % 2) as side", "-id as value")
+    keys = ["key", "side"]
+    assert_same_rows_in_even_tasks(Lookup.store(values).attach(facts, keys), attach(facts, values, keys))
+
+
+@pytest.mark.usefixtures("no_broadcasts", "many_partitions")
+def test_a_key_with_very_many_matches_is_sliced(table, facts, monkeypatch):
+    monkeypatch.setattr(joins, "MATCHES_PER_SLICE", 500)
+    few = table("key int, name string", [(7, "hot"), (None, "blank"), (2, "rare"), (-1, "unmatched")])
+    assert_same_rows_in_even_tasks(joins.attach_all(few, facts, ["key"], "id"), attach(few, facts, ["key"]))
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (50_000, False)])
-def test_a_lookup_beyond_the_automatic_limit_is_measured(spark, monkeypatch, no_broadcasts, limit, is_broadcast):
-    monkeypatch.setattr(storage, "BROADCAST_BYTES", limit)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
-    joined = salted_join(spark.range(9000), spark.range(4000).selectExpr("id", "-id as value"), "id")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+@pytest.mark.parametrize(("rows", "width", "is_broadcast"), [(100, 10, True), (100, 1000, False), (1000, 0, False)])
+def test_only_a_measured_small_lookup_is_broadcast(spark, no_broadcasts, rows, width, is_broadcast):
+    spark.conf.set(lookups.BROADCAST_SETTING, "10000")
+    names = Lookup.store(spark.range(rows).selectExpr("id", f"repeat('x', {width}) as name"))
+    assert ("BroadcastHashJoin" in plan_of(names.join(spark.range(9000), ["id"]))) == is_broadcast
 
 
 def test_attach_matches_null_with_null_but_not_with_empty_text(table):
@@ -47,9 +61,10 @@ def test_attach_without_keys_gives_every_row_the_one_row(table):
 
 def test_fallback_takes_the_finest_known_level(table):
     rows = table("a string, b string", [("x", "p"), ("x", "q"), ("x", None), (None, "p")])
-    fine = Level("fine", ["a", "b"], table("a string, b string, v int", [("x", "p", 1), ("x", None, 8)]))
-    coarse = Level("coarse", ["a"], table("a string, v int", [("x", 2), (None, 9)]))
-    found = attach_with_fallback(rows, [fine, coarse], {"v": F.lit(3)})
+    fine = Lookup.measure(table("a string, b string, v int", [("x", "p", 1), ("x", None, 8)]))
+    coarse = Lookup.measure(table("a string, v int", [("x", 2), (None, 9)]))
+    levels = [Level("fine", ["a", "b"], fine), Level("coarse", ["a"], coarse)]
+    found = attach_with_fallback(rows, levels, {"v": F.lit(3)})
     expected = [("x", "p", 1, "fine"), ("x", "q", 2, "coarse"), ("x", None, 2, "coarse"), (None, "p", 3, "global")]
     assert_rows(found, expected)
 

@@ -130,7 +130,7 @@ def test_no_fold_model_of_the_stack_learns_from_its_own_fold(spark, small_data):
     folded = tables.train.withColumn("fold", shuffled_fold("id", 2)).withColumn(LABEL, 1000.0 * F.col("fold"))
     pooled = pool_rows(folded, [*CATEGORIES, "fold", is_for_stopping()], LABEL)
     models = FoldModels.fit(pooled, StackDesign.fit(tables.train, tables.costs, tables.macro), folds=2)
-    predictions = models.lookup(tables.test).select("tree_1", "network_1", "tree_2", "network_2").toPandas()
+    predictions = models.lookup(tables.test).rows.select("tree_1", "network_1", "tree_2", "network_2").toPandas()
     assert np.allclose(predictions, [2000, 2000, 1000, 1000])
 
 

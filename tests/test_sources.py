@@ -90,16 +90,6 @@ def test_appending_skips_keys_of_earlier_batches(spark, table, output_dir):
     assert_rows(stored.read(), [(1, 1), (1, 1), (2, 3)])
 
 
-def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
-    def is_hinted(width: int) -> bool:
-        lookup = storage.as_lookup(spark.range(100).selectExpr(f"repeat('x', {width}) as name"))
-        return "broadcast" in lookup._jdf.queryExecution().analyzed().toString()
-
-    monkeypatch.setattr(storage, "BROADCAST_BYTES", 10_000)
-    assert is_hinted(10)
-    assert not is_hinted(1000)
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -113,3 +113,27 @@ def test_job_agrees_with_its_sql_and_has_a_scalable_plan(spark, medium_data, sto
     assert_matches_sql(result, medium_data, STATEMENTS[job])
     for step in [*stored_steps, result]:
         assert_scalable(step)
+
+
+@pytest.mark.usefixtures("no_broadcasts", "many_partitions")
+@pytest.mark.parametrize(
+    "job",
+    [
+        contest.score_submissions,
+        contest.submission_coverage_audit,
+        contest.error_by_segment,
+        uploads.score_uploaded_models,
+        salary.enrich_city_costs,
+        salary.enrich_fallback_costs,
+        salary.country_role_features,
+        salary.one_hot_encode,
+        salary.engineered_features,
+        movies.nearest_movies,
+        maps.map_income_series,
+        maps.closest_airport_pair,
+        streams.stream_leaderboard,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_agrees_with_its_sql_when_no_lookup_can_be_broadcast(spark, small_data, job):
+    assert_matches_sql(job(spark, small_data), small_data, STATEMENTS[job])
