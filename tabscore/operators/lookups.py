@@ -47,7 +47,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+        return self.size <= self._limit
 
     def view(self, project: Callable[[DataFrame], DataFrame]) -> Self:
         """The lookup through a projection that does not make it larger."""
@@ -87,18 +87,21 @@ class Lookup:
             return facts, F.broadcast(self.rows), list(keys)
         if typical.isStreaming:
             return facts, self.rows, list(keys)
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Equal keys must hash alike on both sides, so they are first widened to the types that the join compares.
         compared = typical.select(*keys).union(self.rows.select(*keys)).schema
         fingerprint = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in compared])
-        sample = typical.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
-        commonest = sample.groupBy(fingerprint).count().where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
-        if not commonest:
-            return facts, self.rows, list(keys)
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(fingerprint.isin([hot for hot, _ in commonest]), tasks).otherwise(1)
-        salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted, repeated, [*keys, "_salt"]
+        partners = self.rows
+        if hot := _commonest(typical.select(fingerprint.alias("key"))):
+            salts, keys = F.when(fingerprint.isin(hot), tasks).otherwise(1), [*keys, "_salt"]
+            facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+            partners = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # If a task's share of the lookup is small enough to be held in memory, the facts need not be sorted.
+        return facts, partners.hint("shuffle_hash") if self.size / tasks <= self._limit else partners, list(keys)
+
+    @property
+    def _limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 class Level(NamedTuple):
@@ -138,6 +141,11 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(other.withColumnsRenamed(theirs), F.expr(same_keys), "left").drop(*theirs.values())
 
 
+def _commonest(keys: DataFrame) -> list[int]:
+    repeated = keys.sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count().where("count > 1")
+    return [row.key for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
+
+
 def _total_bytes(table: DataFrame) -> Column:
     terms = [f"{_CELL_BYTES * len(table.columns)}L"]
     for field in table.schema:

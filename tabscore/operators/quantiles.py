@@ -1,30 +1,24 @@
 """Exact quantiles of groups of any size, and sketched ones with a known rank error.
 
-Spark's ``percentile`` holds all of a group's values in one task. Here at most ``IN_MEMORY_VALUES`` of them are ever
-gathered: while a group may hold more, a sketch narrows a bracket around the wanted rank, and values outside the
-bracket are only counted. Each pass shuffles nothing but sketches; two of them cover two billion rows per group.
+Spark's ``percentile`` holds all of a group's values in one task. Here only groups of up to ``IN_MEMORY_VALUES`` rows
+are gathered. A larger one is counted into narrow buckets, and only the bucket that holds the wanted rank is cut up
+further. Such a pass is a plain aggregation that shuffles counts; three of them settle a billion rows.
 """
 
-import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscore.functions.literals import sql_double, sql_name
+from tabscore.functions.literals import nested_literal, sql_double, sql_name
 from tabscore.operators.lookups import Lookup, attach
 from tabscore.storage import materialize
 
 IN_MEMORY_VALUES = 1 << 17
-
-# A sketch cuts the bracketed values into equal steps, each cut off by at most an eighth of a step. The next
-# bracket spans at most three steps, and so holds less than four steps' worth of values.
-_STEPS = 512
-_NARROWING = _STEPS // 4
-_CUTS = f"from_json('{json.dumps([step / _STEPS for step in range(_STEPS + 1)])}', 'array<double>')"
-_SKETCH = f"percentile_approx({{}}, {_CUTS}, {8 * _STEPS})"
-_SORTED = "sort_array(collect_list({}))"
+_BUCKETS_PER_LOG_UNIT = 32
+_BUCKETS_PER_RANGE = 4096
 
 
 class Quantile(NamedTuple):
@@ -47,30 +41,40 @@ def exact_quantiles(
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
     row_count: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with the ``wanted`` quantiles of its non-null values, interpolated; null if it has none.
 
     Args:
-        also: further aggregates to compute in the same pass.
-        row_count: a known upper bound on the number of rows; a small one saves counting the groups.
+        also: further aggregates to compute for each group.
+        row_count: a known upper bound on the number of rows, which may save counting them.
+        weight: a column of positive whole numbers that says how many rows each row stands for.
     """
-    largest = row_count
-    if largest is None or (by and largest > IN_MEMORY_VALUES):
-        largest = rows.groupBy(*by).agg(F.count("*").alias("size")).agg(F.max("size")).first()[0] or 0
-    quantiles, bracketed = list(wanted.values()), rows
-    while largest > IN_MEMORY_VALUES:
-        sketches = bracketed.groupBy(*by).agg(_contents(quantiles, _SKETCH, bracketed is not rows))
-        brackets = sketches.withColumn("_contents", F.transform("_contents", _narrower_bracket))
-        edges = [f"_contents[{n}].{edge} as _{edge}_{n}" for n in range(len(wanted)) for edge in ("low", "high")]
-        # Only large groups get an edge, so there are few brackets however many groups there are.
-        narrowed = brackets.where("exists(_contents, bracket -> coalesce(bracket.low, bracket.high) is not null)")
-        stored = materialize(narrowed.selectExpr("*", *edges).drop("_contents"))
-        bracketed = Lookup.measure(stored).attach(rows, by) if by else attach(rows, stored, by)
-        largest //= _NARROWING
-    gathered = bracketed.groupBy(*by).agg(*also, _contents(quantiles, _SORTED, bracketed is not rows))
-    found = gathered.withColumn("_contents", F.transform("_contents", _interpolated))
-    named = [f"_contents[{place}] as {sql_name(name)}" for place, name in enumerate(wanted)]
-    return found.selectExpr("*", *named).drop("_contents")
+    if not by and row_count is None:
+        row_count = rows.count()
+    if row_count is not None and row_count <= IN_MEMORY_VALUES:
+        return _by_gathering(rows, wanted, by, also, weight)
+    if not by:
+        counted = _by_counting(rows.withColumn("_group", F.lit(0)), wanted, weight).agg(*_side_by_side(wanted))
+        return attach(rows.agg(*also), counted, []) if also else counted
+
+    oversized = rows.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > IN_MEMORY_VALUES)
+    large = Lookup.store(oversized.select(*by, F.monotonically_increasing_id().alias("_group")))
+    if not large.size:
+        return _by_gathering(rows, wanted, by, also, weight)
+    marked = large.attach(rows, by)
+    members = marked.where("_group is not null")
+    counted = _by_counting(members, wanted, weight).groupBy("_group").agg(*_side_by_side(wanted))
+    described = members.groupBy(*by, "_group").agg(*also) if also else large.rows
+    gathered = _by_gathering(marked.where("_group is null"), wanted, by, also, weight)
+    return gathered.unionByName(described.join(counted, "_group", "left").drop("_group"))
+
+
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None, row_count: int | None = None
+) -> dict[str, float | None]:
+    """The exact median of each whole column, or None if it has no values."""
+    return exact_quantiles(rows, medians_of(columns), row_count=row_count, weight=weight).first().asDict()
 
 
 def sketched_quantiles(
@@ -93,42 +97,80 @@ def sketched_quantiles(
     return rows.groupBy(*by).agg(*also, *estimates)
 
 
-def _contents(quantiles: Sequence[Quantile], gather: str, is_bracketed: bool) -> Column:
-    """An aggregate that describes each quantile's bracket.
+def _by_gathering(
+    rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str], also: Sequence[Column], weight: str | None
+) -> DataFrame:
+    """The quantiles of small groups. Without weights, sorting a list is several times faster than ``percentile``."""
+    template = (
+        "percentile({value}, {fraction}, {weight})"
+        if weight
+        else "struct(sort_array(collect_list({value})) as values, {fraction} * (count({value}) - 1) as position)"
+    )
+    parts = [
+        template.format(value=f"double({sql_name(column)})", fraction=sql_double(share), weight=sql_name(weight or ""))
+        for column, share in wanted.values()
+    ]
+    found = rows.groupBy(*by).agg(*also, F.expr(f"array({', '.join(parts)}) as _found"))
+    if not weight:
+        found = found.withColumn("_found", F.transform("_found", _from_sorted))
+    named = [f"_found[{place}] as {sql_name(name)}" for place, name in enumerate(wanted)]
+    return found.selectExpr("*", *named).drop("_found")
+
+
+def _from_sorted(gathered: Column) -> Column:
+    position = gathered["position"]
+    lower, upper = (F.get(gathered["values"], rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
+    return _between(lower, upper, position)
 
-    It holds the edges ``low`` and ``high``, the ``size`` values strictly ``inside`` them as ``gather`` collects
-    them, and the wanted ``position``, counted from 0 at the first of those.
-    """
-    parts = []
-    for place, (column, fraction) in enumerate(quantiles):
-        value = inside = f"double({sql_name(column)})"
-        position, edges = f"{sql_double(fraction)} * (count({value}) - 1)", "double(null) as low, double(null) as high"
-        if is_bracketed:
-            low, high = f"_low_{place}", f"_high_{place}"
-            inside = f"if({value} <= {low} or {value} >= {high}, null, {value})"
-            position, edges = f"{position} - count_if({value} <= {low})", f"max({low}) as low, max({high}) as high"
-        contents = f"count({inside}) as size, {gather.format(inside)} as inside"
-        parts.append(f"struct({edges}, {position} as position, {contents})")
-    return F.expr(f"array({', '.join(parts)}) as _contents")
-
-
-def _narrower_bracket(contents: Column) -> Column:
-    """The cuts a full step to either side of the wanted position. A null edge is open."""
-    # With fewer values, a step could be too short to cover both values that the quantile lies between.
-    step = F.when(contents["size"] >= 8 * _STEPS, contents["position"] / contents["size"] * _STEPS)
-    nearby = F.when(step < 0, 0).when(step > _STEPS, _STEPS).otherwise(step)
-    low = F.coalesce(F.get(contents["inside"], F.floor(nearby).cast("int") - 1), contents["low"])
-    high = F.coalesce(F.get(contents["inside"], F.ceil(nearby).cast("int") + 1), contents["high"])
-    return F.struct(low.alias("low"), high.alias("high"))
-
-
-def _interpolated(contents: Column) -> Column:
-    """The quantile from sorted contents. A position before or after them falls on copies of that edge."""
-
-    def value_at(place: Column) -> Column:
-        inside = F.get(contents["inside"], place.cast("int"))
-        return F.when(place < 0, contents["low"]).when(place < contents["size"], inside).otherwise(contents["high"])
-
-    position = contents["position"]
-    lower, upper, share = value_at(F.floor(position)), value_at(F.ceil(position)), position - F.floor(position)
+
+def _between(lower: Column, upper: Column, position: Column) -> Column:
+    share = position - F.floor(position)
     return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
+
+
+def _by_counting(rows: DataFrame, wanted: Mapping[str, Quantile], weight: str | None) -> DataFrame:
+    """The ``quantile`` for each numbered ``_group`` and ``place`` in ``wanted``; such a pair is one ``search``."""
+    values = F.expr(f"array({', '.join(f'double({sql_name(column)})' for column, _ in wanted.values())})")
+    copies, value = F.col(weight) if weight else F.lit(1), F.col("value")
+    listed = rows.select("_group", copies.alias("copies"), F.posexplode(values).alias("place", "value"))
+    cells = listed.where(value.isNotNull()).selectExpr(f"_group * {len(wanted)} + place as search", "copies", "value")
+
+    def count_into(buckets: Sequence[Column | str], some: DataFrame) -> DataFrame:
+        figures = [F.sum("copies").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
+        return some.groupBy("search", *buckets).agg(*figures)
+
+    fraction = nested_literal([share for _, share in wanted.values()], "array<double>")
+    place = (F.col("search") % len(wanted)).cast("int")
+    position = fraction[place] * (F.sum("size").over(Window.partitionBy("search")) - 1)
+    on_log_scale = [F.signum(value), F.floor(F.log(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)]
+    counted, settled = count_into(on_log_scale, cells).withColumn("position", position), []
+    low, high = F.col("low"), F.col("high")
+    while True:
+        ranges = materialize(_range_at_position(counted))
+        settled.append(ranges.where(low >= high))
+        pending = Lookup.measure(ranges.where(low < high))
+        if not pending.size:
+            break
+        even_step = F.floor((value - low) / (high - low) * _BUCKETS_PER_RANGE)
+        bucket = F.when(F.col("size") <= IN_MEMORY_VALUES, value).otherwise(even_step)
+        inside = pending.join(cells, ["search"], "inner").where(value.between(low, high))
+        counted = count_into(["position", bucket], inside)
+    group, quantile = F.expr(f"search div {len(wanted)}"), _between(high, low, F.col("position"))
+    return reduce(DataFrame.union, settled).select(group, place, quantile).toDF("_group", "place", "quantile")
+
+
+def _range_at_position(counted: DataFrame) -> DataFrame:
+    """Per search, the bucket that holds the zero-based ``position``, which is then counted from the bucket's start.
+
+    The search is settled if ``low`` is not below ``high``: either the bucket holds copies of one value, or the
+    position lies between two buckets, after the ``high`` of the one and before the ``low`` of the next.
+    """
+    so_far = Window.partitionBy("search").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("before", F.sum("size").over(so_far) - F.col("size"))
+    touched = placed.where("before <= ceil(position) and floor(position) < before + size")
+    figures = ["max(low) as low", "min(high) as high", "sum(size) as size", "max(position - before) as position"]
+    return touched.groupBy("search").agg(*map(F.expr, figures))
+
+
+def _side_by_side(wanted: Mapping[str, Quantile]) -> list[Column]:
+    return [F.expr(f"max(if(place = {place}, quantile, null))").alias(name) for place, name in enumerate(wanted)]

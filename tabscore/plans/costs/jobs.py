@@ -1,5 +1,7 @@
 """Jobs over ``cost_of_living``, which holds 24 prices for each listed place."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tabscore.models.clusters import Clusters
 from tabscore.operators.columns import columns_named, stack, to_cells
 from tabscore.operators.stats import summarise
 from tabscore.plans.costs import prices
+from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import literal_table, read_table
 
@@ -30,7 +33,8 @@ def cost_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce city prices to exact medians per state and per country."""
     costs = read_table(spark, data_dir, "cost_of_living")
     size, areas = costs.count(), {"state": prices.STATE, "country": prices.COUNTRY}
-    return stack({level: prices.listed_area_medians(costs, area, size) for level, area in areas.items()}, "level")
+    medians = concurrently(spark, *[partial(prices.listed_area_medians, costs, area, size) for area in areas.values()])
+    return stack(dict(zip(areas, medians)), "level")
 
 
 def approx_cost_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:

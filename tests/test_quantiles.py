@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabscore.operators import quantiles
-from tabscore.operators.medians import column_medians
-from tabscore.operators.quantiles import Quantile, exact_quantiles
+from tabscore.operators.quantiles import Quantile, column_medians, exact_quantiles
 from tabscore.operators.stats import box_stats, histogram, summarise
 from tests.comparison import assert_rows
 
@@ -35,9 +35,26 @@ def test_any_number_of_narrowing_passes_stays_exact(large, claimed_rows):
     assert_rows(exact_quantiles(large, WANTED, row_count=claimed_rows), expected, tolerance=1e-14)
 
 
-def test_narrowing_leaves_few_values_to_gather(large, monkeypatch):
-    monkeypatch.setattr(quantiles, "_interpolated", lambda contents: contents["size"])
-    assert max(exact_quantiles(large, WANTED).first()) <= large.count() // 128
+def test_no_task_sees_more_than_a_sliver_of_a_large_group(large, monkeypatch):
+    range_at_position, most_buckets = quantiles._range_at_position, []
+
+    def recorded(counted):
+        most_buckets.append(counted.groupBy("search").count().agg(F.max("count")).first()[0])
+        return range_at_position(counted)
+
+    monkeypatch.setattr(quantiles, "_range_at_position", recorded)
+    monkeypatch.setattr(quantiles, "_from_sorted", lambda gathered: F.size(gathered["values"]))
+    most_gathered = max(max(row[1:]) for row in exact_quantiles(large, WANTED, ["g"]).collect())
+    assert most_gathered == 4
+    assert max(most_buckets) <= large.count() // 128
+
+
+def test_counting_copes_with_infinities_and_groups_without_values(table, monkeypatch):
+    monkeypatch.setattr(quantiles, "IN_MEMORY_VALUES", 1)
+    values = {"vast": [1, np.inf, np.inf], "mixed": [-np.inf, 1, 2, np.inf], "none": [None, None], "one": [7]}
+    rows = table("g string, v double", [(name, value) for name in values for value in values[name]])
+    found = exact_quantiles(rows, {"median": Quantile("v")}, ["g"], [F.count("v")])
+    assert_rows(found, [("vast", 3, np.inf), ("mixed", 4, 1.5), ("none", 0, None), ("one", 1, 7)])
 
 
 def test_medians_of_large_columns_are_exact(large):
