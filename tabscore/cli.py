@@ -10,16 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tabscore.plans.contest import jobs as contest
+from tabscore.plans.contest.evaluation import UnknownEntrant
 from tabscore.plans.costs import jobs as costs
 from tabscore.plans.exams import jobs as exams
 from tabscore.plans.gradebooks import jobs as gradebooks
 from tabscore.plans.maps import jobs as maps
 from tabscore.plans.movies import jobs as movies
 from tabscore.plans.salary import feature_jobs, model_jobs, submission_jobs
+from tabscore.plans.salary.saved_models import predict_salaries
 from tabscore.plans.trends import jobs as trends
 from tabscore.plans.uploads import jobs as uploads
 from tabscore.session import build_session
 from tabscore.sources.outputs import Outputs
+from tabscore.sources.tables import PATH_SETTING
 from tabscore.streaming import jobs as streams
 
 _MODULES = [contest, uploads, exams, gradebooks, costs, feature_jobs, model_jobs, submission_jobs]
@@ -43,9 +46,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabscore").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
+    for name, path in options.pop("table"):
+        spark.conf.set(PATH_SETTING.format(name), path)
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except UnknownEntrant as unknown:
+        raise SystemExit(str(unknown)) from None
     if output_dir:
         folder = Outputs(spark, output_dir).publish(f"{job.__name__}.parquet", result.write.parquet)
         result = spark.read.schema(result.schema).parquet(folder)
@@ -55,12 +63,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabscore", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (all_jobs() | {"predict_salaries": predict_salaries}).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument(
+            "--table", type=_named_path, action="append", default=[], metavar="NAME=PATH", help="a table's own path"
+        )
         command.add_argument("--output-dir", help="where to keep the result and the job's other files")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
@@ -70,6 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _named_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not path:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=PATH")
+    return name, path
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter of a simple type as an option; the word ``none`` clears an optional one."""
     kind, *optional = typing.get_args(parameter.annotation) or [parameter.annotation]
@@ -78,7 +96,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     def value(text: str) -> object:
         return None if optional and text == "none" else _CONVERTERS[kind](text)
 
-    if kind is bool:
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, type=value, required=True)
+    elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind in _CONVERTERS:
         command.add_argument(flag, type=value, default=parameter.default, help="default: %(default)s")

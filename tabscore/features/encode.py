@@ -96,7 +96,7 @@ class OneHotEncoder:
         return rows
 
     def with_vector(self, encoded: DataFrame, leading: Sequence[str], name: str = "features") -> DataFrame:
-        """Add an MLlib vector of ``width`` elements: the ``leading`` numbers, then the indicators."""
+        """Add an MLlib vector of ``width`` elements: the ``leading`` numbers, null as 0, then the indicators."""
         if len(leading) != self.first_slot:
             raise ValueError(f"the indicators start after {self.first_slot} numbers, not {len(leading)}")
         sizes = dict(self.categories().groupBy("column_name").count().collect())
@@ -107,7 +107,8 @@ class OneHotEncoder:
             declared = {"ml_attr": {"type": "nominal", "num_vals": sizes[column] + 1}}
             indices[f"_{column}_index"] = index.alias(f"_{column}_index", metadata=declared)
             start += sizes[column]
-        indexed, parts = encoded.select("*", *indices.values()), [f"{index}_vector" for index in indices]
+        indexed = encoded.fillna(0, list(leading)).select("*", *indices.values())
+        parts = [f"{index}_vector" for index in indices]
         if indices:
             indexed = mllib.OneHotEncoder(inputCols=list(indices), outputCols=parts).fit(indexed).transform(indexed)
         assembled = mllib.VectorAssembler(inputCols=[*leading, *parts], outputCol=name).transform(indexed)

@@ -6,12 +6,16 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from tabscore.functions.literals import sql_double, sql_name
 from tabscore.operators.quantiles import column_medians
 
 
 @dataclass(frozen=True)
 class MedianImputer:
-    """Fills nulls with each column's exact training median. A column without training values stays as it is."""
+    """Fills nulls with each column's exact training median, which makes the column one of doubles.
+
+    A column without training values stays as it is.
+    """
 
     medians: dict[str, float]
 
@@ -28,4 +32,8 @@ class MedianImputer:
         return list(self.medians)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.fillna(self.medians) if self.medians else rows
+        filled = {
+            name: f"coalesce({sql_name(name)}, {sql_double(median)}) as {sql_name(name)}"
+            for name, median in self.medians.items()
+        }
+        return rows.selectExpr(*[filled.get(name, sql_name(name)) for name in rows.columns])

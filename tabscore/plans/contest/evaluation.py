@@ -31,7 +31,7 @@ def match_truth(
 ) -> DataFrame:
     """Join predictions to the truth, which has one row per id, naming the values ``predicted`` and ``actual``."""
     actuals = Lookup.measure(truth.select(id_column, F.col(prediction_column).alias("actual")))
-    return actuals.join(predictions.withColumnRenamed(prediction_column, "predicted"), [id_column], how, history)
+    return actuals.join(predictions.withColumn("predicted", F.col(prediction_column)), [id_column], how, history)
 
 
 def entrant_scores(matched: DataFrame, deadline: datetime | None = None) -> DataFrame:

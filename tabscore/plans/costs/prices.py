@@ -9,9 +9,8 @@ from tabscore.features.impute import MedianImputer
 from tabscore.functions.rowwise import row_deviation, row_mean, row_median
 from tabscore.operators.columns import columns_named
 from tabscore.operators.quantiles import exact_quantiles, medians_of, sketched_quantiles
-from tabscore.sources.tables import numbered
+from tabscore.sources.tables import PRICE_PREFIX, numbered
 
-PRICE_PREFIX = "col_"
 COUNTRY, STATE, PLACE = ["country"], ["country", "state"], ["country", "state", "city"]
 COST_TYPES = 8
 COMPONENTS = 5

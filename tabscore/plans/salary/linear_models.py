@@ -18,7 +18,7 @@ from tabscore.models.validation import (
     summarise_folds,
 )
 from tabscore.plans.salary.city_features import BASELINE_BASKETS, SIX_FEATURE_BASKETS, LinearFeatures
-from tabscore.plans.salary.forecast import Forecast, floored
+from tabscore.plans.salary.forecast import Training, floored
 from tabscore.plans.salary.tables import FOLDS, LABEL
 from tabscore.storage import materialize
 
@@ -27,7 +27,7 @@ BASELINE_PENALTIES = {"Linear": 0.0, "Ridge": 1.0}
 
 @dataclass(frozen=True)
 class SixFeatureModel:
-    """Least squares on four cost indices and two role features. It can be saved, and applied to a stream."""
+    """Least squares on four cost indices and two role features."""
 
     features: LinearFeatures
     regression: LinearModel
@@ -41,22 +41,35 @@ class SixFeatureModel:
         return self.features.transform(rows).select("id", floored(self.regression.prediction()))
 
 
-def baseline_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
+@dataclass(frozen=True)
+class BaselineModel:
+    """The candidate of this ``name`` on two cost indices and two role features."""
+
+    features: LinearFeatures
+    regression: LinearModel
+    name: str
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        salary = floored(self.regression.prediction())
+        return self.features.transform(rows).select("id", salary, F.lit(self.name).alias("model"))
+
+
+def train_baseline(train: DataFrame, costs: DataFrame) -> Training:
     """Fit least squares and ridge on four features and 80% of the rows; keep the better one on the rest."""
     features = LinearFeatures.fit(train, costs, BASELINE_BASKETS)
     rows, held_out = _stored_inputs(features, train), is_held_out("id")
     moments = measure_moments(rows.where(~held_out), [*features.names, LABEL])
     candidates = {
-        name: LinearModel.solve(moments, features.names, {LABEL: 1.0}, penalty).prediction()
+        name: LinearModel.solve(moments, features.names, {LABEL: 1.0}, penalty)
         for name, penalty in BASELINE_PENALTIES.items()
     }
-    errors = compare_models(rows.where(held_out), LABEL, candidates)
+    predictions = {name: model.prediction() for name, model in candidates.items()}
+    errors = compare_models(rows.where(held_out), LABEL, predictions)
     best = best_model(errors)
-    predictions = features.transform(test).select("id", floored(candidates[best]), F.lit(best).alias("model"))
-    return Forecast(predictions, {"validation_errors": errors})
+    return Training(BaselineModel(features, candidates[best], best), {"validation_errors": errors})
 
 
-def cross_validated_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
+def train_cross_validated(train: DataFrame, costs: DataFrame) -> Training:
     """Cross-validate the six-feature model and refit it on all rows. All six fits share one pass."""
     features = LinearFeatures.fit(train, costs, SIX_FEATURE_BASKETS)
     rows = _stored_inputs(features, train).withColumn("fold", shuffled_fold("id", FOLDS))
@@ -70,7 +83,7 @@ def cross_validated_forecast(train: DataFrame, test: DataFrame, costs: DataFrame
     fold_models = {number: fit_without(number).prediction() for number in by_fold if len(by_fold) > 1}
     errors = errors_by(rows, ["fold"], F.col(LABEL), out_of_fold(F.col("fold"), fold_models))
     reports = {"fold_errors": summarise_folds(errors, "rmspe"), "coefficients": final.regression.ranking()}
-    return Forecast(final.predict(test), reports)
+    return Training(final, reports)
 
 
 def _stored_inputs(features: LinearFeatures, train: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The salary network on state-cost components and category indicators: fitting, explaining and tuning it."""
 
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_netwo
 from tabscore.models.validation import shuffled_fold, without_each_fold
 from tabscore.operators.ordering import number_rows
 from tabscore.plans.salary.area_features import NETWORK_DESIGN, StateDesign
-from tabscore.plans.salary.forecast import Forecast, floored
+from tabscore.plans.salary.forecast import Training, floored
 from tabscore.plans.salary.tables import CATEGORIES, LABEL
 from tabscore.plans.salary.trials import Trials
 from tabscore.session import concurrently
@@ -27,18 +28,29 @@ RATE_RANGE = (0.0001, 0.0101)
 BATCH_RANGE = (32, 256)
 
 
-def network_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
+@dataclass(frozen=True)
+class StateNetwork:
+    """A network with the design that makes its inputs. It never predicts a negative salary."""
+
+    design: StateDesign
+    network: ReluNetwork
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.design.transform(rows).select("id", floored(self.network.prediction(), lowest=0))
+
+
+def train_state_network(train: DataFrame, costs: DataFrame) -> Training:
     """Fit the 32-32 network on all rows, and beside it the networks for a holdout and five folds."""
     design, trials = concurrently(
         train.sparkSession,
         partial(StateDesign.fit, train, costs, NETWORK_DESIGN),
         partial(Trials, train, is_for_stopping()),
     )
-    rows, candidates = design.transform(trials.rows), {name: (name, NetworkSettings()) for name in trials.targets}
+    rows = materialize(design.transform(trials.rows))
+    candidates = {name: (name, NetworkSettings()) for name in trials.targets}
     networks = fit_networks(rows, design.layout, trials.targets, candidates, COPIES)
-    fitted = {name: network.prediction() for name, network in networks.items()}
-    reports = trials.reports(rows, fitted)
-    return Forecast(design.transform(test).select("id", floored(fitted[Trials.FINAL], lowest=0)), reports)
+    reports = trials.reports(rows, {name: network.prediction() for name, network in networks.items()})
+    return Training(StateNetwork(design, networks[Trials.FINAL]), reports)
 
 
 def input_ranking(train: DataFrame, costs: DataFrame) -> DataFrame:
@@ -68,11 +80,10 @@ def draw_settings(count: int, seed: int) -> list[NetworkSettings]:
 
 
 class SearchOutcome(NamedTuple):
-    """The drawn settings from best to worst, and the best one's network with the design that makes its inputs."""
+    """The drawn settings from best to worst, and the model of the best."""
 
     ranking: list[dict]
-    design: StateDesign
-    network: ReluNetwork
+    model: StateNetwork
 
 
 def random_search(train: DataFrame, costs: DataFrame, drawn: list[NetworkSettings], folds: int) -> SearchOutcome:
@@ -108,7 +119,7 @@ def random_search(train: DataFrame, costs: DataFrame, drawn: list[NetworkSetting
         }
         for position, draw in enumerate(order, start=1)
     ]
-    return SearchOutcome(ranking, design, best)
+    return SearchOutcome(ranking, StateNetwork(design, best))
 
 
 def _design_and_pooled_rows(train: DataFrame, costs: DataFrame, *splits: Column) -> tuple[StateDesign, DataFrame]:

@@ -9,33 +9,43 @@ from pyspark.sql import functions as F
 
 from tabscore.features.encode import OneHotEncoder
 from tabscore.models.examples import Layout
-from tabscore.models.indicator_ridge import fit_indicator_ridge, fit_indicator_ridges
+from tabscore.models.indicator_ridge import IndicatorRidge, fit_indicator_ridge, fit_indicator_ridges
 from tabscore.models.pooling import COPIES, pool_rows, pooled_errors
 from tabscore.models.validation import average, ordered_fold, out_of_fold, summarise_folds, without_each_fold
 from tabscore.plans.salary.area_features import RIDGE_DESIGN, StateDesign
-from tabscore.plans.salary.forecast import Forecast
+from tabscore.plans.salary.forecast import Training
 from tabscore.plans.salary.tables import CATEGORIES, LABEL
 from tabscore.plans.salary.trials import Trials
 from tabscore.session import concurrently
+from tabscore.storage import materialize
 
 
-def state_ridge_forecast(train: DataFrame, test: DataFrame, costs: DataFrame) -> Forecast:
-    """Fit ridge on components of state costs and category indicators, and check it on a holdout and by folds."""
+@dataclass(frozen=True)
+class StateRidge:
+    """Ridge regression on components of state costs and category indicators. Its predictions have no floor."""
+
+    design: StateDesign
+    ridge: IndicatorRidge
+
+    @classmethod
+    def fit(cls, train: DataFrame, costs: DataFrame) -> Self:
+        design = StateDesign.fit(train, costs, RIDGE_DESIGN)
+        rows = design.transform(pool_rows(train, CATEGORIES, LABEL))
+        return cls(design, fit_indicator_ridge(rows, design.layout, LABEL, COPIES))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.design.transform(rows).select("id", self.ridge.prediction().alias(LABEL))
+
+
+def train_state_ridge(train: DataFrame, costs: DataFrame) -> Training:
+    """Fit a ``StateRidge`` on all rows, and in the same pass the models for a holdout and five folds."""
     design, trials = concurrently(
         train.sparkSession, partial(StateDesign.fit, train, costs, RIDGE_DESIGN), partial(Trials, train)
     )
-    rows = design.transform(trials.rows)
+    rows = materialize(design.transform(trials.rows))
     models = fit_indicator_ridges(rows, design.layout, trials.targets, COPIES)
-    fitted = {name: model.prediction() for name, model in models.items()}
-    reports = trials.reports(rows, fitted)
-    return Forecast(design.transform(test).select("id", fitted[Trials.FINAL].alias(LABEL)), reports)
-
-
-def state_ridge_predictions(train: DataFrame, test: DataFrame, costs: DataFrame) -> DataFrame:
-    """The predictions of ``state_ridge_forecast``, without its checks."""
-    design = StateDesign.fit(train, costs, RIDGE_DESIGN)
-    model = fit_indicator_ridge(design.transform(pool_rows(train, CATEGORIES, LABEL)), design.layout, LABEL, COPIES)
-    return design.transform(test).select("id", model.prediction().alias(LABEL))
+    reports = trials.reports(rows, {name: model.prediction() for name, model in models.items()})
+    return Training(StateRidge(design, models[Trials.FINAL]), reports)
 
 
 def category_effects(train: DataFrame) -> DataFrame:

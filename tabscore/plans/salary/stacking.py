@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.models.linear import LinearModel
@@ -15,7 +15,7 @@ from tabscore.models.trees import BoostSettings, TreeEnsemble, fit_boosted
 from tabscore.models.validation import average, out_of_fold, shuffled_fold, without_each_fold
 from tabscore.operators.lookups import Lookup
 from tabscore.plans.salary.area_features import StackDesign
-from tabscore.plans.salary.forecast import Forecast
+from tabscore.plans.salary.forecast import Training
 from tabscore.plans.salary.tables import CATEGORIES, FOLDS, LABEL
 from tabscore.session import concurrently
 from tabscore.storage import materialize
@@ -36,6 +36,8 @@ class FoldModels:
     @classmethod
     def fit(cls, pooled: DataFrame, design: StackDesign, folds: int) -> Self:
         """Fit on rows pooled by country, state, role and ``fold``, which is all that the inputs depend on."""
+        if pooled.select("fold").distinct().count() < 2:
+            raise ValueError("there are too few rows to cross-validate")
         examples = materialize(design.vectors(pooled))
         targets = without_each_fold(LABEL, F.col("fold"), folds)
         candidates = {number: (number, NetworkSettings()) for number in targets}
@@ -54,23 +56,34 @@ class FoldModels:
         networks = [network.prediction().alias(f"network_{number}") for number, network in self.networks.items()]
         return Lookup.store(profiles.select(*CATEGORIES, *[f"tree_{number}" for number in self.trees], *networks))
 
+    def predictions(self) -> dict[str, dict[int, Column]]:
+        """The columns of ``lookup`` by fold, under the names ``tree_prediction`` and ``network_prediction``."""
+        return {f"{base}_prediction": {number: F.col(f"{base}_{number}") for number in self.trees} for base in _BASES}
 
-def stacked_forecast(train: DataFrame, test: DataFrame, costs: DataFrame, macro: DataFrame) -> Forecast:
-    """Weigh the two kinds of model by how they do on rows they never saw; test rows take the mean over the folds."""
-    pooled = pool_rows(train, [*CATEGORIES, shuffled_fold("id", FOLDS).alias("fold"), is_for_stopping()], LABEL)
-    models = FoldModels.fit(pooled, StackDesign.fit(train, costs, macro), FOLDS)
-    lookup = models.lookup(pooled.select(*CATEGORIES).unionByName(test.select(*CATEGORIES)))
-    by_fold = {f"{base}_prediction": {number: F.col(f"{base}_{number}") for number in models.trees} for base in _BASES}
 
-    unseen = {name: out_of_fold(F.col("fold"), predictions) for name, predictions in by_fold.items()}
-    moments = measure_moments(lookup.attach(pooled, CATEGORIES).withColumns(unseen), [*unseen, LABEL], COPIES)
-    blend = LinearModel.solve(moments, list(unseen), {LABEL: 1.0}, STACKING_PENALTY, standardise=False)
+@dataclass(frozen=True)
+class StackedModel:
+    """A linear ``blend`` of the trees' and the networks' predictions, each averaged over the folds."""
+
+    bases: FoldModels
+    blend: LinearModel
 
-    means = {name: average(list(predictions.values())) for name, predictions in by_fold.items()}
-    averaged = lookup.attach(test, CATEGORIES).withColumns(means)
-    predictions = averaged.select("id", *means, blend.prediction().alias(LABEL))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        means = {name: average(list(by_fold.values())) for name, by_fold in self.bases.predictions().items()}
+        averaged = self.bases.lookup(rows).attach(rows, CATEGORIES).withColumns(means)
+        return averaged.select("id", *means, self.blend.prediction().alias(LABEL))
+
+
+def train_stack(train: DataFrame, costs: DataFrame, macro: DataFrame) -> Training:
+    """Weigh the two kinds of model by how they do on rows that they never saw."""
+    pooled = pool_rows(train, [*CATEGORIES, shuffled_fold("id", FOLDS).alias("fold"), is_for_stopping()], LABEL)
+    bases = FoldModels.fit(pooled, StackDesign.fit(train, costs, macro), FOLDS)
+    unseen = {name: out_of_fold(F.col("fold"), by_fold) for name, by_fold in bases.predictions().items()}
+    predicted = bases.lookup(pooled).attach(pooled, CATEGORIES).withColumns(unseen)
+    moments = measure_moments(predicted, [*unseen, LABEL], COPIES)
+    blend = LinearModel.solve(moments, list(unseen), {LABEL: 1.0}, STACKING_PENALTY, standardise=False)
     weights = [{"input": name, "weight": weight} for name, weight in blend.coefficients.items()]
-    return Forecast(predictions, {"stacking_weights": weights})
+    return Training(StackedModel(bases, blend), {"stacking_weights": weights})
 
 
 def _trees_without(examples: DataFrame, fold: int) -> TreeEnsemble:

@@ -38,9 +38,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_endi
     return (reader.option("lineSep", line_ending) if line_ending else reader).csv(path)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns that the header names, in any order and letter case; ignore all others."""
-    declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
-    header = spark.read.options(**_DIALECT, multiLine=True).csv(path).schema
-    rows = read_csv(spark, path, StructType([declared.get(field.name.lower(), field) for field in header]))
-    return rows.select(*[field.name for field in declared.values() if field.name in rows.columns])
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns

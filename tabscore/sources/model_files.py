@@ -1,15 +1,17 @@
-"""Saving fitted transforms and models: their numbers as JSON, their lookup tables as Parquet.
+"""Saving fitted transforms and models: their numbers as JSON, their lookup tables as Parquet, their trees by MLlib.
 
-A fitted object is a dataclass whose fields are plain values, lists, named tuples, dicts with text keys, DataFrames
-or other such dataclasses. Loading is led by the declared field types and never runs code from the files.
+A fitted object is a dataclass whose fields are plain values, lists, named tuples, dicts, DataFrames, MLlib tree
+models or other such dataclasses. Loading is led by the declared field types and never runs code from the files.
 """
 
 import dataclasses
 import json
 import typing
+from collections.abc import Sequence
 from functools import partial
 from typing import Any, TypeVar
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,31 +27,46 @@ def save_model(spark: SparkSession, model: Any, folder: str) -> None:
     writes = []
 
     def describe(value: Any) -> Any:
+        part = f"part-{len(writes)}"
         if isinstance(value, DataFrame):
-            name = f"lookup-{len(writes)}"
-            writes.append(partial(value.write.parquet, f"{folder}/{name}"))
-            return {"table": name, "schema": value.schema.jsonValue()}
+            writes.append(partial(value.write.parquet, f"{folder}/{part}"))
+            return {"part": part, "schema": value.schema.jsonValue()}
+        if isinstance(value, MLWritable):
+            writes.append(partial(value.save, f"{folder}/{part}"))
+            return {"part": part, "kind": type(value).__name__}
         return {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
 
-    manifest = json.dumps(model, default=describe, indent=1)
+    manifest = json.dumps({"kind": type(model).__name__, "fields": model}, default=describe, indent=1)
     concurrently(spark, *writes)
     write_text(spark, f"{folder}/{_MANIFEST}", manifest)
 
 
 def load_model(spark: SparkSession, kind: type[Fitted], folder: str) -> Fitted:
-    """Read back a fitted object of the class ``kind``."""
+    """Read back a fitted object of the class ``kind``, or of any class in a union such as ``A | B``."""
 
     def restore(declared: Any, value: Any) -> Any:
+        container, arguments = typing.get_origin(declared), typing.get_args(declared)
         if declared is DataFrame:
-            reader = spark.read.schema(StructType.fromJson(value["schema"]))
-            return reader.parquet(f"{folder}/{value['table']}")
+            return spark.read.schema(StructType.fromJson(value["schema"])).parquet(f"{folder}/{value['part']}")
         if dataclasses.is_dataclass(declared):
             types = typing.get_type_hints(declared)
             return declared(**{name: restore(types[name], item) for name, item in value.items()})
         if hasattr(declared, "_fields"):
             return declared(*value)
-        if typing.get_origin(declared) is dict:
-            return {name: restore(typing.get_args(declared)[1], item) for name, item in value.items()}
+        if container is dict:
+            return {arguments[0](key): restore(arguments[1], item) for key, item in value.items()}
+        if container is Sequence:
+            return [restore(arguments[0], item) for item in value]
+        if isinstance(value, dict):
+            return _class_named(value["kind"], declared).load(f"{folder}/{value['part']}")
         return value
 
-    return restore(kind, json.loads(read_text(spark, f"{folder}/{_MANIFEST}")))
+    manifest = json.loads(read_text(spark, f"{folder}/{_MANIFEST}"))
+    return restore(_class_named(manifest["kind"], kind), manifest["fields"])
+
+
+def _class_named(name: str, declared: Any) -> type:
+    allowed = {option.__name__: option for option in typing.get_args(declared) or [declared]}
+    if name not in allowed:
+        raise ValueError(f"the saved model is a {name}, not a {' or '.join(allowed)}")
+    return allowed[name]

@@ -1,7 +1,8 @@
 """The input tables and their declared schemas.
 
 A data folder holds each table as ``NAME.parquet`` or as headed ``NAME.csv``; either may be a file or a folder.
-``uploads`` and ``map_files`` may also be plain folders of the raw files.
+``uploads`` and ``map_files`` may also be plain folders of the raw files. The session setting
+``spark.tabscore.table.NAME`` gives the path of a table that lies elsewhere or under another name.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,12 +10,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabscore.functions.literals import nested_literal
-from tabscore.sources.csv_files import read_csv_by_name
+from tabscore.sources.csv_files import csv_header, read_csv
 from tabscore.sources.files import exists
 from tabscore.sources.raw_files import read_map_folder, read_upload_folder
 
+PATH_SETTING = "spark.tabscore.table.{}"
+PRICE_PREFIX = "col_"
+
 
 def numbered(prefix: str, *numbers: int) -> list[str]:
     """Column names such as ``col_1`` and ``col_2``."""
@@ -34,7 +39,7 @@ SCHEMAS = {
     "salary_train": f"id bigint, {_PLACE}, role string, salary_average double",
     "salary_test": f"id bigint, {_PLACE}, role string",
     "salary_truth": "id bigint, salary_average double",
-    "cost_of_living": f"cost_id bigint, {_PLACE}, " + _doubles(*numbered("col_", *range(1, 25))),
+    "cost_of_living": f"cost_id bigint, {_PLACE}, " + _doubles(*numbered(PRICE_PREFIX, *range(1, 25))),
     "country_macro": "country string, gdp_ppp double, tech_score double",
     "check_outputs": (
         "student_id string, question string, test_id bigint, votes array<string>, "
@@ -62,6 +67,8 @@ _RAW_READERS = {"uploads": read_upload_folder, "map_files": read_map_folder}
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies, preferring Parquet."""
+    if elsewhere := spark.conf.get(PATH_SETTING.format(name), None):
+        return elsewhere.rstrip("/")
     paths = [f"{data_dir}/{name}{ending}" for ending in (".parquet", ".csv", *([""] if name in _RAW_READERS else []))]
     return next((path for path in paths if exists(spark, path)), paths[0])
 
@@ -71,15 +78,41 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. A table without one must be Parquet."""
+    """Read a table with its declared types. A table without a declared schema must be Parquet.
+
+    Columns are found by name, in any order and letter case; undeclared ones are ignored, unless they are further
+    prices. A declared column that the files lack is left out, so that a job that needs it fails by its name
+    instead of computing with nulls.
+    """
     path = table_path(spark, data_dir, name)
     if name not in SCHEMAS:
         return spark.read.parquet(path)
-    if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_csv_by_name(spark, path, SCHEMAS[name]) if path.endswith(".csv") else _RAW_READERS[name](spark, path)
+    if path.endswith(".csv"):
+        return _read_csv_table(spark, path, name)
+    if name in _RAW_READERS and not path.endswith(".parquet"):
+        return _RAW_READERS[name](spark, path)
+    fields = _declared_fields(name, spark.read.parquet(path).columns)
+    return spark.read.schema(StructType(list(fields.values()))).parquet(path)
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as fitted weights, as a table that needs no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(F.inline(nested_literal(list(records), f"array<struct<{schema}>>")))
+
+
+def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Other tools write a missing number as NaN as well as a blank, so both are read as null."""
+    header = csv_header(spark, path)
+    fields = _declared_fields(name, header)
+    in_file = StructType([fields.get(column.lower(), StructField(column, StringType())) for column in header])
+    doubles = [column for column, field in fields.items() if field.dataType == DoubleType()]
+    rows = read_csv(spark, path, in_file).select(*fields)
+    return rows.withColumns({column: F.nanvl(column, F.lit(None)) for column in doubles})
+
+
+def _declared_fields(name: str, stored: Sequence[str]) -> dict[str, StructField]:
+    """The fields of a table that are among the ``stored`` columns, in their declared order."""
+    present = [column.lower() for column in stored]
+    fields = {field.name: field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in present}
+    prices = [column for column in present if name == "cost_of_living" and column.startswith(PRICE_PREFIX)]
+    return fields | {column: StructField(column, DoubleType()) for column in prices}

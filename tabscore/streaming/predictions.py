@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabscore.plans.salary.linear_models import SixFeatureModel
+from tabscore.plans.salary.forecast import SAVED_MODEL, SalaryModel
+from tabscore.plans.salary.saved_models import load_salary_model
 from tabscore.sources.outputs import Outputs
 
 
@@ -15,11 +16,11 @@ class LivePredictions:
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
 
-    def writer(self, rows: DataFrame, fit: Callable[[], SixFeatureModel]) -> DataStreamWriter:
-        """``fit`` is called only if the folder holds no model yet."""
-        if not self.outputs.has("model"):
-            self.outputs.write_model("model", fit())
-        predictions = self.outputs.read_model("model", SixFeatureModel).predict(rows)
+    def writer(self, rows: DataFrame, fit: Callable[[], SalaryModel]) -> DataStreamWriter:
+        """``fit`` is called only if the folder holds no model yet. Any model but the stacked one can be streamed."""
+        if not self.outputs.has(SAVED_MODEL):
+            self.outputs.write_model(SAVED_MODEL, fit())
+        predictions = load_salary_model(self.outputs.spark, self.outputs.folder).predict(rows)
         return predictions.writeStream.format("parquet").options(
             path=self.outputs.path("predictions"), checkpointLocation=self.outputs.path("predictions_progress")
         )

@@ -2,11 +2,14 @@ import pytest
 
 from tabscore import cli
 from tabscore.sources.outputs import Outputs
+from tabscore.sources.tables import PATH_SETTING
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    yield
+    spark.conf.unset(PATH_SETTING.format("salary_test"))
 
 
 def test_a_job_takes_its_parameters_as_options(spark, small_data, output_dir, capsys):
@@ -17,6 +20,19 @@ def test_a_job_takes_its_parameters_as_options(spark, small_data, output_dir, ca
     assert {row.is_late for row in stored.collect()} == {False}
 
 
+def test_a_saved_model_predicts_a_file_that_lies_elsewhere(small_data, output_dir, tmp_path, capsys):
+    (tmp_path / "new rows.csv").write_text("ID,country,state,city,role\n987654321,,,,accountant\n")
+    cli.main(["salary_baseline_job", small_data, "--output-dir", output_dir])
+    elsewhere = f"salary_test={tmp_path}/new rows.csv"
+    cli.main(["predict_salaries", small_data, "--model-dir", output_dir, "--table", elsewhere])
+    assert "987654321" in capsys.readouterr().out
+
+
+def test_an_unknown_entrant_is_named(small_data):
+    with pytest.raises(SystemExit, match="'nobody' is not among"):
+        cli.main(["competition_dashboard", small_data, "--student-id", "nobody"])
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -35,6 +35,17 @@ def test_imputer(table, reloaded):
     assert_rows(imputer.transform(table("a double, b double", [(None, None), (9, 9)])), [(2.5, None), (9, 9)])
 
 
+def test_the_median_of_whole_numbers_is_not_truncated(table):
+    rows = table("a int", [(1,), (4,), (None,)])
+    assert_rows(MedianImputer.fit(rows, ["a"]).transform(rows), [(1,), (4,), (2.5,)])
+
+
+def test_a_model_is_not_loaded_as_another_kind(spark, output_dir):
+    Outputs(spark, output_dir).write_model("model", MedianImputer({"a": 1.0}))
+    with pytest.raises(ValueError, match="MedianImputer, not a Standardizer"):
+        Outputs(spark, output_dir).read_model("model", Standardizer)
+
+
 def test_standardizer_divides_a_constant_column_by_one(table, reloaded):
     scaling = reloaded(Standardizer.fit(table("a double, b double", [(1, 0.1), (3, 0.1), (None, 0.1)]), ["a", "b"]))
     scaled = scaling.transform(table("a double, b double", [(1, 0.1), (5, 2.1), (None, None)]))
@@ -64,6 +75,12 @@ def test_indicator_slots_follow_code_points_with_null_last(table, reloaded):
     assert [row.features.toArray().tolist() for row in encoded] == expected
 
 
+def test_a_missing_number_is_zero_in_the_vector(table):
+    rows = table("n double, u string", [(None, "a")])
+    encoder = OneHotEncoder.fit(rows, ["u"], first_slot=1)
+    assert encoder.with_vector(encoder.transform(rows), ["n"]).first().features.toArray().tolist() == [0, 1]
+
+
 def test_cost_components_agree_with_numpy(spark, medium_data, output_dir):
     prices = filled_prices(medium_data)
     expected = (prices - prices.mean()) @ plain.principal_axes(prices, 5)

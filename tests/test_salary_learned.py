@@ -8,36 +8,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabscore.models.pooling import pool_rows
-from tabscore.models.relu_network import ReluNetwork, is_for_stopping
+from tabscore.models.relu_network import is_for_stopping
+from tabscore.models.trees import BoostSettings, fit_boosted
 from tabscore.models.validation import shuffled_fold
 from tabscore.plans.salary import model_jobs, submission_jobs
-from tabscore.plans.salary.area_features import StackDesign, StateDesign
+from tabscore.plans.salary.area_features import StackDesign
 from tabscore.plans.salary.feature_jobs import engineered_features
+from tabscore.plans.salary.saved_models import load_salary_model, predict_salaries
 from tabscore.plans.salary.stacking import FoldModels
 from tabscore.plans.salary.tables import SalaryTables
+from tabscore.plans.salary.teachers import Teachers
 from tabscore.session import concurrently
-from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
+from tabscore.streaming.jobs import stream_salary_predictions
 from tests import plain_models as plain
-from tests.comparison import delivered
+from tests.comparison import assert_rows, delivered
 from tests.plain_models import CATEGORIES, LABEL, PLACE
 
 RETURNING = [
-    model_jobs.random_forest_salaries,
-    model_jobs.boosted_tree_salaries,
     model_jobs.tree_feature_importance,
     model_jobs.network_feature_importance,
     model_jobs.compare_salary_models,
 ]
-DELIVERING = [
+PREDICTING = [
+    model_jobs.random_forest_salaries,
+    model_jobs.boosted_tree_salaries,
     model_jobs.boosted_early_stopping,
-    model_jobs.teacher_features,
-    model_jobs.network_random_search,
+    submission_jobs.salary_baseline_job,
+    submission_jobs.salary_cv_linear_job,
+    submission_jobs.salary_pca_ridge_job,
     submission_jobs.salary_pca_network_job,
     submission_jobs.salary_distilled_linear_job,
     submission_jobs.salary_distilled_network_job,
     submission_jobs.salary_stacked_job,
 ]
+DELIVERING = [*PREDICTING, model_jobs.teacher_features, model_jobs.network_random_search]
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +85,30 @@ def test_predictions_halve_the_error_of_the_mean(results, medium_data, job, colu
         assert plain.error_relative_to_the_mean(medium_data, predictions, column) < 0.5
 
 
+@pytest.mark.parametrize("job", PREDICTING, ids=lambda job: job.__name__)
+def test_a_saved_model_predicts_the_same_without_training_tables(spark, results, folders, medium_data, tmp_path, job):
+    plain.read(medium_data, "salary_test").to_parquet(tmp_path / "salary_test.parquet")
+    again = predict_salaries(spark, str(tmp_path), folders[job])
+    assert_rows(again, results[job][again.columns].itertuples(index=False))
+
+
+@pytest.mark.parametrize("job", [submission_jobs.salary_pca_ridge_job, submission_jobs.salary_distilled_network_job])
+def test_a_stream_takes_over_the_model_in_its_folder(spark, results, folders, medium_data, job):
+    streamed = stream_salary_predictions(spark, medium_data, folders[job])
+    assert_rows(streamed, results[job][streamed.columns].itertuples(index=False))
+
+
+def test_lessons_by_fold_come_from_teachers_that_never_saw_the_row(spark):
+    def fit(rows) -> Teachers:
+        return Teachers({"stump": fit_boosted(rows, ["fold"], LABEL, BoostSettings(trees=1))}, {"fold": 1.0})
+
+    rows = spark.range(100).withColumn("fold", shuffled_fold("id", 2)).withColumn(LABEL, 1000.0 * F.col("fold"))
+    for folds, expected in [(None, [(1, 1000), (2, 2000)]), (2, [(1, 2000), (2, 1000)])]:
+        lessons = fit(rows).lessons(rows, fit, folds)
+        assert lessons.count() == 100
+        assert_rows(lessons.select("fold", "teacher_mean").distinct(), expected)
+
+
 def test_early_stopping_stops_early(results, folders):
     found = results[model_jobs.boosted_early_stopping]
     np.testing.assert_allclose(found[LABEL], (found.deep_prediction + found.small_prediction) / 2)
@@ -150,9 +179,7 @@ def test_the_search_saves_a_usable_refit_of_its_best_draw(spark, results, folder
     found = results[model_jobs.network_random_search].sort_values("position")
     assert len(found) == 20 and found.mean_mse.is_monotonic_increasing
     assert found.is_best.tolist() == found.refit_rmse.notna().tolist() == [True] + [False] * 19
-    outputs = Outputs(spark, folders[model_jobs.network_random_search])
-    design, network = outputs.read_model("design", StateDesign), outputs.read_model("network", ReluNetwork)
-    assert "-".join(map(str, network.sizes[1:-1])) == found.hidden_layers.iloc[0]
-    inputs = design.transform(read_table(spark, medium_data, "salary_test"))
-    predictions = inputs.select("id", network.prediction().alias(LABEL))
+    model = load_salary_model(spark, folders[model_jobs.network_random_search])
+    assert "-".join(map(str, model.network.sizes[1:-1])) == found.hidden_layers.iloc[0]
+    predictions = model.predict(read_table(spark, medium_data, "salary_test"))
     assert plain.error_relative_to_the_mean(medium_data, predictions.toPandas()) < 0.5

@@ -2,8 +2,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tabscore import storage
+from tabscore.plans.contest.jobs import score_submissions
 from tabscore.plans.maps.jobs import airport_state_centroids
 from tabscore.plans.salary.feature_jobs import salary_csv_round_trip
 from tabscore.sources.files import Versions
@@ -39,6 +41,20 @@ def test_csv_columns_are_found_by_name(spark, tmp_path, text):
     assert_rows(read_table(spark, str(tmp_path), "salary_truth"), [(1, 10.5), (2, None)])
 
 
+def test_nan_in_csv_is_a_missing_number_and_further_prices_are_found(spark, tmp_path):
+    (tmp_path / "cost_of_living.csv").write_text("col_55,city,note,col_1\n7,NaN,x,NaN\n")
+    costs = read_table(spark, str(tmp_path), "cost_of_living")
+    assert costs.first().asDict() == {"city": "NaN", "col_1": None, "col_55": 7}
+
+
+def test_a_misnamed_parquet_column_is_not_taken_for_nulls(spark, data_folder):
+    folder = data_folder(salary_truth=[(1, 10)])
+    spark.sql("select 'ann' as student_id, 1L as ID, 9D as salary").write.parquet(f"{folder}/submissions.parquet")
+    assert_rows(read_table(spark, folder, "submissions"), [("ann", 1)])
+    with pytest.raises(AnalysisException, match="salary_average"):
+        score_submissions(spark, folder)
+
+
 def test_uploads_and_maps_may_be_folders_of_raw_files(spark, tmp_path):
     files = {
         "uploads/room 1/ann-LR.csv": "ID,salary_average\r\n1,5\r\n",
