@@ -10,9 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from tabscore.functions.literals import nested_literal
+from tabscore.functions.literals import nested_literal, sql_name
 from tabscore.sources.csv_files import csv_header, read_csv
 from tabscore.sources.files import exists
 from tabscore.sources.raw_files import read_map_folder, read_upload_folder
@@ -91,8 +91,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return _read_csv_table(spark, path, name)
     if name in _RAW_READERS and not path.endswith(".parquet"):
         return _RAW_READERS[name](spark, path)
-    fields = _declared_fields(name, spark.read.parquet(path).columns)
-    return spark.read.schema(StructType(list(fields.values()))).parquet(path)
+    return _read_parquet_table(spark, path, name)
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -100,6 +99,17 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sch
     return spark.range(1, numPartitions=1).select(F.inline(nested_literal(list(records), f"array<struct<{schema}>>")))
 
 
+def _read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Other tools store whole numbers with gaps as doubles, which are cast, and times without a zone, which are UTC."""
+    rows = spark.read.parquet(path)
+    zoneless = {field.name.lower() for field in rows.schema if field.dataType == TimestampNTZType()}
+    columns = []
+    for column, field in _declared_fields(name, rows.columns).items():
+        value = f"{sql_name(column)} || 'Z'" if column in zoneless else sql_name(column)
+        columns.append(f"cast({value} as {field.dataType.simpleString()}) as {sql_name(column)}")
+    return rows.selectExpr(*columns)
+
+
 def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Other tools write a missing number as NaN as well as a blank, so both are read as null."""
     header = csv_header(spark, path)

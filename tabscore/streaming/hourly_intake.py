@@ -12,17 +12,20 @@ from tabscore.operators.columns import stack
 from tabscore.sources.files import Versions
 from tabscore.sources.stored_tables import read_parts
 
-# The time is stored as a number because Spark's default Parquet timestamps have no statistics to skip files by.
-_ROWS = "student_id string, id bigint, salary_average double, micros bigint"
-_COUNTS = "hour_start timestamp, predictions bigint, missing_predictions bigint, after_deadline bigint"
+# Times are stored as numbers because Spark's default Parquet timestamps have no statistics to skip files by.
+_ROWS = "student_id string, id bigint, salary_average double, micros bigint, hour bigint"
+_FIGURES = ["predictions", "missing_predictions", "after_deadline"]
+_LEDGER = "hour bigint, version string, " + ", ".join(f"{name} bigint" for name in _FIGURES)
+_MOST_LISTED_HOURS = 1000
 
 
 class HourlyIntake:
     """Distinct submissions per UTC hour.
 
     With no limit on lateness, every row ever seen must be remembered. That would outgrow a state store, so the
-    rows are kept in Parquet, of which a batch reads only its own span of time. A batch publishes its new rows
-    and the updated counts as one version; if it is repeated, none of its rows is new.
+    rows are kept in Parquet. A ledger holds the counts that each batch added to each hour, and so also tells a
+    new batch which earlier ones share an hour with it; it reads no others. A batch publishes its new rows and
+    the extended ledger as one version. If it is repeated, none of its rows is new.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deadline: datetime | None):
@@ -34,36 +37,45 @@ class HourlyIntake:
         return writer.foreachBatch(lambda batch, _: self.apply(batch))
 
     def apply(self, batch: DataFrame) -> None:
-        salary, micros = finite(F.col("salary_average")).alias("salary_average"), F.unix_micros("submitted_at")
-        rows = batch.where("submitted_at is not null").select("student_id", "id", salary, micros.alias("micros"))
+        time = F.col("submitted_at")
+        rows = batch.where(time.isNotNull()).select(
+            "student_id",
+            "id",
+            finite(F.col("salary_average")).alias("salary_average"),
+            F.unix_micros(time).alias("micros"),
+            F.unix_micros(utc_hour(time)).alias("hour"),
+        )
+        ledger = self._ledger()
 
         def write(folder: str) -> None:
-            self._unseen(rows).write.parquet(f"{folder}/rows")
-            added = self._as_counts(read_parts(self.spark, _ROWS, [f"{folder}/rows"]))
-            totals = [F.sum(name).alias(name) for name in added.drop("hour_start").columns]
-            self.read().unionByName(added).groupBy("hour_start").agg(*totals).write.parquet(f"{folder}/counts")
+            # One grouping drops both the repeats within the batch and the rows that earlier batches held.
+            both = stack({False: rows, True: self._earlier_rows(ledger, rows)}, "was_seen")
+            distinct = both.groupBy(*rows.columns).agg(F.bool_or("was_seen").alias("was_seen"))
+            distinct.where("not was_seen").drop("was_seen").write.parquet(f"{folder}/rows")
+            added = self._counts(read_parts(self.spark, _ROWS, [f"{folder}/rows"]))
+            entries = ledger.unionByName(added.withColumn("version", F.lit(folder.rpartition("/")[2])))
+            entries.hint("rebalance").write.parquet(f"{folder}/ledger")
 
         self._versions.publish(write)
 
     def read(self) -> DataFrame:
+        hours = self._ledger().groupBy(F.timestamp_micros("hour").alias("hour_start"))
+        return hours.agg(*[F.sum(name).alias(name) for name in _FIGURES])
+
+    def _ledger(self) -> DataFrame:
         folder = self._versions.newest()
-        return read_parts(self.spark, _COUNTS, [f"{folder}/counts"] if folder else [])
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that no earlier batch held. One grouping drops both kinds of repeat."""
-        parts = [f"{folder}/rows" for folder in self._versions.complete()]
-        if not parts:
-            return rows.distinct()
-        first, last = rows.agg(F.min("micros"), F.max("micros")).first()
-        seen = read_parts(self.spark, _ROWS, parts).where(F.col("micros").between(F.lit(first), F.lit(last)))
-        grouped = stack({False: rows, True: seen}, "was_seen").groupBy(*rows.columns)
-        return grouped.agg(F.bool_or("was_seen").alias("was_seen")).where("not was_seen").drop("was_seen")
-
-    def _as_counts(self, rows: DataFrame) -> DataFrame:
-        time = F.timestamp_micros("micros")
-        return rows.select(
-            utc_hour(time).alias("hour_start"),
-            F.lit(1).alias("predictions"),
-            F.isnull("salary_average").cast("int").alias("missing_predictions"),
-            is_after(time, self.deadline).cast("int").alias("after_deadline"),
-        )
+        return read_parts(self.spark, _LEDGER, [f"{folder}/ledger"] if folder else [])
+
+    def _earlier_rows(self, ledger: DataFrame, rows: DataFrame) -> DataFrame:
+        """The stored rows of the hours that ``rows`` touch."""
+        if self._versions.newest() is None:
+            return rows.limit(0)
+        shared = ledger.join(rows.select("hour").distinct(), "hour")
+        versions, hours = shared.agg(F.collect_set("version"), F.collect_set("hour")).first()
+        stored = read_parts(self.spark, _ROWS, [f"{self._versions.root}/{version}/rows" for version in versions])
+        return stored.where(F.col("hour").isin(hours)) if len(hours) <= _MOST_LISTED_HOURS else stored
+
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        is_late = is_after(F.timestamp_micros("micros"), self.deadline)
+        counts = rows.groupBy("hour").agg(F.count("*"), F.count_if(F.isnull("salary_average")), F.count_if(is_late))
+        return counts.toDF("hour", *_FIGURES)

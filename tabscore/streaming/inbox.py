@@ -20,15 +20,15 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 def replay_table(outputs: Outputs, data_dir: str, table: str, batches: int) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for backfills and trial runs.
 
-    A Parquet folder with enough files is read where it lies. Any other table is first copied, in its stored
-    order, to an inbox in the output folder. That happens once, so that a restart finds the same files.
+    A Parquet folder with enough files of the declared types is read where it lies. Any other table is first copied,
+    in its stored order, to an inbox in the output folder. That happens once, so that a restart finds the same files.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
     spark, inbox, folder = outputs.spark, f"inbox_{table}", table_path(outputs.spark, data_dir, table)
     rows = read_table(spark, data_dir, table)
     can_stay = folder.endswith(".parquet") and len(rows.inputFiles()) >= max(batches**2, 2)
-    if not can_stay and not outputs.has(inbox):
+    if not (can_stay and spark.read.parquet(folder).dtypes == rows.dtypes) and not outputs.has(inbox):
         files = batches * task_count(spark, total_bytes(spark, folder) // batches, *_INBOX_FILE_BYTES)
         outputs.publish(inbox, rows.write.option("maxRecordsPerFile", -(-rows.count() // files)).parquet)
     if outputs.has(inbox):

@@ -1,6 +1,8 @@
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -47,6 +49,15 @@ def test_nan_in_csv_is_a_missing_number_and_further_prices_are_found(spark, tmp_
     assert costs.first().asDict() == {"city": "NaN", "col_1": None, "col_55": 7}
 
 
+def test_parquet_written_by_pandas_takes_the_declared_types(spark, tmp_path):
+    noon = datetime(2025, 3, 1, 12, 0, 0, 1, tzinfo=UTC)
+    frame = pd.DataFrame({"student_id": "ann", "id": [1, None], "submitted_at": [noon.replace(tzinfo=None), None]})
+    frame.to_parquet(tmp_path / "submissions.parquet", coerce_timestamps="us")
+    rows = read_table(spark, str(tmp_path), "submissions")
+    assert dict(rows.dtypes)["id"] == "bigint"
+    assert_rows(zip(*rows.toArrow().to_pydict().values()), [("ann", 1, noon), ("ann", None, None)])
+
+
 def test_a_misnamed_parquet_column_is_not_taken_for_nulls(spark, data_folder):
     folder = data_folder(salary_truth=[(1, 10)])
     spark.sql("select 'ann' as student_id, 1L as ID, 9D as salary").write.parquet(f"{folder}/submissions.parquet")

@@ -11,7 +11,8 @@ from tabscore.plans.salary.linear_models import SixFeatureModel
 from tabscore.plans.salary.tables import SalaryTables
 from tabscore.sources.files import Versions
 from tabscore.sources.outputs import Outputs
-from tabscore.streaming import jobs, sql
+from tabscore.sources.stored_tables import read_parts
+from tabscore.streaming import hourly_intake, jobs, sql
 from tabscore.streaming.hourly_intake import HourlyIntake
 from tabscore.streaming.inbox import catch_up, read_inbox
 from tabscore.streaming.predictions import LivePredictions
@@ -90,6 +91,22 @@ def test_repeats_count_once_and_late_rows_count_in_their_own_hour(spark, deliver
     assert_rows(zip(*counts), [(DEADLINE, 3, 1, 2), (DEADLINE - 999 * HOUR, 1, 0, 0)])
 
 
+def test_a_very_late_row_does_not_make_a_batch_read_the_hours_in_between(spark, table, output_dir, monkeypatch):
+    intake, opened = HourlyIntake(spark, output_dir, DEADLINE), []
+    first, middle, last = (("a", 1, 5, DEADLINE + hours * HOUR) for hours in (-999, -500, 0))
+    for row in (first, middle, last):
+        intake.apply(table("submissions", [row]))
+
+    def recorded(session, schema, parts):
+        opened.extend(parts)
+        return read_parts(session, schema, parts)
+
+    monkeypatch.setattr(hourly_intake, "read_parts", recorded)
+    intake.apply(table("submissions", [first, last]))
+    assert [row.predictions for row in intake.read().collect()] == [1, 1, 1]
+    assert {part.split("/")[-2] for part in opened} == {"v00000001", "v00000003", "v00000004"}
+
+
 def test_a_newer_file_replaces_an_older_one_whenever_it_arrives(spark, deliver, output_dir):
     intake, header = UploadIntake(spark, output_dir), "ID,salary_average\n"
     # The broken file and line are made up for the test.
