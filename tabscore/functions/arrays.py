@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scanning a list once per label is the quickest way for short lists, but could take quadratic time on long ones.
+_MOST_RESCANNED_VOTES = 256
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, where a lambda would recompute it for every element."""
@@ -14,11 +17,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def vote_tally(votes: Column) -> Column:
     """Each non-null label with its ``votes``, most frequent first; on ties the one listed first leads."""
 
-    def entry(label: Column, first_seen: Column) -> Column:
-        count = F.size(votes) - F.size(F.array_remove(votes, label))
-        return F.struct(count.alias("votes"), (-first_seen).alias("earliness"), label.alias("label"))
+    def counted(label: Column, first_seen: Column) -> Column:
+        return _tally_entry(label, F.size(votes) - F.size(F.array_remove(votes, label)), first_seen)
 
-    return F.sort_array(F.transform(F.array_compact(F.array_distinct(votes)), entry), asc=False)
+    one_scan_per_label = F.transform(F.array_compact(F.array_distinct(votes)), counted)
+    entries = F.when(F.size(votes) > _MOST_RESCANNED_VOTES, _tally_by_sorting(votes)).otherwise(one_scan_per_label)
+    return F.sort_array(entries, asc=False)
 
 
 def majority_label(votes: Column) -> Column:
@@ -51,6 +55,28 @@ def interpolate_pairs(pairs: Column, first: int, last: int) -> Column:
     return bind(_observations(pairs), fill_gaps)
 
 
+def _tally_entry(label: Column, count: Column, first_seen: Column) -> Column:
+    return F.struct(count.alias("votes"), (-first_seen).alias("earliness"), label.alias("label"))
+
+
+def _tally_by_sorting(votes: Column) -> Column:
+    """In sorted order each label is one run, which begins with its first vote."""
+
+    def runs(ordered: Column) -> Column:
+        def start_of_run(vote: Column, place: Column) -> Column:
+            return F.when(~vote["label"].eqNullSafe(F.get(ordered, place - 1)["label"]), place)
+
+        def run(start: Column, next_start: Column) -> Column:
+            length = F.coalesce(next_start, F.size(ordered)) - start
+            return _tally_entry(ordered[start]["label"], length, ordered[start]["listed"])
+
+        starts = F.array_compact(F.transform(ordered, start_of_run))
+        return bind(starts, lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run))
+
+    listed = F.transform(votes, lambda label, place: F.struct(label.alias("label"), place.alias("listed")))
+    return bind(F.sort_array(listed), runs)
+
+
 def _on(line: Column, time: Column) -> Column:
     return line["origin"]["value"] + line["slope"] * (time - line["origin"]["time"])
 

@@ -10,7 +10,7 @@ from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from tabscore.functions.literals import sql_name
 from tabscore.storage import materialize
@@ -151,6 +151,8 @@ def _total_bytes(table: DataFrame) -> Column:
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({sql_name(field.name)}), 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            terms.append(f"coalesce({_CELL_BYTES}L * array_size({sql_name(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"coalesce(2L * octet_length(to_json({sql_name(field.name)})), 0)")
     return F.expr(f"sum({' + '.join(terms)})")

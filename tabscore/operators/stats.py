@@ -3,34 +3,30 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import nested_literal, sql_double, sql_name
 from tabscore.operators.columns import to_cells
-from tabscore.operators.quantiles import Quantile, exact_quantiles, quartiles_of
+from tabscore.operators.quantiles import Quantile, column_medians, exact_quantiles, quartiles_of
+from tabscore.sources.tables import literal_table
 
+SUMMARY = ["value_count", "null_count", "min", "max", "mean", "median", "std_population", "std_sample"]
 WHISKER_REACH = 1.5
 
 
-def summarise(rows: DataFrame, value: str, by: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
-    """Describe ``value`` per group.
+def summarise(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Describe ``value`` per group by the ``SUMMARY`` figures. The median is exact."""
+    return exact_quantiles(rows, {"median": Quantile(value)}, by, _running_figures(value)).select(*by, *SUMMARY)
 
-    The columns are ``value_count``, ``null_count``, ``min``, ``max``, ``mean``, the exact ``median``,
-    ``std_population`` and ``std_sample``.
-    """
-    moments = [
-        F.count(value).alias("value_count"),
-        F.count_if(F.isnull(value)).alias("null_count"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("std_population"),
-        F.stddev_samp(value).alias("std_sample"),
-    ]
-    return exact_quantiles(rows, {"median": Quantile(value)}, by, moments, row_count).select(
-        *by, "value_count", "null_count", "min", "max", "mean", "median", "std_population", "std_sample"
-    )
+
+def summarise_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``SUMMARY`` figures of whole columns, one row per ``column_name``."""
+    medians = [{"column_name": name, "median": median} for name, median in column_medians(rows, columns).items()]
+    named = literal_table(rows.sparkSession, medians, "column_name string, median double")
+    figures = to_cells(rows, columns).groupBy("column_name").agg(*_running_figures("value"))
+    described = named.join(figures, "column_name", "left").fillna({"value_count": 0, "null_count": 0})
+    return described.select("column_name", *SUMMARY)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -80,3 +76,15 @@ def box_stats(rows: DataFrame, value: str) -> DataFrame:
         F.count_if(F.col(value) < low_fence).alias("low_outliers"),
         F.count_if(F.col(value) > high_fence).alias("high_outliers"),
     )
+
+
+def _running_figures(value: str) -> list[Column]:
+    return [
+        F.count(value).alias("value_count"),
+        F.count_if(F.isnull(value)).alias("null_count"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.avg(value).alias("mean"),
+        F.stddev_pop(value).alias("std_population"),
+        F.stddev_samp(value).alias("std_sample"),
+    ]

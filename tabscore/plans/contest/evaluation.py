@@ -14,6 +14,8 @@ from tabscore.operators.lookups import Lookup, attach
 from tabscore.operators.ordering import number_rows, rank_rows
 from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.plans.contest import rules
+from tabscore.session import concurrently
+from tabscore.sources.outputs import Outputs
 from tabscore.storage import materialize
 
 
@@ -65,7 +67,13 @@ def tier_shares(scores: DataFrame) -> DataFrame:
 
 
 class Evaluation:
-    """A contest scored once. The submissions are read a single time; all reports use the stored entrant table."""
+    """A contest scored once. The submissions are read a single time; all reports use the stored entrant table.
+
+    Args:
+        submissions: rows of ``student_id``, the id column and the prediction column.
+        truth: one row per id, with the true value under the name of the prediction column.
+        baseline: the positive score, in percent, that entrants are asked to beat.
+    """
 
     def __init__(
         self,
@@ -119,6 +127,14 @@ class Evaluation:
         """The entrants who sent no id that the truth knows."""
         return self._entrants.where("num_predictions = 0").select("student_id")
 
+    def export(self, outputs: Outputs) -> None:
+        """Write the ``results``, best first, and the ``unmatched_entrants`` as headed CSV."""
+        concurrently(
+            outputs.spark,
+            lambda: outputs.write_csv("results", self.results().orderBy("rank", "student_id")),
+            lambda: outputs.write_csv("unmatched_entrants", self.unmatched_entrants()),
+        )
+
     def leaderboard(self, places: int | None = None, details: bool = False) -> DataFrame:
         """The best scored entrants by ``position``, with display text; all of them if ``places`` is None or 0."""
         if places is not None and places < 0:

@@ -1,7 +1,6 @@
 """Jobs over ``submissions`` and ``salary_truth``. A score is the root mean squared percentage error (RMSPE)."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +24,11 @@ def score_submissions(
 ) -> DataFrame:
     """Score the contest: error, rank, percentile, tier, penalties and prediction statistics per entrant.
 
-    Delivers ``results``, best first, and ``unmatched_entrants``, who sent no known id.
+    Delivers ``results``, best first, and ``unmatched_entrants``, who sent no known id. For DataFrames, or other
+    names of the id and prediction columns, use ``Evaluation`` and its ``export``.
     """
-    evaluation, outputs = Evaluation(*_inputs(spark, data_dir), baseline), Outputs(spark, output_dir)
-    concurrently(
-        spark,
-        lambda: _export_results(evaluation, outputs),
-        lambda: outputs.write_csv("unmatched_entrants", evaluation.unmatched_entrants()),
-    )
+    evaluation = Evaluation(*_inputs(spark, data_dir), baseline)
+    evaluation.export(Outputs(spark, output_dir))
     return evaluation.results()
 
 
@@ -45,14 +41,14 @@ def competition_dashboard(
 ) -> DataFrame:
     """Produce all contest reports from one evaluation, and return the class summary.
 
-    Delivers ``results``, ``leaderboard``, ``grade_distribution``, ``summary`` and, for a ``student_id``, that
-    entrant's ``report``; an unknown one raises ``UnknownEntrant`` once the other files are written.
+    Delivers the files of ``score_submissions``, ``leaderboard``, ``grade_distribution``, ``summary`` and, for a
+    ``student_id``, that entrant's ``report``; an unknown one raises ``UnknownEntrant`` once the rest is written.
     """
     evaluation, outputs = Evaluation(*_inputs(spark, data_dir), baseline), Outputs(spark, output_dir)
     summary, _ = concurrently(spark, evaluation.summary, evaluation.results)
     concurrently(
         spark,
-        partial(_export_results, evaluation, outputs),
+        lambda: evaluation.export(outputs),
         lambda: outputs.write_csv("leaderboard", evaluation.leaderboard()),
         lambda: outputs.write_csv("grade_distribution", evaluation.grade_distribution()),
         lambda: outputs.write_csv("summary", summary),
@@ -169,7 +165,3 @@ def _submissions_with(spark: SparkSession, data_dir: str, test_column: str) -> D
 
 def _published_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(entrant_scores(_matched(spark, data_dir)).select(published(F.col("score")).alias("rmspe")))
-
-
-def _export_results(evaluation: Evaluation, outputs: Outputs) -> None:
-    outputs.write_csv("results", evaluation.results().orderBy("rank", "student_id"))

@@ -9,24 +9,18 @@ from tabscore.features.components import PrincipalComponents
 from tabscore.features.impute import MedianImputer
 from tabscore.functions.rowwise import row_count
 from tabscore.models.clusters import Clusters
-from tabscore.operators.columns import columns_named, stack, to_cells
-from tabscore.operators.stats import summarise
+from tabscore.operators.columns import columns_named, stack
+from tabscore.operators.stats import summarise_columns
 from tabscore.plans.costs import prices
 from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.tables import literal_table, read_table
+from tabscore.sources.tables import read_table
 
 
 def cost_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every price column: counts, range, mean, exact median and both deviations."""
-    costs, columns = _read_costs(spark, data_dir)
-    profile = summarise(to_cells(costs, columns), "value", ["column_name"], row_count=costs.count())
-    every_column = literal_table(spark, [{"column_name": name} for name in columns], "column_name string")
-    return (
-        every_column.join(profile, "column_name", "left")
-        .fillna({"value_count": 0, "null_count": 0})
-        .withColumnsRenamed({name: f"{name}_value" for name in ("min", "max", "mean", "median")})
-    )
+    profile = summarise_columns(*_read_costs(spark, data_dir))
+    return profile.withColumnsRenamed({name: f"{name}_value" for name in ("min", "max", "mean", "median")})
 
 
 def cost_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:

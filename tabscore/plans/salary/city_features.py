@@ -22,6 +22,7 @@ from tabscore.plans.costs.prices import (
     with_indices,
     with_spread,
 )
+from tabscore.plans.salary.tables import LABEL
 from tabscore.session import concurrently
 from tabscore.storage import materialize
 
@@ -83,31 +84,32 @@ class LinearFeatures:
 
     costs: CityCosts
     roles: FrequencyEncoder
-    without_role: MedianImputer
 
     @classmethod
-    def fit(cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]]) -> Self:
+    def fit_transform(
+        cls, train: DataFrame, costs: DataFrame, baskets: Mapping[str, Sequence[str]]
+    ) -> tuple[Self, DataFrame]:
+        """The fitted features, and each training row's ``id``, salary and features, joined once and stored.
+
+        Unlike any other row, a training row without a role takes the other rows' medians of both role features.
+        """
         city_costs, roles = concurrently(
             train.sparkSession,
             partial(CityCosts.fit, train, costs, baskets),
             partial(FrequencyEncoder.fit, train, ["role"]),
         )
-        with_role = cls(city_costs, roles, MedianImputer({})).transform(train.where("role is not null"))
-        stored = materialize(with_role.select("role_freq", "cost_role_interaction"))
-        return cls(city_costs, roles, MedianImputer.fit(stored, stored.columns, row_count=roles.training_rows))
+        features = cls(city_costs, roles)
+        of_role = {name: F.when(F.isnotnull("role"), F.col(name)) for name in ("role_freq", "cost_role_interaction")}
+        stored = materialize(features.transform(train).withColumns(of_role).select("id", LABEL, *features.names))
+        return features, MedianImputer.fit(stored, list(of_role), row_count=roles.training_rows).transform(stored)
 
     @property
     def names(self) -> list[str]:
         return list(dict.fromkeys(["cost_overall", *self.costs.measures, "role_freq", "cost_role_interaction"]))
 
-    def transform(self, rows: DataFrame, is_training: Column | bool = False) -> DataFrame:
-        """Add the features. Training rows without a role take the training medians of both role features."""
+    def transform(self, rows: DataFrame) -> DataFrame:
         encoded = self.roles.transform(self.costs.transform(rows))
-        featured = encoded.withColumn("cost_role_interaction", DERIVED["cost_role_interaction"]())
-        lacks_role = F.lit(is_training) & F.isnull("role")
-        medians = self.without_role.medians
-        overrides = {name: F.when(lacks_role, median).otherwise(F.col(name)) for name, median in medians.items()}
-        return featured.withColumns(overrides)
+        return encoded.withColumn("cost_role_interaction", DERIVED["cost_role_interaction"]())
 
 
 @dataclass(frozen=True)

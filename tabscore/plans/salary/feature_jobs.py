@@ -7,6 +7,7 @@ from tabscore.features.encode import FrequencyEncoder, OneHotEncoder
 from tabscore.features.scale import Standardizer
 from tabscore.functions.rowwise import row_mean
 from tabscore.models.validation import SEED, is_held_out, ordered_fold, shuffled_fold
+from tabscore.operators.columns import stack
 from tabscore.operators.joins import attach_all
 from tabscore.operators.lookups import attach
 from tabscore.operators.stats import summarise, value_counts
@@ -113,8 +114,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four features of the baseline model for training and test rows."""
     tables = SalaryTables(spark, data_dir)
-    features = LinearFeatures.fit(tables.train, tables.costs, BASELINE_BASKETS)
-    return features.transform(tables.both, F.col("split") == "train").select("split", "id", *features.names)
+    features, train = LinearFeatures.fit_transform(tables.train, tables.costs, BASELINE_BASKETS)
+    both = stack({"train": train, "test": features.transform(tables.test)}, "split")
+    return both.select("split", "id", *features.names)
 
 
 def standardize_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

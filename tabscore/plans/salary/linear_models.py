@@ -20,7 +20,6 @@ from tabscore.models.validation import (
 from tabscore.plans.salary.city_features import BASELINE_BASKETS, SIX_FEATURE_BASKETS, LinearFeatures
 from tabscore.plans.salary.forecast import Training, floored
 from tabscore.plans.salary.tables import FOLDS, LABEL
-from tabscore.storage import materialize
 
 BASELINE_PENALTIES = {"Linear": 0.0, "Ridge": 1.0}
 
@@ -34,8 +33,8 @@ class SixFeatureModel:
 
     @classmethod
     def fit(cls, train: DataFrame, costs: DataFrame) -> Self:
-        features = LinearFeatures.fit(train, costs, SIX_FEATURE_BASKETS)
-        return cls(features, LinearModel.fit(features.transform(train, is_training=True), features.names, LABEL))
+        features, rows = LinearFeatures.fit_transform(train, costs, SIX_FEATURE_BASKETS)
+        return cls(features, LinearModel.fit(rows, features.names, LABEL))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.features.transform(rows).select("id", floored(self.regression.prediction()))
@@ -56,8 +55,8 @@ class BaselineModel:
 
 def train_baseline(train: DataFrame, costs: DataFrame) -> Training:
     """Fit least squares and ridge on four features and 80% of the rows; keep the better one on the rest."""
-    features = LinearFeatures.fit(train, costs, BASELINE_BASKETS)
-    rows, held_out = _stored_inputs(features, train), is_held_out("id")
+    features, rows = LinearFeatures.fit_transform(train, costs, BASELINE_BASKETS)
+    held_out = is_held_out("id")
     moments = measure_moments(rows.where(~held_out), [*features.names, LABEL])
     candidates = {
         name: LinearModel.solve(moments, features.names, {LABEL: 1.0}, penalty)
@@ -71,8 +70,8 @@ def train_baseline(train: DataFrame, costs: DataFrame) -> Training:
 
 def train_cross_validated(train: DataFrame, costs: DataFrame) -> Training:
     """Cross-validate the six-feature model and refit it on all rows. All six fits share one pass."""
-    features = LinearFeatures.fit(train, costs, SIX_FEATURE_BASKETS)
-    rows = _stored_inputs(features, train).withColumn("fold", shuffled_fold("id", FOLDS))
+    features, featured = LinearFeatures.fit_transform(train, costs, SIX_FEATURE_BASKETS)
+    rows = featured.withColumn("fold", shuffled_fold("id", FOLDS))
     by_fold = moments_by_group(rows, [*features.names, LABEL], F.col("fold"))
 
     def fit_without(left_out: int | None) -> LinearModel:
@@ -84,8 +83,3 @@ def train_cross_validated(train: DataFrame, costs: DataFrame) -> Training:
     errors = errors_by(rows, ["fold"], F.col(LABEL), out_of_fold(F.col("fold"), fold_models))
     reports = {"fold_errors": summarise_folds(errors, "rmspe"), "coefficients": final.regression.ranking()}
     return Training(final, reports)
-
-
-def _stored_inputs(features: LinearFeatures, train: DataFrame) -> DataFrame:
-    """Fitting and validating both read these rows, and the join to a large table of places is a shuffle."""
-    return materialize(features.transform(train, is_training=True).select("id", LABEL, *features.names))

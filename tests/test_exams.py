@@ -51,6 +51,13 @@ def test_the_summary_agrees_with_the_check_files(spark, data, output_dir):
     assert [row["question"] for row in delivered(output_dir, "missing_questions")] == ["q5_fwd"]
 
 
+def test_long_lists_of_votes(spark, data_folder):
+    lists = [[None, "z", *map(str, range(100_000)), "7", "z", None], ["a", "b", "b"] * 200, [None] * 300]
+    folder = data_folder(check_outputs=[("ann", "q2", number, votes) for number, votes in enumerate(lists)])
+    expected = [(0, "z", 2, 100_003, True), (1, "b", 400, 600, False), (2, None, 0, 0, False)]
+    assert_rows(jobs.majority_vote(spark, folder).drop("student_id"), expected)
+
+
 def test_votes(spark, data):
     expected = [(5, "B", 2, 4, True), (6, "B", 1, 1, False), (7, "B", 1, 1, False), (8, None, 0, 0, False)]
     assert_rows(jobs.majority_vote(spark, data).drop("student_id"), [*expected, (9, None, 0, 0, False)])
