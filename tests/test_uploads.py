@@ -2,9 +2,11 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabscore.plans.contest.rules import DEADLINE
 from tabscore.plans.uploads import jobs, sql
+from tabscore.sources.uploads import curve_points
 from tests.comparison import assert_matches_sql, assert_rows, delivered
 
 EARLY, LATE = DEADLINE - timedelta(days=1), DEADLINE + timedelta(seconds=1)
@@ -111,3 +113,12 @@ def test_segments_that_stand_still_go_back_or_rise_too_high(spark, data_folder):
     assert_matches_sql(segments, data, sql.CURVE_SEGMENTS)
     odd = segments.where("upload_id = 3 and segment_no <= 3").select("segment_no", "angle", "travel_time")
     assert_rows(odd, [(1, 0, None), (2, math.pi, None), (3, math.atan2(-0.5, 1), None)])
+
+
+def test_the_layout_of_curve_files(table):
+    # The damaged files are made up for the test.
+    good = ["0,1\n2,0", "x,y\r\n\r\n0.,1e0\r\n+2,.0\r\n", "\n0,1" + "\r\n\n" * 50_000 + "2,0\n\n"]
+    bad = [None, "", "x,y", "\nx,y\n0,1\n2,0", "0,1\r2,0", "0,1\n2,0\r", "0,1\r\r\n2,0", "0,1,2\n0", "0,1\n2, 0"]
+    bad += ["0,1\n", "0,1\n2,0\n3,0", "0,1\n-1e999,0", "0,1\n2d,0", "x,y0,1\n2,0"]
+    points = table("body string", [(body,) for body in good + bad]).select(curve_points(F.col("body"), count=2))
+    assert [row[0] for row in points.collect()] == [[(0, 1), (2, 0)]] * len(good) + [None] * len(bad)
