@@ -20,6 +20,7 @@ BROADCAST_SETTING, BROADCAST_BYTES = "spark.tabscore.broadcastBytes", 128 * 1024
 HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.001
 _CELL_BYTES = 12
+_TASKS_PER_EXECUTOR = 4
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,9 @@ class Lookup:
             salts, keys = F.when(fingerprint.isin(hot), tasks).otherwise(1), [*keys, "_salt"]
             facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
             partners = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        # If a task's share of the lookup is small enough to be held in memory, the facts need not be sorted.
-        return facts, partners.hint("shuffle_hash") if self.size / tasks <= self._limit else partners, list(keys)
+        # If an executor can hold its tasks' shares of the lookup in memory, the facts need not be sorted.
+        fits = self.size / tasks * _TASKS_PER_EXECUTOR <= self._limit
+        return facts, partners.hint("shuffle_hash") if fits else partners, list(keys)
 
     @property
     def _limit(self) -> int:

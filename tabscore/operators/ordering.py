@@ -74,7 +74,9 @@ def running_sums(
         .dropna(how="all", subset=list(carried.values()))
     )
     so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_range = ranged.withColumns({name: F.sum(name).over(so_far) for name in terms})
+    # Hashing the range numbers could put several ranges of a hot group into one task.
+    one_task_each = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    within_range = one_task_each.withColumns({name: F.sum(name).over(so_far) for name in terms})
     # Only the first group of a range can have begun earlier, so there is at most one carry per partition.
     joined = attach(within_range, F.broadcast(carries), [*by, "_range"])
     totals = {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in terms}

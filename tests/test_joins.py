@@ -49,6 +49,14 @@ def test_only_a_measured_small_lookup_is_broadcast(spark, no_broadcasts, rows, w
     assert ("BroadcastHashJoin" in plan_of(names.join(spark.range(9000), ["id"]))) == is_broadcast
 
 
+@pytest.mark.parametrize(("rows", "strategy"), [(600, "ShuffledHashJoin"), (6000, "SortMergeJoin")])
+def test_a_large_lookup_is_hashed_only_if_its_shares_fit(spark, no_broadcasts, rows, strategy):
+    spark.conf.set(lookups.BROADCAST_SETTING, "10000")
+    joined = Lookup.measure(spark.range(rows).selectExpr("id", "-id as value")).join(spark.range(9000), ["id"])
+    assert strategy in plan_of(joined)
+    assert joined.where("value = -id").count() == rows
+
+
 def test_attach_matches_null_with_null_but_not_with_empty_text(table):
     rows, lookup = table("k string", [(None,), ("",), ("a",)]), table("k string, v int", [(None, 1), ("a", 2)])
     assert_rows(attach(rows, lookup, ["k"]), [(None, 1), ("", None), ("a", 2)])

@@ -49,6 +49,12 @@ def test_running_sums(skewed, by):
     assert_rows(summed.select("id", "total", "seen"), plain.collect())
 
 
+def test_the_running_sums_of_one_group_are_spread_evenly(spark):
+    summed = running_sums(spark.range(0, 8000, numPartitions=4), ["id"], {"seen": F.lit(1)})
+    sizes = [row.size for row in summed.groupBy(F.spark_partition_id()).agg(F.count("seen").alias("size")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
+
+
 def test_identical_rows_are_added_one_after_another(spark):
     copies = spark.range(0, 600, numPartitions=6).selectExpr("id div 1000 as time")
     counted = running_sums(copies, ["time"], {"seen": F.lit(1)})
