@@ -89,7 +89,7 @@ def _anchor_changes(texts: Texts, window: int, anchor_bytes: int) -> tuple[np.nd
         grams = octets[base : min(base + _WINDOWS_AT_ONCE, windows) + window - loaded] >> 8 * (_DIGIT_BYTES - loaded)
         hashes = _widened(grams, loaded, anchor_bytes, _chained) * ODD_MULTIPLIER
         placed = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        least = _widened(placed, anchor_bytes, window, np.minimum)
+        least = _widened(placed, 1, window - anchor_bytes + 1, np.minimum)
         moves = np.flatnonzero(changes(least))
         places = (least[moves] & _POSITION_BITS).astype(np.int64)
         found.append(np.stack([base + moves, base + places, hashes[places].view(np.int64)]))
@@ -98,7 +98,7 @@ def _anchor_changes(texts: Texts, window: int, anchor_bytes: int) -> tuple[np.nd
 
 
 def _widened(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for every ``width`` consecutive bytes to one for every ``wanted`` bytes, by doubling."""
+    """From a value for every ``width`` consecutive positions to one for every ``wanted``, by doubling."""
     while width < wanted:
         step = min(width, wanted - width)
         values, width = combine(values[:-step], values[step:]), width + step
