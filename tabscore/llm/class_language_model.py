@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabscore.llm.documents import doc_id, text_or_empty
 from tabscore.llm.exchange import exchange_classes
 from tabscore.llm.scratch import Scratch, stored
-from tabscore.llm.texts import Texts, bounds_of, lists, per_text, records, scramble, sums_between
+from tabscore.llm.texts import Texts, bounds_of, lists, per_text, records, scramble
 
 _MAX_LISTED_BYTES = 64
 _ENDING_BYTES = 3

@@ -36,8 +36,8 @@ def beside(rows: DataFrame, findings: DataFrame, key: Sequence[str] = KEY) -> Da
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """Unpack the struct ``document`` with a new text. If it has an ``n_chars``, that follows a text that changed."""
     document = F.col("document")
-    changed = F.col("document").withField("text", F.col("text"))
+    changed = document.withField("text", F.col("text"))
     if "n_chars" in (fields := documents.schema["document"].dataType).names:
         length = F.when(F.col("text").eqNullSafe(document["text"]), document["n_chars"]).otherwise(F.length("text"))
         changed = changed.withField("n_chars", length.cast(fields["n_chars"].dataType))
-    return documents.select("document", text.alias("text")).select(F.inline(F.array(changed)))
+    return documents.select("document", text.alias("text")).select(changed.alias("document")).select("document.*")

@@ -31,7 +31,7 @@ def exchange_classes(bigrams: DataFrame, frequencies: np.ndarray, classes: int)
             best, best_likelihood = (assigned, transitions), likelihood
         if gain <= _TOLERANCE * transitions.sum():
             return best
-        assigned = _exchanged(contexts, assigned, classes + 1)
+        assigned = _exchanged(contexts, _with_free_class(contexts, assigned, classes + 1), classes + 1)
 
 
 def _contexts(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
@@ -44,6 +44,28 @@ def _contexts(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndar
     return contexts
 
 
+def _with_free_class(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
+    """Merge the two classes that differ least and start the freed one with the worst-placed unit, if that gains.
+
+    Single moves never do this, so without it two classes of one kind of word would stay apart for good.
+    """
+    totals = _by_class(contexts, assigned, classes)
+    firsts, seconds = np.array(np.triu_indices(classes - 1, 1)) + 1
+    losses = _fit(totals[firsts]) + _fit(totals[seconds]) - _fit(totals[firsts] + totals[seconds])
+    gains = _fit(totals[assigned] - contexts) + _fit(contexts) - _fit(totals)[assigned]
+    if gains.max() <= losses.min(initial=np.inf) or not gains.argmax():
+        return assigned
+    kept, freed = firsts[losses.argmin()], seconds[losses.argmin()]
+    assigned = np.where(assigned == freed, kept, assigned)
+    assigned[gains.argmax()] = freed
+    return assigned
+
+
+def _fit(contexts: np.ndarray) -> np.ndarray:
+    """What a class with each row of context counts adds to the log likelihood."""
+    return _x_log_x(contexts).sum(axis=1) - 2 * _x_log_x(contexts.sum(axis=1) / 2)
+
+
 def _exchanged(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
     """Offer every unit, most frequent first, all classes. Its neighbours keep theirs until the next pass."""
     assigned, frequencies = assigned.copy(), contexts.sum(axis=1) / 2

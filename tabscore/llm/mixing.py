@@ -88,7 +88,7 @@ def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: i
     rows = sized(docs, F.struct("*").alias("document"))
     taken = Mixture.fit(rows, weights, budget, max_repeats).assign(rows, seed).where("copies > 0")
     numbered = taken.select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return numbered.select(F.inline(F.array(F.col("document").withField("copy", F.col("copy")))))
+    return numbered.withColumn("document", F.col("document").withField("copy", F.col("copy"))).select("document.*")
 
 
 def _source() -> Column:

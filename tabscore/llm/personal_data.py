@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.arrays import bind
 from tabscore.llm.documents import KEY, beside, key_columns, text_or_empty, with_findings, with_text
 from tabscore.llm.scratch import Scratch, stored
-from tabscore.llm.spans import bind, matches, redacted, span
+from tabscore.llm.spans import matches, redacted, span
 
 CONTEXTUAL = "contextual"
 

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.arrays import bind
 from tabscore.llm.documents import KEY, beside, key_columns, text_or_empty, with_findings, with_text
 from tabscore.llm.scratch import Scratch, stored
-from tabscore.llm.spans import between, bind, merged
+from tabscore.llm.spans import between, merged
 from tabscore.llm.texts import Texts
 from tabscore.llm.window_sort import anchor_runs, unique_windows
 from tabscore.operators.lookups import Lookup
