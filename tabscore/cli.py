@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from tabscore.plans.salary.saved_models import predict_salaries
 from tabscore.plans.trends import jobs as trends
 from tabscore.plans.uploads import jobs as uploads
 from tabscore.session import build_session
+from tabscore.sources.csv_files import MULTI_LINE_SETTING
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import PATH_SETTING
 from tabscore.streaming import jobs as streams
@@ -40,14 +41,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the job that the arguments name, from ``jobs`` or else from those of this package."""
+    options = vars(_parser(jobs or all_jobs() | {"predict_salaries": predict_salaries}).parse_args(arguments))
     job, output_dir, shown = options.pop("job"), options.pop("output_dir"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabscore").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     for name, path in options.pop("table"):
         spark.conf.set(PATH_SETTING.format(name), path)
+    if options.pop("multi_line_csv"):
+        spark.conf.set(MULTI_LINE_SETTING, "true")
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     try:
@@ -60,10 +64,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabscore", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (all_jobs() | {"predict_salaries": predict_salaries}).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -72,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--table", type=_named_path, action="append", default=[], metavar="NAME=PATH", help="a table's own path"
         )
+        command.add_argument("--multi-line-csv", action="store_true", help="CSV fields may hold line breaks")
         command.add_argument("--output-dir", help="where to keep the result and the job's other files")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")

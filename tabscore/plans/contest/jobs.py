@@ -16,18 +16,23 @@ from tabscore.plans.contest.latest import LatestPredictions
 from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
-from tabscore.storage import materialize
+from tabscore.storage import materialize, store_table
 
 
 def score_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline: float = rules.BASELINE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline: float = rules.BASELINE,
+    id_column: str = "id",
+    prediction_column: str = "salary_average",
 ) -> DataFrame:
     """Score the contest: error, rank, percentile, tier, penalties and prediction statistics per entrant.
 
-    Delivers ``results``, best first, and ``unmatched_entrants``, who sent no known id. For DataFrames, or other
-    names of the id and prediction columns, use ``Evaluation`` and its ``export``.
+    Delivers ``results``, best first, and ``unmatched_entrants``, who sent no known id. The two column names hold
+    for both the submissions and the truth. For DataFrames, use ``Evaluation`` and its ``export``.
     """
-    evaluation = Evaluation(*_inputs(spark, data_dir), baseline)
+    evaluation = Evaluation(*_inputs(spark, data_dir, id=id_column, salary_average=prediction_column), baseline)
     evaluation.export(Outputs(spark, output_dir))
     return evaluation.results()
 
@@ -144,14 +149,15 @@ def upsert_latest_predictions(
         raise ValueError("there must be at least one batch")
     submissions = read_table(spark, data_dir, "submissions")
     latest = LatestPredictions(spark, Outputs(spark, output_dir).folder)
-    batch_number = F.pmod(F.xxhash64("submitted_at"), F.lit(batches))
+    numbered = submissions.withColumn("batch", F.pmod(F.xxhash64("submitted_at"), F.lit(batches)))
+    staged = store_table(numbered, "batches", "batch")
     for number in range(batches):
-        latest.merge(submissions.where(batch_number == number))
+        latest.merge(staged.where(F.col("batch") == number))
     return latest.table.read()
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "salary_truth")
+def _inputs(spark: SparkSession, data_dir: str, **stored_as: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name, **stored_as) for name in ("submissions", "salary_truth")]
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,18 @@ class LatestPredictions:
     """Merges batches of submissions in any order and any number of times, with the same outcome.
 
     The latest row of a key wins, a null time being the oldest; at equal times the greatest prediction does.
+    The quarantine gives each row the most ``copies`` that one batch held, so repeating a batch does not raise them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema, newest_by = SCHEMAS["submissions"], ["submitted_at", "salary_average"]
         self.table = UpsertTable(spark, f"{folder}/latest_predictions", schema, ["student_id", "id"], newest_by)
-        self.quarantine = UpsertTable(spark, f"{folder}/rows_without_id", schema, _COLUMNS, newest_by)
+        counted = f"{schema}, copies long"
+        self.quarantine = UpsertTable(spark, f"{folder}/rows_without_id", counted, _COLUMNS, ["copies"])
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch. Non-finite predictions are stored as null; rows without an id go to the quarantine."""
         rows = batch.select(*_COLUMNS)
         keyed = rows.where("id is not null").withColumn("salary_average", finite(F.col("salary_average")))
-        concurrently(
-            batch.sparkSession,
-            lambda: self.table.upsert(keyed),
-            lambda: self.quarantine.upsert(rows.where("id is null")),
-        )
+        unkeyed = rows.where("id is null").groupBy(*_COLUMNS).agg(F.count("*").alias("copies"))
+        concurrently(batch.sparkSession, lambda: self.table.upsert(keyed), lambda: self.quarantine.upsert(unkeyed))

@@ -37,7 +37,7 @@ def salary_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     """
     rows = read_table(spark, data_dir, "salary_train").withColumnRenamed("id", "ID")
     folder = Outputs(spark, output_dir).write_csv("salary_train", rows)
-    return read_csv(spark, folder, rows.schema, line_ending="\n").withColumnRenamed("ID", "id")
+    return read_csv(spark, folder, rows.schema, line_ending="\n", multi_line=True).withColumnRenamed("ID", "id")
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A file whose fields may hold line breaks cannot be split when it is read, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
+MULTI_LINE_SETTING = "spark.tabscore.csv.multiLine"
+
+_QUOTED_START = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_START}"|[^",][^,]*+)?,)*+{_QUOTED_START}\z'
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -17,11 +22,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV files. Sorted rows stay sorted when the files are taken in name order."""
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), quote_empty: bool = False) -> None:
+    """Write a new folder of CSV files. Sorted rows stay sorted when the files are taken in name order.
+
+    With ``quote_empty``, an empty text is a pair of quotes, which tells it from a null.
+    """
     writer = rows.write.options(
         **_DIALECT,
-        emptyValue="",
+        emptyValue='""' if quote_empty else "",
         lineSep="\n",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=ROWS_PER_FILE,
@@ -29,13 +37,22 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_ending: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, line_ending: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file or folder. A header or a value that does not fit the schema is an error, not a null.
 
-    The line ending is detected per file unless it is given.
+    Files are split at line ends and parsed in parallel, and a line break inside a field is refused. ``multi_line``
+    allows those, at the price of one task per file. The line ending is detected unless it is given.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return (reader.option("lineSep", line_ending) if line_ending else reader).csv(path)
+    ending = {"lineSep": line_ending} if line_ending else {}
+    if not multi_line:
+        lines, line = spark.read.options(**ending).text(path), F.col("value")
+        if broken := lines.where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).take(1):
+            advice = f"set {MULTI_LINE_SETTING} to true"
+            raise ValueError(f"{path} has a line break inside a field, after {broken[0].value[-80:]!r}; {advice}")
+    reader = spark.read.schema(schema).options(**_DIALECT, **ending, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=multi_line)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

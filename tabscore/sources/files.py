@@ -32,6 +32,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in system.listStatus(location))
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The full path, the size and the time of change in milliseconds of every file, listed as they are asked for."""
+    system, location = _locate(spark, folder)
+    for child in system.listStatus(location):
+        path = child.getPath().toString()
+        if child.isDirectory():
+            yield from files_below(spark, path)
+        else:
+            yield path, child.getLen(), child.getModificationTime()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the full form that listings use."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists."""
     system, location = _locate(spark, path)
@@ -71,10 +88,16 @@ class Versions:
         """The published folders, oldest first. What an interrupted write left behind is not among them."""
         return list(self.newest_first())[::-1]
 
-    def newest_first(self) -> Iterator[str]:
-        """The published folders, each checked only when it is asked for."""
-        folders = (f"{self.root}/{name}" for name in reversed(self._names()))
-        return (folder for folder in folders if exists(self.spark, f"{folder}/{_COMPLETE}"))
+    def newest_first(self, first_replaced: Callable[[str], str] = str) -> Iterator[str]:
+        """The published folders, each checked only when it is asked for.
+
+        ``first_replaced`` may tell from a folder's name the oldest version that it replaces; those are passed over.
+        """
+        limit = None
+        for name in reversed(self._names()):
+            if (limit is None or name < limit) and exists(self.spark, f"{self.root}/{name}/{_COMPLETE}"):
+                yield f"{self.root}/{name}"
+                limit = first_replaced(name)
 
     def newest(self) -> str | None:
         return next(self.newest_first(), None)

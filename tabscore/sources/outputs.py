@@ -37,8 +37,8 @@ class Outputs:
         """The folder that holds the newest version of a result."""
         return Versions(self.spark, self.path(name)).current()
 
-    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        return self.publish(name, lambda folder: write_csv(rows, folder, partition_by))
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), quote_empty: bool = False) -> str:
+        return self.publish(name, lambda folder: write_csv(rows, folder, partition_by, quote_empty))
 
     def write_report(self, name: str, lines: Sequence[Mapping[str, Any]]) -> str:
         """Log a handful of figures, such as validation errors, and keep them as one headed CSV file."""

@@ -1,8 +1,14 @@
 """Folders of raw text files as tables with one row per file."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.sources.files import files_below, qualified
+
+_PASSED_OVER = re.compile(r"^\.|^_[^=]*$|\._COPYING_$")
+
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in and below a hand-in folder as ``uploads``. A file that is changed becomes a new upload."""
@@ -20,8 +26,24 @@ def read_map_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark leaves out files of length 0, and those whose name starts with a dot or an underscore."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    """Every file that the folder lists.
+
+    Spark's reader passes over empty files, and over whatever has a name that starts with a dot or an underscore. Such
+    folders are named to it one by one. Such files are added from the listing, with an empty or a null content.
+    """
+    root = qualified(spark, folder)
+    folders, passed_over = {root}, []
+    for path, size, changed in files_below(spark, folder):
+        *parents, name = path.split("/")
+        hidden = [at for at, parent in enumerate(parents) if at > root.count("/") and _PASSED_OVER.search(parent)]
+        folders.update("/".join(parents[: at + 1]) for at in hidden)
+        if not size or _PASSED_OVER.search(name):
+            passed_over.append((path, changed, None if size else b""))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    read = reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(folders)])
+    listed = spark.createDataFrame(passed_over, "path string, modificationTime long, content binary")
+    listed = listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
+    return listed.unionByName(read.where(~_path_part(-1).rlike(_PASSED_OVER.pattern)).select(*listed.columns))
 
 
 def _path_part(place: int) -> Column:

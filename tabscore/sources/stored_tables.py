@@ -3,7 +3,8 @@
 Each batch is published as its own folder, so it is either wholly in the table or not at all.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tabscore.sources.files import Versions
 from tabscore.sources.tables import literal_table
 
 _COMPACTED = "-compacted"
+# A folder that replaces earlier ones names the first of them, and how many batches it holds.
+_MERGED = re.compile(r"-from-(v\d+)-holds(\d+)")
+_MERGED_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -60,27 +64,50 @@ class UpsertTable:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Rows that are only ever added."""
+    """Rows that are only ever added.
+
+    Every fourth folder of one size absorbs the three before it, so the folders that a read opens, and the times that
+    a row is rewritten, grow only with the logarithm of the batches. ``condense`` may sum up, sort or thin out the
+    rows that are being absorbed.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def append_new(self, batch: DataFrame, key: str) -> None:
         """Add the rows whose ``key``, which must not be null, no earlier batch held."""
-        versions = Versions(self.spark, self.folder)
-        if versions.newest():
-            batch = batch.join(self.read().select(key).distinct(), key, "left_anti")
-        versions.publish(batch.write.parquet)
+        self._append(batch.join(self.read().select(key).distinct(), key, "left_anti") if self.live_parts() else batch)
 
     def append_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch without reading the table. Only the latest batch is ever delivered again."""
-        versions, suffix = Versions(self.spark, self.folder), f"-batch{batch_id}"
-        if not (versions.newest() or "").endswith(suffix):
-            versions.publish(batch.write.parquet, suffix)
+        """Add a stream's batch unless it is in already. Only the latest batch is ever delivered again."""
+        suffix = f"-batch{batch_id}"
+        if not (Versions(self.spark, self.folder).newest() or "").endswith(suffix):
+            self._append(batch, suffix)
 
     def read(self) -> DataFrame:
-        return read_parts(self.spark, self.schema, Versions(self.spark, self.folder).complete())
+        return read_parts(self.spark, self.schema, self.live_parts())
+
+    def live_parts(self) -> list[str]:
+        """The folders that make up the table, newest first."""
+        return list(Versions(self.spark, self.folder).newest_first(lambda name: _extent(name)[0]))
+
+    def _append(self, batch: DataFrame, suffix: str = "") -> None:
+        parts, absorbed, batches, peers = self.live_parts(), 0, 1, _MERGED_AT_ONCE - 1
+        while [_extent(part)[1] for part in parts[absorbed : absorbed + peers]] == [batches] * peers:
+            absorbed, batches = absorbed + peers, batches * _MERGED_AT_ONCE
+        if absorbed:
+            earlier = read_parts(self.spark, self.schema, parts[:absorbed])
+            batch = (self.condense(earlier) if self.condense else earlier).unionByName(batch)
+            suffix = f"-from-{_extent(parts[absorbed - 1])[0]}-holds{batches}{suffix}"
+        Versions(self.spark, self.folder).publish(batch.write.parquet, suffix)
+
+
+def _extent(part: str) -> tuple[str, int]:
+    """The first version that a folder of an ``AppendTable`` stands for, and its number of batches."""
+    name = part.rpartition("/")[2]
+    return (merged[1], int(merged[2])) if (merged := _MERGED.search(name)) else (name.partition("-")[0], 1)
 
 
 def read_parts(spark: SparkSession, schema: str, parts: Sequence[str]) -> DataFrame:

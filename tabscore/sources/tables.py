@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tabscore.functions.literals import nested_literal, sql_name
-from tabscore.sources.csv_files import csv_header, read_csv
+from tabscore.sources.csv_files import MULTI_LINE_SETTING, csv_header, read_csv
 from tabscore.sources.files import exists
 from tabscore.sources.raw_files import read_map_folder, read_upload_folder
+from tabscore.storage import store_table
 
 PATH_SETTING = "spark.tabscore.table.{}"
 PRICE_PREFIX = "col_"
@@ -77,21 +78,21 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return exists(spark, table_path(spark, data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, **stored_as: str) -> DataFrame:
     """Read a table with its declared types. A table without a declared schema must be Parquet.
 
     Columns are found by name, in any order and letter case; undeclared ones are ignored, unless they are further
     prices. A declared column that the files lack is left out, so that a job that needs it fails by its name
-    instead of computing with nulls.
+    instead of computing with nulls. ``stored_as`` gives the name that a declared column has in the files.
     """
     path = table_path(spark, data_dir, name)
     if name not in SCHEMAS:
         return spark.read.parquet(path)
     if path.endswith(".csv"):
-        return _read_csv_table(spark, path, name)
+        return _read_csv_table(spark, path, name, stored_as)
     if name in _RAW_READERS and not path.endswith(".parquet"):
         return _RAW_READERS[name](spark, path)
-    return _read_parquet_table(spark, path, name)
+    return _read_parquet_table(spark, path, name, stored_as)
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -99,9 +100,10 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sch
     return spark.range(1, numPartitions=1).select(F.inline(nested_literal(list(records), f"array<struct<{schema}>>")))
 
 
-def _read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_parquet_table(spark: SparkSession, path: str, name: str, stored_as: Mapping[str, str]) -> DataFrame:
     """Other tools store whole numbers with gaps as doubles, which are cast, and times without a zone, which are UTC."""
     rows = spark.read.parquet(path)
+    rows = rows.toDF(*_declared_names(rows.columns, stored_as))
     zoneless = {field.name.lower() for field in rows.schema if field.dataType == TimestampNTZType()}
     columns = []
     for column, field in _declared_fields(name, rows.columns).items():
@@ -110,14 +112,23 @@ def _read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Other tools write a missing number as NaN as well as a blank, so both are read as null."""
+def _read_csv_table(spark: SparkSession, path: str, name: str, stored_as: Mapping[str, str]) -> DataFrame:
+    """Parse the text once, into Parquet. Other tools write a missing number as NaN too, which is read as null."""
     header = csv_header(spark, path)
-    fields = _declared_fields(name, header)
-    in_file = StructType([fields.get(column.lower(), StructField(column, StringType())) for column in header])
+    names = _declared_names(header, stored_as)
+    fields = _declared_fields(name, names)
+    types = [fields[column].dataType if column in fields else StringType() for column in names]
+    in_file = StructType([StructField(*column) for column in zip(header, types)])
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
     doubles = [column for column, field in fields.items() if field.dataType == DoubleType()]
-    rows = read_csv(spark, path, in_file).select(*fields)
-    return rows.withColumns({column: F.nanvl(column, F.lit(None)) for column in doubles})
+    rows = read_csv(spark, path, in_file, multi_line=multi_line).toDF(*names).select(*fields)
+    return store_table(rows.withColumns({column: F.nanvl(column, F.lit(None)) for column in doubles}), name)
+
+
+def _declared_names(stored: Sequence[str], stored_as: Mapping[str, str]) -> list[str]:
+    """The names in lower case and as declared. A column whose name now belongs to another one is set aside."""
+    renamed = {name: f"unused_{name}" for name in stored_as} | {own.lower(): name for name, own in stored_as.items()}
+    return [renamed.get(column.lower(), column.lower()) for column in stored]
 
 
 def _declared_fields(name: str, stored: Sequence[str]) -> dict[str, StructField]:

@@ -33,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Later reads see the same rows in the same partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, so that later reads can skip columns and partitions."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

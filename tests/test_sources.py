@@ -8,8 +8,11 @@ from pyspark.errors import AnalysisException
 
 from tabscore import storage
 from tabscore.plans.contest.jobs import score_submissions
-from tabscore.plans.maps.jobs import airport_state_centroids
+from tabscore.plans.maps.jobs import airport_state_centroids, scan_map_features
 from tabscore.plans.salary.feature_jobs import salary_csv_round_trip
+from tabscore.plans.salary.tables import SalaryTables
+from tabscore.plans.uploads.jobs import upload_file_audit
+from tabscore.sources.csv_files import MULTI_LINE_SETTING, read_csv
 from tabscore.sources.files import Versions
 from tabscore.sources.stored_tables import AppendTable, UpsertTable
 from tabscore.sources.tables import read_table
@@ -80,6 +83,45 @@ def test_uploads_and_maps_may_be_folders_of_raw_files(spark, tmp_path):
     assert_rows(airport_state_centroids(spark, str(tmp_path)), [(None, 1, 1, 2)])
 
 
+def test_empty_and_hidden_files_are_not_lost(spark, tmp_path, output_dir):
+    header = "ID,salary_average\n"
+    files = {"a-LR.csv": header, "b-LR.csv": "", "_c-LR.csv": header, ".d-LR.csv": header}
+    files = {f"uploads/{name}": text for name, text in files.items()} | {"uploads/_late [1]/.x/e-LR.csv": header}
+    for name, text in [*files.items(), ("map_files/regions/none.json", "")]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    audited = upload_file_audit(spark, str(tmp_path)).join(read_table(spark, str(tmp_path), "uploads"), "upload_id")
+    statuses = ["ok", "empty", "bad_name", "bad_name", "ok"]
+    assert_rows(audited.select("file_name", "status"), zip([Path(name).name for name in files], statuses))
+    assert scan_map_features(spark, str(tmp_path), output_dir).isEmpty()
+    assert [row["reason"] for row in delivered(output_dir, "unreadable_files")] == ["invalid_json"]
+
+
+def test_one_large_csv_file_is_parsed_by_many_tasks_and_only_once(spark, tmp_path):
+    path = tmp_path / "salary_test.csv"
+    path.write_text("id,city,role\n" + "".join(f'{row},"a, ""b""",5" {"c" * 200}\n' for row in range(60_000)))
+    assert read_csv(spark, str(path), "id long, city string, role string").rdd.getNumPartitions() > 1
+    rows = SalaryTables(spark, str(tmp_path)).test
+    path.write_text("")
+    assert_rows(rows.groupBy("city").count(), [('a, "b"', 60_000)])
+
+
+def test_line_breaks_in_csv_fields_must_be_declared(spark, tmp_path):
+    (tmp_path / "salary_test.csv").write_text('id,city\n1,"two\n2,lines"\n')
+    with pytest.raises(ValueError, match=MULTI_LINE_SETTING):
+        read_table(spark, str(tmp_path), "salary_test")
+    declared = spark.newSession()
+    declared.conf.set(MULTI_LINE_SETTING, "true")
+    assert_rows(read_table(declared, str(tmp_path), "salary_test"), [(1, "two\n2,lines")])
+
+
+def test_the_scoring_job_takes_other_column_names(spark, tmp_path):
+    (tmp_path / "submissions.csv").write_text("student_id,Row,id,guess\nann,1,note,110\n")
+    spark.sql("select 1 as row, 100D as guess").write.parquet(str(tmp_path / "salary_truth.parquet"))
+    scores = score_submissions(spark, str(tmp_path), id_column="row", prediction_column="guess")
+    assert_rows(scores.select("student_id", "rmspe"), [("ann", 10)])
+
+
 def test_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path):
     (tmp_path / "salary_truth.csv").write_text("ID,salary_average\n1,lots\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -117,6 +159,15 @@ def test_appending_skips_keys_of_earlier_batches(spark, table, output_dir):
     assert_rows(stored.read(), [(1, 1), (1, 1), (2, 3)])
 
 
+def test_appended_batches_are_merged_into_few_folders(spark, output_dir):
+    stored, opened = AppendTable(spark, output_dir, "id long"), []
+    for batch in [*range(16), 15, *range(16, 22)]:
+        stored.append_once(spark.range(batch, batch + 1, numPartitions=1), batch)
+        opened.append(len(stored.live_parts()))
+    assert_rows(stored.read(), zip(range(22)))
+    assert max(opened) == 6 and opened[15:] == [1, 1, 2, 3, 4, 2, 3, 4]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
