@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tabscore.functions.literals import sql_name
 from tabscore.models.matrices import matrix_function
 from tabscore.models.validation import SEED
-from tabscore.session import concurrently, task_count
+from tabscore.session import concurrently, dealt_repeatably, shard_count
 from tabscore.storage import materialize
 
-# A run ends early when the centres' squared movements add up to less than this share of the mean column variance.
+# A run ends only when the centres' squared movements add up to less than this share of the mean column variance.
 TOLERANCE = 1e-4
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -30,25 +31,19 @@ class Clusters:
     centres: list[list[float]]
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        columns: Sequence[str],
-        count: int,
-        starts: int = 10,
-        iterations: int = 20,
-        seed: int = SEED,
-    ) -> Self:
+    def fit(cls, rows: DataFrame, columns: Sequence[str], count: int, starts: int = 10, seed: int = SEED) -> Self:
         """Keep the start with the lowest sum of squared distances. The columns must hold no nulls."""
         spark, names = rows.sparkSession, [sql_name(name) for name in columns]
         size, *variances = rows.selectExpr("count(*)", *[f"var_pop({name})" for name in names]).first()
         if not size or not columns:
             return cls(list(columns), [[0.0] * len(columns)])
-        vectors = rows.select(array_to_vector(F.array(*names)).alias("features"))
-        points = materialize(vectors.repartition(task_count(spark, size, 50_000, 1_000_000)))
+        distinct = rows.groupBy(F.array(*names).alias("point")).count()
+        dealt = dealt_repeatably(distinct, shard_count(size, 50_000, 1_000_000), "point")
+        points = materialize(dealt.select(array_to_vector("point").alias("features"), "count"))
         tolerance = float(np.sqrt(TOLERANCE * np.mean(variances) / count))
         # MLlib's block solver fails when there are fewer distinct rows than clusters.
-        runs = [KMeans(k=count, seed=seed + n, maxIter=iterations, tol=tolerance, solver="row") for n in range(starts)]
+        options = {"k": count, "maxIter": _UNLIMITED, "tol": tolerance, "solver": "row", "weightCol": "count"}
+        runs = [KMeans(seed=seed + start, **options) for start in range(starts)]
         points.persist()
         try:
             models = concurrently(spark, *[partial(run.fit, points) for run in runs])

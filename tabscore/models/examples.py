@@ -1,15 +1,19 @@
 """Training examples made of a few numbers and a few indicator slots, shared by several models at once."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_name
+from tabscore.models.matrices import Blocks
 from tabscore.storage import materialize
 
+# A variance below this share of the mean square is rounding noise.
+_NOISE = 1e-12
+
 
 class Layout(NamedTuple):
     """A model's ``width`` inputs: the ``numbers`` columns, then indicators of which each ``slots`` column sets one."""
@@ -46,3 +50,31 @@ def split_examples(block: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.nd
     """The numbers, slots, copies and means in a matrix of pooled examples."""
     numbers, slots, targets = np.split(block, np.cumsum([len(layout.numbers), len(layout.slots)]), axis=1)
     return numbers, slots.astype(np.int64), *np.split(targets, 2, axis=1)
+
+
+class InputProfile(NamedTuple):
+    """What one model's own rows say about the inputs: each number's mean and deviation, and the ``used`` inputs.
+
+    A constant number has deviation 1. Numbers are always used, and an indicator is if some row sets it.
+    """
+
+    means: np.ndarray
+    deviations: np.ndarray
+    used: np.ndarray
+
+    @classmethod
+    def measure(cls, blocks: Blocks, layout: Layout, models: Sequence[Collection[int]]) -> list[Self]:
+        """One profile per model, given as the targets that hold its rows, in one pass over pooled examples."""
+
+        def sums(block: np.ndarray) -> dict:
+            numbers, slots, copies, _ = split_examples(block, layout)
+            rows = np.stack([copies[:, list(targets)].sum(axis=1) for targets in models])
+            uses = [np.bincount(slots[own > 0].ravel(), minlength=layout.width + 1)[:-1] for own in rows]
+            powers = {"rows": rows.sum(axis=1), "first": rows @ numbers, "second": rows @ numbers**2}
+            return powers | {"uses": np.stack(uses)}
+
+        totals = blocks.sum(sums)
+        means, squares = (totals[power] / totals["rows"][:, None] for power in ("first", "second"))
+        variances = np.where(squares - means**2 > _NOISE * squares, squares - means**2, 1.0)
+        used = (totals["uses"] > 0) | (np.arange(layout.width) < len(layout.numbers))
+        return [cls(*figures) for figures in zip(means, np.sqrt(variances), used)]

@@ -8,17 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.literals import nested_literal
 from tabscore.functions.rowwise import weighted_sum
-from tabscore.models.examples import Layout, pool_examples, split_examples
-from tabscore.models.matrices import Blocks
+from tabscore.models.examples import InputProfile, Layout, pool_examples, split_examples
+from tabscore.models.matrices import Blocks, element_of
 from tabscore.session import task_count
 
 Name = TypeVar("Name")
 
 WIDEST_DIRECT_SOLVE = 1024
-# The weights travel to every task, which limits how many there may be.
-MOST_WEIGHTS = 2_000_000
 _RELATIVE_RESIDUAL = 1e-13
 _MOST_ITERATIONS = 5000
 
@@ -32,7 +29,7 @@ class IndicatorRidge:
     intercept: float
 
     def weight_of(self, slot: Column) -> Column:
-        return F.get(nested_literal(self.weights, "array<double>"), slot)
+        return element_of(self.weights, slot)
 
     def prediction(self) -> Column:
         effects = [F.coalesce(self.weight_of(F.col(slot)), F.lit(0.0)) for slot in self.layout.slots]
@@ -54,13 +51,12 @@ def fit_indicator_ridges(
 ) -> dict[Name, IndicatorRidge]:
     """For each target, minimise squared error plus ``penalty`` times the squared weights, with a free intercept.
 
-    Each model is fitted on the rows where its target is not null; a target without any gets no model. Narrow
-    layouts are solved from normal equations summed in one pass, wide ones by conjugate gradients.
+    Each model is fitted on the rows where its target is not null, with the numbers standardised on just those rows;
+    a target without any gets no model. Narrow layouts are solved from normal equations summed in one pass, wide ones
+    by conjugate gradients.
     """
     if penalty <= 0:
         raise ValueError("indicators are linearly dependent, so the penalty must be positive")
-    if layout.width > MOST_WEIGHTS:
-        raise ValueError(f"{layout.width} inputs are too many for indicators; encode the categories by frequency")
     examples = pool_examples(rows, layout, list(targets.values()), weight)
     size, *totals = examples.selectExpr("count(*)", *[f"sum(copies_{place})" for place in range(len(targets))]).first()
     fitted = {name: place for place, name in enumerate(targets) if totals[place]}
@@ -68,7 +64,13 @@ def fit_indicator_ridges(
         return {}
     solve = _solve_directly if layout.width <= WIDEST_DIRECT_SOLVE else _solve_iteratively
     with Blocks(examples, task_count(rows.sparkSession, size, 20_000, 100_000)) as blocks:
-        solutions = solve(blocks, layout, list(fitted.values()), np.append(np.full(layout.width, penalty), 0.0))
+        models = list(fitted.values())
+        penalties = np.tile(np.append(np.full(layout.width, penalty), 0.0), (len(models), 1))
+        if layout.numbers:
+            # With a free intercept, standardising a number is the same as penalising its weight by its variance.
+            profiles = InputProfile.measure(blocks, layout, [[model] for model in models])
+            penalties[:, : len(layout.numbers)] *= [profile.deviations**2 for profile in profiles]
+        solutions = solve(blocks, layout, models, penalties)
     return {
         name: IndicatorRidge(layout, weights, intercept)
         for name, (*weights, intercept) in zip(fitted, solutions.tolist())
@@ -76,7 +78,7 @@ def fit_indicator_ridges(
 
 
 def _solve_directly(blocks: Blocks, layout: Layout, models: list[int], penalties: np.ndarray) -> np.ndarray:
-    size = len(penalties)
+    size = layout.width + 1
 
     def normal_equations(block: np.ndarray) -> dict:
         places, values, copies, means = _sparse_rows(block, layout, models)
@@ -88,12 +90,13 @@ def _solve_directly(blocks: Blocks, layout: Layout, models: list[int], penalties
         }
 
     sums = blocks.sum(normal_equations)
-    return np.linalg.solve(sums["left"].reshape(-1, size, size) + np.diag(penalties), sums["right"][..., None])[..., 0]
+    left = sums["left"].reshape(-1, size, size) + penalties[:, None] * np.eye(size)
+    return np.linalg.solve(left, sums["right"][..., None])[..., 0]
 
 
 def _solve_iteratively(blocks: Blocks, layout: Layout, models: list[int], penalties: np.ndarray) -> np.ndarray:
     """Conjugate gradients, preconditioned by the diagonal, with one pass per iteration for all models."""
-    size = len(penalties)
+    size = layout.width + 1
 
     def start(block: np.ndarray) -> dict:
         places, values, copies, means = _sparse_rows(block, layout, models)

@@ -13,12 +13,13 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.functions.literals import sql_name
+from tabscore.functions.literals import nested_literal, sql_name
 
 Sums = dict[Any, np.ndarray]
+MOST_LITERAL_VALUES = 10_000
 _RESULTS_PER_MERGE = 64
 
 
@@ -41,15 +42,29 @@ def matrix_function(compute: Callable[[np.ndarray], pa.Array], inputs: list[Colu
     return apply_to_batch(*inputs)
 
 
+def element_of(values: list[float], place: Column) -> Column:
+    """The value at a place from 0, or null for a null. Many values are broadcast instead of written into the plan."""
+    if len(values) <= MOST_LITERAL_VALUES:
+        return F.get(nested_literal(values, "array<double>"), place)
+    shared = SparkSession.active().sparkContext.broadcast(pa.array(values, pa.float64()))
+
+    @F.arrow_udf("double")
+    def look_up(places: pa.Array) -> pa.Array:
+        return shared.value.take(places)
+
+    return look_up(place)
+
+
 class Blocks:
     """Rows dealt evenly into ``count`` cached matrices, for use in a ``with`` statement.
 
-    A block that is lost with its executor is rebuilt, with the same rows, from the DataFrame.
+    A block that is lost with its executor is rebuilt, with the same rows, from the DataFrame. Given a ``key``, its hash
+    decides on a row's block, which then does not depend on how the rows were partitioned before.
     """
 
-    def __init__(self, rows: DataFrame, count: int):
+    def __init__(self, rows: DataFrame, count: int, *key: Column):
         self.count = count
-        self._blocks = _per_partition(rows.repartition(count), _one_matrix)
+        self._blocks = _per_partition(rows.repartition(count, *key), _one_matrix)
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,7 +104,7 @@ def _as_matrix(columns: list[pa.Array]) -> np.ndarray:
 def _one_matrix(batches: Iterator[np.ndarray]) -> np.ndarray:
     """All batches in sorted order, because the order in which shuffled rows arrive varies from run to run."""
     matrix = np.concatenate(list(batches) or [np.empty((0, 1))])
-    return matrix[np.lexsort(matrix.T)]
+    return matrix[np.lexsort(matrix.T[::-1])]
 
 
 def _merged(left: dict, right: dict, merge: Callable[[Any, Any], Any]) -> dict:

@@ -41,29 +41,40 @@ def outputs(weights: np.ndarray, sizes: tuple[int, ...], numbers: np.ndarray, sl
 
 
 def gradient(
-    weights: np.ndarray, sizes: tuple[int, ...], inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray
+    weights: np.ndarray,
+    sizes: tuple[int, ...],
+    numbers: np.ndarray,
+    slots: np.ndarray,
+    targets: np.ndarray,
+    shares: np.ndarray,
 ) -> np.ndarray:
     """The gradient of half the squared errors, each weighted by its example's share."""
-    layers, activations = layer_views(weights, sizes), [inputs]
-    for matrix, biases in layers[:-1]:
-        activations.append(np.maximum(activations[-1] @ matrix + biases, 0))
-    error = (activations[-1] @ layers[-1][0] + layers[-1][1] - targets[:, None]) * shares[:, None]
-    parts = []
-    for (matrix, _), incoming in zip(reversed(layers), reversed(activations)):
-        parts = [(incoming.T @ error).ravel(), error.sum(axis=0), *parts]
-        if incoming is not inputs:
-            error = (error @ matrix.T) * (incoming > 0)
-    return np.concatenate(parts)
-
-
-def dense_inputs(numbers: np.ndarray, slots: np.ndarray, width: int) -> np.ndarray:
-    """A batch with its indicators written out."""
+    used, inputs = _used_inputs(numbers, slots, sizes[0])
+    (first, biases), *later = layer_views(weights, sizes)
+    activations, values = [], inputs @ first[used] + biases
+    for matrix, biases in later:
+        activations.append(np.maximum(values, 0))
+        values = activations[-1] @ matrix + biases
+    slope, error = np.zeros_like(weights), (values - targets[:, None]) * shares[:, None]
+    (first_slope, first_bias_slope), *later_slopes = layer_views(slope, sizes)
+    for (matrix, _), (matrix_slope, bias_slope), incoming in reversed(list(zip(later, later_slopes, activations))):
+        matrix_slope[:], bias_slope[:] = incoming.T @ error, error.sum(axis=0)
+        error = (error @ matrix.T) * (incoming > 0)
+    first_slope[used], first_bias_slope[:] = inputs.T @ error, error.sum(axis=0)
+    return slope
+
+
+def _used_inputs(numbers: np.ndarray, slots: np.ndarray, width: int) -> tuple[np.ndarray | slice, np.ndarray]:
+    """The inputs that a batch uses, and the batch with just those written out, however wide the network is."""
     if not slots.size:
-        return numbers
-    inputs = np.zeros((len(numbers), width + 1), numbers.dtype)
+        return slice(numbers.shape[1]), numbers
+    is_used = np.zeros(width + 1, bool)
+    is_used[: numbers.shape[1]] = is_used[slots] = is_used[width] = True
+    used = np.flatnonzero(is_used)
+    inputs = np.zeros((len(numbers), len(used)), numbers.dtype)
     inputs[:, : numbers.shape[1]] = numbers
-    inputs[np.arange(len(slots))[:, None], slots] = 1
-    return inputs[:, :width]
+    inputs[np.arange(len(slots))[:, None], np.searchsorted(used, slots)] = 1
+    return used[:-1], inputs[:, :-1]
 
 
 def adam_step(state: np.ndarray, slope: np.ndarray, rate: float, step: int) -> None:

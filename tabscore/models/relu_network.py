@@ -1,10 +1,12 @@
 """Regression networks with ReLU layers, trained by mini-batch Adam with early stopping. MLlib has none.
 
-A Spark job per mini-batch would take days. Instead every task runs Adam on its own share of the examples for a
-few hundred steps, and the tasks' weights are then averaged by their row counts (McMahan et al., 2017). All
-networks of one call, such as folds or tuning candidates, advance in the same passes over the data.
+A Spark job per mini-batch would take days. Instead the examples are dealt into shards, Adam runs on each for a few
+epochs, and the shards' weights are then averaged by their row counts (McMahan et al., 2017). This is done at every
+size, and the number of cores plays no part in it. All networks of one call, such as folds or tuning candidates,
+advance in the same passes over the data.
 """
 
+import logging
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -15,20 +17,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.models.examples import Layout, input_columns, pool_examples, split_examples
+from tabscore.functions.literals import sql_name
+from tabscore.models.examples import InputProfile, Layout, input_columns, pool_examples, split_examples
 from tabscore.models.matrices import Blocks, matrix_function
-from tabscore.models.relu_layers import adam_step, dense_inputs, gradient, initial_weights, layer_views, outputs
+from tabscore.models.relu_layers import adam_step, gradient, initial_weights, layer_views, outputs
 from tabscore.models.validation import SEED, is_held_out
-from tabscore.session import task_count
 
 Name = TypeVar("Name")
 
 STOPPING_SHARE = 0.1
-FEWEST_TASK_EXAMPLES = 4_000
-MOST_TASK_EXAMPLES = 250_000
-# Every task receives and returns all weights, which limits how many inputs there may be.
-MOST_INPUTS = 50_000
-_STEPS_BETWEEN_AVERAGES = 400
+
+logger = logging.getLogger(__name__)
+
+
+class Averaging(NamedTuple):
+    """There are at least ``shards`` shards of at most about ``shard_examples``, averaged after so many ``epochs``."""
+
+    shards: int = 2
+    shard_examples: int = 20_000
+    epochs: int = 10
 
 
 class NetworkSettings(NamedTuple):
@@ -46,7 +53,10 @@ class NetworkSettings(NamedTuple):
 
 @dataclass(frozen=True)
 class ReluNetwork:
-    """A network that was fitted to its target minus ``centre``, divided by ``spread``; ``epoch`` was its best."""
+    """A network that was fitted to its target minus ``centre``, divided by ``spread``.
+
+    ``epoch`` was its best, as ``judged_on`` held-out rows or, if there were too few to hold any out, on training rows.
+    """
 
     layout: Layout
     sizes: tuple[int, ...]
@@ -54,6 +64,7 @@ class ReluNetwork:
     centre: float
     spread: float
     epoch: int
+    judged_on: str
 
     def prediction(self) -> Column:
         weights, sizes, count = np.array(self.weights), self.sizes, len(self.layout.numbers)
@@ -70,6 +81,11 @@ class ReluNetwork:
         return np.abs(layer_views(np.array(self.weights), self.sizes)[0][0]).mean(axis=1).tolist()
 
 
+def stopping_report(networks: Mapping[Hashable, ReluNetwork]) -> list[dict]:
+    """For each network its best epoch, and on which rows that was judged."""
+    return [{"model": name, "best_epoch": own.epoch, "judged_on": own.judged_on} for name, own in networks.items()]
+
+
 def is_for_stopping(key: str = "id") -> Column:
     """Marks the tenth of the rows on which a network is not fitted, but decides when to stop."""
     return is_held_out(key, STOPPING_SHARE, purpose="early stopping").alias("is_for_stopping")
@@ -95,27 +111,34 @@ def fit_networks(
     targets: Mapping[Hashable, Column],
     candidates: Mapping[Name, tuple[Hashable, NetworkSettings]],
     weight: str | None = None,
+    averaging: Averaging = Averaging(),
 ) -> dict[Name, ReluNetwork]:
     """Fit one network per candidate, given as the name of its target and its settings.
 
-    A network sees the rows where its target is not null; a target without any gets no network. Rows that
-    lack the column ``is_for_stopping`` get it from their ``id``. Pooled rows bring it along, with their ``weight``.
+    A network sees the rows where its target is not null; a target without any gets no network. The numbers are
+    standardised on just those rows, and an indicator that none of them sets has no effect. Rows that lack the column
+    ``is_for_stopping`` get it from their ``id``. Pooled rows bring it along, with their ``weight``.
     """
-    if layout.width > MOST_INPUTS:
-        raise ValueError(f"{layout.width} inputs are too many for a network; encode the categories by frequency")
     held_out = F.col("is_for_stopping") if "is_for_stopping" in rows.columns else is_for_stopping()
     parts = [F.when(part, target) for target in targets.values() for part in (~held_out, held_out)]
     examples = pool_examples(rows, layout, parts, weight)
     size, described = _describe_targets(examples, list(targets))
-    tasks = task_count(rows.sparkSession, size, FEWEST_TASK_EXAMPLES, MOST_TASK_EXAMPLES)
-    spare_cores = max(rows.sparkSession.sparkContext.defaultParallelism // tasks, 1)
-
-    trainings = {
-        (target, settings): _Training(layout, described[target], settings, size / tasks)
-        for target, settings in candidates.values()
-        if target in described
-    }
-    with Blocks(examples, tasks) as blocks:
+    if not described:
+        return {}
+    shards = max(averaging.shards, -(-size // averaging.shard_examples))
+    # Lanes only decide which task works on which network.
+    spare_cores = max(rows.sparkSession.sparkContext.defaultParallelism // shards, 1)
+    # Single precision hides the last digits of aggregated inputs, which depend on the order of summation.
+    key = [F.expr(f"float({sql_name(name)})") for name in [*layout.numbers, *layout.slots]]
+
+    with Blocks(examples, shards, *key) as blocks:
+        own_rows = [{target.fit_column, target.check_column} for target in described.values()]
+        profiles = dict(zip(described, InputProfile.measure(blocks, layout, own_rows)))
+        trainings = {
+            (target, settings): _Training(layout, described[target], profiles[target], settings, averaging.epochs)
+            for target, settings in candidates.values()
+            if target in described
+        }
         while active := [training for training in trainings.values() if not training.finished]:
             lanes = min(spare_cores, len(active))
             orders = [training.next_order() for training in active]
@@ -140,6 +163,7 @@ class _Order(NamedTuple):
     """One network's work in one pass: check the ``unchecked`` weights, and train on from ``state``."""
 
     target: _Target
+    inputs: InputProfile
     settings: NetworkSettings
     sizes: tuple[int, ...]
     state: np.ndarray
@@ -150,12 +174,12 @@ class _Order(NamedTuple):
 class _Training:
     """The progress of one network. The averaged weights of each epoch are checked during the following pass."""
 
-    def __init__(self, layout: Layout, target: _Target, settings: NetworkSettings, task_examples: float):
-        self.layout, self.target, self.settings = layout, target, settings
-        self.sizes = (layout.width, *settings.hidden, 1)
+    def __init__(self, layout: Layout, target: _Target, inputs: InputProfile, settings: NetworkSettings, epochs: int):
+        self.layout, self.target, self.inputs, self.settings = layout, target, inputs, settings
+        self.sizes, self.epochs_per_pass = (layout.width, *settings.hidden, 1), epochs
         weights = initial_weights(self.sizes, settings.seed)
+        layer_views(weights, self.sizes)[0][0][~inputs.used] = 0
         self.state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-        self.epochs_per_pass = int(np.clip(_STEPS_BETWEEN_AVERAGES * settings.batch_size / task_examples, 1, 10))
         self.unchecked = self.state[:0]
         self.checked_epochs = self.last_improved = 0
         self.best_loss, self.best_weights, self.best_epoch = np.inf, weights, 0
@@ -167,7 +191,7 @@ class _Training:
     def next_order(self) -> _Order:
         first = self.checked_epochs + len(self.unchecked)
         epochs = range(first, min(first + self.epochs_per_pass, self.settings.most_epochs))
-        return _Order(self.target, self.settings, self.sizes, self.state, epochs, self.unchecked)
+        return _Order(self.target, self.inputs, self.settings, self.sizes, self.state, epochs, self.unchecked)
 
     def advance(self, losses: np.ndarray, state: np.ndarray, trail: np.ndarray) -> None:
         for loss, weights in zip(losses, self.unchecked):
@@ -181,8 +205,14 @@ class _Training:
         self.state, self.unchecked = state, trail
 
     def best(self) -> ReluNetwork:
+        """The standardisation is folded into the first layer, so the network takes the numbers as they are given."""
+        weights, count = self.best_weights.astype(float), len(self.layout.numbers)
+        first, biases = layer_views(weights, self.sizes)[0]
+        first[:count] /= self.inputs.deviations[:, None]
+        biases -= self.inputs.means @ first[:count]
+        judged_on = "training rows" if self.target.fit_column == self.target.check_column else "held-out rows"
         scaling = self.target.centre, self.target.spread
-        return ReluNetwork(self.layout, self.sizes, self.best_weights.tolist(), *scaling, self.best_epoch)
+        return ReluNetwork(self.layout, self.sizes, weights.tolist(), *scaling, self.best_epoch, judged_on)
 
 
 def _describe_targets(examples: DataFrame, names: list[Hashable]) -> tuple[int, dict[Hashable, _Target]]:
@@ -192,6 +222,8 @@ def _describe_targets(examples: DataFrame, names: list[Hashable]) -> tuple[int,
     described = {}
     for place, name in enumerate(names):
         if filled := [column for column in (2 * place, 2 * place + 1) if sums[column][0]]:
+            if len(filled) == 1:
+                logger.warning("%s has too few rows to hold any out; its networks stop on their training error", name)
             rows, total, squares = sums[filled[0]]
             spread = max(squares / rows - (total / rows) ** 2, 0.0) ** 0.5
             described[name] = _Target(filled[0], rows, filled[-1], sums[filled[-1]][0], total / rows, spread)
@@ -201,14 +233,15 @@ def _describe_targets(examples: DataFrame, names: list[Hashable]) -> tuple[int,
 def _carry_out(orders: list[_Order], layout: Layout, lanes: int, block: np.ndarray, lane: int) -> dict:
     """One block's contribution, already weighted by its share of the rows, to the orders of one lane."""
     numbers, slots, copies, means = split_examples(block, layout)
-    numbers, sums = numbers.astype(np.float32), {}
+    sums = {}
     for place in range(lane, len(orders), lanes):
         order, target = orders[place], orders[place].target
         parts = []
         for column in (target.fit_column, target.check_column):
             used = copies[:, column] > 0
             scaled = (means[used, column] - target.centre) / (target.spread or 1.0)
-            parts.append((numbers[used], slots[used], scaled.astype(np.float32), copies[used, column]))
+            inputs = (numbers[used] - order.inputs.means) / order.inputs.deviations
+            parts.append((inputs.astype(np.float32), slots[used], scaled.astype(np.float32), copies[used, column]))
         state, trail = _train(order, *parts[0])
         share = float(copies[:, target.fit_column].sum() / target.fit_rows)
         sums[place, "state"], sums[place, "trail"] = share * state, share * trail
@@ -230,8 +263,7 @@ def _train(order: _Order, numbers: np.ndarray, slots: np.ndarray, targets: np.nd
         shuffled = np.random.default_rng([settings.seed, epoch]).permutation(len(targets))
         for number in range(batches):
             batch = shuffled[number::batches]
-            inputs = dense_inputs(numbers[batch], slots[batch], order.sizes[0])
-            slope = gradient(state[0], order.sizes, inputs, targets[batch], shares[batch])
+            slope = gradient(state[0], order.sizes, numbers[batch], slots[batch], targets[batch], shares[batch])
             slope += decay * state[0]
             adam_step(state, slope, settings.rate, epoch * batches + number + 1)
         trail[place] = state[0]

@@ -1,0 +1,64 @@
+"""Trees that MLlib has grown, kept as plain numbers, so that hundreds of them are saved and applied as one model."""
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_LINE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|(Else) .*|Predict: (\S+))$", re.MULTILINE)
+_LEAF = -1
+
+
+class TreeTable(NamedTuple):
+    """Nodes in preorder. A split has a feature and a threshold, and its lower branch follows it; a leaf has a value."""
+
+    features: list[int]
+    values: list[float]
+    upper_branches: list[int]
+
+    @classmethod
+    def from_description(cls, description: str, scale: float) -> Self:
+        """Read the ``toDebugString`` of one tree on continuous features, multiplying its leaves by ``scale``."""
+        table, open_splits = cls([], [], []), []
+        for feature, threshold, is_upper, leaf in _LINE.findall(description):
+            if is_upper:
+                table.upper_branches[open_splits.pop()] = len(table.features)
+                continue
+            if feature:
+                open_splits.append(len(table.features))
+            table.upper_branches.append(len(table.features))
+            table.features.append(int(feature) if feature else _LEAF)
+            table.values.append(float(threshold) if feature else scale * float(leaf))
+        if open_splits or not table.features:
+            raise ValueError(f"this is not the description of a tree: {description[:200]}")
+        return table
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        features, values, upper_branches = map(np.array, self)
+        rows, nodes = np.arange(len(inputs)), np.zeros(len(inputs), int)
+        while (splitting := features[nodes] != _LEAF).any():
+            is_lower = splitting & (inputs[rows, features[nodes]] <= values[nodes])
+            nodes = np.where(is_lower, nodes + 1, upper_branches[nodes])
+        return values[nodes]
+
+
+def summed_trees(tables: Sequence[TreeTable], vector: Column) -> Column:
+    """The sum of the trees' predictions for an MLlib vector."""
+
+    @F.arrow_udf("double")
+    def predict(vectors: pa.Array) -> pa.Array:
+        inputs = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        return pa.array(sum(table.predict(inputs) for table in tables))
+
+    return predict(vector_to_array(vector))
+
+
+def split_counts(tables: Sequence[TreeTable], width: int) -> np.ndarray:
+    """How often the trees split on each of ``width`` features."""
+    used = [feature for table in tables for feature in table.features if feature != _LEAF]
+    return np.bincount(np.array(used, int), minlength=width)

@@ -8,9 +8,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.literals import nested_literal
+from tabscore.models.matrices import element_of
 from tabscore.models.pooling import COPIES, pool_rows, pooled_mse
-from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_network, fit_networks, is_for_stopping
+from tabscore.models.relu_network import (
+    NetworkSettings,
+    ReluNetwork,
+    fit_network,
+    fit_networks,
+    is_for_stopping,
+    stopping_report,
+)
 from tabscore.models.validation import shuffled_fold, without_each_fold
 from tabscore.operators.ordering import number_rows
 from tabscore.plans.salary.area_features import NETWORK_DESIGN, StateDesign
@@ -50,7 +57,7 @@ def train_state_network(train: DataFrame, costs: DataFrame) -> Training:
     candidates = {name: (name, NetworkSettings()) for name in trials.targets}
     networks = fit_networks(rows, design.layout, trials.targets, candidates, COPIES)
     reports = trials.reports(rows, {name: network.prediction() for name, network in networks.items()})
-    return Training(StateNetwork(design, networks[Trials.FINAL]), reports)
+    return Training(StateNetwork(design, networks[Trials.FINAL]), reports | {"stopping": stopping_report(networks)})
 
 
 def input_ranking(train: DataFrame, costs: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def input_ranking(train: DataFrame, costs: DataFrame) -> DataFrame:
     inputs = literal_table(train.sparkSession, components, "column_name string, category string, slot int").unionByName(
         design.indicators.categories().drop("row_count")
     )
-    importance = nested_literal(network.input_importances(), "array<double>")[F.col("slot")]
+    importance = element_of(network.input_importances(), F.col("slot"))
     ranked, _ = number_rows(inputs.withColumn("importance", importance), [F.desc("importance"), "slot"])
     return ranked.select(F.col("position").cast("int"), "slot", "column_name", "category", "importance")
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tabscore.models.linear import LinearModel
 from tabscore.models.moments import measure_moments
 from tabscore.models.pooling import COPIES, pool_rows
-from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_networks, is_for_stopping
-from tabscore.models.trees import BoostSettings, TreeEnsemble, fit_boosted
+from tabscore.models.relu_network import NetworkSettings, ReluNetwork, fit_networks, is_for_stopping, stopping_report
+from tabscore.models.trees import BoostSettings, TreeEnsemble, TreeExamples, fit_boosted
 from tabscore.models.validation import average, out_of_fold, shuffled_fold, without_each_fold
 from tabscore.operators.lookups import Lookup
 from tabscore.plans.salary.area_features import StackDesign
@@ -83,11 +83,13 @@ def train_stack(train: DataFrame, costs: DataFrame, macro: DataFrame) -> Trainin
     moments = measure_moments(predicted, [*unseen, LABEL], COPIES)
     blend = LinearModel.solve(moments, list(unseen), {LABEL: 1.0}, STACKING_PENALTY, standardise=False)
     weights = [{"input": name, "weight": weight} for name, weight in blend.coefficients.items()]
-    return Training(StackedModel(bases, blend), {"stacking_weights": weights})
+    reports = {"stacking_weights": weights, "stopping": stopping_report(bases.networks)}
+    return Training(StackedModel(bases, blend), reports)
 
 
 def _trees_without(examples: DataFrame, fold: int) -> TreeEnsemble:
     copies = F.sum(COPIES)
     figures = [copies.alias(COPIES), (F.sum(F.col(COPIES) * F.col(LABEL)) / copies).alias(LABEL)]
-    merged = examples.where(F.col("fold") != fold).groupBy("features").agg(*figures)
-    return fit_boosted(merged, ["features"], LABEL, BASE_TREES, COPIES)
+    profile = F.struct(*CATEGORIES).alias("id")
+    merged = examples.where(F.col("fold") != fold).groupBy(profile, "features").agg(*figures)
+    return fit_boosted(TreeExamples.store(merged, ["features"], LABEL, COPIES), BASE_TREES)

@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SHARDS_WORTH_HAVING = 64
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,3 +49,14 @@ def task_count(spark: SparkSession, size: int, least_per_task: int, most_per_tas
     """How many tasks to split ``size`` rows or bytes over: one per core, within the given limits."""
     worthwhile = min(size // least_per_task, spark.sparkContext.defaultParallelism)
     return max(worthwhile, -(-size // most_per_task), 1)
+
+
+def shard_count(size: int, least_per_shard: int, most_per_shard: int) -> int:
+    """Like ``task_count`` without regard to the cores, for seeded work whose result depends on the split."""
+    return max(min(size // least_per_shard, _SHARDS_WORTH_HAVING), -(-size // most_per_shard), 1)
+
+
+def dealt_repeatably(rows: DataFrame, shards: int, *key: str) -> DataFrame:
+    """The same rows in the same order in each partition, however they arrive. The default key is the whole row."""
+    key = key or rows.columns
+    return rows.repartition(shards, F.xxhash64(*key)).sortWithinPartitions(*dict.fromkeys([*key, *rows.columns]))

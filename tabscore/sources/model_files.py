@@ -57,6 +57,8 @@ def load_model(spark: SparkSession, kind: type[Fitted], folder: str) -> Fitted:
             return {arguments[0](key): restore(arguments[1], item) for key, item in value.items()}
         if container is Sequence:
             return [restore(arguments[0], item) for item in value]
+        if isinstance(value, dict) and "part" not in value:
+            return restore(next(filter(dataclasses.is_dataclass, arguments)), value)
         if isinstance(value, dict):
             return _class_named(value["kind"], declared).load(f"{folder}/{value['part']}")
         return value

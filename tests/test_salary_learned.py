@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tabscore.models.pooling import pool_rows
 from tabscore.models.relu_network import is_for_stopping
-from tabscore.models.trees import BoostSettings, fit_boosted
-from tabscore.models.validation import shuffled_fold
+from tabscore.models.trees import BoostSettings, TreeExamples, fit_boosted
+from tabscore.models.validation import is_held_out, shuffled_fold
 from tabscore.plans.salary import model_jobs, submission_jobs
 from tabscore.plans.salary.area_features import StackDesign
 from tabscore.plans.salary.feature_jobs import engineered_features
@@ -42,7 +42,12 @@ PREDICTING = [
     submission_jobs.salary_distilled_network_job,
     submission_jobs.salary_stacked_job,
 ]
-DELIVERING = [*PREDICTING, model_jobs.teacher_features, model_jobs.network_random_search]
+DELIVERING = [
+    *PREDICTING,
+    model_jobs.teacher_features,
+    model_jobs.network_random_search,
+    model_jobs.validate_pca_models,
+]
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +105,8 @@ def test_a_stream_takes_over_the_model_in_its_folder(spark, results, folders, me
 
 def test_lessons_by_fold_come_from_teachers_that_never_saw_the_row(spark):
     def fit(rows) -> Teachers:
-        return Teachers({"stump": fit_boosted(rows, ["fold"], LABEL, BoostSettings(trees=1))}, {"fold": 1.0})
+        stump = fit_boosted(TreeExamples.store(rows, ["fold"], LABEL), BoostSettings(trees=1))
+        return Teachers({"stump": stump}, {"fold": 1.0})
 
     rows = spark.range(100).withColumn("fold", shuffled_fold("id", 2)).withColumn(LABEL, 1000.0 * F.col("fold"))
     for folds, expected in [(None, [(1, 1000), (2, 2000)]), (2, [(1, 2000), (2, 1000)])]:
@@ -114,6 +120,9 @@ def test_early_stopping_stops_early(results, folders):
     np.testing.assert_allclose(found[LABEL], (found.deep_prediction + found.small_prediction) / 2)
     assert 1 < found.deep_rounds[0] < 950 and 1 < found.small_rounds[0] < 950
     assert len(delivered(folders[model_jobs.boosted_early_stopping], "validation_errors")) == 3
+    for line in delivered(folders[model_jobs.boosted_early_stopping], "stopping"):
+        assert int(line["grown"]) - 50 == int(line["kept"]) == found[f"{line['model']}_rounds"][0]
+        assert line["judged_on"] == "validation rows"
 
 
 def test_the_weighted_sum_uses_the_delivered_weights(spark, results, folders, medium_data):
@@ -132,6 +141,46 @@ def test_importances_are_ranked(results):
     assert network.importance.is_monotonic_decreasing and sorted(network.slot) == list(range(len(network)))
 
 
+def test_importances_name_the_inputs_that_decide_the_salary(spark, data_folder):
+    # Only clerks earn more, and they are told from the other roles by being the commonest.
+    roles = ["clerk", "clerk", "clerk", "cook", "cook", "vet", "judge"]
+    train = [(n, "X", f"s{n % 4}", f"c{n % 40}", roles[n % 7], 90_000 if n % 7 < 3 else 30_000) for n in range(1400)]
+    prices = {f"col_{number}": 1.0 for number in range(1, 25)}
+    folder = data_folder(salary_train=train, cost_of_living=[{"cost_id": 1, "country": "X", "state": "s0"} | prices])
+    jobs = model_jobs.tree_feature_importance, model_jobs.network_feature_importance
+    trees, network = concurrently(spark, *[partial(job, spark, folder) for job in jobs])
+    assert sum(row.importance for row in trees.collect() if "role" in row.feature) == pytest.approx(1)
+    assert_rows(network.where("position = 1").select("column_name", "category"), [("role", "clerk")])
+
+
+def test_the_network_job_reports_errors_on_rows_that_it_did_not_see(spark, results, folders, medium_data):
+    folder, train = folders[submission_jobs.salary_pca_network_job], SalaryTables(spark, medium_data).train
+    (holdout,), folds = delivered(folder, "holdout_errors"), pd.DataFrame(delivered(folder, "fold_errors"))
+    seen = load_salary_model(spark, folder).predict(train).toDF("id", "predicted").join(train, "id")
+    seen = seen.withColumn("is_held_out", is_held_out("id")).orderBy("id").toPandas()
+    squares, rmse = (seen.predicted - seen[LABEL]) ** 2, folds.rmse.astype(float)
+    by_fold = squares.groupby(plain.ordered_folds(len(seen)))
+    assert (int(holdout["n"]), folds.n.astype(int).tolist()) == (seen.is_held_out.sum(), by_fold.size().tolist())
+    assert 1 < float(holdout["rmse"]) / squares[seen.is_held_out].mean() ** 0.5 < 1.3
+    assert (rmse / by_fold.mean().to_numpy() ** 0.5).between(1, 1.3).all()
+    assert (float(folds.mean_rmse[0]), float(folds.std_rmse[0])) == pytest.approx((rmse.mean(), rmse.std(ddof=0)))
+    assert [line["judged_on"] for line in delivered(folder, "stopping")] == ["held-out rows"] * 7
+
+
+def test_both_component_models_are_validated_on_the_same_folds(results, folders, medium_data):
+    found = results[model_jobs.validate_pca_models]
+    ridge = delivered(folders[submission_jobs.salary_pca_ridge_job], "fold_errors")
+    assert found.ridge_rmse.tolist() == pytest.approx([float(line["rmse"]) for line in ridge])
+    assert (found.network_rmse < 1.1 * found.ridge_rmse).all()
+    folds = plain.ordered_folds(found.row_count.sum())
+    for scales, design in ((found.ridge_scale, (10, True)), (found.network_scale, (15, False))):
+        first = np.asarray(plain.state_components(medium_data, *design)[0])[:, 0]
+        whole = scales / [first[folds != fold].std() for fold in found.fold]
+        assert whole.tolist() == pytest.approx([whole[0]] * 5) and whole[0] > 1
+    summary = delivered(folders[model_jobs.validate_pca_models], "error_summary")
+    assert float(summary[1]["std_rmse"]) == pytest.approx(found.network_rmse.std(ddof=0))
+
+
 def test_the_best_student_is_kept(results, folders):
     job = submission_jobs.salary_distilled_linear_job
     students = delivered(folders[job], "student_errors")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabscore.models import indicator_ridge
 from tabscore.models.validation import best_model, is_held_out, ordered_fold, shuffled_fold
 from tabscore.plans.salary import feature_jobs, model_jobs, sql, submission_jobs
+from tabscore.plans.salary.tables import SalaryTables
 from tabscore.sources.outputs import Outputs
 from tests import plain_models as plain
 from tests.comparison import assert_matches_sql, assert_rows, delivered
@@ -137,7 +138,17 @@ def test_ridge_on_state_components(spark, data, output_dir):
     assert_rows(submission_jobs.salary_pca_ridge_job(spark, data, output_dir), expected, 1e-7)
     (holdout,), folds = delivered(output_dir, "holdout_errors"), delivered(output_dir, "fold_errors")
     assert float(holdout["rmspe_fraction"]) == pytest.approx(float(holdout["rmspe"]) / 100)
-    assert sum(int(line["n"]) for line in folds) == len(train)
+
+    held_out = SalaryTables(spark, data).train.where(is_held_out("id")).toPandas().id
+    splits = [train.id.isin(held_out).to_numpy(), *(plain.ordered_folds(len(train)) == fold for fold in range(1, 6))]
+    for line, unseen in zip([holdout, *folds], splits, strict=True):
+        z, actual = np.asarray(components[0]), train[LABEL][unseen]
+        rescaled = (z - z[~unseen].mean(axis=0)) / z[~unseen].std(axis=0)
+        inputs = np.hstack([rescaled, plain.indicators(train, train[~unseen])])
+        weights, intercept = plain.least_squares(inputs[~unseen], train[LABEL][~unseen], penalty=1)
+        predicted = inputs[unseen] @ weights + intercept
+        errors = [len(actual), np.sqrt(np.mean((actual - predicted) ** 2)), plain.rmspe(actual, predicted)]
+        assert [float(line[name]) for name in ("n", "rmse", "rmspe")] == pytest.approx(errors, rel=1e-7)
 
 
 @pytest.mark.parametrize("widest_direct_solve", [1024, 0])
