@@ -1,8 +1,8 @@
 """Positions, ranks and running sums that never put a whole table or group into one task.
 
 A plain window does exactly that. Here rows are cut into sorted ranges, every range is handled by its own task,
-and only one total per range is carried on to the following ranges. Finding the ranges runs the last stage of the
-input twice, so a costly input should be stored first.
+and only one total per range is carried on to the following ranges. The rows are shuffled once. Finding the
+ranges reads the input before that, so a costly input should be stored first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,9 @@ from tabscore.storage import materialize
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
+_FEWEST_RANGE_ROWS = 5_000
+_SAMPLE_PER_RANGE = 200
+_MOST_SAMPLE_ROWS = 1_000_000
 
 
 def first_rows(
@@ -47,7 +50,8 @@ def rank_rows(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFra
     Adds ``rank`` (1 + the rows with a lower value), ``tied`` (the rows sharing it) and ``out_of`` (all rows).
     """
     levels = {"_tie": [*by, "_value"]} | ({"_group": by} if by else {})
-    ranged = _into_ranges(rows.withColumn("_value", value), [F.asc_nulls_last(key) for key in levels["_tie"]])
+    nulls_last = [part for key in levels["_tie"] for part in (F.isnull(key), F.col(key))]
+    ranged = _one_range_per_task(rows.withColumn("_value", value), nulls_last)
     runs = materialize(ranged.withColumns({run: _run_in_range(keys) for run, keys in levels.items()}))
     ends = runs.groupBy("_range").agg(*[F.array(F.min(run), F.max(run)).alias(run) for run in levels]).collect()
     before, through = _run_in_table("_tie", ends)
@@ -58,29 +62,53 @@ def rank_rows(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFra
 
 
 def running_sums(
-    rows: DataFrame, order: Sequence[Column | str], terms: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[str], terms: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each of ``terms``, its sum over the group's rows up to and including this one.
+    """Add, for each of ``terms``, its sum over the group's rows up to and including this one, in ascending order.
 
     Terms must not be null. Rows that tie in ``order`` are added one after another.
     """
-    ranged = materialize(_into_ranges(rows.withColumns(dict(terms)), [*by, *order]))
+    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = _one_range_per_task(rows, [F.col(key) for key in [*by, *order]])
+    summed = ranged.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    within_range = materialize(summed.withColumn("_row", F.monotonically_increasing_id()))
+    # Only the last group of a range passes its sums on, and only the first one receives any.
+    first = F.min_by(F.struct(*by, *[F.lit(None).alias(name) for name in terms]), "_row")
+    ends = within_range.groupBy("_range").agg(F.array(first, F.max_by(F.struct(*by, *terms), "_row")).alias("ends"))
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in terms}
     carries = (
-        ranged.groupBy(*by, "_range")
+        ends.select("_range", F.inline("ends"))
+        .groupBy(*by, "_range")
         .agg(*[F.sum(name).alias(name) for name in terms])
         .select(*by, "_range", *[F.sum(name).over(earlier_ranges).alias(carried[name]) for name in terms])
         .dropna(how="all", subset=list(carried.values()))
     )
-    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Hashing the range numbers could put several ranges of a hot group into one task.
-    one_task_each = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
-    within_range = one_task_each.withColumns({name: F.sum(name).over(so_far) for name in terms})
-    # Only the first group of a range can have begun earlier, so there is at most one carry per partition.
+    # There are at most two carries per partition.
     joined = attach(within_range, F.broadcast(carries), [*by, "_range"])
     totals = {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in terms}
-    return joined.withColumns(totals).drop("_range", *carried.values())
+    return joined.withColumns(totals).drop("_range", "_row", *carried.values())
+
+
+def _one_range_per_task(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Number ranges of ascending keys in ``_range``, and make that number the partition, as a window needs it.
+
+    A row finds its range by binary search among sampled bounds. The input partition splits long runs of equal rows.
+    """
+    size, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(min(partitions, size // _FEWEST_RANGE_ROWS), 1)
+    key = F.struct(*[key.alias(f"key_{place}") for place, key in enumerate([*keys, F.spark_partition_id()])])
+    numbered, found = rows.withColumns({"_key": key, "_range": F.lit(0)}), F.col("_range")
+    if ranges > 1:
+        share = min(ranges * _SAMPLE_PER_RANGE, _MOST_SAMPLE_ROWS, size) / size
+        sample = numbered.select("_key").sample(share, 0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+        evenly = F.expr(f"transform(sequence(1L, {ranges - 1}), at -> get(keys, int(at * size(keys) div {ranges})))")
+        listed = sample.select(F.to_json(evenly)).first()[0]
+        bounds = F.sort_array(F.from_json(F.lit(listed), sample.schema["keys"].dataType))
+        for step in (1 << power for power in reversed(range((ranges - 1).bit_length()))):
+            is_above = F.get(bounds, found + step - 1) < F.col("_key")
+            numbered = numbered.withColumn("_range", F.when(is_above, found + step).otherwise(found))
+    return numbered.drop("_key").repartitionById(ranges, "_range")
 
 
 def _into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabscore.operators import lookups
+from tabscore.operators import lookups, ordering
 from tabscore.session import build_session
 from tabscore.sources.tables import SCHEMAS
 
@@ -59,8 +59,9 @@ def output_dir(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(spark, monkeypatch):
     """Keep small shuffles spread out, as large ones are, so that results have to cross partition boundaries."""
+    monkeypatch.setattr(ordering, "_FEWEST_RANGE_ROWS", 1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

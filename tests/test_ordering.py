@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tabscore.operators import ordering
 from tabscore.operators.ordering import first_rows, number_rows, rank_rows, running_sums
 from tests.comparison import assert_rows
+from tests.query_plans import plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -55,6 +57,18 @@ def test_the_running_sums_of_one_group_are_spread_evenly(spark):
     assert len(sizes) == 8 and max(sizes) < 1500
 
 
+@pytest.mark.parametrize(
+    "order", [lambda rows: rank_rows(rows, F.col("value")), lambda rows: running_sums(rows, ["value"], {"n": F.lit(1)})]
+)
+def test_rows_are_shuffled_once_into_even_ranges(skewed, monkeypatch, order):
+    plans, materialize = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    ordered = order(skewed)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    sizes = [row.size for row in ordered.groupBy(F.spark_partition_id()).agg(F.count("id").alias("size")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * 3000 / 8
+
+
 def test_identical_rows_are_added_one_after_another(spark):
     copies = spark.range(0, 600, numPartitions=6).selectExpr("id div 1000 as time")
     counted = running_sums(copies, ["time"], {"seen": F.lit(1)})
