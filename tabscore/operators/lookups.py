@@ -66,8 +66,8 @@ class Lookup:
     ) -> DataFrame:
         """The facts with the lookup's other columns. Null keys match nothing.
 
-        Hot keys are found in a sample of the facts, which affects only the balance of the work. A stream cannot
-        be sampled, so it is salted only if ``history`` gives rows like the ones it will bring.
+        Hot keys are found in a sample of the facts, which affects only the balance of the work. ``history`` may
+        give rows with the same keys that are cheaper to sample. Join a stream batch by batch.
         """
         facts, partners, keys = self._balanced(facts, keys, facts if history is None else history)
         return facts.join(partners, keys, how).drop("_salt")
@@ -86,8 +86,6 @@ class Lookup:
         """Both sides and the keys of a join that overloads no task."""
         if self.is_small:
             return facts, F.broadcast(self.rows), list(keys)
-        if typical.isStreaming:
-            return facts, self.rows, list(keys)
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Equal keys must hash alike on both sides, so they are first widened to the types that the join compares.
         compared = typical.select(*keys).union(self.rows.select(*keys)).schema

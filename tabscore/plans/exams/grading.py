@@ -29,10 +29,23 @@ def is_correct() -> Column:
 
 
 def grade(answers: DataFrame) -> DataFrame:
-    """The answers with the verdict ``correct``. For a vote, ``expected`` becomes the winning label."""
-    is_vote = F.col("question") == VOTE_QUESTION
-    expected = F.when(is_vote, majority_label(F.col("votes"))).otherwise(F.col("expected"))
-    return answers.withColumns({"correct": is_correct(), "expected": expected}).drop("votes")
+    """The answers with the verdict ``correct`` and all that it rests on.
+
+    A vote shows its ``input_votes`` as text and expects the winning label. A probability shows both classes.
+    """
+    is_vote, is_probability = (F.col("question") == name for name in (VOTE_QUESTION, PROBABILITY_QUESTION))
+    quoted = F.transform("votes", lambda label: F.concat(F.lit("'"), label, F.lit("'")))
+    return answers.select(
+        "student_id",
+        "question",
+        "test_id",
+        F.when(is_vote, F.concat(F.lit("["), F.array_join(quoted, ", ", "None"), F.lit("]"))).alias("input_votes"),
+        F.when(is_vote, majority_label(F.col("votes"))).otherwise(F.col("expected")).alias("expected"),
+        "actual",
+        F.when(is_probability, threshold_class(parse_decimal(F.col("expected")))).alias("expected_class"),
+        F.when(is_probability, F.col("actual_class")).alias("actual_class"),
+        is_correct().alias("correct"),
+    )
 
 
 def with_sheet(graded: DataFrame) -> DataFrame:

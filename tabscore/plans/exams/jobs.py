@@ -14,18 +14,21 @@ def grade_exam_checks(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Delivers ``checks``, with one folder of verdicts per question, and the students' ``missing_questions``.
     """
-    answers = spread(read_table(spark, data_dir, "check_outputs"), "student_id", "test_id")
-    graded, outputs = grading.grade(answers), Outputs(spark, output_dir)
+    graded, outputs = _graded(spark, data_dir), Outputs(spark, output_dir)
 
     def summarise() -> DataFrame:
         rates = materialize(grading.pass_rates(graded, "student_id", "question"))
         outputs.write_csv("missing_questions", grading.missing_questions(rates))
         return rates
 
-    def write_checks() -> None:
-        outputs.write_csv("checks", grading.with_sheet(graded), partition_by=["sheet"])
+    return concurrently(spark, summarise, lambda: _write_checks(graded, outputs))[0]
 
-    return concurrently(spark, summarise, write_checks)[0]
+
+def exam_check_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show why every case passed or failed: its input, both answers and the verdict. Delivers them as ``checks``."""
+    graded = _graded(spark, data_dir)
+    _write_checks(graded, Outputs(spark, output_dir))
+    return graded
 
 
 def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +39,11 @@ def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent label in each list of votes, the first listed winning ties."""
     return grading.vote_outcomes(read_table(spark, data_dir, "check_outputs"))
+
+
+def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(grading.grade(spread(read_table(spark, data_dir, "check_outputs"), "student_id", "test_id")))
+
+
+def _write_checks(graded: DataFrame, outputs: Outputs) -> None:
+    outputs.write_csv("checks", grading.with_sheet(graded), partition_by=["sheet"], quote_empty=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabscore.operators.spatial import box_join, closest_pairs
 from tabscore.plans.maps import series
 from tabscore.session import spread
-from tabscore.sources.map_files import indicator_records, map_features, unreadable_files
+from tabscore.sources.map_files import indicator_records, map_features, parse_files, unreadable_files
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
 from tabscore.storage import materialize
@@ -17,22 +17,19 @@ def indicator_yearly_series(spark: SparkSession, data_dir: str, output_dir: str
 
     Delivers ``unreadable_files``.
     """
-    files = _read_files(spark, data_dir)
-    Outputs(spark, output_dir).write_csv("unreadable_files", unreadable_files(files, "indicators"))
-    return series.yearly(indicator_records(files))
+    return series.yearly(indicator_records(_parse_and_report(spark, data_dir, output_dir, "indicators")))
 
 
 def map_income_series(spark: SparkSession, data_dir: str, indicator: str = "income") -> DataFrame:
     """Join every map region, by name, to its yearly series of income, population or lifeExpectancy."""
     files = _read_files(spark, data_dir)
-    return series.region_series(map_features(files, "regions"), indicator_records(files), indicator)
+    regions, records = map_features(parse_files(files, "regions")), indicator_records(parse_files(files, "indicators"))
+    return series.region_series(regions, records, indicator)
 
 
 def scan_map_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the GeoJSON files, whatever their geometries, into one row per feature. Delivers ``unreadable_files``."""
-    files = _read_files(spark, data_dir)
-    Outputs(spark, output_dir).write_csv("unreadable_files", unreadable_files(files, "regions", "airports"))
-    return map_features(files, "regions", "airports")
+    return map_features(_parse_and_report(spark, data_dir, output_dir, "regions", "airports"))
 
 
 def airport_state_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +57,14 @@ def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "map_files"), "file_id")
 
 
+def _parse_and_report(spark: SparkSession, data_dir: str, output_dir: str | None, *kinds: str) -> DataFrame:
+    parsed = materialize(parse_files(_read_files(spark, data_dir), *kinds))
+    Outputs(spark, output_dir).write_csv("unreadable_files", unreadable_files(parsed))
+    return parsed
+
+
 def _read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = map_features(_read_files(spark, data_dir), "airports").where("geometry_type = 'Point'")
+    points = map_features(parse_files(_read_files(spark, data_dir), "airports")).where("geometry_type = 'Point'")
     return points.selectExpr("state", "struct(file_id, feature_no) as key", "longitude as x", "latitude as y")
 
 

@@ -14,6 +14,7 @@ from tabscore.functions.numeric import comparable, real_sqrt
 from tabscore.functions.vectors import planar_length
 from tabscore.operators.ordering import rank_rows
 from tabscore.sources.uploads import curve_files, curve_points, latest_files
+from tabscore.storage import materialize
 
 # The exercise: gravity, where a curve starts and ends, the squared speed that counts as stopped, and its time.
 GRAVITY = 9.81
@@ -40,7 +41,14 @@ def segments(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
 
 
 def ranking(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
-    """Each student's latest curve with its ``status``, ``descent_time`` and ``rank``, fastest first.
+    """The ``latest_verdicts`` with the ``rank`` of their time, fastest first."""
+    timed = materialize(latest_verdicts(uploads, friction).drop("uploaded_at"))
+    rank = F.when(F.isnotnull("descent_time"), F.col("rank").cast("int"))
+    return rank_rows(timed, comparable(F.col("descent_time"))).select(*timed.columns, rank.alias("rank"))
+
+
+def latest_verdicts(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
+    """Each student's latest curve with its ``status`` and ``descent_time``.
 
     A curve is malformed, has wrong_ends, leaves the bead stuck, or is ok. Only the last two have a time.
     """
@@ -60,9 +68,7 @@ def ranking(uploads: DataFrame, friction: float = 0.0) -> DataFrame:
     verdicts = curves.select(
         "student_id", "upload_id", "uploaded_at", status.alias("status"), time.alias("descent_time")
     )
-    timed = latest_files(verdicts, "student_id").drop("uploaded_at")
-    rank = F.when(F.isnotnull("descent_time"), F.col("rank").cast("int"))
-    return rank_rows(timed, comparable(F.col("descent_time"))).select(*timed.columns, rank.alias("rank"))
+    return latest_files(verdicts, "student_id")
 
 
 def _legs(points: Column, friction: float) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.plans.contest.rules import DEADLINE
-from tabscore.plans.uploads import curves, predictions
+from tabscore.plans.uploads import curves, handins, predictions
 from tabscore.session import concurrently, spread
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.stored_tables import AppendTable
 from tabscore.sources.tables import read_table
-from tabscore.sources.uploads import bad_lines, prediction_files, rejected_prediction_files
+from tabscore.sources.uploads import ParsedUploads, bad_lines, prediction_files
+from tabscore.storage import materialize
 
 
 def upload_file_audit(
@@ -22,8 +23,7 @@ def upload_file_audit(
     Delivers ``rejected_uploads`` with their reasons.
     """
     audited = predictions.audit(read_table(spark, data_dir, "uploads"), deadline)
-    rejected = audited.where("status != 'ok'").select("upload_id", "file_name", F.col("status").alias("reason"))
-    Outputs(spark, output_dir).write_csv("rejected_uploads", rejected)
+    Outputs(spark, output_dir).write_csv("rejected_uploads", _rejected(audited))
     return audited.select("upload_id", "student_id", "kind", "status", "is_late", "is_current")
 
 
@@ -33,13 +33,13 @@ def ingest_prediction_uploads(spark: SparkSession, data_dir: str, output_dir: st
     Keeps the table ``predictions``, to which a rerun adds only new uploads, and delivers ``rejected_files`` and
     ``quarantined_lines``.
     """
-    uploads, outputs = _read_uploads(spark, data_dir), Outputs(spark, output_dir)
+    parsed, outputs = ParsedUploads(_read_uploads(spark, data_dir)), Outputs(spark, output_dir)
     table = AppendTable(spark, outputs.path("predictions"), predictions.PREDICTIONS_SCHEMA)
     concurrently(
         spark,
-        lambda: table.append_new(predictions.all_predictions(uploads), "upload_id"),
-        lambda: outputs.write_csv("rejected_files", rejected_prediction_files(uploads)),
-        lambda: outputs.write_csv("quarantined_lines", bad_lines(prediction_files(uploads))),
+        lambda: table.append_new(parsed.good_lines(), "upload_id"),
+        lambda: outputs.write_csv("rejected_files", parsed.rejected_files()),
+        lambda: outputs.write_csv("quarantined_lines", parsed.bad_lines()),
     )
     return table.read()
 
@@ -77,10 +77,34 @@ def rank_descent_curves(
     return ranking
 
 
+def descent_curves_with_friction(spark: SparkSession, data_dir: str, friction: float = 0.1) -> DataFrame:
+    """Rank the students' latest curves for a bead that loses energy to sliding friction."""
+    return curves.ranking(_read_uploads(spark, data_dir), friction)
+
+
 def curve_segments(spark: SparkSession, data_dir: str, friction: float = 0.0) -> DataFrame:
     """Break every well-formed curve into segments with their length, slope angle and travel time."""
     return curves.segments(_read_uploads(spark, data_dir), friction)
 
 
+def exam_handin_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deadline: datetime | None = DEADLINE
+) -> DataFrame:
+    """Close the exam: each student's two model scores and curve time, and what is missing, rejected or late.
+
+    Delivers the ``result_sheet`` and the ``rejected_uploads``.
+    """
+    uploads, outputs = read_table(spark, data_dir, "uploads"), Outputs(spark, output_dir)
+    audited = predictions.audit(uploads, deadline)
+    sheet = materialize(handins.result_sheet(uploads, audited, read_table(spark, data_dir, "salary_truth"), deadline))
+    outputs.write_csv("rejected_uploads", _rejected(audited))
+    outputs.write_csv("result_sheet", sheet)
+    return sheet
+
+
+def _rejected(audited: DataFrame) -> DataFrame:
+    return audited.where("status != 'ok'").select("upload_id", "file_name", F.col("status").alias("reason"))
+
+
 def _read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "uploads"), "upload_id")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tabscore.functions.metrics import rmspe
 from tabscore.functions.numeric import comparable
 from tabscore.functions.times import is_after
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import rank_rows
-from tabscore.plans.contest.evaluation import match_truth
 from tabscore.sources.uploads import MODEL_KINDS, check_uploads, file_lines, good_lines, latest_files, prediction_files
-from tabscore.storage import materialize
+from tabscore.storage import materialize, store_table
 
 PREDICTIONS_SCHEMA = "upload_id bigint, line_no int, student_id string, model string, id bigint, salary_average double"
 
@@ -25,26 +25,24 @@ def audit(uploads: DataFrame, deadline: datetime | None) -> DataFrame:
     return marked.fillna({"is_current": False}).withColumn("is_late", is_after(F.col("uploaded_at"), deadline))
 
 
-def all_predictions(uploads: DataFrame) -> DataFrame:
-    """The good lines of every valid prediction file, replaced ones included."""
-    lines = good_lines(prediction_files(uploads))
-    return lines.select("upload_id", "line_no", "student_id", "model", "id", "salary_average")
-
-
 def current_files(uploads: DataFrame) -> DataFrame:
     """Each student's latest valid file per model."""
     return latest_files(prediction_files(uploads), "student_id", "model")
 
 
+def file_scores(files: DataFrame, truth: DataFrame) -> DataFrame:
+    """The ``rmspe`` of each ``student_id`` and ``model``, given one prediction file of each."""
+    # A file's header line matches no id, but keeps a file without any prediction in the result.
+    lines = file_lines(files).where("is_good or line_no = 1").select("student_id", "model", "id", "salary_average")
+    actuals = Lookup.measure(truth.select("id", F.col("salary_average").alias("actual")))
+    # A join by shuffle first samples the lines for hot ids, which must not parse them a second time.
+    matched = actuals.join(lines if actuals.is_small else store_table(lines, "prediction-lines"), ["id"])
+    return matched.groupBy("student_id", "model").agg(rmspe(F.col("actual"), F.col("salary_average")).alias("rmspe"))
+
+
 def model_scores(uploads: DataFrame, truth: DataFrame) -> DataFrame:
     """Per student, the score and rank of their current linear and network files, and the better of the two."""
-    # A file's header line matches no id, but keeps a file without any prediction in the result.
-    lines = file_lines(current_files(uploads)).where("is_good or line_no = 1")
-    scores = materialize(
-        match_truth(lines, truth, how="left")
-        .groupBy("student_id", "model")
-        .agg(rmspe(F.col("actual"), F.col("predicted")).alias("rmspe"))
-    )
+    scores = materialize(file_scores(current_files(uploads), truth))
     ranked = rank_rows(scores, comparable(F.col("rmspe")), ["model"]).withColumn("rank", F.col("rank").cast("int"))
     side_by_side = ranked.groupBy("student_id").agg(
         *[

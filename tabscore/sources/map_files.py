@@ -30,27 +30,30 @@ def parse_whole_json(text: Column, data_type: str) -> Column:
     return bind(parsed, lambda found: F.when(found["closed"] & found["damage"].isNull(), found["document"]))
 
 
-def unreadable_files(files: DataFrame, *kinds: str) -> DataFrame:
-    """The files of these kinds that yield nothing, each with the ``reason`` no_body or invalid_json."""
-    body = F.col("body")
-    is_unreadable = F.coalesce(
-        *[F.when(F.col("kind") == kind, parse_whole_json(body, SHAPES[kind]).isNull()) for kind in kinds]
-    )
-    reason = F.when(body.isNull(), "no_body").otherwise("invalid_json")
-    return files.where(F.col("kind").isin(*kinds) & is_unreadable).select("file_id", "kind", reason.alias("reason"))
+def parse_files(files: DataFrame, *kinds: str) -> DataFrame:
+    """The files of some kinds of one shape with their parsed ``document``, and whether each ``has_body``."""
+    (shape,), body = {SHAPES[kind] for kind in kinds}, F.col("body")
+    parsed = [body.isNotNull().alias("has_body"), parse_whole_json(body, shape).alias("document")]
+    return files.where(F.col("kind").isin(*kinds)).select("file_id", "kind", *parsed)
+
+
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The files that yield nothing, each with the ``reason`` no_body or invalid_json."""
+    reason = F.when(F.col("has_body"), "invalid_json").otherwise("no_body")
+    return parsed.where("document is null").select("file_id", "kind", reason.alias("reason"))
 
 
-def indicator_records(files: DataFrame) -> DataFrame:
+def indicator_records(parsed: DataFrame) -> DataFrame:
     """One row per record: ``file_id``, ``record_no`` from 1, ``name``, and each indicator's [year, value] pairs."""
-    records = parse_whole_json(F.col("body"), INDICATOR_RECORDS)
-    listed = files.where("kind = 'indicators'").select("file_id", F.posexplode(records).alias("place", "record"))
+    listed = parsed.select("file_id", F.posexplode_outer("document").alias("place", "record")).dropna(subset="place")
     return listed.select("file_id", (F.col("place") + 1).alias("record_no"), "record.*")
 
 
-def map_features(files: DataFrame, *kinds: str) -> DataFrame:
-    """One row per GeoJSON feature in the files of these kinds; only points have a longitude and latitude."""
-    features = parse_whole_json(F.col("body"), FEATURE_COLLECTION)["features"]
-    listed = files.where(F.col("kind").isin(*kinds)).select("file_id", F.posexplode(features).alias("place", "feature"))
+def map_features(parsed: DataFrame) -> DataFrame:
+    """One row per GeoJSON feature; only points have a longitude and latitude."""
+    # Before a plain explode Spark would add a filter for empty lists, which parses every file again.
+    features = F.posexplode_outer("document.features").alias("place", "feature")
+    listed = parsed.select("file_id", features).dropna(subset="place")
     shape, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
     position = F.when(shape == "Point", F.from_json(coordinates, "array<double>"))
     return listed.withColumn("position", position).select(

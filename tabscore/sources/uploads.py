@@ -8,6 +8,7 @@ from tabscore.functions.arrays import bind
 from tabscore.functions.numeric import finite
 from tabscore.functions.text import DECIMAL, split_lines, whole_match
 from tabscore.operators.ordering import first_rows
+from tabscore.storage import store_table
 
 # A file is named STUDENT-KIND.csv: predictions of a linear model or a network, or the curve of question 2.
 MODEL_KINDS = ("LR", "NN")
@@ -48,12 +49,6 @@ def prediction_files(uploads: DataFrame) -> DataFrame:
     return valid.select("upload_id", "uploaded_at", "student_id", F.col("kind").alias("model"), "body")
 
 
-def rejected_prediction_files(uploads: DataFrame) -> DataFrame:
-    """The uploads that are neither valid prediction files nor named as curves, each with its ``reason``."""
-    rejected = check_uploads(uploads).where((F.col("status") != "ok") & ~F.col("kind").eqNullSafe(CURVE_KIND))
-    return rejected.select("upload_id", "file_name", F.col("status").alias("reason"))
-
-
 def latest_files(files: DataFrame, *owner: str) -> DataFrame:
     """Each owner's last upload; of two at one time, the one with the greater ``upload_id``."""
     return first_rows(files, owner, [F.desc("uploaded_at"), F.desc("upload_id")])
@@ -83,11 +78,37 @@ def good_lines(files: DataFrame) -> DataFrame:
 
 def bad_lines(files: DataFrame) -> DataFrame:
     """The lines below the header that are no predictions, as ``upload_id``, ``line_no`` and ``line``."""
-    # What follows a file's final line ending is not a line.
-    trimmed = files.select("upload_id", F.regexp_replace("body", r"\r?\n\z", "").alias("body"))
+    trimmed = files.select("upload_id", _unterminated().alias("body"))
     return file_lines(trimmed).where("line_no > 1 and not is_good").select("upload_id", "line_no", "line")
 
 
+class ParsedUploads:
+    """All uploads but the curves, read and split into lines a single time, and stored for the views below."""
+
+    def __init__(self, uploads: DataFrame):
+        checked = check_uploads(uploads).where(~F.col("kind").eqNullSafe(CURVE_KIND))
+        is_first = F.col("line_no") == 1
+        # A rejected file is left with one empty line, and each file's first line stands for the file itself.
+        lines = file_lines(checked.withColumn("body", F.when(F.col("status") == "ok", _unterminated()).otherwise("")))
+        of_file = {name: F.when(is_first, F.col(name)) for name in ("file_name", "uploaded_at", "status")}
+        compact = lines.withColumns(of_file | {"line": F.when(~is_first & ~F.col("is_good"), F.col("line"))})
+        self._lines = store_table(compact.withColumnRenamed("kind", "model"), "parsed-uploads")
+
+    def files(self) -> DataFrame:
+        """The properly named and headed prediction files."""
+        return self._lines.where("status = 'ok'").select("upload_id", "uploaded_at", "student_id", "model")
+
+    def rejected_files(self) -> DataFrame:
+        return self._lines.where("status != 'ok'").select("upload_id", "file_name", F.col("status").alias("reason"))
+
+    def good_lines(self) -> DataFrame:
+        good = self._lines.where("is_good")
+        return good.select("upload_id", "line_no", "student_id", "model", "id", "salary_average")
+
+    def bad_lines(self) -> DataFrame:
+        return self._lines.where("line is not null").select("upload_id", "line_no", "line")
+
+
 def curve_files(uploads: DataFrame) -> DataFrame:
     """The uploads named as curves, with their ``student_id``, whatever they hold."""
     named = check_uploads(uploads).where(F.col("kind") == CURVE_KIND)
@@ -111,6 +132,11 @@ def curve_points(body: Column, count: int = CURVE_POINTS) -> Column:
     return bind(F.transform(lines, point), if_well_formed)
 
 
+def _unterminated() -> Column:
+    """The body without its final line ending, since what follows that is not a line."""
+    return F.regexp_replace("body", r"\r?\n\z", "")
+
+
 def _fields(line: Column, schema: StructType) -> list[Column]:
     """The two unquoted fields of a line, named and typed as ``schema`` declares."""
     texts = [F.substring_index(line, ",", side) for side in (1, -1)]

@@ -9,34 +9,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabscore.functions.numeric import finite
 from tabscore.functions.times import is_after, utc_hour
 from tabscore.operators.columns import stack
-from tabscore.sources.files import Versions
-from tabscore.sources.stored_tables import read_parts
+from tabscore.operators.lookups import Lookup
+from tabscore.sources.stored_tables import AppendTable
+from tabscore.storage import materialize
 
 # Times are stored as numbers because Spark's default Parquet timestamps have no statistics to skip files by.
 _ROWS = "student_id string, id bigint, salary_average double, micros bigint, hour bigint"
 _FIGURES = ["predictions", "missing_predictions", "after_deadline"]
-_LEDGER = "hour bigint, version string, " + ", ".join(f"{name} bigint" for name in _FIGURES)
-_MOST_LISTED_HOURS = 1000
+_COUNTS = "hour bigint, " + ", ".join(f"{name} bigint" for name in _FIGURES)
+_MOST_HOUR_RANGES = 32
 
 
 class HourlyIntake:
     """Distinct submissions per UTC hour.
 
-    With no limit on lateness, every row ever seen must be remembered. That would outgrow a state store, so the
-    rows are kept in Parquet. A ledger holds the counts that each batch added to each hour, and so also tells a
-    new batch which earlier ones share an hour with it; it reads no others. A batch publishes its new rows and
-    the extended ledger as one version. If it is repeated, none of its rows is new.
+    With no limit on lateness, every row ever seen must be remembered. That would outgrow a state store, so the rows
+    are kept in Parquet in order of time. A batch reads only the hours that it touches, and groups with its own rows
+    only the stored ones that have one of its timestamps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deadline: datetime | None):
-        self.spark, self.deadline = spark, deadline
-        self._versions = Versions(spark, f"{folder}/hourly_intake")
+        self.deadline = deadline
+        self.counts = AppendTable(spark, f"{folder}/hourly_intake", _COUNTS, _summed)
+        self.seen = AppendTable(spark, f"{folder}/seen_submissions", _ROWS, _in_time_order)
 
     def writer(self, submissions: DataFrame) -> DataStreamWriter:
-        writer = submissions.writeStream.option("checkpointLocation", f"{self._versions.root}_progress")
-        return writer.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = submissions.writeStream.option("checkpointLocation", f"{self.counts.folder}_progress")
+        return writer.foreachBatch(self.apply)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("submitted_at")
         rows = batch.where(time.isNotNull()).select(
             "student_id",
@@ -45,37 +46,42 @@ class HourlyIntake:
             F.unix_micros(time).alias("micros"),
             F.unix_micros(utc_hour(time)).alias("hour"),
         )
-        ledger = self._ledger()
-
-        def write(folder: str) -> None:
-            # One grouping drops both the repeats within the batch and the rows that earlier batches held.
-            both = stack({False: rows, True: self._earlier_rows(ledger, rows)}, "was_seen")
-            distinct = both.groupBy(*rows.columns).agg(F.bool_or("was_seen").alias("was_seen"))
-            distinct.where("not was_seen").drop("was_seen").write.parquet(f"{folder}/rows")
-            added = self._counts(read_parts(self.spark, _ROWS, [f"{folder}/rows"]))
-            entries = ledger.unionByName(added.withColumn("version", F.lit(folder.rpartition("/")[2])))
-            entries.hint("rebalance").write.parquet(f"{folder}/ledger")
-
-        self._versions.publish(write)
+        # One grouping drops both the repeats within the batch and the rows that earlier batches held.
+        both = stack({False: rows, True: self.possible_repeats(rows)}, "was_seen")
+        distinct = both.groupBy(*rows.columns).agg(F.bool_or("was_seen").alias("was_seen"))
+        new = materialize(distinct.where("not was_seen").drop("was_seen"))
+        # The counts go in first: once its rows are remembered, a repeated batch would find none of them new.
+        self.counts.append_once(self._counted(new), batch_id)
+        self.seen.append_once(new.sortWithinPartitions("micros"), batch_id)
 
     def read(self) -> DataFrame:
-        hours = self._ledger().groupBy(F.timestamp_micros("hour").alias("hour_start"))
-        return hours.agg(*[F.sum(name).alias(name) for name in _FIGURES])
-
-    def _ledger(self) -> DataFrame:
-        folder = self._versions.newest()
-        return read_parts(self.spark, _LEDGER, [f"{folder}/ledger"] if folder else [])
+        return _summed(self.counts.read()).select(F.timestamp_micros("hour").alias("hour_start"), *_FIGURES)
 
-    def _earlier_rows(self, ledger: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored rows of the hours that ``rows`` touch."""
-        if self._versions.newest() is None:
+    def possible_repeats(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the timestamp of one of ``rows``."""
+        if not self.seen.live_parts():
             return rows.limit(0)
-        shared = ledger.join(rows.select("hour").distinct(), "hour")
-        versions, hours = shared.agg(F.collect_set("version"), F.collect_set("hour")).first()
-        stored = read_parts(self.spark, _ROWS, [f"{self._versions.root}/{version}/rows" for version in versions])
-        return stored.where(F.col("hour").isin(hours)) if len(hours) <= _MOST_LISTED_HOURS else stored
+        times = Lookup.store(rows.select("hour", "micros").distinct())
+        hours = sorted(row.hour for row in times.rows.select("hour").distinct().collect())
+        touched = " or ".join(f"hour between {first} and {last}" for first, last in _covering_ranges(hours))
+        return times.select("micros").join(self.seen.read().where(touched or "false"), ["micros"], "inner")
 
-    def _counts(self, rows: DataFrame) -> DataFrame:
+    def _counted(self, rows: DataFrame) -> DataFrame:
         is_late = is_after(F.timestamp_micros("micros"), self.deadline)
         counts = rows.groupBy("hour").agg(F.count("*"), F.count_if(F.isnull("salary_average")), F.count_if(is_late))
         return counts.toDF("hour", *_FIGURES)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour").agg(*[F.sum(name).alias(name) for name in _FIGURES])
+
+
+def _in_time_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("micros", "student_id", "id").sortWithinPartitions("micros")
+
+
+def _covering_ranges(hours: list[int]) -> list[tuple[int, int]]:
+    """A few ranges that hold the sorted hours and leave out the widest gaps, as a filter that Parquet can apply."""
+    gaps = sorted(zip(hours, hours[1:]), key=lambda gap: gap[0] - gap[1])[: _MOST_HOUR_RANGES - 1]
+    edges = sorted([*hours[:1], *(edge for gap in gaps for edge in gap), *hours[-1:]])
+    return list(zip(edges[::2], edges[1::2]))

@@ -1,54 +1,71 @@
-"""Running aggregates kept in Spark's state store, with the rows that each batch changed stored in a table.
+"""Running aggregates of a stream, of which each batch stores only what it changed.
 
-No watermark is set, because every row counts however late it is. State is one small row per key. A batch that is
-repeated after a failure stores the same rows again, which changes nothing.
+No watermark is set, because every row counts however late it is. A batch that is repeated after a failure changes
+nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabscore.functions.metrics import rmspe
-from tabscore.functions.numeric import comparable
+from tabscore.functions.numeric import comparable, finite
+from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import rank_rows
-from tabscore.plans.contest.evaluation import match_truth
 from tabscore.plans.exams.grading import grade, pass_rates
-from tabscore.sources.stored_tables import UpsertTable
+from tabscore.sources.stored_tables import AppendTable, UpsertTable
+from tabscore.storage import materialize
 
 
 class LiveLeaderboard:
-    """Every entrant's score over all submissions so far."""
+    """Every entrant's score over all submissions so far.
+
+    Each batch is joined to the truth as a plain table, which can be sampled for hot ids, and adds its sums per entrant.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "student_id string, num_predictions bigint, rmspe double"
-        self.scores = UpsertTable(spark, f"{folder}/scores", schema, ["student_id"], ["num_predictions"])
+        schema = "student_id string, num_predictions bigint, unusable bigint, errors bigint, squares double"
+        self.sums = AppendTable(spark, f"{folder}/scores", schema, _per_entrant)
+
+    def writer(self, submissions: DataFrame, truth: DataFrame) -> DataStreamWriter:
+        actuals = Lookup.measure(truth.select("id", F.col("salary_average").alias("actual")))
+        actual, predicted = F.col("actual"), F.col("salary_average")
+        relative = F.try_divide(actual - predicted, actual)
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            entrants = actuals.join(batch, ["id"], "inner").groupBy("student_id")
+            sums = entrants.agg(
+                F.count("*").alias("num_predictions"),
+                F.count_if(finite(predicted).isNull()).alias("unusable"),
+                F.count(relative).alias("errors"),
+                F.sum(relative * relative).alias("squares"),
+            )
+            self.sums.append_once(sums, batch_id)
 
-    def writer(self, submissions: DataFrame, truth: DataFrame, history: DataFrame | None = None) -> DataStreamWriter:
-        """Spark does not split hot join keys in a stateful stream; earlier submissions as ``history`` reveal them."""
-        figures = [F.count("*").alias("num_predictions"), rmspe(F.col("actual"), F.col("predicted")).alias("rmspe")]
-        matched = match_truth(submissions, truth, history=history)
-        return _updating(self.scores, matched.groupBy("student_id").agg(*figures))
+        return submissions.writeStream.option("checkpointLocation", f"{self.sums.folder}_progress").foreachBatch(add)
 
     def read(self) -> DataFrame:
         """The scores with their ranks. One new score can move every rank, so ranks are not stored."""
-        scores = self.scores.read()
+        score = F.when(F.col("unusable") == 0, 100 * F.sqrt(F.coalesce(F.try_divide("squares", "errors"), F.lit(0.0))))
+        totals = _per_entrant(self.sums.read())
+        scores = materialize(totals.select("student_id", "num_predictions", score.alias("rmspe")))
         return rank_rows(scores, comparable(F.col("rmspe"))).select(*scores.columns, F.col("rank").cast("int"))
 
 
 class LivePassRates:
-    """The pass rate of every question and test case over all answers so far."""
+    """The pass rate of every question and test case over all answers so far, kept in Spark's state store."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "question string, test_id bigint, passed bigint, total bigint, pass_pct double"
         self.rates = UpsertTable(spark, f"{folder}/pass_rates", schema, ["question", "test_id"], ["total"])
 
     def writer(self, answers: DataFrame) -> DataStreamWriter:
-        return _updating(self.rates, pass_rates(grade(answers), *self.rates.keys))
+        rates = pass_rates(grade(answers), *self.rates.keys).writeStream.outputMode("update")
+        writer = rates.option("checkpointLocation", f"{self.rates.folder}_progress")
+        return writer.foreachBatch(lambda changed, _: self.rates.upsert(changed))
 
     def read(self) -> DataFrame:
         return self.rates.read()
 
 
-def _updating(table: UpsertTable, aggregates: DataFrame) -> DataStreamWriter:
-    writer = aggregates.writeStream.outputMode("update").option("checkpointLocation", f"{table.folder}_progress")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed))
+def _per_entrant(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("student_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabscore.session import concurrently
 from tabscore.sources.stored_tables import AppendTable, UpsertTable
-from tabscore.sources.uploads import bad_lines, good_lines, prediction_files, rejected_prediction_files
+from tabscore.sources.uploads import ParsedUploads
 
 _FILES = "student_id string, model string, upload_id bigint, uploaded_at timestamp"
 _LINES = "student_id string, model string, line_no int, upload_id bigint, id bigint, salary_average double"
@@ -16,14 +16,14 @@ _QUARANTINE = "upload_id bigint, file_name string, reason string, line_no int, l
 class UploadIntake:
     """The good lines of each student's newest valid file per model, in whatever order the files arrive.
 
-    Lines are only ever added. A small table says which upload is current, so replacing a file, even by one
-    without any good line, changes a single row.
+    A small table says which upload is current, so replacing a file, even by one without any good line, changes a
+    single row. The lines of replaced files are left behind when the batches that hold them are merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         owner, newest_by = ["student_id", "model"], ["uploaded_at", "upload_id"]
         self.current = UpsertTable(spark, f"{folder}/current_uploads", _FILES, owner, newest_by)
-        self.lines = AppendTable(spark, f"{folder}/prediction_lines", _LINES)
+        self.lines = AppendTable(spark, f"{folder}/prediction_lines", _LINES, self._still_current)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE)
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
@@ -31,18 +31,24 @@ class UploadIntake:
         return writer.foreachBatch(self.apply)
 
     def apply(self, uploads: DataFrame, batch_id: int) -> None:
-        files = prediction_files(uploads)
-        refused = rejected_prediction_files(uploads).unionByName(
-            bad_lines(files).withColumn("reason", F.lit("bad_line")), allowMissingColumns=True
+        parsed = ParsedUploads(uploads)
+        refused = parsed.rejected_files().unionByName(
+            parsed.bad_lines().withColumn("reason", F.lit("bad_line")), allowMissingColumns=True
         )
 
         def accept() -> None:
             # The lines go in first, so that a reader never finds a current upload whose lines are still missing.
-            self.lines.append_once(good_lines(files.drop("uploaded_at")), batch_id)
-            self.current.upsert(files.drop("body"))
+            self.lines.append_once(parsed.good_lines(), batch_id)
+            self.current.upsert(parsed.files())
 
         concurrently(uploads.sparkSession, accept, lambda: self.quarantine.append_once(refused, batch_id))
 
     def read(self) -> DataFrame:
-        current, lines = self.current.read(), self.lines.read()
-        return lines.join(current, "upload_id", "left_semi").select(*lines.columns)
+        return _lines_of(self.current.read(), self.lines.read())
+
+    def _still_current(self, lines: DataFrame) -> DataFrame:
+        return _lines_of(self.current.read(), lines)
+
+
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return lines.join(files, "upload_id", "left_semi").select(*lines.columns)

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tabscore.plans.exams import jobs, sql
-from tests.comparison import assert_matches_sql, assert_rows, delivered
+from tests.comparison import assert_matches_sql, assert_rows, delivered, run_sql
 
 # Question, votes, expected, actual, class, and why the case fails. The error messages are made up for the test.
 CASES = [
@@ -51,6 +51,22 @@ def test_the_summary_agrees_with_the_check_files(spark, data, output_dir):
     assert [row["question"] for row in delivered(output_dir, "missing_questions")] == ["q5_fwd"]
 
 
+def test_the_check_files_show_votes_and_classes(spark, data, output_dir):
+    checks = jobs.exam_check_files(spark, data, output_dir)
+    expected = [
+        (5, "['B', 'A', None, 'A', 'B']", "B", "B", None, None, True),
+        (8, "[]", None, "", None, None, False),
+        (9, None, None, None, None, None, False),
+        (12, None, "0.5", "0.49", 1, "0", False),
+        (13, None, "0.2", "0.2", 0, None, False),
+    ]
+    assert_rows(checks.where("test_id in (5, 8, 9, 12, 13)").drop("student_id", "question"), expected)
+    dialect = """header = true, quote = '"', escape = '"', all_varchar = true, allow_quoted_nulls = false"""
+    files = f"read_csv('{output_dir}/checks/*/*/*.csv', {dialect})"
+    written = run_sql(data, f"SELECT {', '.join(checks.columns)} FROM {files}")
+    assert_rows(checks.selectExpr(*map("string({})".format, checks.columns)), zip(*written.to_pydict().values()))
+
+
 def test_long_lists_of_votes(spark, data_folder):
     lists = [[None, "z", *map(str, range(100_000)), "7", "z", None], ["a", "b", "b"] * 200, [None] * 300]
     folder = data_folder(check_outputs=[("ann", "q2", number, votes) for number, votes in enumerate(lists)])

@@ -2,13 +2,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabscore.plans.contest.jobs import entrant_regression_metrics, grade_distribution
-from tabscore.plans.exams.jobs import failed_check_rows, majority_vote
+from tabscore.plans.contest.jobs import entrant_regression_metrics, grade_distribution, upsert_latest_predictions
+from tabscore.plans.exams.jobs import failed_check_rows, grade_exam_checks, majority_vote
 from tabscore.plans.gradebooks.jobs import gradebook_reconcile
-from tabscore.plans.maps.jobs import indicator_yearly_series
+from tabscore.plans.maps.jobs import airport_state_centroids, indicator_yearly_series, scan_map_features
 from tabscore.plans.movies.jobs import network_forward_pass
 from tabscore.plans.salary.feature_jobs import holdout_split
-from tabscore.plans.uploads.jobs import averaged_model_predictions
+from tabscore.plans.uploads.jobs import averaged_model_predictions, ingest_prediction_uploads, score_uploaded_models
+from tabscore.sources.tables import read_table
 from tests.query_plans import assert_scalable, plan_of
 
 
@@ -44,8 +45,34 @@ def test_a_total_reuses_the_shuffle_of_its_parts(spark, small_data):
     assert "ReusedExchange" in plan_of(shares)
 
 
-def test_json_is_parsed_once(spark, small_data):
-    assert plan_of(indicator_yearly_series(spark, small_data)).count("from_json") == 1
+@pytest.mark.parametrize(("job", "parses"), [(indicator_yearly_series, 0), (airport_state_centroids, 1)])
+def test_no_plan_parses_a_json_file_again(spark, small_data, job, parses):
+    assert plan_of(job(spark, small_data)).count("from_json(StructField(document") == parses
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (grade_exam_checks, "check_outputs"),
+        (ingest_prediction_uploads, "uploads"),
+        (score_uploaded_models, "uploads"),
+        (indicator_yearly_series, "map_files"),
+        (scan_map_features, "map_files"),
+        (upsert_latest_predictions, "submissions"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_job_with_all_its_outputs_reads_its_table_once(spark, small_data, monkeypatch, no_broadcasts, job, name):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(session, folder, wanted):
+        rows = read_table(session, folder, wanted)
+        tapped = rows.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), rows.schema)
+        return tapped if wanted == name else rows
+
+    monkeypatch.setattr(f"{job.__module__}.read_table", counted)
+    job(spark, small_data).collect()
+    assert seen.value == read_table(spark, small_data, name).count()
 
 
 def test_replaced_uploads_are_dropped_before_the_shuffle(spark, small_data):

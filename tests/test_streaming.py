@@ -5,20 +5,21 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tabscore.plans.contest.rules import DEADLINE
 from tabscore.plans.salary.linear_models import SixFeatureModel
 from tabscore.plans.salary.tables import SalaryTables
 from tabscore.sources.files import Versions
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.stored_tables import read_parts
-from tabscore.streaming import hourly_intake, jobs, sql
+from tabscore.streaming import jobs, sql
 from tabscore.streaming.hourly_intake import HourlyIntake
 from tabscore.streaming.inbox import catch_up, read_inbox
 from tabscore.streaming.predictions import LivePredictions
 from tabscore.streaming.standings import LiveLeaderboard
 from tabscore.streaming.upload_intake import UploadIntake
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.query_plans import plan_of
 
 HOUR = timedelta(hours=1)
 STATEMENTS = {
@@ -91,20 +92,25 @@ def test_repeats_count_once_and_late_rows_count_in_their_own_hour(spark, deliver
     assert_rows(zip(*counts), [(DEADLINE, 3, 1, 2), (DEADLINE - 999 * HOUR, 1, 0, 0)])
 
 
-def test_a_very_late_row_does_not_make_a_batch_read_the_hours_in_between(spark, table, output_dir, monkeypatch):
-    intake, opened = HourlyIntake(spark, output_dir, DEADLINE), []
-    first, middle, last = (("a", 1, 5, DEADLINE + hours * HOUR) for hours in (-999, -500, 0))
-    for row in (first, middle, last):
-        intake.apply(table("submissions", [row]))
+def test_a_batch_meets_only_rows_of_its_own_times_in_few_folders(spark, table, output_dir):
+    intake, rows = HourlyIntake(spark, output_dir, DEADLINE), [("a", 1, 5, DEADLINE - 50 * n * HOUR) for n in range(20)]
+    for number, row in enumerate(rows):
+        intake.apply(table("submissions", [row, rows[number // 2]]).coalesce(1), number)
+        assert max(len(intake.seen.live_parts()), len(intake.counts.live_parts())) <= 6
+    assert [row.predictions for row in intake.read().collect()] == [1] * 20
 
-    def recorded(session, schema, parts):
-        opened.extend(parts)
-        return read_parts(session, schema, parts)
+    stored = intake.seen.read()
+    repeats = intake.possible_repeats(stored.orderBy("micros").limit(1).union(stored.orderBy("micros").offset(19)))
+    assert repeats.count() == 2
+    assert plan_of(repeats, "formatted").count("And(GreaterThanOrEqual(hour") == 2
 
-    monkeypatch.setattr(hourly_intake, "read_parts", recorded)
-    intake.apply(table("submissions", [first, last]))
-    assert [row.predictions for row in intake.read().collect()] == [1, 1, 1]
-    assert {part.split("/")[-2] for part in opened} == {"v00000001", "v00000003", "v00000004"}
+
+def test_replaced_lines_are_left_behind_when_batches_are_merged(spark, table, output_dir):
+    intake = UploadIntake(spark, output_dir)
+    for number in range(4):
+        intake.apply(table("uploads", [(number, "a-LR.csv", DEADLINE, "ID,salary_average\n1,5")]), number)
+    assert_rows(intake.lines.read().select("upload_id"), [(2,), (3,)])
+    assert_rows(intake.read(), [("a", "LR", 2, 3, 1, 5)])
 
 
 def test_a_newer_file_replaces_an_older_one_whenever_it_arrives(spark, deliver, output_dir):
@@ -129,3 +135,14 @@ def test_streamed_predictions_equal_batch_ones_and_a_restart_does_not_refit(spar
     extra.write.mode("append").parquet(inbox)
     catch_up(live.writer(read_inbox(spark, inbox, "salary_test"), fit=pytest.fail))
     assert_rows(live.read(), model.predict(tables.test.union(extra)).collect())
+
+
+def test_a_hot_city_is_spread_over_the_tasks_of_a_stream(spark, small_data, tmp_path, no_broadcasts, many_partitions):
+    tables, live = SalaryTables(spark, small_data), LivePredictions(Outputs(spark, str(tmp_path / "live")))
+    model, inbox = SixFeatureModel.fit(tables.train, tables.costs), str(tmp_path / "inbox")
+    places = ["'X' as country", "'s' as state", "if(id % 3 = 0, 'hot', string(id)) as city", "city as role"]
+    rows = spark.range(0, 6000, numPartitions=8).selectExpr("id", *places)
+    rows.write.parquet(inbox)
+    catch_up(live.writer(read_inbox(spark, inbox, "salary_test"), lambda: model))
+    assert_rows(live.read(), model.predict(rows).collect())
+    assert live.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1500

@@ -107,6 +107,26 @@ def test_friction_slows_the_bead_as_on_an_inclined_plane(spark, data_folder):
     assert ranking.first().descent_time == pytest.approx(2 / math.sqrt(9.81 * 0.8))
 
 
+def test_a_long_ramp_stops_a_bead_with_friction(spark, data_folder):
+    shallow = (2, "long-q2.csv", EARLY, curve([(10 * x, y) for x, y in RAMP]))
+    ranking = jobs.descent_curves_with_friction(spark, data_folder(uploads=[CURVES[0], shallow]))
+    assert_rows(ranking, [("ramp", 1, "ok", 2 / math.sqrt(9.81 * 0.9), 1), ("long", 2, "stuck", 100_000, 2)])
+
+
+def test_the_result_sheet_of_an_exam(spark, data_folder, output_dir):
+    files = [*FILES, (12, "ann-q2.csv", LATE, curve(RAMP)), (13, "cy-LR.csv", LATE, "")]
+    sheet = jobs.exam_handin_results(spark, data_folder(uploads=files, salary_truth=[(1, 100), (2, 200)]), output_dir)
+    expected = [
+        ("ann", "scored", 30, "scored", 0, "ok", 2 / math.sqrt(9.81), 1, True),
+        ("Ann", "missing", None, "unscored", None, "missing", None, 1, False),
+        ("bob", "unscored", None, "scored", 50, "malformed", None, 0, False),
+        ("cy", "rejected", None, "missing", None, "missing", None, 0, False),
+    ]
+    assert_rows(sheet, expected)
+    assert len(delivered(output_dir, "result_sheet")) == 4
+    assert sorted(int(row["upload_id"]) for row in delivered(output_dir, "rejected_uploads")) == [3, 8, 9, 10, 13]
+
+
 def test_segments_that_stand_still_go_back_or_rise_too_high(spark, data_folder):
     data = data_folder(uploads=CURVES)
     segments = jobs.curve_segments(spark, data)
