@@ -16,8 +16,12 @@ from tabscore.operators.quantiles import Quantile, exact_quantiles
 from tabscore.plans.contest import rules
 from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
+from tabscore.sources.tables import literal_table
 from tabscore.storage import materialize
 
+_BOARD_ORDER = ["rmspe", "student_id"]
+_MOST_COLLECTED_PLACES = 100
+
 
 class UnknownEntrant(LookupError):
     """A report was requested for someone who has no score."""
@@ -29,11 +33,10 @@ def match_truth(
     id_column: str = "id",
     prediction_column: str = "salary_average",
     how: str = "inner",
-    history: DataFrame | None = None,
 ) -> DataFrame:
     """Join predictions to the truth, which has one row per id, naming the values ``predicted`` and ``actual``."""
     actuals = Lookup.measure(truth.select(id_column, F.col(prediction_column).alias("actual")))
-    return actuals.join(predictions.withColumn("predicted", F.col(prediction_column)), [id_column], how, history)
+    return actuals.join(predictions.withColumn("predicted", F.col(prediction_column)), [id_column], how)
 
 
 def entrant_scores(matched: DataFrame, deadline: datetime | None = None) -> DataFrame:
@@ -66,6 +69,11 @@ def tier_shares(scores: DataFrame) -> DataFrame:
     return counts.select("tier", rules.grade(F.col("tier")).alias("grade"), "students", percentage.alias("percentage"))
 
 
+def _with_percentile(ranked: DataFrame) -> DataFrame:
+    percentile = F.bround(100.0 * (F.col("rank") - 1) / F.col("out_of"), 2)
+    return ranked.withColumns({"percentile": percentile, "rank": F.col("rank").cast("int")})
+
+
 class Evaluation:
     """A contest scored once. The submissions are read a single time; all reports use the stored entrant table.
 
@@ -103,9 +111,19 @@ class Evaluation:
 
     @cached_property
     def _ranked(self) -> DataFrame:
-        percentile = F.bround(100.0 * (F.col("rank") - 1) / F.col("out_of"), 2)
-        ranked = rank_rows(self.scores, comparable(F.col("score")))
-        return ranked.withColumns({"percentile": percentile, "rank": F.col("rank").cast("int")})
+        return _with_percentile(rank_rows(self.scores, comparable(F.col("score"))))
+
+    def _leaders(self, places: int) -> DataFrame:
+        """The first places with ``position`` and ``rank``. The other entrants are only counted, never sorted."""
+        scores, level = self.scores.withColumn("level", comparable(F.col("score"))), F.col("level")
+        leaders = scores.where("score is not null").orderBy(*_BOARD_ORDER).take(places)
+        out_of, *ahead = scores.agg(F.count("*"), *[F.count_if(level < row.level) for row in leaders]).first()
+        records = [
+            row.asDict() | {"position": place + 1, "rank": ahead[place] + 1, "out_of": out_of}
+            for place, row in enumerate(leaders)
+        ]
+        schema = ", ".join(map(" ".join, scores.dtypes)) + ", position int, rank bigint, out_of bigint"
+        return _with_percentile(literal_table(scores.sparkSession, records, schema))
 
     def results(self) -> DataFrame:
         """One row per entrant with a match. Those with an unusable prediction have no score and tie for last."""
@@ -139,8 +157,11 @@ class Evaluation:
         """The best scored entrants by ``position``, with display text; all of them if ``places`` is None or 0."""
         if places is not None and places < 0:
             raise ValueError("the number of places must not be negative")
-        order, scored = ["rmspe", "student_id"], self._ranked.where("score is not null")
-        board, _ = number_rows(scored.orderBy(*order).limit(places) if places else scored, order)
+        if places and places <= _MOST_COLLECTED_PLACES:
+            board = self._leaders(places)
+        else:
+            everyone, count = number_rows(self._ranked.where("score is not null"), _BOARD_ORDER)
+            board = everyone.where(F.col("position") <= (places or count))
         return board.select(
             F.col("position").cast("int"),
             "rank",

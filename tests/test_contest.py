@@ -133,6 +133,23 @@ def test_merging_again_in_other_batches_changes_nothing(spark, table, odd_data,
     assert_rows(latest.quarantine.read().select("student_id", "id"), [("lost", None)])
 
 
+def test_the_quarantine_counts_copies_but_not_repeated_batches(spark, table, output_dir):
+    latest = LatestPredictions(spark, output_dir)
+    for _ in range(2):
+        latest.merge(table("submissions", [("a", None, 5, EARLY)] * 3 + [("b", None, None, None)]))
+    assert_rows(latest.quarantine.read().select("student_id", "copies"), [("a", 3), ("b", 1)])
+
+
+def test_the_first_places_are_found_without_ranking_everyone(table, monkeypatch):
+    # These three have the same published score as the leaders "a" and "b", and the last of them is better.
+    close = [(name, 1, 2250 + gap, EARLY) for name, gap in [("aa", 1e-4), ("y", 2e-4), ("z", -1e-4)]]
+    inputs = table("submissions", PLAIN + ODD + close), table("salary_truth", TRUTH)
+    everyone = Evaluation(*inputs).leaderboard(details=True).orderBy("position").collect()
+    monkeypatch.delattr("tabscore.plans.contest.evaluation.rank_rows")
+    for places in (4, 50):
+        assert_rows(Evaluation(*inputs).leaderboard(places, details=True), everyone[:places])
+
+
 def test_sketched_quartiles_keep_their_rank_error(spark, medium_data):
     statement = """SELECT role, list_sort(list(salary_average)) FROM submissions JOIN salary_test USING (id)
                    WHERE isfinite(salary_average) GROUP BY role"""
