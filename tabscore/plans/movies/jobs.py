@@ -1,24 +1,30 @@
 """Jobs over ``movies``. Movies with a genre are the training rows, and the others are to be classified."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.arrays import majority_label
 from tabscore.functions.numeric import threshold_class
 from tabscore.functions.vectors import is_complete
 from tabscore.models.logistic import LogisticModel
 from tabscore.models.naive_bayes import GaussianNaiveBayes
 from tabscore.models.neighbour_vote import neighbour_vote
 from tabscore.models.sigmoid_network import SigmoidNetwork
+from tabscore.models.validation import ordered_fold
 from tabscore.operators.grids import Axis, count_on_grid, with_gradient
 from tabscore.operators.neighbours import nearest_neighbours
+from tabscore.session import concurrently
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import literal_table, numbered, read_table
+from tabscore.storage import materialize
 
 SCORES = ["humor_score", "action_score"]
 TRAITS = numbered("trait_", 1, 2, 3, 4, 5)
 NEIGHBOURS = 7
+COMPARED_NEIGHBOURS = (3, 5, 7, 15)
 HUMOR_AXIS, ACTION_AXIS = Axis(cells=51, per_unit=5), Axis(cells=41, per_unit=4)
 COSINE_NETWORK = SigmoidNetwork.from_rule((5, 2, 3, 1), lambda layer, source, unit: math.cos(layer + source * unit))
 
@@ -49,6 +55,32 @@ def naive_bayes_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("movie_id", F.col("prediction").alias("predicted_genre"), "log_score")
 
 
+def compare_genre_classifiers(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validate votes of 3, 5, 7 and 15 neighbours and naive Bayes over folds in id order, and name the best.
+
+    One search per fold, for the largest number of neighbours, serves all the votes.
+    """
+    movies = materialize(_with_traits(spark, data_dir).dropna(subset=["genre", *SCORES]))
+    fold, total = ordered_fold(movies, "movie_id", folds), movies.count()
+
+    def hits(number: int) -> list[int]:
+        known, tested = movies.where(fold != number), movies.where(fold == number)
+        queries = tested.select("movie_id", "genre", F.array(*SCORES).alias("point"))
+        found = nearest_neighbours(queries, _candidates(known, F.array(*SCORES)), max(COMPARED_NEIGHBOURS))
+        ranked = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_genre")))["neighbour_genre"]
+        votes = found.groupBy("movie_id", "genre").agg(ranked.alias("votes"))
+        won = [F.count_if(majority_label(F.slice("votes", 1, k)) == F.col("genre")) for k in COMPARED_NEIGHBOURS]
+        classified = GaussianNaiveBayes.fit(known, TRAITS, "genre").transform(tested)
+        return [*votes.agg(*won).first(), classified.where("prediction = genre").count()]
+
+    by_fold = concurrently(spark, *[partial(hits, number) for number in range(1, folds + 1)])
+    correct = dict(zip([*(f"knn_{k}" for k in COMPARED_NEIGHBOURS), "naive_bayes"], map(sum, zip(*by_fold))))
+    best = max(correct, key=correct.get)
+    lines = [{"model": name, "total": total, "correct": correct[name], "is_best": name == best} for name in correct]
+    compared = literal_table(spark, lines, "model string, total long, correct long, accuracy double, is_best boolean")
+    return compared.withColumn("accuracy", F.try_divide("correct", "total"))
+
+
 def logistic_descent(
     spark: SparkSession,
     data_dir: str,
@@ -108,9 +140,9 @@ def _trained(spark: SparkSession, data_dir: str, start: SigmoidNetwork, rate: fl
 
 
 def _neighbours(movies: DataFrame, point: Column, k: int, slack: float = 0.0) -> DataFrame:
-    located = movies.withColumn("point", point)
-    queries = located.where("genre is null").select("movie_id", "point")
-    labelled = located.where("genre is not null").selectExpr(
-        "movie_id as neighbour_id", "genre as neighbour_genre", "point"
-    )
-    return nearest_neighbours(queries, labelled, k, slack)
+    queries = movies.where("genre is null").select("movie_id", point.alias("point"))
+    return nearest_neighbours(queries, _candidates(movies.where("genre is not null"), point), k, slack)
+
+
+def _candidates(labelled: DataFrame, point: Column) -> DataFrame:
+    return labelled.select("movie_id", "genre", point).toDF("neighbour_id", "neighbour_genre", "point")

@@ -133,3 +133,27 @@ def test_the_forward_pass_takes_other_weights_and_biases(spark, data_folder):
     assert_rows(jobs.network_forward_pass(spark, data_folder(movies=ODD_MOVIES[:1]), network), [(1, 0.5, 5, 16)])
     with pytest.raises(ValueError, match="one output"):
         SigmoidNetwork([[[0.0]] * 6, [[1.0]] * 3])
+
+
+@pytest.mark.parametrize("rows", [None, ODD_MOVIES, []], ids=["stored", "odd", "empty"])
+def test_the_comparison_of_classifiers_equals_brute_force(spark, small_data, data_folder, rows):
+    folder = small_data if rows is None else data_folder(movies=rows)
+    movies = plain.read(folder, "movies").dropna(subset=["traits", "genre", *jobs.SCORES]).sort_values("movie_id")
+    movies = movies.loc[[len(traits) == 5 and not np.isnan(traits).any() for traits in movies.traits]]
+    points, genres, traits = movies[jobs.SCORES].to_numpy(), movies.genre.to_numpy(), np.array(movies.traits.to_list())
+    folds, correct = plain.ordered_folds(len(movies)), np.zeros(5, int)
+    for row, fold in enumerate(folds):
+        known, scores = folds != fold, {None: -np.inf}
+        nearest = genres[known][np.argsort(np.linalg.norm(points[known] - points[row], axis=1), stable=True)].tolist()
+        for genre in sorted(set(genres[known])):
+            if np.ptp(own := traits[known & (genres == genre)], axis=0).all():
+                misfit = np.log(own.var(axis=0)) + (traits[row] - own.mean(axis=0)) ** 2 / own.var(axis=0)
+                scores[genre] = np.log(len(own)) - misfit.sum() / 2
+        votes = [max(nearest[:k], key=nearest[:k].count) for k in (3, 5, 7, 15)]
+        correct += [guess == genres[row] for guess in [*votes, max(scores, key=scores.get)]]
+    names, total = ["knn_3", "knn_5", "knn_7", "knn_15", "naive_bayes"], len(movies)
+    expected = [
+        (name, total, hits, hits / total if total else None, name == names[correct.argmax()])
+        for name, hits in zip(names, correct.tolist())
+    ]
+    assert_rows(jobs.compare_genre_classifiers(spark, folder), expected)
