@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.arrays import bind
 
+ROLE_CONTROLS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 TURNS_PER_PART = 256
 
 _VERBATIM, _CONTROLS_ESCAPED, _ESCAPES_ESCAPED = range(3)
@@ -28,9 +29,7 @@ _VERBATIM, _CONTROLS_ESCAPED, _ESCAPES_ESCAPED = range(3)
 class ChatTemplate:
     """The control strings that open and close a turn of each role; any ``other`` role is spelled out in its turn."""
 
-    roles: dict[str, tuple[str, str]] = field(
-        default_factory=lambda: {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
-    )
+    roles: dict[str, tuple[str, str]] = field(default_factory=ROLE_CONTROLS.copy)
     other: tuple[str, str] = ("[ROLE]", "[/ROLE]")
     trained_role: str = "assistant"
 
@@ -78,8 +77,9 @@ class ChatTemplate:
         content = self._escaped(text, level)
         spelled_out = F.concat(self._escaped(role, level, "\n"), F.lit("\n"))
         opener, closer = F.concat(F.lit(self.other[0]), spelled_out), F.lit(self.other[1])
-        for name, controls in self.roles.items():
-            opener, closer = (F.when(role == name, own).otherwise(rest) for own, rest in zip(controls, (opener, closer)))
+        for name, (own_opener, own_closer) in self.roles.items():
+            opener = F.when(role == name, own_opener).otherwise(opener)
+            closer = F.when(role == name, own_closer).otherwise(closer)
         return F.concat(opener, content, closer)
 
     def _escaped(self, content: Column, level: int, *also: str) -> Column:
@@ -99,9 +99,10 @@ class ChatTemplate:
         for name, controls in self.roles.items():
             is_named, content = inside(*controls)
             escaped = F.when(is_named, _turn(F.lit(name), content)).otherwise(escaped)
-        return bind(
-            escaped, lambda turn: F.when(turn.isNotNull(), _turn(self.unescape(turn["role"]), self.unescape(turn["text"])))
-        )
+        return bind(escaped, self._unescaped_turn)
+
+    def _unescaped_turn(self, turn: Column) -> Column:
+        return F.when(turn.isNotNull(), _turn(self.unescape(turn["role"]), self.unescape(turn["text"])))
 
 
 def format_conversations(
@@ -126,7 +127,8 @@ def format_conversations(
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "tie_break")
     placed = rendered.withColumn("end", F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     opener, closer = template.roles[template.trained_role]
-    loss_span = F.struct((F.col("end") - length + len(opener)).alias("start"), (F.col("end") - len(closer)).alias("end"))
+    start, end = F.col("end") - length + len(opener), F.col("end") - len(closer)
+    loss_span = F.struct(start.alias("start"), end.alias("end"))
     return placed.groupBy("conv_id", "part").agg(
         F.concat_ws("", F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]).alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, loss_span))).alias("loss_spans"),
@@ -136,8 +138,9 @@ def format_conversations(
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add what a consumer recovers from each part: its ``turns``, and as ``loss_text`` all that the mask covers."""
     text = F.col("formatted")
-    masked = F.transform("loss_spans", lambda at: template.unescape(text.substr(at["start"] + 1, at["end"] - at["start"])))
-    return formatted.withColumns({"turns": template.parse(text), "loss_text": F.concat_ws("", masked)})
+    masked = F.transform("loss_spans", lambda at: text.substr(at["start"] + 1, at["end"] - at["start"]))
+    loss_text = F.concat_ws("", F.transform(masked, template.unescape))
+    return formatted.withColumns({"turns": template.parse(text), "loss_text": loss_text})
 
 
 def _turn(role: Column, text: Column) -> Column:

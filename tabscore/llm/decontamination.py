@@ -42,11 +42,12 @@ def find_contamination(
     share an id count as one, and a null ``item_id`` is the empty string.
     """
     found = F.col("matches")
+    lengths = F.transform(found, lambda match: match["end"] - match["start"])
     return _searched(docs, doc_id(), benchmark, window, block_bytes).select(
         F.col("carried").alias("doc_id"),
         "n_words",
         total_length(merged(found)).alias("n_hit"),
-        F.coalesce(F.array_max(F.transform(found, lambda at: at["end"] - at["start"])), F.lit(0)).alias("longest_match"),
+        F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_match"),
         F.sort_array(F.array_distinct(found["item_id"])).alias("item_ids"),
         F.sort_array(found).alias("matches"),
     )

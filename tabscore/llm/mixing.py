@@ -98,9 +98,8 @@ def _source() -> Column:
 def _targets(counts: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit take what the others cannot."""
     words = F.col("documents") * F.col("size")
-    sources = counts.groupBy("source").agg(
-        F.sum(words).alias("source_size"), F.try_divide(F.sum(1.0 * words * F.col("size")), F.sum(words)).alias("typical")
-    )
+    typical_size = F.try_divide(F.sum(1.0 * words * F.col("size")), F.sum(words))
+    sources = counts.groupBy("source").agg(F.sum(words).alias("source_size"), typical_size.alias("typical"))
     weighted = attach(sources, weights.groupBy(_source()).agg(F.sum("weight").alias("weight")), ["source"])
     sources = materialize(weighted.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     limit, weight, level = max_repeats * F.col("source_size"), F.col("weight"), 0.0
@@ -145,7 +144,8 @@ def _balanced_rates(counts: DataFrame, targets: DataFrame, max_repeats: int) ->
         if slopes.where(unsettled).isEmpty():
             solved = attach(counts, slopes, ["source"])
             return solved.select(*counts.columns, "source_size", "target", rate.alias("rate"))
-        low, high = F.when(gradient < 0, tilt).otherwise(F.col("low")), F.when(gradient > 0, tilt).otherwise(F.col("high"))
+        low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
+        high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
         newton = tilt - F.try_divide(gradient, "curvature")
         stepped = F.when(~unsettled, tilt).when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
         duals = slopes.withColumns({"tilt": stepped, "low": low, "high": high}).select(*duals.columns)

@@ -80,7 +80,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
 
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), placeholder: str = "[PII]") -> DataFrame:
-    """All rows, with whatever ``find_personal_data`` reports replaced. Other texts, nulls included, stay as they are."""
+    """All rows, with whatever ``find_personal_data`` reports replaced. Other texts and nulls stay as they are."""
     found = _findings(docs, bootstrap).where(F.size("spans") > 0).dropDuplicates(list(KEY))
     return with_text(with_findings(docs, found), redacted(F.col("document.text"), F.col("spans"), placeholder))
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.numeric import sigmoid
@@ -70,8 +70,8 @@ class QualityRanker:
         examples = materialize(examples.select("label", array_to_vector("difference").alias("features")))
         if examples.isEmpty():
             return cls(np.zeros(FEATURE_COUNT))
-        solver = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty, tol=1e-5, maxIter=10_000)
-        return cls(solver.fit(examples).coefficients.toArray())
+        solver = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty)
+        return cls(solver.setTol(1e-5).setMaxIter(2**31 - 1).fit(examples).coefficients.toArray())
 
     def strengths(self, docs: DataFrame) -> DataFrame:
         """The stored ``strength`` of every row. A null text is empty, and texts of any length are read whole."""

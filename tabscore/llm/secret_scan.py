@@ -110,7 +110,9 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     return docs.select(doc_id(), scanner.spans(F.col("text")).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner(), placeholder: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, scanner: SecretScanner = SecretScanner(), placeholder: str = "[SECRET]"
+) -> DataFrame:
     """All rows, with whatever ``find_secrets`` reports replaced. Other texts, nulls included, stay as they are."""
     scanned = docs.select(F.struct("*").alias("document"), scanner.spans(F.col("text")).alias("spans"))
     return with_text(scanned, redacted(F.col("document.text"), F.col("spans"), placeholder))

@@ -26,12 +26,13 @@ def text_features(texts: Texts) -> np.ndarray:
     """
     words, lines = texts.lowered().words(), texts.lines()
     kinds = np.frombuffer(texts.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    buckets = (words.spellings.fingerprints() % _WORD_BUCKETS).astype(np.int64)
     triples = np.maximum(words.counts - 2, np.sign(words.counts))
     return np.column_stack(
         [
             _root_shares(kinds, texts.lengths, len(_BYTE_KINDS)),
             _root_shares(np.minimum(words.spellings.lengths, _LONG_WORD_BYTES) - 1, words.counts, _LONG_WORD_BYTES),
-            _root_shares((words.spellings.fingerprints() % _WORD_BUCKETS).astype(np.int64), words.counts, _WORD_BUCKETS),
+            _root_shares(buckets, words.counts, _WORD_BUCKETS),
             _repeated_share(words.distinct_counts(), words.counts),
             _repeated_share(ShingleSets.of(texts, 3).sizes, triples),
             _repeated_share(lines.distinct_counts(), lines.counts),

@@ -55,7 +55,8 @@ def unique_windows(
     distinct = np.unique(numbers, return_index=True)[1]
     distinct = distinct[np.isin(buckets[distinct], buckets[single])]
     counts = pieces.lengths[distinct] - window + 1
-    unique = _sorted_apart(pieces, ranges(pieces.bounds[distinct], counts), np.repeat(buckets[distinct], counts), window)
+    suffixes = ranges(pieces.bounds[distinct], counts)
+    unique = _sorted_apart(pieces, suffixes, np.repeat(buckets[distinct], counts), window)
     starts, ends = np.flatnonzero(np.diff(unique, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(pieces.bounds, starts, "right") - 1
     origins, kept = pieces.bounds[owners], single[owners]

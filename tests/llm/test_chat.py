@@ -16,7 +16,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def digests_by_brute_force(rows: list[tuple]) -> list[tuple]:
     results = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for at, turn, role, text in rows if at == conv_id)
+        own = [(turn is None, turn or 0, role or "", text or "") for at, turn, role, text in rows if at == conv_id]
+        own.sort()
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         transcript_sha, loss_sha = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, loss))

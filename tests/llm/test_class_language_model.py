@@ -44,7 +44,8 @@ def by_brute_force(train: list, rows: list, classes: dict[bytes, int], class_cou
     for doc_id, text in ((doc_id, tokens_of(text)) for doc_id, text in rows):
         base = sum(math.log10((counts[token] + 0.1) / flat) for token in text)
         score = sum(math.log10(chance(*pair)) for pair in zip([END, *text], text))
-        results.append((doc_id, len(text), sum(token in counts for token in text), base, score, 10 ** (-score / len(text))))
+        known = sum(token in counts for token in text)
+        results.append((doc_id, len(text), known, base, score, 10 ** (-score / len(text))))
     return results
 
 

@@ -41,7 +41,7 @@ def test_groups_equal_brute_force(table, many_partitions, similarity):
 def test_the_join_returns_every_link_between_different_sets(table):
     firsts = {}
     members = [(doc_id, firsts.setdefault(shingles(text, 5), doc_id)) for doc_id, text in corpus()]
-    pairs = [(a, b, len(ours & theirs) / len(ours | theirs)) for (ours, a), (theirs, b) in combinations(firsts.items(), 2)]
+    pairs = [(a, b, len(x & y) / len(x | y)) for (x, a), (y, b) in combinations(firsts.items(), 2)]
     joined = similar_pairs(table(DOCS, corpus()))
     assert_rows(joined.members, members)
     assert_rows(joined.links, [pair for pair in pairs if pair[2] >= 0.75])
@@ -66,7 +66,8 @@ def test_a_large_family_is_joined_without_checking_its_pairs(table, monkeypatch)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
-    rows = [(3, prose(1, 90)), (2, edited(prose(1, 90), 1, 1)), *[(4, prose(2, 9))] * 2, (5, None), (6, ""), (None, "x")]
+    rows = [(3, prose(1, 90)), (2, edited(prose(1, 90), 1, 1)), *[(4, prose(2, 9))] * 2]
+    rows += [(5, None), (6, ""), (None, "x")]
     docs = with_clashing_columns(table(DOCS, rows), "owner", "first", "place", "stays", "component_id")
     assert_rows(drop_near_copies(docs), docs.where("not doc_id <=> 3").distinct().collect())
 

@@ -55,9 +55,9 @@ def test_suffixes_are_sorted_with_their_common_prefixes(symbols):
 @given(SYMBOLS, st.lists(st.integers(1, 3), min_size=1, max_size=5))
 def test_binary_search_finds_every_occurrence(symbols, pattern):
     order, starts = suffix_array(symbols), np.arange(len(pattern))
-    for start, low, high in zip(starts, *find_patterns(symbols, order, np.array(pattern), starts, len(pattern) - starts)):
-        wanted = pattern[start:]
-        assert sorted(order[low:high]) == [at for at in range(len(symbols)) if suffix(symbols, at)[: len(wanted)] == wanted]
+    for start, low, high in zip(starts, *find_patterns(symbols, order, np.array(pattern), starts, starts[::-1] + 1)):
+        beginnings = [suffix(symbols, at)[: len(pattern) - start] for at in range(len(symbols))]
+        assert sorted(order[low:high]) == [at for at, found in enumerate(beginnings) if found == pattern[start:]]
 
 
 def test_matches_are_located_in_code_points(table):

@@ -40,7 +40,7 @@ def discovered(table, texts: list[str]) -> set[str]:
 
 def test_seeds_equal_the_plain_patterns(table):
     choose = random.Random(0)
-    pieces = ["a@b.cd", "x_y", "@", ".", ".", " ", " ", "-", "+", "😀", "\n", "0", "7", "255", "256", "10.0.0.1", "(", ")"]
+    pieces = ["a@b.cd", "x_y", "@", ".", ".", " ", " ", "-", "+", "😀", "\n", "0", "7", "255", "256", "10.0.0.1", *"()"]
     pieces += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "0000000000000000000000001.2.3.4"]
     rows = [(number, "".join(choose.choices(pieces, k=12))) for number in range(500)] + odd_rows()
     found = find_personal_data(table(DOCS, rows), Bootstrap(min_support=10_000))
@@ -62,7 +62,8 @@ def test_copies_of_one_seed_do_not_make_a_pattern(table):
 
 def test_very_long_texts_and_tokens(table):
     texts = ["a" * 300_000 + " a@b.cd", "1 " * 200_000, "a@" + "b." * 100_000, "to 10.0.0.1, " * 10_000]
-    found = find_personal_data(table(DOCS, list(enumerate(texts)))).selectExpr("doc_id", "size(spans)", "array_max(spans.end)")
+    found = find_personal_data(table(DOCS, list(enumerate(texts))))
+    found = found.selectExpr("doc_id", "size(spans)", "array_max(spans.end)")
     assert_rows(found, [(0, 1, 300_007), (1, 0, None), (2, 1, 200_001), (3, 10_000, 129_998)])
 
 

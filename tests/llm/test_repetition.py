@@ -43,7 +43,8 @@ def test_a_very_long_text_is_measured_whole(table):
 
 
 def test_filtering_keeps_all_columns_and_takes_empty_tables(table):
-    docs = with_clashing_columns(table(DOCS, [(1, prose(1, 80)), (2, "again and " * 40), (3, None)]), "kept", "measures")
+    rows = [(1, prose(1, 80)), (2, "again and " * 40), (3, None)]
+    docs = with_clashing_columns(table(DOCS, rows), "kept", "measures")
     assert drop_repetitive(docs).collect() == docs.where("doc_id = 1").collect()
     assert judge_repetition(docs).count() == 3
     assert judge_repetition(table(DOCS, [])).collect() == drop_repetitive(table(DOCS, [])).collect() == []
