@@ -136,7 +136,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest for the seed rules, and all spans."""
-    return _span_report(personal_data.find_personal_data(_documents(spark, data_dir)), *personal_data.RULES)
+    docs = read_table(spark, data_dir, "documents")
+    return _span_report(personal_data.find_personal_data(docs), *personal_data.RULES)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

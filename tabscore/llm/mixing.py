@@ -156,7 +156,7 @@ def _rounded(counts: pa.Table, max_repeats: int) -> pa.Table:
     counts = counts.sort_by([("size", "descending")])
     sizes, documents, rates = (counts[name].to_numpy() for name in ("size", "documents", "rate"))
     words = sizes * documents
-    available, expected = words.sum() - np.cumsum(words), (words * rates).sum() - np.cumsum(words * rates)
+    available, expected = _later_sums(words), _later_sums(words * rates)
     missing, quotas = counts["target"][0].as_py(), np.zeros(len(sizes), np.int64)
     for at in np.flatnonzero(sizes):
         wanted = np.clip((missing - expected[at]) / sizes[at], 0, max_repeats * documents[at])
@@ -166,3 +166,7 @@ def _rounded(counts: pa.Table, max_repeats: int) -> pa.Table:
         quotas[at] = choices[np.lexsort((np.abs(choices - wanted), out_of_reach))[0]]
         missing -= quotas[at] * sizes[at]
     return counts.append_column("quota", pa.array(quotas))
+
+
+def _later_sums(values: np.ndarray) -> np.ndarray:
+    return np.append(np.cumsum(values[:0:-1])[::-1], 0)

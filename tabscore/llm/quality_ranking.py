@@ -64,6 +64,8 @@ class QualityRanker:
         features = materialize(described.groupBy("doc_id").agg(F.max("features").alias("features")))
         for side in ("winner", "loser"):
             sample = sample.join(features.toDF(f"{side}_id", side), f"{side}_id")
+        # The sample is small, and in one sorted partition its sums, and so the weights, repeat exactly.
+        sample = sample.repartition(1).sortWithinPartitions("winner_id", "loser_id")
         # Seen from the loser's side a pair has the same loss, and MLlib gets examples of both classes.
         ahead, behind = (F.zip_with(*sides, lambda a, b: a - b) for sides in (("winner", "loser"), ("loser", "winner")))
         examples = sample.select(F.stack(F.lit(2), F.lit(1.0), ahead, F.lit(0.0), behind).alias("label", "difference"))
