@@ -7,6 +7,7 @@ How nulls, long texts, repeated rows and empty tables are treated is stated with
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabscore.cli import main
 from tabscore.llm.decontamination import drop_contaminated
 from tabscore.llm.jaccard_join import drop_near_copies
 from tabscore.llm.jobs import MAX_REPEATS, MIX_BUDGET, SOURCE_WEIGHTS
@@ -60,3 +61,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "training-mix")
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter, deduplicate, decontaminate, scrub and mix the documents of a folder."""
+    return run(spark, data_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"training_mix": training_mix})
