@@ -35,6 +35,16 @@ PASS_COUNTS = "count(*) FILTER (correct) AS passed, count(*) AS total, 100e0 * p
 
 STUDENT_PASS_RATES = f"WITH {GRADED} SELECT student_id, question, {PASS_COUNTS} FROM graded GROUP BY 1, 2"
 
+CHECK_ROWS = f"""
+WITH {GRADED}
+SELECT student_id, question, test_id,
+       if(question = 'q2', '[' || array_to_string([coalesce(chr(39) || v || chr(39), 'None') FOR v IN votes], ', ')
+          || ']', NULL) AS input_votes,
+       if(question = 'q2', winner, expected) AS expected, actual,
+       if(question = 'q4', (e >= 0.5)::INT, NULL) AS expected_class,
+       if(question = 'q4', actual_class, NULL) AS actual_class, correct
+FROM graded"""
+
 FAILED_CASES = f"""
 WITH {GRADED}
 SELECT student_id, question, test_id, a AS actual_number, if(a IS NULL, actual, NULL) AS actual_text,

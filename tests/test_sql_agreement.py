@@ -49,6 +49,7 @@ STATEMENTS = {
     uploads.rank_descent_curves: uploads_sql.CURVE_RANKING,
     uploads.curve_segments: uploads_sql.CURVE_SEGMENTS,
     exams.grade_exam_checks: exams_sql.STUDENT_PASS_RATES,
+    exams.exam_check_files: exams_sql.CHECK_ROWS,
     exams.failed_check_rows: exams_sql.FAILED_CASES,
     exams.majority_vote: exams_sql.VOTE_OUTCOMES,
     gradebooks.gradebook_final_totals: gradebooks_sql.FINAL_TOTALS,
