@@ -25,7 +25,7 @@ from tabscore.llm.components import connected, flattened, with_root
 from tabscore.llm.documents import KEY, beside, doc_id, key_columns, text_or_empty, with_findings
 from tabscore.llm.scratch import Scratch, stored
 from tabscore.llm.shingles import ShingleSets, fragment_of
-from tabscore.llm.texts import Texts, alone, bounds_of, changes, lists
+from tabscore.llm.texts import Texts, alone, bounds_of, changes, lists, scramble
 
 # While private n-grams are counted, a task holds as many n-grams as this much text has.
 _TEXT_BYTES_PER_TASK = 8 << 20
@@ -201,7 +201,10 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
         partial(_leading_fragments, width=width, leading=tasks),
         "fragment int, shingles array<long>, owners array<long>, shared array<long>",
     )
-    private = postings.repartitionById(tasks, "fragment").mapInArrow(_count_private, "owner long, private long")
+    per_fragment = postings.repartitionById(tasks, "fragment").mapInArrow(
+        partial(_count_private, shards=tasks), "shard int, owners array<long>, counts array<int>"
+    )
+    private = per_fragment.repartitionById(tasks, "shard").mapInArrow(_sum_private, "owner long, private long")
     both = private.unionByName(texts.select("owner", F.lit(1).alias("rows")), allowMissingColumns=True)
     counts = both.groupBy("owner").agg(F.sum("private").alias("private"), F.sum("rows").alias("rows"))
     return counts.where("rows = 1").drop("rows")
@@ -216,8 +219,7 @@ def _leading_fragments(batches: Iterator[pa.RecordBatch], width: int, leading: i
             order = order[np.argsort(sets.shingles[order])]
             shingles, owners = sets.shingles[order], batch["owner"].to_numpy()[rows][sets.owners[order]]
             fragments, opens = fragment_of(shingles, 2 * leading), changes(shingles)
-            cuts = np.append(np.flatnonzero(changes(fragments)), len(fragments))
-            single = alone(opens)
+            cuts, single = _run_bounds(fragments), alone(opens)
             shared = opens & ~single
             yield pa.record_batch(
                 {
@@ -229,17 +231,35 @@ def _leading_fragments(batches: Iterator[pa.RecordBatch], width: int, leading: i
             )
 
 
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        shingles, owners, shared = (
-            np.concatenate([batch[name].flatten().to_numpy() for batch in batches])
-            for name in ("shingles", "owners", "shared")
-        )
+def _count_private(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """One fragment's counts per owner. No owner comes twice, so they travel packed, in one row per shard of owners."""
+    if columns := _gathered(batches, "shingles", "owners", "shared"):
+        shingles, owners, shared = columns
         shingles = np.concatenate([shingles, shared])
         order = np.argsort(shingles)
         once = order[alone(changes(shingles[order]))]
         owners, counts = np.unique(owners[once[once < len(owners)]], return_counts=True)
-        yield pa.record_batch({"owner": owners, "private": counts})
+        shard = (scramble(owners.view(np.uint64)) % shards).astype(np.int32)
+        order = np.argsort(shard, stable=True)
+        cuts = _run_bounds(shard[order])
+        packed = {"owners": lists(cuts, owners[order]), "counts": lists(cuts, counts[order].astype(np.int32))}
+        yield pa.record_batch({"shard": shard[order[cuts[:-1]]]} | packed)
+
+
+def _sum_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if columns := _gathered(batches, "owners", "counts"):
+        owners, places = np.unique(columns[0], return_inverse=True)
+        yield pa.record_batch({"owner": owners, "private": np.bincount(places, columns[1]).astype(np.int64)})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    """All elements of a task's lists in each of the named columns; no columns if it has no rows."""
+    elements = [[batch[name].flatten().to_numpy() for name in names] for batch in batches]
+    return [np.concatenate(column) for column in zip(*elements)]
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(changes(values)), len(values))
 
 
 def _segmented_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
