@@ -66,7 +66,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
         join = _Join(docs, similarity, scratch)
         links = join.verified(join.pairs_across(join.prefixes.withColumn("root", F.col("node"))))
         for end in ("node", "partner"):
-            links = links.join(join.nodes.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"{end}_id")), end)
+            links = links.join(join.nodes.select("node", "first.doc_id").toDF(end, f"{end}_id"), end)
         ids = F.array_sort(F.array("node_id", "partner_id"))
         links = links.select(ids[0].alias("doc_id"), ids[1].alias("partner_id"), "jaccard")
         members = join.labelled(join.nodes).select("doc_id", F.col("first.doc_id").alias("representative_id"))
@@ -162,7 +162,8 @@ class _Join:
         partial_overlap = F.size(F.array_intersect("segment", "partner_segment"))
         overlaps = met.groupBy("node", "partner", "size", "partner_size").agg(F.sum(partial_overlap).alias("overlap"))
         links = overlaps.where(self.similarity.reached(F.col("overlap")))
-        return self.scratch.store(links.selectExpr("node", "partner", "overlap / (size + partner_size - overlap) jaccard"))
+        jaccard = F.expr("overlap / (size + partner_size - overlap) as jaccard")
+        return self.scratch.store(links.select("node", "partner", jaccard))
 
     def labelled(self, nodes: DataFrame) -> DataFrame:
         """Every document with the ``first`` of its node, or with itself if it has no node."""
