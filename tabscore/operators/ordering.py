@@ -96,18 +96,16 @@ def _one_range_per_task(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
     A row finds its range by binary search among sampled bounds. The input partition splits long runs of equal rows.
     """
     size, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(min(partitions, size // _FEWEST_RANGE_ROWS), 1)
+    ranges = max(min(partitions, size // _FEWEST_RANGE_ROWS), 2)
     key = F.struct(*[key.alias(f"key_{place}") for place, key in enumerate([*keys, F.spark_partition_id()])])
     numbered, found = rows.withColumns({"_key": key, "_range": F.lit(0)}), F.col("_range")
-    if ranges > 1:
-        share = min(ranges * _SAMPLE_PER_RANGE, _MOST_SAMPLE_ROWS, size) / size
-        sample = numbered.select("_key").sample(share, 0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-        evenly = F.expr(f"transform(sequence(1L, {ranges - 1}), at -> get(keys, int(at * size(keys) div {ranges})))")
-        listed = sample.select(F.to_json(evenly)).first()[0]
-        bounds = F.sort_array(F.from_json(F.lit(listed), sample.schema["keys"].dataType))
-        for step in (1 << power for power in reversed(range((ranges - 1).bit_length()))):
-            is_above = F.get(bounds, found + step - 1) < F.col("_key")
-            numbered = numbered.withColumn("_range", F.when(is_above, found + step).otherwise(found))
+    share = min(ranges * _SAMPLE_PER_RANGE, _MOST_SAMPLE_ROWS, size) / max(size, 1)
+    sample = numbered.select("_key").sample(share, 0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    evenly = F.expr(f"transform(sequence(1L, {ranges - 1}), at -> get(keys, int(at * size(keys) div {ranges})))")
+    bounds = F.sort_array(F.from_json(F.lit(sample.select(F.to_json(evenly)).first()[0]), sample.schema[0].dataType))
+    for step in (1 << power for power in reversed(range((ranges - 1).bit_length()))):
+        is_above = F.get(bounds, found + step - 1) < F.col("_key")
+        numbered = numbered.withColumn("_range", F.when(is_above, found + step).otherwise(found))
     return numbered.drop("_key").repartitionById(ranges, "_range")
 
 
