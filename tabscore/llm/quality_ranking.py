@@ -11,8 +11,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from tabscore.storage import materialize
 
 MAX_PAIRS = 10_000
 PASS_MARK = 0.3
+_LEAST_GAIN = 1e-12
 
 
 def preference_pairs(labels: DataFrame, draws: int = 16) -> DataFrame:
@@ -57,6 +56,8 @@ class QualityRanker:
         Pairs that name no document are ignored, and without any pair all texts are equally strong. If rows share an
         id, the one with the greatest features stands for it.
         """
+        if penalty <= 0:
+            raise ValueError("pairs are often separable, so the penalty must be positive")
         sample = materialize(pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs))
         ids = sample.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
         paired = docs.select(doc_id(), "text").join(F.broadcast(ids), "doc_id", "left_semi")
@@ -64,16 +65,11 @@ class QualityRanker:
         features = materialize(described.groupBy("doc_id").agg(F.max("features").alias("features")))
         for side in ("winner", "loser"):
             sample = sample.join(features.toDF(f"{side}_id", side), f"{side}_id")
-        # The sample is small, and in one sorted partition its sums, and so the weights, repeat exactly.
-        sample = sample.repartition(1).sortWithinPartitions("winner_id", "loser_id")
-        # Seen from the loser's side a pair has the same loss, and MLlib gets examples of both classes.
-        ahead, behind = (F.zip_with(*sides, lambda a, b: a - b) for sides in (("winner", "loser"), ("loser", "winner")))
-        examples = sample.select(F.stack(F.lit(2), F.lit(1.0), ahead, F.lit(0.0), behind).alias("label", "difference"))
-        examples = materialize(examples.select("label", array_to_vector("difference").alias("features")))
-        if examples.isEmpty():
-            return cls(np.zeros(FEATURE_COUNT))
-        solver = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty)
-        return cls(solver.setTol(1e-5).setMaxIter(2**31 - 1).fit(examples).coefficients.toArray())
+        difference = F.zip_with("winner", "loser", lambda ours, theirs: ours - theirs)
+        differences = sample.select("winner_id", "loser_id", difference.alias("difference")).toArrow()
+        differences = differences.sort_by([("winner_id", "ascending"), ("loser_id", "ascending")])["difference"]
+        matrix = differences.combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
+        return cls(_fitted_weights(matrix, penalty))
 
     def strengths(self, docs: DataFrame) -> DataFrame:
         """The stored ``strength`` of every row. A null text is empty, and texts of any length are read whole."""
@@ -108,6 +104,25 @@ def judge_quality(strengths: DataFrame, drop_share: float, pass_mark: float = PA
     return strengths.withColumns({"score": F.when(lead >= 0, passing).otherwise(failing), "kept": lead >= 0})
 
 
+def _fitted_weights(differences: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise the mean logistic loss of the winners' leads by Newton's method, halving steps that overshoot."""
+    weights, pairs = np.zeros(FEATURE_COUNT), max(len(differences), 1)
+
+    def loss(at: np.ndarray) -> float:
+        return np.logaddexp(0, -differences @ at).sum() / pairs + penalty * (at @ at) / 2
+
+    while True:
+        upsets = np.exp(-np.logaddexp(0, differences @ weights))
+        gradient = penalty * weights - upsets @ differences / pairs
+        hessian = (differences.T * (upsets * (1 - upsets))) @ differences / pairs + penalty * np.eye(FEATURE_COUNT)
+        step = np.linalg.solve(hessian, gradient)
+        if step @ gradient < _LEAST_GAIN:
+            return weights
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights = weights - step
+
+
 def _usable(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("quality").isin(0, 1)).select(doc_id(), (F.col("quality") == 1).alias("good")).dropna()
 
