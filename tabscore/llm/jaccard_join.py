@@ -140,10 +140,14 @@ class _Join:
         """All pairs that may link and have different values of ``root``.
 
         For each n-gram only the nodes outside its largest tree look for partners, so no work is spent inside it.
+        Nodes that could not even link with its smallest set, such as the pages of one template, are left out first.
         """
-        trees = prefixes.groupBy("shingle", "root").count().groupBy("shingle")
-        trees = trees.agg(F.count("*").alias("trees"), F.max_by("root", "count").alias("largest")).where("trees > 1")
-        contested = self.scratch.store(prefixes.join(self.scratch.store(trees), "shingle"))
+        trees = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
+        divided = trees.groupBy("shingle").agg(
+            F.count("*").alias("trees"), F.max_by("root", "nodes").alias("largest"), F.min("size").alias("partner_size")
+        )
+        contested = prefixes.join(self.scratch.store(divided.where("trees > 1").drop("trees")), "shingle")
+        contested = self.scratch.store(contested.where(self.similarity.reached(F.col("left"))).drop("partner_size"))
         partners = contested.selectExpr(
             "shingle", "node as partner", "root as partner_root", "size as partner_size", "left as partner_left"
         )

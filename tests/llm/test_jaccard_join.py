@@ -4,6 +4,7 @@ import pytest
 
 from tabscore.llm import jaccard_join
 from tabscore.llm.jaccard_join import Similarity, drop_near_copies, near_copy_groups, similar_pairs
+from tabscore.llm.scratch import Scratch
 from tests.comparison import assert_rows
 from tests.llm.samples import DOCS, edited, odd_rows, prose, with_clashing_columns
 
@@ -65,6 +66,20 @@ def test_a_large_family_is_joined_without_checking_its_pairs(table, monkeypatch)
     assert sum(checked) < len(rows)
 
 
+def test_pages_of_one_template_are_never_held_against_each_other(table, monkeypatch):
+    contested, store = [], Scratch.store
+
+    def recorded(scratch: Scratch, rows):
+        stored = store(scratch, rows)
+        contested.extend([stored.count()] if {"largest", "node"} <= set(rows.columns) else [])
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", recorded)
+    pages = table(DOCS, [(seed, f"{prose(0, 84)} {prose(seed, 20)}") for seed in range(1, 500)])
+    assert near_copy_groups(pages).where("doc_id != component_id").isEmpty()
+    assert contested == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
     rows = [(3, prose(1, 90)), (2, edited(prose(1, 90), 1, 1)), *[(4, prose(2, 9))] * 2]
     rows += [(5, None), (6, ""), (None, "x")]
