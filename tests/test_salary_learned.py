@@ -147,10 +147,18 @@ def test_importances_name_the_inputs_that_decide_the_salary(spark, data_folder):
     train = [(n, "X", f"s{n % 4}", f"c{n % 40}", roles[n % 7], 90_000 if n % 7 < 3 else 30_000) for n in range(1400)]
     prices = {f"col_{number}": 1.0 for number in range(1, 25)}
     folder = data_folder(salary_train=train, cost_of_living=[{"cost_id": 1, "country": "X", "state": "s0"} | prices])
-    jobs = model_jobs.tree_feature_importance, model_jobs.network_feature_importance
-    trees, network = concurrently(spark, *[partial(job, spark, folder) for job in jobs])
-    assert sum(row.importance for row in trees.collect() if "role" in row.feature) == pytest.approx(1)
-    assert_rows(network.where("position = 1").select("column_name", "category"), [("role", "clerk")])
+    ranking = model_jobs.tree_feature_importance(spark, folder).collect()
+    assert sum(row.importance for row in ranking if "role" in row.feature) == pytest.approx(1)
+
+
+def test_a_category_has_the_importance_of_the_weights_that_its_rows_use(spark, results, folders, medium_data):
+    model = load_salary_model(spark, folders[submission_jobs.salary_pca_network_job])
+    first_layer = np.reshape(model.network.weights[: 32 * model.network.sizes[0]], (-1, 32))
+    encoded = model.design.transform(SalaryTables(spark, medium_data).train).toPandas()
+    found = results[model_jobs.network_feature_importance].set_index(["column_name", "category"]).importance
+    for column in CATEGORIES:
+        expected = np.abs(first_layer[encoded[f"{column}_slot"]]).mean(axis=1)
+        np.testing.assert_allclose(found[column][encoded[column]], expected, rtol=1e-3)
 
 
 def test_the_network_job_reports_errors_on_rows_that_it_did_not_see(spark, results, folders, medium_data):
