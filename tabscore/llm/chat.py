@@ -120,7 +120,7 @@ def format_conversations(
     role, text = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
     rendered = rows.withColumn("rendered", template.render(F.col("role"), F.col("text"))).drop("text")
-    rendered = rendered.withColumn("part", F.expr(f"turn div {turns_per_part}")).repartition("conv_id", "part")
+    rendered = rendered.withColumn("part", _part(turns_per_part)).repartition("conv_id", "part")
     length, tied = F.length("rendered"), F.count("*").over(Window.partitionBy("conv_id", "part", "turn")) > 1
     # Parsing the few tied turns again is cheaper than shuffling every text twice.
     rendered = rendered.withColumn("tie_break", F.when(tied, template.parse(F.col("rendered"))[0]))
@@ -135,6 +135,11 @@ def format_conversations(
     )
 
 
+def divided_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation that may be formatted in several parts, found without reading a text."""
+    return turns.where(~_part(turns_per_part).eqNullSafe(0)).select("conv_id").distinct()
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add what a consumer recovers from each part: its ``turns``, and as ``loss_text`` all that the mask covers."""
     text = F.col("formatted")
@@ -143,6 +148,10 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return formatted.withColumns({"turns": template.parse(text), "loss_text": loss_text})
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"bigint(turn) div {turns_per_part}")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

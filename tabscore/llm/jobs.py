@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm import personal_data, secret_scan
-from tabscore.llm.chat import format_conversations, read_back
+from tabscore.llm.chat import divided_conversations, format_conversations, read_back
 from tabscore.llm.class_language_model import ClassLanguageModel
 from tabscore.llm.decontamination import find_contamination
 from tabscore.llm.jaccard_join import near_copy_groups
@@ -16,6 +16,7 @@ from tabscore.llm.quality_ranking import QualityRanker, judge_quality, poor_shar
 from tabscore.llm.repetition import judge_repetition
 from tabscore.llm.spans import listed, of_kinds, total_length
 from tabscore.llm.substring_dedup import cut_repeats
+from tabscore.operators.lookups import Lookup
 from tabscore.session import spread
 from tabscore.sources.tables import read_table
 from tabscore.storage import materialize
@@ -48,25 +49,29 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, then count and digest their turns and masked text as read back from the output.
 
     SHA-256 cannot be put together from parts, so this report, unlike the formatting, holds a conversation in one row.
+    Only the few that were divided are shuffled again for that.
     """
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct(F.isnull("part"), "part", F.concat_ws("", transcript).alias("transcript"), "loss_text")
-    conversations = (
-        read_back(format_conversations(turns))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("loss_text")).alias("loss_chars"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
+    divided = Lookup.store(divided_conversations(turns).withColumn("is_divided", F.lit(True)))
+    parts = read_back(divided.attach(format_conversations(turns), ["conv_id"])).select(
+        "conv_id",
+        "part",
+        "is_divided",
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("formatted_chars"),
+        F.concat_ws("", transcript).alias("transcript"),
+        "loss_text",
     )
-    return conversations.select(
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "transcript", "loss_text")))
+    totals = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
+    texts = [F.concat_ws("", in_order[name]).alias(name) for name in ("transcript", "loss_text")]
+    rejoined = parts.where("is_divided").groupBy("conv_id").agg(*totals, *texts)
+    return rejoined.unionByName(parts.where("is_divided is null").select(*rejoined.columns)).select(
         "conv_id",
         "n_turns",
-        _sha256(F.concat_ws("", "parts.transcript")).alias("turns_sha256"),
-        "loss_chars",
-        _sha256(F.concat_ws("", "parts.loss_text")).alias("loss_sha256"),
+        _sha256(F.col("transcript")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss_text")).alias("loss_sha256"),
         "formatted_chars",
     )
 
