@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from tabscore.llm.documents import doc_id, text_or_empty
 from tabscore.llm.exchange import exchange_classes
 from tabscore.llm.scratch import Scratch, stored
-from tabscore.llm.texts import Texts, bounds_of, lists, per_text, records, scramble
+from tabscore.llm.texts import Parts, Texts, bounds_of, lists, per_text, records, scramble
 
 _MAX_LISTED_BYTES = 64
 _ENDING_BYTES = 3
-_BLOCK_BYTES = 4 << 20
+_COUNTING_BYTES = 8 << 20
+_SCORING_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ class ClassLanguageModel:
         measure = per_text(
             partial(_listed_scores, lexicon=lexicon, classes=self.unit_classes, steps=steps, added=added),
             "n_words long, class_term double, listed_term double, unlisted array<binary>",
-            _BLOCK_BYTES,
+            _SCORING_BYTES,
         )
         with Scratch(docs.sparkSession, "scoring") as scratch:
             rows = docs.select(doc_id(), measure(F.col("text")).alias("terms"))
@@ -174,22 +175,26 @@ def _unit_totals(vocabulary: DataFrame, lexicon: Broadcast, unit_count: int) ->
     return totals
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counting_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Parts]]:
+    """The words that are counted together before Spark takes over, a little at a time."""
     for batch in batches:
-        blocks = Texts.of(batch["text"]).blocks()
-        counts = pc.value_counts(pa.chunked_array([texts.lowered().words().spellings.arrow() for _, texts in blocks]))
+        for _, block in Texts.of(batch["text"]).blocks(_COUNTING_BYTES):
+            yield (texts.lowered().words() for _, texts in block.blocks())
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _counting_blocks(batches):
+        counts = pc.value_counts(pa.chunked_array([words.spellings.arrow() for words in block]))
         yield pa.record_batch({"word": counts.field("values").cast(pa.binary()), "count": counts.field("counts")})
 
 
 def _bigram_counts(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = []
-        for _, texts in Texts.of(batch["text"]).blocks():
-            words = texts.lowered().words()
-            units, _ = words.terminated(_Lexicon(*lexicon.value).look_up(words.spellings)[1])
-            pairs.append(np.roll(units, 1) << 32 | units)
-        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        yield pa.record_batch({"first": (pairs >> 32).astype(np.int32), "second": pairs.astype(np.int32), "count": counts})
+    for block in _counting_blocks(batches):
+        sequences = (words.terminated(_Lexicon(*lexicon.value).look_up(words.spellings)[1])[0] for words in block)
+        pairs = np.concatenate([np.roll(units, 1) << 32 | units for units in sequences])
+        pairs, counts = np.unique(pairs, return_counts=True)
+        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        yield pa.record_batch({"first": first, "second": second, "count": counts})
 
 
 def _listed_scores(texts: Texts, lexicon: Broadcast, classes: np.ndarray, steps: np.ndarray, added: float) -> pa.Array:
