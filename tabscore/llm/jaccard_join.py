@@ -30,6 +30,8 @@ from tabscore.llm.texts import Texts, alone, bounds_of, changes, lists, scramble
 # While private n-grams are counted, a task holds as many n-grams as this much text has.
 _TEXT_BYTES_PER_TASK = 8 << 20
 _COUNTING_BLOCK_BYTES = 4 << 20
+# In a crowded n-gram a node at first meets about so many others, and so many times more in each further pass.
+_RIVALS = 32
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         join = _Join(docs, similarity, scratch)
-        links = join.verified(join.pairs_across(join.prefixes.withColumn("root", F.col("node"))))
+        links = join.verified(join.pairs_across(join.contested(join.prefixes.withColumn("root", F.col("node")))))
         for end in ("node", "partner"):
             links = links.join(join.nodes.select("node", "first.doc_id").toDF(end, f"{end}_id"), end)
         ids = F.array_sort(F.array("node_id", "partner_id"))
@@ -92,16 +94,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node first tries the most typical node near it, which joins a family of near copies in linear work.
-
-    After that only pairs from different trees can change the groups, and all of those are checked.
-    """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         join = _Join(docs, similarity, scratch)
-        forest = flattened(join.verified(join.pairs_with_leaders()).selectExpr("node", "partner as root"), scratch)
-        remaining = join.pairs_across(with_root(join.prefixes, forest, "node", "root"))
-        forest = connected(forest, join.verified(remaining), scratch)
-        nodes = scratch.store(with_root(join.nodes.select("node", "digest", "first"), forest, "node", "root"))
+        nodes = scratch.store(with_root(join.nodes.select("node", "digest", "first"), join.forest(), "node", "root"))
         firsts = scratch.store(nodes.groupBy("root").agg(F.min("first").alias("first")))
         return stored(join.labelled(nodes.drop("first").join(firsts, "root")), "near-copy-groups")
 
@@ -110,6 +105,12 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), *KEY)
 
 
+def _heat(seed: int) -> Column:
+    """One of an n-gram's ``heats``. A node draws one lot for all its n-grams, so it keeps meeting the same rivals."""
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "node"), 32) / 2**32
+    return F.floor(lot * F.coalesce("heats", F.lit(1)))
+
+
 class _Join:
     """The stored tables of one join. Aggregates are stored before they are joined back, so hot keys can be split."""
 
@@ -128,6 +129,25 @@ class _Join:
         self.nodes = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
         self.prefixes = scratch.store(self._prefixes())
 
+    def forest(self) -> DataFrame:
+        """The trees of linked nodes, found without comparing a family of near copies pair by pair.
+
+        Each node first tries the most typical node near it. After that only pairs from different trees matter. An
+        n-gram with many of those deals its nodes into small heats, whose links merge most trees even in a family
+        without a centre. The heats grow in each pass until one holds the whole n-gram, so no link is lost.
+        """
+        forest = flattened(self.verified(self.pairs_with_leaders()).selectExpr("node", "partner as root"), self.scratch)
+        prefixes, rivals = self.prefixes, _RIVALS
+        while True:
+            contested = self.contested(with_root(prefixes, forest, "node", "root"))
+            seeking = contested.where("root != largest").groupBy("shingle")
+            crowded = self.scratch.store(seeking.agg(F.ceil(F.count("*") / rivals).alias("heats")).where("heats > 1"))
+            if crowded.isEmpty():
+                return connected(forest, self.verified(self.pairs_across(contested)), self.scratch)
+            dealt = self.scratch.store(contested.join(crowded, "shingle", "left").withColumn("heat", _heat(rivals)))
+            forest = connected(forest, self.verified(self.pairs_across(dealt, "heat")), self.scratch)
+            prefixes, rivals = dealt.where("heats > 1").select(*prefixes.columns), rivals * _RIVALS
+
     def pairs_with_leaders(self) -> DataFrame:
         """Each node with the most typical one that shares a prefix n-gram, if that is not itself. They are a forest."""
         standing = F.struct("typicality", "node", "size", "left")
@@ -136,22 +156,28 @@ class _Join:
         pairs = pairs.where("node != leader.node").where(self.similarity.reached(F.least("left", "leader.left")))
         return pairs.groupBy("node").agg(F.max("leader")["node"].alias("partner"))
 
-    def pairs_across(self, prefixes: DataFrame) -> DataFrame:
-        """All pairs that may link and have different values of ``root``.
+    def contested(self, prefixes: DataFrame) -> DataFrame:
+        """The prefixes whose n-gram has several values of ``root``, with that of its ``largest`` tree.
 
-        For each n-gram only the nodes outside its largest tree look for partners, so no work is spent inside it.
-        Nodes that could not even link with its smallest set, such as the pages of one template, are left out first.
+        Nodes that could not even link with its smallest set, such as the pages of one template, are left out.
         """
         trees = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
         divided = trees.groupBy("shingle").agg(
             F.count("*").alias("trees"), F.max_by("root", "nodes").alias("largest"), F.min("size").alias("partner_size")
         )
         contested = prefixes.join(self.scratch.store(divided.where("trees > 1").drop("trees")), "shingle")
-        contested = self.scratch.store(contested.where(self.similarity.reached(F.col("left"))).drop("partner_size"))
+        return self.scratch.store(contested.where(self.similarity.reached(F.col("left"))).drop("partner_size"))
+
+    def pairs_across(self, contested: DataFrame, *within: str) -> DataFrame:
+        """The pairs from different trees that may link and agree in the columns ``within``.
+
+        For each n-gram only the nodes outside its largest tree look for partners, so no work is spent inside it.
+        """
+        keys = ["shingle", *within]
         partners = contested.selectExpr(
-            "shingle", "node as partner", "root as partner_root", "size as partner_size", "left as partner_left"
+            *keys, "node as partner", "root as partner_root", "size as partner_size", "left as partner_left"
         )
-        pairs = contested.where("root != largest").join(partners, "shingle")
+        pairs = contested.where("root != largest").join(partners, keys)
         pairs = pairs.where("partner_root = largest or partner_root < root")
         pairs = pairs.where(self.similarity.reached(F.least("left", "partner_left")))
         return pairs.selectExpr("greatest(node, partner) as node", "least(node, partner) as partner").distinct()

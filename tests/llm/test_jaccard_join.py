@@ -1,4 +1,5 @@
-from itertools import combinations
+import random
+from itertools import combinations, product
 
 import pytest
 
@@ -33,6 +34,22 @@ def corpus() -> list[tuple]:
     return list(enumerate(texts))
 
 
+def filled_forms(fields: int, words_between: int) -> list[str]:
+    """A form with each of two words in every field. Each text has as many near copies as any other."""
+    lines = [[f"{prose(field, words_between)} {word}{field}" for word in ("yes", "no")] for field in range(fields)]
+    return [" ".join([*chosen, prose(fields, 4)]) for chosen in product(*lines)]
+
+
+@pytest.fixture
+def checked_pairs(monkeypatch) -> list[int]:
+    """How many pairs have their overlap counted in each pass."""
+    checked, verified = [], jaccard_join._Join.verified
+    monkeypatch.setattr(
+        jaccard_join._Join, "verified", lambda join, pairs: checked.append(pairs.count()) or verified(join, pairs)
+    )
+    return checked
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=3, percent=88, fragments=3)])
 def test_groups_equal_brute_force(table, many_partitions, similarity):
     rows = corpus() + odd_rows() + [(None, prose(1, 120))]
@@ -56,14 +73,24 @@ def test_the_threshold_is_inclusive_and_very_long_texts_count_whole(table):
     assert_rows(groups.select("doc_id", "component_id"), enumerate([0, 0, 2, 3, 4, 4, 6]))
 
 
-def test_a_large_family_is_joined_without_checking_its_pairs(table, monkeypatch):
-    checked, verified = [], jaccard_join._Join.verified
-    monkeypatch.setattr(
-        jaccard_join._Join, "verified", lambda join, pairs: checked.append(pairs.count()) or verified(join, pairs)
-    )
+def test_a_large_family_is_joined_without_checking_its_pairs(table, checked_pairs):
     rows = [(seed, edited(prose(1, 150), seed, 3 if seed else 0)) for seed in range(600)]
     assert_rows(near_copy_groups(table(DOCS, rows)).select("component_id").distinct(), [(0,)])
-    assert sum(checked) < len(rows)
+    assert sum(checked_pairs) < len(rows)
+
+
+def test_a_family_without_a_centre_takes_few_comparisons_per_member(table, checked_pairs):
+    rows = list(enumerate(filled_forms(fields=11, words_between=10)))
+    assert_rows(near_copy_groups(table(DOCS, rows)).select("component_id").distinct(), [(0,)])
+    assert sum(checked_pairs) < 100 * len(rows)
+
+
+def test_links_between_different_heats_are_found_in_later_passes(table, checked_pairs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_RIVALS", 3)
+    rows = list(enumerate(random.Random(1).sample(filled_forms(fields=10, words_between=5), 90)))
+    expected = groups_by_brute_force(rows, Similarity())
+    assert_rows(near_copy_groups(table(DOCS, rows)), expected)
+    assert len(checked_pairs) > 3 and 1 < len({group for *_, group in expected}) < len(rows)
 
 
 def test_pages_of_one_template_are_never_held_against_each_other(table, monkeypatch):
