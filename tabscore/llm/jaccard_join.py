@@ -32,6 +32,8 @@ _TEXT_BYTES_PER_TASK = 8 << 20
 _COUNTING_BLOCK_BYTES = 4 << 20
 # In a crowded n-gram a node at first meets about so many others, and so many times more in each further pass.
 _RIVALS = 32
+# Listing so many pairs of all crowded n-grams together is quicker than the pass that might spare them.
+_PAIRS_WORTH_A_PASS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -137,12 +139,12 @@ class _Join:
         without a centre. The heats grow in each pass until one holds the whole n-gram, so no link is lost.
         """
         forest = flattened(self.verified(self.pairs_with_leaders()).selectExpr("node", "partner as root"), self.scratch)
-        prefixes, rivals = self.prefixes, _RIVALS
+        prefixes, rivals, seeking = self.prefixes, _RIVALS, F.expr("double(count_if(root != largest))")
         while True:
             contested = self.contested(with_root(prefixes, forest, "node", "root"))
-            seeking = contested.where("root != largest").groupBy("shingle")
-            crowded = self.scratch.store(seeking.agg(F.ceil(F.count("*") / rivals).alias("heats")).where("heats > 1"))
-            if crowded.isEmpty():
+            work = F.ceil(seeking / rivals).alias("heats"), (seeking * F.count("*")).alias("pairs")
+            crowded = self.scratch.store(contested.groupBy("shingle").agg(*work).where("heats > 1"))
+            if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= _PAIRS_WORTH_A_PASS:
                 return connected(forest, self.verified(self.pairs_across(contested)), self.scratch)
             dealt = self.scratch.store(contested.join(crowded, "shingle", "left").withColumn("heat", _heat(rivals)))
             forest = connected(forest, self.verified(self.pairs_across(dealt, "heat")), self.scratch)

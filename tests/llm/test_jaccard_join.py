@@ -87,6 +87,7 @@ def test_a_family_without_a_centre_takes_few_comparisons_per_member(table, check
 
 def test_links_between_different_heats_are_found_in_later_passes(table, checked_pairs, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_RIVALS", 3)
+    monkeypatch.setattr(jaccard_join, "_PAIRS_WORTH_A_PASS", 0)
     rows = list(enumerate(random.Random(1).sample(filled_forms(fields=10, words_between=5), 90)))
     expected = groups_by_brute_force(rows, Similarity())
     assert_rows(near_copy_groups(table(DOCS, rows)), expected)
