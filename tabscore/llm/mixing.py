@@ -6,7 +6,8 @@ most of the adjustment, and as few documents as possible are dropped or repeated
 and each Newton iteration on it is one aggregation. The rates are then rounded into whole copies.
 
 A rate depends only on source and size, so the iterations run on the documents counted by those two. A source has
-fewer distinct sizes than the square root of twice its words, however hot it is. No table is collected.
+fewer distinct sizes than the square root of twice its words, however hot it is. No table is collected. Rounding ends in
+one cutoff per source and size, so a document learns its copies from a lookup and its text is never sorted.
 """
 
 import math
@@ -16,18 +17,18 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.llm.documents import doc_id, text_or_empty
 from tabscore.operators.lookups import Lookup, attach
-from tabscore.operators.ordering import number_rows
+from tabscore.operators.ordering import number_rows, rank_rows, running_sums
 from tabscore.storage import materialize
 
 # Rounding makes up for what the rates miss, so they need not be closer to the target than this share of it.
 _TOLERANCE = 1e-3
 _TILT_THAT_TAKES_NOTHING = -1000.0
-_DOCUMENTS_PER_SLICE = 200
+_PEERS = ["source", "size"]
 
 
 def sized(docs: DataFrame, *others: Column) -> DataFrame:
@@ -45,38 +46,45 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mixture:
-    """How many copies to take of the documents of each source and size."""
+    """Per source and size, the ``copies`` of every document, and the ``cutoff`` below which its lot wins one more.
 
-    quotas: Lookup
+    Rows that share an id share a lot. Of those whose lot is the cutoff itself, ``spare`` win.
+    """
+
+    draws: Lookup
+    seed: int
 
     @classmethod
-    def fit(cls, sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: int = 2) -> Self:
+    def fit(
+        cls, sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
+    ) -> Self:
         """Share ``budget`` times all words of the ``sized`` documents among the sources, by ``weight`` per ``source``.
 
         No target exceeds ``max_repeats`` times its source; the excess goes to the other sources by weight. The null
         source is a source like any other. Repeated weights add up, and a source without a positive one gets nothing.
+        ``sizes`` is read several times, so it should be stored.
         """
         if budget < 0 or max_repeats < 1:
             raise ValueError("the budget must not be negative, and max_repeats must be at least 1")
-        counts = materialize(sizes.groupBy("source", "size").agg(F.count("*").alias("documents")))
+        counts = materialize(sizes.groupBy(*_PEERS).agg(F.count("*").alias("documents")))
         rates = _balanced_rates(counts, _targets(counts, weights, budget, max_repeats), max_repeats)
         schema = rates.withColumn("quota", F.lit(0).cast("long")).schema.toNullable()
-        return cls(Lookup.store(rates.groupBy("source").applyInArrow(lambda rows: _rounded(rows, max_repeats), schema)))
+        quotas = Lookup.store(rates.groupBy("source").applyInArrow(lambda rows: _rounded(rows, max_repeats), schema))
+        return cls(Lookup.store(_cutoffs(quotas, sizes.select(*_PEERS, _lot(seed).alias("lot")))), seed)
 
-    def assign(self, sizes: DataFrame, seed: int = 0) -> DataFrame:
+    def assign(self, sizes: DataFrame) -> DataFrame:
         """Add ``source_size``, ``target``, ``rate`` and the whole number of ``copies`` to the fitted documents.
 
-        Documents of one source and size share their quota evenly, in the order of a hash of their ids, so reruns
-        agree. Many such documents are dealt into slices that each take their part of it.
+        Documents of one source and size share their quota evenly and exactly. Lots are hashes of the ids, so reruns
+        agree. Only rows that tie at a cutoff and cannot all be treated alike are numbered, in a pass of their own.
         """
-        lot = F.xxhash64(F.lit(seed), "doc_id")
-        rows = self.quotas.attach(sizes, ["source", "size"])
-        rows = rows.withColumn("slice", F.pmod(lot, F.ceil(F.col("documents") / _DOCUMENTS_PER_SLICE)))
-        place = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy(lot))
-        offset = F.pmod(F.xxhash64(F.lit(seed), "size", "slice"), F.col("documents"))
-        rows = rows.withColumn("dealt", place * F.col("quota") + offset)
-        copies = F.expr("dealt div documents - (dealt - quota) div documents")
-        return rows.withColumn("copies", copies).drop("documents", "quota", "slice", "dealt")
+        rows, lot = self.draws.attach(sizes, _PEERS), _lot(self.seed)
+        drawn = rows.withColumn("wins", lot < F.col("cutoff"))
+        if not self.draws.rows.where("spare > 0").isEmpty():
+            is_tied = (lot == F.col("cutoff")) & (F.col("spare") > 0)
+            tied = running_sums(materialize(rows.where(is_tied)), ["doc_id"], {"place": F.lit(1)}, by=_PEERS)
+            drawn = drawn.where(~is_tied).unionByName(tied.withColumn("wins", F.expr("place <= spare")).drop("place"))
+        return drawn.withColumn("copies", F.expr("copies + int(wins)")).drop("cutoff", "spare", "wins")
 
 
 def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: int = 2, seed: int = 0) -> DataFrame:
@@ -85,8 +93,8 @@ def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: i
     Texts are counted whole, and those without words are never taken. Repeated rows and rows without an id are
     documents like any other. An input column named ``copy`` is replaced. No rows give no rows.
     """
-    rows = sized(docs, F.struct("*").alias("document"))
-    taken = Mixture.fit(rows, weights, budget, max_repeats).assign(rows, seed).where("copies > 0")
+    mixture = Mixture.fit(materialize(sized(docs)), weights, budget, max_repeats, seed)
+    taken = mixture.assign(sized(docs, F.struct("*").alias("document"))).where("copies > 0")
     numbered = taken.select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return numbered.withColumn("document", F.col("document").withField("copy", F.col("copy"))).select("document.*")
 
@@ -95,6 +103,18 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
+def _cutoffs(quotas: Lookup, lots: DataFrame) -> DataFrame:
+    """Divide each quota among its documents, and find the first lot that the remainder does not reach."""
+    ranked = quotas.attach(rank_rows(lots, F.col("lot"), by=_PEERS), _PEERS)
+    at_cutoff = ranked.withColumn("spare", F.expr("quota % documents - rank + 1")).where("spare between 0 and tied - 1")
+    columns = "source_size", "target", "rate", "quota div documents as copies", "lot as cutoff", "spare"
+    return at_cutoff.selectExpr(*_PEERS, *columns).distinct()
+
+
 def _targets(counts: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit take what the others cannot."""
     words = F.col("documents") * F.col("size")

@@ -6,6 +6,7 @@ import pytest
 from tabscore.llm.mixing import Mixture, mix, repeating_weights, sized
 from tests.comparison import assert_rows
 from tests.llm.samples import SOURCED_DOCS, odd_rows, with_clashing_columns
+from tests.query_plans import plan_of
 
 WEIGHTS = "source string, weight double"
 SIZES = "doc_id long, source string, size long"
@@ -47,6 +48,22 @@ def test_a_hot_source_of_equal_documents_meets_its_target(table, no_broadcasts):
     assert plan.taken.sum() == pytest.approx(1.3 * 63_000, rel=2e-3) and set(plan.copies) == {1, 2}
 
 
+def test_rows_that_share_an_id_still_divide_their_quota_exactly(table, many_partitions):
+    rows = [(None, None, 3)] * 500 + [(1, "a", 3)] * 400 + [(number, "a", 3) for number in range(2, 102)]
+    plan = planned(table(SIZES, rows).repartition(5), table(WEIGHTS, [(None, 1.0), ("a", 3.0)]), 1.0)
+    assert plan.groupby("source", dropna=False).copies.agg(["sum", "min", "max"]).values.tolist() == [
+        [750, 1, 2],
+        [250, 0, 1],
+    ]
+
+
+def test_the_mix_leaves_texts_where_they_are(table):
+    docs = table(SOURCED_DOCS, [(number, "one two", "a") for number in range(40)])
+    mixed = mix(docs, table(WEIGHTS, [("a", 1.0)]), budget=1.25)
+    assert "partitioning" not in plan_of(mixed).replace("UnknownPartitioning", "") and "Sort" not in plan_of(mixed)
+    assert mixed.count() == 50
+
+
 def test_the_mix_repeats_whole_rows_and_takes_odd_ones(table):
     rows = [(*row, None) for row in odd_rows()] + [(1, "word " * 400_000, "long")]
     docs = with_clashing_columns(table(SOURCED_DOCS, rows), "size", "copies", "target", "copy")
