@@ -26,6 +26,7 @@ from tabscore.llm.documents import KEY, beside, doc_id, key_columns, text_or_emp
 from tabscore.llm.scratch import Scratch, stored
 from tabscore.llm.shingles import ShingleSets, fragment_of
 from tabscore.llm.texts import Texts, alone, bounds_of, changes, lists, scramble
+from tabscore.operators.ordering import first_rows
 
 # While private n-grams are counted, a task holds as many n-grams as this much text has.
 _TEXT_BYTES_PER_TASK = 8 << 20
@@ -88,11 +89,17 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row with the smallest id of each of the ``near_copy_groups``. Rows equal in id and text stay once."""
+    """The row with the smallest id of each of the ``near_copy_groups``.
+
+    Rows equal in id and text stay once. Only they are sorted for that, in a pass of their own.
+    """
     firsts = _groups(docs, similarity).where(F.col("first") == _precedence())
-    rows = with_findings(docs, firsts.select(*KEY, F.lit(True).alias("stays")).distinct()).where("stays")
-    among_equals = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("document").cast("string")))
-    return rows.withColumn("place", F.row_number().over(among_equals)).where("place = 1").select("document.*")
+    firsts = stored(firsts.groupBy(*KEY).agg((F.count("*") > 1).alias("repeated")), "first-of-groups")
+    kept, repeated = with_findings(docs, firsts).where("not repeated"), firsts.where("repeated")
+    if not repeated.isEmpty():
+        equals = with_findings(docs, repeated).where("repeated")
+        kept = kept.unionByName(first_rows(equals, KEY, [F.xxhash64(F.col("document").cast("string"))]))
+    return kept.select("document.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -210,13 +217,14 @@ class _Join:
         """
         postings = self.nodes.select("node", "size", F.explode(F.flatten("segments")).alias("shingle"))
         frequencies = self.scratch.store(postings.groupBy("shingle").count().where("count > 1"))
-        of_node = Window.partitionBy("node")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        whole_node = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = postings.join(frequencies, "shingle").select(
             "shingle",
             "node",
             "size",
-            F.row_number().over(of_node.orderBy(F.desc("count"), "shingle")).cast("long").alias("left"),
-            (F.sum("count").over(of_node) / F.col("size")).alias("typicality"),
+            F.row_number().over(commonest_first).cast("long").alias("left"),
+            (F.sum("count").over(whole_node) / F.col("size")).alias("typicality"),
         )
         return ranked.where(100 * F.col("left") >= self.similarity.percent * F.col("size"))
 
