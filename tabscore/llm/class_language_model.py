@@ -1,18 +1,18 @@
 """Scoring texts with a class-based bigram language model: P(word | previous) = P(class | its class) * P(word | class).
 
 Tokens are the words between ASCII whitespace, with A to Z in lower case, and one end per text. Every word of the
-training texts is counted exactly, in a table that stays distributed. Exchange clustering moves *units* between
-classes: a frequent word is a unit by itself, and the others, which are too rare to place, go with their ending. So a
-word that was never seen has a class too.
+training texts is counted exactly and gets its class from its own contexts, by exchange clustering. Counts and classes
+are a table that stays distributed. Only a word that was never seen takes its class from its ending.
 
-Only a list of the commonest words, bounded in number and length, is sent to the tasks. The counts of all other words
-are fetched by a join, in which by construction no word is hot.
+Only a list of the commonest words, bounded in number and length, is sent to the tasks. The counts and classes of all
+other words are fetched by a join, in which by construction no word is hot.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,19 +26,26 @@ from tabscore.llm.documents import doc_id, text_or_empty
 from tabscore.llm.exchange import exchange_classes
 from tabscore.llm.scratch import Scratch, stored
 from tabscore.llm.texts import Parts, Texts, bounds_of, lists, per_text, records, scramble
+from tabscore.llm.word_graph import PARCELS, Layout, WordGraph, parcel_batch
+from tabscore.session import shard_count
 
 _MAX_LISTED_BYTES = 64
 _ENDING_BYTES = 3
 _COUNTING_BYTES = 8 << 20
+_PAIRING_BYTES = 4 << 20
 _SCORING_BYTES = 4 << 20
+_SHARD_TOKENS = 1 << 18, 1 << 20
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``listed_words`` only divides the work between the tasks' list and the join; it does not affect any score."""
+    """``listed_words`` only divides the work between the tasks' list and the join; it does not affect any score.
+
+    All words are clustered: in each pass the ``hub_words`` commonest move in turn, and then the others side by side.
+    """
 
     classes: int = 64
-    clustered_words: int = 4096
+    hub_words: int = 4096
     endings: int = 2048
     listed_words: int = 1 << 18
     added_count: float = 0.1
@@ -50,32 +57,29 @@ class _Lexicon(NamedTuple):
 
     words: pa.Array
     counts: np.ndarray
-    clustered_words: int
-    endings: int
 
-    @property
-    def unit_count(self) -> int:
-        return 1 + self.endings + self.clustered_words
+    def places(self, words: Texts) -> np.ndarray:
+        """The place of each word in the list, or -1."""
+        return pc.index_in(words.arrow(), self.words).fill_null(-1).to_numpy().astype(np.int64)
 
-    def look_up(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word in the list, -1 if it has none, and its unit."""
-        places = pc.index_in(words.arrow(), self.words).fill_null(-1).to_numpy()
-        units = 1 + self.endings + places.astype(np.int64)
-        rare = np.flatnonzero((places < 0) | (places >= self.clustered_words))
-        length = np.minimum(words.lengths[rare], _ENDING_BYTES)
-        endings = words.octets()[words.bounds[rare + 1] - length] >> (64 - 8 * length).astype(np.uint64)
-        units[rare] = 1 + scramble(endings) % self.endings
-        return places, units
+    def keys(self, words: Texts) -> np.ndarray:
+        """A listed word's place, counted from 1. For any other word a fingerprint, which lies above all places."""
+        places = self.places(words)
+        return np.where(places < 0, (words.fingerprints() >> 2 | 1 << 62).astype(np.int64), places + 1)
 
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """``vocabulary`` has the ``count`` of every ``word``; ``train_tokens`` and ``distinct_tokens`` include the end."""
+    """``vocabulary`` has the ``count`` and ``word_class`` of every ``word``; ``ending_classes`` is for unseen ones.
+
+    ``train_tokens`` and ``distinct_tokens`` include the end.
+    """
 
     settings: ModelSettings
     vocabulary: DataFrame
     lexicon: _Lexicon
-    unit_classes: np.ndarray
+    listed_classes: np.ndarray
+    ending_classes: np.ndarray
     transitions: np.ndarray
     class_masses: np.ndarray
     train_texts: int
@@ -89,24 +93,30 @@ class ClassLanguageModel:
         Within a class, ``added_count`` is added to every word and to one unknown word. Transitions are mixed with
         the plain class frequencies, by ``backoff_weight`` and more so after a rare class.
         """
-        texts, share = docs.select(text_or_empty()), docs.sparkSession.sparkContext.broadcast
-        counts = texts.mapInArrow(_word_counts, "word binary, count long")
-        vocabulary = stored(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-        lexicon = _commonest(vocabulary, settings)
-        clustered = share(tuple(lexicon._replace(words=lexicon.words[: settings.clustered_words])))
-        frequencies, spellings = _unit_totals(vocabulary, clustered, lexicon.unit_count)
-        with Scratch(docs.sparkSession, "bigrams") as scratch:
-            pairs = texts.mapInArrow(partial(_bigram_counts, lexicon=clustered), "first int, second int, count long")
-            bigrams = scratch.store(pairs.groupBy("first", "second").agg(F.sum("count").alias("count")))
-            unit_classes, followers = exchange_classes(bigrams, frequencies, settings.classes)
-        frequencies[0] = train_texts = int(followers[0].sum())
-        masses = np.bincount(unit_classes, frequencies + settings.added_count * spellings, settings.classes + 1)
+        spark, texts = docs.sparkSession, docs.select(text_or_empty())
+        with Scratch(spark, "bigrams") as scratch:
+            counts = texts.mapInArrow(_word_counts, "word binary, count long")
+            counts = scratch.store(counts.groupBy("word").agg(F.sum("count").alias("count")))
+            lexicon, words = _commonest(counts, settings), counts.agg(F.sum("count")).first()[0] or 0
+            shared = spark.sparkContext.broadcast(tuple(lexicon))
+            layout = Layout(1 + min(settings.hub_words, len(lexicon.words)), shard_count(words, *_SHARD_TOKENS))
+            bigrams = texts.mapInArrow(partial(_bigram_counts, lexicon=shared, layout=layout), PARCELS)
+            classes, followers = exchange_classes(WordGraph.store(bigrams, layout, scratch), settings.classes, scratch)
+            classes = scratch.store(classes)
+            describe = partial(_described, lexicon=shared, endings=settings.endings)
+            described = counts.mapInArrow(describe, "word binary, count long, key long, ending long")
+            vocabulary = stored(described.join(classes.hint("shuffle_hash"), "key").drop("key"), "vocabulary")
+            listed = classes.where(F.col("key").between(1, len(lexicon.words))).toArrow().sort_by("key")
+        frequencies, spellings = followers.sum(axis=1), _spellings(vocabulary, settings)
+        train_texts = int(frequencies[0])
+        masses = frequencies + settings.added_count * spellings.sum(axis=0)
         masses += settings.added_count
         prior = masses / masses.sum()
         observed = (followers + len(prior) * prior) / (followers.sum(axis=1, keepdims=True) + len(prior))
         transitions = (1 - settings.backoff_weight) * observed + settings.backoff_weight * prior
         tokens, distinct = int(frequencies.sum()), int(spellings.sum()) + (train_texts > 0)
-        return cls(settings, vocabulary, lexicon, unit_classes, transitions, masses, train_texts, tokens, distinct)
+        known = listed["word_class"].to_numpy(), _ending_classes(spellings, followers, transitions / masses)
+        return cls(settings, vocabulary, lexicon, *known, transitions, masses, train_texts, tokens, distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row its ``n_tokens``, the ``n_known`` of them, its log10 probability ``score`` and ``perplexity``.
@@ -117,19 +127,30 @@ class ClassLanguageModel:
         """
         added, lexicon = self.settings.added_count, docs.sparkSession.sparkContext.broadcast(tuple(self.lexicon))
         steps = np.log10(self.transitions / self.class_masses)
+        classes = {"listed_classes": self.listed_classes, "ending_classes": self.ending_classes}
         measure = per_text(
-            partial(_listed_scores, lexicon=lexicon, classes=self.unit_classes, steps=steps, added=added),
-            "n_words long, class_term double, listed_term double, unlisted array<binary>",
+            partial(_listed_scores, lexicon=lexicon, steps=steps, added=added, **classes),
+            "n_words long, class_term double, listed_term double, unlisted array<binary>, frames array<int>",
             _SCORING_BYTES,
         )
+
+        def unlisted_steps(frames: pa.Array, found: pa.Array) -> pa.Array:
+            return _unlisted_steps(frames, found, steps)
+
         with Scratch(docs.sparkSession, "scoring") as scratch:
             rows = docs.select(doc_id(), measure(F.col("text")).alias("terms"))
             rows = scratch.store(rows.select("doc_id", "terms.*", F.monotonically_increasing_id().alias("row")))
-            found = rows.select("row", F.explode("unlisted").alias("word")).join(self.vocabulary, "word")
+            found = rows.select("row", F.posexplode("unlisted").alias("at", "word")).join(self.vocabulary, "word")
             # Decimals add up to the same sum in any order.
             gain = F.log10((F.col("count") + added) / added).cast("decimal(18, 15)")
-            joined = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(gain).cast("double").alias("gain"))
+            joined = found.groupBy("row").agg(
+                F.count("*").alias("n_found"),
+                F.sum(gain).cast("double").alias("gain"),
+                F.collect_list(F.col("at").cast("long") * len(steps) + F.col("word_class")).alias("found"),
+            )
             rows = rows.withColumn("unlisted", F.size("unlisted")).join(joined, "row", "left")
+            rest = F.arrow_udf(unlisted_steps, "double")("frames", F.coalesce("found", F.array()))
+            rows = rows.withColumn("class_term", F.col("class_term") + rest)
             return stored(self._totals(rows.fillna(0, ["n_found", "gain"])), "language-scores")
 
     def _totals(self, rows: DataFrame) -> DataFrame:
@@ -147,9 +168,16 @@ class ClassLanguageModel:
         )
 
 
+def ending_of(words: Texts, endings: int) -> np.ndarray:
+    """The last bytes of each word, hashed to a number below ``endings``."""
+    length = np.minimum(words.lengths, _ENDING_BYTES)
+    last = words.octets()[words.bounds[1:] - length] >> (64 - 8 * length).astype(np.uint64)
+    return (scramble(last) % endings).astype(np.int64)
+
+
 def _commonest(vocabulary: DataFrame, settings: ModelSettings) -> _Lexicon:
     """A histogram of the counts gives the least one that can make the list, so tasks send few words that do not."""
-    size = max(settings.listed_words, settings.clustered_words)
+    size = max(settings.listed_words, settings.hub_words)
     short = vocabulary.where(F.length("word") <= _MAX_LISTED_BYTES)
     magnitude, least, above = F.floor(F.log2("count")), 0, 0
     for least, words in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
@@ -157,28 +185,38 @@ def _commonest(vocabulary: DataFrame, settings: ModelSettings) -> _Lexicon:
             break
     listed = short.where(magnitude >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
     words = listed["word"].combine_chunks().cast(pa.large_binary())
-    return _Lexicon(words, listed["count"].to_numpy(), settings.clustered_words, settings.endings)
+    return _Lexicon(words, listed["count"].to_numpy())
 
 
-def _unit_totals(vocabulary: DataFrame, lexicon: Broadcast, unit_count: int) -> np.ndarray:
-    """The number of tokens and of distinct words in each unit."""
+def _described(batches: Iterator[pa.RecordBatch], lexicon: Broadcast, endings: int) -> Iterator[pa.RecordBatch]:
+    # Every look-up hashes the whole list anew, so it is done for several batches at once.
+    for several in batched(batches, 16):
+        batch = pa.concat_batches(several)
+        words = Texts.of(batch["word"])
+        batch = batch.append_column("key", pa.array(_Lexicon(*lexicon.value).keys(words)))
+        yield batch.append_column("ending", pa.array(ending_of(words, endings)))
 
-    def with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, units = _Lexicon(*lexicon.value).look_up(Texts.of(batch["word"]))
-            yield pa.record_batch({"unit": units, "count": batch["count"]})
 
-    units = vocabulary.mapInArrow(with_units, "unit long, count long")
-    totals = np.zeros((2, unit_count), np.int64)
-    for unit, tokens, words in units.groupBy("unit").agg(F.sum("count"), F.count("*")).collect():
-        totals[:, unit] = tokens, words
-    return totals
+def _spellings(vocabulary: DataFrame, settings: ModelSettings) -> np.ndarray:
+    """The number of distinct words by ending and class."""
+    counted = vocabulary.groupBy("ending", "word_class").count().toArrow()
+    spellings = np.zeros((settings.endings, settings.classes + 1))
+    spellings[counted["ending"].to_numpy(), counted["word_class"].to_numpy()] = counted["count"].to_numpy()
+    return spellings
 
 
-def _counting_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Parts]]:
+def _ending_classes(spellings: np.ndarray, followers: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The class in which an unseen word can expect the best score, if it is used like a known word with its ending."""
+    scores = (followers.T @ np.log(steps) + followers @ np.log(steps).T) / np.maximum(followers.sum(axis=1), 1)[:, None]
+    # One average word is added to every ending, as some have none.
+    alike = spellings + spellings.sum(axis=0) / max(spellings.sum(), 1)
+    return 1 + (alike @ scores)[:, 1:].argmax(axis=1)
+
+
+def _counting_blocks(batches: Iterator[pa.RecordBatch], size: int = _COUNTING_BYTES) -> Iterator[Iterator[Parts]]:
     """The words that are counted together before Spark takes over, a little at a time."""
     for batch in batches:
-        for _, block in Texts.of(batch["text"]).blocks(_COUNTING_BYTES):
+        for _, block in Texts.of(batch["text"]).blocks(size):
             yield (texts.lowered().words() for _, texts in block.blocks())
 
 
@@ -188,25 +226,48 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": counts.field("values").cast(pa.binary()), "count": counts.field("counts")})
 
 
-def _bigram_counts(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
-    for block in _counting_blocks(batches):
-        sequences = (words.terminated(_Lexicon(*lexicon.value).look_up(words.spellings)[1])[0] for words in block)
-        pairs = np.concatenate([np.roll(units, 1) << 32 | units for units in sequences])
-        pairs, counts = np.unique(pairs, return_counts=True)
-        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        yield pa.record_batch({"first": first, "second": second, "count": counts})
+def _bigram_counts(batches: Iterator[pa.RecordBatch], lexicon: Broadcast, layout: Layout) -> Iterator[pa.RecordBatch]:
+    for block in map(list, _counting_blocks(batches, _PAIRING_BYTES)):
+        encoded = pa.concat_arrays([words.spellings.arrow() for words in block]).dictionary_encode()
+        keys = np.append(0, _Lexicon(*lexicon.value).keys(Texts.of(encoded.dictionary)))
+        ends = np.cumsum(np.concatenate([words.counts for words in block]))
+        yield parcel_batch(layout.bigram_parcels(keys, np.insert(encoded.indices.to_numpy() + 1, ends, 0)))
 
 
-def _listed_scores(texts: Texts, lexicon: Broadcast, classes: np.ndarray, steps: np.ndarray, added: float) -> pa.Array:
-    """All terms of the texts' scores but the counts of the words that are not listed; those words are returned."""
+def _listed_scores(
+    texts: Texts,
+    lexicon: Broadcast,
+    listed_classes: np.ndarray,
+    ending_classes: np.ndarray,
+    steps: np.ndarray,
+    added: float,
+) -> pa.Array:
+    """The terms of the texts' scores that involve only listed words, and the other words with their *frames*.
+
+    A frame is three classes: that before the word, that of its ending, and that after it. Unlisted neighbours have -1.
+    """
     words, listing = texts.lowered().words(), _Lexicon(*lexicon.value)
-    places, units = listing.look_up(words.spellings)
-    sequence, bounds = words.terminated(classes[units])
+    places = listing.places(words.spellings)
+    sequence, bounds = words.terminated(np.append(listed_classes, -1)[places])
     emissions, _ = words.terminated(np.append(np.log10(listing.counts + added), 0)[places])
-    unlisted = words.spellings.arrow().filter(places < 0).cast(pa.binary())
+    unlisted, unlisted_bounds = words.spellings.arrow().filter(places < 0), bounds_of(places < 0)[words.bounds]
+    previous, gaps = np.roll(sequence, 1), np.flatnonzero(sequence < 0)
+    guesses = ending_classes[ending_of(Texts.of(unlisted), len(ending_classes))]
+    frames = np.column_stack([previous[gaps], guesses, sequence[gaps + 1]]).astype(np.int32)
     return records(
         n_words=words.counts,
-        class_term=np.add.reduceat(steps[np.roll(sequence, 1), sequence], bounds[:-1]),
+        class_term=np.add.reduceat(np.pad(steps, (0, 1))[previous, sequence], bounds[:-1]),
         listed_term=np.add.reduceat(emissions, bounds[:-1]),
-        unlisted=lists(bounds_of(places < 0)[words.bounds], unlisted),
+        unlisted=lists(unlisted_bounds, unlisted.cast(pa.binary())),
+        frames=lists(3 * unlisted_bounds, frames.ravel()),
     )
+
+
+def _unlisted_steps(frames: pa.Array, found: pa.Array, steps: np.ndarray) -> pa.Array:
+    """The class terms that involve unlisted words. ``found`` has the place and class of each known one, as a number."""
+    before, own, after = frames.flatten().to_numpy().reshape(-1, 3).T.copy()
+    sizes = frames.value_lengths().to_numpy() // 3
+    places, classes = np.divmod(found.flatten().to_numpy(), len(steps))
+    own[np.repeat(bounds_of(sizes)[:-1], found.value_lengths().to_numpy()) + places] = classes
+    terms = steps[np.where(before < 0, np.roll(own, 1), before), own] + np.where(after < 0, 0, steps[own, after])
+    return pa.array(np.bincount(np.repeat(np.arange(len(sizes)), sizes), terms, len(sizes)), pa.float64())

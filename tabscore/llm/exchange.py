@@ -1,63 +1,126 @@
 """Exchange clustering of a vocabulary for a class-based bigram model (Brown et al., 1992; Kneser and Ney, 1993).
 
-The bigram counts stay distributed. Each pass reduces them to how often every unit stands before and after every
-class, a table whose size is fixed by the model, and then moves each unit to the class that gains the most likelihood.
+The bigram counts and the classes stay distributed. Each pass counts how often every word stands before and after every
+class, and then moves every word to the class that gains the most likelihood. A move of one of the commonest words, the
+hubs, shifts the class totals markedly, so they move one after another. All other words then move side by side, in
+tasks, against the totals that this leaves.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.literals import nested_literal
+from tabscore.llm.scratch import Scratch
+from tabscore.llm.texts import bounds_of
+from tabscore.llm.word_graph import OWN, SHARED, WordGraph, groups, numbered, packed, reclassified, unpacked
 
 # Passes end once one adds less than this to the natural log likelihood of a token.
 _TOLERANCE = 5e-3
+_CELLS_AT_ONCE = 2048
 
 
-def exchange_classes(bigrams: DataFrame, frequencies: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class bigrams, from rows of ``first``, ``second`` and ``count``.
+def exchange_classes(graph: WordGraph, classes: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """The ``word_class`` of every ``key``, which can be read while ``scratch`` lasts, and the counts of class bigrams.
 
-    Unit 0 is the border between texts and keeps class 0 to itself; the others get a class from 1 to ``classes``.
-    At the start the most frequent units have a class each, and all others share the last.
+    Key 0 is the border between texts and keeps class 0 to itself; the others get a class from 1 to ``classes``.
+    At the start the most frequent words have a class each, and all others share the last.
     """
-    assigned = np.concatenate([[0], np.minimum(np.argsort(np.argsort(-frequencies[1:], stable=True)) + 1, classes)])
+    hubs, others = np.minimum(np.arange(graph.layout.hubs), classes), scratch.store(graph.in_one_class(classes))
     best, best_likelihood = None, -np.inf
     while True:
-        contexts = _contexts(bigrams, assigned, classes + 1)
-        transitions = _by_class(contexts, assigned, classes + 1)[:, : classes + 1]
-        likelihood = _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
-        gain = likelihood - best_likelihood
-        if gain > 0:
-            best, best_likelihood = (assigned, transitions), likelihood
-        if gain <= _TOLERANCE * transitions.sum():
-            return best
-        assigned = _exchanged(contexts, _with_free_class(contexts, assigned, classes + 1), classes + 1)
-
-
-def _contexts(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """A row per unit: its counts before each class, then its counts after each class."""
-    class_of, first, second = nested_literal(assigned.tolist(), "array<int>"), F.col("first"), F.col("second")
-    cells = F.stack(F.lit(2), 2 * first * classes + class_of[second], (2 * second + 1) * classes + class_of[first])
-    counts = bigrams.select(cells.alias("cell"), "count").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    contexts = np.zeros((len(assigned), 2 * classes))
-    contexts.flat[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return contexts
-
-
-def _with_free_class(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """Merge the two classes that differ least and start the freed one with the worst-placed unit, if that gains.
+        with Scratch(others.sparkSession, "contexts") as this_pass:
+            contexts = this_pass.store(graph.contexts(hubs, others, classes + 1))
+            hub_contexts, totals = _summed(contexts, graph, classes + 1)
+            np.add.at(totals, hubs, hub_contexts)
+            transitions = totals[:, : classes + 1]
+            likelihood = _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
+            gain = likelihood - best_likelihood
+            if gain > 0:
+                best, best_likelihood = (hubs, others, transitions), likelihood
+            if gain <= _TOLERANCE * transitions.sum():
+                hubs, others, transitions = best
+                return graph.table(hubs, others), transitions
+            renamed, hubs, totals = _with_free_class(hub_contexts, hubs, totals)
+            hubs, totals = _exchanged_in_turn(hub_contexts, hubs, totals)
+            exchange = partial(_exchanged_at_once, renamed=renamed, totals=totals)
+            others = scratch.store(reclassified(contexts.where(F.col("label") == OWN), exchange))
+
+
+def _summed(contexts: DataFrame, graph: WordGraph, classes: int) -> list[np.ndarray]:
+    """The contexts of the hubs, and the totals of all other words by class. Tasks first add up many shards each."""
+    hubs, shards = graph.layout
+
+    def total(parcels: Iterator[bytes]) -> np.ndarray:
+        return sum((np.concatenate(unpacked(data)) for data in parcels), np.zeros((hubs + classes) * 2 * classes))
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"data": [packed(total(data.as_py() for batch in batches for data in batch["data"]))]})
+
+    shares = contexts.where(F.col("label") == SHARED).coalesce(math.isqrt(shards))
+    sums = total(row.data for row in shares.mapInArrow(subtotal, "data binary").collect())
+    return np.split(sums.reshape(-1, 2 * classes), [hubs])
+
+
+def _with_free_class(contexts: np.ndarray, assigned: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the two classes that differ least and start the freed one with the worst-placed hub, if that gains.
 
     Single moves never do this, so without it two classes of one kind of word would stay apart for good.
+    The results are what becomes of each class, the classes of the hubs, and the totals.
     """
-    totals = _by_class(contexts, assigned, classes)
-    firsts, seconds = np.array(np.triu_indices(classes - 1, 1)) + 1
+    renamed = np.arange(len(totals))
+    firsts, seconds = np.array(np.triu_indices(len(totals) - 1, 1)) + 1
     losses = _fit(totals[firsts]) + _fit(totals[seconds]) - _fit(totals[firsts] + totals[seconds])
     gains = _fit(totals[assigned] - contexts) + _fit(contexts) - _fit(totals)[assigned]
-    if gains.max() <= losses.min(initial=np.inf) or not gains.argmax():
-        return assigned
+    if gains.max() <= losses.min(initial=np.inf) or not (worst := gains.argmax()):
+        return renamed, assigned, totals
     kept, freed = firsts[losses.argmin()], seconds[losses.argmin()]
-    assigned = np.where(assigned == freed, kept, assigned)
-    assigned[gains.argmax()] = freed
+    renamed[freed] = kept
+    assigned, totals = renamed[assigned], totals.copy()
+    totals[kept] += totals[freed]
+    totals[assigned[worst]] -= contexts[worst]
+    assigned[worst], totals[freed] = freed, contexts[worst]
+    return renamed, assigned, totals
+
+
+def _exchanged_in_turn(contexts: np.ndarray, assigned: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offer every hub, most frequent first, all classes. Its neighbours keep theirs until the next pass."""
+    assigned, totals, frequencies = assigned.copy(), totals.copy(), contexts.sum(axis=1) / 2
+    masses = totals.sum(axis=1) / 2
+    for hub in range(1, len(assigned)):
+        seen = np.flatnonzero(contexts[hub])
+        totals[assigned[hub]] -= contexts[hub]
+        masses[assigned[hub]] -= frequencies[hub]
+        gains = _growth(totals[1:, seen], contexts[hub, seen]).sum(axis=1) - 2 * _growth(masses[1:], frequencies[hub])
+        assigned[hub] = 1 + np.argmax(gains)
+        totals[assigned[hub]] += contexts[hub]
+        masses[assigned[hub]] += frequencies[hub]
+    return assigned, totals
+
+
+def _exchanged_at_once(
+    assigned: np.ndarray, cells: np.ndarray, counts: np.ndarray, renamed: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """Offer every word of a shard all classes, as if it were the only one to move."""
+    assigned, masses, width = renamed[assigned], totals.sum(axis=1) / 2, totals.shape[1]
+    words, columns = np.divmod(cells, width)
+    sizes, frequencies = np.bincount(words), np.bincount(words, counts) / 2
+    staying = np.bincount(words, _growth(totals[assigned[words], columns] - counts, counts))
+    staying = staying - 2 * _growth(masses[assigned] - frequencies, frequencies)
+    # Most counts are small, so few of the terms differ, and each is worked out once for all classes.
+    terms, term_of = numbered(counts * width + columns)
+    rewards = _growth(totals.T[terms % width], (terms // width)[:, None])
+    weights, weight_of = numbered(frequencies)
+    costs, starts = 2 * _growth(masses, weights[:, None]), bounds_of(sizes)
+    for size, members in groups(sizes):
+        for some in np.array_split(members, -(-len(members) * size // _CELLS_AT_ONCE)):
+            gains = rewards[term_of[starts[some] + np.arange(size)[:, None]]].sum(axis=0) - costs[weight_of[some]]
+            gains[np.arange(len(some)), assigned[some]] = staying[some]
+            assigned[some] = 1 + gains[:, 1:].argmax(axis=1)
     return assigned
 
 
@@ -66,28 +129,8 @@ def _fit(contexts: np.ndarray) -> np.ndarray:
     return _x_log_x(contexts).sum(axis=1) - 2 * _x_log_x(contexts.sum(axis=1) / 2)
 
 
-def _exchanged(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """Offer every unit, most frequent first, all classes. Its neighbours keep theirs until the next pass."""
-    assigned, frequencies = assigned.copy(), contexts.sum(axis=1) / 2
-    totals = _by_class(contexts, assigned, classes)
-    masses = totals.sum(axis=1) / 2
-    for unit in np.argsort(-frequencies[1:], stable=True)[: np.count_nonzero(frequencies[1:])] + 1:
-        seen = np.flatnonzero(contexts[unit])
-        totals[assigned[unit]] -= contexts[unit]
-        masses[assigned[unit]] -= frequencies[unit]
-        without = totals[1:, seen]
-        gains = (_x_log_x(without + contexts[unit, seen]) - _x_log_x(without)).sum(axis=1)
-        gains -= 2 * (_x_log_x(masses[1:] + frequencies[unit]) - _x_log_x(masses[1:]))
-        assigned[unit] = 1 + np.argmax(gains)
-        totals[assigned[unit]] += contexts[unit]
-        masses[assigned[unit]] += frequencies[unit]
-    return assigned
-
-
-def _by_class(contexts: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    totals = np.zeros((classes, contexts.shape[1]))
-    np.add.at(totals, assigned, contexts)
-    return totals
+def _growth(totals: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(totals + added) - _x_log_x(totals)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabscore.llm.class_language_model import ClassLanguageModel, ModelSettings
+from tabscore.llm.class_language_model import ClassLanguageModel, ModelSettings, ending_of
 from tabscore.llm.jobs import language_scores
 from tabscore.llm.texts import Texts
 from tests.comparison import assert_rows
@@ -20,8 +20,9 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 
 def classes_of(model: ClassLanguageModel, tokens: list[bytes]) -> dict[bytes, int]:
-    _, units = model.lexicon.look_up(Texts.of(pa.array(tokens, pa.binary())))
-    return dict(zip(tokens, model.unit_classes[units].tolist())) | {END: 0}
+    guesses = model.ending_classes[ending_of(Texts.of(pa.array(tokens, pa.binary())), model.settings.endings)]
+    learned = {bytes(row.word): row.word_class for row in model.vocabulary.collect()}
+    return dict(zip(tokens, guesses.tolist())) | learned | {END: 0}
 
 
 def by_brute_force(train: list, rows: list, classes: dict[bytes, int], class_count: int) -> list[tuple]:
@@ -53,7 +54,7 @@ def by_brute_force(train: list, rows: list, classes: dict[bytes, int], class_cou
 def test_scores_equal_brute_force_however_many_words_are_listed(table, listed_words):
     train = [(seed, prose(seed, 10 * seed, 20 + 20 * seed)) for seed in range(20)] + odd_rows()
     rows = [*train, (50, "NEVER seen ax"), (51, prose(51, 100_000, 900))]
-    settings = ModelSettings(classes=4, clustered_words=20, endings=8, listed_words=listed_words)
+    settings = ModelSettings(classes=4, hub_words=20, endings=8, listed_words=listed_words)
     model = ClassLanguageModel.fit(table(DOCS, train), settings)
     classes = classes_of(model, list({token for _, text in rows for token in tokens_of(text)}))
     scores = model.score(with_clashing_columns(table(DOCS, rows), "row", "word", "score", "terms"))
@@ -72,6 +73,24 @@ def test_exchange_clustering_finds_the_parts_of_speech(table):
     assert scores[1] > scores[2] + 3
 
 
+def test_rare_words_with_one_ending_are_placed_by_their_own_contexts(table):
+    right, swapped = ["the n{}ing fell", "we v{}ing it"], ["the v{}ing fell", "we n{}ing it"]
+    train = [(number, form.format(number)) for number in range(6000) for form in right]
+    model = ClassLanguageModel.fit(table(DOCS, train), ModelSettings(classes=6))
+    wrong = table(DOCS, [(number, form.format(number)) for number in range(6000) for form in swapped])
+    assert model.score(table(DOCS, train)).toPandas().score.min() > model.score(wrong).toPandas().score.max() + 2
+
+
+def test_classes_do_not_depend_on_how_the_work_is_divided(table, monkeypatch):
+    train = [(seed, prose(seed, 10 * seed, 20 + 20 * seed)) for seed in range(20)]
+    whole = ClassLanguageModel.fit(table(DOCS, train), ModelSettings(classes=4, hub_words=20))
+    monkeypatch.setattr("tabscore.llm.class_language_model._SHARD_TOKENS", (300, 300))
+    divided = ClassLanguageModel.fit(table(DOCS, train), ModelSettings(classes=4, hub_words=20, listed_words=30))
+    classes = classes_of(whole, [])
+    assert classes_of(divided, []) == classes
+    assert_rows(divided.score(table(DOCS, train)), by_brute_force(train, train, classes, 5))
+
+
 def test_classes_beat_word_frequencies_on_held_out_documents(spark, medium_data):
     held_out = language_scores(spark, medium_data).where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.9
