@@ -1,12 +1,15 @@
 """Finding and redacting credentials, by fixed rules and by how badly a string compresses.
 
 A key is random, so nothing near it helps to compress it, whereas a name, a path or a placeholder is made of parts
-that the surrounding text or a dictionary of identifiers already has. Every long token in a sensitive context is
-therefore compressed with its surroundings, by a Zstandard compressor primed with that dictionary, and is reported if
-it adds nearly as many bytes as it has. Texts are scanned where they are; only identifier counts are shuffled.
+that the surrounding text or a dictionary of identifiers already has. Every token in a sensitive context is therefore
+compressed after its surroundings, by a Zstandard compressor primed with that dictionary, and is reported if it adds
+nearly as many bytes as a random string over its alphabet must. Texts are scanned where they are; only identifier counts
+are shuffled.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -46,6 +49,19 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 # Words that announce a credential, a URL's user part, and the prefixes of well-known kinds of key.
 _SENSITIVE = r"(?i:auth|bearer|cookie|credential|key|passw|pwd|secret|session|sign|token)|://[^\s/:]+:"
 _KEY_PREFIX = r"eyJ|gh[opsu]_|sk[-_]|xox[abp]-"
+# The alphabets that keys are written in, smallest first, with their sizes. Anything else counts as base64.
+_ALPHABETS = {
+    "[0-9]+": 10,
+    "[0-9a-f]+|[0-9A-F]+": 16,
+    "[a-z2-7]+|[A-Z2-7]+": 32,
+    "[a-z0-9]+|[A-Z0-9]+": 36,
+    "[A-Za-z0-9]+": 62,
+}
+_GROUPED = r"[0-9A-Fa-f-]+|[A-Za-z0-9]{4}(?:-[A-Za-z0-9]{4})++|[A-Za-z0-9]{5}(?:-[A-Za-z0-9]{5})++"
+_UNBROKEN = re.compile("[A-Za-z0-9]{20,}|[0-9A-Fa-f][0-9A-Fa-f-]{35,}")
+# What any compressed block spends on its own header and on those of its literals and sequences.
+_BLOCK_HEADER_BYTES = 3 + 1 + 1
+_FILLER_SHARE = 0.75
 _CUE_CHARS = 48
 _SURROUNDING_CHARS = 1000
 _MAX_IDENTIFIER_CHARS = 64
@@ -54,7 +70,10 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A token is novel if it costs at least ``min_novelty`` compressed bytes per character."""
+    """A base64 token is novel if it costs at least ``min_novelty`` compressed bytes per character.
+
+    A random one holds 0.75. A token over a smaller alphabet must reach the same share of what a random one holds.
+    """
 
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
     min_novelty: float = 0.7
@@ -119,13 +138,35 @@ def redact_secrets(
 
 
 def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
-    """The compressed bytes per character that a token adds to its surroundings.
+    """The compressed bytes that a token adds to its surroundings, per character that it would have in base64.
+
+    Its long parts are also measured alone, as a prefix that it shares with other keys costs nothing. A placeholder
+    that is nearly all one character has no novelty, although describing it may take as many bytes as a short key.
+    """
+    if max(Counter(text[start:end]).values()) > _FILLER_SHARE * (end - start):
+        return 0.0
+    parts = {(start, end), *(part.span() for part in _UNBROKEN.finditer(text, start, end))}
+    return max(_added_bytes(text, *part, compressor) / _base64_length(text[slice(*part)]) for part in parts)
+
+
+def _added_bytes(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> int:
+    """The size of a token as a block after its surroundings. In one block, it would change how they are coded too.
 
     Its other occurrences are taken out of them, or a key that is used twice would explain itself.
     """
-    token = text[start:end]
-    around = text[max(start - _SURROUNDING_CHARS, 0) : end + _SURROUNDING_CHARS].replace(token, "").encode()
-    return (len(compressor.compress(around + token.encode())) - len(compressor.compress(around))) / len(token)
+    token = text[start:end].encode()
+    around = text[max(start - _SURROUNDING_CHARS, 0) : end + _SURROUNDING_CHARS].encode().replace(token, b"") or b" "
+    stream = compressor.compressobj(len(around) + len(token))
+    stream.compress(around)
+    stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return len(stream.compress(token) + stream.flush()) - _BLOCK_HEADER_BYTES
+
+
+def _base64_length(token: str) -> float:
+    """How many base64 characters hold as much as a random string of this form. Padding and grouping hold nothing."""
+    symbols = token.replace("-", "") if re.fullmatch(_GROUPED, token) else token.rstrip("=")
+    size = next((size for alphabet, size in _ALPHABETS.items() if re.fullmatch(alphabet, symbols)), 64)
+    return len(symbols or token) * math.log(size, 64)
 
 
 def _worth_scanning(texts: pa.Array) -> np.ndarray:

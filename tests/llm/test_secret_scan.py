@@ -2,6 +2,7 @@
 
 import random
 import string
+import uuid
 
 from tabscore.llm.secret_scan import SecretScanner, find_secrets, fit_scanner, redact_secrets
 from tests.comparison import assert_rows
@@ -17,6 +18,10 @@ def spans_of(table, texts: list[str], scanner: SecretScanner = SecretScanner())
     return [[tuple(span) for span in row.spans] for row in rows]
 
 
+def reported(table, texts: list[str]) -> list[list[str]]:
+    return [[text[start:end] for _, start, end in spans] for text, spans in zip(texts, spans_of(table, texts))]
+
+
 def test_the_fixed_rules(table):
     cases = {
         "😀 PassWord' : \"abc.12\"": [("assign", 2, 21)],
@@ -37,6 +42,18 @@ def test_random_keys_in_a_sensitive_context_are_novel(table):
         assert [(kind, end) for kind, _, end in spans] == [("novel", len(text) - 4)]
 
 
+def test_keys_over_small_alphabets_are_novel_among_many_of_their_kind(table):
+    choose, lower = random.Random(0), string.ascii_lowercase + string.digits
+    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + "234567", lower]
+    kinds = [["7" + "".join(choose.choices(alphabet, k=31)) for _ in range(200)] for alphabet in alphabets]
+    kinds += [[str(uuid.UUID(int=choose.getrandbits(128), version=4)) for _ in range(200)]]
+    kinds += [[f"sk_live_{key}" for key in kinds[0]]]
+    logs = [keys[start : start + size] for keys in kinds for size in (4, 200) for start in range(0, 200, size)]
+    texts = ["\n".join(f"Authorization: Bearer {key}" for key in keys) for keys in logs]
+    assert reported(table, texts) == logs
+    assert reported(table, ["key 00000000-0000-0000-0000-000000000001", "key " + "DEADBEEF01" * 4]) == [[], []]
+
+
 def test_a_key_does_not_explain_itself(table):
     assert spans_of(table, [f"key {random_key(1)}\nkey {random_key(1)}"]) == [[("novel", 4, 36), ("novel", 41, 73)]]
 
