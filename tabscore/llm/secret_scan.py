@@ -49,6 +49,24 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 # Words that announce a credential, a URL's user part, and the prefixes of well-known kinds of key.
 _SENSITIVE = r"(?i:auth|bearer|cookie|credential|key|passw|pwd|secret|session|sign|token)|://[^\s/:]+:"
 _KEY_PREFIX = r"eyJ|gh[opsu]_|sk[-_]|xox[abp]-"
+# Values that may be short because nothing stands between them and their cue: assigned ones, and a URL's password.
+_ASSIGNED = (
+    r"""(?i:(?:auth|authorization|cookie|credentials?|key|passw(?:or)?d|pwd|secret|session|signature|token)"""
+    r"""["']? *(?:=>|[:=])\s*|(?:bearer|authorization: basic|passw(?:or)?d(?: is)?|--token|--secret|-key) +)"""
+    r"""["']?([A-Za-z0-9+/_-]{8,}={0,2})"""
+)
+_URL_PASSWORD = r"://[^\s/:@]*:([^\s/@<>{}]{8,})@"
+_PLAIN_WORDS = r"[A-Z]?[a-z/_-]+|[A-Z_]+"
+_CAMEL_CASE = r"_*+[a-z]*+(?:[A-Z]++[a-z]{2,}+)++"
+# Short names and dates are too short to compress, so they are told by their form.
+_SHORT_NAME = r"(?=.{,19}$)(?:(?:[A-Z]?[a-z]{3,}+[/_-]?)++[0-9]?|[0-9]+(?:[/-][0-9]+)+)"
+# A cue whose value is still to come at the end of its line, and a line with at most one value on it.
+_OPENER = re.compile(rf"""(?:{_SENSITIVE}).{{,48}}(?:[:=][ \t|>+\[({{"'\\-]*+|-----)\r?$""", re.MULTILINE)
+_BARE_VALUE = re.compile(r"""\s*+(?:(?:[*-]|[0-9]+[.)]) +)?["'`]*+[A-Za-z0-9+/_.=-]*+(?:\\n)?[\s"'`,;+\\]*+""")
+_NEXT_LINE = re.compile(r"[ \t\r\\]*+\n(([ \t]*).*)")
+_DOTTED_REST = re.compile(r"(?:\.+[A-Za-z0-9+/_=-]+)*+")
+_PRIVATE_KEY = r"(?s)-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----((?:(?!-----).)*+)-----END"
+_BODY_LINE = re.compile(r"(?:\\[nr]|\s)([A-Za-z0-9+/=]{20,}+|[A-Za-z0-9+/=]++(?=(?:\\[nr]|\s)*+$))")
 # The alphabets that keys are written in, smallest first, with their sizes. Anything else counts as base64.
 _ALPHABETS = {
     "[0-9]+": 10,
@@ -101,9 +119,12 @@ class SecretScanner:
         found, reported = list(_rule_matches(text)), np.zeros(len(text), bool)
         for _, start, end in found:
             reported[start:end] = True
-        for start, end in _sensitive_tokens(text):
-            if not reported[start:end].all() and novelty(text, start, end, compressor) >= self.min_novelty:
-                found.append((NOVEL, start, end))
+        for together in _suspects(text):
+            fresh = [(start, end) for start, end in together if not reported[start:end].all()]
+            if any(novelty(text, start, end, compressor) >= self.min_novelty for start, end in fresh):
+                for start, end in fresh:
+                    found.append((NOVEL, start, end))
+                    reported[start:end] = True
         return sorted(found, key=lambda span: span[1])
 
 
@@ -171,7 +192,7 @@ def _base64_length(token: str) -> float:
 
 def _worth_scanning(texts: pa.Array) -> np.ndarray:
     """Whether any rule or candidate matches at all. Arrow decides that for a batch far faster than ``re`` could."""
-    anything = "|".join([_CANDIDATE, *(pattern for pattern, _, _ in RULES.values())])
+    anything = "|".join([_CANDIDATE, _ASSIGNED, _URL_PASSWORD, *(pattern for pattern, _, _ in RULES.values())])
     return pc.match_substring_regex(texts, anything).fill_null(False).to_numpy(zero_copy_only=False)
 
 
@@ -181,10 +202,44 @@ def _rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in matches if len(match[group]) >= shortest)
 
 
+def _suspects(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans that are reported together if one is novel: the lines of a private key, or a token that is no word."""
+    for key in re.finditer(_PRIVATE_KEY, text):
+        yield [line.span(1) for line in _BODY_LINE.finditer(text, *key.span(1))]
+    values = (value for pattern in (_URL_PASSWORD, _ASSIGNED) for value in re.finditer(pattern, text, re.ASCII))
+    direct = [value.span(1) for value in values if not re.fullmatch(_SHORT_NAME, value[1])]
+    for start, end in dict.fromkeys([*direct, *_sensitive_tokens(text)]):
+        if not re.fullmatch(_PLAIN_WORDS, text[start:end]):
+            yield [(start, end)]
+
+
 def _sensitive_tokens(text: str) -> Iterator[tuple[int, int]]:
-    """Long tokens, other than plain words, that follow a cue on their line or begin like a known kind of key."""
+    """Long tokens that follow a cue on their line, lie in a block that a cue opens, or begin like a known kind of key.
+
+    What continues such a token, after a dot or on the next lines, is sensitive too.
+    """
+    openers, reach = [opener.end() for opener in _OPENER.finditer(text)][::-1], 0
     for token in re.finditer(_CANDIDATE, text):
-        lead = text[max(token.start() - _CUE_CHARS, 0) : token.start()].rpartition("\n")[2]
-        is_sensitive = re.search(_SENSITIVE, lead) or re.match(_KEY_PREFIX, token[0])
-        if is_sensitive and not re.fullmatch("[A-Z]?[a-z/_-]+|[A-Z_]+", token[0]):
-            yield token.span()
+        start, end = token.span()
+        while openers and openers[-1] <= start:
+            if (opened := openers.pop()) > reach:
+                reach = _block_end(text, opened)
+        lead = text[max(start - _CUE_CHARS, 0) : start].rpartition("\n")[2]
+        # Blocks of source code open like those of settings, and are full of long names.
+        is_carried = start < reach and not re.fullmatch(_CAMEL_CASE, token[0])
+        if is_carried or re.search(_SENSITIVE, lead) or re.match(_KEY_PREFIX, token[0]):
+            # The letter of an escaped line break is no part of the token.
+            yield start + (text[start - 1 : start + 1] == "\\n"), end
+            if end > reach:
+                reach = _block_end(text, _DOTTED_REST.match(text, end).end())
+
+
+def _block_end(text: str, end: int) -> int:
+    """If a line ends here, the end of the following lines that are indented deeper or hold nothing but a value."""
+    if not _NEXT_LINE.match(text, end):
+        return end
+    head = text[text.rfind("\n", 0, end) + 1 : end]
+    indent = len(head) - len(head.lstrip(" \t"))
+    while (line := _NEXT_LINE.match(text, end)) and (len(line[2]) > indent or _BARE_VALUE.fullmatch(line[1])):
+        end = line.end()
+    return end

@@ -54,6 +54,35 @@ def test_keys_over_small_alphabets_are_novel_among_many_of_their_kind(table):
     assert reported(table, ["key 00000000-0000-0000-0000-000000000001", "key " + "DEADBEEF01" * 4]) == [[], []]
 
 
+def test_a_cue_reaches_over_its_block_and_its_dotted_token(table):
+    first, second, third = (random_key(seed, 64) for seed in range(3))
+    body, signed = [first, "A" * 60 + "b3Bl", second, "Zg=="], ["eyJ" + first, second, third]
+    private_key = ["-----BEGIN PRIVATE KEY-----", *body, "-----END PRIVATE KEY-----"]
+    cases = {
+        "\n".join(private_key): body,
+        "\\n".join(private_key): body,
+        f"-----BEGIN RSA PRIVATE KEY-----\r\n{first}\r\n{second}": [first, second],
+        f"secret:\n{first}\nthe build is called {second}": [first],
+        f"keys:\n  eu: {first}\n  us: {second}\nbuild: {third}": [first, second],
+        f"signature {first}\n{second}": [first, second],
+        f"see {'.'.join(signed)} for more": signed,
+    }
+    assert reported(table, list(cases)) == list(cases.values())
+
+
+def test_short_values_count_directly_after_a_cue(table):
+    key = random_key(1, 16)
+    cases = {
+        f"postgres://admin:{key}@db.example.org": [key],
+        "redis://:x7%21Qp!zR4@cache": ["x7%21Qp!zR4"],
+        f"Bearer {key[:12]}": [key[:12]],
+        f"secret:\n  {key}": [key],
+        f"the key to build {key}": [],
+        "key: firstName, session = 2024-01-15, postgres://admin:${DB_PASS}@db, ftp://user:password@host": [],
+    }
+    assert reported(table, list(cases)) == list(cases.values())
+
+
 def test_a_key_does_not_explain_itself(table):
     assert spans_of(table, [f"key {random_key(1)}\nkey {random_key(1)}"]) == [[("novel", 4, 36), ("novel", 41, 73)]]
 
