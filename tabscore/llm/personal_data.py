@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers that pass their checks ar
 identifier-like token are its *patterns*, and patterns and tokens form a graph. A pattern earns confidence from the
 share of its tokens that are trusted, and confident patterns pass trust on to their other tokens, until no further
 pattern qualifies (after Riloff and Jones, 1999, and Pantel and Pennacchiotti, 2006). This finds identifiers in forms
-that no rule knows, such as a local number after "call me on".
+that no rule knows, such as a local number after "call me on". A trusted token is reported wherever it stands.
 
 Everything is done with built-in column functions. The texts are read once, the graph holds each pair of a pattern
 and a token's hash once, and it is never collected.
@@ -91,19 +91,19 @@ def _findings(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     found = bind(text, lambda held: F.struct(_seeds(held).alias("seeds"), _candidates(held).alias("candidates")))
     with Scratch(docs.sparkSession, "bootstrap") as scratch:
         scanned = scratch.store(docs.select(*key_columns(), F.inline(F.array(found))))
-        mentions = scanned.select(*KEY, F.inline("candidates")).withColumn("pattern", F.explode("patterns"))
-        graph = scratch.store(mentions.select("pattern", "token", "is_seed").distinct())
-        accepted = mentions.where("not is_seed").join(_confident_patterns(graph, bootstrap, scratch), "pattern", "semi")
+        mentions = scanned.select(*KEY, F.inline("candidates"))
+        graph = scratch.store(mentions.select(F.explode("patterns").alias("pattern"), "token", "is_seed").distinct())
+        accepted = mentions.where("not is_seed").join(_trusted_tokens(graph, bootstrap, scratch), "token", "semi")
         discovered = F.sort_array(F.collect_set(span(CONTEXTUAL, F.struct("start", "end"))))
         rows = beside(scanned, accepted.groupBy(*KEY).agg(discovered.alias("discovered")))
         spans = F.concat("seeds", F.coalesce("discovered", F.array()))
         return stored(rows.select(*KEY, spans.alias("spans")), "personal-data")
 
 
-def _confident_patterns(graph: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
+def _trusted_tokens(graph: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
     """Score patterns and tokens in turn. Both are stored before they are joined back, so hot ones can be split."""
     edges, accepted = graph.withColumn("trust", F.lit(None).cast("double")), 0
-    trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust"))
+    trust, tokens = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust")), graph.select("token").limit(0)
     while True:
         # One imagined counterexample keeps a pattern with few tokens from being certain.
         scores = edges.groupBy("pattern").agg(
@@ -113,7 +113,7 @@ def _confident_patterns(graph: DataFrame, bootstrap: Bootstrap, scratch: Scratch
         patterns = scratch.store(scores.where(is_confident & (F.col("support") >= bootstrap.min_support)))
         previous, accepted = accepted, patterns.count()
         if accepted == previous:
-            return patterns
+            return tokens
         reached = graph.where("not is_seed").join(patterns, "pattern").groupBy("token")
         tokens = scratch.store(reached.agg((bootstrap.decay * F.max("confidence")).alias("trust")))
         edges = graph.join(tokens, "token", "left")
@@ -128,24 +128,40 @@ def _seeds(text: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    def described(match: Column) -> Column:
+    def described(match: Column, pieces: Column) -> Column:
         value = match["value"]
+        before, after = _excerpt(pieces, match["start"]), _excerpt(pieces, match["end"] + _CONTEXT_CHARS)
         checks = [F.exists(F.regexp_extract_all(value, F.lit(pattern), 0), check) for pattern, check in RULES.values()]
         return F.struct(
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.xxhash64(F.lower(value)).alias("token"),
             F.array_max(F.array(*checks)).alias("is_seed"),
-            _patterns(match["before"]).alias("patterns"),
+            _patterns(before, after).alias("patterns"),
         )
 
+    def with_context(found: Column) -> Column:
+        # The text is shifted by the length of a context, so that there is a whole one before every token.
+        padded = F.when(F.size(found) > 0, F.concat(F.lit(" " * _CONTEXT_CHARS), text))
+        pieces = F.regexp_extract_all(padded, F.lit(f"(?s).{{1,{_CONTEXT_CHARS}}}"), 0)
+        return bind(pieces, lambda held: F.transform(found, lambda match: described(match, held)))
+
     long_enough = F.filter(matches(text, _CANDIDATE), lambda match: F.length(match["value"]) >= _MIN_CANDIDATE_CHARS)
-    return F.transform(long_enough, described)
+    return bind(long_enough, with_context)
+
+
+def _excerpt(pieces: Column, start: Column) -> Column:
+    """A context from a text in pieces of that length. In the whole text, every position would take a scan to find."""
+    both = F.array_join(F.slice(pieces, (start / _CONTEXT_CHARS).cast("int") + 1, 2), "")
+    return F.substring(both, start % _CONTEXT_CHARS + 1, _CONTEXT_CHARS)
+
+
+def _patterns(before: Column, after: Column) -> Column:
+    """The one, two and three words before a token on its line, and those after it, with ``_`` for the token."""
 
+    def nearest(context: Column, side: int, form: str) -> Column:
+        words = F.trim(F.regexp_replace(F.lower(F.substring_index(context, "\n", side)), r"\P{L}+", " "))
+        phrases = bind(words, lambda held: F.array(*[F.substring_index(held, " ", side * size) for size in (1, 2, 3)]))
+        return F.transform(F.array_remove(F.array_distinct(phrases), ""), lambda phrase: F.format_string(form, phrase))
 
-def _patterns(before: Column) -> Column:
-    """The last one, two and three words that lead up to a token on its line."""
-    lead = F.lower(F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1))
-    words = F.trim(F.regexp_replace(lead, r"\P{L}+", " "))
-    endings = bind(words, lambda held: F.array(*[F.substring_index(held, " ", -count) for count in (1, 2, 3)]))
-    return F.array_remove(F.array_distinct(endings), "")
+    return F.concat(nearest(before, -1, "%s _"), nearest(after, 1, "_ %s"))

@@ -56,6 +56,22 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(table):
     assert discovered(table, texts) == {*local_numbers, "PG-77120"}
 
 
+def test_context_lies_on_both_sides_and_every_mention_of_a_trusted_token_counts(table):
+    forms = ["call me on {}", "Phone: {}", "{} is my mobile"]
+    seeds = [form.format(f"+1 202 555 {number:04d}") for form in forms for number in range(30)]
+    cases = {
+        "call me on 555 0101, 555 0102": ["555 0101", "555 0102"],
+        "😀" * 77 + " Phone 2: 555 0103": ["555 0103"],
+        "Hello\n555 0104 is my mobile": ["555 0104"],
+        "555 0101\nor else try 555 0101": ["555 0101", "555 0101"],
+        "call me on\n555 0105\nis my mobile": [],
+        "mobile 555 0106 phone": [],
+    }
+    texts = [*cases, *seeds]
+    rows = find_personal_data(table(DOCS, list(enumerate(texts)))).orderBy("doc_id").take(len(cases))
+    assert [[texts[row.doc_id][start:end] for _, start, end in row.spans] for row in rows] == list(cases.values())
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(table):
     assert discovered(table, ["write to a@example.org"] * 50 + ["write to room B-2041"]) == set()
 
