@@ -27,6 +27,14 @@ def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
     return [*rows, rows[-1], (first_id + 5, prose(902, 60)), (None, prose(903, 60)), (None, prose(904, 60))]
 
 
+def awkward_texts(count: int) -> list[str]:
+    """What tokenizers trip over: runs of spaces, contractions, other scripts and the strings of special tokens."""
+    pieces = ["the", "Ünï", "'s", "'ll", "'", "42", "٣", "...", "😀", "漢字", "e\u0301", "à", "\x00", "\x1f", "\x7f", "~"]
+    pieces += [*" " * 6, *"\n\t\r\x0b\x85\xa0\u2003\ufeff\ufffd", "<|endoftext|>", "<s>", "<unk>", "<0x41>", "aaaaa"]
+    choose = random.Random(count)
+    return ["".join(choose.choices(pieces, k=choose.randrange(1, 25))) for _ in range(count)]
+
+
 def with_clashing_columns(docs, *names: str):
     """The table with further columns under names that an operator also uses, and one that needs quoting."""
     return docs.selectExpr("*", *[f"'extra' as `{name}`" for name in (*names, "document", "text_hash", "a.b c")])
