@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training a language model: filtering, deduplicating, scrubbing, scoring and mixing.
+"""Preparing a text corpus for training a language model: from filtering and mixing to tokenising and searching.
 
 Documents are rows with a whole-number ``doc_id`` and a ``text``. An operator that reports on documents returns only
 ``doc_id`` and its own columns; one that filters or rewrites them returns the input's columns. Either way, further

@@ -14,6 +14,9 @@ REPORTS = [
     jobs.language_scores,
     jobs.near_copies,
     jobs.personal_data_findings,
+    jobs.token_round_trip,
+    jobs.tokenizer_agreement,
+    jobs.benchmark_search,
 ]
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Carrying results back to documents, even if ids are null or repeated and other columns have any name."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +41,14 @@ def with_text(documents: DataFrame, text: Column) -> DataFrame:
         length = F.when(F.col("text").eqNullSafe(document["text"]), document["n_chars"]).otherwise(F.length("text"))
         changed = changed.withField("n_chars", length.cast(fields["n_chars"].dataType))
     return documents.select("document", text.alias("text")).select(changed.alias("document")).select("document.*")
+
+
+def measured_blocks(rows: DataFrame, size: Column, block_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
+    """Halve stored, distinct rows until each part is measured to fit in ``block_bytes``, or is a single row."""
+    count, total = rows.agg(F.count("*"), F.sum(size)).first()
+    if count > 1 and total > block_bytes:
+        half = F.xxhash64(F.lit(depth), *rows.columns) < 0
+        yield from measured_blocks(rows.where(half), size, block_bytes, depth + 1)
+        yield from measured_blocks(rows.where(~half), size, block_bytes, depth + 1)
+    elif count or not depth:
+        yield rows

@@ -1,21 +1,25 @@
 """Reports on a corpus, as functions of a session and a folder of Parquet tables.
 
-Each applies one operator to whole tables and returns a row per document, with digests in place of long texts.
+Each applies one operator to whole tables and returns its full result, with digests in place of long texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm import personal_data, secret_scan
+from tabscore.llm.byte_bpe import BytePairCodec, decode, encode_documents
 from tabscore.llm.chat import divided_conversations, format_conversations, read_back
 from tabscore.llm.class_language_model import ClassLanguageModel
 from tabscore.llm.decontamination import find_contamination
 from tabscore.llm.jaccard_join import near_copy_groups
+from tabscore.llm.lexical_search import TOP, search_documents
 from tabscore.llm.mixing import Mixture, repeating_weights, sized
 from tabscore.llm.quality_ranking import QualityRanker, judge_quality, poor_share, preference_pairs
 from tabscore.llm.repetition import judge_repetition
 from tabscore.llm.spans import listed, of_kinds, total_length
 from tabscore.llm.substring_dedup import cut_repeats
+from tabscore.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer, align_tokens, with_pair_support
+from tabscore.llm.tokens import tokenizer_file
 from tabscore.operators.lookups import Lookup
 from tabscore.session import spread
 from tabscore.sources.tables import read_table
@@ -145,6 +149,47 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(personal_data.find_personal_data(docs), *personal_data.RULES)
 
 
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, rank_file: str = "byte_bpe_50k.tiktoken"
+) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again: its tokens, and digests of the ids and the bytes."""
+    codec, ids = BytePairCodec.from_file(tokenizer_file(rank_file, tokenizer_dir)), F.col("ids")
+    return encode_documents(_documents(spark, data_dir), codec).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        _sha256(F.array_join(ids.cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(decode(ids, codec)).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    byte_level_file: str = "byte_bpe_50k.json",
+    piece_file: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up in each document, and how usual its links are."""
+    a = ByteLevelTokenizer.from_file(tokenizer_file(byte_level_file, tokenizer_dir))
+    b = PieceTokenizer.from_file(tokenizer_file(piece_file, tokenizer_dir))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_links": "links"}
+    digests = align_tokens(_documents(spark, data_dir), a, b).select(
+        "doc_id",
+        *[F.size(column).cast("long").alias(name) for name, column in sizes.items()],
+        "n_groups",
+        F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("").alias("groups_sha256"),
+        "id_pairs",
+    )
+    return with_pair_support(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25."""
+    return search_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), top)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

@@ -61,3 +61,26 @@ SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0)::BIGINT AS n_hit, c
        sha256(coalesce(array_to_string(quoted, ','), '')) AS items_sha256, n_hit > 0 AS contaminated,
        coalesce(longest, 0)::INT AS longest_match
 FROM docs LEFT JOIN found USING (doc_id)"""
+
+BEST_MATCHES = f"""
+WITH
+counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents) GROUP BY ALL
+),
+lengths AS MATERIALIZED (SELECT doc_id, sum(tf)::BIGINT AS n FROM counts GROUP BY doc_id),
+norms AS (SELECT doc_id, 75 + 25 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term
+),
+asked AS (
+    SELECT item, item_id, unnest({_ALPHANUMERIC_WORDS}) AS term
+    FROM (SELECT *, row_number() OVER () AS item FROM benchmark)
+),
+scores AS (
+    SELECT item, item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""

@@ -11,7 +11,7 @@ from tabscore.llm import jobs, sql
 from tabscore.llm.__main__ import REPORTS
 from tabscore.llm.scratch import Scratch
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.llm import test_chat, test_personal_data, test_substring_dedup
+from tests.llm import test_byte_bpe, test_chat, test_personal_data, test_substring_dedup, test_token_alignment
 from tests.query_plans import assert_scalable, plan_of
 
 
@@ -46,8 +46,12 @@ def stored_plans(monkeypatch) -> list[str]:
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.near_copies, sql.NEAR_COPY_GROUPS), (jobs.benchmark_overlap, sql.BENCHMARK_OVERLAP)],
-    ids=["near_copies", "benchmark_overlap"],
+    [
+        (jobs.near_copies, sql.NEAR_COPY_GROUPS),
+        (jobs.benchmark_overlap, sql.BENCHMARK_OVERLAP),
+        (jobs.benchmark_search, sql.BEST_MATCHES),
+    ],
+    ids=["near_copies", "benchmark_overlap", "benchmark_search"],
 )
 def test_a_report_agrees_with_its_sql(spark, medium_data, stored_plans, job, statement):
     assert_matches_sql(job(spark, medium_data), medium_data, statement)
@@ -61,6 +65,24 @@ def test_repeated_passages(spark, small_data, documents, stored_plans):
     assert_rows(jobs.repeated_passages(spark, small_data), expected)
 
 
+def test_token_round_trip(spark, small_data, documents):
+    encoding, expected = test_byte_bpe.plain_encoding(test_byte_bpe.ranks_in("byte_bpe_50k.tiktoken")), []
+    for doc_id, text in documents:
+        ids = encoding.encode_ordinary(text)
+        digests = [hashlib.sha256(own.encode()).hexdigest() for own in (" ".join(map(str, ids)), text)]
+        expected.append((doc_id, len(ids), *digests))
+    assert_rows(jobs.token_round_trip(spark, small_data), expected)
+
+
+def test_tokenizer_agreement(spark, small_data, documents, stored_plans):
+    aligned = [(doc_id, *test_token_alignment.by_brute_force(text)) for doc_id, text in documents]
+    expected = [
+        (doc_id, len(a), len(b), n_groups, len(links), *support, hashlib.sha256(groups.encode()).hexdigest())
+        for (doc_id, a, b, n_groups, groups, links, _), support in zip(aligned, test_token_alignment.support(aligned))
+    ]
+    assert_rows(jobs.tokenizer_agreement(spark, small_data), expected)
+
+
 def test_secret_findings(spark, medium_data):
     patterns = {
         "assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[a-z0-9+/_.=-]{6,}""",
