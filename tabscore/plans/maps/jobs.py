@@ -1,14 +1,22 @@
 """Jobs over ``map_files``. A file that is not wholly valid JSON contributes nothing."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.spatial import box_join, closest_pairs
 from tabscore.plans.maps import series
-from tabscore.session import spread
-from tabscore.sources.map_files import indicator_records, map_features, parse_files, unreadable_files
+from tabscore.sources.feature_lines import parse_whole_features, read_feature_lines, write_feature_lines
+from tabscore.sources.map_files import (
+    feature_positions,
+    indicator_records,
+    map_features,
+    parse_files,
+    read_map_files,
+    unreadable_files,
+)
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.tables import read_table
 from tabscore.storage import materialize
 
 
@@ -22,9 +30,8 @@ def indicator_yearly_series(spark: SparkSession, data_dir: str, output_dir: str
 
 def map_income_series(spark: SparkSession, data_dir: str, indicator: str = "income") -> DataFrame:
     """Join every map region, by name, to its yearly series of income, population or lifeExpectancy."""
-    files = _read_files(spark, data_dir)
-    regions, records = map_features(parse_files(files, "regions")), indicator_records(parse_files(files, "indicators"))
-    return series.region_series(regions, records, indicator)
+    regions, records = _parse(spark, data_dir, "regions"), _parse(spark, data_dir, "indicators")
+    return series.region_series(map_features(regions), indicator_records(records), indicator)
 
 
 def scan_map_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,6 +39,19 @@ def scan_map_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return map_features(_parse_and_report(spark, data_dir, output_dir, "regions", "airports"))
 
 
+def convert_map_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert GeoJSON collections to files with one feature per line, and list every position as read back.
+
+    ``data_dir`` may also be just a folder of GeoJSON files of any names and sizes. Delivers ``feature_lines`` and
+    ``unreadable_files``.
+    """
+    files = read_map_files(spark, data_dir, "regions", "airports", other_kind="regions")
+    parsed, outputs = materialize(parse_whole_features(files)), Outputs(spark, output_dir)
+    outputs.write_csv("unreadable_files", unreadable_files(parsed))
+    export = outputs.publish("feature_lines", partial(write_feature_lines, parsed))
+    return feature_positions(read_feature_lines(spark, export))
+
+
 def airport_state_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the airports of each state and find their mean position."""
     centre = [F.avg("x").alias("longitude"), F.avg("y").alias("latitude")]
@@ -53,18 +73,18 @@ def closest_airport_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("state", *_key_columns("key", "first_"), *_key_columns("other_key", "second_"), "distance")
 
 
-def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "map_files"), "file_id")
+def _parse(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return parse_files(read_map_files(spark, data_dir, *kinds), *kinds)
 
 
 def _parse_and_report(spark: SparkSession, data_dir: str, output_dir: str | None, *kinds: str) -> DataFrame:
-    parsed = materialize(parse_files(_read_files(spark, data_dir), *kinds))
+    parsed = materialize(_parse(spark, data_dir, *kinds))
     Outputs(spark, output_dir).write_csv("unreadable_files", unreadable_files(parsed))
     return parsed
 
 
 def _read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = map_features(parse_files(_read_files(spark, data_dir), "airports")).where("geometry_type = 'Point'")
+    points = map_features(_parse(spark, data_dir, "airports")).where("geometry_type = 'Point'")
     return points.selectExpr("state", "struct(file_id, feature_no) as key", "longitude as x", "latitude as y")
 
 

@@ -68,6 +68,21 @@ FROM features f JOIN first_of_name USING (name) WHERE kind = 'regions'"""
 
 MAP_FEATURES = f"WITH {_DOCUMENTS}, {_FEATURES} SELECT * EXCLUDE (kind) FROM features"
 
+FEATURE_POSITIONS = f"""
+WITH {_DOCUMENTS}, {_FEATURES},
+shapes AS (
+    SELECT file_id, feature_no, feature -> '$.geometry.coordinates' AS given,
+           (CASE geometry_type WHEN 'Point' THEN '[[[' || given || ']]]' WHEN 'Polygon' THEN '[' || given || ']'
+                               ELSE given::VARCHAR END)::JSON::DOUBLE[][][][] AS shape
+    FROM listed JOIN features USING (file_id, feature_no)
+),
+polygons AS (SELECT file_id, feature_no, unnest(shape) AS polygon, generate_subscripts(shape, 1) AS p FROM shapes),
+rings AS (SELECT * EXCLUDE (polygon), unnest(polygon) AS ring, generate_subscripts(polygon, 1) AS r FROM polygons),
+positions AS (SELECT * EXCLUDE (ring), unnest(ring) AS spot, generate_subscripts(ring, 1) AS v FROM rings)
+SELECT file_id, feature_no, coalesce(p, 0)::INT AS polygon_no, coalesce(r, 0)::INT AS ring_no,
+       coalesce(v, 0)::INT AS vertex_no, name, state, geometry_type, spot[1] AS longitude, spot[2] AS latitude
+FROM features LEFT JOIN positions USING (file_id, feature_no)"""
+
 STATE_CENTROIDS = f"""
 WITH {_DOCUMENTS}, {_FEATURES}
 SELECT state, count(*) AS airports, avg(longitude) AS longitude, avg(latitude) AS latitude

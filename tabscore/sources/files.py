@@ -32,15 +32,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in system.listStatus(location))
 
 
-def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The full path, the size and the time of change in milliseconds of every file, listed as they are asked for."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
     system, location = _locate(spark, folder)
-    for child in system.listStatus(location):
-        path = child.getPath().toString()
-        if child.isDirectory():
-            yield from files_below(spark, path)
-        else:
-            yield path, child.getLen(), child.getModificationTime()
+    if not system.exists(location):
+        system.mkdirs(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -76,10 +77,10 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def publish(self, write: Callable[[str], None], suffix: str = "") -> str:
+    def publish(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill the next unused folder, then mark that folder complete and return it."""
         last = max((int(name[1 : 1 + _VERSION_DIGITS]) for name in self._names()), default=0)
-        folder = f"{self.root}/v{last + 1:0{_VERSION_DIGITS}d}{suffix}"
+        folder = f"{self.root}/v{last + 1:0{_VERSION_DIGITS}d}"
         write(folder)
         write_text(self.spark, f"{folder}/{_COMPLETE}", "")
         return folder
@@ -88,16 +89,10 @@ class Versions:
         """The published folders, oldest first. What an interrupted write left behind is not among them."""
         return list(self.newest_first())[::-1]
 
-    def newest_first(self, first_replaced: Callable[[str], str] = str) -> Iterator[str]:
-        """The published folders, each checked only when it is asked for.
-
-        ``first_replaced`` may tell from a folder's name the oldest version that it replaces; those are passed over.
-        """
-        limit = None
-        for name in reversed(self._names()):
-            if (limit is None or name < limit) and exists(self.spark, f"{self.root}/{name}/{_COMPLETE}"):
-                yield f"{self.root}/{name}"
-                limit = first_replaced(name)
+    def newest_first(self) -> Iterator[str]:
+        """The published folders, each checked only when it is asked for."""
+        folders = (f"{self.root}/{name}" for name in reversed(self._names()))
+        return (folder for folder in folders if exists(self.spark, f"{folder}/{_COMPLETE}"))
 
     def newest(self) -> str | None:
         return next(self.newest_first(), None)

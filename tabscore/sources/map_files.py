@@ -1,17 +1,22 @@
 """Downloaded JSON files: GeoJSON feature collections, and records of indicator series."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.arrays import bind
+from tabscore.functions.literals import nested_literal
+from tabscore.session import spread
+from tabscore.sources.map_folders import read_map_folder
+from tabscore.sources.tables import has_table, read_table, table_path
 
 INDICATORS = ("income", "lifeExpectancy", "population")
 INDICATOR_RECORDS = f"array<struct<name: string, {', '.join(f'{name}: array<array<double>>' for name in INDICATORS)}>>"
 
 # Coordinates nest to a different depth in each type of geometry, so they are kept as JSON text.
-FEATURE_COLLECTION = """struct<features: array<struct<
-    properties: struct<name: string, state: string>,
-    geometry: struct<type: string, coordinates: string>>>>"""
+FEATURE = "properties struct<name: string, state: string>, geometry struct<type: string, coordinates: string>"
+FEATURE_COLLECTION = f"struct<features: array<struct<{FEATURE}>>>"
+# How many levels of lists each type of geometry lacks, compared with a list of polygons of rings of positions.
+MISSING_LEVELS = {"Point": 3, "MultiPoint": 2, "LineString": 2, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 0}
 
 SHAPES = {"indicators": INDICATOR_RECORDS, "regions": FEATURE_COLLECTION, "airports": FEATURE_COLLECTION}
 
@@ -19,6 +24,19 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _POSITION_START = r"\[\s*-?[0-9]"
 
 
+def read_map_files(spark: SparkSession, data_dir: str, *kinds: str, other_kind: str | None = None) -> DataFrame:
+    """The ``map_files`` of some kinds, or the pieces of them, each with the ``records_before`` it in its file.
+
+    Given an ``other_kind``, raw files need not lie in a folder of their kind, nor even in one named ``map_files``.
+    """
+    is_bare = other_kind and not has_table(spark, data_dir, "map_files")
+    path = data_dir if is_bare else table_path(spark, data_dir, "map_files")
+    if not path.endswith((".parquet", ".csv")):
+        return read_map_folder(spark, path, *kinds, other_kind=other_kind)
+    files = spread(read_table(spark, data_dir, "map_files"), "file_id")
+    return files.where(F.col("kind").isin(*kinds)).withColumn("records_before", F.lit(0))
+
+
 def parse_whole_json(text: Column, data_type: str) -> Column:
     """A JSON text as ``data_type``, or null unless all of it is valid.
 
@@ -34,31 +52,36 @@ def parse_files(files: DataFrame, *kinds: str) -> DataFrame:
     """The files of some kinds of one shape with their parsed ``document``, and whether each ``has_body``."""
     (shape,), body = {SHAPES[kind] for kind in kinds}, F.col("body")
     parsed = [body.isNotNull().alias("has_body"), parse_whole_json(body, shape).alias("document")]
-    return files.where(F.col("kind").isin(*kinds)).select("file_id", "kind", *parsed)
+    return files.where(F.col("kind").isin(*kinds)).select("file_id", "kind", "records_before", *parsed)
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The files that yield nothing, each with the ``reason`` no_body or invalid_json."""
+    """The files, or lines of files, that yield nothing, each with the ``reason`` no_body or invalid_json."""
     reason = F.when(F.col("has_body"), "invalid_json").otherwise("no_body")
     return parsed.where("document is null").select("file_id", "kind", reason.alias("reason"))
 
 
 def indicator_records(parsed: DataFrame) -> DataFrame:
     """One row per record: ``file_id``, ``record_no`` from 1, ``name``, and each indicator's [year, value] pairs."""
-    listed = parsed.select("file_id", F.posexplode_outer("document").alias("place", "record")).dropna(subset="place")
-    return listed.select("file_id", (F.col("place") + 1).alias("record_no"), "record.*")
+    return _numbered(parsed, "document", "record").select("file_id", "record_no", "record.*")
+
+
+def listed_features(parsed: DataFrame) -> DataFrame:
+    """One row per GeoJSON ``feature``, with its ``file_id`` and its ``feature_no`` from 1."""
+    return _numbered(parsed, "document.features", "feature")
 
 
 def map_features(parsed: DataFrame) -> DataFrame:
-    """One row per GeoJSON feature; only points have a longitude and latitude."""
-    # Before a plain explode Spark would add a filter for empty lists, which parses every file again.
-    features = F.posexplode_outer("document.features").alias("place", "feature")
-    listed = parsed.select("file_id", features).dropna(subset="place")
+    return describe_features(listed_features(parsed))
+
+
+def describe_features(listed: DataFrame) -> DataFrame:
+    """Each feature's names, type of geometry and number of positions; only points have a longitude and latitude."""
     shape, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
     position = F.when(shape == "Point", F.from_json(coordinates, "array<double>"))
     return listed.withColumn("position", position).select(
         "file_id",
-        (F.col("place") + 1).alias("feature_no"),
+        "feature_no",
         "feature.properties.name",
         "feature.properties.state",
         shape.alias("geometry_type"),
@@ -66,3 +89,30 @@ def map_features(parsed: DataFrame) -> DataFrame:
         F.get("position", 0).alias("longitude"),
         F.get("position", 1).alias("latitude"),
     )
+
+
+def feature_positions(listed: DataFrame) -> DataFrame:
+    """One row per position of each feature, numbered from 1 by polygon, ring and vertex; a line counts as a ring.
+
+    A feature without positions gives one row with 0 for all three.
+    """
+    shape, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
+    levels = nested_literal(MISSING_LEVELS, "map<string, int>")[shape]
+    deepened = F.concat(F.repeat(F.lit("["), levels), coordinates, F.repeat(F.lit("]"), levels))
+    polygons = F.when(coordinates.rlike(_POSITION_START), F.from_json(deepened, "array<array<array<array<double>>>>"))
+    names = ["file_id", "feature_no", "feature.properties.*", shape.alias("geometry_type")]
+    rows = listed.select(*names, polygons.alias("part")).withColumn("first", F.isnotnull("part").cast("int"))
+    rows = rows.withColumn("part", F.coalesce("part", F.array(F.array(F.array(F.lit(None))))))
+    places = ["polygon_no", "ring_no", "vertex_no"]
+    for place in places:
+        rows = rows.select(*rows.drop("part").columns, F.posexplode("part").alias(place, "part"))
+    numbers = [(F.col(place) + F.col("first")).alias(place) for place in places]
+    position = [F.get("part", 0).alias("longitude"), F.get("part", 1).alias("latitude")]
+    return rows.select("file_id", "feature_no", *numbers, "name", "state", "geometry_type", *position)
+
+
+def _numbered(parsed: DataFrame, records: str, name: str) -> DataFrame:
+    # Before a plain explode Spark would add a filter for empty lists, which parses every file again.
+    listed = parsed.select("file_id", "records_before", F.posexplode_outer(records).alias("place", name))
+    number = (F.col("records_before") + F.col("place") + 1).cast("int")
+    return listed.dropna(subset="place").select("file_id", number.alias(f"{name}_no"), name)

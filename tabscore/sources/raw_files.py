@@ -1,54 +1,123 @@
-"""Folders of raw text files as tables with one row per file."""
+"""Folders of raw files, listed and read by tasks.
+
+Spark's own readers list a folder on the submitting machine, and pass over empty files and over names that start with
+a dot or an underscore. Here no file is passed over. Tasks reach the files through Arrow, which knows shared local
+paths, HDFS, S3, Google Cloud Storage and Azure.
+"""
 
 import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import batched
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabscore.sources.files import files_below, qualified
+from tabscore.session import task_count
+from tabscore.sources.files import qualified
+from tabscore.storage import materialize
 
-_PASSED_OVER = re.compile(r"^\.|^_[^=]*$|\._COPYING_$")
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "changed": pa.int64(), "is_folder": pa.bool_()})
+_FOLDERS_PER_TASK = 1, 1000
+_TASK_BYTES = 1 << 20, 64 << 20
+# Opening a file takes about as long as reading so many bytes.
+_OPENING_BYTES = 16 << 10
+_BATCH_FILES, _BATCH_BYTES = 10_000, 8 << 20
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in and below a hand-in folder as ``uploads``. A file that is changed becomes a new upload."""
-    return _files(spark, folder).select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
-        _path_part(-1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        _body(),
-    )
+class RawFolder:
+    """A task's access to everything in and below ``root``. Paths are in the full form that Spark uses."""
+
+    def __init__(self, root: str):
+        scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", root, re.DOTALL).groups("")
+        self._system, self._base = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}{quote(path)}")
+        self._root = root
+
+    def entries(self, path: str) -> Iterator[dict]:
+        """What lies directly in a folder, or a file itself."""
+        own = self._system.get_file_info(self._inner(path))
+        for entry in [own] if own.is_file else self._system.get_file_info(FileSelector(own.path)):
+            full, changed = self._root + entry.path.removeprefix(self._base), (entry.mtime_ns or 0) // 1_000_000
+            if entry.type in (FileType.File, FileType.Directory):
+                yield {"path": full, "size": entry.size, "changed": changed, "is_folder": not entry.is_file}
 
+    def open(self, path: str) -> pa.NativeFile:
+        return self._system.open_input_file(self._inner(path))
 
-def read_map_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``KIND/NAME.json`` below a download folder as ``map_files``."""
-    return _files(spark, folder).select(F.xxhash64("path").alias("file_id"), _path_part(-2).alias("kind"), _body())
+    def read(self, path: str) -> bytes:
+        with self.open(path) as file:
+            return file.read()
 
+    def _inner(self, path: str) -> str:
+        return self._base + path.removeprefix(self._root)
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file that the folder lists.
 
-    Spark's reader passes over empty files, and over whatever has a name that starts with a dot or an underscore. Such
-    folders are named to it one by one. Such files are added from the listing, with an empty or a null content.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, ``size`` and time ``changed`` of every file in and below a folder, given by its full path.
+
+    The folders of one depth are shared among the tasks. The listing is stored, so all reads see the same files.
     """
-    root = qualified(spark, folder)
-    folders, passed_over = {root}, []
-    for path, size, changed in files_below(spark, folder):
-        *parents, name = path.split("/")
-        hidden = [at for at, parent in enumerate(parents) if at > root.count("/") and _PASSED_OVER.search(parent)]
-        folders.update("/".join(parents[: at + 1]) for at in hidden)
-        if not size or _PASSED_OVER.search(name):
-            passed_over.append((path, changed, None if size else b""))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    read = reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(folders)])
-    listed = spark.createDataFrame(passed_over, "path string, modificationTime long, content binary")
-    listed = listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
-    return listed.unionByName(read.where(~_path_part(-1).rlike(_PASSED_OVER.pattern)).select(*listed.columns))
-
-
-def _path_part(place: int) -> Column:
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = RawFolder(root)
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in folder.entries(path))
+        return (pa.RecordBatch.from_pylist(list(some), _LISTING) for some in batched(entries, _BATCH_FILES))
+
+    levels, folders, waiting = [], spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), 1
+    while waiting:
+        dealt = folders.repartition(task_count(spark, waiting, *_FOLDERS_PER_TASK), "path")
+        levels.append(materialize(dealt.mapInArrow(children, from_arrow_schema(_LISTING))))
+        folders = levels[-1].where("is_folder")
+        waiting = folders.count()
+    files = reduce(DataFrame.union, levels).where("not is_folder")
+    return files.select("path", "size", F.timestamp_millis("changed").alias("changed"))
+
+
+def dealt_by_size(files: DataFrame) -> DataFrame:
+    """Listed files, or parts of them, shared among as many tasks as their ``size`` calls for."""
+    total = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    return files.repartition(task_count(files.sparkSession, total, *_TASK_BYTES))
+
+
+def file_text(root: str, path: Column) -> Column:
+    """A listed file's content as text, with invalid UTF-8 replaced. A job that does not use it opens no file."""
+
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        folder = RawFolder(root)
+        for paths in batches:
+            for some in runs_of_size(map(folder.read, paths.to_pylist()), len, _BATCH_BYTES):
+                yield pa.array(some, pa.binary())
+
+    return F.make_valid_utf8(contents(path).cast("string"))
+
+
+def runs_of_size(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Consecutive items, each run ending as soon as it reaches the limit."""
+    run, size = [], 0
+    for item in items:
+        run.append(item)
+        if (size := size + size_of(item)) >= limit:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def path_part(place: int) -> Column:
     return F.element_at(F.split("path", "/"), place)
 
 
-def _body() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in and below a hand-in folder as ``uploads``. A file that is changed becomes a new upload."""
+    root = qualified(spark, folder)
+    return dealt_by_size(list_files(spark, root)).select(
+        F.xxhash64("path", "changed").alias("upload_id"),
+        path_part(-1).alias("file_name"),
+        F.col("changed").alias("uploaded_at"),
+        file_text(root, F.col("path")).alias("body"),
+    )

@@ -15,7 +15,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from tabscore.functions.literals import nested_literal, sql_name
 from tabscore.sources.csv_files import MULTI_LINE_SETTING, csv_header, read_csv
 from tabscore.sources.files import exists
-from tabscore.sources.raw_files import read_map_folder, read_upload_folder
+from tabscore.sources.map_folders import read_map_folder
+from tabscore.sources.raw_files import read_upload_folder
 from tabscore.storage import store_table
 
 PATH_SETTING = "spark.tabscore.table.{}"
