@@ -18,6 +18,8 @@ from tabscore.storage import materialize
 BROADCAST_SETTING, BROADCAST_BYTES = "spark.tabscore.broadcastBytes", 128 * 1024 * 1024
 # Every further key holds less than a thousandth of the facts, and is joined without a salt.
 HOT_KEYS = 1000
+# A stream cannot be sampled. In its session, this view has the rows that had arrived when it was opened.
+ARRIVED_ROWS = "tabscore_arrived_rows"
 _HOT_KEY_SAMPLE = 0.001
 _CELL_BYTES = 12
 _TASKS_PER_EXECUTOR = 4
@@ -67,7 +69,7 @@ class Lookup:
         """The facts with the lookup's other columns. Null keys match nothing.
 
         Hot keys are found in a sample of the facts, which affects only the balance of the work. ``history`` may
-        give rows with the same keys that are cheaper to sample. Join a stream batch by batch.
+        give rows with the same keys that are cheaper to sample. For a stream, ``ARRIVED_ROWS`` does.
         """
         facts, partners, keys = self._balanced(facts, keys, facts if history is None else history)
         return facts.join(partners, keys, how).drop("_salt")
@@ -86,6 +88,8 @@ class Lookup:
         """Both sides and the keys of a join that overloads no task."""
         if self.is_small:
             return facts, F.broadcast(self.rows), list(keys)
+        if typical.isStreaming:
+            typical = _stand_in_for(typical, keys)
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Equal keys must hash alike on both sides, so they are first widened to the types that the join compares.
         compared = typical.select(*keys).union(self.rows.select(*keys)).schema
@@ -141,6 +145,13 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(other.withColumnsRenamed(theirs), F.expr(same_keys), "left").drop(*theirs.values())
 
 
+def _stand_in_for(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    spark = stream.sparkSession
+    if spark.catalog.tableExists(ARRIVED_ROWS) and set(keys) <= set(spark.table(ARRIVED_ROWS).columns):
+        return spark.table(ARRIVED_ROWS)
+    return spark.range(0).select(F.lit(None).cast(stream.select(*keys).schema).alias("keys")).select("keys.*")
+
+
 def _commonest(keys: DataFrame) -> list[int]:
     repeated = keys.sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count().where("count > 1")
     return [row.key for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]

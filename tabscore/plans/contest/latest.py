@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.numeric import finite
 from tabscore.session import concurrently
-from tabscore.sources.stored_tables import UpsertTable
 from tabscore.sources.tables import SCHEMAS
+from tabscore.streaming.tables import LatestRows
 
 _COLUMNS = ["student_id", "id", "salary_average", "submitted_at"]
 
@@ -19,10 +19,9 @@ class LatestPredictions:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema, newest_by = SCHEMAS["submissions"], ["submitted_at", "salary_average"]
-        self.table = UpsertTable(spark, f"{folder}/latest_predictions", schema, ["student_id", "id"], newest_by)
-        counted = f"{schema}, copies long"
-        self.quarantine = UpsertTable(spark, f"{folder}/rows_without_id", counted, _COLUMNS, ["copies"])
+        schema = SCHEMAS["submissions"]
+        self.table = LatestRows(spark, f"{folder}/latest_predictions", schema, ["submitted_at", "salary_average"])
+        self.quarantine = LatestRows(spark, f"{folder}/rows_without_id", f"{schema}, copies long", ["copies"])
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch. Non-finite predictions are stored as null; rows without an id go to the quarantine."""

@@ -53,10 +53,18 @@ def with_sheet(graded: DataFrame) -> DataFrame:
     return graded.withColumn("sheet", F.when(F.col("question").isin(*QUESTIONS), F.col("question")).otherwise("other"))
 
 
+def pass_counts(graded: DataFrame, *by: str) -> DataFrame:
+    """How many of each group's graded answers ``passed``, of a ``total``."""
+    return graded.groupBy(*by).agg(F.count_if("correct").alias("passed"), F.count("*").alias("total"))
+
+
+def with_pass_rate(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("pass_pct", 100.0 * F.col("passed") / F.col("total"))
+
+
 def pass_rates(graded: DataFrame, *by: str) -> DataFrame:
     """``passed``, ``total`` and ``pass_pct`` per group of graded answers."""
-    counts = graded.groupBy(*by).agg(F.count_if("correct").alias("passed"), F.count("*").alias("total"))
-    return counts.withColumn("pass_pct", 100.0 * F.col("passed") / F.col("total"))
+    return with_pass_rate(pass_counts(graded, *by))
 
 
 def missing_questions(answers: DataFrame) -> DataFrame:

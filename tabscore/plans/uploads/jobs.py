@@ -9,10 +9,11 @@ from tabscore.plans.contest.rules import DEADLINE
 from tabscore.plans.uploads import curves, handins, predictions
 from tabscore.session import concurrently, spread
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.stored_tables import AppendTable
-from tabscore.sources.tables import read_table
-from tabscore.sources.uploads import ParsedUploads, bad_lines, prediction_files
+from tabscore.sources.tables import read_table, table_path
+from tabscore.sources.uploads import bad_lines, prediction_files
 from tabscore.storage import materialize
+from tabscore.streaming.inbox import catch_up, follow_table
+from tabscore.streaming.upload_intake import UploadArchive
 
 
 def upload_file_audit(
@@ -30,18 +31,20 @@ def upload_file_audit(
 def ingest_prediction_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the students' prediction files into one typed table, tagged by student and model.
 
-    Keeps the table ``predictions``, to which a rerun adds only new uploads, and delivers ``rejected_files`` and
-    ``quarantined_lines``.
+    Keeps the table ``upload_records``, to which a rerun adds only new uploads, and delivers all ``rejected_files`` and
+    ``quarantined_lines`` so far.
     """
-    parsed, outputs = ParsedUploads(_read_uploads(spark, data_dir)), Outputs(spark, output_dir)
-    table = AppendTable(spark, outputs.path("predictions"), predictions.PREDICTIONS_SCHEMA)
+    uploads, outputs = read_table(spark, data_dir, "uploads"), Outputs(spark, output_dir)
+    arriving = follow_table(outputs, uploads, table_path(spark, data_dir, "uploads"), "uploads", "upload_id")
+    archive = UploadArchive(spark, outputs.path("upload_records"))
+    catch_up(archive.writer(arriving))
+    parsed = archive.read()
     concurrently(
         spark,
-        lambda: table.append_new(parsed.good_lines(), "upload_id"),
         lambda: outputs.write_csv("rejected_files", parsed.rejected_files()),
         lambda: outputs.write_csv("quarantined_lines", parsed.bad_lines()),
     )
-    return table.read()
+    return parsed.good_lines()
 
 
 def quarantined_prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:

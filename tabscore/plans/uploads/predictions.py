@@ -13,8 +13,6 @@ from tabscore.operators.ordering import rank_rows
 from tabscore.sources.uploads import MODEL_KINDS, check_uploads, file_lines, good_lines, latest_files, prediction_files
 from tabscore.storage import materialize, store_table
 
-PREDICTIONS_SCHEMA = "upload_id bigint, line_no int, student_id string, model string, id bigint, salary_average double"
-
 
 def audit(uploads: DataFrame, deadline: datetime | None) -> DataFrame:
     """Every upload's status, whether it ``is_late``, and whether it ``is_current`` for its student and kind."""

@@ -1,5 +1,7 @@
 """The files that students hand in: their naming rules, and the predictions and curves inside them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -8,7 +10,6 @@ from tabscore.functions.arrays import bind
 from tabscore.functions.numeric import finite
 from tabscore.functions.text import DECIMAL, split_lines, whole_match
 from tabscore.operators.ordering import first_rows
-from tabscore.storage import store_table
 
 # A file is named STUDENT-KIND.csv: predictions of a linear model or a network, or the curve of question 2.
 MODEL_KINDS = ("LR", "NN")
@@ -18,6 +19,8 @@ FILE_NAME = whole_match(rf"([A-Za-z0-9]+)-({'|'.join([*MODEL_KINDS, CURVE_KIND])
 PREDICTION_HEADER = "ID,salary_average"
 PREDICTION_LINE = whole_match(rf"[0-9]{{1,18}},(?:{DECIMAL})?")
 PREDICTION_FIELDS = StructType([StructField("id", LongType()), StructField("salary_average", DoubleType())])
+UPLOAD_RECORDS = """upload_id bigint, student_id string, model string, file_name string, uploaded_at timestamp,
+    status string, line_no int, line string, id bigint, salary_average double, record string"""
 
 CURVE_HEADER = "x,y"
 CURVE_LINE = whole_match(f"{DECIMAL},{DECIMAL}")
@@ -82,31 +85,41 @@ def bad_lines(files: DataFrame) -> DataFrame:
     return file_lines(trimmed).where("line_no > 1 and not is_good").select("upload_id", "line_no", "line")
 
 
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """All uploads but the curves, split into lines a single time, as ``UPLOAD_RECORDS``. Works on a stream too.
+
+    ``record`` says whether a row is a file, with its status, one of its predictions, or a bad_line.
+    """
+    checked = check_uploads(uploads).where(~F.col("kind").eqNullSafe(CURVE_KIND))
+    # A rejected file is left with one empty line, and each file's first line stands for the file itself.
+    lines = file_lines(checked.withColumn("body", F.when(F.col("status") == "ok", _unterminated()).otherwise("")))
+    record = F.when(F.col("line_no") == 1, "file").when(F.col("is_good"), "prediction").otherwise("bad_line")
+    owners = {"file_name": "file", "uploaded_at": "file", "status": "file", "line": "bad_line"}
+    compact = {name: F.when(record == owner, F.col(name)) for name, owner in owners.items()}
+    return lines.withColumns(compact | {"record": record}).withColumnRenamed("kind", "model").drop("is_good")
+
+
+@dataclass(frozen=True)
 class ParsedUploads:
-    """All uploads but the curves, read and split into lines a single time, and stored for the views below."""
+    """Views of stored ``upload_records``."""
 
-    def __init__(self, uploads: DataFrame):
-        checked = check_uploads(uploads).where(~F.col("kind").eqNullSafe(CURVE_KIND))
-        is_first = F.col("line_no") == 1
-        # A rejected file is left with one empty line, and each file's first line stands for the file itself.
-        lines = file_lines(checked.withColumn("body", F.when(F.col("status") == "ok", _unterminated()).otherwise("")))
-        of_file = {name: F.when(is_first, F.col(name)) for name in ("file_name", "uploaded_at", "status")}
-        compact = lines.withColumns(of_file | {"line": F.when(~is_first & ~F.col("is_good"), F.col("line"))})
-        self._lines = store_table(compact.withColumnRenamed("kind", "model"), "parsed-uploads")
+    records: DataFrame
 
     def files(self) -> DataFrame:
         """The properly named and headed prediction files."""
-        return self._lines.where("status = 'ok'").select("upload_id", "uploaded_at", "student_id", "model")
+        return self._of("file").where("status = 'ok'").select("upload_id", "uploaded_at", "student_id", "model")
 
     def rejected_files(self) -> DataFrame:
-        return self._lines.where("status != 'ok'").select("upload_id", "file_name", F.col("status").alias("reason"))
+        return self._of("file").where("status != 'ok'").selectExpr("upload_id", "file_name", "status as reason")
 
     def good_lines(self) -> DataFrame:
-        good = self._lines.where("is_good")
-        return good.select("upload_id", "line_no", "student_id", "model", "id", "salary_average")
+        return self._of("prediction").select("upload_id", "line_no", "student_id", "model", "id", "salary_average")
 
     def bad_lines(self) -> DataFrame:
-        return self._lines.where("line is not null").select("upload_id", "line_no", "line")
+        return self._of("bad_line").select("upload_id", "line_no", "line")
+
+    def _of(self, record: str) -> DataFrame:
+        return self.records.where(F.col("record") == record)
 
 
 def curve_files(uploads: DataFrame) -> DataFrame:

@@ -1,87 +1,48 @@
 """Counting submissions per hour, when rows may be delivered twice and arbitrarily late."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabscore.functions.numeric import finite
 from tabscore.functions.times import is_after, utc_hour
-from tabscore.operators.columns import stack
-from tabscore.operators.lookups import Lookup
-from tabscore.sources.stored_tables import AppendTable
-from tabscore.storage import materialize
+from tabscore.streaming.tables import LiveAggregate
 
-# Times are stored as numbers because Spark's default Parquet timestamps have no statistics to skip files by.
-_ROWS = "student_id string, id bigint, salary_average double, micros bigint, hour bigint"
-_FIGURES = ["predictions", "missing_predictions", "after_deadline"]
-_COUNTS = "hour bigint, " + ", ".join(f"{name} bigint" for name in _FIGURES)
-_MOST_HOUR_RANGES = 32
+_COUNTS = "hour_start timestamp, predictions bigint, missing_predictions bigint, after_deadline bigint"
 
 
 class HourlyIntake:
     """Distinct submissions per UTC hour.
 
-    With no limit on lateness, every row ever seen must be remembered. That would outgrow a state store, so the rows
-    are kept in Parquet in order of time. A batch reads only the hours that it touches, and groups with its own rows
-    only the stored ones that have one of its timestamps.
+    With no limit on lateness, every distinct row stays in the state store. A batch looks up only its own rows there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deadline: datetime | None):
-        self.deadline = deadline
-        self.counts = AppendTable(spark, f"{folder}/hourly_intake", _COUNTS, _summed)
-        self.seen = AppendTable(spark, f"{folder}/seen_submissions", _ROWS, _in_time_order)
+        self.deadline = deadline or datetime.max
+        self.counts = LiveAggregate(spark, f"{folder}/hourly_intake", _COUNTS)
 
     def writer(self, submissions: DataFrame) -> DataStreamWriter:
-        writer = submissions.writeStream.option("checkpointLocation", f"{self.counts.folder}_progress")
-        return writer.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("submitted_at")
-        rows = batch.where(time.isNotNull()).select(
-            "student_id",
-            "id",
-            finite(F.col("salary_average")).alias("salary_average"),
-            F.unix_micros(time).alias("micros"),
-            F.unix_micros(utc_hour(time)).alias("hour"),
+        # The state store compares bytes. Adding 0 turns a negative zero into the plain one.
+        prediction = (finite(F.col("salary_average")) + 0.0).alias("salary_average")
+        rows = submissions.where(time.isNotNull()).select("student_id", "id", prediction, time)
+        distinct = rows.mapInArrow(_without_close_copies, rows.schema).dropDuplicates()
+        counts = distinct.groupBy(utc_hour(time).alias("hour_start")).agg(
+            F.count("*").alias("predictions"),
+            F.count_if(F.isnull("salary_average")).alias("missing_predictions"),
+            F.count_if(is_after(time, self.deadline)).alias("after_deadline"),
         )
-        # One grouping drops both the repeats within the batch and the rows that earlier batches held.
-        both = stack({False: rows, True: self.possible_repeats(rows)}, "was_seen")
-        distinct = both.groupBy(*rows.columns).agg(F.bool_or("was_seen").alias("was_seen"))
-        new = materialize(distinct.where("not was_seen").drop("was_seen"))
-        # The counts go in first: once its rows are remembered, a repeated batch would find none of them new.
-        self.counts.append_once(self._counted(new), batch_id)
-        self.seen.append_once(new.sortWithinPartitions("micros"), batch_id)
+        return self.counts.writer(counts)
 
     def read(self) -> DataFrame:
-        return _summed(self.counts.read()).select(F.timestamp_micros("hour").alias("hour_start"), *_FIGURES)
-
-    def possible_repeats(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the timestamp of one of ``rows``."""
-        if not self.seen.live_parts():
-            return rows.limit(0)
-        times = Lookup.store(rows.select("hour", "micros").distinct())
-        hours = sorted(row.hour for row in times.rows.select("hour").distinct().collect())
-        touched = " or ".join(f"hour between {first} and {last}" for first, last in _covering_ranges(hours))
-        return times.select("micros").join(self.seen.read().where(touched or "false"), ["micros"], "inner")
-
-    def _counted(self, rows: DataFrame) -> DataFrame:
-        is_late = is_after(F.timestamp_micros("micros"), self.deadline)
-        counts = rows.groupBy("hour").agg(F.count("*"), F.count_if(F.isnull("salary_average")), F.count_if(is_late))
-        return counts.toDF("hour", *_FIGURES)
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour").agg(*[F.sum(name).alias(name) for name in _FIGURES])
-
-
-def _in_time_order(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("micros", "student_id", "id").sortWithinPartitions("micros")
+        return self.counts.read()
 
 
-def _covering_ranges(hours: list[int]) -> list[tuple[int, int]]:
-    """A few ranges that hold the sorted hours and leave out the widest gaps, as a filter that Parquet can apply."""
-    gaps = sorted(zip(hours, hours[1:]), key=lambda gap: gap[0] - gap[1])[: _MOST_HOUR_RANGES - 1]
-    edges = sorted([*hours[:1], *(edge for gap in gaps for edge in gap), *hours[-1:]])
-    return list(zip(edges[::2], edges[1::2]))
+def _without_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream ``dropDuplicates`` drops nothing before its shuffle, so a hot row's copies would fill one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -3,20 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabscore.operators.lookups import ARRIVED_ROWS
 from tabscore.session import task_count
-from tabscore.sources.files import total_bytes
+from tabscore.sources.files import exists, is_folder, make_folder, total_bytes
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.tables import SCHEMAS, read_table, table_path
+from tabscore.sources.tables import SCHEMAS, literal_table, read_table, table_path
+
+_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    # The state lies on the executors' disks, so it may be far larger than their memory.
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # A batch saves only its changes in the checkpoint, from which a lost executor's state is restored.
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would take a read for every write.
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _INBOX_FILE_BYTES = 64 * 1024, 128 * 1024 * 1024
+# Left to itself, Spark ignores a file that turns up with a date more than a week before the newest one's.
+_ANY_AGE = "36500d"
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files in ``folder``, present and future, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+def follow_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files in ``folder``, present and future, as a stream. A file must not change once it is there.
+
+    The stream gets a session of its own, with the caller's settings and those ``STATE_SETTINGS`` that they leave open.
+    """
+    session = spark.newSession()
+    for name, value in (STATE_SETTINGS | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    make_folder(spark, folder)
+    read_folder(session, folder, schema).createTempView(ARRIVED_ROWS)
+    reader = session.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that have arrived so far; none if the folder does not exist yet."""
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else literal_table(spark, [], schema)
+
+
+def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """``follow_folder`` with the declared schema of an input table."""
+    return follow_folder(spark, folder, SCHEMAS[table], files_per_batch)
+
+
 def replay_table(outputs: Outputs, data_dir: str, table: str, batches: int) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for backfills and trial runs.
 
@@ -27,8 +59,8 @@ def replay_table(outputs: Outputs, data_dir: str, table: str, batches: int) -> D
         raise ValueError("there must be at least one batch")
     spark, inbox, folder = outputs.spark, f"inbox_{table}", table_path(outputs.spark, data_dir, table)
     rows = read_table(spark, data_dir, table)
-    can_stay = folder.endswith(".parquet") and len(rows.inputFiles()) >= max(batches**2, 2)
-    if not (can_stay and spark.read.parquet(folder).dtypes == rows.dtypes) and not outputs.has(inbox):
+    can_stay = _can_be_followed(rows, folder) and len(rows.inputFiles()) >= max(batches**2, 2)
+    if not can_stay and not outputs.has(inbox):
         files = batches * task_count(spark, total_bytes(spark, folder) // batches, *_INBOX_FILE_BYTES)
         outputs.publish(inbox, rows.write.option("maxRecordsPerFile", -(-rows.count() // files)).parquet)
     if outputs.has(inbox):
@@ -37,10 +69,32 @@ def replay_table(outputs: Outputs, data_dir: str, table: str, batches: int) -> D
     return read_inbox(spark, folder, table, -(-files // batches))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, batch by batch, and stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def follow_table(outputs: Outputs, rows: DataFrame, path: str, table: str, key: str) -> DataFrame:
+    """A growing table, read from ``path``, as a stream that on a later run brings what has been added meanwhile.
+
+    A Parquet folder of the declared types is followed where it lies. Of any other table, such as a single file that
+    keeps being replaced, the rows with a new ``key`` are put into an inbox in the output folder. A row can come twice,
+    if files are rewritten or a run is interrupted.
+    """
+    spark, inbox = outputs.spark, outputs.path(f"new_{table}")
+    if exists(spark, inbox):
+        rows = rows.join(read_folder(spark, inbox, SCHEMAS[table]), key, "left_anti")
+    elif _can_be_followed(rows, path):
+        return read_inbox(spark, path, table)
+    rows.write.parquet(inbox, mode="append")
+    return read_inbox(spark, inbox, table)
+
+
+def catch_up(*writers: DataStreamWriter) -> None:
+    """Let each writer in turn process everything that has arrived so far, batch by batch, and stop."""
+    for writer in writers:
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _can_be_followed(rows: DataFrame, path: str) -> bool:
+    spark = rows.sparkSession
+    return path.endswith(".parquet") and is_folder(spark, path) and spark.read.parquet(path).dtypes == rows.dtypes

@@ -51,7 +51,7 @@ def stream_upload_intake(
     """Validate prediction files as they arrive, a student's newer file replacing their older one."""
     outputs = Outputs(spark, output_dir)
     intake = UploadIntake(spark, outputs.folder)
-    catch_up(intake.writer(replay_table(outputs, data_dir, "uploads", batches)))
+    catch_up(*intake.writers(replay_table(outputs, data_dir, "uploads", batches)))
     return intake.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabscore.plans.salary.forecast import SAVED_MODEL, SalaryModel
 from tabscore.plans.salary.saved_models import load_salary_model
 from tabscore.sources.outputs import Outputs
-from tabscore.sources.stored_tables import AppendTable
+from tabscore.streaming.tables import GrowingTable
 
 
 class LivePredictions:
@@ -16,22 +16,13 @@ class LivePredictions:
 
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
-        self.predictions = AppendTable(outputs.spark, outputs.path("predictions"), "id bigint, salary_average double")
+        self.predictions = GrowingTable(outputs.spark, outputs.path("predictions"), "id bigint, salary_average double")
 
     def writer(self, rows: DataFrame, fit: Callable[[], SalaryModel]) -> DataStreamWriter:
-        """``fit`` is called only if the folder holds no model yet.
-
-        Each batch is predicted as a plain table, which can be sampled, so that its hot places are salted in joins.
-        """
+        """``fit`` is called only if the folder holds no model yet."""
         if not self.outputs.has(SAVED_MODEL):
             self.outputs.write_model(SAVED_MODEL, fit())
-        model = load_salary_model(self.outputs.spark, self.outputs.folder)
-
-        def predict(batch: DataFrame, batch_id: int) -> None:
-            self.predictions.append_once(model.predict(batch).select("id", "salary_average"), batch_id)
-
-        writer = rows.writeStream.option("checkpointLocation", f"{self.predictions.folder}_progress")
-        return writer.foreachBatch(predict)
+        return self.predictions.writer(load_salary_model(self.outputs.spark, self.outputs.folder).predict(rows))
 
     def read(self) -> DataFrame:
         return self.predictions.read()

@@ -1,8 +1,4 @@
-"""Running aggregates of a stream, of which each batch stores only what it changed.
-
-No watermark is set, because every row counts however late it is. A batch that is repeated after a failure changes
-nothing.
-"""
+"""Scores and pass rates that a stream keeps current. A hot entrant or case is summed up before the shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,61 +7,51 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabscore.functions.numeric import comparable, finite
 from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import rank_rows
-from tabscore.plans.exams.grading import grade, pass_rates
-from tabscore.sources.stored_tables import AppendTable, UpsertTable
+from tabscore.plans.exams.grading import grade, pass_counts, with_pass_rate
 from tabscore.storage import materialize
+from tabscore.streaming.tables import LiveAggregate
 
 
 class LiveLeaderboard:
-    """Every entrant's score over all submissions so far.
-
-    Each batch is joined to the truth as a plain table, which can be sampled for hot ids, and adds its sums per entrant.
-    """
+    """Every entrant's score over all submissions so far, from four running sums per entrant."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "student_id string, num_predictions bigint, unusable bigint, errors bigint, squares double"
-        self.sums = AppendTable(spark, f"{folder}/scores", schema, _per_entrant)
+        self.scores = LiveAggregate(spark, f"{folder}/scores", schema, _scored)
 
     def writer(self, submissions: DataFrame, truth: DataFrame) -> DataStreamWriter:
         actuals = Lookup.measure(truth.select("id", F.col("salary_average").alias("actual")))
         actual, predicted = F.col("actual"), F.col("salary_average")
         relative = F.try_divide(actual - predicted, actual)
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            entrants = actuals.join(batch, ["id"], "inner").groupBy("student_id")
-            sums = entrants.agg(
-                F.count("*").alias("num_predictions"),
-                F.count_if(finite(predicted).isNull()).alias("unusable"),
-                F.count(relative).alias("errors"),
-                F.sum(relative * relative).alias("squares"),
-            )
-            self.sums.append_once(sums, batch_id)
-
-        return submissions.writeStream.option("checkpointLocation", f"{self.sums.folder}_progress").foreachBatch(add)
+        entrants = actuals.join(submissions, ["id"], "inner").groupBy("student_id")
+        sums = entrants.agg(
+            F.count("*").alias("num_predictions"),
+            F.count_if(finite(predicted).isNull()).alias("unusable"),
+            F.count(relative).alias("errors"),
+            F.sum(relative * relative).alias("squares"),
+        )
+        return self.scores.writer(sums)
 
     def read(self) -> DataFrame:
         """The scores with their ranks. One new score can move every rank, so ranks are not stored."""
-        score = F.when(F.col("unusable") == 0, 100 * F.sqrt(F.coalesce(F.try_divide("squares", "errors"), F.lit(0.0))))
-        totals = _per_entrant(self.sums.read())
-        scores = materialize(totals.select("student_id", "num_predictions", score.alias("rmspe")))
+        scores = materialize(self.scores.read())
         return rank_rows(scores, comparable(F.col("rmspe"))).select(*scores.columns, F.col("rank").cast("int"))
 
 
 class LivePassRates:
-    """The pass rate of every question and test case over all answers so far, kept in Spark's state store."""
+    """The pass rate of every question and test case over all answers so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "question string, test_id bigint, passed bigint, total bigint, pass_pct double"
-        self.rates = UpsertTable(spark, f"{folder}/pass_rates", schema, ["question", "test_id"], ["total"])
+        schema = "question string, test_id bigint, passed bigint, total bigint"
+        self.rates = LiveAggregate(spark, f"{folder}/pass_rates", schema, with_pass_rate)
 
     def writer(self, answers: DataFrame) -> DataStreamWriter:
-        rates = pass_rates(grade(answers), *self.rates.keys).writeStream.outputMode("update")
-        writer = rates.option("checkpointLocation", f"{self.rates.folder}_progress")
-        return writer.foreachBatch(lambda changed, _: self.rates.upsert(changed))
+        return self.rates.writer(pass_counts(grade(answers), "question", "test_id"))
 
     def read(self) -> DataFrame:
         return self.rates.read()
 
 
-def _per_entrant(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("student_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+def _scored(sums: DataFrame) -> DataFrame:
+    score = F.when(F.col("unusable") == 0, 100 * F.sqrt(F.coalesce(F.try_divide("squares", "errors"), F.lit(0.0))))
+    return sums.select("student_id", "num_predictions", score.alias("rmspe"))

@@ -1,54 +1,43 @@
 """Validating prediction files as they arrive, and keeping each student's current predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabscore.session import concurrently
-from tabscore.sources.stored_tables import AppendTable, UpsertTable
-from tabscore.sources.uploads import ParsedUploads
+from tabscore.sources.uploads import UPLOAD_RECORDS, ParsedUploads, upload_records
+from tabscore.streaming.tables import GrowingTable, LatestRows
 
 _FILES = "student_id string, model string, upload_id bigint, uploaded_at timestamp"
-_LINES = "student_id string, model string, line_no int, upload_id bigint, id bigint, salary_average double"
-_QUARANTINE = "upload_id bigint, file_name string, reason string, line_no int, line string"
 
 
-class UploadIntake:
-    """The good lines of each student's newest valid file per model, in whatever order the files arrive.
-
-    A small table says which upload is current, so replacing a file, even by one without any good line, changes a
-    single row. The lines of replaced files are left behind when the batches that hold them are merged.
-    """
+class UploadArchive:
+    """Every prediction file ever handed in, parsed once: its verdict, its predictions and its quarantined lines."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        owner, newest_by = ["student_id", "model"], ["uploaded_at", "upload_id"]
-        self.current = UpsertTable(spark, f"{folder}/current_uploads", _FILES, owner, newest_by)
-        self.lines = AppendTable(spark, f"{folder}/prediction_lines", _LINES, self._still_current)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _QUARANTINE)
+        self.records = GrowingTable(spark, folder, UPLOAD_RECORDS, ["record"])
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        writer = uploads.writeStream.option("checkpointLocation", f"{self.current.folder}_progress")
-        return writer.foreachBatch(self.apply)
+        """An upload that is delivered again, in whatever file or batch, is recognised by its ``upload_id``."""
+        return self.records.writer(upload_records(uploads.dropDuplicates(["upload_id"])))
 
-    def apply(self, uploads: DataFrame, batch_id: int) -> None:
-        parsed = ParsedUploads(uploads)
-        refused = parsed.rejected_files().unionByName(
-            parsed.bad_lines().withColumn("reason", F.lit("bad_line")), allowMissingColumns=True
-        )
+    def read(self) -> ParsedUploads:
+        return ParsedUploads(self.records.read())
 
-        def accept() -> None:
-            # The lines go in first, so that a reader never finds a current upload whose lines are still missing.
-            self.lines.append_once(parsed.good_lines(), batch_id)
-            self.current.upsert(parsed.files())
 
-        concurrently(uploads.sparkSession, accept, lambda: self.quarantine.append_once(refused, batch_id))
+class UploadIntake:
+    """The good lines of each student's newest valid file per model, in whatever order the files arrive.
 
-    def read(self) -> DataFrame:
-        return _lines_of(self.current.read(), self.lines.read())
+    The state says which upload is current, so replacing a file, even by one without any good line, changes one row.
+    """
 
-    def _still_current(self, lines: DataFrame) -> DataFrame:
-        return _lines_of(self.current.read(), lines)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.archive = UploadArchive(spark, f"{folder}/received_uploads")
+        self.current = LatestRows(spark, f"{folder}/current_uploads", _FILES, ["uploaded_at", "upload_id"])
 
+    def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
+        """Start both. The second follows what the first commits, so no upload is current before its lines are in."""
+        return [self.archive.writer(uploads), self.current.writer(ParsedUploads(self.archive.records.follow()).files())]
 
-def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
-    return lines.join(files, "upload_id", "left_semi").select(*lines.columns)
+    def read(self) -> DataFrame:
+        current = self.current.read()
+        lines = self.archive.read().good_lines().join(current.select("upload_id"), "upload_id", "left_semi")
+        return lines.select("student_id", "model", "line_no", "upload_id", "id", "salary_average")

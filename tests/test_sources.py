@@ -14,7 +14,6 @@ from tabscore.plans.salary.tables import SalaryTables
 from tabscore.plans.uploads.jobs import upload_file_audit
 from tabscore.sources.csv_files import MULTI_LINE_SETTING, read_csv
 from tabscore.sources.files import Versions
-from tabscore.sources.stored_tables import AppendTable, UpsertTable
 from tabscore.sources.tables import read_table
 from tests.comparison import assert_rows, delivered
 
@@ -141,33 +140,6 @@ def test_an_interrupted_write_leaves_the_last_version_current(spark, output_dir)
     assert [first, versions.publish(spark.range(1).write.parquet)] == versions.complete()
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1, 2)])
-def test_upserts_do_not_depend_on_order_repeats_or_compaction(spark, table, output_dir, order):
-    schema = "key string, time int, value int"
-    batches = [[("a", 1, 1), ("b", None, 9), (None, 1, 1)], [("a", 3, None), ("b", 1, 2)], [("a", 2, 7), ("b", 1, 3)]]
-    stored = UpsertTable(spark, output_dir, schema, ["key"], ["time", "value"], compact_every=2)
-    assert stored.read().collect() == []
-    for number in order:
-        stored.upsert(table(schema, batches[number]))
-    assert_rows(stored.read(), [("a", 3, None), ("b", 1, 3), (None, 1, 1)])
-
-
-def test_appending_skips_keys_of_earlier_batches(spark, table, output_dir):
-    stored = AppendTable(spark, output_dir, "key int, value int")
-    stored.append_new(table(stored.schema, [(1, 1), (1, 1)]), "key")
-    stored.append_new(table(stored.schema, [(1, 5), (2, 3)]), "key")
-    assert_rows(stored.read(), [(1, 1), (1, 1), (2, 3)])
-
-
-def test_appended_batches_are_merged_into_few_folders(spark, output_dir):
-    stored, opened = AppendTable(spark, output_dir, "id long"), []
-    for batch in [*range(16), 15, *range(16, 22)]:
-        stored.append_once(spark.range(batch, batch + 1, numPartitions=1), batch)
-        opened.append(len(stored.live_parts()))
-    assert_rows(stored.read(), zip(range(22)))
-    assert max(opened) == 6 and opened[15:] == [1, 1, 2, 3, 4, 2, 3, 4]
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,7 +1,10 @@
 """Streams end with the batch result, however rows are divided and wherever they are interrupted."""
 
 import math
+import os
+import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +13,16 @@ from pyspark.sql import functions as F
 from tabscore.plans.contest.rules import DEADLINE
 from tabscore.plans.salary.linear_models import SixFeatureModel
 from tabscore.plans.salary.tables import SalaryTables
-from tabscore.sources.files import Versions
+from tabscore.plans.uploads.jobs import ingest_prediction_uploads
 from tabscore.sources.outputs import Outputs
 from tabscore.streaming import jobs, sql
 from tabscore.streaming.hourly_intake import HourlyIntake
 from tabscore.streaming.inbox import catch_up, read_inbox
 from tabscore.streaming.predictions import LivePredictions
-from tabscore.streaming.standings import LiveLeaderboard
+from tabscore.streaming.standings import LiveLeaderboard, LivePassRates
+from tabscore.streaming.tables import LatestRows, LiveAggregate
 from tabscore.streaming.upload_intake import UploadIntake
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.query_plans import plan_of
 
 HOUR = timedelta(hours=1)
 STATEMENTS = {
@@ -41,30 +44,43 @@ def deliver(spark, table, tmp_path):
     return drop
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_failures_around_publishing_lose_and_repeat_nothing(spark, small_data, output_dir, monkeypatch, job):
-    publish, fates = Versions.publish, iter(["succeed", "fail before", "fail after"])
-
-    def unreliable(versions, write, suffix=""):
-        is_result = versions.root.endswith(("scores", "hourly_intake", "current_uploads", "pass_rates"))
-        fate = next(fates, "succeed") if is_result else "succeed"
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would, just after the sink has taken a batch."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
 
-        def write_and_maybe_fail(folder):
-            write(folder)
-            if fate == "fail before":
-                raise InterruptedError(fate)
 
-        folder = publish(versions, write_and_maybe_fail, suffix)
-        if fate == "fail after":
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_failures_around_storing_lose_and_repeat_nothing(spark, small_data, output_dir, monkeypatch, job):
+    record, fates = LiveAggregate.record_changes, iter(["fail before", "fail after", "succeed", "fail after"])
+
+    def unreliable(aggregate, changed, batch_id):
+        fate = next(fates, "succeed")
+        if fate == "fail before":
+            changed.collect()
+        else:
+            record(aggregate, changed, batch_id)
+        if fate != "succeed":
             raise InterruptedError(fate)
-        return folder
 
-    monkeypatch.setattr(Versions, "publish", unreliable)
-    for _ in range(2):
+    monkeypatch.setattr(LiveAggregate, "record_changes", unreliable)
+    # The intake's state takes all that the archive holds in one batch.
+    for _ in range(2 if job is jobs.stream_upload_intake else 3):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job(spark, small_data, output_dir)
+    if job is jobs.stream_upload_intake:
+        forget_last_commit(Path(output_dir, "received_uploads_progress"))
     assert_matches_sql(job(spark, small_data, output_dir), small_data, STATEMENTS[job])
 
+    operators = []
+    for checkpoint in sorted(Path(output_dir).glob("*_progress")):
+        assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+        operators += [row.operatorName for row in spark.read.format("state-metadata").load(str(checkpoint)).collect()]
+    drops_repeats = job in (jobs.stream_hourly_submissions, jobs.stream_upload_intake)
+    assert operators == ["stateStoreSave", "dedupe"][: 1 + drops_repeats]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_empty_tables(spark, data_folder, job):
@@ -75,10 +91,14 @@ def test_the_leaderboard_is_current_after_every_delivery(spark, table, deliver,
     board, truth = LiveLeaderboard(spark, output_dir), table("salary_truth", [(1, 100), (2, 0)])
     first = [("a", 1, 110, DEADLINE), ("b", 1, 80, None), ("c", 9, 1, None)]
     second = [("a", 2, math.nan, DEADLINE - 999 * HOUR), ("b", 1, 80, None)]
+    assert board.read().collect() == []
     catch_up(board.writer(deliver("submissions", first), truth))
     assert_rows(board.read(), [("a", 1, 10, 1), ("b", 1, 20, 2)])
     catch_up(board.writer(deliver("submissions", second), truth))
     assert_rows(board.read(), [("a", 2, None, 2), ("b", 2, 20, 1)])
+    catch_up(board.writer(deliver("submissions", [("d", 2, 5, None)]), truth))
+    changes = [("a", 1, 10, 0), ("b", 1, 20, 0), ("a", 2, None, 1), ("b", 2, 20, 1), ("d", 1, 0, 2)]
+    assert_rows(spark.read.parquet(board.scores.folder), changes)
 
 
 def test_repeats_count_once_and_late_rows_count_in_their_own_hour(spark, deliver, output_dir):
@@ -92,25 +112,35 @@ def test_repeats_count_once_and_late_rows_count_in_their_own_hour(spark, deliver
     assert_rows(zip(*counts), [(DEADLINE, 3, 1, 2), (DEADLINE - 999 * HOUR, 1, 0, 0)])
 
 
-def test_a_batch_meets_only_rows_of_its_own_times_in_few_folders(spark, table, output_dir):
-    intake, rows = HourlyIntake(spark, output_dir, DEADLINE), [("a", 1, 5, DEADLINE - 50 * n * HOUR) for n in range(20)]
-    for number, row in enumerate(rows):
-        intake.apply(table("submissions", [row, rows[number // 2]]).coalesce(1), number)
-        assert max(len(intake.seen.live_parts()), len(intake.counts.live_parts())) <= 6
-    assert [row.predictions for row in intake.read().collect()] == [1] * 20
+def test_copies_of_a_hot_row_are_dropped_before_they_reach_the_state(spark, deliver, output_dir):
+    intake = HourlyIntake(spark, output_dir, None)
+    query = intake.writer(deliver("submissions", [("a", 1, 5, DEADLINE)] * 30_000)).trigger(availableNow=True).start()
+    query.awaitTermination()
+    (repeats,) = [own for own in query.lastProgress.stateOperators if own.operatorName == "dedupe"]
+    assert repeats.customMetrics["numDroppedDuplicateRows"] < 5
+    assert_rows(intake.read().drop("hour_start"), [(1, 0, 0)])
+
 
-    stored = intake.seen.read()
-    repeats = intake.possible_repeats(stored.orderBy("micros").limit(1).union(stored.orderBy("micros").offset(19)))
-    assert repeats.count() == 2
-    assert plan_of(repeats, "formatted").count("And(GreaterThanOrEqual(hour") == 2
+def test_a_file_with_an_old_date_still_counts(spark, deliver, tmp_path, output_dir):
+    rates = LivePassRates(spark, output_dir)
+    catch_up(rates.writer(deliver("check_outputs", [("a", "q3", 1, None, "1", "1", None)])))
+    earlier = set((tmp_path / "check_outputs").iterdir())
+    answers = deliver("check_outputs", [("b", "q3", 1, None, "1", "2", None)])
+    for file in set((tmp_path / "check_outputs").iterdir()) - earlier:
+        os.utime(file, (1e6, 1e6))
+    catch_up(rates.writer(answers))
+    assert_rows(rates.read(), [("q3", 1, 1, 2, 50)])
 
 
-def test_replaced_lines_are_left_behind_when_batches_are_merged(spark, table, output_dir):
-    intake = UploadIntake(spark, output_dir)
-    for number in range(4):
-        intake.apply(table("uploads", [(number, "a-LR.csv", DEADLINE, "ID,salary_average\n1,5")]), number)
-    assert_rows(intake.lines.read().select("upload_id"), [(2,), (3,)])
-    assert_rows(intake.read(), [("a", "LR", 2, 3, 1, 5)])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1, 2)])
+def test_upserts_do_not_depend_on_order_or_repeats(spark, table, output_dir, order):
+    schema = "key string, time int, value int"
+    batches = [[("a", 1, 1), ("b", None, 9), (None, 1, 1)], [("a", 3, None), ("b", 1, 2)], [("a", 2, 7), ("b", 1, 3)]]
+    stored = LatestRows(spark, output_dir, schema, ["time", "value"])
+    assert stored.read().collect() == []
+    for number in order:
+        stored.upsert(table(schema, batches[number]))
+    assert_rows(stored.read(), [("a", 3, None), ("b", 1, 3), (None, 1, 1)])
 
 
 def test_a_newer_file_replaces_an_older_one_whenever_it_arrives(spark, deliver, output_dir):
@@ -119,10 +149,26 @@ def test_a_newer_file_replaces_an_older_one_whenever_it_arrives(spark, deliver,
     first = [(1, "a-LR.csv", DEADLINE, header + "1,10\n1,\n"), (2, "b-LR.csv", DEADLINE, header + "1,20\n")]
     second = [(3, "a-LR.csv", DEADLINE - HOUR, header + "1,30\n"), (4, "a-LR.csv", DEADLINE + HOUR, "1,40\n")]
     third = [(5, "b-LR.csv", DEADLINE, header + "junk\n")]
-    for rows in (first, second, third):
-        catch_up(intake.writer(deliver("uploads", rows)))
+    for rows in (first, second + first, third):
+        catch_up(*intake.writers(deliver("uploads", rows)))
     assert_rows(intake.read(), [("a", "LR", 2, 1, 1, 10), ("a", "LR", 3, 1, 1, None)])
-    assert_rows(intake.quarantine.read(), [(4, "a-LR.csv", "bad_header", None, None), (5, None, "bad_line", 2, "junk")])
+    assert_rows(intake.archive.read().rejected_files(), [(4, "a-LR.csv", "bad_header")])
+    assert_rows(intake.archive.read().bad_lines(), [(5, 2, "junk")])
+
+
+def test_ingesting_a_folder_again_adds_only_new_uploads_and_rewrites_nothing(spark, table, tmp_path, output_dir):
+    def ingest(*numbers: int):
+        rows = [(number, "a-LR.csv", DEADLINE, "ID,salary_average\n1,5") for number in numbers]
+        table("uploads", rows).write.parquet(str(tmp_path / "uploads.parquet"), mode="append")
+        return ingest_prediction_uploads(spark, str(tmp_path), output_dir)
+
+    first = set(ingest(1, 2).inputFiles())
+    forget_last_commit(Path(output_dir, "upload_records_progress"))
+    written = next(Path(output_dir, "upload_records", "record=prediction").glob("*.parquet"))
+    shutil.copy(written, written.with_name("part-of-a-failed-task.parquet"))
+    again = ingest(2, 3)
+    assert_rows(again.select("upload_id"), [(1,), (2,), (3,)])
+    assert first < set(again.inputFiles()) and not Path(output_dir, "new_uploads").exists()
 
 
 def test_streamed_predictions_equal_batch_ones_and_a_restart_does_not_refit(spark, small_data, output_dir):
