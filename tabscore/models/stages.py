@@ -1,30 +1,67 @@
-"""Using this library's transforms and error measure with MLlib's ``Pipeline`` and ``CrossValidator``."""
+"""Using this library's transforms and error measures with MLlib's ``Pipeline`` and ``CrossValidator``."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.metrics import rmspe
+from tabscore.models.pooling import pooled_mse
+from tabscore.sources.model_files import library_class, load_model, save_model
 
 
-class FittedStage(Model):
-    """Applies ``fitted``, which is saved with ``Outputs.write_model`` and not by MLlib."""
+class FittedStage(Model, MLReadable, MLWritable):
+    """Applies a ``fitted`` transform. MLlib can save and load it, alone or in a ``PipelineModel``, with its lookups."""
 
     def __init__(self, fitted: Any):
         super().__init__()
         self.fitted = fitted
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.fitted.transform(dataset)
 
 
+class _StageWriter(MLWriter):
+    def __init__(self, stage: FittedStage):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        kind = type(self.stage.fitted)
+        save_model(self.sparkSession, self.stage.fitted, f"{path}/data")
+        described = {"fitted": f"{kind.__module__}.{kind.__name__}"}
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, described)
+
+
+class _StageReader(MLReader):
+    def load(self, path: str) -> FittedStage:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        fitted = load_model(self.sparkSession, library_class(metadata["fitted"]), f"{path}/data")
+        return FittedStage(fitted)._resetUid(metadata["uid"])
+
+
 class Stage(Estimator):
     """A transform as an MLlib stage, such as ``Stage(MedianImputer.fit, ["price"])``.
 
@@ -39,8 +76,21 @@ class Stage(Estimator):
         return FittedStage(self._learn(dataset))
 
 
-class RmspeEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """The root mean squared percentage error. A model that leaves a row unpredicted scores infinitely badly."""
+class SharingPipeline(Pipeline):
+    """A pipeline whose candidates share the fit of the earlier stages, if they differ only in the last one."""
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, PipelineModel]]:
+        *earlier, last = self.getStages()
+        if not isinstance(last, Estimator) or any(param.parent != last.uid for own in paramMaps for param in own):
+            return super().fitMultiple(dataset, paramMaps)
+        shared = Pipeline(stages=earlier).fit(dataset)
+        fits = last.fitMultiple(shared.transform(dataset), paramMaps)
+        # Several threads draw from the result, which a generator would not allow.
+        return map(lambda fit: (fit[0], PipelineModel([*shared.stages, fit[1]])), fits)
+
+
+class _ErrorEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    measure: Callable[[str, Column], Column]
 
     def __init__(self, label: str = "label", prediction: str = "prediction"):
         super().__init__()
@@ -50,5 +100,17 @@ class RmspeEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsRead
         return False
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        error = dataset.agg(rmspe(F.col(self.getLabelCol()), F.col(self.getPredictionCol()))).first()[0]
-        return math.inf if error is None else error
+        error = dataset.agg(self.measure(self.getLabelCol(), F.col(self.getPredictionCol()))).first()[0]
+        return math.inf if error is None or math.isnan(error) else error
+
+
+class RmspeEvaluator(_ErrorEvaluator):
+    """The root mean squared percentage error. A model that leaves a row unpredicted scores infinitely badly."""
+
+    measure = staticmethod(lambda label, predicted: rmspe(F.col(label), predicted))
+
+
+class PooledMseEvaluator(_ErrorEvaluator):
+    """The mean squared error of the rows behind those of ``pool_rows``."""
+
+    measure = staticmethod(pooled_mse)

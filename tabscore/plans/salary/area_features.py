@@ -66,6 +66,30 @@ RIDGE_DESIGN = DesignSettings(price_count=10, gaps_from="states", null_category=
 NETWORK_DESIGN = DesignSettings(price_count=15, gaps_from="rows", null_category="missing")
 
 
+@dataclass(frozen=True)
+class StateComponents:
+    """Adds the standardised principal components ``z_N`` of the state's prices, and names null categories if asked."""
+
+    costs: StateCosts
+    components: PrincipalComponents
+    null_category: str | None
+
+    @classmethod
+    def fit(cls, train: DataFrame, costs: DataFrame, settings: DesignSettings) -> Self:
+        state_costs = StateCosts.fit(costs, settings.price_count, settings.gaps_from)
+        return cls(state_costs, _components(state_costs, _profiles(train)), settings.null_category)
+
+    @property
+    def columns(self) -> list[str]:
+        return numbered("z_", *range(1, len(self.components.directions) + 1))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The components are computed once per state, before the join."""
+        states = self.costs.states.view(partial(self.components.transform, prefix="z_", standardise=True))
+        projected = states.join_or_default(rows, STATE, self.components.of_blank_row("z_", standardise=True))
+        return _name_nulls(projected, self.null_category)
+
+
 @dataclass(frozen=True)
 class StateDesign:
     """Standardised principal components ``z_N`` of the state's prices, then country, state and role indicators."""
@@ -82,10 +106,10 @@ class StateDesign:
         state_costs, profiles = concurrently(
             spark, partial(StateCosts.fit, costs, settings.price_count, settings.gaps_from), partial(_profiles, train)
         )
-        priced, named = state_costs.transform(profiles), _name_nulls(profiles, settings.null_category)
+        named = _name_nulls(profiles, settings.null_category)
         components, indicators = concurrently(
             spark,
-            partial(PrincipalComponents.fit, priced, state_costs.columns, prices.COMPONENTS, weight="count"),
+            partial(_components, state_costs, profiles),
             partial(OneHotEncoder.fit, named, CATEGORIES, first_slot=prices.COMPONENTS, weight="count"),
         )
         return cls(state_costs, components, indicators, settings.null_category)
@@ -96,10 +120,8 @@ class StateDesign:
         return Layout(components, self.indicators.slot_columns, self.indicators.width)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the inputs. The components are computed once per state, before the join."""
-        states = self.costs.states.view(partial(self.components.transform, prefix="z_", standardise=True))
-        projected = states.join_or_default(rows, STATE, self.components.of_blank_row("z_", standardise=True))
-        return self.indicators.transform(_name_nulls(projected, self.null_category))
+        projected = StateComponents(self.costs, self.components, self.null_category).transform(rows)
+        return self.indicators.transform(projected)
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """``transform``, plus the same inputs as one MLlib vector in ``features``."""
@@ -199,6 +221,10 @@ def _profiles(train: DataFrame) -> DataFrame:
     return materialize(train.groupBy(*CATEGORIES).count())
 
 
+def _components(costs: StateCosts, profiles: DataFrame) -> PrincipalComponents:
+    return PrincipalComponents.fit(costs.transform(profiles), costs.columns, prices.COMPONENTS, weight="count")
+
+
 def _name_nulls(rows: DataFrame, name: str | None) -> DataFrame:
     return rows if name is None else rows.fillna(name, CATEGORIES)
 

@@ -9,10 +9,11 @@ from tabscore.plans.salary.networks import StateNetwork
 from tabscore.plans.salary.ridge_models import StateRidge
 from tabscore.plans.salary.stacking import StackedModel
 from tabscore.plans.salary.teachers import TreeModel
+from tabscore.plans.salary.tuning import TunedNetwork
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
 
-_SINGLE_MODELS = BaselineModel | SixFeatureModel | StateRidge | StateNetwork | TreeModel
+_SINGLE_MODELS = BaselineModel | SixFeatureModel | StateRidge | StateNetwork | TunedNetwork | TreeModel
 _COMBINED_MODELS = LinearStudent | NetworkStudent | StackedModel
 
 

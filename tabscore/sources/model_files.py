@@ -1,11 +1,13 @@
 """Saving fitted transforms and models: their numbers as JSON, their lookup tables as Parquet, their trees by MLlib.
 
-A fitted object is a dataclass whose fields are plain values, lists, named tuples, dicts, DataFrames, MLlib tree
+A fitted object is a dataclass whose fields are plain values, lists, named tuples, dicts, DataFrames, MLlib
 models or other such dataclasses. Loading is led by the declared field types and never runs code from the files.
 """
 
 import dataclasses
+import importlib
 import json
+import re
 import typing
 from collections.abc import Sequence
 from functools import partial
@@ -20,6 +22,7 @@ from tabscore.sources.files import read_text, write_text
 
 Fitted = TypeVar("Fitted")
 _MANIFEST = "model.json"
+_OWN_MODULE = re.compile(r"tabscore(\.[a-z]\w*)+")
 
 
 def save_model(spark: SparkSession, model: Any, folder: str) -> None:
@@ -67,6 +70,15 @@ def load_model(spark: SparkSession, kind: type[Fitted], folder: str) -> Fitted:
     return restore(_class_named(manifest["kind"], kind), manifest["fields"])
 
 
+def library_class(name: str) -> type:
+    """The fitted class with a full name that a saved file gives. Only this library's own dataclasses may be named."""
+    module, _, own = name.rpartition(".")
+    found = getattr(importlib.import_module(module), own, None) if _OWN_MODULE.fullmatch(module) else None
+    if not dataclasses.is_dataclass(found):
+        raise ValueError(f"{name} is not one of this library's fitted classes")
+    return found
+
+
 def _class_named(name: str, declared: Any) -> type:
     allowed = {option.__name__: option for option in typing.get_args(declared) or [declared]}
     if name not in allowed:

@@ -3,15 +3,20 @@
 import math
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
+from tabscore.features.components import PrincipalComponents
+from tabscore.features.encode import FrequencyEncoder, OneHotEncoder
 from tabscore.features.impute import MedianImputer
 from tabscore.features.scale import Standardizer
-from tabscore.models.stages import RmspeEvaluator, Stage
+from tabscore.models.network_regressor import NetworkRegressor
+from tabscore.models.stages import RmspeEvaluator, SharingPipeline, Stage
 from tabscore.models.validation import shuffled_fold
+from tabscore.sources.model_files import library_class
+from tests.comparison import assert_rows
 
 
 def test_cross_validation_picks_the_lowest_percentage_error(spark):
@@ -35,3 +40,45 @@ def test_a_saved_evaluator_skips_zero_labels_but_not_missing_predictions(table,
     RmspeEvaluator("y", "p").save(output_dir)
     rows = table("y double, p double", [(100, 90), (0, 5), (200, last)])
     assert RmspeEvaluator.load(output_dir).evaluate(rows) == pytest.approx(expected)
+
+
+@pytest.fixture(scope="module")
+def mixed(spark):
+    columns = ["nullif(id % 7 / 3, 1) as x", "sqrt(id) as y", "nullif(string(id % 4), '0') as kind"]
+    return spark.range(0, 200, numPartitions=2).selectExpr("id", *columns, "10D + id % 4 + sqrt(id) as label")
+
+
+def test_mllib_saves_and_loads_a_pipeline_of_fitted_stages_and_its_own(mixed, output_dir):
+    stages = [
+        Stage(MedianImputer.fit, ["x"]),
+        Stage(Standardizer.fit, ["x", "y"]),
+        Stage(FrequencyEncoder.fit, ["kind"]),
+        Stage(OneHotEncoder.fit, ["kind"], first_slot=2),
+        VectorAssembler(inputCols=["x", "kind_freq"], outputCol="features"),
+        NetworkRegressor(numberCols=["x", "y"], slotCols=["kind_slot"], maxIter=3),
+    ]
+    model = Pipeline(stages=stages).fit(mixed.where("kind is distinct from '3'"))
+    model.save(output_dir)
+    loaded = PipelineModel.load(output_dir)
+    assert [stage.uid for stage in loaded.stages] == [stage.uid for stage in model.stages]
+    assert_rows(loaded.transform(mixed), model.transform(mixed).collect(), tolerance=0)
+
+
+def test_candidates_fitted_together_equal_those_fitted_alone(mixed, output_dir):
+    NetworkRegressor(numberCols=["x", "y"], hiddenLayers=[4], maxIter=3).save(output_dir)
+    network, fits = NetworkRegressor.load(output_dir), []
+    stages = [Stage(lambda rows: fits.append(rows) or Standardizer.fit(rows, ["y"])), network]
+    candidates = [{}, {network.hiddenLayers: [3, 2], network.l2: 0.5}, {network.numberCols: ["y"]}]
+    together = SharingPipeline(stages=stages).fit(mixed, candidates)
+    assert len(fits) == 1
+    assert [model.stages[1].fitted.network.sizes for model in together] == [(2, 4, 1), (2, 3, 2, 1), (1, 4, 1)]
+    for model, candidate in zip(together, candidates):
+        alone = Pipeline(stages=stages).fit(mixed, candidate)
+        assert model.stages[1].fitted.network.weights == pytest.approx(alone.stages[1].fitted.network.weights)
+
+
+@pytest.mark.parametrize("name", ["os.system", "tabscore.cli.main", "tabscore.__main__.main", "pstats.FunctionProfile"])
+def test_a_saved_stage_can_name_only_a_fitted_class(name):
+    assert library_class("tabscore.features.components.PrincipalComponents") is PrincipalComponents
+    with pytest.raises(ValueError, match="fitted classes"):
+        library_class(name)
