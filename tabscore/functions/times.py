@@ -2,11 +2,14 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+MINUTE_MICROS = 60_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_HOUR_MICROS = 3_600_000_000
+_HOUR_MICROS = 60 * MINUTE_MICROS
 _DAY_MICROS = 24 * _HOUR_MICROS
 
 
@@ -24,8 +27,23 @@ def is_after(instant: Column, deadline: datetime | None) -> Column:
     """Whether an instant is strictly after a deadline; false if either is missing. A naive deadline is UTC."""
     if deadline is None:
         return F.lit(False)
-    since_epoch = (deadline if deadline.tzinfo else deadline.replace(tzinfo=UTC)) - _EPOCH
-    return F.coalesce(F.unix_micros(instant) > since_epoch // timedelta(microseconds=1), F.lit(False))
+    return F.coalesce(F.unix_micros(instant) > epoch_micros(deadline), F.lit(False))
+
+
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds since 1970. A naive time is UTC."""
+    return ((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - _EPOCH) // timedelta(microseconds=1)
+
+
+def stored_micros(rows: DataFrame, name: str) -> Column:
+    """``epoch_micros`` for a column of timestamps with or without a zone."""
+    if rows.schema[name].dataType == TimestampNTZType():
+        return F.timestamp_diff("microsecond", F.expr("timestamp_ntz'1970-01-01'"), F.col(name))
+    return F.unix_micros(name)
+
+
+def utc_minute_of_day(instant: Column) -> Column:
+    return F.floor(F.pmod(F.unix_micros(instant), F.lit(_DAY_MICROS)) / MINUTE_MICROS).cast("int")
 
 
 def _truncated_micros(instant: Column, unit: int) -> Column:

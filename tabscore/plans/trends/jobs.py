@@ -1,5 +1,7 @@
 """Jobs over ``orders``, ``events`` and ``embeddings``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.plans.trends import measures
@@ -19,6 +21,18 @@ def running_totals(spark: SparkSession, data_dir: str, offset: float = 100.0) ->
     return measures.cumulative_series(read_table(spark, data_dir, "events"), offset)
 
 
+def resample_event_series(
+    spark: SparkSession,
+    data_dir: str,
+    series: str = "event_type",
+    start: datetime = datetime(2024, 1, 1),
+    end: datetime = datetime(2024, 2, 1),
+    step_minutes: int = 1,
+) -> DataFrame:
+    """Fill each irregular series of events to one value per step, from the start until before the end."""
+    return measures.regular_series(read_table(spark, data_dir, "events"), series, start, end, step_minutes)
+
+
 def mean_angle_by_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how the mean angle between paired vectors changes with their dimension. Delivers ``mean_angles``."""
     pairs = measures.consecutive_pairs(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")

@@ -1,11 +1,15 @@
-"""Seasonal means, cumulative series, and how angles change with dimension."""
+"""Seasonal means, cumulative and resampled series, and how angles change with dimension."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.numeric import finite
+from tabscore.functions.times import MINUTE_MICROS, epoch_micros, stored_micros, utc_day, utc_minute_of_day
 from tabscore.functions.vectors import angle_from_products, is_complete
 from tabscore.operators.ordering import number_rows, running_sums
+from tabscore.operators.resampling import Grid, resample
 
 
 def monthly_means(rows: DataFrame, date: str, value: str, first_month: int, last_month: int) -> DataFrame:
@@ -32,6 +36,14 @@ def cumulative_series(events: DataFrame, offset: float) -> DataFrame:
     return summed.select("user_id", "position", "event_id", "step", (offset + F.col("gained")).alias("running_total"))
 
 
+def regular_series(events: DataFrame, series: str, start: datetime, end: datetime, step_minutes: int) -> DataFrame:
+    """Each series' value at every step from ``start`` until before ``end``. At equal times the later event counts."""
+    grid = Grid(epoch_micros(start), epoch_micros(end), step_minutes * MINUTE_MICROS)
+    filled = resample(events, [series], stored_micros(events, "ts"), F.col("value"), grid, ["event_id"])
+    time = F.timestamp_micros("time")
+    return filled.select(series, utc_day(time).alias("day"), utc_minute_of_day(time).alias("minute_of_day"), "value")
+
+
 def consecutive_pairs(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """The usable vectors, taken two by two in key order, as ``pair``, ``left`` and ``right``."""
     usable = rows.select(key, F.col(vector).alias("vector")).where(is_complete(F.col("vector")))

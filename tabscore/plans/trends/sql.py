@@ -28,3 +28,19 @@ cut AS (SELECT dimension, u[:dimension] AS a, w[:dimension] AS b FROM pairs)
 SELECT dimension, count(*) AS pairs, avg(degrees(acos(list_cosine_similarity(a, b)))) AS mean_angle,
        avg(list_distance(a, b)) AS mean_distance
 FROM cut WHERE list_dot_product(a, a) > 0 AND list_dot_product(b, b) > 0 GROUP BY dimension"""
+
+MINUTE_SERIES = """
+WITH observed AS MATERIALIZED (
+    SELECT event_type, dense_rank() OVER (ORDER BY event_type) AS series, epoch_us(ts) AS t,
+           first(value ORDER BY event_id DESC, value DESC) AS value
+    FROM events WHERE ts IS NOT NULL AND isfinite(value) GROUP BY event_type, ts
+),
+wanted AS (
+    SELECT *, epoch_us(TIMESTAMP '2024-01-01') + 60000000 * step AS t
+    FROM (SELECT *, unnest(range(44640)) AS step FROM (SELECT DISTINCT event_type, series FROM observed))
+)
+SELECT w.event_type, DATE '2024-01-01' + (step // 1440)::INT AS day, (step % 1440)::INT AS minute_of_day,
+       coalesce(a.value + (b.value - a.value) * (w.t - a.t) / (b.t - a.t), a.value, b.value) AS value
+FROM wanted w
+ASOF LEFT JOIN observed a ON w.series = a.series AND w.t >= a.t
+ASOF LEFT JOIN observed b ON w.series = b.series AND w.t < b.t"""

@@ -1,5 +1,7 @@
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
+
+import pytest
 
 from tabscore.plans.trends import measures
 from tests.comparison import assert_rows
@@ -26,3 +28,13 @@ def test_angles_skip_zero_prefixes_and_stop_at_the_shorter_vector(table):
     vectors = [[1, 0, 0, 5], [None, 1], [0, 1, 0], None, [0, 0, 2], [math.nan, 1], [0, 0, -1], [9, 9, 9]]
     pairs = measures.consecutive_pairs(table("id bigint, v array<float>", list(enumerate(vectors))), "id", "v")
     assert_rows(measures.angles_by_dimension(pairs), [(2, 1, 90, 2**0.5), (3, 2, 135, (2**0.5 + 3) / 2)])
+
+
+@pytest.mark.parametrize(("kind", "zone"), [("timestamp_ntz", None), ("timestamp", UTC)])
+def test_series_are_filled_at_their_stored_times(table, kind, zone):
+    midnight = datetime(2024, 3, 1, tzinfo=zone)
+    rows = [(1, midnight + timedelta(minutes=minutes), 7, value) for minutes, value in [(-20, 0), (20, 8)]]
+    events = table(f"event_id bigint, ts {kind}, user_id bigint, value double", rows)
+    filled = measures.regular_series(events, "user_id", datetime(2024, 2, 29, 23, 30), datetime(2024, 3, 1, 0, 45), 15)
+    expected = [(7, date(2024, 2, 29), 1410, 0), (7, date(2024, 2, 29), 1425, 1)]
+    assert_rows(filled, expected + [(7, date(2024, 3, 1), *point) for point in [(0, 4), (15, 7), (30, 8)]])
