@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabscore.plans.exams import grading
+from tabscore.plans.exams import grading, marks
 from tabscore.session import concurrently, spread
 from tabscore.sources.outputs import Outputs
 from tabscore.sources.tables import read_table
@@ -31,6 +31,17 @@ def exam_check_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return graded
 
 
+def coding_test_marks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mark the coding test from its recorded answers, and compare each mark with the gradebook's.
+
+    Delivers ``coding_test_marks``.
+    """
+    earned = marks.auto_marks(grading.grade(_answers(spark, data_dir)))
+    compared = materialize(marks.compare_marks(earned, read_table(spark, data_dir, "gradebook_second")))
+    Outputs(spark, output_dir).write_csv("coding_test_marks", compared)
+    return compared
+
+
 def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failed exam case for feedback, with the student's output split into numbers and messages."""
     return grading.failures(read_table(spark, data_dir, "check_outputs"))
@@ -41,8 +52,12 @@ def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.vote_outcomes(read_table(spark, data_dir, "check_outputs"))
 
 
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "check_outputs"), "student_id", "test_id")
+
+
 def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(grading.grade(spread(read_table(spark, data_dir, "check_outputs"), "student_id", "test_id")))
+    return materialize(grading.grade(_answers(spark, data_dir)))
 
 
 def _write_checks(graded: DataFrame, outputs: Outputs) -> None:

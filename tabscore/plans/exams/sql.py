@@ -58,3 +58,19 @@ WITH {_VOTED}
 SELECT student_id, test_id, winner, coalesce(most, 0)::INT AS winner_votes, coalesce(total, 0)::INT AS total_votes,
        (most = second_most) IS TRUE AS is_tie
 FROM voted WHERE question = 'q2'"""
+
+COMPARED_MARKS = f"""
+WITH {GRADED},
+shares AS (SELECT student_id, question, avg(correct::INT) AS share FROM graded GROUP BY ALL),
+sheets AS (
+    SELECT student_id, book.student_id IS NOT NULL AS is_listed,
+           unnest(['q1', 'q2', 'q3', 'q4', 'q5_fwd', 'q5_train']) AS question,
+           unnest([12, 10, 5, 5, 6, 7]) AS max_marks,
+           unnest([ct_q1, ct_q2, ct_q3, ct_q4, ct_q5, ct_q6]) AS entered_marks
+    FROM (SELECT DISTINCT student_id FROM check_outputs) LEFT JOIN gradebook_second book USING (student_id)
+)
+SELECT student_id, question, max_marks, max_marks * coalesce(share, 0) AS auto_marks,
+       sum(auto_marks) OVER (PARTITION BY student_id) AS auto_total, entered_marks,
+       CASE WHEN NOT is_listed THEN NULL WHEN abs(coalesce(entered_marks, 0) - auto_marks) <= 0.000001 THEN 0
+            ELSE coalesce(entered_marks, 0) - auto_marks END AS difference
+FROM sheets LEFT JOIN shares USING (student_id, question)"""

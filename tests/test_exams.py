@@ -77,3 +77,17 @@ def test_long_lists_of_votes(spark, data_folder):
 def test_votes(spark, data):
     expected = [(5, "B", 2, 4, True), (6, "B", 1, 1, False), (7, "B", 1, 1, False), (8, None, 0, 0, False)]
     assert_rows(jobs.majority_vote(spark, data).drop("student_id"), [*expected, (9, None, 0, 0, False)])
+
+
+def test_marks_follow_the_passing_share_and_are_compared_with_the_gradebook(spark, data_folder, output_dir):
+    answers = [("a", "q3", 1, None, "1", actual, None) for actual in ("1", "1", "2")]
+    answers += [("a", "q1", 1, None, "0", "0", None), ("A", "q3", 1, None, "1", "1", None)]
+    answers += [("b", "Q1", 1, None, "0", "0", None)]
+    book = [{"student_id": "a", "ct_q2": 4, "ct_q3": 3.333333}, {"student_id": "b"}, {"student_id": "absent"}]
+    data = data_folder(check_outputs=answers, gradebook_second=book)
+    marks = jobs.coding_test_marks(spark, data, output_dir)
+    assert_matches_sql(marks, data, sql.COMPARED_MARKS)
+    expected = [("a", "q1", 12, 12, 46 / 3, None, -12), ("a", "q2", 10, 0, 46 / 3, 4, 4)]
+    expected += [("a", "q3", 5, 10 / 3, 46 / 3, 3.333333, 0), ("A", "q3", 5, 5, 5, None, None)]
+    assert_rows(marks.where("auto_marks > 0 or difference != 0"), expected)
+    assert len(delivered(output_dir, "coding_test_marks")) == 18
