@@ -14,7 +14,7 @@ from tabscore.operators.joins import slice_crowded
 from tabscore.operators.lookups import Lookup
 from tabscore.operators.ordering import first_rows
 from tabscore.operators.space_cells import SpaceCells, nearest_in_memory
-from tabscore.session import task_count
+from tabscore.session import shard_count
 from tabscore.storage import materialize
 
 FEWEST_CELL_POINTS = 4_000
@@ -79,13 +79,17 @@ def _by_cell(asking: DataFrame, local: DataFrame, may_crowd: bool) -> PandasCogr
 
 
 def _cut_space(candidates: DataFrame, k: int, seed: int) -> SpaceCells:
-    """Choose cell boundaries from a bounded sample. They decide the balance of the work, never its result."""
+    """Choose cell boundaries from a bounded sample.
+
+    With slack they have a say in the result, so their number and the sample follow from the candidates alone.
+    """
     total = candidates.count()
-    wanted = task_count(candidates.sparkSession, total, FEWEST_CELL_POINTS, MOST_CELL_POINTS)
+    wanted = shard_count(total, FEWEST_CELL_POINTS, MOST_CELL_POINTS)
     if wanted == 1:
         return SpaceCells.around(np.empty((0, 0)), most=1, fewest=k)
     size = min(wanted * max(_SAMPLE_PER_CELL, 4 * k), _MOST_SAMPLE_POINTS)
-    sample = _matrix(candidates.select("point").sample(min(size / total, 1.0), seed).toArrow()["point"])
+    drawn = candidates.where(F.pmod(F.xxhash64(F.lit(seed), "neighbour_id"), F.lit(total)) < size)
+    sample = _matrix(drawn.select("neighbour_id", "point").toArrow().sort_by("neighbour_id")["point"])
     return SpaceCells.around(sample, most=int(1.4 * len(sample) / wanted), fewest=k)
 
 

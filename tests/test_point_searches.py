@@ -104,3 +104,15 @@ def test_closest_pairs(table, monkeypatch):
             distance, *pair = min((math.dist(points[a], points[b]), a, b) for a, b in pairs)
             expected.append((name, *pair, distance))
     assert_rows(closest_pairs(table("g string, key int, x double, y double", rows), "g"), expected)
+
+
+def test_approximate_neighbours_do_not_depend_on_cores_or_partitioning(spark, monkeypatch):
+    points = spark.range(6000).selectExpr("id", "transform(sequence(1, 5), axis -> hash(id, axis) / 1e9) as point")
+    monkeypatch.setattr(neighbours, "FEWEST_CELL_POINTS", 700)
+
+    def found(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        candidates = points.where("id >= 300").withColumnRenamed("id", "neighbour_id").repartition(cores)
+        return neighbours.nearest_neighbours(points.where("id < 300"), candidates, 7, slack=2.0).collect()
+
+    assert_rows(found(2), found(7), tolerance=0)
