@@ -50,6 +50,7 @@ STATEMENTS = {
     uploads.curve_segments: uploads_sql.CURVE_SEGMENTS,
     exams.grade_exam_checks: exams_sql.STUDENT_PASS_RATES,
     exams.exam_check_files: exams_sql.CHECK_ROWS,
+    exams.coding_test_marks: exams_sql.COMPARED_MARKS,
     exams.failed_check_rows: exams_sql.FAILED_CASES,
     exams.majority_vote: exams_sql.VOTE_OUTCOMES,
     gradebooks.gradebook_final_totals: gradebooks_sql.FINAL_TOTALS,
@@ -81,11 +82,13 @@ STATEMENTS = {
     maps.indicator_yearly_series: maps_sql.YEARLY_SERIES,
     maps.map_income_series: maps_sql.REGION_INCOME,
     maps.scan_map_features: maps_sql.MAP_FEATURES,
+    maps.convert_map_features: maps_sql.FEATURE_POSITIONS,
     maps.airport_state_centroids: maps_sql.STATE_CENTROIDS,
     maps.airports_in_box: maps_sql.NEARBY_AIRPORTS,
     maps.closest_airport_pair: maps_sql.CLOSEST_AIRPORTS,
     trends.month_of_year_means: trends_sql.MONTHLY_MEANS,
     trends.running_totals: trends_sql.RUNNING_TOTALS,
+    trends.resample_event_series: trends_sql.MINUTE_SERIES,
     trends.mean_angle_by_dimension: trends_sql.MEAN_ANGLES,
     streams.stream_leaderboard: streams_sql.FINAL_LEADERBOARD,
     streams.stream_hourly_submissions: streams_sql.HOURLY_COUNTS,
