@@ -4,10 +4,11 @@ Tokens are the words between ASCII whitespace, with A to Z in lower case, and on
 training texts is counted exactly and gets its class from its own contexts, by exchange clustering. Counts and classes
 are a table that stays distributed. Only a word that was never seen takes its class from its ending.
 
-Only a list of the commonest words, bounded in number and length, is sent to the tasks. The counts and classes of all
-other words are fetched by a join, in which by construction no word is hot.
+Only a list of the commonest words is sent to the tasks, long ones as digests. It holds every word that would overfill
+a shard, of which there are fewer than shards. The counts and classes of all other words are fetched by a join.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,8 @@ from tabscore.llm.texts import Parts, Texts, bounds_of, lists, per_text, records
 from tabscore.llm.word_graph import PARCELS, Layout, WordGraph, parcel_batch
 from tabscore.session import shard_count
 
-_MAX_LISTED_BYTES = 64
+# A longer word is listed as a space, which no word has, followed by its SHA-256.
+_SPELLED_BYTES = 64
 _ENDING_BYTES = 3
 _COUNTING_BYTES = 8 << 20
 _PAIRING_BYTES = 4 << 20
@@ -42,6 +44,7 @@ class ModelSettings:
     """``listed_words`` only divides the work between the tasks' list and the join; it does not affect any score.
 
     All words are clustered: in each pass the ``hub_words`` commonest move in turn, and then the others side by side.
+    Any further word with more occurrences than a shard has tokens is a hub too, so that its bigrams are split.
     """
 
     classes: int = 64
@@ -60,7 +63,11 @@ class _Lexicon(NamedTuple):
 
     def places(self, words: Texts) -> np.ndarray:
         """The place of each word in the list, or -1."""
-        return pc.index_in(words.arrow(), self.words).fill_null(-1).to_numpy().astype(np.int64)
+        forms, is_long = words.arrow(), words.lengths > _SPELLED_BYTES
+        if is_long.any():
+            digests = [b" " + hashlib.sha256(word).digest() for word in forms.filter(is_long).to_pylist()]
+            forms = pc.replace_with_mask(forms, is_long, pa.array(digests, forms.type))
+        return pc.index_in(forms, self.words).fill_null(-1).to_numpy().astype(np.int64)
 
     def keys(self, words: Texts) -> np.ndarray:
         """A listed word's place, counted from 1. For any other word a fingerprint, which lies above all places."""
@@ -91,15 +98,17 @@ class ClassLanguageModel:
         """Learn from all the texts, a null being empty. Repeated rows count each time; no rows give a flat model.
 
         Within a class, ``added_count`` is added to every word and to one unknown word. Transitions are mixed with
-        the plain class frequencies, by ``backoff_weight`` and more so after a rare class.
+        the plain class frequencies, by ``backoff_weight`` and more so after a rare class. Words with equal counts
+        move in the order of their bytes as listed, and of classes that gain equally a word takes the lowest. Further
+        columns are ignored whatever their names.
         """
         spark, texts = docs.sparkSession, docs.select(text_or_empty())
         with Scratch(spark, "bigrams") as scratch:
             counts = texts.mapInArrow(_word_counts, "word binary, count long")
             counts = scratch.store(counts.groupBy("word").agg(F.sum("count").alias("count")))
-            lexicon, words = _commonest(counts, settings), counts.agg(F.sum("count")).first()[0] or 0
+            layout = _layout(counts, settings.hub_words)
+            lexicon = _commonest(counts, max(settings.listed_words, layout.hubs - 1))
             shared = spark.sparkContext.broadcast(tuple(lexicon))
-            layout = Layout(1 + min(settings.hub_words, len(lexicon.words)), shard_count(words, *_SHARD_TOKENS))
             bigrams = texts.mapInArrow(partial(_bigram_counts, lexicon=shared, layout=layout), PARCELS)
             classes, followers = exchange_classes(WordGraph.store(bigrams, layout, scratch), settings.classes, scratch)
             classes = scratch.store(classes)
@@ -175,15 +184,23 @@ def ending_of(words: Texts, endings: int) -> np.ndarray:
     return (scramble(last) % endings).astype(np.int64)
 
 
-def _commonest(vocabulary: DataFrame, settings: ModelSettings) -> _Lexicon:
+def _layout(vocabulary: DataFrame, hub_words: int) -> Layout:
+    distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    shards = shard_count(tokens, *_SHARD_TOKENS)
+    oversized = vocabulary.where(F.col("count") > tokens // shards).count()
+    return Layout(1 + min(max(hub_words, oversized), distinct), shards)
+
+
+def _commonest(vocabulary: DataFrame, size: int) -> _Lexicon:
     """A histogram of the counts gives the least one that can make the list, so tasks send few words that do not."""
-    size = max(settings.listed_words, settings.hub_words)
-    short = vocabulary.where(F.length("word") <= _MAX_LISTED_BYTES)
     magnitude, least, above = F.floor(F.log2("count")), 0, 0
-    for least, words in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
+    for least, words in sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True):
         if (above := above + words) >= size:
             break
-    listed = short.where(magnitude >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+    digest = F.concat(F.lit(b" "), F.unhex(F.sha2("word", 256)))
+    form = F.when(F.length("word") > _SPELLED_BYTES, digest).otherwise(F.col("word"))
+    frequent = vocabulary.where(magnitude >= least).withColumn("word", form)
+    listed = frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
     words = listed["word"].combine_chunks().cast(pa.large_binary())
     return _Lexicon(words, listed["count"].to_numpy())
 

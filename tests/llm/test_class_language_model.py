@@ -9,6 +9,7 @@ import pytest
 from tabscore.llm.class_language_model import ClassLanguageModel, ModelSettings, ending_of
 from tabscore.llm.jobs import language_scores
 from tabscore.llm.texts import Texts
+from tabscore.llm.word_graph import WordGraph, unpacked
 from tests.comparison import assert_rows
 from tests.llm.samples import DOCS, odd_rows, prose, with_clashing_columns
 
@@ -91,6 +92,24 @@ def test_classes_do_not_depend_on_how_the_work_is_divided(table, monkeypatch):
     assert_rows(divided.score(table(DOCS, train)), by_brute_force(train, train, classes, 5))
 
 
+def test_hot_words_of_any_length_and_number_leave_the_shards_even(table, monkeypatch):
+    short, long, loads, store = "the", "=" * 65, Counter(), WordGraph.store
+    train = [(seed, prose(seed, 100).replace(" ", f" {long if seed % 2 else short} ")) for seed in range(60)]
+
+    def measured(bigrams, *rest):
+        for parcel in bigrams.collect():
+            loads[parcel.shard] += len(unpacked(parcel.data)[0])
+        return store(bigrams, *rest)
+
+    monkeypatch.setattr("tabscore.llm.class_language_model._SHARD_TOKENS", (600, 600))
+    monkeypatch.setattr(WordGraph, "store", measured)
+    model = ClassLanguageModel.fit(table(DOCS, train), ModelSettings(classes=2, hub_words=1, listed_words=1))
+    assert len(loads) == 20 and max(loads.values()) < 1.5 * min(loads.values())
+    rows = [*train[:2], (60, f"{long}= {long} {long[1:]}")]
+    classes = classes_of(model, tokens_of(rows[-1][1]))
+    assert_rows(model.score(table(DOCS, rows)), by_brute_force(train, rows, classes, 3))
+
+
 def test_classes_beat_word_frequencies_on_held_out_documents(spark, medium_data):
     held_out = language_scores(spark, medium_data).where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.9
