@@ -56,6 +56,9 @@ _ASSIGNED = (
     r"""["']?([A-Za-z0-9+/_-]{8,}={0,2})"""
 )
 _URL_PASSWORD = r"://[^\s/:@]*:([^\s/@<>{}]{8,})@"
+# Between quotes a password may hold any punctuation, at which the other patterns stop.
+_QUOTED = r"""(?i:passw(?:or)?d|pwd|secret|token|api_?key)["']? *(?:=>|[:=]) *["']([^\s"'<>{}]{8,})["']"""
+_DIRECT_VALUES = (_URL_PASSWORD, _QUOTED, _ASSIGNED)
 _PLAIN_WORDS = r"[A-Z]?[a-z/_-]+|[A-Z_]+"
 _CAMEL_CASE = r"_*+[a-z]*+(?:[A-Z]++[a-z]{2,}+)++"
 # Short names and dates are too short to compress, so they are told by their form.
@@ -82,7 +85,6 @@ _BLOCK_HEADER_BYTES = 3 + 1 + 1
 _FILLER_SHARE = 0.75
 _CUE_CHARS = 48
 _SURROUNDING_CHARS = 1000
-_MAX_IDENTIFIER_CHARS = 64
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -128,16 +130,23 @@ class SecretScanner:
         return sorted(found, key=lambda span: span[1])
 
 
-def fit_scanner(docs: DataFrame, dictionary_size: int = 2000, min_documents: int = 3) -> SecretScanner:
+def fit_scanner(
+    docs: DataFrame, dictionary_size: int | None = 2000, min_documents: int = 3, longest_name: int | None = 64
+) -> SecretScanner:
     """A scanner that also knows the commonest ``snake_case`` and ``camelCase`` identifiers of all the documents.
 
-    They consist of plain words only, so a key cannot enter the dictionary by being leaked often.
+    They consist of plain words only, so a key cannot enter the dictionary by being leaked often. Equally common
+    names go in alphabetical order.
+
+    The dictionary travels to every task, so it keeps ``dictionary_size`` names of up to ``longest_name`` characters.
+    An unusual name that is left out may be reported if it follows a cue. ``None`` lifts either limit.
     """
     compound = r"(?<![\w+/-])[a-z]{2,}+(?:[_A-Z][a-z]{2,}+)++(?![\w+/-])"
     texts = docs.select(text_or_empty()).where(F.col("text").rlike("[_A-Z](?<=[a-z].)"))
     names = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(compound), 0))).alias("name"))
-    counts = names.where(F.length("name") <= _MAX_IDENTIFIER_CHARS).groupBy("name").count()
-    commonest = counts.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "name").take(dictionary_size)
+    admitted = names if longest_name is None else names.where(F.length("name") <= longest_name)
+    ranked = admitted.groupBy("name").count().where(F.col("count") >= min_documents).orderBy(F.desc("count"), "name")
+    commonest = ranked.toLocalIterator() if dictionary_size is None else ranked.take(dictionary_size)
     return SecretScanner((*(row.name for row in commonest), *COMMON_IDENTIFIERS))
 
 
@@ -145,7 +154,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     """The ``spans`` of every row, in code points.
 
     Null and empty texts have none, and texts of any length are scanned whole. Repeated rows and rows without an id
-    each get their own result, and no rows give no rows.
+    each get their own result, further columns are ignored whatever their names, and no rows give no rows.
     """
     return docs.select(doc_id(), scanner.spans(F.col("text")).alias("spans"))
 
@@ -192,7 +201,7 @@ def _base64_length(token: str) -> float:
 
 def _worth_scanning(texts: pa.Array) -> np.ndarray:
     """Whether any rule or candidate matches at all. Arrow decides that for a batch far faster than ``re`` could."""
-    anything = "|".join([_CANDIDATE, _ASSIGNED, _URL_PASSWORD, *(pattern for pattern, _, _ in RULES.values())])
+    anything = "|".join([_CANDIDATE, *_DIRECT_VALUES, *(pattern for pattern, _, _ in RULES.values())])
     return pc.match_substring_regex(texts, anything).fill_null(False).to_numpy(zero_copy_only=False)
 
 
@@ -206,7 +215,7 @@ def _suspects(text: str) -> Iterator[list[tuple[int, int]]]:
     """Spans that are reported together if one is novel: the lines of a private key, or a token that is no word."""
     for key in re.finditer(_PRIVATE_KEY, text):
         yield [line.span(1) for line in _BODY_LINE.finditer(text, *key.span(1))]
-    values = (value for pattern in (_URL_PASSWORD, _ASSIGNED) for value in re.finditer(pattern, text, re.ASCII))
+    values = (value for pattern in _DIRECT_VALUES for value in re.finditer(pattern, text, re.ASCII))
     direct = [value.span(1) for value in values if not re.fullmatch(_SHORT_NAME, value[1])]
     for start, end in dict.fromkeys([*direct, *_sensitive_tokens(text)]):
         if not re.fullmatch(_PLAIN_WORDS, text[start:end]):

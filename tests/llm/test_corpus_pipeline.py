@@ -38,6 +38,14 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, corpus_fold
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * 2081, abs=100)
 
 
+def test_a_very_long_text_is_treated_whole_by_every_stage(spark, corpus_folder):
+    long = prose(1, 150_000)
+    # The password is made up for the test.
+    rows = [(1, f"{long} password=hunter22"), (2, edited(long, 0, 50)), (3, f"{prose(3, 150_000)} {QUESTION}")]
+    mixed = corpus_pipeline.run(spark, corpus_folder(rows)).collect()
+    assert {(row.doc_id, row.text == f"{long} [SECRET]") for row in mixed} == {(1, True)}
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_input(spark, corpus_folder, rows):
     folder = corpus_folder(rows)

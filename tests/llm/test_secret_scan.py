@@ -106,6 +106,23 @@ def test_identifiers_of_the_corpus_prime_the_compressor_but_leaked_keys_do_not(t
     assert spans_of(table, [f"key {name}", f"key {key}"], scanner) == [[], [("novel", 4, 36)]]
 
 
+def test_the_limits_of_the_dictionary_can_be_lifted(table):
+    names = ["blurgakJinth", "vexyQuzwop", "zorb" + "Frazzle" * 10]
+    docs = table(DOCS, [(number, " ".join(names)) for number in range(3)])
+    limits = [{"dictionary_size": 1}, {"dictionary_size": None}, {"dictionary_size": None, "longest_name": None}]
+    known = [set(fit_scanner(docs, **own).identifiers) & set(names) for own in limits]
+    assert known == [set(names[:1]), set(names[:2]), set(names)]
+
+
+def test_a_quoted_password_is_covered_up_to_its_closing_quote(table):
+    cases = {
+        'password: "Tr0ub4dor&3xQ!9z"': ['password: "Tr0ub4dor', "Tr0ub4dor&3xQ!9z"],
+        "pwd = 'x7!Qp#zR4$'": ["x7!Qp#zR4$"],
+        'password: "${DB_PASSWORD}", secret = "************"': [],
+    }
+    assert reported(table, list(cases)) == list(cases.values())
+
+
 def test_odd_rows_very_long_texts_and_empty_tables(table):
     docs = table(DOCS, [*odd_rows(), (1, "z" * 2_000_000 + " passwd=abcdef")])
     expected = [(doc_id, []) for doc_id, _ in odd_rows()] + [(1, [("assign", 2_000_001, 2_000_014)])]
