@@ -6,12 +6,16 @@ share of its tokens that are trusted, and confident patterns pass trust on to th
 pattern qualifies (after Riloff and Jones, 1999, and Pantel and Pennacchiotti, 2006). This finds identifiers in forms
 that no rule knows, such as a local number after "call me on". A trusted token is reported wherever it stands.
 
-Everything is done with built-in column functions. The texts are read once, the graph holds each pair of a pattern
-and a token's hash once, and it is never collected.
+Where most tokens are seeds, any common word would be confident. So a pattern must also be *telling*: of all the places
+where its words occur, clearly more must be next to a token than chance would have it. "the" never is.
+
+Everything is done with built-in column functions. The texts are read twice and never shuffled. The graph holds each
+pair of a pattern and a token's hash once, and it is never collected.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from tabscore.functions.arrays import bind
 from tabscore.llm.documents import KEY, beside, key_columns, text_or_empty, with_findings, with_text
 from tabscore.llm.scratch import Scratch, stored
 from tabscore.llm.spans import matches, redacted, span
+from tabscore.operators.lookups import Lookup
 
 CONTEXTUAL = "contextual"
 
@@ -57,24 +62,35 @@ RULES: dict[str, tuple[str, Callable[[Column], Column]]] = {
 _DIGIT_GROUPS = r"[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++(?![A-Za-z@]))++"
 _MIXED_TOKEN = r"(?=[A-Za-z._%+-]*+[0-9@])\+?[A-Za-z0-9]++(?:[@._%+-]++[A-Za-z0-9]++)*+"
 _CANDIDATE = rf"(?<![A-Za-z0-9@._%+-])(?:{_DIGIT_GROUPS}|{_MIXED_TOKEN})"
-_MIN_CANDIDATE_CHARS = 6
 _CONTEXT_CHARS = 40
+_PATTERN_WORDS = (1, 2, 3)
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern needs ``min_support`` trusted tokens and ``min_confidence``. Trust shrinks by ``decay`` per step."""
+    """A pattern needs ``min_support`` trusted tokens and ``min_confidence``. Trust shrinks by ``decay`` per step.
+
+    It is telling if the share of its occurrences that are next to a token exceeds that of all words by ``min_lift``,
+    even at a lower bound of so many standard ``deviations``. It speaks for the tokens that have ``min_length_share`` of
+    the mean length of its trusted ones. A token is trusted if ``min_agreement`` of its patterns speak for it, so a year
+    or a count that stands in all kinds of places is not. Either share may be 0.
+    """
 
     min_confidence: float = 0.7
     min_support: int = 3
     decay: float = 0.95
+    min_lift: float = 0.1
+    deviations: float = 3.0
+    min_length_share: float = 0.25
+    min_agreement: float = 0.1
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The ``spans`` of every row in code points: by kind, as in ``RULES`` and then contextual ones, and by start.
 
     Null and empty texts have none, and texts of any length are scanned whole. Repeated rows and rows without an id
-    each get their own result, but repeating a token adds nothing to a pattern's support. No rows give no rows.
+    each get their own result, but repeating a token adds nothing to a pattern's support. A score that equals its
+    threshold passes. Further columns are ignored whatever their names, and no rows give no rows.
     """
     return _findings(docs, bootstrap).select("doc_id", "spans")
 
@@ -92,30 +108,70 @@ def _findings(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     with Scratch(docs.sparkSession, "bootstrap") as scratch:
         scanned = scratch.store(docs.select(*key_columns(), F.inline(F.array(found))))
         mentions = scanned.select(*KEY, F.inline("candidates"))
-        graph = scratch.store(mentions.select(F.explode("patterns").alias("pattern"), "token", "is_seed").distinct())
-        accepted = mentions.where("not is_seed").join(_trusted_tokens(graph, bootstrap, scratch), "token", "semi")
+        length = (F.col("end") - F.col("start")).alias("length")
+        edges = mentions.select(F.explode("patterns").alias("pattern"), "token", "is_seed", length)
+        graph = scratch.store(edges.groupBy(*edges.columns).agg(F.count("*").alias("mentions")))
+        telling = _telling_patterns(docs, graph, mentions.where(F.size("patterns") > 0).count(), bootstrap, scratch)
+        trusted = _trusted_tokens(graph, telling, bootstrap, scratch)
+        accepted = mentions.where("not is_seed").join(trusted, "token", "semi")
         discovered = F.sort_array(F.collect_set(span(CONTEXTUAL, F.struct("start", "end"))))
         rows = beside(scanned, accepted.groupBy(*KEY).agg(discovered.alias("discovered")))
         spans = F.concat("seeds", F.coalesce("discovered", F.array()))
         return stored(rows.select(*KEY, spans.alias("spans")), "personal-data")
 
 
-def _trusted_tokens(graph: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
+def _telling_patterns(
+    docs: DataFrame, graph: DataFrame, all_mentions: int, bootstrap: Bootstrap, scratch: Scratch
+) -> DataFrame:
+    """Only the phrases of patterns with enough tokens are counted in the texts, and the empty one, for all words."""
+    sizes = graph.groupBy("pattern").agg(F.sum("mentions").alias("mentions"), F.count("*").alias("tokens"))
+    phrase, any_word = F.xxhash64(F.btrim("pattern", F.lit("_ "))), F.xxhash64(F.lit(""))
+    patterns = scratch.store(sizes.where(F.col("tokens") >= bootstrap.min_support).withColumn("phrase", phrase))
+    wanted = patterns.select(F.explode(F.array("phrase", any_word)).alias("phrase")).distinct()
+    counts = scratch.store(Lookup.store(wanted).join(_phrases(docs), ["phrase"], "inner").groupBy("phrase").count())
+    all_words = counts.where(F.col("phrase") == any_word).agg(F.sum("count")).first()[0] or 1
+    share = _least_share(F.col("mentions"), F.greatest("count", "mentions"), bootstrap.deviations)
+    is_telling = share - all_mentions / all_words >= bootstrap.min_lift
+    return scratch.store(patterns.join(counts, "phrase", "left").where(is_telling).select("pattern"))
+
+
+def _phrases(docs: DataFrame) -> DataFrame:
+    """For every word of the texts, the hashes of the phrases of none to three words that start there."""
+    texts = docs.select(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0).alias("words"))
+    shifted = [F.slice("words", place, F.size("words")).alias(f"word_{place}") for place in _PATTERN_WORDS]
+    runs = texts.select(F.inline(F.arrays_zip(*shifted)))
+    phrases = accumulate(map(F.col, runs.columns), lambda phrase, word: F.concat(phrase, F.lit(" "), word))
+    return runs.select(F.explode(F.array(*map(F.xxhash64, [F.lit(""), *phrases]))).alias("phrase"))
+
+
+def _least_share(hits: Column, trials: Column, deviations: float) -> Column:
+    """The lower end of Wilson's score interval."""
+    spread = deviations * F.sqrt(hits * (1 - hits / trials) + deviations**2 / 4)
+    return (hits + deviations**2 / 2 - spread) / (trials + deviations**2)
+
+
+def _trusted_tokens(graph: DataFrame, telling: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
     """Score patterns and tokens in turn. Both are stored before they are joined back, so hot ones can be split."""
     edges, accepted = graph.withColumn("trust", F.lit(None).cast("double")), 0
     trust, tokens = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust")), graph.select("token").limit(0)
+    vote = F.when(F.col("length") >= bootstrap.min_length_share * F.col("usual_length"), F.col("confidence"))
     while True:
         # One imagined counterexample keeps a pattern with few tokens from being certain.
         scores = edges.groupBy("pattern").agg(
-            (F.sum(trust) / (F.count("*") + 1)).alias("confidence"), F.count(trust).alias("support")
+            (F.sum(trust) / (F.count("*") + 1)).alias("confidence"),
+            F.count(trust).alias("support"),
+            F.avg(F.when(trust.isNotNull(), F.col("length"))).alias("usual_length"),
         )
         is_confident = F.round("confidence", 9) >= bootstrap.min_confidence
-        patterns = scratch.store(scores.where(is_confident & (F.col("support") >= bootstrap.min_support)))
+        confident = scores.where(is_confident & (F.col("support") >= bootstrap.min_support))
+        patterns = scratch.store(confident.join(telling, "pattern", "semi"))
         previous, accepted = accepted, patterns.count()
-        if accepted == previous:
+        if accepted <= previous:
             return tokens
-        reached = graph.where("not is_seed").join(patterns, "pattern").groupBy("token")
-        tokens = scratch.store(reached.agg((bootstrap.decay * F.max("confidence")).alias("trust")))
+        reached = graph.where("not is_seed").join(patterns, "pattern", "left").groupBy("token")
+        agreement = (F.count(vote) / F.count("*")).alias("agreement")
+        judged = reached.agg((bootstrap.decay * F.max(vote)).alias("trust"), agreement).dropna()
+        tokens = scratch.store(judged.where(F.col("agreement") >= bootstrap.min_agreement).drop("agreement"))
         edges = graph.join(tokens, "token", "left")
 
 
@@ -146,8 +202,7 @@ def _candidates(text: Column) -> Column:
         pieces = F.regexp_extract_all(padded, F.lit(f"(?s).{{1,{_CONTEXT_CHARS}}}"), 0)
         return bind(pieces, lambda held: F.transform(found, lambda match: described(match, held)))
 
-    long_enough = F.filter(matches(text, _CANDIDATE), lambda match: F.length(match["value"]) >= _MIN_CANDIDATE_CHARS)
-    return bind(long_enough, with_context)
+    return bind(matches(text, _CANDIDATE), with_context)
 
 
 def _excerpt(pieces: Column, start: Column) -> Column:
@@ -161,7 +216,7 @@ def _patterns(before: Column, after: Column) -> Column:
 
     def nearest(context: Column, side: int, form: str) -> Column:
         words = F.trim(F.regexp_replace(F.lower(F.substring_index(context, "\n", side)), r"\P{L}+", " "))
-        phrases = bind(words, lambda held: F.array(*[F.substring_index(held, " ", side * size) for size in (1, 2, 3)]))
+        phrases = bind(words, lambda held: F.array(*[F.substring_index(held, " ", side * n) for n in _PATTERN_WORDS]))
         return F.transform(F.array_remove(F.array_distinct(phrases), ""), lambda phrase: F.format_string(form, phrase))
 
     return F.concat(nearest(before, -1, "%s _"), nearest(after, 1, "_ %s"))

@@ -1,11 +1,14 @@
 """Every address and number in this file is made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
+from statistics import mean
 
 from tabscore.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.comparison import assert_rows
-from tests.llm.samples import DOCS, odd_rows, with_clashing_columns
+from tests.llm.samples import DOCS, odd_rows, prose, with_clashing_columns
 
 
 def digits(value: str) -> list[int]:
@@ -33,6 +36,38 @@ def seeds_by_brute_force(text: str | None) -> list[tuple]:
     ]
 
 
+def bootstrap_by_brute_force(mentions: list[tuple[str, str]]) -> dict[str, float]:
+    """The trust of the discovered tokens, in texts that are each some words and then a token without letters."""
+    phrases, beside, patterns_of = Counter(), defaultdict(list), defaultdict(set)
+    for words, token in ((tuple(lead.split()), token) for lead, token in mentions):
+        phrases.update(words[at : at + size] for size in (1, 2, 3) for at in range(len(words) - size + 1))
+        for pattern in {words[-size:] for size in (1, 2, 3)}:
+            beside[pattern].append(token)
+            patterns_of[token].add(pattern)
+
+    def is_telling(pattern: tuple) -> bool:
+        n, share = phrases[pattern], len(beside[pattern]) / phrases[pattern]
+        least = (share + 9 / (2 * n) - 3 * math.sqrt(share * (1 - share) / n + 9 / (4 * n * n))) / (1 + 9 / n)
+        return least >= 0.1 + len(mentions) / sum(len(lead.split()) for lead, _ in mentions)
+
+    seeds, found, accepted = {token: 1.0 for token in patterns_of if seeds_by_brute_force(token)}, {}, {}
+    while True:
+        trust, previous, accepted = seeds | found, accepted, {}
+        for pattern in filter(is_telling, beside):
+            known = set(beside[pattern]) & set(trust)
+            confidence = sum(map(trust.get, known)) / (len(set(beside[pattern])) + 1)
+            if confidence >= 0.7 and len(known) >= 3:
+                accepted[pattern] = confidence, mean(map(len, known))
+        if len(accepted) <= len(previous):
+            return found
+        found = {}
+        for token in patterns_of.keys() - seeds.keys():
+            own = [accepted[pattern] for pattern in patterns_of[token] & accepted.keys()]
+            votes = [confidence for confidence, length in own if 4 * len(token) >= length]
+            if 10 * len(votes) >= len(patterns_of[token]):
+                found[token] = 0.95 * max(votes)
+
+
 def discovered(table, texts: list[str]) -> set[str]:
     rows = find_personal_data(table(DOCS, list(enumerate(texts)))).collect()
     return {texts[row.doc_id][start:end] for row in rows for kind, start, end in row.spans if kind == "contextual"}
@@ -72,6 +107,31 @@ def test_context_lies_on_both_sides_and_every_mention_of_a_trusted_token_counts(
     assert [[texts[row.doc_id][start:end] for _, start, end in row.spans] for row in rows] == list(cases.values())
 
 
+def test_discoveries_equal_a_plain_bootstrap(table):
+    choose, mentions = random.Random(1), []
+    for lead, seed_share in {"call me on": 0.95, "fax": 0.8, "ticket": 0.5, "order": 0.05, "the": 0.95}.items():
+        for number in (choose.randrange(10_000) for _ in range(120)):
+            token = f"+1 202 555 {number:04d}" if choose.random() < seed_share else f"555 {number:04d}"
+            mentions.append((f"{prose(number, 8, 40).replace(' ', ' the ')} {lead}", token))
+    local_numbers = [token for lead, token in mentions if lead.endswith("on") and token[0] != "+"]
+    mentions += [("pager", token) for token in [*local_numbers, "77120"] * 3] + [("fax", "7"), ("fax", "4417")]
+    mentions += [("pager", f"+1 202 555 {number:04d}") for number in range(3)]
+    expected = bootstrap_by_brute_force(mentions)
+    assert {"77120", "4417"} <= set(expected) and "7" not in expected
+    assert discovered(table, [" ".join(mention) for mention in mentions]) == set(expected)
+
+
+def test_seeds_in_random_contexts_teach_no_pattern(table):
+    tokens = [f"+1 202 555 {number:04d}" if number % 20 else f"ref-{number:06d}" for number in range(600)]
+    texts = [f"{prose(seed, 3, 12)} {token} {prose(1000 + seed, 3, 12)}" for seed, token in enumerate(tokens)]
+    assert discovered(table, texts) == set()
+
+
+def test_a_short_identifier_is_found_but_not_a_number_that_stands_everywhere(table):
+    texts = [f"call me on +1 202 555 {number:04d}" for number in range(30)] + ["call me on x417", "call me on 2024"]
+    assert discovered(table, texts + [f"{prose(seed, 9)} 2024" for seed in range(30)]) == {"x417"}
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(table):
     assert discovered(table, ["write to a@example.org"] * 50 + ["write to room B-2041"]) == set()
 
