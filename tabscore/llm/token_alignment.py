@@ -8,7 +8,8 @@ words, so each distinct pair of tuples in a block of texts is aligned once and l
 Texts are never shuffled. Corpus-wide figures are counts of id pairs, which are summed within each task first.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 from pathlib import Path
@@ -26,7 +27,7 @@ from tabscore.functions.literals import sql_name
 from tabscore.llm.documents import doc_id, text_or_empty
 from tabscore.llm.scratch import Scratch, stored
 from tabscore.llm.texts import Texts, bounds_of, changes, lists, ranges, records, sums_between
-from tabscore.llm.tokens import Tokens, WordCache
+from tabscore.llm.tokens import Tokens, WordTable
 from tabscore.operators.lookups import Lookup
 
 ALIGNMENTS = """doc_id long, a_ids array<int>, b_ids array<int>, n_groups long, groups string,
@@ -35,22 +36,23 @@ ALIGNMENTS = """doc_id long, a_ids array<int>, b_ids array<int>, n_groups long,
 # The bytes that a byte-level vocabulary writes as themselves. The others are written, in order, from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE_MARK = "▁"
-_BLOCK_BYTES = 2 << 20
-_WORDS_AT_ONCE = 1024
+_BLOCK_BYTES = 1 << 20
+_TEXTS_AT_ONCE = 32
 
 
 class _Side(NamedTuple):
     """A tokenizer at work in a task, with the bytes of every id, their number, and whether they start with a space."""
 
-    cache: WordCache
+    words: WordTable
     spellings: pa.Array
     lengths: np.ndarray
     is_marked: np.ndarray
 
     @classmethod
-    def of(cls, cache: WordCache, spellings: list[bytes]) -> Self:
+    def of(cls, tokenize: Callable, spellings: list[bytes]) -> Self:
         column = pa.array(spellings, pa.large_binary())
-        return cls(cache, column, Texts.of(column).lengths, np.asarray(pc.starts_with(column, " ")))
+        is_marked = np.asarray(pc.starts_with(column, " "))
+        return cls(WordTable(tokenize, column), column, Texts.of(column).lengths, is_marked)
 
 
 @dataclass(frozen=True)
@@ -64,19 +66,21 @@ class ByteLevelTokenizer:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def load(self) -> _Side:
+        # A task has one core, so the package's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def tokenize(words: list[str]) -> Iterator[list[int]]:
-            for some in batched(words, _WORDS_AT_ONCE):
-                yield from (word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        def tokenize(texts: list[str]) -> Iterator[list[int]]:
+            for some in batched(texts, _TEXTS_AT_ONCE):
+                yield from (text.ids for text in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
         byte_of = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
         entries = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
         spellings = [(entry or "").translate(byte_of).encode("latin-1", "replace") for entry in entries]
-        return _Side.of(WordCache(tokenize), spellings)
+        return _Side.of(tokenize, spellings)
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ class PieceTokenizer:
             bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
             for number, piece in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))
         ]
-        return _Side.of(WordCache(lambda words: model.encode([word[1:] for word in words], num_threads=1)), spellings)
+        return _Side.of(lambda texts: model.encode([text[1:] for text in texts], num_threads=1), spellings)
 
 
 type AnyTokenizer = ByteLevelTokenizer | PieceTokenizer
@@ -213,7 +217,7 @@ def _aligned(texts: Texts, first: _Side, second: _Side) -> dict[str, pa.Array |
 
 def _faithful_tokens(texts: Texts, *sides: _Side) -> list[Tokens]:
     """The tokens of the whole texts, but none for a text that some side does not spell back."""
-    encoded = [side.cache.encode(texts) for side in sides]
+    encoded = [side.words.encode(texts) for side in sides]
     agree = [pc.equal(own.spelled(side.spellings).arrow(), texts.arrow()) for own, side in zip(encoded, sides)]
     return [own.emptied(np.all(agree, axis=0)) for own in encoded]
 

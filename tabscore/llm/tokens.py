@@ -7,11 +7,13 @@ place independently. The ids of a whole text are therefore those of its *words*,
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tabscore.llm.texts import Texts, bounds_of, lists, ranges
 
@@ -20,6 +22,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _CACHE_BYTES = 48 << 20
 _ENTRY_BYTES = 120
 _ID_BYTES = 4
+_TABLE_BYTES = 10 << 20
+_RUN_WORDS = 32
 
 
 class Tokens(NamedTuple):
@@ -66,11 +70,7 @@ class WordCache:
         self._tokenize, self._room, self._known = tokenize, capacity, {}
 
     def encode(self, texts: Texts) -> Tokens:
-        words = texts._replace(bounds=_word_bounds(texts))
-        numbered = words.arrow().dictionary_encode()
-        distinct = pa.array(self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        tokens = Tokens.unpacked(Texts.of(distinct.take(numbered.indices)))
-        return tokens._replace(bounds=tokens.bounds[np.searchsorted(words.bounds, texts.bounds)])
+        return _word_by_word(texts, lambda words: pa.array(self._look_up(np.asarray(words)), pa.large_binary()))
 
     def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
@@ -83,6 +83,49 @@ class WordCache:
         return found
 
 
+class WordTable:
+    """Like ``WordCache``, for texts that start with a space and a tokenizer that costs much per call.
+
+    New words are tokenised in runs, and the ``spellings`` of the ids show where each word ends. What is remembered
+    lies in two Arrow arrays of at most ``capacity`` bytes, without a Python object per word.
+    """
+
+    def __init__(
+        self, tokenize: Callable[[list[str]], Iterable[Sequence[int]]], spellings: pa.Array, capacity: int = _TABLE_BYTES
+    ):
+        self._tokenize, self._spellings, self._capacity = tokenize, spellings, capacity
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: Texts) -> Tokens:
+        return _word_by_word(texts, self._look_up)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._in_runs(Texts.of(new))])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= self._capacity:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _in_runs(self, words: Texts) -> pa.Array:
+        """Words are joined only where a text could be cut. Those of a run that is not spelled back go one by one."""
+        open_ends = 1 + np.flatnonzero(~_is_visible(words.data[words.bounds[1:] - 1]))
+        cuts = np.union1d(open_ends, [*range(0, words.size, _RUN_WORDS), words.size])
+        runs = words._replace(bounds=words.bounds[cuts]).arrow()
+        tokens = self._tokenized(runs)
+        is_faithful = np.asarray(pc.equal(tokens.spelled(self._spellings).arrow(), runs))
+        ids, is_done = tokens.emptied(is_faithful).ids, np.repeat(is_faithful, np.diff(cuts))
+        offsets = bounds_of(Texts.of(self._spellings).lengths[ids])
+        done = Tokens(ids, np.searchsorted(offsets, bounds_of(words.lengths * is_done)))
+        rest = self._tokenized(words.arrow().filter(~is_done))
+        return pc.replace_with_mask(done.packed().arrow(), ~is_done, rest.packed().arrow())
+
+    def _tokenized(self, texts: pa.Array) -> Tokens:
+        encoded = list(self._tokenize([text.decode(errors="replace") for text in texts.to_pylist()]))
+        return Tokens(np.fromiter(chain.from_iterable(encoded), np.int32), bounds_of(list(map(len, encoded))))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder``, or else in the one that the environment variable ``TOKENIZER_DIR`` names.
 
@@ -93,10 +136,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def _word_by_word(texts: Texts, look_up: Callable[[pa.Array], pa.Array]) -> Tokens:
+    """The ids of the texts, given a way to get the packed ids of distinct words."""
+    words = texts._replace(bounds=_word_bounds(texts))
+    numbered = words.arrow().dictionary_encode()
+    tokens = Tokens.unpacked(Texts.of(look_up(numbered.dictionary).take(numbered.indices)))
+    return tokens._replace(bounds=tokens.bounds[np.searchsorted(words.bounds, texts.bounds)])
+
+
+def _is_visible(octets: np.ndarray) -> np.ndarray:
+    return (octets > ord(" ")) & (octets <= ord("~"))
+
+
 def _word_bounds(texts: Texts) -> np.ndarray:
     """The borders of the texts, and every space that follows a visible ASCII character and does not end a text."""
     before, cuts = texts.data[:-1], np.zeros(len(texts.data) + 1, bool)
-    cuts[1:-1] = (texts.data[1:] == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
+    cuts[1:-1] = (texts.data[1:] == ord(" ")) & _is_visible(before)
     cuts[texts.bounds - 1] = False
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)
