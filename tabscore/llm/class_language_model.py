@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from tabscore.llm.documents import doc_id, text_or_empty
 from tabscore.llm.exchange import exchange_classes
+from tabscore.llm.parcels import FAN_OUT, PARCELS, parcel_batch
 from tabscore.llm.scratch import Scratch, stored
 from tabscore.llm.texts import Parts, Texts, bounds_of, lists, per_text, records, scramble
-from tabscore.llm.word_graph import PARCELS, Layout, WordGraph, parcel_batch
+from tabscore.llm.word_graph import Layout, WordGraph
 from tabscore.session import shard_count
 
 # A longer word is listed as a space, which no word has, followed by its SHA-256.
@@ -45,6 +46,7 @@ class ModelSettings:
 
     All words are clustered: in each pass the ``hub_words`` commonest move in turn, and then the others side by side.
     Any further word with more occurrences than a shard has tokens is a hub too, so that its bigrams are split.
+    A block of text or a shard is split at most ``fan_out`` ways in one shuffle, which affects no score either.
     """
 
     classes: int = 64
@@ -53,6 +55,7 @@ class ModelSettings:
     listed_words: int = 1 << 18
     added_count: float = 0.1
     backoff_weight: float = 0.1
+    fan_out: int = FAN_OUT
 
 
 class _Lexicon(NamedTuple):
@@ -106,7 +109,7 @@ class ClassLanguageModel:
         with Scratch(spark, "bigrams") as scratch:
             counts = texts.mapInArrow(_word_counts, "word binary, count long")
             counts = scratch.store(counts.groupBy("word").agg(F.sum("count").alias("count")))
-            layout = _layout(counts, settings.hub_words)
+            layout = _layout(counts, settings)
             lexicon = _commonest(counts, max(settings.listed_words, layout.hubs - 1))
             shared = spark.sparkContext.broadcast(tuple(lexicon))
             bigrams = texts.mapInArrow(partial(_bigram_counts, lexicon=shared, layout=layout), PARCELS)
@@ -184,11 +187,11 @@ def ending_of(words: Texts, endings: int) -> np.ndarray:
     return (scramble(last) % endings).astype(np.int64)
 
 
-def _layout(vocabulary: DataFrame, hub_words: int) -> Layout:
+def _layout(vocabulary: DataFrame, settings: ModelSettings) -> Layout:
     distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     shards = shard_count(tokens, *_SHARD_TOKENS)
     oversized = vocabulary.where(F.col("count") > tokens // shards).count()
-    return Layout(1 + min(max(hub_words, oversized), distinct), shards)
+    return Layout(1 + min(max(settings.hub_words, oversized), distinct), shards, settings.fan_out)
 
 
 def _commonest(vocabulary: DataFrame, size: int) -> _Lexicon:

@@ -6,18 +6,16 @@ hubs, shifts the class totals markedly, so they move one after another. All othe
 tasks, against the totals that this leaves.
 """
 
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.llm.parcels import groups, summed
 from tabscore.llm.scratch import Scratch
 from tabscore.llm.texts import bounds_of
-from tabscore.llm.word_graph import OWN, SHARED, WordGraph, groups, numbered, packed, reclassified, unpacked
+from tabscore.llm.word_graph import OWN, SHARED, WordGraph, numbered, reclassified
 
 # Passes end once one adds less than this to the natural log likelihood of a token.
 _TOLERANCE = 5e-3
@@ -52,17 +50,9 @@ def exchange_classes(graph: WordGraph, classes: int, scratch: Scratch) -> tuple[
 
 
 def _summed(contexts: DataFrame, graph: WordGraph, classes: int) -> list[np.ndarray]:
-    """The contexts of the hubs, and the totals of all other words by class. Tasks first add up many shards each."""
-    hubs, shards = graph.layout
-
-    def total(parcels: Iterator[bytes]) -> np.ndarray:
-        return sum((np.concatenate(unpacked(data)) for data in parcels), np.zeros((hubs + classes) * 2 * classes))
-
-    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"data": [packed(total(data.as_py() for batch in batches for data in batch["data"]))]})
-
-    shares = contexts.where(F.col("label") == SHARED).coalesce(math.isqrt(shards))
-    sums = total(row.data for row in shares.mapInArrow(subtotal, "data binary").collect())
+    """The contexts of the hubs, and the totals of all other words by class."""
+    hubs, shards = graph.layout.hubs, graph.layout.shards
+    sums = summed(contexts.where(F.col("label") == SHARED), shards, (hubs + classes) * 2 * classes)
     return np.split(sums.reshape(-1, 2 * classes), [hubs])
 
 

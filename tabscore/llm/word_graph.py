@@ -3,12 +3,9 @@
 Words are known by their *keys*. Key 0 is the border between texts, and the next ones are the commonest words, the
 *hubs*. Every other word belongs to one shard, which holds all its bigrams. A hub would overfill a shard, so its bigrams
 lie with the other word, and its counts are added up over the shards.
-
-Shards exchange *parcels*: rows of the ``shard`` that they are for, a ``label``, and packed arrays as ``data``.
 """
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -18,18 +15,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.llm.parcels import (
+    FAN_OUT,
+    PARCELS,
+    Delivery,
+    Parcel,
+    Routing,
+    halves,
+    joined,
+    opened,
+    packed,
+    parcel_batch,
+    per_shard,
+    sorted_with_places,
+    unpacked,
+)
 from tabscore.llm.scratch import Scratch
-from tabscore.llm.texts import bounds_of, changes, scramble, sums_between
+from tabscore.llm.texts import changes, scramble, sums_between
 
-PARCELS = "shard int, label int, data binary"
 # The parcels of a shard's contexts: those of its own words, and its share of the sums over all shards.
 OWN, SHARED = range(2)
-# Other labels are the number of the shard that sent the parcel.
 _KEYS, _PAIRS, _ROUTES, _CLASSES = range(-4, 0)
-_PARCELS = pa.schema({"shard": pa.int32(), "label": pa.int32(), "data": pa.binary()})
-
-type Parcel = tuple[int, int, bytes]
-type Delivery = list[tuple[int, list[np.ndarray]]]
 
 
 class Layout(NamedTuple):
@@ -37,6 +43,11 @@ class Layout(NamedTuple):
 
     hubs: int
     shards: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def routing(self) -> Routing:
+        return Routing(self.shards, self.fan_out)
 
     def owners(self, keys: np.ndarray) -> np.ndarray:
         return np.where(keys < self.hubs, -1, self._dealt(keys))
@@ -46,13 +57,13 @@ class Layout(NamedTuple):
         keys, places = np.unique(keys, return_inverse=True)
         sequence, owners = places[sequence], self.owners(keys)
         pairs, counts = np.unique(np.roll(sequence, 1) << 32 | sequence, return_counts=True)
-        first, second = _halves(pairs)
+        first, second = halves(pairs)
         lower, upper = np.minimum(owners[first], owners[second]), np.maximum(owners[first], owners[second])
         twice = np.flatnonzero((lower >= 0) & (lower != upper))
         rows = np.concatenate([np.arange(len(pairs)), twice])
-        for shard, members in groups(np.concatenate([np.where(upper < 0, self._dealt(pairs), upper), lower[twice]])):
-            at = rows[members]
-            yield shard, _PAIRS, packed(keys[first[at]], keys[second[at]], counts[at])
+        shards = np.concatenate([np.where(upper < 0, self._dealt(pairs), upper), lower[twice]])
+        lot = int(scramble(pairs.astype(np.uint64)).sum())
+        return self.routing.addressed(lot, shards, keys[first[rows]], keys[second[rows]], counts[rows])
 
     def _dealt(self, numbers: np.ndarray) -> np.ndarray:
         return (scramble(numbers.astype(np.uint64)) % self.shards).astype(np.int32)
@@ -73,9 +84,11 @@ class WordGraph:
     @classmethod
     def store(cls, bigrams: DataFrame, layout: Layout, scratch: Scratch) -> Self:
         """Add up the parcels of ``Layout.bigram_parcels``."""
-        shards, label = scratch.store(_per_shard(bigrams, partial(_assembled, layout=layout))), F.col("label")
-        routes = scratch.store(_per_shard(shards.where(label != _PAIRS), _routes))
-        return cls(layout, scratch.store(shards.where(label == _KEYS)), shards.where(label == _PAIRS), routes)
+        delivered, label = layout.routing.delivered, F.col("label")
+        shards = scratch.store(per_shard(delivered(bigrams), partial(_assembled, layout=layout)))
+        keys, requests = scratch.store(shards.where(label == _KEYS)), shards.where(~label.isin(_KEYS, _PAIRS))
+        routes = scratch.store(per_shard(keys.union(delivered(requests)), _routes))
+        return cls(layout, keys, shards.where(label == _PAIRS), routes)
 
     def in_one_class(self, number: int) -> DataFrame:
         """The classes of every shard's words, all being ``number``."""
@@ -87,15 +100,16 @@ class WordGraph:
         An ``OWN`` parcel has the classes of a shard's words, the cells that they fill, and the counts in those.
         A ``SHARED`` one has the rows of the hubs, and then a row per class with the totals of the shard's words.
         """
-        news = _per_shard(self.routes.union(shard_classes), _announced)
+        routing = self.layout.routing
+        news = routing.delivered(per_shard(self.routes.union(shard_classes), partial(_announced, routing=routing)))
         count = partial(_contexts, hub_classes=hub_classes, classes=classes)
-        return _per_shard(self.pairs.union(shard_classes).union(news), count)
+        return per_shard(self.pairs.union(shard_classes).union(news), count)
 
     def table(self, hub_classes: np.ndarray, shard_classes: DataFrame) -> DataFrame:
         """The ``word_class`` of every ``key``."""
 
         def rows(parcels: pa.Table) -> pa.Table:
-            (_, (keys,)), (_, (assigned,)) = _opened(parcels)
+            (keys,), (assigned,) = opened(parcels)
             return pa.table({"key": keys, "word_class": assigned})
 
         hubs = pa.table({"key": np.arange(len(hub_classes)), "word_class": hub_classes})
@@ -114,95 +128,49 @@ def reclassified(parcels: DataFrame, choose: Callable[..., np.ndarray]) -> DataF
     return parcels.mapInArrow(apply, PARCELS)
 
 
-def parcel_batch(parcels: Iterable[Parcel]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(_PARCELS.names, parcel)) for parcel in parcels], _PARCELS)
-
-
-def packed(*arrays: np.ndarray) -> bytes:
-    """Arrays of whole numbers from 0 up. Bytes of equal weight are put together, as they compress best that way."""
-    planes = []
-    for values in arrays:
-        width = np.min_scalar_type(int(values.max(initial=0))).itemsize
-        octets = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
-        planes.append((len(values), width, pa.compress(octets, "zstd", asbytes=True)))
-    return pickle.dumps(planes)
-
-
-def unpacked(data: bytes) -> list[np.ndarray]:
-    arrays = []
-    for size, width, octets in pickle.loads(data):
-        planes = np.frombuffer(pa.decompress(octets, size * width, "zstd"), np.uint8).reshape(width, size)
-        arrays.append(np.stack(list(planes), axis=1).ravel().view(f"<u{width}").astype(np.int64))
-    return arrays
-
-
-def groups(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value, from 0 to below 2 ** 31, with the places where it stands."""
-    values, order = _sorted(values)
-    starts = np.flatnonzero(changes(values))
-    return zip(values[starts].tolist(), np.split(order, starts[1:]))
-
-
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and the place of every value among them."""
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
-def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Small values in order, and where they stood. This is several times faster than ``argsort``."""
-    return _halves(np.sort(values.astype(np.int64) << 32 | np.arange(len(values))))
-
-
-def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return numbers >> 32, numbers & 0xFFFFFFFF
-
-
-def _per_shard(parcels: DataFrame, work: Callable[[int, Delivery], Iterator[Parcel]]) -> DataFrame:
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.table(parcel_batch(work(group["shard"][0].as_py(), _opened(group))))
-
-    return parcels.groupBy("shard").applyInArrow(apply, PARCELS)
-
-
-def _opened(parcels: pa.Table) -> Delivery:
-    """The labels and arrays of parcels, in order of their labels."""
-    labels = parcels["label"].to_numpy()
-    return [(int(labels[row]), unpacked(parcels["data"][int(row)].as_py())) for row in np.argsort(labels)]
-
-
 def _assembled(shard: int, delivery: Delivery, layout: Layout) -> Iterator[Parcel]:
-    """The keys and bigrams of a shard, and for each other shard the keys that it needs from there."""
-    keys, places = numbered(np.concatenate([arrays[side] for side in (0, 1) for _, arrays in delivery]))
-    owners, numbers, free = layout.owners(keys), keys.copy(), layout.hubs
-    members = {owner - 1: at for owner, at in groups(owners + 1) if owner}
-    for owner, at in ({shard: np.arange(0)} | members).items():
-        at = at[np.argsort(keys[at])]
-        numbers[at], free = free + np.arange(len(at)), free + len(at)
-        yield owner, _KEYS if owner == shard else shard, packed(keys[at])
+    """The keys and bigrams of a shard, and its requests for the classes of other shards' words."""
+    keys, places = numbered(np.concatenate([arrays[side] for side in (0, 1) for arrays in delivery]))
+    owners, numbers = layout.owners(keys), keys.copy()
+    words = np.flatnonzero(owners >= 0)
+    words = words[np.argsort(keys[words])]
+    words = words[sorted_with_places(np.where(owners[words] == shard, 0, owners[words] + 1))[1]]
+    numbers[words] = layout.hubs + np.arange(len(words))
+    own, others = np.split(words, [np.count_nonzero(owners == shard)])
+    yield shard, _KEYS, packed(keys[own])
+    yield from layout.routing.addressed(shard, owners[others], np.full(len(others), shard), keys[others])
     first, second = numbers[places].reshape(2, -1)
     order = np.argsort(pairs := first << 32 | second)
     starts = np.flatnonzero(changes(pairs[order]))
-    counts = np.add.reduceat(np.concatenate([arrays[2] for _, arrays in delivery])[order], starts)
+    counts = np.add.reduceat(np.concatenate([arrays[2] for arrays in delivery])[order], starts)
     yield shard, _PAIRS, packed(np.bincount(first[order[starts]]), second[order[starts]], counts)
 
 
 def _routes(shard: int, delivery: Delivery) -> Iterator[Parcel]:
-    (_, (keys,)), *requests = delivery
-    askers, sizes = np.array([(asker, len(wanted)) for asker, (wanted,) in requests], np.int64).reshape(-1, 2).T
-    steps = [np.diff(np.searchsorted(keys, wanted), prepend=0) for _, (wanted,) in requests]
-    yield shard, _ROUTES, packed(askers, bounds_of(sizes), np.concatenate([keys[:0], *steps]))
+    """Who asks for each class. The words are kept as steps round the shard's keys, as small numbers pack best."""
+    (keys,), *requests = delivery
+    askers, wanted = joined(requests, 2)
+    askers, order = sorted_with_places(askers)
+    steps = np.diff(np.searchsorted(keys, wanted[order]), prepend=0) % max(len(keys), 1)
+    yield shard, _ROUTES, packed(askers, steps)
 
 
-def _announced(shard: int, delivery: Delivery) -> Iterator[Parcel]:
-    (_, (askers, bounds, steps)), (_, (assigned,)) = delivery
-    for asker, start, end in zip(askers.tolist(), bounds, bounds[1:]):
-        yield asker, shard, packed(assigned[np.cumsum(steps[start:end])])
+def _announced(shard: int, delivery: Delivery, routing: Routing) -> Iterator[Parcel]:
+    (askers, steps), (assigned,) = delivery
+    told = assigned[np.cumsum(steps) % max(len(assigned), 1)]
+    return routing.addressed(shard, askers, np.full(len(askers), shard), told)
 
 
 def _contexts(shard: int, delivery: Delivery, hub_classes: np.ndarray, classes: int) -> Iterator[Parcel]:
-    (_, (degrees, second, counts)), (_, (own,)), *news = delivery
-    assigned = np.concatenate([hub_classes, own, *(told for _, (told,) in news)]).astype(np.int32)
+    (degrees, second, counts), (own,), *news = delivery
+    senders, told = joined(news, 2)
+    assigned = np.concatenate([hub_classes, own, told[sorted_with_places(senders)[1]]]).astype(np.int32)
     first, width = np.repeat(np.arange(len(degrees)), degrees), 2 * classes
     hub_cells, own_cells, own_counts = len(hub_classes) * width, [], []
     hubs = np.zeros(hub_cells)
@@ -211,7 +179,7 @@ def _contexts(shard: int, delivery: Delivery, hub_classes: np.ndarray, classes:
         mine = np.flatnonzero((cells >= hub_cells) & (cells < hub_cells + len(own) * width))
         own_cells.append(cells[mine] - hub_cells)
         own_counts.append(counts[mine])
-    cells, order = _sorted(np.concatenate(own_cells))
+    cells, order = sorted_with_places(np.concatenate(own_cells))
     starts = np.flatnonzero(changes(cells))
     cells, counts = cells[starts], sums_between(np.concatenate(own_counts)[order], np.append(starts, len(order)))
     totals = np.bincount(own[cells // width] * width + cells % width, counts, classes * width)

@@ -8,8 +8,9 @@ import pytest
 
 from tabscore.llm.class_language_model import ClassLanguageModel, ModelSettings, ending_of
 from tabscore.llm.jobs import language_scores
+from tabscore.llm.parcels import unpacked
 from tabscore.llm.texts import Texts
-from tabscore.llm.word_graph import WordGraph, unpacked
+from tabscore.llm.word_graph import WordGraph
 from tests.comparison import assert_rows
 from tests.llm.samples import DOCS, odd_rows, prose, with_clashing_columns
 
@@ -82,11 +83,13 @@ def test_rare_words_with_one_ending_are_placed_by_their_own_contexts(table):
     assert model.score(table(DOCS, train)).toPandas().score.min() > model.score(wrong).toPandas().score.max() + 2
 
 
-def test_classes_do_not_depend_on_how_the_work_is_divided(table, monkeypatch):
+@pytest.mark.parametrize("fan_out", [3, 256])
+def test_classes_do_not_depend_on_how_the_work_is_divided(table, monkeypatch, fan_out):
     train = [(seed, prose(seed, 10 * seed, 20 + 20 * seed)) for seed in range(20)]
     whole = ClassLanguageModel.fit(table(DOCS, train), ModelSettings(classes=4, hub_words=20))
     monkeypatch.setattr("tabscore.llm.class_language_model._SHARD_TOKENS", (300, 300))
-    divided = ClassLanguageModel.fit(table(DOCS, train), ModelSettings(classes=4, hub_words=20, listed_words=30))
+    settings = ModelSettings(classes=4, hub_words=20, listed_words=30, fan_out=fan_out)
+    divided = ClassLanguageModel.fit(table(DOCS, train), settings)
     classes = classes_of(whole, [])
     assert classes_of(divided, []) == classes
     assert_rows(divided.score(table(DOCS, train)), by_brute_force(train, train, classes, 5))
