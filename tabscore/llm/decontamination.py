@@ -4,10 +4,12 @@ The corpus stays where it is. Each task cuts its documents into shards, builds t
 and binary-searches every suffix of the benchmark in it. The hits are joined up into the longest verbatim matches.
 
 The benchmark is measured and sent to the tasks in blocks of a bounded size, one pass over the corpus per block.
+Between the passes only the matches are stored, never a text.
+
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, and are compared exactly.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.documents import doc_id, text_or_empty
+from tabscore.llm.documents import KEY, doc_id, key_columns, measured_blocks, text_or_empty
+from tabscore.llm.scratch import Scratch
 from tabscore.llm.spans import merged, total_length
 from tabscore.llm.suffixes import find_patterns, suffix_array
-from tabscore.llm.texts import ASCII_NON_ALPHANUMERIC, Parts, Texts, lists, per_text, ranges, records
+from tabscore.llm.texts import ASCII_NON_ALPHANUMERIC, Parts, Texts, bounds_of, lists, per_text, ranges, records
+from tabscore.operators.lookups import Lookup
 from tabscore.storage import materialize
 
 WINDOW_WORDS = 10
@@ -39,7 +43,7 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing, and neither does anything if the benchmark is empty. Texts
     of any length are searched whole. Repeated documents and those without an id each get their own row. Items that
-    share an id count as one, and a null ``item_id`` is the empty string.
+    share an id count as one, and a null ``item_id`` is the empty string. Further columns may have any name.
     """
     found = F.col("matches")
     lengths = F.transform(found, lambda match: match["end"] - match["start"])
@@ -62,24 +66,26 @@ def drop_contaminated(
 
 
 def _searched(docs: DataFrame, carried: Column, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    rows = docs.select(carried.alias("carried"), "text", F.array().alias("matches"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), text_or_empty())
-    for number, block in enumerate(_blocks(materialize(items.distinct()), block_bytes)):
-        # Ending the previous pass first means that no executor holds two blocks at a time.
-        rows = (materialize(rows) if number else rows).withColumn("found", _search(block, window))
-        rows = rows.select("carried", "text", "found.n_words", F.concat("matches", "found.matches").alias("matches"))
-    return rows
+    item_bytes = F.octet_length("text") + F.octet_length("item_id") + 8
+    *earlier, last = measured_blocks(materialize(items.distinct()), item_bytes, block_bytes)
+    rows, matches = docs.select(carried.alias("carried"), "text", *key_columns()), F.col("found.matches")
+    if earlier:
+        rows = _stored_matches(rows, earlier, window).attach(rows, KEY)
+        matches = F.concat(F.coalesce("matches", F.array()), matches)
+    return rows.withColumn("found", _search(last, window)).select("carried", "found.n_words", matches.alias("matches"))
+
 
+def _stored_matches(rows: DataFrame, blocks: list[DataFrame], window: int) -> Lookup:
+    """The ``matches`` of the documents that have any. Each pass ends before the next, so a task holds one block."""
 
-def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
-    """Halve the items until each part is measured to fit in ``block_bytes``, or is a single item."""
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + F.octet_length("item_id") + 8)).first()
-    if count > 1 and size > block_bytes:
-        half = F.xxhash64(F.lit(depth), "item_id", "text") < 0
-        yield from _blocks(items.where(half), block_bytes, depth + 1)
-        yield from _blocks(items.where(~half), block_bytes, depth + 1)
-    elif count or not depth:
-        yield items
+    def quoting(block: DataFrame) -> DataFrame:
+        searched = rows.select(*KEY, _search(block, window)["matches"].alias("matches"))
+        return searched.select(*KEY, F.posexplode("matches").alias("place", "match")).distinct()
+
+    with Scratch(rows.sparkSession, "benchmark-matches") as scratch:
+        found = reduce(DataFrame.union, [scratch.store(quoting(block)) for block in blocks])
+        return Lookup.store(found.groupBy(*KEY).agg(F.collect_list("match").alias("matches")))
 
 
 def _search(block: DataFrame, window: int) -> Column:
@@ -107,6 +113,14 @@ class _Items(NamedTuple):
         starts, lengths = ranges(bounds[:-1], suffixes), np.repeat(needed, suffixes)
         return cls(table["item_id"].combine_chunks(), numbered.dictionary, symbols, bounds, starts, lengths)
 
+    def within_reach_of(self, symbols: np.ndarray) -> Self:
+        """Without the suffixes that have to match a word which is not among ``symbols``."""
+        lacking = np.ones(len(self.vocabulary) + 1, bool)
+        lacking[symbols] = False
+        lacked = bounds_of(lacking[self.symbols])
+        possible = lacked[self.starts + self.lengths] == lacked[self.starts]
+        return self._replace(starts=self.starts[possible], lengths=self.lengths[possible])
+
 
 def _words(texts: Texts) -> Parts:
     return texts.lowered().words(ASCII_NON_ALPHANUMERIC)
@@ -117,7 +131,7 @@ def _search_shard(shard: Texts, items: _Items) -> pa.Array:
     # A word that no item has becomes 0, which ends a match just as the end of a document does.
     known = pc.index_in(words.spellings.arrow(), items.vocabulary).fill_null(-1).to_numpy() + 1
     symbols, bounds = words.terminated(known)
-    places, item_places, lengths = _longest_matches(symbols, items)
+    places, item_places, lengths = _longest_matches(symbols, items.within_reach_of(known))
     starts = places - bounds[np.searchsorted(bounds, places, "right") - 1]
     owners = np.searchsorted(items.bounds, item_places, "right") - 1
     found = records(

@@ -3,6 +3,7 @@ import re
 import pytest
 
 from tabscore.llm.decontamination import drop_contaminated, find_contamination
+from tabscore.llm.scratch import Scratch
 from tests.comparison import assert_rows
 from tests.llm.samples import DOCS, odd_rows, prose, with_clashing_columns
 
@@ -37,6 +38,22 @@ def test_matches_equal_brute_force_however_the_benchmark_is_divided(table, block
     assert_rows(found, [by_brute_force(*row, items, 5) for row in rows])
 
 
+def test_only_matches_are_stored_between_the_blocks_of_a_benchmark(table, monkeypatch, no_broadcasts):
+    kept, store = [], Scratch.store
+
+    def recorded(scratch: Scratch, rows):
+        stored = store(scratch, rows)
+        kept.append((stored.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", recorded)
+    rows = [(seed, prose(seed, 40)) for seed in range(30)]
+    docs = with_clashing_columns(table(DOCS, rows * 2), "matches", "match", "place")
+    clean = drop_contaminated(docs, table(ITEMS, rows[:3]), block_bytes=1)
+    assert_rows(clean, docs.where("doc_id >= 3").collect())
+    assert kept == [(["doc_id", "text_hash", "place", "match"], 1)] * 2
+
+
 def test_ten_words_contaminate_and_nine_do_not(table):
     item = prose(1, 30).split()
     quotes = [item[5:15], item[5:14], item[:5], item[5:10]]
