@@ -2,11 +2,13 @@
 
 The global order of the n-grams is cut into fragments, and every set into one segment per fragment. The overlap of two
 sets is counted in each fragment separately and summed per pair (Rong et al., "Fast and Scalable Distributed Set
-Similarity Joins for Big Data Analytics", 2017). Three filters spare most pairs, and none of them loses a link:
+Similarity Joins for Big Data Analytics", 2017). Four filters spare most pairs, and none of them loses a link:
 
 1. A document with too many n-grams that nobody else has can link with nothing.
 2. Documents with equal sets become one node.
 3. Linked nodes share one of their rarest n-grams, and have enough others left to reach the threshold.
+4. Two sets differ in every slice of the n-grams of which one holds an odd and the other an even number. That bounds
+   their overlap at about a bit per n-gram, so only pairs that come close to a link have their segments joined.
 
 N-grams are compared by 64-bit fingerprints, and whole sets by 256-bit digests.
 """
@@ -51,7 +53,7 @@ class Similarity:
 
     def reached(self, overlap: Column) -> Column:
         """Whether sets of ``size`` and ``partner_size`` with this overlap link."""
-        return 100 * overlap >= self.percent * (F.col("size") + F.col("partner_size") - overlap)
+        return (100 + self.percent) * overlap >= self.percent * (F.col("size") + F.col("partner_size"))
 
 
 class SimilarPairs(NamedTuple):
@@ -83,7 +85,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A text of fewer words than a shingle is one shingle. A null text, or one without words, has an empty set and
     links with nothing. Texts of any length are read whole. Every row is a document, so repeated rows link with each
-    other; a null id comes after all others. No rows give no rows.
+    other; a null id comes after all others. Further columns may have any name. No rows give no rows.
     """
     return _groups(docs, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
@@ -120,6 +122,20 @@ def _heat(seed: int) -> Column:
     return F.floor(lot * F.coalesce("heats", F.lit(1)))
 
 
+def _unequal_slices(ours: Column, theirs: Column) -> Column:
+    """The bits in which two lists of parities differ, once the longer is folded onto the shorter."""
+    width, zero = F.least(F.size(ours), F.size(theirs)), F.lit(0).cast("long")
+
+    def folded(words: Column, first: Column) -> Column:
+        places = F.sequence(first, F.size(words) - 1, width)
+        return F.aggregate(places, zero, lambda word, place: word.bitwiseXOR(words[place]))
+
+    def add_word(count: Column, place: Column) -> Column:
+        return count + F.bit_count(folded(ours, place).bitwiseXOR(folded(theirs, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), zero, add_word)
+
+
 class _Join:
     """The stored tables of one join. Aggregates are stored before they are joined back, so hot keys can be split."""
 
@@ -130,11 +146,13 @@ class _Join:
         self.sets = scratch.store(
             beside(texts, private, ["owner"]).mapInArrow(
                 partial(_segmented_sets, similarity=similarity),
-                "doc_id long, text_hash long, n_shingles long, digest binary, segments array<array<long>>",
+                "doc_id long, text_hash long, n_shingles long, digest binary, "
+                "segments array<array<long>>, parities array<long>",
             )
         )
         distinct = self.sets.where("digest is not null").groupBy("digest", F.col("n_shingles").alias("size"))
-        distinct = distinct.agg(F.min(_precedence()).alias("first"), F.first("segments").alias("segments"))
+        contents = [F.first(name).alias(name) for name in ("segments", "parities")]
+        distinct = distinct.agg(F.min(_precedence()).alias("first"), *contents)
         self.nodes = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
         self.prefixes = scratch.store(self._prefixes())
 
@@ -189,7 +207,16 @@ class _Join:
         pairs = contested.where("root != largest").join(partners, keys)
         pairs = pairs.where("partner_root = largest or partner_root < root")
         pairs = pairs.where(self.similarity.reached(F.least("left", "partner_left")))
-        return pairs.selectExpr("greatest(node, partner) as node", "least(node, partner) as partner").distinct()
+        pairs = pairs.selectExpr("greatest(node, partner) as node", "least(node, partner) as partner").distinct()
+        return self.plausible(pairs)
+
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that would link if each slice of unequal parity hid just one n-gram that they do not share."""
+        ours = self.nodes.select("node", "size", "parities")
+        met = pairs.join(ours, "node").join(ours.toDF("partner", "partner_size", "partner_parities"), "partner")
+        unshared = _unequal_slices(F.col("parities"), F.col("partner_parities"))
+        greatest_overlap = F.shiftright(F.col("size") + F.col("partner_size") - unshared, 1)
+        return met.where(self.similarity.reached(greatest_overlap)).select("node", "partner")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their ``jaccard``: partial overlaps are counted per fragment, then summed."""
@@ -314,5 +341,6 @@ def _segmented_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -
                 "n_shingles": sets.sizes,
                 "digest": linkable.digests(),
                 "segments": linkable.segments(similarity.fragments),
+                "parities": linkable.parities(),
             }
             yield pa.record_batch({name: batch[name][rows] for name in KEY} | columns)

@@ -50,6 +50,18 @@ class ShingleSets(NamedTuple):
         sets = np.split(self.shingles, self.bounds[1:-1])
         return pa.array([hashlib.sha256(members).digest() if len(members) else None for members in sets], pa.binary())
 
+    def parities(self) -> pa.Array:
+        """For each set, a bit per slice of the n-grams that says whether it holds an odd number of them.
+
+        A set has at least as many slices as n-grams. They fill a power of two of 64-bit words, so that a longer list
+        can be folded onto a shorter one. An empty set has none.
+        """
+        widths = (self.sizes > 0) << np.ceil(np.log2(np.maximum(self.sizes / 64, 1))).astype(np.int64)
+        bounds, owners, shingles = bounds_of(widths), self.owners, self.shingles.view(np.int64)
+        words = np.zeros(bounds[-1], np.int64)
+        np.bitwise_xor.at(words, bounds[owners] + (shingles >> 6 & widths[owners] - 1), 1 << (shingles & 63))
+        return lists(bounds, words)
+
     def segments(self, fragments: int) -> pa.Array:
         """Each set as one list of shingles per fragment."""
         cells = self.owners * fragments + fragment_of(self.shingles, fragments)

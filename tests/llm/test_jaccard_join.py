@@ -108,6 +108,21 @@ def test_pages_of_one_template_are_never_held_against_each_other(table, monkeypa
     assert contested == [0]
 
 
+def test_pages_of_shared_blocks_have_their_segments_joined_only_if_they_nearly_link(table, checked_pairs):
+    blocks = [prose(seed, 30) for seed in range(40)]
+    rows = [(seed, " ".join(random.Random(seed).sample(blocks, 10))) for seed in range(400)]
+    rows += [(400 + seed, edited(text, seed, 4)) for seed, text in rows[:20]]
+    assert_rows(near_copy_groups(table(DOCS, rows)), groups_by_brute_force(rows, Similarity()))
+    assert sum(checked_pairs) < 2 * len(rows)
+
+
+def test_sets_link_across_the_sizes_at_which_their_parities_double(table):
+    sizes = [(56, 64), (64, 65), (100, 133), (250, 300), (400, 533), (1000, 1333)]
+    rows = [(2 * seed + side, prose(seed, pair[side] + 4)) for seed, pair in enumerate(sizes) for side in (0, 1)]
+    expected = [(2 * seed, 2 * seed + 1, fewer / more) for seed, (fewer, more) in enumerate(sizes)]
+    assert_rows(similar_pairs(table(DOCS, rows)).links, expected)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
     rows = [(3, prose(1, 90)), (2, edited(prose(1, 90), 1, 1)), *[(4, prose(2, 9))] * 2]
     rows += [(5, None), (6, ""), (None, "x")]
