@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -17,6 +18,42 @@ def planned(sizes, weights, budget: float):
     return plan.assign(taken=plan["size"] * plan.copies, expected=plan["size"] * plan.rate)
 
 
+def reaching(wanted: float, rising, low: float, high: float) -> float:
+    """Where a rising function reaches a value, by bisection."""
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < wanted else (low, middle)
+    return high
+
+
+def balanced_by_brute_force(sizes: dict, weights: dict, budget: float) -> dict:
+    """The target of each source and the rates of its documents."""
+
+    def targets(level: float) -> dict:
+        return {source: min(level * weights[source], 2 * sum(own)) for source, own in sizes.items()}
+
+    def rates(source: str | None, tilt: float) -> list[float]:
+        return [min(2, math.exp(tilt * size)) for size in sizes[source]]
+
+    def balanced(source: str | None, target: float) -> list[float]:
+        return rates(source, reaching(target, lambda tilt: math.sumprod(rates(source, tilt), sizes[source]), -1, 1))
+
+    level = reaching(budget * sum(map(sum, sizes.values())), lambda level: sum(targets(level).values()), 0, 1e9)
+    return {source: (target, balanced(source, target)) for source, target in targets(level).items()}
+
+
+@pytest.mark.parametrize("budget", [0.6, 1.5])
+def test_targets_and_rates_equal_brute_force(table, budget):
+    choose, weights = random.Random(1), {"a": 5.0, "b": 2.0, "c": 1.0, None: 5.0}
+    sizes = {source: choose.choices(range(1, 300), k=count) for source, count in zip(weights, (9, 60, 120, 150))}
+    flat = [(source, size) for source, own in sizes.items() for size in own]
+    rows = table(SIZES, [(number, *row) for number, row in enumerate(flat)])
+    plan = planned(rows, table(WEIGHTS, list(weights.items())), budget).sort_values("doc_id")
+    expected = balanced_by_brute_force(sizes, weights, budget).values()
+    assert plan.target.tolist() == pytest.approx([target for target, rates in expected for _ in rates])
+    assert plan.rate.tolist() == pytest.approx([rate for _, rates in expected for rate in rates], rel=5e-3)
+
+
 def test_weights_go_round_in_code_point_order_with_null_last(table):
     docs = table("source string", [(name,) for name in ["b", None, "😀", "B", "￮", "b"]])
     assert_rows(repeating_weights(docs, (5, 2, 1)), [("B", 5), ("b", 2), ("￮", 1), ("😀", 5), (None, 2)])
