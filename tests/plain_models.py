@@ -81,14 +81,18 @@ def six_features(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def state_components(folder: str, price_count: int, gaps_from_states: bool) -> tuple[np.ndarray, np.ndarray]:
     """The five standardised state-cost components of the training rows and of the test rows."""
+    known, unknown = unscaled_state_components(folder, price_count, gaps_from_states)
+    return known / known.std(axis=0), unknown / known.std(axis=0)
+
+
+def unscaled_state_components(folder: str, price_count: int, gaps_from_states: bool) -> list[np.ndarray]:
     train, test, costs = salary_tables(folder)
     columns = [f"col_{number}" for number in range(1, price_count + 1)]
     states = costs.groupby(["country", "state"])[columns].median()
     states = states.fillna((states if gaps_from_states else costs[columns]).median()).dropna(axis=1)
     known, unknown = (rows.merge(states.reset_index(), how="left")[states.columns] for rows in (train, test))
     known, unknown = known.fillna(known.median()), unknown.fillna(known.median())
-    projected = [((rows - known.mean()) @ principal_axes(known, 5)).to_numpy() for rows in (known, unknown)]
-    return projected[0] / projected[0].std(axis=0), projected[1] / projected[0].std(axis=0)
+    return [((rows - known.mean()) @ principal_axes(known, 5)).to_numpy() for rows in (known, unknown)]
 
 
 def logistic_weights(inputs: np.ndarray, labels: np.ndarray, rate: float, epochs: int) -> np.ndarray:

@@ -70,7 +70,8 @@ def test_a_job_with_all_its_outputs_reads_its_table_once(spark, small_data, monk
         tapped = rows.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), rows.schema)
         return tapped if wanted == name else rows
 
-    monkeypatch.setattr(f"{job.__module__}.read_table", counted)
+    reader = "tabscore.sources.map_files" if name == "map_files" else job.__module__
+    monkeypatch.setattr(f"{reader}.read_table", counted)
     job(spark, small_data).collect()
     assert seen.value == read_table(spark, small_data, name).count()
 

@@ -182,9 +182,8 @@ def test_both_component_models_are_validated_on_the_same_folds(results, folders,
     assert (found.network_rmse < 1.1 * found.ridge_rmse).all()
     folds = plain.ordered_folds(found.row_count.sum())
     for scales, design in ((found.ridge_scale, (10, True)), (found.network_scale, (15, False))):
-        first = np.asarray(plain.state_components(medium_data, *design)[0])[:, 0]
-        whole = scales / [first[folds != fold].std() for fold in found.fold]
-        assert whole.tolist() == pytest.approx([whole[0]] * 5) and whole[0] > 1
+        first = plain.unscaled_state_components(medium_data, *design)[0][:, 0]
+        assert scales.tolist() == pytest.approx([first[folds != fold].std() for fold in found.fold])
     summary = delivered(folders[model_jobs.validate_pca_models], "error_summary")
     assert float(summary[1]["std_rmse"]) == pytest.approx(found.network_rmse.std(ddof=0))
 
