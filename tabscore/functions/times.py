@@ -38,7 +38,9 @@ def epoch_micros(moment: datetime) -> int:
 def stored_micros(rows: DataFrame, name: str) -> Column:
     """``epoch_micros`` for a column of timestamps with or without a zone."""
     if rows.schema[name].dataType == TimestampNTZType():
-        return F.timestamp_diff("microsecond", F.expr("timestamp_ntz'1970-01-01'"), F.col(name))
+        # ``timestamp_diff`` goes through the session's zone, which moves the times that its clocks skip in spring.
+        seconds = (F.col(name) - F.expr("timestamp_ntz'1970-01-01'")).cast("decimal(19, 6)")
+        return (seconds * 1_000_000).cast("long")
     return F.unix_micros(name)
 
 

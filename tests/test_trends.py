@@ -3,6 +3,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from tabscore.functions.times import epoch_micros, stored_micros
 from tabscore.plans.trends import measures
 from tests.comparison import assert_rows
 
@@ -31,10 +32,17 @@ def test_angles_skip_zero_prefixes_and_stop_at_the_shorter_vector(table):
 
 
 @pytest.mark.parametrize(("kind", "zone"), [("timestamp_ntz", None), ("timestamp", UTC)])
-def test_series_are_filled_at_their_stored_times(table, kind, zone):
+def test_series_are_filled_at_their_stored_times(spark, kind, zone):
     midnight = datetime(2024, 3, 1, tzinfo=zone)
-    rows = [(1, midnight + timedelta(minutes=minutes), 7, value) for minutes, value in [(-20, 0), (20, 8)]]
-    events = table(f"event_id bigint, ts {kind}, user_id bigint, value double", rows)
+    rows = [(1, midnight + timedelta(minutes=minutes), 7, value) for minutes, value in [(-20, 0.0), (20, 8.0)]]
+    events = spark.createDataFrame(rows, f"event_id bigint, ts {kind}, user_id bigint, value double")
     filled = measures.regular_series(events, "user_id", datetime(2024, 2, 29, 23, 30), datetime(2024, 3, 1, 0, 45), 15)
     expected = [(7, date(2024, 2, 29), 1410, 0), (7, date(2024, 2, 29), 1425, 1)]
     assert_rows(filled, expected + [(7, date(2024, 3, 1), *point) for point in [(0, 4), (15, 7), (30, 8)]])
+
+
+def test_a_time_without_a_zone_is_kept_even_if_the_sessions_clocks_skip_it(spark):
+    session, moments = spark.newSession(), [datetime(2024, 3, 31, 2, 30, 0, 1), datetime(1960, 5, 1, 0, 0, 0, 999_999)]
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    rows = session.createDataFrame([(moment,) for moment in moments], "ts timestamp_ntz")
+    assert [row[0] for row in rows.select(stored_micros(rows, "ts")).collect()] == list(map(epoch_micros, moments))
