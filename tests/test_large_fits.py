@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tabscore.models import packed_rows, trees
 from tabscore.models.trees import BoostSettings, ForestSettings, TreeEnsemble, TreeExamples
+from tabscore.plans.salary import teachers
+from tabscore.plans.salary.distillation import train_network_student
 from tabscore.sources.outputs import Outputs
 from tabscore.storage import shared_folder
 
@@ -59,3 +61,15 @@ def test_packed_trees_do_not_depend_on_partitioning_and_survive_saving(spark, gr
     outputs.write_model("trees", fitted(1))
     monkeypatch.setattr(packed_rows, "_MOST_COLLECTED_BYTES", 0)
     assert outputs.read_model("trees", TreeEnsemble) == fitted(3)
+
+
+def test_a_network_student_learns_from_packed_teachers(table, packing, monkeypatch):
+    monkeypatch.setattr(teachers, "fit_boosted", lambda examples: trees.fit_boosted(examples, BoostSettings(trees=1)))
+    rows = [(n, "X", "s", "c", "clerk" if n % 3 else "vet", 30_000 if n % 3 else 90_000) for n in range(600)]
+    place = {"cost_id": 1, "country": "X", "state": "s", "city": "c"} | {f"col_{n}": 1.0 for n in range(1, 25)}
+    train = table("salary_train", rows)
+    training = train_network_student(train, table("cost_of_living", [place]))
+    predicted = training.model.predict(train.where("id < 2")).orderBy("id").toPandas()
+    assert len(training.reports["student_errors"]) == 7
+    assert predicted.teacher_mean.tolist() == pytest.approx([90_000, 30_000])
+    assert predicted.salary_average.tolist() == pytest.approx([90_000, 30_000], rel=0.1)
