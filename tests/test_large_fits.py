@@ -73,3 +73,12 @@ def test_a_network_student_learns_from_packed_teachers(table, packing, monkeypat
     assert len(training.reports["student_errors"]) == 7
     assert predicted.teacher_mean.tolist() == pytest.approx([90_000, 30_000])
     assert predicted.salary_average.tolist() == pytest.approx([90_000, 30_000], rel=0.1)
+
+
+def test_packed_teachers_add_their_columns_to_every_row(grid, packing, monkeypatch):
+    monkeypatch.setattr(teachers, "fit_boosted", lambda examples: trees.fit_boosted(examples, BoostSettings(trees=2)))
+    fitted = teachers.Teachers.forest_and_boosted(grid.withColumn(teachers.LABEL, F.col("y")), FEATURES)
+    taught = fitted.transform(grid).toPandas()
+    assert (len(taught), list(taught)) == (6000, [*grid.columns, *fitted.columns])
+    assert (taught.groupby(FEATURES, dropna=False)[fitted.predictions].nunique() == 1).all(axis=None)
+    assert all((taught[name] - taught.y).std() < 0.2 * taught.y.std() for name in fitted.predictions)
