@@ -82,3 +82,10 @@ def test_packed_teachers_add_their_columns_to_every_row(grid, packing, monkeypat
     assert (len(taught), list(taught)) == (6000, [*grid.columns, *fitted.columns])
     assert (taught.groupby(FEATURES, dropna=False)[fitted.predictions].nunique() == 1).all(axis=None)
     assert all((taught[name] - taught.y).std() < 0.2 * taught.y.std() for name in fitted.predictions)
+
+
+def test_packed_importances_are_shares_of_the_removed_error(spark, packing):
+    rows = spark.range(8000).selectExpr("id", "id % 2 as a", "id div 2 % 2 as b", "1 as c", "20D * a + 10 * b as y")
+    examples = TreeExamples.store(rows, FEATURES, "y")
+    for fit, settings in [(trees.fit_forest, ForestSettings(9, 3)), (trees.fit_boosted, BoostSettings(2, 3))]:
+        assert fit(examples, settings).importances() == pytest.approx([0.8, 0.2, 0], abs=0.01)
