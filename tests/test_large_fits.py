@@ -89,3 +89,25 @@ def test_packed_importances_are_shares_of_the_removed_error(spark, packing):
     examples = TreeExamples.store(rows, FEATURES, "y")
     for fit, settings in [(trees.fit_forest, ForestSettings(9, 3)), (trees.fit_boosted, BoostSettings(2, 3))]:
         assert fit(examples, settings).importances() == pytest.approx([0.8, 0.2, 0], abs=0.01)
+
+
+def test_packed_early_stopping_keeps_the_best_round_on_the_validation_rows(grid, packing, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    checks = grid.where("id >= 5700")
+    examples = trees.BinnedExamples.store(grid.where("id < 200"), FEATURES, "y", checks)
+    settings = BoostSettings(trees=100, depth=3, rate=0.9, row_share=0.8, feature_share=0.8)
+    model = trees.fit_boosted_until_stalled(examples, settings, patience=2)
+    (line,) = teachers.Teachers({"deep": model}, {}).stopping_report()
+    assert (line["kept"], line["grown"] - 2, line["judged_on"]) == (*[model.tree_count] * 2, "validation rows")
+
+    (own,), errors = model.members, []
+    binned = np.array(own.bins.transform(checks).select("y", *own.bins.bin_columns).collect())
+    misses = binned[:, 0] - own.start
+    for features, limits, leaves in zip(*map(np.array, (own.features, own.limits, own.leaves))):
+        nodes = np.zeros(len(binned), int)
+        for _ in range(settings.depth):
+            nodes = 2 * nodes + 1 + (binned[range(len(binned)), 1 + features[nodes]] > limits[nodes])
+        misses -= leaves[nodes - len(features)]
+        errors.append((misses**2).mean())
+    assert 1 < model.tree_count == 1 + np.argmin(errors)
+    assert model.transform(checks, "p").agg(F.expr("avg(pow(p - y, 2))")).first()[0] == pytest.approx(min(errors))
