@@ -111,3 +111,13 @@ def test_packed_early_stopping_keeps_the_best_round_on_the_validation_rows(grid,
         errors.append((misses**2).mean())
     assert 1 < model.tree_count == 1 + np.argmin(errors)
     assert model.transform(checks, "p").agg(F.expr("avg(pow(p - y, 2))")).first()[0] == pytest.approx(min(errors))
+
+
+def test_packed_stopped_teachers_start_from_the_mean_and_weigh_features_by_splits(table, packing):
+    rows = table("a double, b double, y double", [(a, b, 100 * a + 10 * b) for a in (0, 1) for b in (0, 1)] * 2)
+    examples = trees.BinnedExamples.store(rows, ["a", "b"], "y")
+    model = trees.fit_boosted_until_stalled(examples, BoostSettings(trees=7, depth=2, rate=0.5), patience=2)
+    assert examples.packed.size == 8
+    assert all(row.p - row.y == pytest.approx((55 - row.y) / 2**7) for row in model.transform(rows, "p").collect())
+    assert model.members[0].judged_on == "training rows"
+    assert model.importances() == pytest.approx([1 / 3, 2 / 3])
