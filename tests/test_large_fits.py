@@ -121,3 +121,19 @@ def test_packed_stopped_teachers_start_from_the_mean_and_weigh_features_by_split
     assert all(row.p - row.y == pytest.approx((55 - row.y) / 2**7) for row in model.transform(rows, "p").collect())
     assert model.members[0].judged_on == "training rows"
     assert model.importances() == pytest.approx([1 / 3, 2 / 3])
+
+
+def test_a_packed_forest_draws_bootstrap_samples(spark, packing):
+    rows = spark.range(2500).selectExpr("id", "1 as x", "100D * (id % 2) as y")
+    forest = trees.fit_forest(TreeExamples.store(rows, ["x"], "y"), ForestSettings(trees=400, depth=1))
+    means = forest.members[0].start + 400 * np.array(forest.members[0].leaves)[:, 0]
+    assert forest.tree_count == 400
+    assert (means.mean(), means.std()) == pytest.approx((50, 50 / 2500**0.5), abs=0.15)
+
+
+def test_a_packed_forest_keeps_its_leaves_large_enough(spark, packing):
+    rows = spark.range(1000).selectExpr("id", "int(id < 20) as x", "100D * x as y")
+    examples, ends = TreeExamples.store(rows, ["x"], "y"), rows.where("id in (0, 999)")
+    small, large = (trees.fit_forest(examples, ForestSettings(5, 1, leaf_rows)) for leaf_rows in (2, 100))
+    assert predictions(small, ends) == pytest.approx([100, 0], abs=1e-6)
+    assert len(set(predictions(large, ends))) == 1
