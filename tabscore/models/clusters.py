@@ -1,4 +1,4 @@
-"""K-means clustering, keeping the best of several MLlib runs."""
+"""K-means clustering, keeping the best of several starts: MLlib runs on small tables, shared passes on large ones."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.literals import sql_name
-from tabscore.models.matrices import matrix_function
+from tabscore.models.lloyd import best_centres
+from tabscore.models.matrices import Blocks, matrix_function
 from tabscore.models.validation import SEED
 from tabscore.session import concurrently, dealt_repeatably, shard_count
 from tabscore.storage import materialize
@@ -21,6 +22,8 @@ from tabscore.storage import materialize
 # A run ends only when the centres' squared movements add up to less than this share of the mean column variance.
 TOLERANCE = 1e-4
 _UNLIMITED = 2**31 - 1
+_MOST_MLLIB_ROWS = 50_000
+_BLOCK_ROWS = 45_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -33,24 +36,20 @@ class Clusters:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], count: int, starts: int = 10, seed: int = SEED) -> Self:
         """Keep the start with the lowest sum of squared distances. The columns must hold no nulls."""
-        spark, names = rows.sparkSession, [sql_name(name) for name in columns]
+        names = [sql_name(name) for name in columns]
         size, *variances = rows.selectExpr("count(*)", *[f"var_pop({name})" for name in names]).first()
         if not size or not columns:
             return cls(list(columns), [[0.0] * len(columns)])
         distinct = rows.groupBy(F.array(*names).alias("point")).count()
-        dealt = dealt_repeatably(distinct, shard_count(size, 50_000, 1_000_000), "point")
-        points = materialize(dealt.select(array_to_vector("point").alias("features"), "count"))
         tolerance = float(np.sqrt(TOLERANCE * np.mean(variances) / count))
-        # MLlib's block solver fails when there are fewer distinct rows than clusters.
-        options = {"k": count, "maxIter": _UNLIMITED, "tol": tolerance, "solver": "row", "weightCol": "count"}
-        runs = [KMeans(seed=seed + start, **options) for start in range(starts)]
-        points.persist()
-        try:
-            models = concurrently(spark, *[partial(run.fit, points) for run in runs])
-        finally:
-            points.unpersist()
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return cls._numbered(columns, [centre.tolist() for centre in best.clusterCenters()])._filled(rows, count)
+        if size <= _MOST_MLLIB_ROWS:
+            centres = _best_of_mllib(distinct, count, starts, tolerance, seed)
+        else:
+            coordinates = {f"_{place}": F.col("point")[place] for place in range(len(names))}
+            points = distinct.withColumns(coordinates).select(*coordinates, "count")
+            with Blocks(points, shard_count(size, *_BLOCK_ROWS), F.xxhash64(*coordinates)) as blocks:
+                centres = best_centres(blocks, count, starts, tolerance, seed)
+        return cls._numbered(columns, centres.tolist())._filled(rows, count)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` and the Euclidean ``distance`` to its centre."""
@@ -82,3 +81,17 @@ class Clusters:
             if len(used) == count or distance == 0:
                 return self._numbered(self.columns, used)
             clusters = self._numbered(self.columns, [*used, outlier])
+
+
+def _best_of_mllib(distinct: DataFrame, count: int, starts: int, tolerance: float, seed: int) -> np.ndarray:
+    dealt = dealt_repeatably(distinct, 1, "point")
+    points = materialize(dealt.select(array_to_vector("point").alias("features"), "count"))
+    # MLlib's block solver fails when there are fewer distinct rows than clusters.
+    options = {"k": count, "maxIter": _UNLIMITED, "tol": tolerance, "solver": "row", "weightCol": "count"}
+    runs = [KMeans(seed=seed + start, **options) for start in range(starts)]
+    points.persist()
+    try:
+        models = concurrently(points.sparkSession, *[partial(run.fit, points) for run in runs])
+    finally:
+        points.unpersist()
+    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tabscore.models import packed_rows, trees
+from tabscore.models import clusters, packed_rows, trees
 from tabscore.models.trees import BoostSettings, ForestSettings, TreeEnsemble, TreeExamples
 from tabscore.plans.salary import teachers
 from tabscore.plans.salary.distillation import train_network_student
@@ -137,3 +137,12 @@ def test_a_packed_forest_keeps_its_leaves_large_enough(spark, packing):
     small, large = (trees.fit_forest(examples, ForestSettings(5, 1, leaf_rows)) for leaf_rows in (2, 100))
     assert predictions(small, ends) == pytest.approx([100, 0], abs=1e-6)
     assert len(set(predictions(large, ends))) == 1
+
+
+def test_k_means_starts_share_their_passes_over_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(clusters.KMeans, "fit", None)
+    rows = spark.range(100_000).selectExpr(*[f"if(id % 3 = 0, 1, hash(id, {n}) / 1e9) as v{n}" for n in range(3)])
+    fitted = clusters.Clusters.fit(rows, rows.columns, 8, starts=3)
+    means = fitted.transform(rows).groupBy("cluster").avg(*rows.columns).orderBy("cluster").drop("cluster")
+    assert len(fitted.centres) == 8
+    np.testing.assert_allclose(means.collect(), fitted.centres, atol=0.01)
