@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabscore.models import clusters, packed_rows, trees
 from tabscore.models.trees import BoostSettings, ForestSettings, TreeEnsemble, TreeExamples
 from tabscore.plans.salary import teachers
+from tabscore.plans.salary.area_features import AreaCosts
 from tabscore.plans.salary.distillation import train_network_student
 from tabscore.sources.outputs import Outputs
 from tabscore.storage import shared_folder
@@ -146,3 +147,11 @@ def test_k_means_starts_share_their_passes_over_a_large_table(spark, monkeypatch
     means = fitted.transform(rows).groupBy("cluster").avg(*rows.columns).orderBy("cluster").drop("cluster")
     assert len(fitted.centres) == 8
     np.testing.assert_allclose(means.collect(), fitted.centres, atol=0.01)
+
+
+def test_area_cost_types_come_from_shared_k_means_passes(table, monkeypatch):
+    monkeypatch.setattr(clusters.KMeans, "fit", None)
+    monkeypatch.setattr(clusters, "_MOST_MLLIB_ROWS", 0)
+    costs = table("cost_of_living", [(n, "X", f"s{n % 8}", f"c{n}", *[1000 * (n % 8) + n] * 24) for n in range(40)])
+    typed = AreaCosts.with_cost_types(costs).transform(costs.select("country", "state").distinct())
+    assert {row.state: row.cluster for row in typed.collect()} == {f"s{n}": n for n in range(8)}
