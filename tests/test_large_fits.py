@@ -155,3 +155,9 @@ def test_area_cost_types_come_from_shared_k_means_passes(table, monkeypatch):
     costs = table("cost_of_living", [(n, "X", f"s{n % 8}", f"c{n}", *[1000 * (n % 8) + n] * 24) for n in range(40)])
     typed = AreaCosts.with_cost_types(costs).transform(costs.select("country", "state").distinct())
     assert {row.state: row.cluster for row in typed.collect()} == {f"s{n}": n for n in range(8)}
+
+
+def test_shared_k_means_passes_cope_with_fewer_points_than_clusters(spark, monkeypatch):
+    monkeypatch.setattr(clusters.KMeans, "fit", None)
+    rows = spark.range(60_000).selectExpr("1e9 + if(id = 0, 7, id % 2) as v")
+    assert clusters.Clusters.fit(rows, ["v"], 8, starts=2).centres == [[1e9], [1e9 + 1], [1e9 + 7]]
