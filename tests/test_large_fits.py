@@ -161,3 +161,16 @@ def test_shared_k_means_passes_cope_with_fewer_points_than_clusters(spark, monke
     monkeypatch.setattr(clusters.KMeans, "fit", None)
     rows = spark.range(60_000).selectExpr("1e9 + if(id = 0, 7, id % 2) as v")
     assert clusters.Clusters.fit(rows, ["v"], 8, starts=2).centres == [[1e9], [1e9 + 1], [1e9 + 7]]
+
+
+def test_packed_boosting_equals_mllib_and_leaves_no_checkpoints(spark, grid, monkeypatch):
+    rows, settings = grid.withColumn("copies", 1 + F.col("id") % 3), BoostSettings(trees=4, depth=7, leaf_rows=1)
+    expected = trees.fit_boosted(TreeExamples.store(rows, FEATURES, "y", "copies"), settings)
+    monkeypatch.setattr(packed_rows, "PACKING_ROWS", 0)
+    examples = TreeExamples.store(rows.drop("id"), FEATURES, "y", "copies")
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    stored = set(folder.iterdir())
+    found = trees.fit_boosted(examples, settings)
+    assert set(folder.iterdir()) <= stored
+    assert predictions(found, rows) == pytest.approx(predictions(expected, rows), abs=1e-4)
+    assert found.importances() == pytest.approx(expected.importances())
