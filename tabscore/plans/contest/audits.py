@@ -7,9 +7,11 @@ from tabscore.functions.metrics import rmspe
 from tabscore.functions.numeric import finite
 from tabscore.functions.times import utc_day
 from tabscore.operators.lookups import Lookup
+from tabscore.session import task_count
 
 # 2**14 registers give a standard error of 0.8%, so an estimate is all but certain to lie within 5%.
 _SKETCH_LOG_SIZE = 14
+_TASK_ROWS = 50_000, 1_000_000
 
 
 def coverage(submissions: DataFrame, truth: DataFrame) -> DataFrame:
@@ -52,10 +54,13 @@ def segment_errors(submissions: DataFrame, described_truth: DataFrame, segment:
     lookup = Lookup.store(names.attach(scorable, segment).select("id", "actual", "segment_no"))
     predicted, actual = F.col("salary_average"), F.col("actual")
     usable = submissions.where(finite(predicted).isNotNull())
+    # An entrant seldom repeats within a segment, so grouping before the shuffle would hold most of a scan in memory.
+    tasks = task_count(submissions.sparkSession, submissions.count(), *_TASK_ROWS)
 
     # Two distinct counts in one aggregation would triple every row, so the test rows are counted on their own.
     errors = (
         lookup.join(usable, ["id"], "inner")
+        .repartition(tasks, "segment_no", "student_id")
         .groupBy("segment_no")
         .agg(
             F.count("*").alias("predictions"),

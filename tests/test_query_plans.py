@@ -1,7 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tabscore.plans.contest import audits
 from tabscore.plans.contest.jobs import entrant_regression_metrics, grade_distribution, upsert_latest_predictions
 from tabscore.plans.exams.jobs import failed_check_rows, grade_exam_checks, majority_vote
 from tabscore.plans.gradebooks.jobs import gradebook_reconcile
@@ -78,3 +81,13 @@ def test_a_job_with_all_its_outputs_reads_its_table_once(spark, small_data, monk
 
 def test_replaced_uploads_are_dropped_before_the_shuffle(spark, small_data):
     assert "row_number(), 1, Partial" in plan_of(averaged_model_predictions(spark, small_data))
+
+
+def test_entrants_per_segment_are_gathered_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(audits, "_TASK_ROWS", (100, 100))
+    truth = spark.range(10).selectExpr("id", "id % 2 as role", "100D as actual")
+    sent = spark.range(1300).selectExpr("string(id div 10) as student_id", "id % 10 as id", "110D as salary_average")
+    errors = audits.segment_errors(sent, truth, ["role"])
+    after, before = re.split(r"hashpartitioning\(segment_no#\w+, student_id#\w+, 13\)", plan_of(errors))
+    assert "partial_avg" in after and "partial_avg" not in before
+    assert sorted(row[:4] for row in errors.collect()) == [(0, 650, 130, 5), (1, 650, 130, 5)]
