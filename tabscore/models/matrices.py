@@ -1,6 +1,6 @@
 """Numeric columns as NumPy matrices inside tasks, with the tasks' results combined in a tree.
 
-This is the one place that uses RDDs: an iterative fit makes many passes over the same cached matrices, and
+RDDs are used here because an iterative fit makes many passes over the same cached matrices, and
 would otherwise plan a query and convert every row again for each pass.
 """
 

@@ -8,14 +8,14 @@ row counts however late it is. A table's checkpoint lies beside its folder, as `
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tabscore.sources.files import child_names
+from tabscore.sources.files import child_names, exists, make_folder
 from tabscore.sources.tables import literal_table
-from tabscore.streaming.inbox import catch_up, follow_folder, read_folder
+from tabscore.streaming.inbox import follow_folder, read_folder
 
 
 @dataclass(frozen=True)
@@ -95,10 +95,33 @@ class LatestRows:
         return self.state.writer(rows.groupBy(*self.keys).agg(F.max(F.struct(*self.newest_by)).alias("newest")))
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge a plain table, by way of an inbox. A table is fed either like this or by a ``writer``, not by both."""
-        inbox = f"{self.state.folder}_inbox"
-        batch.write.parquet(inbox, mode="append")
-        catch_up(self.writer(follow_folder(self.state.spark, inbox, self.schema)))
+        """Merge a plain table. A table is fed either like this or by a ``writer``, not by both.
+
+        Starting a stream for each batch would restore its whole state each time. So the batch is compared with the
+        Parquet in the table's folder, which gains the new and the changed rows under the next ``batch`` number.
+        """
+        stored = self._changes()
+        number = F.lit(stored.selectExpr("coalesce(max(batch) + 1, 0)").first()[0]).cast("long")
+        arriving = batch.withColumn("batch", number).to(stored.schema)
+        make_folder(self.state.spark, self._upsert_mark)
+        changed = self._greatest(stored.union(arriving)).where(F.col("batch") == number)
+        changed.write.parquet(self.state.folder, mode="append")
 
     def read(self) -> DataFrame:
+        if exists(self.state.spark, self._upsert_mark):
+            return self._greatest(self._changes()).drop("batch")
         return self.state.read()
+
+    @property
+    def _upsert_mark(self) -> str:
+        return f"{self.state.folder}_upserted"
+
+    def _changes(self) -> DataFrame:
+        return read_folder(self.state.spark, self.state.folder, f"{self.schema}, batch long")
+
+    def _greatest(self, rows: DataFrame) -> DataFrame:
+        """Of equal rows, that of the earliest batch stays. Each task keeps one row per key before the shuffle."""
+        # Sorting is fastest when a number, not a text, tells most rows apart.
+        keys = sorted(self.keys, key=lambda name: dict(rows.dtypes)[name] == "string")
+        order = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, self.newest_by), "batch")
+        return rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")

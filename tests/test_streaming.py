@@ -192,3 +192,13 @@ def test_a_hot_city_is_spread_over_the_tasks_of_a_stream(spark, small_data, tmp_
     catch_up(live.writer(read_inbox(spark, inbox, "salary_test"), lambda: model))
     assert_rows(live.read(), model.predict(rows).collect())
     assert live.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1500
+
+
+def test_an_upsert_starts_no_stream_and_writes_only_what_it_changes(spark, table, output_dir):
+    schema = "key string, time int, value int"
+    stored = LatestRows(spark, output_dir, schema, ["time", "value"])
+    stored.upsert(table(schema, [("same", 1, 1), ("late", 5, 1), ("newer", 1, 1), ("newer", 1, 1)]))
+    stored.upsert(table(schema, [("same", 1, 1), ("late", 4, 9), ("newer", 2, None), ("new", None, None)]))
+    first = [("same", 1, 1, 0), ("late", 5, 1, 0), ("newer", 1, 1, 0)]
+    assert_rows(spark.read.parquet(output_dir), [*first, ("newer", 2, None, 1), ("new", None, None, 1)])
+    assert not Path(stored.state.checkpoint).exists()
