@@ -12,6 +12,8 @@ import numpy as np
 from tabscore.models.matrices import Blocks, Sums
 
 _SLICE_ROWS = 4096
+# So many scores of a point for a centre are held at once, which fits a processor's cache.
+_SCORES = 1 << 16
 
 
 def best_centres(blocks: Blocks, count: int, starts: int, tolerance: float, seed: int) -> np.ndarray:
@@ -21,7 +23,7 @@ def best_centres(blocks: Blocks, count: int, starts: int, tolerance: float, seed
     centres = _first_centres(blocks, count, starts, seed)
     settled, costs = set(), {}
     while running := {start: own for start, own in enumerate(centres) if start not in costs}:
-        sums = blocks.sum(partial(_cluster_sums, running))
+        sums = blocks.sum(partial(_cluster_sums, running, settled))
         for start, own in running.items():
             if start in settled:
                 costs[start] = sums[start, "cost"]
@@ -58,20 +60,43 @@ def _offers(chosen: list[list[np.ndarray]], seed: int, block: np.ndarray) -> Sum
     return {(start, wait, name): point for start, (wait, point) in shortest.items()}
 
 
-def _cluster_sums(running: dict[int, np.ndarray], block: np.ndarray) -> Sums:
-    """Per start, each cluster's size and summed offsets from its centre, and the sum of squared distances."""
-    sums = {}
-    for points, copies in _slices(block):
-        for start, centres in running.items():
-            clusters, offsets, squares = _nearest(points, centres)
-            members = (clusters == np.arange(len(centres))[:, None]) * copies
-            figures = {"sizes": members.sum(axis=1), "offsets": members @ offsets, "cost": copies @ squares}
-            sums |= {(start, name): sums.get((start, name), 0) + value for name, value in figures.items()}
+def _cluster_sums(running: dict[int, np.ndarray], settled: set[int], block: np.ndarray) -> Sums:
+    """Per start, each cluster's size and summed offsets from its centre or, once settled, its squared distances."""
+    sums = {
+        (start, "cost"): sum(copies @ _nearest(points, running[start])[2] for points, copies in _slices(block))
+        for start in running.keys() & settled
+    }
+    moving = {start: centres for start, centres in running.items() if start not in settled}
+    for count in set(map(len, moving.values())):
+        alike = {start: centres for start, centres in moving.items() if len(centres) == count}
+        for start, sizes, offsets in zip(alike, *_members(np.array(list(alike.values())), block)):
+            sums[start, "sizes"], sums[start, "offsets"] = sizes, offsets
     return sums
 
 
-def _slices(block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for part in np.split(block, range(_SLICE_ROWS, len(block), _SLICE_ROWS)):
+def _members(centres: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and summed offsets by start and cluster. All starts share one product to assign points and one to sum."""
+    starts, count, width = centres.shape
+    spokes = centres - centres[:, :1]
+    borders = (spokes * (centres + centres[:, :1])).sum(axis=2, keepdims=True) / 2
+    sizes, offsets = np.zeros((starts, count)), np.zeros(centres.shape)
+    for points, copies in _slices(block, max(_SCORES // (starts * count), 1)):
+        scores = (spokes.reshape(-1, width) @ points.T).reshape(starts, count, -1)
+        scores -= borders
+        nearest, taken = scores == scores.max(axis=1, keepdims=True), np.zeros((starts, len(points)), bool)
+        # Of equally near centres, the first takes the point.
+        for own in nearest.swapaxes(0, 1):
+            own &= ~taken
+            taken |= own
+        terms = np.column_stack([copies, (points - points[0]) * copies[:, None]])
+        totals = (nearest.reshape(starts * count, -1).astype(float) @ terms).reshape(starts, count, -1)
+        sizes += totals[..., 0]
+        offsets += totals[..., 1:] + totals[..., :1] * (points[0] - centres)
+    return sizes, offsets
+
+
+def _slices(block: np.ndarray, rows: int = _SLICE_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for part in np.split(block, range(rows, len(block), rows)):
         yield np.ascontiguousarray(part[:, :-1]), np.ascontiguousarray(part[:, -1])
 
 
