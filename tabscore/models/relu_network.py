@@ -26,6 +26,8 @@ from tabscore.models.validation import SEED, is_held_out
 Name = TypeVar("Name")
 
 STOPPING_SHARE = 0.1
+# On more shards than this, epochs that turn out to be needless cost more than a pass that only checks.
+_MOST_SHARDS_AHEAD = 8
 
 logger = logging.getLogger(__name__)
 
@@ -141,7 +143,7 @@ def fit_networks(
         }
         while active := [training for training in trainings.values() if not training.finished]:
             lanes = min(spare_cores, len(active))
-            orders = [training.next_order() for training in active]
+            orders = [training.next_order(ahead=shards <= _MOST_SHARDS_AHEAD) for training in active]
             sums = blocks.sum_in_lanes(partial(_carry_out, orders, layout, lanes), lanes)
             for place, training in enumerate(active):
                 training.advance(*(sums[place, part] for part in ("losses", "state", "trail")))
@@ -188,9 +190,11 @@ class _Training:
     def finished(self) -> bool:
         return self.checked_epochs >= min(self.settings.most_epochs, self.last_improved + self.settings.patience)
 
-    def next_order(self) -> _Order:
+    def next_order(self, ahead: bool) -> _Order:
+        """With ``ahead``, training goes on during a check, at the risk that the check ends it."""
         first = self.checked_epochs + len(self.unchecked)
-        epochs = range(first, min(first + self.epochs_per_pass, self.settings.most_epochs))
+        count = self.epochs_per_pass if ahead or not len(self.unchecked) else 0
+        epochs = range(first, min(first + count, self.settings.most_epochs))
         return _Order(self.target, self.inputs, self.settings, self.sizes, self.state, epochs, self.unchecked)
 
     def advance(self, losses: np.ndarray, state: np.ndarray, trail: np.ndarray) -> None:
@@ -202,7 +206,7 @@ class _Training:
                 self.last_improved = self.checked_epochs
             if loss < self.best_loss:
                 self.best_loss, self.best_weights, self.best_epoch = loss, weights, self.checked_epochs
-        self.state, self.unchecked = state, trail
+        self.state, self.unchecked = state if len(trail) else self.state, trail
 
     def best(self) -> ReluNetwork:
         """The standardisation is folded into the first layer, so the network takes the numbers as they are given."""
